@@ -1,0 +1,92 @@
+"""Jobs on the stream of delivered logs."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from blockweir.blocks.selection import BY_HASH, full_rows, placed_logs
+from blockweir.functions.common import is_true, lowered
+from blockweir.functions.quantities import as_bigint
+from blockweir.operators.index_sets import index_words
+from blockweir.sinks.table import Batch, Table
+from blockweir.streaming.runner import first_seen, run_batches
+
+_EVENT = "chain_id bigint, block_hash string, log_index bigint, removed boolean, log_id bigint, address string"
+
+_FETCH = ["fetch_id", "block_number", "block_hash"]
+_MATCHES = "fetch_id bigint, block_number bigint, block_hash string, word_no bigint, bits bigint, log_at timestamp"
+
+
+class LogEvents:
+    """Appends each log to the table `events` under `folder` once, and its withdrawal once more.
+
+    Nodes deliver a log again at any distance in time, so no event is ever forgotten.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
+        self.events = Table(spark, f"{folder}/events", schema=_EVENT)
+
+    def start(self, raw_logs: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of delivered logs, in any order."""
+        deliveries = placed_logs(raw_logs, is_true(F.col("removed")).alias("removed"), "log_id", *lowered("address"))
+        events = first_seen(deliveries, [*BY_HASH, "log_index", "removed"])
+        return run_batches(events, self.events.append, f"{self.folder}/progress", every, output_mode="update")
+
+
+class BlockLogJoin:
+    """Matches each fetched block with the logs of its hash that were fetched within `wait` of it.
+
+    Each stream may run out of time order by up to `disorder`; rows older than both bounds leave the join's state.
+    A block's logs are spread over `salts` tasks, so that one hot block does not hold up a batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        wait: timedelta = timedelta(minutes=10),
+        disorder: timedelta = timedelta(hours=1),
+        salts: int = 8,
+    ):
+        self.folder = folder
+        self.wait = wait
+        self.disorder = f"{disorder // timedelta(milliseconds=1)} milliseconds"
+        self.salts = salts
+        self._matches = Table(spark, f"{folder}/matches", schema=_MATCHES)
+
+    def start(self, raw_blocks: DataFrame, raw_logs: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the two streams."""
+        blocks = (
+            full_rows(raw_blocks)
+            .select("fetch_id", "block_number", "chain_id", *lowered("block_hash"), "fetched_at")
+            .withWatermark("fetched_at", self.disorder)
+        )
+        logs = raw_logs.select(
+            F.col("chain_id").alias("log_chain"),
+            F.lower("block_hash").alias("log_block"),
+            F.pmod(F.hash("log_id"), F.lit(self.salts)).alias("log_salt"),
+            as_bigint(F.col("log_index")).alias("log_index"),
+            F.col("fetched_at").alias("log_at"),
+        ).withWatermark("log_at", self.disorder)
+        matching = F.expr("chain_id = log_chain AND block_hash = log_block AND salt = log_salt")
+        in_time = F.col("log_at").between(F.col("fetched_at") - self.wait, F.col("fetched_at") + self.wait)
+        salted = blocks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+        matches = salted.join(logs, matching & in_time).select(*_FETCH, "log_index", "log_at")
+        # An outer join would hold a block back until the watermark passes it, the stream's last blocks for ever.
+        arrivals = matches.unionByName(full_rows(raw_blocks).select("fetch_id", "block_number", *lowered("block_hash")), allowMissingColumns=True)
+        return run_batches(arrivals, self._write, f"{self.folder}/progress", every)
+
+    def blocks(self) -> DataFrame:
+        """Every block so far with its `log_count` and `last_log_at`, which are final once its wait has passed."""
+        words = self._matches.read().groupBy(*_FETCH, "word_no").agg(
+            F.bit_count(F.bit_or("bits")).alias("logs"), F.max("log_at").alias("log_at")
+        )
+        return words.groupBy(*_FETCH).agg(
+            F.coalesce(F.sum("logs"), F.lit(0)).alias("log_count"), F.max("log_at").alias("last_log_at")
+        )
+
+    def _write(self, arrivals: DataFrame, batch: Batch) -> None:
+        self._matches.append(index_words(arrivals, _FETCH, "log_index", F.max("log_at").alias("log_at")), batch)
