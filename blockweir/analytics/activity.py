@@ -49,7 +49,9 @@ def gas_prices(raw_blocks: DataFrame) -> DataFrame:
     A transaction that states no price pays the block's base fee plus its tip, up to its own limit.
     """
     fields = transactions_with("tx_type", "gas_price", "max_fee_per_gas", "max_priority_fee_per_gas")
-    blocks = dated_blocks(raw_blocks, "base_fee_per_gas", fields).withColumn("base", as_double(F.col("base_fee_per_gas")))
+    blocks = dated_blocks(raw_blocks, "base_fee_per_gas", fields).withColumn(
+        "base", as_double(F.col("base_fee_per_gas"))
+    )
     tx = F.col("tx")
     type_name = F.coalesce(transaction_type_name(F.coalesce(as_int(tx["tx_type"]), F.lit(0))), F.lit("OTHER"))
     transactions = each_transaction(blocks, *DAY, "base").select(
@@ -59,7 +61,9 @@ def gas_prices(raw_blocks: DataFrame) -> DataFrame:
         as_double(tx["max_fee_per_gas"]).alias("fee_limit"),
         (F.col("base") + as_double(tx["max_priority_fee_per_gas"])).alias("offered"),
     )
-    price = F.expr("coalesce(stated, CASE WHEN offered <= fee_limit THEN offered WHEN offered > fee_limit THEN fee_limit END)")
+    price = F.expr(
+        "coalesce(stated, CASE WHEN offered <= fee_limit THEN offered WHEN offered > fee_limit THEN fee_limit END)"
+    )
     group = [*DAY, "type_name"]
     counts = materialize(transactions.groupBy(*group, price.alias("price")).count())
     priced = F.sum(F.when(F.isnotnull("price"), F.col("count")))
@@ -80,7 +84,9 @@ def active_addresses(raw_blocks: DataFrame) -> DataFrame:
     Each day is reduced to one HyperLogLog sketch, and weeks are unions of these, so addresses are hashed once.
     """
     parties = F.concat("transactions.from_address", "transactions.to_address").alias("parties")
-    appearances = dated_blocks(raw_blocks, parties).select(*DAY, F.posexplode_outer("parties").alias("place", "address"))
+    appearances = dated_blocks(raw_blocks, parties).select(
+        *DAY, F.posexplode_outer("parties").alias("place", "address")
+    )
     fingerprint = F.when(F.isnotnull("address"), F.xxhash64(F.lower("address")))
     days = appearances.groupBy(*DAY).agg(
         F.expr("count(place) div 2").alias("tx_count"), F.hll_sketch_agg(fingerprint, _SKETCH_PRECISION).alias("sketch")

@@ -52,7 +52,9 @@ def address_graph(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Graph steps then move 8-byte ids rather than addresses, and repeated transactions are one edge.
     """
-    pairs = materialize(transactions.dropna(subset=_PARTIES).groupBy("chain_id", *_PARTIES).agg(F.count("*").alias("weight")))
+    pairs = materialize(
+        transactions.dropna(subset=_PARTIES).groupBy("chain_id", *_PARTIES).agg(F.count("*").alias("weight"))
+    )
     addresses = _each_party(pairs).groupBy(*_ADDRESS).agg(
         F.expr("sum(if(sent, 0, weight))").alias("in_weight"), F.expr("sum(if(sent, weight, 0))").alias("out_weight")
     )
@@ -76,4 +78,6 @@ def ranks(raw_blocks: DataFrame, steps: int = RANK_STEPS) -> DataFrame:
     """Each address's PageRank on its chain, every transaction being an edge from sender to receiver."""
     vertices, edges = address_graph(current_transactions(raw_blocks, *_PARTIES).select("chain_id", *lowered(*_PARTIES)))
     scores = page_rank(vertices.withColumnRenamed("chain_id", "graph"), edges, steps)
-    return vertices.join(scores, "vertex").selectExpr(*_ADDRESS, "score", "in_weight AS in_edges", "out_weight AS out_edges")
+    return vertices.join(scores, "vertex").selectExpr(
+        *_ADDRESS, "score", "in_weight AS in_edges", "out_weight AS out_edges"
+    )

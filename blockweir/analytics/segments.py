@@ -11,6 +11,7 @@ from blockweir.workspace import materialize
 
 SEGMENTS = 5
 
+_PORTIONS = 10_000
 _BEHAVIOUR = ["tx_count", "receiver_count", "call_share"]
 
 
@@ -37,10 +38,18 @@ def _with_point(behaviour: DataFrame) -> DataFrame:
     return behaviour.withColumn("features", array_to_vector(point))
 
 
-def fit_segments(senders: DataFrame, segments: int = SEGMENTS) -> KMeansModel:
-    """Learn the segments' centres by k-means. Senders that behave alike are merged into one weighted point."""
-    points = _with_point(materialize(senders.groupBy(*_BEHAVIOUR).count()))
-    return KMeans(k=segments, weightCol="count", predictionCol="segment", seed=1, maxIter=20).fit(points)
+def fit_segments(senders: DataFrame, segments: int = SEGMENTS, tries: int = 2) -> KMeansModel:
+    """Learn the segments' centres by k-means, keeping the best of several tries.
+
+    Senders that behave alike are merged into weighted points. Spark picks its first centres without regard to
+    weights, so a common behaviour is entered as several points of about equal weight.
+    """
+    portions = F.ceil(F.col("count") * _PORTIONS / senders.count())
+    points = senders.groupBy(*_BEHAVIOUR).count().withColumn("portion", F.explode(F.sequence(F.lit(1), portions)))
+    points = _with_point(materialize(points.select(*_BEHAVIOUR, (F.col("count") / portions).alias("weight"))))
+    k_means = KMeans(k=segments, weightCol="weight", predictionCol="segment")
+    models = [k_means.setSeed(seed).fit(points) for seed in range(tries)]
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def assign_segments(model: KMeansModel, senders: DataFrame) -> DataFrame:

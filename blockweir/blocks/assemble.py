@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from blockweir.blocks.normalize import header_fields, log_fields, transaction_fields
 from blockweir.blocks.selection import BY_HASH, BY_NUMBER, distinct_logs
 from blockweir.functions.common import lowered
-from blockweir.functions.encoding import encode_message
-from blockweir.functions.messages import EVM_BLOCK
+from blockweir.functions.encoding import as_field, encode_message, joined
+from blockweir.functions.messages import EVM_BLOCK, LOG, field_number
 from blockweir.operators.keyed import join_lookup
 
 # Up to this many block hashes, at 8 bytes each, are broadcast to thin out the logs before they are shuffled.
@@ -17,13 +17,25 @@ BROADCAST_HASH_LIMIT = 2_000_000
 HOT_BLOCK_COPIES = 1_000
 
 
-def logs_by_block(raw_logs: DataFrame) -> DataFrame:
-    """Per chain and block hash, its distinct `logs`, normalised and by ascending index."""
-    return (
-        distinct_logs(raw_logs, F.struct(log_fields()).alias("log"))
-        .groupBy(*BY_HASH)
-        .agg(F.sort_array(F.collect_list(F.struct("log_index", "log")))["log"].alias("logs"))
-    )
+def nested_logs(raw_logs: DataFrame) -> DataFrame:
+    """Add `log`: the normalised log as a struct."""
+    return raw_logs.withColumn("log", F.struct(log_fields()))
+
+
+def encoded_logs(raw_logs: DataFrame) -> DataFrame:
+    """Add `log`: the bytes that the normalised log contributes to its block's payload.
+
+    Logs are most of a payload. Encoded while they are rows, they run through generated code and are shuffled as
+    one value each.
+    """
+    messages = nested_logs(raw_logs).withColumn("log", encode_message(LOG, "log"))
+    return messages.withColumn("log", as_field(field_number(EVM_BLOCK, "logs"), "log"))
+
+
+def logs_by_block(logs: DataFrame) -> DataFrame:
+    """Per chain and block hash, `logs`: the `log` of each distinct one among nested or encoded logs, by index."""
+    in_order = F.sort_array(F.collect_list(F.struct("log_index", "log")))["log"]
+    return distinct_logs(logs, "log").groupBy(*BY_HASH).agg(in_order.alias("logs"))
 
 
 def full_blocks(blocks: DataFrame, block_logs: DataFrame, *columns: str, hot: bool = False) -> DataFrame:
@@ -43,13 +55,14 @@ def full_blocks(blocks: DataFrame, block_logs: DataFrame, *columns: str, hot: bo
     keys = block_logs.drop("logs").columns
     # Spark takes every list for one element long, so its size estimates must not lead to a broadcast here.
     nested = nested.hint("merge")
-    joined = join_lookup(nested, block_logs, keys) if hot else nested.join(block_logs, keys, "left")
-    return joined.withColumn("logs", F.coalesce("logs", F.array()))
+    whole = join_lookup(nested, block_logs, keys) if hot else nested.join(block_logs, keys, "left")
+    return whole.withColumn("logs", F.coalesce("logs", F.array()))
 
 
 def with_payload(blocks: DataFrame) -> DataFrame:
-    """Replace the nested parts of full blocks by their binary form, `block_data`."""
-    return blocks.withColumn("block_data", encode_message(EVM_BLOCK)).drop("header", "transactions", "logs")
+    """Replace the nested parts of full blocks, whose logs are encoded already, by the payload `block_data`."""
+    payload = F.concat(encode_message(EVM_BLOCK[:-1]), joined(F.col("logs")))
+    return blocks.withColumn("block_data", payload).drop("header", "transactions", "logs")
 
 
 def encode_chosen(chosen: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
@@ -66,4 +79,5 @@ def encode_chosen(chosen: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame)
     blocks = raw_blocks.join(chosen.select("fetch_id", "position"), "fetch_id")
     blocks = blocks.withColumnRenamed("fetch_id", "source_id")
     carried = ["position", "job_id", "source_id", "round_no"]
-    return with_payload(full_blocks(blocks, logs_by_block(raw_logs), *carried, hot=(copies or 0) >= HOT_BLOCK_COPIES))
+    logs = logs_by_block(encoded_logs(raw_logs))
+    return with_payload(full_blocks(blocks, logs, *carried, hot=(copies or 0) >= HOT_BLOCK_COPIES))

@@ -6,7 +6,7 @@ Each function takes the further columns to carry, so that only these are read an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.functions.common import lowered
+from blockweir.functions.common import length_of, lowered
 from blockweir.functions.quantities import as_bigint, as_epoch_seconds, utc_day
 from blockweir.operators.index_sets import count_indexes, index_words
 from blockweir.operators.keyed import drop_superseded, join_lookup, latest
@@ -47,6 +47,11 @@ def transactions_with(*fields: str) -> Column:
     return F.arrays_zip(*(F.col(f"transactions.{field}").alias(field) for field in fields)).alias("transactions")
 
 
+def tx_count() -> Column:
+    """The length of `transactions`, read from its smallest field."""
+    return length_of("transactions.tx_type").alias("tx_count")
+
+
 def each_transaction(blocks: DataFrame, *columns: str) -> DataFrame:
     """One row per transaction: the block's `columns`, `tx_position` from 0, and the struct `tx`."""
     return blocks.select(*columns, F.posexplode("transactions").alias("tx_position", "tx"))
@@ -76,6 +81,11 @@ def with_log_count(blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
     return join_lookup(blocks, counts, BY_HASH).fillna(0, "log_count")
 
 
+def block_sizes(raw_blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
+    """The current blocks with their lower-cased hash, `tx_count` and `log_count`."""
+    return with_log_count(current_blocks(raw_blocks, *lowered("block_hash"), tx_count()), raw_logs)
+
+
 def canonical_rows(published: DataFrame, *columns: Column | str) -> DataFrame:
     """Per chain and number, the row published last."""
     return latest(published.select(*BY_NUMBER, "publish_seq", *columns), BY_NUMBER, "publish_seq")

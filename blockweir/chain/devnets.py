@@ -45,7 +45,9 @@ def verify_digests(blocks: DataFrame) -> DataFrame:
 def resolve_forks(blocks: DataFrame) -> DataFrame:
     """Per network and number, its owner, the highest fork that starts at or below it, and that fork's block."""
     mined = blocks.withColumn("tx_count", length_of("transactions.amount")).drop("transactions", "memo")
-    starts = blocks.groupBy("net_id", F.col("fork_no").alias("starting")).agg(F.min("block_number").alias("block_number"))
+    starts = blocks.groupBy("net_id", F.col("fork_no").alias("starting")).agg(
+        F.min("block_number").alias("block_number")
+    )
     numbers = (
         blocks.select(*_NUMBER, "fork_no")
         .unionByName(starts, allowMissingColumns=True)

@@ -74,7 +74,10 @@ def serve_log_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of blocks, transactions and logs in each requested range."""
-    return reads.range_contents(*read_tables(spark, data_dir, "read_requests", "raw_blocks", "raw_logs"))
+    requests, raw_blocks, raw_logs = read_tables(spark, data_dir, "read_requests", "raw_blocks", "raw_logs")
+    span = ["chain_id", "from_block", "to_block"]
+    ranges = requests.where("kind = 'range'").select("request_id", *span)
+    return reads.range_contents(ranges, raw_blocks, raw_logs).drop(*span)
 
 
 def devnet_fork_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.blocks.selection import BY_NUMBER, canonical_rows, current_blocks, distinct_logs, with_log_count
-from blockweir.functions.common import PARTITION_SIZE, is_true, length_of, lowered, or_zero
+from blockweir.blocks.selection import BY_NUMBER, block_sizes, canonical_rows, distinct_logs
+from blockweir.functions.common import PARTITION_SIZE, is_true, length_of, lowered
 from blockweir.functions.quantities import as_bigint, div
 from blockweir.operators.keyed import join_lookup
 from blockweir.operators.ranges import aggregate_points, join_points
@@ -75,14 +75,13 @@ def read_logs(requests: DataFrame, raw_logs: DataFrame) -> DataFrame:
     )
 
 
-def range_contents(requests: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
-    """For each range request, how many current blocks, transactions and logs the range holds."""
-    blocks = current_blocks(raw_blocks, *lowered("block_hash"), length_of("transactions.tx_type").alias("tx_count"))
+def range_contents(ranges: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
+    """Add to distinct ranges `from_block` to `to_block` of a chain the current blocks, transactions and logs in them."""
     totals = aggregate_points(
-        requests.where("kind = 'range'").select("request_id", "chain_id", "from_block", "to_block"),
+        ranges,
         F.col("from_block"),
         F.col("to_block"),
-        with_log_count(blocks, raw_logs),
+        block_sizes(raw_blocks, raw_logs),
         "block_number",
         ["chain_id"],
         block_count=(F.sum, F.lit(1)),
@@ -91,6 +90,4 @@ def range_contents(requests: DataFrame, raw_blocks: DataFrame, raw_logs: DataFra
         total_txs=(F.sum, "tx_count"),
         total_logs=(F.sum, "log_count"),
     )
-    return totals.select(
-        "request_id", or_zero("block_count"), "first_block", "last_block", or_zero("total_txs"), or_zero("total_logs")
-    )
+    return totals.fillna(0, ["block_count", "total_txs", "total_logs"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blockweir.blocks.selection import BY_NUMBER, current_blocks, full_rows
 from blockweir.functions.common import lowered
 from blockweir.operators.keyed import join_lookup
-from blockweir.operators.running import highest, over_earlier, row_count
+from blockweir.operators.running import highest, over_earlier, with_run
 from blockweir.workspace import materialize
 
 
@@ -19,8 +19,8 @@ def rewritten_ranges(published: DataFrame) -> DataFrame:
     """Each run of consecutive numbers at which a chain was published with more than one hash."""
     rewritten = published.groupBy(*BY_NUMBER).agg(F.count_distinct("hash").alias("versions")).where("versions > 1")
     return (
-        over_earlier(rewritten, ["chain_id"], ["block_number"], place=row_count())
-        .groupBy("chain_id", (F.col("block_number") - F.col("place")).alias("run"))
+        with_run(rewritten, ["chain_id"], "block_number")
+        .groupBy("chain_id", "run")
         .agg(
             F.min("block_number").alias("first_block"),
             F.max("block_number").alias("last_block"),

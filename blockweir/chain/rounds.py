@@ -16,13 +16,14 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blockweir.blocks.selection import tx_count
 from blockweir.chain import window
-from blockweir.functions.common import block_partition, length_of, setting
+from blockweir.functions.common import block_partition, setting
 from blockweir.functions.quantities import div
 from blockweir.operators.keyed import join_lookup, latest
 from blockweir.operators.running import highest, over_earlier, total
@@ -56,7 +57,7 @@ def summarize_rounds(raw_blocks: DataFrame) -> DataFrame:
         "block_number",
         "fetch_id",
         "is_light",
-        length_of("transactions.tx_type").alias("tx_count"),
+        tx_count(),
         F.posexplode(F.array(F.lower("block_hash"), F.lower("parent_hash"))).alias("steps_down", "claim"),
     )
     numbers = claims.groupBy(*ROUND, (F.col("block_number") - F.col("steps_down")).alias("block_number")).agg(
@@ -119,15 +120,19 @@ def judge_rounds(
     )
 
 
+def trace_from() -> Column:
+    """Where a trace that ends at `trace_to` begins: one batch further down, but not below the first block."""
+    return F.when(F.isnotnull("trace_to"), F.greatest(F.col("trace_to") - setting("batch_size"), F.lit(0)))
+
+
 def next_steps(verdicts: DataFrame, jobs: DataFrame) -> DataFrame:
     """What follows each verdict: the `next_block` to download, or a range of light blocks to trace."""
     goes_on = ~F.col("status").isin(window.STEP_BACK, window.TOO_DEEP)
-    trace_from = F.greatest(F.col("trace_to") - setting("batch_size"), F.lit(0))
     return join_lookup(verdicts, jobs, "job_id", "inner").select(
         *ROUND,
         "status",
         F.when(goes_on, F.coalesce(F.col("head") + 1, "start_block")).alias("next_block"),
-        F.when(F.isnotnull("trace_to"), trace_from).alias("trace_from"),
+        trace_from().alias("trace_from"),
         "trace_to",
     )
 

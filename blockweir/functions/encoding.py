@@ -1,11 +1,9 @@
 """Encode rows as proto3 messages with built-in SQL functions, so that blocks never leave the JVM.
 
-A message is a list of records: a tag, then either a number or a body led by its length. Bytes are held in
-strings along the way, because `array_join` joins them in linear time and skips the nulls of omitted fields.
+Bytes are held in strings along the way, because `concat_ws` joins them in linear time, flattens lists and skips
+the nulls that stand for omitted fields.
 """
 
-from itertools import groupby
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,36 +12,48 @@ from blockweir.functions.messages import PLAIN, REPEATED, Field, Layout
 _VARINT, _LENGTH_DELIMITED = 0, 2
 
 
-def encode_message(layout: Layout) -> Column:
-    """The binary message made of the columns that `layout` names, fields in number order."""
-    return F.expr(f"binary({_message(layout, prefix='')})")
+def encode_message(layout: Layout, struct: str | None = None) -> Column:
+    """The binary message made of what `layout` names: columns, or else fields of the `struct` column."""
+    return F.expr(f"binary({_message(layout, f'{struct}.' if struct else '')})")
+
+
+def as_field(number: int, message: str) -> Column:
+    """The encoded message in the named column as a field of an enclosing one.
+
+    A message is just its fields in a row, so the elements of a list can be encoded apart and appended later.
+    """
+    return F.expr(f"binary({_record('string', number, f'string({message})')})")
+
+
+def joined(pieces: Column) -> Column:
+    """A list of binary values as one."""
+    return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
 
 
 def _message(layout: Layout, prefix: str) -> str:
-    lists = []
-    for repeated, run in groupby(enumerate(layout, start=1), lambda numbered: numbered[1].rule == REPEATED):
-        if repeated:
-            lists += [_records_of_list(field, number, prefix + field.name) for number, field in run]
-        else:
-            lists.append(f"array({', '.join(_record(field, number, prefix + field.name) for number, field in run)})")
-    written = f"concat(rec.tag, {_varint('coalesce(rec.num, octet_length(rec.body))')}, rec.body)"
-    return f"array_join(transform(concat({', '.join(lists)}), rec -> {written}), '')"
+    fields = (_field(field, number, prefix + field.name) for number, field in enumerate(layout, start=1))
+    return f"concat_ws('', {', '.join(fields)})"
 
 
-def _records_of_list(field: Field, number: int, values: str) -> str:
+def _field(field: Field, number: int, value: str) -> str:
+    """SQL for the field's bytes: a string, a list of strings, or null when it is omitted."""
     element = f"one_{field.name}"
-    return f"transform(coalesce({values}, array()), {element} -> {_record(field, number, element)})"
+    if field.is_message:
+        bodies = f"array(if({value} IS NULL, NULL, {_message(field.kind, f'{value}.')}))"
+        if field.rule == REPEATED:
+            bodies = f"transform({value}, {element} -> {_message(field.kind, f'{element}.')})"
+        return f"transform({bodies}, body -> {_record('string', number, 'body')})"
+    if field.rule == REPEATED:
+        return f"transform({value}, {element} -> {_record(field.kind, number, element)})"
+    record = _record(field.kind, number, value)
+    default = "''" if field.kind == "string" else "0L"
+    return f"if({value} = {default}, NULL, {record})" if field.rule == PLAIN else record
 
 
-def _record(field: Field, number: int, value: str) -> str:
-    if field.is_message:
-        value = f"if({value} IS NULL, NULL, {_message(field.kind, f'{value}.')})"
-    elif field.rule == PLAIN:
-        default = "''" if field.kind == "string" else "0"
-        value = f"if({value} = {default}, NULL, {value})"
-    if field.is_message or field.kind == "string":
-        return f"named_struct('tag', {_tag(number, _LENGTH_DELIMITED)}, 'num', bigint(NULL), 'body', {value})"
-    return f"named_struct('tag', {_tag(number, _VARINT)}, 'num', bigint({value}), 'body', '')"
+def _record(kind: str, number: int, value: str) -> str:
+    if kind == "string":
+        return f"concat({_tag(number, _LENGTH_DELIMITED)}, {_varint(f'octet_length({value})', 4)}, {value})"
+    return f"concat({_tag(number, _VARINT)}, {_varint(f'bigint({value})', 8)})"
 
 
 def _tag(number: int, wire_type: int) -> str:
@@ -51,8 +61,18 @@ def _tag(number: int, wire_type: int) -> str:
     return f"string(X'{bytes([low | 128, high] if high else [low]).hex()}')"
 
 
-def _varint(number: str) -> str:
-    """Seven bits per byte, lowest first, the top bit marking that more follow."""
-    rests = f"transform(sequence(0, length(bin({number})) - 1, 7), done -> shiftrightunsigned({number}, done))"
-    byte = "string(unhex(hex(if(shiftright(rest, 7) = 0L, rest, rest & 127L | 128L))))"
-    return f"if(shiftright({number}, 7) = 0L, char({number}), array_join(transform({rests}, rest -> {byte}), ''))"
+def _varint(number: str, width: int) -> str:
+    """An unsigned integer of `width` bytes in groups of seven bits, lowest first.
+
+    All groups but the last have their top bit set. These are laid out in one integer and cut to the length needed.
+    """
+    suffix = "L" if width == 8 else ""
+    word = f"{int.from_bytes(bytes([128]) * width, signed=True)}{suffix}"
+    for group in range(width):
+        place = 8 * (width - 1 - group)
+        distance = place - 7 * group
+        word += f" | shift{'left' if distance > 0 else 'right'}({number}, {abs(distance)}) & {127 << place}{suffix}"
+    count = f"int((length(bin({number})) - 1) div 7)"
+    several = f"concat(string(substr(unhex(hex({word})), -{width}, {count})), char(shiftright({number}, 7 * {count})))"
+    negative = f"WHEN {number} < 0L THEN raise_error('a negative number cannot be encoded')" if width == 8 else ""
+    return f"CASE WHEN {number} > 127{suffix} THEN {several} {negative} ELSE char({number}) END"

@@ -4,18 +4,21 @@ No Spark type is that wide, so exact values are kept as decimal text. Malformed
 Everything here runs in the JVM.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUANTITY = r"\A0[xX][0-9a-fA-F]{1,64}\z"
-_QUANTITY_OF_64_BITS = r"\A0[xX]0{0,48}[0-9a-fA-F]{1,16}\z"
+# The repeats are possessive: backtracking through the zeros of a padded value would cost more than the parsing.
+_QUANTITY = r"\A0[xX]\p{XDigit}{1,64}+\z"
+_QUANTITY_OF_64_BITS = r"\A0[xX](?=.)0{0,48}+\p{XDigit}{0,16}+\z"
 
 # Apache Commons Lang ships with Spark; this method reads hex text of any width.
 _WIDE_HEX_READER = ("org.apache.commons.lang3.math.NumberUtils", "createBigInteger")
 
-# Five limbs of 18 digits hold the 78 digits of a 256-bit value.
-_LIMBS = 5
-_LIMB_DIGITS = 18
+# Four limbs of 24 digits hold the 78 digits of a 256-bit value, and leave room to sum 10^14 of them.
+_LIMBS = 4
+_LIMB_DIGITS = 24
 _LIMB_SUM = "decimal(38,0)"
 
 _SECONDS_PER_DAY = 86_400
@@ -46,8 +49,7 @@ def as_decimal_text(text: Column) -> Column:
 
     Spark takes reflective calls for non-deterministic, so select this as a column before aggregating it.
     """
-    wide = F.java_method(*map(F.lit, _WIDE_HEX_READER), text)
-    return _narrow_decimal_text(text).when(is_quantity(text), wide)
+    return F.when(is_quantity(text), F.java_method(*map(F.lit, _WIDE_HEX_READER), text))
 
 
 def as_double(text: Column) -> Column:
@@ -75,27 +77,27 @@ def exact_sum(decimal_text: Column, sign: Column | int = 1) -> Column:
     """Aggregate: the exact sum of `sign * decimal_text` as decimal text of any width. Nulls count as 0.
 
     Each value is cut into limbs that Spark sums like any number, with map-side partial sums.
-    Carries between limbs are settled once per group.
+    Carries are settled once per group, and only if a value went beyond the first limb.
     """
-    padded = F.lpad(decimal_text, _LIMBS * _LIMB_DIGITS, "0")
 
     def limb_sum(place: int) -> Column:
-        digits = F.substring(padded, -(place + 1) * _LIMB_DIGITS, _LIMB_DIGITS)
-        limb = F.when(F.octet_length(decimal_text) > place * _LIMB_DIGITS, digits.cast("bigint") * sign)
-        return F.coalesce(F.sum(limb.cast(_LIMB_SUM)), F.lit(0).cast(_LIMB_SUM))
+        digits = F.substring(decimal_text, -(place + 1) * _LIMB_DIGITS, _LIMB_DIGITS)
+        return F.sum(F.when(F.octet_length(decimal_text) > place * _LIMB_DIGITS, digits.cast(_LIMB_SUM) * sign))
 
-    sums = F.array(*map(limb_sum, range(_LIMBS)))
-    negated = F.transform(sums, lambda limb: -limb)
-    return F.coalesce(_settle_carries(sums), F.concat(F.lit("-"), _settle_carries(negated)))
+    sums = [limb_sum(place) for place in range(_LIMBS)]
+    limbs = [F.coalesce(total, F.lit(0).cast(_LIMB_SUM)) for total in sums]
+    positive, negative = (_settle_carries(F.array(*side)) for side in (limbs, map(F.negate, limbs)))
+    wide = F.coalesce(positive, F.concat(F.lit("-"), negative))
+    return F.when(sums[1].isNull(), limbs[0].cast("string")).otherwise(wide)
 
 
 def _settle_carries(limbs: Column) -> Column:
     """Decimal text of the number with these limbs, lowest first; null if that number is negative."""
-    base = 10**_LIMB_DIGITS
+    base = F.lit(Decimal(10**_LIMB_DIGITS))
 
     def add_limb(done: Column, limb: Column) -> Column:
         total = done["carry"] + limb
-        kept = F.pmod(total, F.lit(base))
+        kept = F.pmod(total, base)
         return F.struct(
             div(total - kept, base).alias("carry"),
             F.concat(F.lpad(kept.cast("string"), _LIMB_DIGITS, "0"), done["digits"]).alias("digits"),

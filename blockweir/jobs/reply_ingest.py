@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.blocks.assemble import full_blocks, with_payload
-from blockweir.blocks.normalize import ZERO_HASH, log_fields
+from blockweir.blocks.assemble import encoded_logs, full_blocks, with_payload
+from blockweir.blocks.normalize import ZERO_HASH
+from blockweir.functions.common import lowered
 from blockweir.functions.quantities import as_bigint
 from blockweir.operators.keyed import latest
 from blockweir.operators.running import numbered
@@ -33,7 +34,9 @@ def ingest_replies(replies: DataFrame, table: BlockTable, report_folder: str) ->
     keys = blocks.select(*_ITEM, "block_number").join(in_table, "reply_id", "left_anti")
     new = numbered(keys, ["reply_id", "block_number", "item_no"], "position").drop("block_number")
     if not new.isEmpty():
-        nested = full_blocks(blocks.join(new, _ITEM), _logs_by_block(decoded, answered), "position", "job_id", "reply_id")
+        nested = full_blocks(
+            blocks.join(new, _ITEM), _logs_by_block(decoded, answered), "position", "job_id", "reply_id"
+        )
         table.publish(with_payload(nested).withColumnRenamed("reply_id", "source_id"))
 
     refetch = ranges.selectExpr(*_RANGE, "reply_id IS NULL AS lacks_blocks", "logs_reply_id IS NULL AS lacks_logs")
@@ -57,18 +60,19 @@ def _newest_usable(decoded: DataFrame) -> DataFrame:
     def newest(method: str):
         return F.max(F.when((F.col("rpc_method") == method) & (F.col("outcome") == "OK"), F.col("reply_id")))
 
-    return decoded.groupBy(*_RANGE).agg(newest("get_blocks").alias("reply_id"), newest("get_logs").alias("logs_reply_id"))
+    return decoded.groupBy(*_RANGE).agg(
+        newest("get_blocks").alias("reply_id"), newest("get_logs").alias("logs_reply_id")
+    )
 
 
 def _logs_by_block(decoded: DataFrame, answered: DataFrame) -> DataFrame:
     """Per blocks reply and block hash, the logs that the range's logs reply holds for that hash."""
     log_replies = decoded.selectExpr("reply_id AS logs_reply_id", "logs").join(answered, "logs_reply_id")
+    place = F.struct(as_bigint(F.col("log_index")), "item_no", "log")
     return (
-        reply_items(log_replies, "logs", "reply_id")
-        .dropna(subset="block_hash")
-        .select(*_ITEM, F.struct(log_fields()).alias("log"))
-        .groupBy("reply_id", "log.block_hash")
-        .agg(F.sort_array(F.collect_list(F.struct("log.log_index", "item_no", "log")))["log"].alias("logs"))
+        encoded_logs(reply_items(log_replies, "logs", "reply_id").dropna(subset="block_hash"))
+        .groupBy("reply_id", *lowered("block_hash"))
+        .agg(F.sort_array(F.collect_list(place))["log"].alias("logs"))
     )
 
 

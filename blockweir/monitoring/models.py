@@ -79,7 +79,9 @@ def duration_errors(predictions: DataFrame) -> DataFrame:
         F.abs(F.log1p("predicted_ms") - actual).alias("model"), F.abs(F.log1p(median) - actual).alias("baseline")
     )
     return errors.agg(
-        F.count("*").alias("held_out_calls"), F.avg("model").alias("model_error"), F.avg("baseline").alias("baseline_error")
+        F.count("*").alias("held_out_calls"), F.avg("model").alias("model_error"), F.avg("baseline").alias(
+            "baseline_error"
+        )
     )
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.blocks.selection import BY_HASH, full_rows
+from blockweir.chain.reads import range_contents
 from blockweir.functions.common import lowered, or_zero
 from blockweir.functions.quantities import as_epoch_seconds, utc_day
+from blockweir.operators.keyed import join_lookup
 from blockweir.operators.quantiles import exact_quantiles
 from blockweir.workspace import materialize
 
@@ -54,6 +56,30 @@ def task_histograms(timings: DataFrame) -> DataFrame:
     )
 
 
+def throughput_by_range_size(
+    timings: DataFrame, jobs: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame
+) -> DataFrame:
+    """Per chain and size of a download range, how long a task takes and what it brings in per second.
+
+    This is a load test read off real runs, for choosing `batch_size`. Transactions and logs are those of the
+    current blocks in each task's range.
+    """
+    tasks = timings.where("task_type = 'single-task' AND duration_ms > 0").selectExpr(
+        "timing_id", "job_id", "first_block AS from_block", "last_block AS to_block", "block_count AS range_size", "duration_ms"
+    )
+    ranges = join_lookup(tasks.distinct(), jobs.select("job_id", "chain_id"), "job_id", "inner")
+    rates = {"blocks_per_s": "range_size", "txs_per_s": "total_txs", "logs_per_s": "total_logs"}
+    return (
+        range_contents(ranges, raw_blocks, raw_logs)
+        .groupBy("chain_id", "range_size")
+        .agg(
+            F.count("*").alias("task_count"),
+            F.avg("duration_ms").alias("mean_ms"),
+            *((F.sum(amount) / F.sum("duration_ms") * 1000).alias(name) for name, amount in rates.items()),
+        )
+    )
+
+
 def daily_lag(raw_blocks: DataFrame) -> DataFrame:
     """Per chain and day of fetching, how many seconds after mining its blocks were first fetched."""
     fetched = F.unix_seconds("fetched_at")

@@ -17,6 +17,12 @@ def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.task_histograms(read_table(spark, data_dir, "task_timings"))
 
 
+def download_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks, transactions and logs downloaded per second, by chain and range size."""
+    inputs = read_tables(spark, data_dir, "task_timings", "ingest_jobs", "raw_blocks", "raw_logs")
+    return progress.throughput_by_range_size(*inputs)
+
+
 def ingest_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after mining blocks were first fetched, per chain and day."""
     return progress.daily_lag(read_table(spark, data_dir, "raw_blocks"))

@@ -29,7 +29,9 @@ def counts_by_endpoint(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
     status = F.when(failed(), "error").otherwise("success").alias("status")
     by_id = each_call(calls, "endpoint_id", "rpc_method", status).groupBy("endpoint_id", "rpc_method", "status").count()
     url = F.col("url")
-    named = endpoints.select("endpoint_id", endpoint_address(url).alias("endpoint"), endpoint_kind(url).alias("node_kind"))
+    named = endpoints.select(
+        "endpoint_id", endpoint_address(url).alias("endpoint"), endpoint_kind(url).alias("node_kind")
+    )
     return (
         by_id.join(named, "endpoint_id", "left")
         .fillna("unknown", ["endpoint", "node_kind"])

@@ -1,11 +1,11 @@
 """Connected components and PageRank over edges between bigint vertex ids."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.functions.quantities import div
@@ -85,37 +85,46 @@ def page_rank(
     """The `score` of each `vertex` after `steps` steps, every `graph` on its own and starting from even scores.
 
     `vertices` has `vertex`, `graph` and `out_weight`, the summed `weight` of its edges (`src`, `dst`).
-    The edges are partitioned once, a hub's split into shards, and each step shuffles only scores.
+
+    A step sends the damped scores along the edges and shares out evenly what is then missing from 1. That is
+    linear, so the result is a weighted sum of waves, wave k being a score of 1 everywhere sent k times. Waves
+    need no total per graph, and leave out the vertices that they no longer reach. The edges are partitioned
+    once, a hub's split into shards, and each step shuffles only its wave.
     """
-    shards = (div("out_weight", edges_per_shard) + 1).cast("int").alias("shards")
-    senders = vertices.select(F.col("vertex").alias("src"), "out_weight", shards)
-    links = (
-        join_lookup(edges, senders, "src", "inner")
-        .selectExpr("src", "pmod(hash(dst), shards) AS shard", "dst", "weight / out_weight AS share")
-        .repartition("src", "shard")
-        .persist()
+    sharded = vertices.withColumn("shards", (div("out_weight", edges_per_shard) + 1).cast("int"))
+    from_senders = join_lookup(edges, vertices.selectExpr("vertex AS src", "out_weight"), "src", "inner").select(
+        "src",
+        F.pmod(F.hash("dst"), div("out_weight", edges_per_shard) + 1).cast("int").alias("shard"),
+        F.col("dst").alias("vertex"),
+        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    inflows = vertices.select("vertex", "graph", shards, F.lit(0.0).alias("inflow"))
+    receiver = ["vertex", "graph", "shards"]
+    links = materialize(join_lookup(from_senders, sharded.select(receiver), "vertex", "inner"))
+    links = links.repartition("src", "shard").persist()
+    waves = [sharded.select(*receiver, F.lit(1.0).alias("amount"), F.lit(0).alias("step"))]
     try:
         for _ in range(steps):
-            sent = (
-                _scores(inflows)
-                .selectExpr("vertex AS src", "explode(sequence(0, shards - 1)) AS shard", "score")
-                .join(links, ["src", "shard"])
-                .select(F.col("dst").alias("vertex"), (F.col("score") * F.col("share") * damping).alias("inflow"))
-            )
-            inflows = materialize(
-                inflows.withColumn("inflow", F.lit(0.0))
-                .unionByName(sent, allowMissingColumns=True)
-                .groupBy("vertex")
-                .agg(F.max("graph").alias("graph"), F.max("shards").alias("shards"), F.sum("inflow").alias("inflow"))
+            sent = waves[-1].selectExpr("vertex AS src", "explode(sequence(0, shards - 1)) AS shard", "amount", "step")
+            arrived = sent.join(links, ["src", "shard"]).groupBy(*receiver)
+            waves.append(
+                materialize(arrived.agg(F.expr("sum(amount * share) AS amount"), F.expr("max(step) + 1 AS step")))
             )
     finally:
         links.unpersist()
-    return _scores(inflows).select("vertex", "score")
+    every_wave = reduce(DataFrame.unionByName, waves)
+    score = F.sum(F.col("amount") * F.get("weights", "step")).alias("score")
+    return join_lookup(every_wave, _wave_weights(every_wave, steps), "graph").groupBy("vertex").agg(score)
+
+
+def _wave_weights(waves: DataFrame, steps: int) -> DataFrame:
+    """Per graph, the weight of wave k: the even share of k steps before the end, which made the scores sum to 1."""
+    totals = waves.groupBy("graph", "step").agg(F.sum("amount").alias("mass"))
+    masses = totals.groupBy("graph").agg(F.sort_array(F.collect_list(F.struct("step", "mass")))["mass"].alias("masses"))
 
+    def next_share(shares: Column, _: Column) -> Column:
+        flowing = F.transform(shares, lambda share, age: share * F.coalesce(F.get("masses", age + 1), F.lit(0.0)))
+        missing = F.aggregate(flowing, F.lit(1.0), lambda rest, part: rest - part)
+        return F.array_prepend(shares, missing / F.get("masses", 0))
 
-def _scores(inflows: DataFrame) -> DataFrame:
-    """Scores sum to 1, so what did not flow along edges (damping and dead ends) is shared out evenly."""
-    even_share = inflows.groupBy("graph").agg(((1 - F.sum("inflow")) / F.count("*")).alias("even_share"))
-    return inflows.join(even_share, "graph").withColumn("score", F.col("inflow") + F.col("even_share"))
+    weights = F.aggregate(F.sequence(F.lit(0), F.lit(steps)), F.array().cast("array<double>"), next_share)
+    return masses.select("graph", weights.alias("weights"))

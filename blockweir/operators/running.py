@@ -67,6 +67,12 @@ def over_later(
     return _scan(rows, keys, order, stretch, results, F.desc)
 
 
+def with_run(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Add `run`, a value that the rows of one key share exactly as long as their numbers are consecutive."""
+    placed = over_earlier(rows, keys, [number], run=row_count())
+    return placed.withColumn("run", F.col(number) - F.col("run"))
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],

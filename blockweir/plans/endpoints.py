@@ -73,7 +73,9 @@ def assign_calls(calls: DataFrame, jobs: DataFrame, endpoints: DataFrame) -> Dat
     # cycle goes round the endpoints from i up, the lighter ones having used up their weight.
     pools = (
         endpoint_pools(endpoints)
-        .withColumn("run_starts", F.expr("transform(pool, (e, i) -> reduce(slice(pool, 1, i), 0L, (n, x) -> n + x.weight))"))
+        .withColumn(
+            "run_starts", F.expr("transform(pool, (e, i) -> reduce(slice(pool, 1, i), 0L, (n, x) -> n + x.weight))")
+        )
         .withColumn(
             "band_starts",
             F.expr("transform(run_starts, (n, i) -> n + coalesce(get(pool, i - 1).weight, 0) * (size(pool) - i))"),

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.blocks.payloads import with_list_lengths
-from blockweir.blocks.selection import BY_NUMBER, canonical_rows, current_blocks, with_log_count
-from blockweir.functions.common import is_true, length_of, lowered
+from blockweir.blocks.selection import BY_NUMBER, block_sizes, canonical_rows
+from blockweir.functions.common import is_true, lowered
 from blockweir.functions.decoding import peek_keys
 from blockweir.functions.messages import EVM_BLOCK, field_number
 from blockweir.operators.running import highest, over_earlier
@@ -50,8 +50,9 @@ def reconcile_counts(published: DataFrame, raw_blocks: DataFrame, raw_logs: Data
         F.col("tx_count").alias("published_txs"),
         F.col("log_count").alias("published_logs"),
     )
-    blocks = current_blocks(raw_blocks, *lowered("block_hash"), length_of("transactions.tx_type").alias("fetched_txs"))
-    fetched = with_log_count(blocks, raw_logs).withColumnRenamed("log_count", "fetched_logs")
+    fetched = block_sizes(raw_blocks, raw_logs).withColumnsRenamed(
+        {"tx_count": "fetched_txs", "log_count": "fetched_logs"}
+    )
     return stored.join(fetched, BY_NUMBER, "full").selectExpr(
         *BY_NUMBER,
         "published_txs",
@@ -65,3 +66,13 @@ def reconcile_counts(published: DataFrame, raw_blocks: DataFrame, raw_logs: Data
                 WHEN published_txs <> fetched_txs OR published_logs <> fetched_logs THEN 'COUNT_MISMATCH'
                 ELSE 'MATCH' END AS status""",
     )
+
+
+def count_deviations(published: DataFrame, known: DataFrame) -> DataFrame:
+    """Spot check: the blocks in `known` whose canonical payload lacks the `known_txs` or `known_logs` given there.
+
+    A null expectation is not checked. A block that is missing or unreadable always deviates.
+    """
+    measured = with_list_lengths(published.join(known, BY_NUMBER, "left_semi"))
+    compared = known.join(canonical_rows(measured, "tx_count", "log_count"), BY_NUMBER, "left")
+    return compared.where("tx_count IS NULL OR tx_count <> known_txs OR log_count <> known_logs")

@@ -56,7 +56,12 @@ def quarantine_malformed(raw_blocks: DataFrame, raw_logs: DataFrame, folder: str
 
 def _findings(source: str, tx_position: Column, raw: Callable[[str], Column], names: Sequence[str]) -> Column:
     def finding(name: str) -> Column:
-        details = {"source": F.lit(source), "tx_position": tx_position, "field_name": F.lit(name), "raw_text": raw(name)}
+        details = {
+            "source": F.lit(source),
+            "tx_position": tx_position,
+            "field_name": F.lit(name),
+            "raw_text": raw(name),
+        }
         return F.when(~is_quantity(raw(name)), F.struct(*(value.alias(key) for key, value in details.items())))
 
     return F.array_compact(F.array(*map(finding, names)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockweir.quality import block_table, checkpoints, logs
 from blockweir.quality.quarantine import quarantine_malformed
+from blockweir.quality.repairs import ranges_to_repair
 from blockweir.quality.transactions import nonce_irregularities
 from blockweir.sources.tables import read_table, read_tables
 from blockweir.workspace import new_folder
@@ -24,6 +25,11 @@ def refetch_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return block_table.reconcile_counts(*read_tables(spark, data_dir, "published_blocks", "raw_blocks", "raw_logs"))
 
 
+def repair_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of the block table to fetch again, because their payloads or links are faulty."""
+    return ranges_to_repair(read_table(spark, data_dir, "published_blocks"))
+
+
 def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved checkpoints, checked against themselves and the block table."""
     return checkpoints.audit_checkpoints(*read_tables(spark, data_dir, "resume_points", "published_blocks"))
@@ -61,4 +67,6 @@ def sender_nonce_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the landed rows with an unreadable quantity, and list these values."""
-    return quarantine_malformed(*read_tables(spark, data_dir, "raw_blocks", "raw_logs"), new_folder(spark, "quarantine"))
+    return quarantine_malformed(
+        *read_tables(spark, data_dir, "raw_blocks", "raw_logs"), new_folder(spark, "quarantine")
+    )

@@ -146,11 +146,12 @@ class Table:
         if not base.includes(batch):
             self.commit(base, "append", self.stage(rows), batch=batch)
 
-    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Make `rows` the whole content."""
+    def replace(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
+        """Make `rows` the whole content, unless the table already has this batch."""
         self._refuse_if_append_only()
         base = self.head()
-        self.commit(base, "replace", self.stage(rows, rebalance), retired=base.folders)
+        if not base.includes(batch):
+            self.commit(base, "replace", self.stage(rows, rebalance), base.folders, batch)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from blockweir.functions.labels import kind_for_method
 from blockweir.operators.keyed import join_lookup
+from blockweir.operators.running import numbered
 from blockweir.plans.endpoints import POOL, endpoint_pools
 from blockweir.sources.tables import SCHEMAS
 from blockweir.workspace import materialize, task_count
@@ -28,6 +29,8 @@ from blockweir.workspace import materialize, task_count
 # Takes a url, a request body and a timeout in seconds, and returns the reply's text. Fails as `urllib` does.
 Transport = Callable[[str, str, float], str]
 
+_RESULT_TYPES = {"eth_getBlockByNumber": dict, "eth_getLogs": list, "eth_chainId": str}
+
 _ATTEMPT = "endpoint_id bigint, started_at timestamp, duration_ms bigint, failure string, error_code int"
 _FETCHED = f"{SCHEMAS['rpc_replies']}, round_no bigint, attempts array<struct<{_ATTEMPT}>>"
 
@@ -60,13 +63,16 @@ def fetch(requests: DataFrame, endpoints: DataFrame, settings: FetchSettings = F
     and the inclusive first_block and last_block. The result is shaped like `rpc_replies` and lists every
     request's `attempts`. A request that ran out of attempts, or has no endpoint, stays with a null text.
     """
-    pooled = requests.withColumn("node_kind", kind_for_method(F.col("rpc_method")))
+    ordered = numbered(requests, ["job_id", "round_no", "first_block", "rpc_method"], "reply_id")
+    pooled = ordered.withColumn("node_kind", kind_for_method(F.col("rpc_method")))
     schema = StructType.fromDDL(_FETCHED)
+    # Ids count on from the time in microseconds, so those of a later download are higher.
+    first_id = time.time_ns() // 1000
     return materialize(
         join_lookup(pooled, endpoint_pools(endpoints), POOL)
-        .repartition(task_count(requests.sparkSession), "job_id", "rpc_method", "first_block")
+        .repartition(task_count(requests.sparkSession), "reply_id")
         .mapInArrow(partial(_fetch_batches, settings=settings, schema=to_arrow_schema(schema)), schema)
-        .withColumn("reply_id", F.monotonically_increasing_id())
+        .withColumn("reply_id", F.col("reply_id") + first_id)
     )
 
 
@@ -105,7 +111,7 @@ def exchange(url: str, calls: list[dict], settings: FetchSettings) -> tuple[str
                 return None, "rpc", code
             case {"error": error} if error is not None:
                 return None, "rpc", None
-            case {"result": dict() | list()}:
+            case {"result": result} if isinstance(result, _RESULT_TYPES[calls[0]["method"]]):
                 continue
         return None, "not_found" if isinstance(answer, dict) else "invalid_response", None
     if not isinstance(answers, list) or len(answers) != len(calls):

@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from blockweir.files import Files
-from blockweir.workspace import new_folder
+from blockweir.workspace import new_folder, task_count
 
 MIN_SLICES = 3
 ROWS_PER_SLICE = 5_000_000
 
+_MIN_ROWS_PER_FILE = 5_000
+
 
 def landing_stream(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -45,11 +47,13 @@ class Replay:
         self._waiting, self._landing = (f"{self._files.root}/{name}" for name in ("waiting", "landing"))
 
         ordered = rows.withColumn("_order", F.col(order).cast("double"))
-        slices = max(min_slices, math.ceil(rows.count() / rows_per_slice), 2)
+        row_count = rows.count()
+        slices = max(min_slices, math.ceil(row_count / rows_per_slice), 2)
         cuts = ordered.approxQuantile("_order", [place / slices for place in range(1, slices)], 0.1 / slices)
         slicer = Bucketizer(splits=sorted({-math.inf, *(cuts or [0.0]), math.inf}), inputCol="_order", outputCol="_at")
         sliced = slicer.transform(ordered).select(*schema.names, F.expr("printf('%09d', int(_at))").alias("slice"))
-        sliced.write.parquet(self._waiting, partitionBy="slice")
+        rows_per_file = max(_MIN_ROWS_PER_FILE, row_count // (slices * task_count(spark)))
+        sliced.write.option("maxRecordsPerFile", rows_per_file).parquet(self._waiting, partitionBy="slice")
 
         self._pending = self._files.names(self._waiting)
         self._files.make_folder(self._landing)

@@ -59,9 +59,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one Parquet file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as the Parquet file or folder `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The named table of a folder."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

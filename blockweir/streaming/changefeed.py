@@ -19,7 +19,13 @@ from blockweir.workspace import materialize
 _BLOCK = ["job_id", "block_number"]
 _FEED = "cause_seq bigint, action string, block_number bigint, job_id bigint, hash string, block_partition bigint"
 _EVENT = pa.schema(
-    {"cause_seq": pa.int64(), "action": pa.string(), "block_number": pa.int64(), "job_id": pa.int64(), "hash": pa.string()}
+    {
+        "cause_seq": pa.int64(),
+        "action": pa.string(),
+        "block_number": pa.int64(),
+        "job_id": pa.int64(),
+        "hash": pa.string(),
+    }
 )
 
 

@@ -47,7 +47,9 @@ class FinalBlocks:
             .join(self.depths, "job_id", "left")
             .fillna(FINALITY_DEPTH, "depth")
             .groupBy("job_id")
-            .applyInPandasWithState(_release, f"{_FINAL}, released boolean", _WAITING, "append", GroupStateTimeout.NoTimeout)
+            .applyInPandasWithState(
+                _release, f"{_FINAL}, released boolean", _WAITING, "append", GroupStateTimeout.NoTimeout
+            )
         )
         return run_batches(events, self._write, f"{self.folder}/progress", every)
 

@@ -28,7 +28,9 @@ class LiveIngest:
         self.format = block_format
         self.table = BlockTable(spark, f"{folder}/blocks", partition_size)
         self.checkpoints = Checkpoints(spark, f"{folder}/checkpoints")
-        self.verdicts = Table(spark, f"{folder}/verdicts", schema=f"job_id bigint, {window.VERDICT_FIELDS}, batch_no bigint")
+        self.verdicts = Table(
+            spark, f"{folder}/verdicts", schema=f"job_id bigint, {window.VERDICT_FIELDS}, batch_no bigint"
+        )
 
     def adopt(self, resume_points: DataFrame, jobs: DataFrame) -> None:
         """Let the jobs that have no checkpoint here yet start from resume points saved elsewhere."""

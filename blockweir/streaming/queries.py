@@ -22,7 +22,8 @@ from blockweir.streaming.finality import FinalBlocks
 from blockweir.streaming.formats import DevnetBlocks, EvmBlocks
 from blockweir.streaming.health import EndpointHealth
 from blockweir.streaming.ingest import LiveIngest
-from blockweir.streaming.logs import BlockLogJoin, LogEvents
+from blockweir.streaming.log_events import LogEvents
+from blockweir.streaming.log_join import BlockLogJoin
 from blockweir.streaming.runner import run_batches
 from blockweir.streaming.totals import CanonicalTotals
 from blockweir.workspace import materialize, new_folder, no_rows
@@ -37,7 +38,9 @@ def replay_rounds(raw_blocks: DataFrame, **slicing: int) -> Replay:
 
 def live_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live ingest from the saved checkpoints, and return every block version that it published."""
-    jobs, points, raw_blocks, raw_logs = read_tables(spark, data_dir, "ingest_jobs", "resume_points", "raw_blocks", "raw_logs")
+    jobs, points, raw_blocks, raw_logs = read_tables(
+        spark, data_dir, "ingest_jobs", "resume_points", "raw_blocks", "raw_logs"
+    )
     ingest = LiveIngest(spark, new_folder(spark, "live-ingest"), EvmBlocks(jobs, lambda _: raw_logs))
     ingest.adopt(points, jobs)
     play(ingest.start, replay_rounds(raw_blocks))
@@ -127,7 +130,7 @@ def stream_block_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
     play(
         job.start,
         Replay(raw_blocks, "fetched_at", [*shared, "fetch_id", "block_number", "is_light"]),
-        Replay(raw_logs, "fetched_at", [*shared, "log_id", "log_index"]),
+        Replay(raw_logs, "fetched_at", [*shared, "log_index"]),
     )
     return job.blocks()
 

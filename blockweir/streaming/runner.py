@@ -9,14 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from blockweir.session import session_settings
 from blockweir.sinks.table import Batch
 
-_STREAM_SETTINGS = {
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
     # State grows with the data, so it is kept on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job emits anything on the passing of time alone, so a batch without input would be wasted.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,7 +35,9 @@ def run_batches(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_folder)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(stream.sparkSession, _STREAM_SETTINGS):
+    # A change log makes commits cheap but must be replayed at each start, which only pays in a long run.
+    change_log = {f"{_STATE}.rocksdb.changelogCheckpointing.enabled": str(bool(every)).lower()}
+    with session_settings(stream.sparkSession, _STATE_SETTINGS | change_log):
         return writer.foreachBatch(identify).start()
 
 

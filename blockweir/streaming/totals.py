@@ -36,9 +36,13 @@ class CanonicalTotals:
 
     def _update(self, rows: DataFrame, batch: Batch) -> None:
         size = F.octet_length("block_data").alias("payload_bytes")
-        measured = with_list_lengths(rows).select(*BY_NUMBER, "publish_seq", block_partition(), size, "tx_count", "log_count")
+        measured = with_list_lengths(rows).select(
+            *BY_NUMBER, "publish_seq", block_partition(), size, "tx_count", "log_count"
+        )
         measured = materialize(measured, self.totals.spark)
-        self._contributions.merge(measured, lambda old, new: latest(old.unionByName(new), BY_NUMBER, "publish_seq"), batch)
+        self._contributions.merge(
+            measured, lambda old, new: latest(old.unionByName(new), BY_NUMBER, "publish_seq"), batch
+        )
         touched = self._contributions.read(self._contributions.partitions_of(measured))
         totals = touched.groupBy(*_PARTITION).agg(
             F.count("*").alias("block_count"),
