@@ -1,7 +1,10 @@
 """Whole blocks: header, transactions and logs in one nested record, and that record as a binary payload."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blockweir.blocks.normalize import header_fields, log_fields, transaction_fields
 from blockweir.blocks.selection import BY_HASH, BY_NUMBER, distinct_logs
@@ -9,6 +12,7 @@ from blockweir.functions.common import lowered
 from blockweir.functions.encoding import as_field, encode_message, joined
 from blockweir.functions.messages import EVM_BLOCK, LOG, field_number
 from blockweir.operators.keyed import join_lookup
+from blockweir.sources.tables import RAW_LOG_FIELDS
 
 # Up to this many block hashes, at 8 bytes each, are broadcast to thin out the logs before they are shuffled.
 BROADCAST_HASH_LIMIT = 2_000_000
@@ -17,25 +21,25 @@ BROADCAST_HASH_LIMIT = 2_000_000
 HOT_BLOCK_COPIES = 1_000
 
 
-def nested_logs(raw_logs: DataFrame) -> DataFrame:
-    """Add `log`: the normalised log as a struct."""
-    return raw_logs.withColumn("log", F.struct(log_fields()))
+def nested_logs(logs: DataFrame) -> DataFrame:
+    """Turn the raw struct `log` into the normalised one."""
+    return logs.withColumn("log", F.struct(log_fields(F.col("log").getField)))
 
 
-def encoded_logs(raw_logs: DataFrame) -> DataFrame:
-    """Add `log`: the bytes that the normalised log contributes to its block's payload.
+def encoded_logs(logs: DataFrame) -> DataFrame:
+    """Turn the raw struct `log` into the bytes that it contributes to its block's payload.
 
-    Logs are most of a payload. Encoded while they are rows, they run through generated code and are shuffled as
-    one value each.
+    Logs are most of a payload. Encoded while they are still rows, they run through generated code.
     """
-    messages = nested_logs(raw_logs).withColumn("log", encode_message(LOG, "log"))
+    messages = nested_logs(logs).withColumn("log", encode_message(LOG, "log"))
     return messages.withColumn("log", as_field(field_number(EVM_BLOCK, "logs"), "log"))
 
 
-def logs_by_block(logs: DataFrame) -> DataFrame:
-    """Per chain and block hash, `logs`: the `log` of each distinct one among nested or encoded logs, by index."""
+def logs_by_block(raw_logs: DataFrame, convert: Callable[[DataFrame], DataFrame] = nested_logs) -> DataFrame:
+    """Per chain and block hash, its distinct `logs` by ascending index, nested or encoded."""
+    logs = distinct_logs(raw_logs, F.struct(StructType.fromDDL(RAW_LOG_FIELDS).names).alias("log"))
     in_order = F.sort_array(F.collect_list(F.struct("log_index", "log")))["log"]
-    return distinct_logs(logs, "log").groupBy(*BY_HASH).agg(in_order.alias("logs"))
+    return convert(logs).groupBy(*BY_HASH).agg(in_order.alias("logs"))
 
 
 def full_blocks(blocks: DataFrame, block_logs: DataFrame, *columns: str, hot: bool = False) -> DataFrame:
@@ -44,19 +48,20 @@ def full_blocks(blocks: DataFrame, block_logs: DataFrame, *columns: str, hot: bo
     Lists are matched on all their other columns; missing ones are empty. With `hot`, the many copies of a
     block are spread over tasks, at the price of shuffling the logs again.
     """
+    keys = block_logs.drop("logs").columns
+    # Spark takes every list for one element long, so its size estimates must not lead to a broadcast here.
+    blocks = blocks.withColumn("block_hash", F.lower("block_hash")).hint("merge")
+    whole = join_lookup(blocks, block_logs, keys) if hot else blocks.join(block_logs, keys, "left")
     transactions = F.transform("transactions", lambda tx: F.struct(transaction_fields(tx.getField)))
-    nested = blocks.select(
+    return whole.select(
         *columns,
         *BY_NUMBER,
-        *lowered("block_hash", "parent_hash"),
+        "block_hash",
+        *lowered("parent_hash"),
         F.struct(header_fields()).alias("header"),
         F.coalesce(transactions, F.array()).alias("transactions"),
+        F.coalesce("logs", F.array()).alias("logs"),
     )
-    keys = block_logs.drop("logs").columns
-    # Spark takes every list for one element long, so its size estimates must not lead to a broadcast here.
-    nested = nested.hint("merge")
-    whole = join_lookup(nested, block_logs, keys) if hot else nested.join(block_logs, keys, "left")
-    return whole.withColumn("logs", F.coalesce("logs", F.array()))
 
 
 def with_payload(blocks: DataFrame) -> DataFrame:
@@ -79,5 +84,5 @@ def encode_chosen(chosen: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame)
     blocks = raw_blocks.join(chosen.select("fetch_id", "position"), "fetch_id")
     blocks = blocks.withColumnRenamed("fetch_id", "source_id")
     carried = ["position", "job_id", "source_id", "round_no"]
-    logs = logs_by_block(encoded_logs(raw_logs))
+    logs = logs_by_block(raw_logs, encoded_logs)
     return with_payload(full_blocks(blocks, logs, *carried, hot=(copies or 0) >= HOT_BLOCK_COPIES))

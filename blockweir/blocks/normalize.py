@@ -119,7 +119,8 @@ def typed_transactions(raw_blocks: DataFrame) -> DataFrame:
 
 def typed_logs(raw_logs: DataFrame) -> DataFrame:
     """Every delivery of a log once, normalised. Pending logs, which have no block yet, are dropped."""
-    return raw_logs.where("block_hash IS NOT NULL").select("log_id", "chain_id", *log_fields()).distinct()
+    deliveries = raw_logs.where("block_hash IS NOT NULL").drop("job_id", "round_no", "endpoint_id", "fetched_at")
+    return deliveries.distinct().select("log_id", "chain_id", *log_fields())
 
 
 def access_list_keys(raw_blocks: DataFrame) -> DataFrame:

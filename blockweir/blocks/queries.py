@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.blocks import normalize
-from blockweir.blocks.assemble import encoded_logs, full_blocks, logs_by_block, nested_logs, with_payload
+from blockweir.blocks.assemble import encoded_logs, full_blocks, logs_by_block, with_payload
 from blockweir.blocks.payloads import payload_headers
 from blockweir.blocks.selection import BY_NUMBER, block_versions, full_rows
 from blockweir.functions.common import block_partition
@@ -43,7 +43,7 @@ def assemble_full_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one nested record per block version, and return the outline of each as read back."""
     raw_blocks, raw_logs = read_tables(spark, data_dir, "raw_blocks", "raw_logs")
     table = Table(spark, new_folder(spark, "full-blocks"), "block_partition", ["block_number"])
-    blocks = full_blocks(block_versions(raw_blocks), logs_by_block(nested_logs(raw_logs)))
+    blocks = full_blocks(block_versions(raw_blocks), logs_by_block(raw_logs))
     table.replace(blocks.select("*", block_partition()))
     return table.read().selectExpr(
         "chain_id",
@@ -60,7 +60,7 @@ def encode_block_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every current block with its logs, and return the length and digest of each payload."""
     raw_blocks, raw_logs = read_tables(spark, data_dir, "raw_blocks", "raw_logs")
     current = drop_superseded(full_rows(raw_blocks), BY_NUMBER, "fetch_id")
-    return with_payload(full_blocks(current, logs_by_block(encoded_logs(raw_logs)))).select(
+    return with_payload(full_blocks(current, logs_by_block(raw_logs, encoded_logs))).select(
         *BY_NUMBER,
         "block_hash",
         F.octet_length("block_data").cast("bigint").alias("payload_bytes"),

@@ -72,7 +72,7 @@ def placed_logs(raw_logs: DataFrame, *columns: Column | str) -> DataFrame:
 
 def distinct_logs(raw_logs: DataFrame, *columns: Column | str) -> DataFrame:
     """Per chain, block hash and log index, the log delivered last."""
-    return latest(placed_logs(raw_logs, "log_id", *columns), [*BY_HASH, "log_index"], "log_id")
+    return latest(placed_logs(raw_logs, "log_id", *columns), ["block_hash", "log_index", "chain_id"], "log_id")
 
 
 def with_log_count(blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:

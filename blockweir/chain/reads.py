@@ -76,7 +76,7 @@ def read_logs(requests: DataFrame, raw_logs: DataFrame) -> DataFrame:
 
 
 def range_contents(ranges: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
-    """Add to distinct ranges `from_block` to `to_block` of a chain the current blocks, transactions and logs in them."""
+    """Count the current blocks, transactions and logs in distinct ranges `from_block` to `to_block` of a chain."""
     totals = aggregate_points(
         ranges,
         F.col("from_block"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blockweir.blocks.selection import BY_NUMBER, current_blocks, full_rows
 from blockweir.functions.common import lowered
-from blockweir.operators.keyed import join_lookup
+from blockweir.operators.keyed import join_lookup, spread
 from blockweir.operators.running import highest, over_earlier, with_run
 from blockweir.workspace import materialize
 
@@ -62,13 +62,13 @@ def transaction_fates(raw_blocks: DataFrame) -> DataFrame:
     current_hashes = current_blocks(raw_blocks, F.lower("block_hash").alias("current_hash"))
     stale = join_lookup(fetched, current_hashes, BY_NUMBER).where("block_hash <> current_hash")
     # Usually few. Once stored their size is known, and they can filter the current transactions in place.
-    displaced = materialize(transactions(stale).distinct())
+    displaced = materialize(spread(transactions(stale)).distinct())
 
     by_transaction = ["chain_id", "tx_hash"]
     mined_again = (
         transactions(current_blocks(raw_blocks, *lowered("block_hash"), tx_hashes))
         .join(displaced, by_transaction, "left_semi")
-        .hint("rebalance")
+        .transform(spread)
         .groupBy(*by_transaction)
         .agg(F.min("block_number").alias("new_number"), F.min_by("block_hash", "block_number").alias("new_hash"))
     )

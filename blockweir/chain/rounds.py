@@ -139,13 +139,14 @@ def next_steps(verdicts: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def _segments(rounds: DataFrame, segment_blocks: int) -> DataFrame:
     """Each job's rounds in consecutively numbered segments of about `segment_blocks` blocks."""
-    details = ["arrival", "is_light", "block_count", "continuous", "first_block", "parent_hash", "hashes"]
+    details = ["is_light", "block_count", "continuous", "first_block", "parent_hash", "hashes"]
+    stored = materialize(rounds.select(*ROUND, "first_id", "window_size", *details))
     return (
-        with_arrival(rounds, blocks_before=total(F.least("block_count", F.lit(segment_blocks))))
+        with_arrival(stored, blocks_before=total(F.least("block_count", F.lit(segment_blocks))))
         .groupBy("job_id", div("blocks_before", segment_blocks).alias("segment"))
         .agg(
             F.max("window_size").alias("window_size"),
-            F.sort_array(F.collect_list(F.struct("round_no", *details))).alias("downloads"),
+            F.sort_array(F.collect_list(F.struct("round_no", "arrival", *details))).alias("downloads"),
         )
     )
 

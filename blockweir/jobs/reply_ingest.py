@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from blockweir.blocks.assemble import encoded_logs, full_blocks, with_payload
 from blockweir.blocks.normalize import ZERO_HASH
-from blockweir.functions.common import lowered
 from blockweir.functions.quantities import as_bigint
 from blockweir.operators.keyed import latest
 from blockweir.operators.running import numbered
@@ -68,11 +67,13 @@ def _newest_usable(decoded: DataFrame) -> DataFrame:
 def _logs_by_block(decoded: DataFrame, answered: DataFrame) -> DataFrame:
     """Per blocks reply and block hash, the logs that the range's logs reply holds for that hash."""
     log_replies = decoded.selectExpr("reply_id AS logs_reply_id", "logs").join(answered, "logs_reply_id")
-    place = F.struct(as_bigint(F.col("log_index")), "item_no", "log")
     return (
-        encoded_logs(reply_items(log_replies, "logs", "reply_id").dropna(subset="block_hash"))
-        .groupBy("reply_id", *lowered("block_hash"))
-        .agg(F.sort_array(F.collect_list(place))["log"].alias("logs"))
+        log_replies.select("reply_id", F.posexplode("logs").alias("item_no", "log"))
+        .where("log.block_hash IS NOT NULL")
+        .withColumns({"block_hash": F.lower("log.block_hash"), "log_index": as_bigint(F.col("log.log_index"))})
+        .transform(encoded_logs)
+        .groupBy("reply_id", "block_hash")
+        .agg(F.sort_array(F.collect_list(F.struct("log_index", "item_no", "log")))["log"].alias("logs"))
     )
 
 

@@ -65,7 +65,12 @@ def throughput_by_range_size(
     current blocks in each task's range.
     """
     tasks = timings.where("task_type = 'single-task' AND duration_ms > 0").selectExpr(
-        "timing_id", "job_id", "first_block AS from_block", "last_block AS to_block", "block_count AS range_size", "duration_ms"
+        "timing_id",
+        "job_id",
+        "first_block AS from_block",
+        "last_block AS to_block",
+        "block_count AS range_size",
+        "duration_ms",
     )
     ranges = join_lookup(tasks.distinct(), jobs.select("job_id", "chain_id"), "job_id", "inner")
     rates = {"blocks_per_s": "range_size", "txs_per_s": "total_txs", "logs_per_s": "total_logs"}

@@ -12,6 +12,7 @@ def latest(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Per key, one row with the highest `by`.
 
     Spark applies the limit of one row per key before the shuffle too, so a key sends one row per input task.
+    Rows are sorted by the keys, which is fastest with the most selective one first.
     """
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(by))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
@@ -35,4 +36,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     a freshly aggregated lookup does not. Given a shuffle of its own, the lookup is measured, broadcast if it
     is small, and otherwise joined with the hot key spread over many tasks.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    return rows.join(spread(lookup), on, how)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly, whatever their keys.
+
+    Put it between a join and a grouping by the same keys: Spark does not split a join's hot key as long as the
+    next step relies on the join's partitioning.
+    """
+    return rows.hint("rebalance")

@@ -16,7 +16,7 @@ from blockweir.blocks.selection import (
 from blockweir.functions.common import is_true, lowered, or_zero
 from blockweir.functions.quantities import as_bigint
 from blockweir.operators.index_sets import count_indexes, index_gaps, index_words
-from blockweir.operators.keyed import join_lookup
+from blockweir.operators.keyed import join_lookup, spread
 from blockweir.sinks.table import Table
 from blockweir.workspace import materialize
 
@@ -63,7 +63,7 @@ def misplaced_logs(raw_logs: DataFrame, raw_blocks: DataFrame) -> DataFrame:
     )
     checked = join_lookup(logs, blocks, BY_HASH).select("log_id", *_TRANSACTION, problem.alias("problem"))
     # Findings are rare, so repeats are dropped among them rather than among all logs.
-    return checked.dropna(subset="problem").distinct()
+    return spread(checked.dropna(subset="problem")).distinct()
 
 
 def missing_log_indexes(raw_logs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blockweir.chain.window import CHECKPOINT_FIELDS
 from blockweir.functions.common import lowered, setting
-from blockweir.operators.keyed import join_lookup
+from blockweir.operators.keyed import join_lookup, spread
 from blockweir.operators.running import over_later, row_count
 from blockweir.sinks.table import Batch, Table
 
@@ -33,8 +33,7 @@ def checkpoints_of(blocks: DataFrame, jobs: DataFrame) -> DataFrame:
     return (
         join_lookup(ranked, sizes, "job_id", "inner")
         .where("newer < window_size")
-        # Lets the join split a hot job, which it would not do to feed a grouping by job directly.
-        .hint("rebalance")
+        .transform(spread)
         .groupBy("job_id")
         .agg(F.sort_array(F.collect_list(F.struct("block_number", "block_hash"))).alias("blocks"))
         .selectExpr("*", "bigint(NULL) AS last_round", "string(NULL) AS last_status", "bigint(NULL) AS trace_to")

@@ -43,7 +43,9 @@ def compact(table: BlockTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
         return
     old = table.read(wanted)
     file_no = F.pmod(F.xxhash64("publish_seq"), F.col("wanted"))
-    regrouped = old.join(plan, "block_partition").repartition(sum(wanted.values()), "block_partition", file_no)
+    # The plan has one row per partition and has just been collected, so it is known to be small.
+    planned = old.join(F.broadcast(plan), "block_partition")
+    regrouped = planned.repartition(sum(wanted.values()), "block_partition", file_no)
     staged = table.stage(regrouped.select(old.columns), rebalance=False)
     if _fingerprints(table.scan(staged)) != _fingerprints(old):
         raise RuntimeError("the compacted files differ from the old ones; the table is left as it was")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blockweir.chain.reads import scan_spans
 from blockweir.functions.common import block_partition
-from blockweir.operators.keyed import join_lookup, latest
+from blockweir.operators.keyed import join_lookup, latest, spread
 from blockweir.operators.running import lowest, over_earlier
 from blockweir.sinks.table import Batch, Table
 from blockweir.streaming.runner import run_batches
@@ -63,7 +63,7 @@ class ReorgFeed:
     def _live_blocks_in_reach(self, rows: DataFrame) -> DataFrame:
         spans = rows.groupBy("job_id").agg(F.min("block_number").alias("low")).join(self._heights.read(), "job_id")
         history = join_lookup(scan_spans(self.feed, spans), spans, "job_id", "inner").where("block_number >= low")
-        ordered = history.hint("rebalance").withColumn("order", F.expr("(cause_seq, action = 'APPLY')"))
+        ordered = spread(history).withColumn("order", F.expr("(cause_seq, action = 'APPLY')"))
         return latest(ordered, _BLOCK, "order").where("action = 'APPLY'").select(*_BLOCK, "hash")
 
 

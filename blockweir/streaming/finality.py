@@ -18,7 +18,8 @@ from blockweir.workspace import materialize
 
 _BLOCK = ["job_id", "block_number"]
 _ROW = ["block_number", "publish_seq", "hash", "parent_hash"]
-_FINAL = "job_id bigint, block_number bigint, publish_seq bigint, hash string, parent_hash string, finalized_by_seq bigint"
+_FINAL = """
+    job_id bigint, block_number bigint, publish_seq bigint, hash string, parent_hash string, finalized_by_seq bigint"""
 _REWRITE = "job_id bigint, block_number bigint, publish_seq bigint, hash string, final_hash string"
 _WAITING = "block_number array<bigint>, publish_seq array<bigint>, hash array<string>, parent_hash array<string>"
 

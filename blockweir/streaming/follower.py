@@ -77,9 +77,9 @@ class NodeFollower:
         )
 
     def _latest_blocks(self, jobs: DataFrame) -> DataFrame:
-        requests = jobs.groupBy("chain_id").agg(F.min("job_id").alias("job_id")).selectExpr(
-            "*", "0L AS round_no", "'get_latest' AS rpc_method", "bigint(NULL) AS first_block", "bigint(NULL) AS last_block"
-        )
+        chains = jobs.groupBy("chain_id").agg(F.min("job_id").alias("job_id"))
+        no_range = ["bigint(NULL) AS first_block", "bigint(NULL) AS last_block"]
+        requests = chains.selectExpr("*", "0L AS round_no", "'get_latest' AS rpc_method", *no_range)
         return reply_blocks(self._ask(requests), "chain_id").selectExpr("chain_id", "block_number AS latest_block")
 
     def _download(self, plan: DataFrame) -> bool:

@@ -12,7 +12,9 @@ from blockweir.workspace import materialize
 
 _WINDOW = ["endpoint_id", "window_start", "window_day"]
 _SUMS = ["call_count", "error_count", "rate_limited_count", "timed_successes", "success_ms"]
-_SCHEMA = f"endpoint_id bigint, window_start timestamp, window_day date, {', '.join(f'{name} bigint' for name in _SUMS)}"
+_SCHEMA = """
+    endpoint_id bigint, window_start timestamp, window_day date,
+    call_count bigint, error_count bigint, rate_limited_count bigint, timed_successes bigint, success_ms bigint"""
 
 
 class EndpointHealth:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.blocks.payloads import with_list_lengths
+from blockweir.blocks.selection import transactions_with
 from blockweir.chain.rounds import ROUND, with_arrival
 from blockweir.operators.keyed import join_lookup
 from blockweir.sinks.checkpoints import as_resume_points
@@ -29,11 +30,11 @@ from blockweir.streaming.totals import CanonicalTotals
 from blockweir.workspace import materialize, new_folder, no_rows
 
 
-def replay_rounds(raw_blocks: DataFrame, **slicing: int) -> Replay:
+def replay_rounds(raw_blocks: DataFrame) -> Replay:
     """The fetched blocks as a replay of whole rounds, in the order in which they arrived."""
     rounds = raw_blocks.groupBy(*ROUND).agg(F.min("fetch_id").alias("first_id"))
     arrivals = materialize(with_arrival(rounds).drop("first_id"))
-    return Replay(join_lookup(raw_blocks, arrivals, ROUND), "arrival", raw_blocks.columns, **slicing)
+    return Replay(join_lookup(raw_blocks, arrivals, ROUND), "arrival", raw_blocks.columns)
 
 
 def live_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,10 @@ def devnet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and summarise every landed round without publishing anything."""
+    keys = [*ROUND, "fetch_id", "is_light", "block_number", "block_hash", "parent_hash"]
+    outlines = read_table(spark, data_dir, "raw_blocks").select(*keys, transactions_with("tx_type"))
     dry_run = DryRun(spark, "memory")
-    play(dry_run.start, replay_rounds(read_table(spark, data_dir, "raw_blocks")))
+    play(dry_run.start, replay_rounds(outlines))
     return dry_run.summaries()
 
 

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from blockweir.blocks.assemble import encoded_logs, full_blocks, logs_by_block, nested_logs, with_payload
+from blockweir.blocks.assemble import encoded_logs, full_blocks, logs_by_block, with_payload
 from blockweir.functions import labels, quantities
 from blockweir.functions.decoding import decode_message, peek_keys
 from blockweir.functions.encoding import encode_message
@@ -78,8 +78,8 @@ def test_numbers_and_lengths_are_encoded_at_every_varint_border(spark):
 
 def test_decoding_gives_back_the_normalised_block(dataset):
     raw_blocks, raw_logs = read_tables(dataset.spark, str(dataset.folder), "raw_blocks", "raw_logs")
-    nested = full_blocks(raw_blocks, logs_by_block(nested_logs(raw_logs)), "fetch_id")
-    encoded = with_payload(full_blocks(raw_blocks, logs_by_block(encoded_logs(raw_logs)), "fetch_id"))
+    nested = full_blocks(raw_blocks, logs_by_block(raw_logs), "fetch_id")
+    encoded = with_payload(full_blocks(raw_blocks, logs_by_block(raw_logs, encoded_logs), "fetch_id"))
     decoded = encoded.select("fetch_id", decode_message("block_data", EVM_BLOCK).alias("block"))
     # The plain round trip turns the nulls of non-optional fields into the defaults that proto3 has for them.
     expected = {block["fetch_id"]: wire.decode(EVM_BLOCK, wire.encode(EVM_BLOCK, block)) for block in rows_of(nested)}

@@ -86,7 +86,7 @@ def test_the_rule_agrees_with_its_plain_statement(held_numbers, first, more, for
 
 
 def long_run(job_id: int, trouble: str | None) -> list[dict]:
-    """Rounds with frequent reorgs. Halfway, a troubled job skips numbers, for a while or for good, or falls too deep."""
+    """Rounds with frequent reorgs. Midway, a troubled job skips numbers for a while or for good, or falls deep."""
     draw, rows, head, forks = random.Random(job_id), [], 0, ()
     for step in range(0, 240, 3):
         if step > 9 and draw.random() < 0.2:
