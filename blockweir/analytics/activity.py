@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blockweir.blocks.selection import dated_blocks, each_transaction, transactions_with, with_log_count
 from blockweir.functions.common import length_of, lowered, or_zero
 from blockweir.functions.labels import transaction_type_name
-from blockweir.functions.quantities import as_decimal_text, as_double, as_int, exact_sum
+from blockweir.functions.quantities import as_decimal_text, as_double, as_int, exact_sum, is_quantity
 from blockweir.operators.quantiles import exact_quantiles
 from blockweir.workspace import materialize
 
@@ -53,7 +53,8 @@ def gas_prices(raw_blocks: DataFrame) -> DataFrame:
         "base", as_double(F.col("base_fee_per_gas"))
     )
     tx = F.col("tx")
-    type_name = F.coalesce(transaction_type_name(F.coalesce(as_int(tx["tx_type"]), F.lit(0))), F.lit("OTHER"))
+    tx_type = F.when(is_quantity(tx["tx_type"]), as_int(tx["tx_type"])).otherwise(0)
+    type_name = F.coalesce(transaction_type_name(tx_type), F.lit("OTHER"))
     transactions = each_transaction(blocks, *DAY, "base").select(
         *DAY,
         type_name.alias("type_name"),

@@ -1,6 +1,6 @@
 WITH fees AS (
     SELECT chain_id, block_day,
-           CASE coalesce(TRY_CAST(as_bigint(tx.tx_type) AS INT), 0)
+           CASE coalesce(as_number(tx.tx_type)::VARCHAR::DOUBLE, 0)
                 WHEN 0 THEN 'LEGACY' WHEN 1 THEN 'ACCESS_LIST' WHEN 2 THEN 'DYNAMIC_FEE' ELSE 'OTHER' END AS type_name,
            as_number(tx.gas_price)::VARCHAR::DOUBLE AS stated, as_number(tx.max_fee_per_gas)::VARCHAR::DOUBLE AS cap,
            (as_number(base_fee_per_gas) + as_number(tx.max_priority_fee_per_gas))::VARCHAR::DOUBLE AS offered,

@@ -15,6 +15,7 @@ from blockweir.operators.keyed import join_lookup
 from blockweir.sources.tables import RAW_LOG_FIELDS
 
 # Up to this many block hashes, at 8 bytes each, are broadcast to thin out the logs before they are shuffled.
+# Beyond it, the logs of other blocks are dropped in the shuffle that gathers each block's logs.
 BROADCAST_HASH_LIMIT = 2_000_000
 
 # From this many copies of one block on, attaching its logs is spread over several tasks.
@@ -70,19 +71,23 @@ def with_payload(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("block_data", payload).drop("header", "transactions", "logs")
 
 
-def encode_chosen(chosen: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
+def encode_chosen(
+    chosen: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame, broadcast_limit: int = BROADCAST_HASH_LIMIT
+) -> DataFrame:
     """The rows of `raw_blocks` that `chosen` names, with their logs, encoded and ready for the block table.
 
     `chosen` is a stored list of fetch_id, chain_id, lower-cased block_hash and position. Jobs decide on such
-    keys alone, so that transactions and logs are read once, and only shuffled if they are to be published.
+    keys alone, so that transactions and logs are read once, and only encoded if they are to be published.
     """
     hashes, copies = chosen.groupBy(*BY_HASH).count().agg(F.count("*"), F.max("count")).first()
-    if hashes <= BROADCAST_HASH_LIMIT:
+    if hashes <= broadcast_limit:
         fingerprint = F.xxhash64("chain_id", F.lower("block_hash"))
-        wanted = chosen.select(fingerprint.alias("wanted")).distinct()
-        raw_logs = raw_logs.join(F.broadcast(wanted), fingerprint == F.col("wanted"), "left_semi")
-    blocks = raw_blocks.join(chosen.select("fetch_id", "position"), "fetch_id")
-    blocks = blocks.withColumnRenamed("fetch_id", "source_id")
-    carried = ["position", "job_id", "source_id", "round_no"]
-    logs = logs_by_block(raw_logs, encoded_logs)
-    return with_payload(full_blocks(blocks, logs, *carried, hot=(copies or 0) >= HOT_BLOCK_COPIES))
+        wanted = F.broadcast(chosen.select(fingerprint.alias("wanted")).distinct())
+        logs = logs_by_block(raw_logs.join(wanted, fingerprint == F.col("wanted"), "left_semi"), encoded_logs)
+    else:
+        logs = logs_by_block(raw_logs, lambda distinct: encoded_logs(distinct.join(chosen, BY_HASH, "left_semi")))
+    blocks = raw_blocks.join(
+        chosen.select("fetch_id", "position"), "fetch_id"
+    ).withColumnRenamed("fetch_id", "source_id")
+    hot = (copies or 0) >= HOT_BLOCK_COPIES
+    return with_payload(full_blocks(blocks, logs, "position", "job_id", "source_id", "round_no", hot=hot))

@@ -1,8 +1,10 @@
 """The command line: `python -m blockweir COMMAND`, or `__main__.py` given to spark-submit."""
 
 import argparse
+import logging
 import tomllib
 from collections.abc import Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from blockweir.sources.replies import land_replies, read_landed_replies
 from blockweir.sources.tables import SCHEMAS, read_table, read_tables, table_path
 from blockweir.streaming import dry_run
 from blockweir.streaming.follower import BLOCK_TIME_S, NodeFollower
-from blockweir.streaming.formats import DevnetBlocks, EvmBlocks
+from blockweir.streaming.formats import DevnetBlocks, EvmBlocks, recent_logs
 from blockweir.streaming.ingest import LiveIngest
 
 _JOB_DEFAULTS = {"start_block": 0, "batch_size": 5, "task_limit": 30, "reorg_threshold": FINALITY_DEPTH}
@@ -42,6 +44,8 @@ _OPTIONS = {
     "--sink": {"choices": ["table", *dry_run.SINKS], "default": "table", "help": "all but table are dry runs"},
     "--every": {"help": 'run without end at this interval, such as "20 seconds"'},
     "--files-per-batch": {"type": int, "default": 1000, "help": "most landed files in one micro-batch"},
+    "--log-hours": {"type": float, "help": "look for a block's logs only this far back, not in all landed logs"},
+    "--adopt": {"action": "store_true", "help": "start jobs without a checkpoint from the table resume_points"},
     "--timeout": {"type": float, "default": FetchSettings.timeout_s, "help": "seconds to wait for a node"},
     "--rest-turns": {"type": int, "default": FetchSettings.rest_turns, "help": "turns that a failed node sits out"},
     "--block-time": {"type": float, "default": BLOCK_TIME_S, "help": "seconds to sleep at the chain's head"},
@@ -95,12 +99,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         check = dry_run.DryRun(spark, args.sink, f"{args.folder}/dry-run")
         check.start(landed, args.every).awaitTermination()
         return check.summaries() if args.sink == "memory" else None
-    block_format = DevnetBlocks()
-    if args.schema == "evm":
-        jobs = read_table(spark, args.data, "ingest_jobs")
-        block_format = EvmBlocks(jobs, lambda _: read_table(spark, args.data, "raw_logs"))
+
+    def read_logs(blocks: DataFrame) -> DataFrame:
+        raw_logs = read_table(spark, args.data, "raw_logs")
+        return raw_logs if args.log_hours is None else recent_logs(raw_logs, blocks, timedelta(hours=args.log_hours))
+
+    evm = args.schema == "evm"
+    block_format = EvmBlocks(read_table(spark, args.data, "ingest_jobs"), read_logs) if evm else DevnetBlocks()
     ingest = LiveIngest(spark, args.folder, block_format, args.partition_size)
+    if args.adopt:
+        ingest.adopt(*read_tables(spark, args.data, "resume_points", "ingest_jobs"))
     ingest.start(landed, args.every).awaitTermination()
+    if not (ended := ingest.ended_jobs()).isEmpty():
+        print(f"{ended.count()} jobs have ended on a reorg deeper than their threshold:")
+        ended.show()
     return ingest.batch_metrics().orderBy("batch_no", ascending=False)
 
 
@@ -145,8 +157,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the paths in the block table that have outlived their retention."""
-    for row in maintenance.expire(_existing_table(spark, args.table)).where("action = 'DUE'").toLocalIterator():
-        print(row.path)
+    table = _existing_table(spark, args.table)
+    for row in maintenance.expire(table).where("action = 'DUE'").toLocalIterator():
+        print(f"{table.files.root}/{row.path}")
 
 
 _NODE_OPTIONS = ["--config", "--timeout", "--rest-turns"]
@@ -154,7 +167,17 @@ _COMMANDS = {
     "query": (_query, ["name", "--data", "--out"]),
     "backfill": (_backfill, ["--data", "--table", "--folder", "--start", "--stop", "--partition-size"]),
     "ingest": (
-        _ingest, ["--data", "--folder", "--schema", "--sink", "--every", "--files-per-batch", "--partition-size"]
+        _ingest, [
+            "--data",
+            "--folder",
+            "--schema",
+            "--sink",
+            "--every",
+            "--files-per-batch",
+            "--log-hours",
+            "--adopt",
+            "--partition-size",
+        ]
     ),
     "download": (_download, [*_NODE_OPTIONS, "--replies"]),
     "ingest-replies": (_ingest_replies, ["--replies", "--table", "--folder", "--partition-size"]),
@@ -184,6 +207,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(f"unknown query {args.name!r}; the command `list` prints all names")
     if args.command == "ingest" and args.schema == "devnet" and args.sink != "table":
         parser.error("a dry run checks download rounds, which test networks do not have")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("blockweir").setLevel(logging.INFO)
     result = _COMMANDS[args.command][0](spark or build_session(), args)
     if result is not None:
         result.show(truncate=70)

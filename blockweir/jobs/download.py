@@ -17,7 +17,8 @@ REQUEST = ["job_id", "chain_id", "round_no", "first_block", "last_block", "rpc_m
 def working_endpoints(jobs: DataFrame, endpoints: DataFrame, settings: FetchSettings = FetchSettings()) -> DataFrame:
     """Probe the endpoints at the lowest block that the jobs need, and list each for what it proved to serve.
 
-    Raises ValueError if a usable endpoint serves another chain than it is configured for.
+    Raises ValueError if a usable endpoint serves another chain than it is configured for, or if a job's
+    chain is left without an endpoint for blocks or for logs.
     """
     lowest = jobs.groupBy("chain_id").agg(
         F.min_by("job_id", "start_block").alias("job_id"), F.min("start_block").alias("block_number")
@@ -26,6 +27,9 @@ def working_endpoints(jobs: DataFrame, endpoints: DataFrame, settings: FetchSett
     vetted = materialize(vet_endpoints(probes).where("usable").join(endpoints, "endpoint_id"))
     if stray := vetted.where("reported_chain_id <> chain_id").first():
         raise ValueError(f"endpoint {stray.endpoint_id} serves chain {stray.reported_chain_id}, not {stray.chain_id}")
+    served = vetted.groupBy("chain_id").agg(F.expr("any(serves_blocks) AND any(serves_logs) AS fully")).where("fully")
+    if unserved := lowest.join(served, "chain_id", "left_anti").first():
+        raise ValueError(f"chain {unserved.chain_id} lacks a working endpoint for its blocks or for its logs")
     address = endpoint_address(F.col("url"))
     urls = F.array(
         F.when(F.col("serves_blocks"), address), F.when(F.col("serves_logs"), F.concat(F.lit(ARCHIVE_PREFIX), address))

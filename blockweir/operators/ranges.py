@@ -15,7 +15,7 @@ from blockweir.operators.keyed import join_lookup
 
 NO_UPPER_BOUND = (1 << 63) - 1
 
-_CELL = ["_shift", "_cell"]
+CELL = ["_cell", "_shift"]
 
 
 def join_points(
@@ -23,8 +23,8 @@ def join_points(
 ) -> DataFrame:
     """One row per range and point of the same keys with `low <= at <= high`."""
     # Size estimates overlook the growth from cells, so they must not lead to a broadcast.
-    cells = _cells_of_ranges(ranges, low, high).where(F.col("_cell").isNotNull()).hint("merge")
-    return cells.join(_cells_of_points(points, at), [*keys, *_CELL]).drop(*_CELL)
+    cells = cells_of_ranges(ranges, low, high).where(F.col("_cell").isNotNull()).hint("merge")
+    return cells.join(cells_of_points(points, at), [*keys, *CELL]).drop(*CELL)
 
 
 def aggregate_points(
@@ -41,23 +41,24 @@ def aggregate_points(
     Each result is a pair of `F.sum`, `F.min` or `F.max` and the value of a point to apply it to.
     """
     per_cell = (
-        _cells_of_points(points, at)
-        .groupBy(*keys, *_CELL)
+        cells_of_points(points, at)
+        .groupBy(*keys, *CELL)
         .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in results.items()))
     )
     return (
-        join_lookup(_cells_of_ranges(ranges, low, high), per_cell, [*keys, *_CELL])
+        join_lookup(cells_of_ranges(ranges, low, high), per_cell, [*keys, *CELL])
         .groupBy(*ranges.columns)
         .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in results.items()))
     )
 
 
-def _cells_of_points(points: DataFrame, at: str) -> DataFrame:
+def cells_of_points(points: DataFrame, at: str) -> DataFrame:
+    """One row per point and cell that it lies in."""
     levels = F.expr(f"sequence(0, 4 * (length(hex({at})) - 1), 4)")
     return points.withColumn("_shift", F.explode(levels)).withColumn("_cell", F.expr(f"shiftright({at}, _shift)"))
 
 
-def _cells_of_ranges(ranges: DataFrame, low: Column, high: Column) -> DataFrame:
+def cells_of_ranges(ranges: DataFrame, low: Column, high: Column) -> DataFrame:
     """One row per cell of each range's cover; a reversed or null-bounded range keeps one row without a cell.
 
     The cover is made of the cells that lie wholly inside the range while their parent does not. Such cells

@@ -1,73 +1,79 @@
-"""Upkeep of the block table: compacting small files and expiring what no reader needs any more."""
+"""Upkeep of tables: compacting small files and expiring what no reader needs any more."""
 
 import time
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from blockweir.sinks.block_table import BlockTable
-from blockweir.sinks.table import Table
+from blockweir.sinks.table import Batch, Staged, Table
 from blockweir.workspace import no_rows
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 HISTORY_RETENTION = timedelta(days=7)
 FILE_RETENTION = timedelta(days=2)
+BATCHES_PER_UPKEEP = 100
 
 
-def file_statistics(table: BlockTable) -> DataFrame:
-    """Per partition, the number of live data `files` and their `file_bytes`, from the listing alone."""
-    folders = [f"{table.data_folder}/{folder}" for folder in table.folders()]
-    if not folders:
-        return no_rows(table.spark, "block_partition bigint, files bigint, file_bytes bigint")
-    listing = table.spark.read.format("binaryFile").option("basePath", table.data_folder).load(folders)
-    return listing.groupBy(F.col("block_partition").cast("bigint").alias("block_partition")).agg(
+def keep_up(batch: Batch, *tables: Table) -> None:
+    """For a stream to call after each batch: now and then, compact and expire the tables that it writes."""
+    if (batch.number + 1) % BATCHES_PER_UPKEEP == 0:
+        for table in tables:
+            compact(table)
+            expire(table)
+
+
+def folder_of(file_path: Column) -> Column:
+    """The folder, as a commit names it, that a data file lies in."""
+    return F.regexp_extract(file_path, "/data/(write=.+)/[^/]+$", 1)
+
+
+def file_statistics(table: Table) -> DataFrame:
+    """Per live `folder`, its `partition` as text and its number of `files` and `file_bytes`, from the listing."""
+    paths = [f"{table.data_folder}/{folder}" for folder in table.folders()]
+    listing = no_rows(table.spark, "path string, length bigint")
+    if paths:
+        listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    folder = folder_of(F.col("path"))
+    return listing.groupBy(folder.alias("folder"), F.regexp_extract(folder, "/[^=]+=(.*)", 1).alias("partition")).agg(
         F.count("*").alias("files"), F.sum("length").alias("file_bytes")
     )
 
 
-def compact(table: BlockTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each partition that has more files than its size needs into few, sorted by block number.
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite each partition's small files into few sorted ones of about `target_bytes`.
 
     The new files replace the old ones in one commit, and only after their rows were checked to be the same.
     """
     base = table.head()
-    plan = (
+    crowded = (
         file_statistics(table)
-        .withColumn("wanted", F.ceil(F.col("file_bytes") / target_bytes))
+        .where(F.col("file_bytes") < F.col("files") * (target_bytes / 2))
+        .groupBy("partition")
+        .agg(
+            F.collect_list("folder").alias("folders"),
+            F.sum("files").alias("files"),
+            F.ceil(F.sum("file_bytes") / target_bytes).alias("wanted"),
+        )
         .where("wanted < files")
-        .select("block_partition", "wanted")
+        .collect()
     )
-    wanted = dict(plan.collect())
-    if not wanted:
+    if not crowded:
         return
-    old = table.read(wanted)
-    file_no = F.pmod(F.xxhash64("publish_seq"), F.col("wanted"))
-    # The plan has one row per partition and has just been collected, so it is known to be small.
-    planned = old.join(F.broadcast(plan), "block_partition")
-    regrouped = planned.repartition(sum(wanted.values()), "block_partition", file_no)
-    staged = table.stage(regrouped.select(old.columns), rebalance=False)
-    if _fingerprints(table.scan(staged)) != _fingerprints(old):
+    retired = [folder for row in crowded for folder in row.folders]
+    old = table.scan(Staged(base.schema, retired))
+    partition = F.col(table.partition_by).cast("string") if table.partition_by else F.lit("")
+    wanted = F.str_to_map(F.lit(",".join(f"{row.partition}:{row.wanted}" for row in crowded)))[partition].cast("int")
+    file_no = F.pmod(F.xxhash64(*old.columns), wanted)
+    staged = table.stage(old.repartition(sum(row.wanted for row in crowded), partition, file_no), rebalance=False)
+    if _fingerprint(table.scan(staged)) != _fingerprint(old):
         raise RuntimeError("the compacted files differ from the old ones; the table is left as it was")
-    table.commit(base, "compact", staged, retired=table.folders(wanted))
+    table.commit(base, "compact", staged, retired)
 
 
-def _fingerprints(rows: DataFrame) -> set:
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
-    return set(rows.groupBy("block_partition").agg(F.count("*"), checksum).collect())
-
-
-def partition_summary(rows: DataFrame) -> DataFrame:
-    """What each partition of a block table holds."""
-    sized = rows.withColumn("payload_bytes", F.octet_length("block_data"))
-    return sized.groupBy("block_partition").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("chain_id", "block_number").alias("block_count"),
-        F.min("block_number").alias("first_block"),
-        F.max("block_number").alias("last_block"),
-        F.sum("payload_bytes").alias("payload_bytes"),
-        F.max("publish_seq").alias("last_publish_seq"),
-    )
+def _fingerprint(rows: DataFrame) -> Row:
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
 
 
 def expire(
@@ -78,10 +84,9 @@ def expire(
 ) -> DataFrame:
     """Apply the retention periods as of `now` (epoch seconds) and report on every commit and data folder.
 
-    `kind` is LIVE, HISTORY (a superseded commit), REPLACED or UNCOMMITTED; `action` is KEPT, REMOVED or DUE.
-    Only what this very `table` object wrote is removed, as in a long-running ingest that tidies up behind
-    itself. What other runs left is reported as DUE for the storage's own lifecycle rules, so a wrong path
-    can never cost data.
+    `path` is relative to the table; `kind` is LIVE, HISTORY (a superseded commit), REPLACED or UNCOMMITTED;
+    `action` is KEPT, REMOVED or DUE. Only what this very `table` object wrote is removed, as when a stream
+    tidies up behind itself. What other runs left is reported as DUE, so a wrong path can never cost data.
     """
     now = time.time() if now is None else now
     report = []
@@ -89,33 +94,24 @@ def expire(
         retention = history_retention if kind == "HISTORY" else file_retention
         action = "KEPT"
         if kind != "LIVE" and now - since >= retention.total_seconds():
-            action = "REMOVED" if path in table.own_paths else "DUE"
-        if action == "REMOVED":
-            table.files.remove(path)
-            table.own_paths.remove(path)
-        report.append((path, kind, action))
+            action = "REMOVED" if table.remove_if_own(path) else "DUE"
+        report.append((path.removeprefix(f"{table.files.root}/"), kind, action))
     return table.spark.createDataFrame(report, "path string, kind string, action string")
 
 
-def _inventory(table: Table) -> dict[str, tuple[str, float]]:
-    """The kind of every commit file and data folder, and since when it has been of that kind."""
-    items, replaced_at, before = {}, {}, None
-    for version in table.versions():
-        commit = table.commit_at(version)
-        if before:
-            items[table.commit_path(before.version)] = ("HISTORY", commit.committed_at)
-            replaced_at |= dict.fromkeys({*before.folders} - {*commit.folders}, commit.committed_at)
-        items[table.commit_path(version)] = ("LIVE", commit.committed_at)
-        before = commit
-
-    live = set(before.folders if before else ())
-    folders = table.files.names(table.data_folder)
-    if table.partition_by:
-        folders = [f"{write}/{name}" for write in folders for name in table.files.names(f"{table.data_folder}/{write}")]
-    for folder in folders:
-        path = f"{table.data_folder}/{folder}"
-        if folder in replaced_at:
-            items[path] = ("REPLACED", replaced_at[folder])
-        else:
-            items[path] = ("LIVE" if folder in live else "UNCOMMITTED", table.files.modified_at(path))
+def _inventory(table: Table) -> dict[str, tuple[str, float | None]]:
+    """The kind of every commit file and data folder, and since when it has not been needed."""
+    history, live = table.history(), set(table.folders())
+    items = {table.commit_path(commit.version): ("LIVE", None) for commit in history[-1:]}
+    items |= {table.commit_path(old.version): ("HISTORY", new.committed_at) for old, new in pairwise(history)}
+    replaced_at = {folder: commit.committed_at for commit in history for folder in commit.retired}
+    for write in table.files.names(table.data_folder):
+        for folder in table.folders_of(write) or [write]:
+            path = f"{table.data_folder}/{folder}"
+            if folder in live:
+                items[path] = ("LIVE", None)
+            elif folder in replaced_at:
+                items[path] = ("REPLACED", replaced_at[folder])
+            else:
+                items[path] = ("UNCOMMITTED", table.files.modified_at(path))
     return items

@@ -1,19 +1,19 @@
 """Table upkeep and checkpoint jobs, run on a folder of input tables."""
 
+import math
 import time
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.blocks.selection import job_blocks
-from blockweir.sinks.block_table import BlockTable
+from blockweir.sinks.block_table import BlockTable, partition_summary
 from blockweir.sinks.checkpoints import Checkpoints, as_resume_points, checkpoints_of
-from blockweir.sinks.maintenance import HISTORY_RETENTION, compact, expire, file_statistics, partition_summary
+from blockweir.sinks.maintenance import HISTORY_RETENTION, compact, expire, file_statistics, folder_of
 from blockweir.sources.tables import read_table, read_tables
 from blockweir.workspace import new_folder
 
-_APPENDS = 3
-
 
 def save_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every job's newest fetched blocks as its checkpoint, and return the store as resume points."""
@@ -26,10 +26,15 @@ def save_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the published blocks in several appends, compact them, and describe each partition afterwards."""
     table = _table_of_appends(spark, data_dir)
-    before = file_statistics(table).selectExpr("block_partition", "files AS files_before")
+
+    def file_counts(name: str) -> DataFrame:
+        partition = F.col("partition").cast("bigint").alias("block_partition")
+        return file_statistics(table).groupBy(partition).agg(F.sum("files").alias(name))
+
+    before = file_counts("files_before")
     compact(table)
-    after = file_statistics(table).selectExpr("block_partition", "files AS files_after")
-    return partition_summary(table.read()).join(before, "block_partition").join(after, "block_partition")
+    counts = before.join(file_counts("files_after"), "block_partition")
+    return partition_summary(table.read()).join(counts, "block_partition")
 
 
 def expire_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,18 +45,16 @@ def expire_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _table_of_appends(spark, data_dir)
     compact(table)
     report = expire(table, now=time.time() + HISTORY_RETENTION.total_seconds())
-    folder = r"(write=[^/]+/block_partition=[^/]+|commits/[^/]+$)"
-    live = table.read().select(F.regexp_extract(F.input_file_name(), folder, 1).alias("path")).groupBy("path").count()
-    return (
-        report.withColumn("path", F.regexp_extract("path", folder, 1))
-        .join(live, "path", "left")
-        .selectExpr("path", "kind", "action", "coalesce(count, 0) AS live_rows")
-    )
+    read_from = table.read().select(F.concat(F.lit("data/"), folder_of(F.input_file_name())).alias("path"))
+    live = read_from.groupBy("path").agg(F.count("*").alias("live_rows"))
+    return report.join(live, "path", "left").fillna(0, "live_rows")
 
 
 def _table_of_appends(spark: SparkSession, data_dir: str) -> BlockTable:
+    """All published blocks in a new table, appended in three parts in publishing order."""
     published = read_table(spark, data_dir, "published_blocks")
+    cuts = published.approxQuantile("publish_seq", [1 / 3, 2 / 3], 0.01)
     table = BlockTable(spark, new_folder(spark, "blocks"))
-    for share in range(_APPENDS):
-        table.append(published.where(F.pmod("publish_seq", F.lit(_APPENDS)) == share))
+    for after, until in pairwise([-math.inf, *cuts, math.inf]):
+        table.append(published.where((F.col("publish_seq") > after) & (F.col("publish_seq") <= until)))
     return table

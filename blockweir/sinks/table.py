@@ -13,7 +13,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,7 @@ class Commit:
     schema: str = ""
     folders: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, int] = field(default_factory=dict)
 
@@ -50,7 +51,7 @@ class Commit:
 
 
 class Staged(NamedTuple):
-    """Rows that are written but not yet part of the table."""
+    """Folders of written rows, which need not be part of the table yet."""
 
     schema: str
     folders: list[str]
@@ -88,7 +89,8 @@ class Table:
         self.commit_folder = f"{self.files.root}/commits"
         self.partition_by = partition_by
         self.sort_by = list(sort_by)
-        self.own_paths: set[str] = set()
+        self._own_paths: set[str] = set()
+        self._history: dict[int, Commit] = {}
         self._declared = _signature(StructType.fromDDL(schema)) if schema else ""
         self._head = Commit()
         if schema:
@@ -104,6 +106,14 @@ class Table:
     def commit_at(self, version: int) -> Commit:
         return Commit(**json.loads(self.files.read_text(self.commit_path(version))))
 
+    def history(self) -> list[Commit]:
+        """The commits on record, oldest first, each with what it changed but without the folders it kept."""
+        self._history = {
+            version: self._history.get(version) or replace(self.commit_at(version), folders=[])
+            for version in self.versions()
+        }
+        return list(self._history.values())
+
     def head(self) -> Commit:
         """The newest commit; its version is -1 while the table does not exist."""
         known, following = (self.commit_path(self._head.version + step) for step in (0, 1))
@@ -125,6 +135,12 @@ class Table:
         wanted = None if partitions is None else set(map(str, partitions))
         return [folder for folder in self.head().folders if wanted is None or partition_of(folder) in wanted]
 
+    def folders_of(self, write: str) -> list[str]:
+        """The folders that one write produced."""
+        if not self.partition_by:
+            return [write]
+        return [f"{write}/{name}" for name in self.files.names(f"{self.data_folder}/{write}")]
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows committed by now. Partitions that are not asked for are not even listed."""
         schema = self.head().schema or self._declared
@@ -188,10 +204,8 @@ class Table:
             rows = rows.sortWithinPartitions(*partition, *self.sort_by)
         write = f"write={uuid.uuid4().hex}"
         rows.write.parquet(f"{self.data_folder}/{write}", partitionBy=partition, compression="lz4_raw")
-        folders = [write]
-        if partition:
-            folders = [f"{write}/{name}" for name in self.files.names(f"{self.data_folder}/{write}")]
-        self.own_paths.update(f"{self.data_folder}/{folder}" for folder in folders)
+        folders = self.folders_of(write)
+        self._own_paths.update(f"{self.data_folder}/{folder}" for folder in [write, *folders])
         return Staged(schema, folders)
 
     def commit(
@@ -211,13 +225,22 @@ class Table:
             schema=staged.schema,
             folders=sorted({*base.folders, *staged.folders} - {*retired}),
             added=staged.folders,
+            retired=list(retired),
             batches=base.batches | (dict([batch]) if batch else {}),
             properties=base.properties | properties,
         )
         self.files.create_text(self.commit_path(commit.version), json.dumps(asdict(commit)))
-        self.own_paths.add(self.commit_path(commit.version))
+        self._own_paths.add(self.commit_path(commit.version))
         self._head = commit
 
+    def remove_if_own(self, path: str) -> bool:
+        """Delete a commit file or data folder, provided that this object wrote it."""
+        if path not in self._own_paths:
+            return False
+        self._own_paths.remove(path)
+        self.files.remove(path)
+        return True
+
     def _check_schema(self, schema: str) -> None:
         expected = self.head().schema or self._declared
         if expected and schema != expected:

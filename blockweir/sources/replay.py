@@ -1,4 +1,4 @@
-"""Feeding stored history to a streaming job in bounded, ordered micro-batches."""
+"""Feeding stored history to a streaming job in ordered micro-batches."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 from blockweir.files import Files
 from blockweir.workspace import new_folder, task_count
 
-MIN_SLICES = 3
-ROWS_PER_SLICE = 5_000_000
+SLICES = 3
 
 _MIN_ROWS_PER_FILE = 5_000
 
@@ -30,7 +29,6 @@ class Replay:
     """A table's `columns`, cut into slices of about equal size along a number or a time, as a `stream`.
 
     Rows of equal `order` share a slice. The table is written once; delivering a slice only renames its folder.
-    Slices grow in number, not in size, which bounds what any key can bring to a task in one micro-batch.
     """
 
     def __init__(
@@ -38,8 +36,7 @@ class Replay:
         rows: DataFrame,
         order: str,
         columns: Sequence[str] | None = None,
-        min_slices: int = MIN_SLICES,
-        rows_per_slice: int = ROWS_PER_SLICE,
+        slices: int = SLICES,
     ):
         spark = rows.sparkSession
         schema = rows.select(*columns or rows.columns).schema
@@ -47,12 +44,10 @@ class Replay:
         self._waiting, self._landing = (f"{self._files.root}/{name}" for name in ("waiting", "landing"))
 
         ordered = rows.withColumn("_order", F.col(order).cast("double"))
-        row_count = rows.count()
-        slices = max(min_slices, math.ceil(row_count / rows_per_slice), 2)
         cuts = ordered.approxQuantile("_order", [place / slices for place in range(1, slices)], 0.1 / slices)
         slicer = Bucketizer(splits=sorted({-math.inf, *(cuts or [0.0]), math.inf}), inputCol="_order", outputCol="_at")
         sliced = slicer.transform(ordered).select(*schema.names, F.expr("printf('%09d', int(_at))").alias("slice"))
-        rows_per_file = max(_MIN_ROWS_PER_FILE, row_count // (slices * task_count(spark)))
+        rows_per_file = max(_MIN_ROWS_PER_FILE, rows.count() // (slices * task_count(spark)))
         sliced.write.option("maxRecordsPerFile", rows_per_file).parquet(self._waiting, partitionBy="slice")
 
         self._pending = self._files.names(self._waiting)

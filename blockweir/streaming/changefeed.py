@@ -1,44 +1,55 @@
 """The block table as a feed of APPLY and RETRACT events, for consumers that can undo a reorged block."""
 
-from bisect import bisect_left
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from blockweir.chain.reads import scan_spans
-from blockweir.functions.common import block_partition
+from blockweir.functions.common import block_partition, is_true
+from blockweir.operators.crossings import next_reaching
 from blockweir.operators.keyed import join_lookup, latest, spread
-from blockweir.operators.running import lowest, over_earlier
+from blockweir.operators.running import highest, over_earlier
 from blockweir.sinks.table import Batch, Table
 from blockweir.streaming.runner import run_batches
 from blockweir.workspace import materialize
 
 _BLOCK = ["job_id", "block_number"]
+_ROW = [*_BLOCK, "hash", "publish_seq"]
 _FEED = "cause_seq bigint, action string, block_number bigint, job_id bigint, hash string, block_partition bigint"
-_EVENT = pa.schema(
-    {
-        "cause_seq": pa.int64(),
-        "action": pa.string(),
-        "block_number": pa.int64(),
-        "job_id": pa.int64(),
-        "hash": pa.string(),
-    }
-)
+
+
+def live_spells(published: DataFrame) -> DataFrame:
+    """The rows that made their block live, each with the row that retracted it, if any, as `retracted_by`.
+
+    A row is applied unless its hash is live at its number, and it retracts its job's blocks from that number up.
+    A row that changes its number's hash is certainly applied. A repeat is applied if the copy before it was
+    retracted in between, and may then retract others in turn, so repeats are examined until none changes.
+    """
+    last_copy = highest(F.struct("publish_seq", "hash"))
+    rows = over_earlier(published.select(_ROW), _BLOCK, ["publish_seq"], last=last_copy).selectExpr(
+        *_ROW, "last.publish_seq AS last_seq", "last.hash IS DISTINCT FROM hash AS applied"
+    )
+    while True:
+        rows = materialize(rows)
+        number = F.col("block_number")
+        ended = materialize(
+            next_reaching(rows, rows.where("applied"), ["job_id"], "publish_seq", "block_number", number, rising=False)
+        )
+        ends = ended.selectExpr("publish_seq AS last_seq", "reached_at AS last_ended")
+        revived = ~F.col("applied") & is_true(F.col("last_ended") < F.col("publish_seq"))
+        repeats = rows.where("NOT applied").join(ends, "last_seq")
+        if repeats.where(revived).isEmpty():
+            return ended.where("applied").selectExpr(*_ROW, "reached_at AS retracted_by")
+        rows = rows.where("applied").unionByName(repeats.withColumn("applied", revived).drop("last_ended"))
 
 
 class ReorgFeed:
-    """Appends events to the table `feed` under `folder`, each exactly once.
+    """Appends the events of `live_spells` to the table `feed` under `folder`, each exactly once.
 
-    A row whose hash is live at its number emits nothing. Any other retracts its job's live blocks from that
-    number up and is then applied. A job's rows must not arrive in an earlier batch than their predecessors.
+    A job's rows must not arrive in an earlier batch than their predecessors.
 
-    Any block that a job ever published may still be live, which is too much for stream state. So the feed itself
-    is the state: a batch reads back the partitions from each job's lowest arriving number up. A task holds only
-    a job's rows of one micro-batch and the live blocks at their numbers; however deep a rewind is, the other
-    blocks are retracted by a distributed scan.
+    Any block that a job ever published may still be live, which is too much for one key's stream state. So the
+    feed itself is the state: a batch reads back the partitions from each job's lowest arriving number up.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -48,47 +59,26 @@ class ReorgFeed:
 
     def start(self, published: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of published rows."""
-        rows = published.select(*_BLOCK, "hash", "publish_seq")
-        return run_batches(rows, self._extend, f"{self.folder}/progress", every)
+        tables = [self.feed, self._heights]
+        return run_batches(published.select(_ROW), self._extend, f"{self.folder}/progress", every, tables)
 
     def _extend(self, rows: DataFrame, batch: Batch) -> None:
         if not self.feed.head().includes(batch):
-            live = materialize(self._live_blocks_in_reach(rows))
-            seeded = rows.unionByName(live.join(rows, _BLOCK, "left_semi"), allowMissingColumns=True)
-            events = materialize(seeded.groupBy("job_id").applyInArrow(_replay, from_arrow_schema(_EVENT)))
-            swept = _retract_above(live.join(rows, _BLOCK, "left_anti"), events)
-            self.feed.append(events.unionByName(swept).select("*", block_partition()), batch)
+            spells = live_spells(materialize(rows.unionByName(self._live_blocks_in_reach(rows))))
+            block = ["block_number", "job_id", "hash", block_partition()]
+            new = spells.join(rows, "publish_seq", "left_semi")
+            applies = new.select(F.col("publish_seq").alias("cause_seq"), F.lit("APPLY").alias("action"), *block)
+            retracts = spells.where("retracted_by IS NOT NULL").select("retracted_by", F.lit("RETRACT"), *block)
+            self.feed.append(applies.union(retracts), batch)
         self._heights.merge(rows.selectExpr("job_id", "block_number AS high"), _highest, batch)
 
     def _live_blocks_in_reach(self, rows: DataFrame) -> DataFrame:
         spans = rows.groupBy("job_id").agg(F.min("block_number").alias("low")).join(self._heights.read(), "job_id")
         history = join_lookup(scan_spans(self.feed, spans), spans, "job_id", "inner").where("block_number >= low")
         ordered = spread(history).withColumn("order", F.expr("(cause_seq, action = 'APPLY')"))
-        return latest(ordered, _BLOCK, "order").where("action = 'APPLY'").select(*_BLOCK, "hash")
+        live = latest(ordered, _BLOCK, "order").where("action = 'APPLY'")
+        return live.withColumnRenamed("cause_seq", "publish_seq").select(_ROW)
 
 
 def _highest(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new).groupBy("job_id").agg(F.max("high").alias("high"))
-
-
-def _replay(rows: pa.Table) -> pa.Table:
-    """The events of one job's rows. Those without a `publish_seq` are the blocks that were live before."""
-    ordered = rows.sort_by([("publish_seq", "ascending"), ("block_number", "ascending")], null_placement="at_start")
-    live, events = [], []
-    for job_id, number, block_hash, seq in zip(*ordered.to_pydict().values()):
-        at = bisect_left(live, (number,))
-        if live[at : at + 1] == [(number, block_hash)]:
-            continue
-        if seq is not None:
-            events += [(seq, "RETRACT", old_number, job_id, old_hash) for old_number, old_hash in live[at:]]
-            events.append((seq, "APPLY", number, job_id, block_hash))
-        live[at:] = [(number, block_hash)]
-    return pa.Table.from_struct_array(pa.array(events, pa.struct(_EVENT)))
-
-
-def _retract_above(live: DataFrame, events: DataFrame) -> DataFrame:
-    """Each live block falls with the first event of its job at a lower number."""
-    causes = events.groupBy(*_BLOCK).agg(F.min("cause_seq").alias("first_seq"))
-    both = live.unionByName(causes, allowMissingColumns=True)
-    swept = over_earlier(both, ["job_id"], ["block_number"], cause_seq=lowest("first_seq"))
-    return swept.dropna(subset=["hash", "cause_seq"]).selectExpr("cause_seq", "'RETRACT' AS action", *_BLOCK, "hash")

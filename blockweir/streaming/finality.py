@@ -1,87 +1,67 @@
 """Releasing each block only once it is too deep for a reorg, for consumers that cannot undo."""
 
-import heapq
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blockweir.chain.canonical import FINALITY_DEPTH
 from blockweir.functions.common import block_partition, setting
-from blockweir.operators.keyed import join_lookup
+from blockweir.operators.crossings import next_reaching
+from blockweir.operators.keyed import join_lookup, latest
 from blockweir.sinks.table import Batch, Table
 from blockweir.streaming.runner import run_batches
 from blockweir.workspace import materialize
 
 _BLOCK = ["job_id", "block_number"]
-_ROW = ["block_number", "publish_seq", "hash", "parent_hash"]
-_FINAL = """
-    job_id bigint, block_number bigint, publish_seq bigint, hash string, parent_hash string, finalized_by_seq bigint"""
+_ROW = [*_BLOCK, "publish_seq", "hash", "parent_hash"]
+_WAITING = "job_id bigint, block_number bigint, publish_seq bigint, hash string, parent_hash string"
+_FINAL = f"{_WAITING}, finalized_by_seq bigint, block_partition bigint"
 _REWRITE = "job_id bigint, block_number bigint, publish_seq bigint, hash string, final_hash string"
-_WAITING = "block_number array<bigint>, publish_seq array<bigint>, hash array<string>, parent_hash array<string>"
+
+
+def with_burial(published: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Add `finalized_by_seq`: the first later row of the job that is at least its `reorg_threshold` higher."""
+    depths = jobs.select("job_id", setting("reorg_threshold").alias("depth"))
+    rows = materialize(join_lookup(published, depths, "job_id").fillna(FINALITY_DEPTH, "depth"))
+    level = F.try_add("block_number", "depth")
+    buried = next_reaching(rows, rows, ["job_id"], "publish_seq", "block_number", level, rising=True)
+    return buried.selectExpr(*published.columns, "reached_at AS finalized_by_seq")
 
 
 class FinalBlocks:
-    """Appends blocks to the table `final` under `folder`, each job's numbers exactly once.
+    """Appends to the table `final` under `folder` each job's numbers exactly once, as they were when first buried.
 
-    A number is final when a later row of its job is at least the job's `reorg_threshold` higher. Rows that come
-    with another hash after that are reported in the table `rewrites`. A job's rows must not arrive in an earlier
-    batch than their predecessors.
+    Rows that come with another hash after that are reported in the table `rewrites`. A job's rows must not arrive
+    in an earlier batch than their predecessors.
 
-    The stream's state holds only the numbers that still wait. Whether a number was released before is looked up
-    in those partitions of the output that the batch touches.
+    Only the numbers that still wait are carried from batch to batch. Whether a number was released before is
+    looked up in those partitions of the output that the batch touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame):
         self.folder = folder
-        self.depths = jobs.select("job_id", setting("reorg_threshold").alias("depth"))
-        self.final = Table(spark, f"{folder}/final", "block_partition", _BLOCK, f"{_FINAL}, block_partition bigint")
+        self.jobs = jobs
+        self.final = Table(spark, f"{folder}/final", "block_partition", _BLOCK, _FINAL)
         self.rewrites = Table(spark, f"{folder}/rewrites", schema=_REWRITE)
+        self.waiting = Table(spark, f"{folder}/waiting", schema=_WAITING)
 
     def start(self, published: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of published rows."""
-        events = (
-            published.select("job_id", *_ROW)
-            .join(self.depths, "job_id", "left")
-            .fillna(FINALITY_DEPTH, "depth")
-            .groupBy("job_id")
-            .applyInPandasWithState(
-                _release, f"{_FINAL}, released boolean", _WAITING, "append", GroupStateTimeout.NoTimeout
-            )
-        )
-        return run_batches(events, self._write, f"{self.folder}/progress", every)
+        tables = [self.final, self.rewrites, self.waiting]
+        return run_batches(published.select(_ROW), self._release, f"{self.folder}/progress", every, tables)
 
-    def _write(self, events: DataFrame, batch: Batch) -> None:
-        events = materialize(events.select("*", block_partition()), self.final.spark)
-        partitions = self.final.partitions_of(events)
-        earlier = self.final.read(partitions)
-        first_release = F.min_by(F.struct(earlier.columns), "finalized_by_seq").alias("first")
-        releases = events.where("released").groupBy(*_BLOCK).agg(first_release).select("first.*")
-        self.final.append(releases.join(earlier, _BLOCK, "left_anti"), batch)
+    def _release(self, arrivals: DataFrame, batch: Batch) -> None:
+        present = self.waiting.read().unionByName(arrivals)
+        rows = materialize(with_burial(present, self.jobs).select("*", block_partition()))
+        partitions = self.final.partitions_of(rows)
+
+        last_before_first_burial = F.struct(-F.col("finalized_by_seq"), "publish_seq")
+        buried = rows.where("finalized_by_seq IS NOT NULL").withColumn("rank", last_before_first_burial)
+        releases = latest(buried, _BLOCK, "rank").drop("rank")
+        self.final.append(releases.join(self.final.read(partitions), _BLOCK, "left_anti"), batch)
 
         final = self.final.read(partitions).selectExpr(*_BLOCK, "hash AS final_hash", "finalized_by_seq AS final_since")
-        late = join_lookup(events.where("NOT released"), final, _BLOCK, "inner")
-        rewrites = late.where("publish_seq > final_since AND hash <> final_hash")
+        rewrites = join_lookup(arrivals, final, _BLOCK).where("publish_seq > final_since AND hash <> final_hash")
         self.rewrites.append(rewrites.select(*_BLOCK, "publish_seq", "hash", "final_hash"), batch)
 
-
-def _release(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on one job's arrivals, and with them the waiting rows that each arrival buries deeply enough."""
-    waiting = {row[0]: row for row in zip(*state.get)} if state.exists else {}
-    lowest_first = sorted(waiting)
-    arrivals = pd.concat(frames).sort_values("publish_seq")
-    depth = int(arrivals["depth"].iloc[0])
-    events = []
-    for row in arrivals[_ROW].itertuples(index=False, name=None):
-        number, seq = row[:2]
-        while lowest_first and lowest_first[0] + depth <= number:
-            events.append((*key, *waiting.pop(heapq.heappop(lowest_first)), seq, True))
-        if number not in waiting:
-            heapq.heappush(lowest_first, number)
-        waiting[number] = row
-        events.append((*key, *row, seq, False))
-    state.update(tuple(map(list, zip(*waiting.values()))))
-    yield pd.DataFrame(events, columns=["job_id", *_ROW, "finalized_by_seq", "released"])
+        self.waiting.replace(latest(rows.where("finalized_by_seq IS NULL").select(_ROW), _BLOCK, "publish_seq"), batch)

@@ -1,5 +1,6 @@
 """Following chains on live nodes: plan a round for every job, download it, ingest it, and act on the verdict."""
 
+import logging
 import time
 from collections.abc import Callable
 
@@ -12,6 +13,7 @@ from blockweir.jobs.download import REQUEST, range_requests
 from blockweir.jobs.reply_ingest import reply_blocks
 from blockweir.operators.running import numbered
 from blockweir.plans.downloads import launch_plan
+from blockweir.sinks.maintenance import keep_up
 from blockweir.sinks.table import Batch, Table
 from blockweir.sources.nodes import FetchSettings, call_log, fetch
 from blockweir.sources.replies import decode_replies, reply_items
@@ -22,6 +24,8 @@ from blockweir.workspace import materialize
 
 BLOCK_TIME_S = 20
 
+_LOG = logging.getLogger(__name__)
+
 
 class NodeFollower:
     """Keeps a `LiveIngest` under `folder` supplied from the endpoints, and logs the requests in `calls`.
@@ -93,6 +97,7 @@ class NodeFollower:
         replies = self._ask(range_requests(spans).unionByName(traces.select(REQUEST)))
         whole = replies.join(replies.where("outcome <> 'OK'"), "job_id", "left_anti")
         if whole.isEmpty():
+            _LOG.warning("no round could be downloaded whole; the table of calls has the failures")
             return False
         row_id = F.monotonically_increasing_id()
         blocks = reply_blocks(whole, "job_id", "chain_id", "round_no", "rpc_method")
@@ -102,7 +107,10 @@ class NodeFollower:
 
     def _ingest_download(self) -> None:
         if (version := self._blocks.head().version) >= 0:
-            self.ingest.ingest(self._blocks.read(), Batch("downloads", version))
+            batch = Batch("downloads", version)
+            self.ingest.ingest(self._blocks.read(), batch)
+            _LOG.info("download %d is ingested; the last publish_seq is %d", version, self.ingest.table.last_seq())
+            keep_up(batch, *self.ingest.tables, self._blocks, self._logs, self.calls)
 
     def _ask(self, requests: DataFrame) -> DataFrame:
         fetched = fetch(requests, self._endpoints, self._settings)

@@ -1,6 +1,7 @@
 """The block schemas that the live ingest can follow."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -52,6 +53,12 @@ class EvmBlocks:
         return encode_chosen(ordered, rows, self.read_logs(rows))
 
 
+def recent_logs(raw_logs: DataFrame, blocks: DataFrame, horizon: timedelta) -> DataFrame:
+    """The logs fetched at most `horizon` before the first of the blocks. Parquet statistics skip the older files."""
+    first = blocks.agg(F.unix_micros(F.min("fetched_at"))).first()[0] or 0
+    return raw_logs.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(first)) - horizon)
+
+
 class DevnetBlocks:
     """Rows shaped like `devnet_blocks`. Each network is a job and a chain, and each mined block a round."""
 

@@ -40,7 +40,8 @@ class EndpointHealth:
             is_true((F.col("failure") == "http") & (F.col("error_code") == 429)).alias("rate_limited"),
             F.when(F.isnull("failure"), F.col("duration_ms")).alias("success_ms"),
         )
-        return run_batches(first_seen(facts, ["call_id"]), self._add, f"{self.folder}/progress", every, "update")
+        new_calls = first_seen(facts, ["call_id"])
+        return run_batches(new_calls, self._add, f"{self.folder}/progress", every, [self._sums], output_mode="update")
 
     def windows(self) -> DataFrame:
         """The current figures of every window that has a call."""

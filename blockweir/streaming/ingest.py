@@ -31,6 +31,7 @@ class LiveIngest:
         self.verdicts = Table(
             spark, f"{folder}/verdicts", schema=f"job_id bigint, {window.VERDICT_FIELDS}, batch_no bigint"
         )
+        self.tables = [self.table, self.checkpoints, self.verdicts]
 
     def adopt(self, resume_points: DataFrame, jobs: DataFrame) -> None:
         """Let the jobs that have no checkpoint here yet start from resume points saved elsewhere."""
@@ -39,7 +40,7 @@ class LiveIngest:
 
     def start(self, landed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Ingest a stream of landed blocks: without end at the interval `every`, or else up to what has landed."""
-        return run_batches(landed, self.ingest, self.progress_folder, every)
+        return run_batches(landed, self.ingest, self.progress_folder, every, self.tables)
 
     def ingest(self, rows: DataFrame, batch: Batch) -> None:
         """Publish one batch and then save the windows that it leads to."""

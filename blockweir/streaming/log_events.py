@@ -26,4 +26,6 @@ class LogEvents:
         """Follow a stream of delivered logs, in any order."""
         deliveries = placed_logs(raw_logs, is_true(F.col("removed")).alias("removed"), "log_id", *lowered("address"))
         events = first_seen(deliveries, [*BY_HASH, "log_index", "removed"])
-        return run_batches(events, self.events.append, f"{self.folder}/progress", every, output_mode="update")
+        return run_batches(
+            events, self.events.append, f"{self.folder}/progress", every, [self.events], output_mode="update"
+        )

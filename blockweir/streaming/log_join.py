@@ -50,7 +50,7 @@ class BlockLogJoin:
         blocks = full_rows(raw_blocks).select(*shared, "fetch_id", "block_number")
         logs = raw_logs.where("block_hash IS NOT NULL").select(*shared, as_bigint(F.col("log_index")).alias("index"))
         both = blocks.unionByName(logs, allowMissingColumns=True)
-        return run_batches(both, self._match, f"{self.folder}/progress", every)
+        return run_batches(both, self._match, f"{self.folder}/progress", every, [self.waiting, self._matches])
 
     def blocks(self) -> DataFrame:
         """Every block so far with its `log_count` and `last_log_at`, which are final once it no longer waits."""

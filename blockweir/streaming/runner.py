@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockweir.session import session_settings
-from blockweir.sinks.table import Batch
+from blockweir.sinks.maintenance import keep_up
+from blockweir.sinks.table import Batch, Table
 
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -22,23 +23,26 @@ def run_batches(
     handle: Callable[[DataFrame, Batch], None],
     progress_folder: str,
     every: str | None = None,
+    tables: Sequence[Table] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start handing the stream's micro-batches to `handle`.
+    """Start handing the stream's micro-batches to `handle`, and keep up the `tables` that it writes.
 
     With an interval such as "20 seconds" the run is unbounded; without, it ends once it has caught up.
     After a failure Spark offers the last batch again under the same `Batch`, by which tables recognise it.
     """
 
-    def identify(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+    def process(rows: DataFrame, number: int) -> None:
+        batch = Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        handle(rows, batch)
+        keep_up(batch, *tables)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_folder)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A change log makes commits cheap but must be replayed at each start, which only pays in a long run.
     change_log = {f"{_STATE}.rocksdb.changelogCheckpointing.enabled": str(bool(every)).lower()}
     with session_settings(stream.sparkSession, _STATE_SETTINGS | change_log):
-        return writer.foreachBatch(identify).start()
+        return writer.foreachBatch(process).start()
 
 
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -32,7 +32,9 @@ class CanonicalTotals:
 
     def start(self, published: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of published rows."""
-        return run_batches(published, self._update, f"{self.folder}/progress", every)
+        return run_batches(
+            published, self._update, f"{self.folder}/progress", every, [self.totals, self._contributions]
+        )
 
     def _update(self, rows: DataFrame, batch: Batch) -> None:
         size = F.octet_length("block_data").alias("payload_bytes")

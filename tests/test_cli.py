@@ -22,7 +22,7 @@ def test_a_live_ingest_continues_where_a_backfill_ended(spark, tmp_path):
     live = tmp_path / "live"
     for name, rows in (tables | {"raw_blocks": fetched(1, [4]) + fetched(2, [3, 4])}).items():
         frame(spark, name, rows).coalesce(1).write.parquet(str(live / f"{name}.parquet"))
-    main(["ingest", "--data", str(live), "--folder", str(folder)], spark)
+    main(["ingest", "--data", str(live), "--folder", str(folder), "--log-hours", "1"], spark)
     rows = BlockTable(spark, str(folder / "blocks")).read()
     assert tuples(rows, "publish_seq", "block_number") == [(number + 1, number) for number in range(5)]
 

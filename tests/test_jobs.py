@@ -3,6 +3,7 @@ import json
 import pytest
 from pyspark.ml import PipelineModel
 
+from blockweir.blocks.assemble import HOT_BLOCK_COPIES, encode_chosen
 from blockweir.functions.messages import EVM_BLOCK
 from blockweir.jobs.backfill import backfill
 from blockweir.jobs.exports import export_logs
@@ -159,6 +160,17 @@ def test_appending_twice_adds_nothing(spark, tmp_path):
     )["logs"][0]["address"] == "0xa"
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1])
+def test_every_copy_of_a_hot_block_gets_its_logs_with_or_without_a_broadcast(spark, broadcast_limit):
+    blocks = frame(spark, "raw_blocks", fetched(0, [5] * HOT_BLOCK_COPIES))
+    logs = [{"chain_id": 1, "block_hash": block_hash(number), "log_index": "0x0"} for number in (5, 5, 6)]
+    chosen = blocks.selectExpr("fetch_id", "chain_id", "block_hash", "fetch_id AS position")
+    encoded = encode_chosen(chosen, blocks, frame(spark, "raw_logs", logs), broadcast_limit)
+    ((data, copies),) = encoded.groupBy("block_data").count().collect()
+    assert copies == HOT_BLOCK_COPIES
+    assert [log["block_hash"] for log in wire.decode(EVM_BLOCK, data)["logs"]] == [block_hash(5)]
+
+
 def test_a_merge_leaves_unchanged_partitions_as_they_are(spark, tmp_path):
     table = CanonicalTable(spark, str(tmp_path))
     table.rebuild(frame(spark, "published_blocks", published(1, [99_999, 100_000])))

@@ -96,6 +96,8 @@ def test_endpoints_are_used_for_what_they_prove_to_serve(spark):
     assert tuples(working, "url") == [("archive:fine",), ("fine",), ("no-logs",)]
     with pytest.raises(ValueError, match="serves chain 56, not 1"):
         working_endpoints(jobs, endpoints(spark, "fine", "other-chain"), nodes(5))
+    with pytest.raises(ValueError, match="lacks a working endpoint"):
+        working_endpoints(jobs, endpoints(spark, "down", "no-logs"), nodes(5))
 
 
 def test_the_follower_gets_through_a_stop_and_a_reorg(spark, tmp_path, monkeypatch):

@@ -1,6 +1,5 @@
 import time
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,14 +81,14 @@ def test_compaction_does_not_switch_to_files_that_differ(table, monkeypatch):
     assert table.head() == before
 
 
-def test_expiry_waits_for_each_retention_and_removes_only_its_own_files(spark, table):
+def test_expiry_waits_for_each_retention_and_removes_only_its_own_files(spark, tmp_path, table):
     rows = tuples(table.read())
     table.stage(table.read([1]))
     maintenance.compact(table)
 
     def expired(opened: BlockTable, days: float) -> dict[tuple, int]:
         report = maintenance.expire(opened, time.time() + days * DAY).collect()
-        assert all(Path(row.path.removeprefix("file:")).exists() == (row.action != "REMOVED") for row in report)
+        assert all((tmp_path / "blocks" / row.path).exists() == (row.action != "REMOVED") for row in report)
         due = [(row.kind, row.action) for row in report if row.action != "KEPT"]
         return {entry: due.count(entry) for entry in due}
 
@@ -97,11 +96,23 @@ def test_expiry_waits_for_each_retention_and_removes_only_its_own_files(spark, t
     assert expired(stranger, 8) == {("HISTORY", "DUE"): 3, ("REPLACED", "DUE"): 2, ("UNCOMMITTED", "DUE"): 1}
     assert expired(table, 1.9) == {}
     assert expired(table, 2.1) == {("REPLACED", "REMOVED"): 2, ("UNCOMMITTED", "REMOVED"): 1}
-    assert expired(table, 7.1) == {("HISTORY", "REMOVED"): 3}
+    # By now the three writes that lost their only partition are empty folders, which go as well.
+    assert expired(table, 7.1) == {("HISTORY", "REMOVED"): 3, ("UNCOMMITTED", "REMOVED"): 3}
+    assert len(list((tmp_path / "blocks" / "data").glob("write=*"))) == 2
     reopened = BlockTable(spark, table.files.root)
     assert tuples(reopened.read()) == rows and reopened.last_seq() == 5
 
 
+def test_a_stream_compacts_its_tables_now_and_then(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(maintenance.BATCHES_PER_UPKEEP - 3, maintenance.BATCHES_PER_UPKEEP):
+        folders_before = len(table.folders())
+        table.append(spark.range(2, numPartitions=2), Batch("stream", number))
+        maintenance.keep_up(Batch("stream", number), table)
+    assert (folders_before, len(table.read().inputFiles()), table.read().count()) == (2, 1, 6)
+    assert table.head().includes(Batch("stream", number))
+
+
 def test_the_stream_of_appends_skips_failed_writes_and_compactions(spark, tmp_path, table):
     copy = Table(spark, str(tmp_path / "copy"))
     table.stage(table.read())
