@@ -74,7 +74,7 @@ def _fetch_settings(args: argparse.Namespace) -> FetchSettings:
 
 def _existing_table(spark: SparkSession, path: str) -> BlockTable:
     table = BlockTable(spark, path)
-    if not table.versions():
+    if not table.exists():
         raise FileNotFoundError(f"no block table at {path}")
     return table
 

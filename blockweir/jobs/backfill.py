@@ -14,11 +14,12 @@ from blockweir.operators.running import numbered
 from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.checkpoints import Checkpoints, checkpoints_of
 from blockweir.sinks.table import Table
-from blockweir.workspace import materialize
+from blockweir.workspace import materialize, temporary_steps
 
 _BLOCK = ["job_id", "block_number"]
 
 
+@temporary_steps()
 def backfill(
     jobs: DataFrame,
     raw_blocks: DataFrame,
@@ -58,7 +59,7 @@ def backfill(
     # After a stop between a publish and its checkpoint, the table is ahead of the checkpoint.
     in_table = table.read().selectExpr(*_BLOCK, "hash AS block_hash")
     new = numbered(linked.join(in_table, in_table.columns, "left_anti"), _BLOCK, "position")
-    if not new.isEmpty():
+    if not new.isEmpty() or not table.exists():
         table.publish(encode_chosen(new, raw_blocks, raw_logs))
 
     held = saved.select("job_id", F.inline("blocks"))

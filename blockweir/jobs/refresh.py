@@ -9,9 +9,10 @@ from blockweir.functions.common import block_partition, lowered
 from blockweir.operators.running import numbered
 from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.table import Table
-from blockweir.workspace import materialize
+from blockweir.workspace import materialize, temporary_steps
 
 
+@temporary_steps()
 def append_changed_blocks(table: BlockTable, raw_blocks: DataFrame, raw_logs: DataFrame) -> None:
     """Append, in one commit, the current blocks that the table lacks or has another version of."""
     changed = (

@@ -11,12 +11,13 @@ from blockweir.operators.running import numbered
 from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.table import Table
 from blockweir.sources.replies import decode_replies, failed_replies, reply_items
-from blockweir.workspace import materialize
+from blockweir.workspace import materialize, temporary_steps
 
 _RANGE = ["job_id", "first_block", "last_block"]
 _ITEM = ["reply_id", "item_no"]
 
 
+@temporary_steps()
 def ingest_replies(replies: DataFrame, table: BlockTable, report_folder: str) -> None:
     """Publish every range that has a usable reply both for its blocks and for its logs; the newest ones count.
 

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A payload or reply can reach a megabyte, so the default of 4096 rows per scan batch is too much memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A micro-batch runs more generated classes than the default cache of 100 holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -54,7 +54,8 @@ class BlockTable(Table):
             self._add(base, rows, batch)
 
     def _add(self, base: Commit, rows: DataFrame, batch: Batch | None) -> None:
-        staged = self.stage(no_rows(self.spark, BLOCK_TABLE_SCHEMA).unionByName(rows, allowMissingColumns=True))
+        unknown = {name: F.lit(None) for name in ("source_id", "round_no") if name not in rows.columns}
+        staged = self.stage(no_rows(self.spark, BLOCK_TABLE_SCHEMA).unionByName(rows.withColumns(unknown)))
         last_seq = max(_last_seq(base), self.scan(staged).agg(F.max("publish_seq")).first()[0] or 0)
         self.commit(base, "append", staged, batch=batch, last_seq=last_seq, partition_size=self.partition_size)
 

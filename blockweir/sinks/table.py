@@ -40,6 +40,7 @@ class Commit:
     operation: str = ""
     committed_at: float = 0.0
     schema: str = ""
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
     retired: list[str] = field(default_factory=list)
@@ -69,8 +70,8 @@ def _signature(schema: StructType) -> str:
 class Table:
     """The table at `path`, created by its first commit.
 
-    Files are LZ4-compressed and sorted by `sort_by`. A declared `schema` must match the stored one, and lets
-    the table be read before it exists.
+    Files are LZ4-compressed and sorted by `sort_by`. An existing table knows its partitioning and schema; if
+    given, they must match. A declared `schema` also lets the table be read before it exists.
     """
 
     append_only = False
@@ -87,7 +88,6 @@ class Table:
         self.files = Files(spark, path)
         self.data_folder = f"{self.files.root}/data"
         self.commit_folder = f"{self.files.root}/commits"
-        self.partition_by = partition_by
         self.sort_by = list(sort_by)
         self._own_paths: set[str] = set()
         self._history: dict[int, Commit] = {}
@@ -95,6 +95,9 @@ class Table:
         self._head = Commit()
         if schema:
             self._check_schema(self._declared)
+        self.partition_by = self.head().partition_by if self.exists() else partition_by
+        if partition_by not in (None, self.partition_by):
+            raise ValueError(f"the table at {path} is not partitioned by {partition_by}")
 
     def commit_path(self, version: int) -> str:
         return f"{self.commit_folder}/{version:020d}.json"
@@ -122,6 +125,9 @@ class Table:
             self._head = self.commit_at(versions[-1]) if versions else Commit()
         return self._head
 
+    def exists(self) -> bool:
+        return self.head().version >= 0
+
     def partitions(self) -> list[str]:
         """The values of the partition column that hold rows."""
         return sorted(set(map(partition_of, self.head().folders)))
@@ -223,6 +229,7 @@ class Table:
             operation=operation,
             committed_at=time.time(),
             schema=staged.schema,
+            partition_by=self.partition_by,
             folders=sorted({*base.folders, *staged.folders} - {*retired}),
             added=staged.folders,
             retired=list(retired),

@@ -41,7 +41,7 @@ class DryRun:
 
     def _check(self, rows: DataFrame, batch: Batch) -> None:
         if self.sink == "memory":
-            self._kept[batch] = materialize(_summaries(rows), self.spark)
+            self._kept[batch] = materialize(_summaries(rows), self.spark, keep=True)
         else:
             for line in _summaries(rows).toJSON().toLocalIterator():
                 print(line)

@@ -20,7 +20,7 @@ from blockweir.sources.replies import decode_replies, reply_items
 from blockweir.sources.tables import SCHEMAS
 from blockweir.streaming.formats import EvmBlocks
 from blockweir.streaming.ingest import LiveIngest
-from blockweir.workspace import materialize
+from blockweir.workspace import materialize, temporary_steps
 
 BLOCK_TIME_S = 20
 
@@ -59,12 +59,13 @@ class NodeFollower:
         When a pass brings nothing, the follower sleeps for `block_time_s`; given None, it returns instead.
         """
         while True:
-            self._ingest_download()
-            plan = self.plan()
-            if self._download(plan):
-                continue
-            if block_time_s is None or plan.where("action NOT IN ('DONE', 'ENDED', 'BAD_RESUME')").isEmpty():
-                return plan.select("job_id", "saved_head", "latest_block", "action")
+            with temporary_steps():
+                self._ingest_download()
+                plan = self.plan()
+                if self._download(plan):
+                    continue
+                if block_time_s is None or plan.where("action NOT IN ('DONE', 'ENDED', 'BAD_RESUME')").isEmpty():
+                    return materialize(plan.select("job_id", "saved_head", "latest_block", "action"), keep=True)
             time.sleep(block_time_s)
 
     def plan(self) -> DataFrame:
@@ -106,10 +107,10 @@ class NodeFollower:
         return True
 
     def _ingest_download(self) -> None:
-        if (version := self._blocks.head().version) >= 0:
-            batch = Batch("downloads", version)
+        batch = Batch("downloads", self._blocks.head().version)
+        if not self.ingest.checkpoints.head().includes(batch):
             self.ingest.ingest(self._blocks.read(), batch)
-            _LOG.info("download %d is ingested; the last publish_seq is %d", version, self.ingest.table.last_seq())
+            _LOG.info("download %d is ingested, up to publish_seq %d", batch.number, self.ingest.table.last_seq())
             keep_up(batch, *self.ingest.tables, self._blocks, self._logs, self.calls)
 
     def _ask(self, requests: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The live ingest: judge each landed round, publish the good ones, and save every job's window."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,8 @@ from blockweir.sinks.table import Batch, Table
 from blockweir.streaming.formats import BlockFormat
 from blockweir.streaming.runner import run_batches
 
+_LOG = logging.getLogger(__name__)
+
 _PUBLISHED = f"status = '{window.OK}' AND NOT is_light"
 
 
@@ -53,6 +57,8 @@ class LiveIngest:
         if not self.table.head().includes(batch):
             self.table.publish(self.format.encode(rows, judgement.verdicts.where(_PUBLISHED)), batch)
         self.verdicts.append(judgement.verdicts.withColumn("batch_no", F.lit(batch.number).cast("bigint")), batch)
+        if ended := judgement.verdicts.where(F.col("status") == window.TOO_DEEP).count():
+            _LOG.warning("batch %d ended %d jobs on a reorg deeper than their threshold", batch.number, ended)
         return judgement
 
     def ended_jobs(self) -> DataFrame:

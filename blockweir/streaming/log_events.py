@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blockweir.blocks.selection import BY_HASH, placed_logs
 from blockweir.functions.common import is_true, lowered
-from blockweir.sinks.table import Table
+from blockweir.sinks.table import Batch, Table
 from blockweir.streaming.runner import first_seen, run_batches
 
 _EVENT = "chain_id bigint, block_hash string, log_index bigint, removed boolean, log_id bigint, address string"
@@ -26,6 +26,11 @@ class LogEvents:
         """Follow a stream of delivered logs, in any order."""
         deliveries = placed_logs(raw_logs, is_true(F.col("removed")).alias("removed"), "log_id", *lowered("address"))
         events = first_seen(deliveries, [*BY_HASH, "log_index", "removed"])
-        return run_batches(
-            events, self.events.append, f"{self.folder}/progress", every, [self.events], output_mode="update"
-        )
+        return run_batches(events, self._append, f"{self.folder}/progress", every, [self.events], output_mode="update")
+
+    def _append(self, events: DataFrame, batch: Batch) -> None:
+        if self.events.head().includes(batch):
+            # The stream's state only moves on when the batch is computed, even if its rows are not needed again.
+            events.write.format("noop").mode("append").save()
+        else:
+            self.events.append(events, batch)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blockweir.session import session_settings
 from blockweir.sinks.maintenance import keep_up
 from blockweir.sinks.table import Batch, Table
+from blockweir.workspace import temporary_steps
 
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -32,6 +33,7 @@ def run_batches(
     After a failure Spark offers the last batch again under the same `Batch`, by which tables recognise it.
     """
 
+    @temporary_steps()
     def process(rows: DataFrame, number: int) -> None:
         batch = Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         handle(rows, batch)

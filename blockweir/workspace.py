@@ -3,10 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from blockweir.files import Files
+
+_TEMPORARY: ContextVar[list[Files] | None] = ContextVar("temporary_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
@@ -25,17 +32,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/blockweir/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, keep: bool = False) -> DataFrame:
     """Write `rows` to the shared folder and read them back, in `spark` if given.
 
     This cuts the lineage, computes a result with several readers once, and gives the optimizer its true size.
+    Inside `temporary_steps` the result lasts until that block ends, unless it is one to `keep`.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    if not keep and (made := _TEMPORARY.get()) is not None:
+        made.append(Files(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove, on leaving, what was materialized inside. For work whose results all end up in tables."""
+    made: list[Files] = []
+    outer = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for step in made:
+            step.remove(step.root)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost does not show in the size of its input."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from blockweir.catalog import named_queries
 from blockweir.session import build_session
 from tests import odd_tables
 from tests.support import Dataset
@@ -26,7 +28,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC, so that a result which depends on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -41,9 +43,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def dataset(request, spark, tmp_path_factory):
-    """A folder with all input tables."""
+    """A folder with all input tables. When most tests are selected, its queries are run ahead of them."""
     if request.param.startswith("built-"):
         folder = tmp_path_factory.mktemp(request.param)
         odd_tables.write(folder, seed=int(request.param.removeprefix("built-")))
-        return Dataset(spark, folder)
-    return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    else:
+        folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    tables, pool = Dataset(spark, folder), ThreadPoolExecutor(4)
+    if sum("dataset" in item.fixturenames for item in request.session.items) >= len(named_queries()):
+        tables.start(named_queries().values(), pool)
+    yield tables
+    pool.shutdown(cancel_futures=True)

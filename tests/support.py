@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+from concurrent.futures import Executor, Future
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -23,9 +24,17 @@ class Dataset:
     def __init__(self, spark, folder: Path):
         self.spark = spark
         self.folder = folder
+        self._started: dict[object, Future] = {}
+
+    def start(self, queries, pool: Executor) -> None:
+        """Begin running queries in the background. On small tables they mostly plan, and so overlap well."""
+        self._started = {query: pool.submit(self._compute, query) for query in queries}
 
     def run(self, query) -> list[dict]:
-        return rows_of(query(self.spark, str(self.folder)))
+        return self._started.pop(query).result() if query in self._started else self._compute(query)
+
+    def _compute(self, query) -> list[dict]:
+        return rows_of(query(self.spark.newSession(), str(self.folder)))
 
     def sql(self, statement: str) -> list[dict]:
         with duckdb.connect() as connection:
@@ -145,12 +154,14 @@ class Stop(Exception):
     """Stands for the loss of the process."""
 
 
-def stop_once(monkeypatch, table) -> None:
-    """Make the table's next change stop after its files are written and before it is committed."""
+def stop_once(monkeypatch, table, committed: bool = False) -> None:
+    """Make the table's next change stop once its files are written: before its commit, or right after it."""
     commit = table.commit
 
-    def stop(*_, **__):
+    def stop(*args, **kwargs):
         monkeypatch.setattr(table, "commit", commit)
+        if committed:
+            commit(*args, **kwargs)
         raise Stop
 
     monkeypatch.setattr(table, "commit", stop)

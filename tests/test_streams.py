@@ -35,10 +35,11 @@ class Landing:
 
 
 def run_with_a_stop(job, table, monkeypatch, *streams):
-    """Run the job until it is about to commit to `table`, and then again until it has caught up."""
-    stop_once(monkeypatch, table)
-    with pytest.raises(StreamingQueryException, match="Stop"):
-        job.start(*streams).awaitTermination()
+    """Stop the job just before it commits to `table`, then just after, and then let it catch up."""
+    for committed in (False, True):
+        stop_once(monkeypatch, table, committed)
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            job.start(*streams).awaitTermination()
     job.start(*streams).awaitTermination()
 
 
@@ -127,6 +128,7 @@ def test_a_log_and_its_withdrawal_are_each_passed_on_once_across_a_stop(spark, t
         log | {"log_id": 3, "removed": True},
     ]
     run_with_a_stop(events, events.events, monkeypatch, landing.add(again))
+    events.start(landing.add(again)).awaitTermination()
     assert tuples(events.events.read()) == [(1, "0xa", 0, False, 1, "0xc"), (1, "0xa", 0, True, 3, "0xc")]
 
 

@@ -3,6 +3,8 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from blockweir.chain.reads import read_blocks
 from blockweir.files import Files
@@ -12,7 +14,7 @@ from blockweir.sinks.checkpoints import Checkpoints, as_resume_points, checkpoin
 from blockweir.sinks.table import Batch, Table
 from blockweir.sources.appends import stream_appends
 from blockweir.streaming.runner import run_batches
-from blockweir.workspace import materialize, shared_folder
+from blockweir.workspace import materialize, shared_folder, temporary_steps
 from tests.support import Stop, block_hash, fetched, frame, job, published, stop_once, tuples
 
 DAY = timedelta(days=1).total_seconds()
@@ -32,6 +34,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_steps_remove_only_what_they_made(spark):
+    before = materialize(spark.range(1))
+    with temporary_steps():
+        inside, kept = materialize(before), materialize(before, keep=True)
+    files = Files(spark, shared_folder(spark))
+    assert [files.exists(step.inputFiles()[0]) for step in (before, inside, kept)] == [True, False, True]
+
+
 def test_uncommitted_rows_are_invisible_and_a_repeated_batch_is_ignored(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(spark.range(2), Batch("a", 0))
@@ -55,8 +65,12 @@ def test_the_block_table_guards_its_rows_and_its_layout(spark, tmp_path, table):
         table.replace(table.read())
     with pytest.raises(PermissionError):
         table.upsert(table.read(), ["publish_seq"])
-    with pytest.raises(ValueError, match="schema"):
+    with pytest.raises(AnalysisException, match="hash"):
         table.append(table.read().withColumnRenamed("hash", "digest"))
+    with pytest.raises(AnalysisException):
+        table.append(table.read().drop("block_data"))
+    with pytest.raises(ValueError, match="schema"):
+        table.append(table.read().withColumn("created_at", F.lit(0.5)))
     with pytest.raises(ValueError, match="partitions of 100000"):
         BlockTable(spark, table.files.root, partition_size=10)
     Table(spark, str(tmp_path / "other")).append(spark.range(1))
@@ -86,13 +100,13 @@ def test_expiry_waits_for_each_retention_and_removes_only_its_own_files(spark, t
     table.stage(table.read([1]))
     maintenance.compact(table)
 
-    def expired(opened: BlockTable, days: float) -> dict[tuple, int]:
+    def expired(opened: Table, days: float) -> dict[tuple, int]:
         report = maintenance.expire(opened, time.time() + days * DAY).collect()
         assert all((tmp_path / "blocks" / row.path).exists() == (row.action != "REMOVED") for row in report)
         due = [(row.kind, row.action) for row in report if row.action != "KEPT"]
         return {entry: due.count(entry) for entry in due}
 
-    stranger = BlockTable(spark, table.files.root)
+    stranger = Table(spark, table.files.root)
     assert expired(stranger, 8) == {("HISTORY", "DUE"): 3, ("REPLACED", "DUE"): 2, ("UNCOMMITTED", "DUE"): 1}
     assert expired(table, 1.9) == {}
     assert expired(table, 2.1) == {("REPLACED", "REMOVED"): 2, ("UNCOMMITTED", "REMOVED"): 1}
