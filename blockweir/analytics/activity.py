@@ -43,30 +43,29 @@ def daily_activity(raw_blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
     )
 
 
-def gas_prices(raw_blocks: DataFrame) -> DataFrame:
-    """Mean, exact median and highest gas price per chain, day and transaction type.
+def priced_transactions(raw_blocks: DataFrame) -> DataFrame:
+    """Each current transaction's chain, day, `type_name` and gas `price`.
 
-    A transaction that states no price pays the block's base fee plus its tip, up to its own limit.
+    One that states no price pays the block's base fee plus its tip, up to its own limit.
     """
     fields = transactions_with("tx_type", "gas_price", "max_fee_per_gas", "max_priority_fee_per_gas")
-    blocks = dated_blocks(raw_blocks, "base_fee_per_gas", fields).withColumn(
-        "base", as_double(F.col("base_fee_per_gas"))
-    )
     tx = F.col("tx")
     tx_type = F.when(is_quantity(tx["tx_type"]), as_int(tx["tx_type"])).otherwise(0)
-    type_name = F.coalesce(transaction_type_name(tx_type), F.lit("OTHER"))
-    transactions = each_transaction(blocks, *DAY, "base").select(
+    fees = each_transaction(dated_blocks(raw_blocks, "base_fee_per_gas", fields), *DAY, "base_fee_per_gas").select(
         *DAY,
-        type_name.alias("type_name"),
+        F.coalesce(transaction_type_name(tx_type), F.lit("OTHER")).alias("type_name"),
         as_double(tx["gas_price"]).alias("stated"),
-        as_double(tx["max_fee_per_gas"]).alias("fee_limit"),
-        (F.col("base") + as_double(tx["max_priority_fee_per_gas"])).alias("offered"),
-    )
-    price = F.expr(
-        "coalesce(stated, CASE WHEN offered <= fee_limit THEN offered WHEN offered > fee_limit THEN fee_limit END)"
+        as_double(tx["max_fee_per_gas"]).alias("cap"),
+        (as_double(F.col("base_fee_per_gas")) + as_double(tx["max_priority_fee_per_gas"])).alias("offered"),
     )
+    derived = F.when(F.isnotnull("cap") & F.isnotnull("offered"), F.least("cap", "offered"))
+    return fees.select(*DAY, "type_name", F.coalesce("stated", derived).alias("price"))
+
+
+def gas_prices(raw_blocks: DataFrame) -> DataFrame:
+    """Mean, exact median and highest gas price per chain, day and transaction type."""
     group = [*DAY, "type_name"]
-    counts = materialize(transactions.groupBy(*group, price.alias("price")).count())
+    counts = materialize(priced_transactions(raw_blocks).groupBy(*group, "price").count())
     priced = F.sum(F.when(F.isnotnull("price"), F.col("count")))
     totals = counts.groupBy(*group).agg(
         F.sum("count").alias("tx_count"),

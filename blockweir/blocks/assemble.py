@@ -1,16 +1,14 @@
 """Whole blocks: header, transactions and logs in one nested record, and that record as a binary payload."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blockweir.blocks.normalize import header_fields, log_fields, transaction_fields
 from blockweir.blocks.selection import BY_HASH, BY_NUMBER, distinct_logs
-from blockweir.functions.common import lowered
-from blockweir.functions.encoding import as_field, encode_message, joined
-from blockweir.functions.messages import EVM_BLOCK, LOG, field_number
+from blockweir.functions.common import lowered, ordered_list
+from blockweir.functions.encoding import with_message
+from blockweir.functions.messages import EVM_BLOCK
 from blockweir.operators.keyed import join_lookup
 from blockweir.sources.tables import RAW_LOG_FIELDS
 
@@ -22,25 +20,13 @@ BROADCAST_HASH_LIMIT = 2_000_000
 HOT_BLOCK_COPIES = 1_000
 
 
-def nested_logs(logs: DataFrame) -> DataFrame:
-    """Turn the raw struct `log` into the normalised one."""
-    return logs.withColumn("log", F.struct(log_fields(F.col("log").getField)))
-
-
-def encoded_logs(logs: DataFrame) -> DataFrame:
-    """Turn the raw struct `log` into the bytes that it contributes to its block's payload.
-
-    Logs are most of a payload. Encoded while they are still rows, they run through generated code.
-    """
-    messages = nested_logs(logs).withColumn("log", encode_message(LOG, "log"))
-    return messages.withColumn("log", as_field(field_number(EVM_BLOCK, "logs"), "log"))
-
-
-def logs_by_block(raw_logs: DataFrame, convert: Callable[[DataFrame], DataFrame] = nested_logs) -> DataFrame:
-    """Per chain and block hash, its distinct `logs` by ascending index, nested or encoded."""
-    logs = distinct_logs(raw_logs, F.struct(StructType.fromDDL(RAW_LOG_FIELDS).names).alias("log"))
-    in_order = F.sort_array(F.collect_list(F.struct("log_index", "log")))["log"]
-    return convert(logs).groupBy(*BY_HASH).agg(in_order.alias("logs"))
+def logs_by_block(raw_logs: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Per chain and block hash, or `only` for the given ones, the distinct `logs`, normalised and by index."""
+    logs = distinct_logs(raw_logs, F.struct(StructType.fromDDL(RAW_LOG_FIELDS).names).alias("raw"))
+    if only is not None:
+        logs = logs.join(only, BY_HASH, "left_semi")
+    normalised = logs.withColumn("log", F.struct(log_fields(F.col("raw").getField)))
+    return normalised.groupBy(*BY_HASH).agg(ordered_list("log", by=["log_index"]).alias("logs"))
 
 
 def full_blocks(blocks: DataFrame, block_logs: DataFrame, *columns: str, hot: bool = False) -> DataFrame:
@@ -66,9 +52,8 @@ def full_blocks(blocks: DataFrame, block_logs: DataFrame, *columns: str, hot: bo
 
 
 def with_payload(blocks: DataFrame) -> DataFrame:
-    """Replace the nested parts of full blocks, whose logs are encoded already, by the payload `block_data`."""
-    payload = F.concat(encode_message(EVM_BLOCK[:-1]), joined(F.col("logs")))
-    return blocks.withColumn("block_data", payload).drop("header", "transactions", "logs")
+    """Replace the nested parts of full blocks by their binary form, `block_data`."""
+    return with_message(blocks, EVM_BLOCK, "block_data", drop=["header", "transactions", "logs"])
 
 
 def encode_chosen(
@@ -77,17 +62,15 @@ def encode_chosen(
     """The rows of `raw_blocks` that `chosen` names, with their logs, encoded and ready for the block table.
 
     `chosen` is a stored list of fetch_id, chain_id, lower-cased block_hash and position. Jobs decide on such
-    keys alone, so that transactions and logs are read once, and only encoded if they are to be published.
+    keys alone, so that transactions and logs are read once, and only converted if they are to be published.
     """
     hashes, copies = chosen.groupBy(*BY_HASH).count().agg(F.count("*"), F.max("count")).first()
     if hashes <= broadcast_limit:
         fingerprint = F.xxhash64("chain_id", F.lower("block_hash"))
         wanted = F.broadcast(chosen.select(fingerprint.alias("wanted")).distinct())
-        logs = logs_by_block(raw_logs.join(wanted, fingerprint == F.col("wanted"), "left_semi"), encoded_logs)
+        logs = logs_by_block(raw_logs.join(wanted, fingerprint == F.col("wanted"), "left_semi"))
     else:
-        logs = logs_by_block(raw_logs, lambda distinct: encoded_logs(distinct.join(chosen, BY_HASH, "left_semi")))
-    blocks = raw_blocks.join(
-        chosen.select("fetch_id", "position"), "fetch_id"
-    ).withColumnRenamed("fetch_id", "source_id")
+        logs = logs_by_block(raw_logs, only=chosen)
+    blocks = raw_blocks.join(chosen.selectExpr("fetch_id", "fetch_id AS source_id", "position"), "fetch_id")
     hot = (copies or 0) >= HOT_BLOCK_COPIES
     return with_payload(full_blocks(blocks, logs, "position", "job_id", "source_id", "round_no", hot=hot))

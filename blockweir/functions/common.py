@@ -1,5 +1,7 @@
 """Small expressions shared by many jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0)).alias(name)
 
 
+def ordered_list(name: str, by: Sequence[str]) -> Column:
+    """Aggregate: a group's values of the named column in a defined order. Only for groups of bounded size."""
+    return F.sort_array(F.collect_list(F.struct(*by, name)))[name]
+
+
 def setting(name: str) -> Column:
     """A job's size setting as bigint. Values below 1 would stall the job, so they count as 1."""
     return F.greatest(name, F.lit(1)).cast("bigint")

@@ -1,78 +1,71 @@
-"""Encode rows as proto3 messages with built-in SQL functions, so that blocks never leave the JVM.
+"""Encode rows as proto3 messages, a column at a time.
 
-Bytes are held in strings along the way, because `concat_ws` joins them in linear time, flattens lists and skips
-the nulls that stand for omitted fields.
+Spark's own `to_protobuf` needs an extra jar. Here each field of an Arrow batch is framed by a few vectorised
+kernels and the fields are then joined, so no Python code runs per block, transaction or log.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from blockweir.functions.messages import PLAIN, REPEATED, Field, Layout
 
 _VARINT, _LENGTH_DELIMITED = 0, 2
 
 
-def encode_message(layout: Layout, struct: str | None = None) -> Column:
-    """The binary message made of what `layout` names: columns, or else fields of the `struct` column."""
-    return F.expr(f"binary({_message(layout, f'{struct}.' if struct else '')})")
-
-
-def as_field(number: int, message: str) -> Column:
-    """The encoded message in the named column as a field of an enclosing one.
-
-    A message is just its fields in a row, so the elements of a list can be encoded apart and appended later.
-    """
-    return F.expr(f"binary({_record('string', number, f'string({message})')})")
-
-
-def joined(pieces: Column) -> Column:
-    """A list of binary values as one."""
-    return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
-
-
-def _message(layout: Layout, prefix: str) -> str:
-    fields = (_field(field, number, prefix + field.name) for number, field in enumerate(layout, start=1))
-    return f"concat_ws('', {', '.join(fields)})"
-
-
-def _field(field: Field, number: int, value: str) -> str:
-    """SQL for the field's bytes: a string, a list of strings, or null when it is omitted."""
-    element = f"one_{field.name}"
-    if field.is_message:
-        bodies = f"array(if({value} IS NULL, NULL, {_message(field.kind, f'{value}.')}))"
-        if field.rule == REPEATED:
-            bodies = f"transform({value}, {element} -> {_message(field.kind, f'{element}.')})"
-        return f"transform({bodies}, body -> {_record('string', number, 'body')})"
-    if field.rule == REPEATED:
-        return f"transform({value}, {element} -> {_record(field.kind, number, element)})"
-    record = _record(field.kind, number, value)
-    default = "''" if field.kind == "string" else "0L"
-    return f"if({value} = {default}, NULL, {record})" if field.rule == PLAIN else record
-
-
-def _record(kind: str, number: int, value: str) -> str:
-    if kind == "string":
-        return f"concat({_tag(number, _LENGTH_DELIMITED)}, {_varint(f'octet_length({value})', 4)}, {value})"
-    return f"concat({_tag(number, _VARINT)}, {_varint(f'bigint({value})', 8)})"
-
-
-def _tag(number: int, wire_type: int) -> str:
-    high, low = divmod(number << 3 | wire_type, 128)
-    return f"string(X'{bytes([low | 128, high] if high else [low]).hex()}')"
-
-
-def _varint(number: str, width: int) -> str:
-    """An unsigned integer of `width` bytes in groups of seven bits, lowest first.
+def with_message(rows: DataFrame, layout: Layout, name: str, drop: Sequence[str] = ()) -> DataFrame:
+    """Add the binary message made of the columns that `layout` names, and `drop` those no longer needed.
 
-    All groups but the last have their top bit set. These are laid out in one integer and cut to the length needed.
+    Fields are written in number order. Null ones are omitted, as are plain scalars that are empty or zero.
     """
-    suffix = "L" if width == 8 else ""
-    word = f"{int.from_bytes(bytes([128]) * width, signed=True)}{suffix}"
-    for group in range(width):
-        place = 8 * (width - 1 - group)
-        distance = place - 7 * group
-        word += f" | shift{'left' if distance > 0 else 'right'}({number}, {abs(distance)}) & {127 << place}{suffix}"
-    count = f"int((length(bin({number})) - 1) div 7)"
-    several = f"concat(string(substr(unhex(hex({word})), -{width}, {count})), char(shiftright({number}, 7 * {count})))"
-    negative = f"WHEN {number} < 0L THEN raise_error('a negative number cannot be encoded')" if width == 8 else ""
-    return f"CASE WHEN {number} > 127{suffix} THEN {several} {negative} ELSE char({number}) END"
+    kept = rows.drop(*drop)
+    kept_names = kept.columns
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(kept_names).append_column(name, _messages(batch.to_struct_array(), layout))
+
+    # Unlike a scalar function, this does not make Spark buffer the wide input rows until the results are back.
+    return rows.mapInArrow(encode, StructType([*kept.schema, StructField(name, BinaryType())]))
+
+
+def _messages(messages: pa.StructArray, layout: Layout) -> pa.BinaryArray:
+    fields = [_field(pc.struct_field(messages, field.name), field, number) for number, field in enumerate(layout, 1)]
+    joined = pc.binary_join_element_wise(*fields, b"", null_handling="replace")
+    return pc.if_else(messages.is_valid(), joined, None) if messages.null_count else joined
+
+
+def _field(values: pa.Array, field: Field, number: int) -> pa.BinaryArray:
+    if field.rule != REPEATED:
+        return _records(values, field, number)
+    ends = np.cumsum(values.value_lengths().fill_null(0).to_numpy())
+    records = _records(values.flatten(), field, number).fill_null(b"")
+    return pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), records), b"")
+
+
+def _records(values: pa.Array, field: Field, number: int) -> pa.BinaryArray:
+    """Each value led by its tag and, unless it is a number, by its length; null where it is omitted."""
+    if field.is_message or field.kind == "string":
+        bodies = _messages(values, field.kind) if field.is_message else values.cast(pa.binary())
+        wire_type, numbers = _LENGTH_DELIMITED, pc.binary_length(bodies)
+    else:
+        wire_type, numbers, bodies = _VARINT, values, b""
+    unsigned = numbers.cast(pa.int64()).fill_null(0).to_numpy().view(np.uint64)
+    written = pa.array(unsigned != 0) if field.rule == PLAIN and not field.is_message else numbers.is_valid()
+    tag = _varints(np.array([number << 3 | wire_type], np.uint64))[0]
+    return pc.binary_join_element_wise(tag, pc.if_else(written, _varints(unsigned), None), bodies, b"")
+
+
+def _varints(numbers: np.ndarray) -> pa.BinaryArray:
+    """Seven bits per byte, lowest first, the top bit marking that more follow."""
+    bits = max(int(numbers.max(initial=0)).bit_length(), 1)
+    rests = numbers[:, None] >> np.arange(0, bits, 7, dtype=np.uint64)
+    needed = rests > 0
+    needed[:, 0] = True
+    data = np.where(rests > 127, rests | 128, rests).astype(np.uint8)[needed]
+    offsets = np.append(0, np.cumsum(needed.sum(axis=1))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(data)])

@@ -1,10 +1,11 @@
 """From JSON batch replies to the block table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.blocks.assemble import encoded_logs, full_blocks, with_payload
-from blockweir.blocks.normalize import ZERO_HASH
+from blockweir.blocks.assemble import full_blocks, with_payload
+from blockweir.blocks.normalize import ZERO_HASH, log_fields
+from blockweir.functions.common import ordered_list
 from blockweir.functions.quantities import as_bigint
 from blockweir.operators.keyed import latest
 from blockweir.operators.running import numbered
@@ -57,7 +58,7 @@ def reply_blocks(decoded: DataFrame, *columns: str) -> DataFrame:
 
 
 def _newest_usable(decoded: DataFrame) -> DataFrame:
-    def newest(method: str):
+    def newest(method: str) -> Column:
         return F.max(F.when((F.col("rpc_method") == method) & (F.col("outcome") == "OK"), F.col("reply_id")))
 
     return decoded.groupBy(*_RANGE).agg(
@@ -69,12 +70,11 @@ def _logs_by_block(decoded: DataFrame, answered: DataFrame) -> DataFrame:
     """Per blocks reply and block hash, the logs that the range's logs reply holds for that hash."""
     log_replies = decoded.selectExpr("reply_id AS logs_reply_id", "logs").join(answered, "logs_reply_id")
     return (
-        log_replies.select("reply_id", F.posexplode("logs").alias("item_no", "log"))
-        .where("log.block_hash IS NOT NULL")
-        .withColumns({"block_hash": F.lower("log.block_hash"), "log_index": as_bigint(F.col("log.log_index"))})
-        .transform(encoded_logs)
-        .groupBy("reply_id", "block_hash")
-        .agg(F.sort_array(F.collect_list(F.struct("log_index", "item_no", "log")))["log"].alias("logs"))
+        reply_items(log_replies, "logs", "reply_id")
+        .where("block_hash IS NOT NULL")
+        .select(*_ITEM, F.struct(log_fields()).alias("log"))
+        .groupBy("reply_id", "log.block_hash")
+        .agg(ordered_list("log", by=["log.log_index", "item_no"]).alias("logs"))
     )
 
 

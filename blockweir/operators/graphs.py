@@ -8,12 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockweir.functions.common import ordered_list
 from blockweir.functions.quantities import div
 from blockweir.operators.keyed import join_lookup
 from blockweir.workspace import materialize
 
 EDGES_PER_CHUNK = 2_000_000
-EDGES_PER_SHARD = 100_000
+EDGES_PER_SHARD = 10_000
+
+_RECEIVER = ["vertex", "graph", "shards"]
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -30,7 +33,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         contract = partial(_contract_chunks, limit=edges_per_chunk, seed=len(passes))
         leaders = materialize(
             both_ways.hint("rebalance", "src")
-            .sortWithinPartitions("src")
+            # A full order gives a repeated task the same chunks, so its output fits that of the lost one.
+            .sortWithinPartitions("src", "dst")
             .mapInArrow(contract, "vertex bigint, leader bigint")
             .groupBy("vertex")
             .agg(F.min("leader").alias("label"), F.collect_set("leader").alias("leader_per_chunk"))
@@ -92,34 +96,39 @@ def page_rank(
     once, a hub's split into shards, and each step shuffles only its wave.
     """
     sharded = vertices.withColumn("shards", (div("out_weight", edges_per_shard) + 1).cast("int"))
-    from_senders = join_lookup(edges, vertices.selectExpr("vertex AS src", "out_weight"), "src", "inner").select(
-        "src",
-        F.pmod(F.hash("dst"), div("out_weight", edges_per_shard) + 1).cast("int").alias("shard"),
-        F.col("dst").alias("vertex"),
-        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
-    )
-    receiver = ["vertex", "graph", "shards"]
-    links = materialize(join_lookup(from_senders, sharded.select(receiver), "vertex", "inner"))
-    links = links.repartition("src", "shard").persist()
-    waves = [sharded.select(*receiver, F.lit(1.0).alias("amount"), F.lit(0).alias("step"))]
+    links = materialize(_links(sharded, edges, damping)).repartition("src", "shard").persist()
+    waves = [sharded.select(*_RECEIVER, F.lit(1.0).alias("amount"))]
     try:
         for _ in range(steps):
-            sent = waves[-1].selectExpr("vertex AS src", "explode(sequence(0, shards - 1)) AS shard", "amount", "step")
-            arrived = sent.join(links, ["src", "shard"]).groupBy(*receiver)
-            waves.append(
-                materialize(arrived.agg(F.expr("sum(amount * share) AS amount"), F.expr("max(step) + 1 AS step")))
-            )
+            waves.append(materialize(_send(waves[-1], links)))
     finally:
         links.unpersist()
-    every_wave = reduce(DataFrame.unionByName, waves)
+    every_wave = reduce(DataFrame.union, (wave.withColumn("step", F.lit(step)) for step, wave in enumerate(waves)))
     score = F.sum(F.col("amount") * F.get("weights", "step")).alias("score")
-    return join_lookup(every_wave, _wave_weights(every_wave, steps), "graph").groupBy("vertex").agg(score)
+    weights = materialize(_wave_weights(every_wave, steps))
+    return every_wave.join(weights, "graph").groupBy("vertex").agg(score)
+
+
+def _links(sharded: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge with its sender's `shard`, the `share` of the sender's amount that it carries, and its receiver."""
+    shares = join_lookup(edges, sharded.withColumnRenamed("vertex", "src"), "src", "inner").select(
+        "src",
+        F.pmod(F.hash("dst"), "shards").alias("shard"),
+        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+        F.col("dst").alias("vertex"),
+    )
+    return join_lookup(shares, sharded.select(_RECEIVER), "vertex", "inner")
+
+
+def _send(wave: DataFrame, links: DataFrame) -> DataFrame:
+    to_shards = wave.selectExpr("vertex AS src", "explode(sequence(0, shards - 1)) AS shard", "amount")
+    return to_shards.join(links, ["src", "shard"]).groupBy(*_RECEIVER).agg(F.expr("sum(amount * share) AS amount"))
 
 
 def _wave_weights(waves: DataFrame, steps: int) -> DataFrame:
     """Per graph, the weight of wave k: the even share of k steps before the end, which made the scores sum to 1."""
     totals = waves.groupBy("graph", "step").agg(F.sum("amount").alias("mass"))
-    masses = totals.groupBy("graph").agg(F.sort_array(F.collect_list(F.struct("step", "mass")))["mass"].alias("masses"))
+    masses = totals.groupBy("graph").agg(ordered_list("mass", by=["step"]).alias("masses"))
 
     def next_share(shares: Column, _: Column) -> Column:
         flowing = F.transform(shares, lambda share, age: share * F.coalesce(F.get("masses", age + 1), F.lit(0.0)))

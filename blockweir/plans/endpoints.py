@@ -69,19 +69,6 @@ def assign_calls(calls: DataFrame, jobs: DataFrame, endpoints: DataFrame) -> Dat
     Weights a=2, b=1, c=3 give the classic cycle baaccc and the interleaved cycle bac-ac-c. The cycles are never
     listed: a call's place in either is turned into an endpoint by arithmetic on the pool.
     """
-    # Endpoint i's turns begin at `run_starts[i]` in the classic cycle. From `band_starts[i]` on, the interleaved
-    # cycle goes round the endpoints from i up, the lighter ones having used up their weight.
-    pools = (
-        endpoint_pools(endpoints)
-        .withColumn(
-            "run_starts", F.expr("transform(pool, (e, i) -> reduce(slice(pool, 1, i), 0L, (n, x) -> n + x.weight))")
-        )
-        .withColumn(
-            "band_starts",
-            F.expr("transform(run_starts, (n, i) -> n + coalesce(get(pool, i - 1).weight, 0) * (size(pool) - i))"),
-        )
-        .withColumn("pool", F.col("pool.endpoint_id"))
-    )
     once = calls.select("call_id", "job_id", kind_for_method(F.col("rpc_method")).alias("node_kind")).distinct()
     placed = join_lookup(once, jobs.select("job_id", "chain_id"), "job_id")
     stretch = div("call_id", _CALLS_PER_STRETCH)
@@ -95,7 +82,7 @@ def assign_calls(calls: DataFrame, jobs: DataFrame, endpoints: DataFrame) -> Dat
     band = F.col("band")
     within_band = (slot - F.get("band_starts", band)) % (F.array_size("pool") - band)
     assigned = (
-        join_lookup(turns, pools, POOL)
+        join_lookup(turns, _cycles(endpoints), POOL)
         .withColumn("band", last_started("band_starts"))
         .select(
             "call_id",
@@ -106,3 +93,19 @@ def assign_calls(calls: DataFrame, jobs: DataFrame, endpoints: DataFrame) -> Dat
     )
     of_unknown_jobs = placed.where("chain_id IS NULL").select("call_id", "node_kind")
     return assigned.unionByName(of_unknown_jobs, allowMissingColumns=True)
+
+
+def _cycles(endpoints: DataFrame) -> DataFrame:
+    """The pools as lists of ids, with the places where their two cycles change.
+
+    In the classic cycle, endpoint i's turns begin at `run_starts[i]`. From `band_starts[i]` on, the interleaved
+    cycle goes through the endpoints from i up, the lighter ones having used up their weight.
+    """
+    run_starts = "transform(pool, (_, i) -> reduce(slice(pool.weight, 1, i), 0L, (turns, weight) -> turns + weight))"
+    band_starts = "transform(run_starts, (turns, i) -> turns + coalesce(get(pool, i - 1).weight, 0) * (size(pool) - i))"
+    return (
+        endpoint_pools(endpoints)
+        .withColumn("run_starts", F.expr(run_starts))
+        .withColumn("band_starts", F.expr(band_starts))
+        .withColumn("pool", F.col("pool.endpoint_id"))
+    )

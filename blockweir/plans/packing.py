@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockweir.functions.common import ordered_list
 from blockweir.functions.quantities import div
 from blockweir.operators.running import over_earlier, row_count
 from blockweir.workspace import materialize
@@ -45,8 +46,8 @@ def pack_groups(published: DataFrame, limits: Sequence[Limits], page_rows: int =
     starts = (
         pages.select(*packing, "page", hand_overs(page).alias("hand_overs"))
         .groupBy(*packing)
-        .agg(F.sort_array(F.collect_list(F.struct("page", "hand_overs"))).alias("pages"))
-        .select(*packing, F.posexplode(follow("pages.hand_overs")).alias("page", "entry"))
+        .agg(ordered_list("hand_overs", by=["page"]).alias("pages"))
+        .select(*packing, F.posexplode(follow("pages")).alias("page", "entry"))
     )
     pack = F.arrow_udf(_pack, f"array<struct<{_GROUP}>>")
     groups = pack(page, "rows.publish_seq", "entry.start")

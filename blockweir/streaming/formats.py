@@ -12,7 +12,7 @@ from blockweir.chain import window
 from blockweir.chain.canonical import FINALITY_DEPTH
 from blockweir.chain.rounds import ROUND, job_rounds
 from blockweir.functions.common import lowered
-from blockweir.functions.encoding import encode_message
+from blockweir.functions.encoding import with_message
 from blockweir.functions.messages import DEVNET_BLOCK
 from blockweir.operators.keyed import join_lookup
 from blockweir.operators.running import numbered
@@ -82,12 +82,10 @@ class DevnetBlocks:
 
     def encode(self, rows: DataFrame, accepted: DataFrame) -> DataFrame:
         ordered = numbered(accepted.selectExpr("round_no AS mined_seq"), ["mined_seq"], "position")
-        return rows.join(ordered, "mined_seq").select(
+        blocks = rows.join(ordered, "mined_seq").select(
             "position",
             *(F.col("net_id").alias(name) for name in ("job_id", "chain_id")),
             *(F.col("mined_seq").alias(name) for name in ("source_id", "round_no")),
-            "block_number",
-            "block_hash",
-            "parent_hash",
-            encode_message(DEVNET_BLOCK).alias("block_data"),
+            *(field.name for field in DEVNET_BLOCK),
         )
+        return with_message(blocks, DEVNET_BLOCK, "block_data", drop=["transactions"])

@@ -2,10 +2,10 @@ import random
 
 from pyspark.sql import functions as F
 
-from blockweir.blocks.assemble import encoded_logs, full_blocks, logs_by_block, with_payload
+from blockweir.blocks.assemble import full_blocks, logs_by_block, with_payload
 from blockweir.functions import labels, quantities
 from blockweir.functions.decoding import decode_message, peek_keys
-from blockweir.functions.encoding import encode_message
+from blockweir.functions.encoding import with_message
 from blockweir.functions.messages import DEVNET_BLOCK, EVM_BLOCK, field_number
 from blockweir.sources.tables import read_table, read_tables
 from tests import brute_force, wire
@@ -65,21 +65,21 @@ def test_transaction_types_translate_both_ways(spark):
 
 def test_a_known_message_has_its_known_bytes(spark):
     block = {"block_hash": "é", "parent_hash": "", "block_number": 300, "transactions": [{}, {"amount": 1}]}
-    encoded = frame(spark, "devnet_blocks", [block]).select(encode_message(DEVNET_BLOCK))
-    assert encoded.first()[0] == bytes.fromhex("0a02c3a9 18ac02 2200 22022001")
+    encoded = with_message(frame(spark, "devnet_blocks", [block]), DEVNET_BLOCK, "data")
+    assert encoded.first().data == bytes.fromhex("0a02c3a9 18ac02 2200 22022001")
 
 
 def test_numbers_and_lengths_are_encoded_at_every_varint_border(spark):
     blocks = [{"block_number": min(2**bits + step, 2**63 - 1)} for bits in range(64) for step in (-1, 0, 12345)]
     blocks += [{"block_hash": "x" * (2**bits + step)} for bits in (7, 14, 21) for step in (-1, 0)]
-    encoded = frame(spark, "devnet_blocks", blocks).select(encode_message(DEVNET_BLOCK))
-    assert [row[0] for row in encoded.collect()] == [wire.encode(DEVNET_BLOCK, block) for block in blocks]
+    encoded = with_message(frame(spark, "devnet_blocks", blocks), DEVNET_BLOCK, "data")
+    assert [row.data for row in encoded.collect()] == [wire.encode(DEVNET_BLOCK, block) for block in blocks]
 
 
 def test_decoding_gives_back_the_normalised_block(dataset):
     raw_blocks, raw_logs = read_tables(dataset.spark, str(dataset.folder), "raw_blocks", "raw_logs")
     nested = full_blocks(raw_blocks, logs_by_block(raw_logs), "fetch_id")
-    encoded = with_payload(full_blocks(raw_blocks, logs_by_block(raw_logs, encoded_logs), "fetch_id"))
+    encoded = with_payload(nested)
     decoded = encoded.select("fetch_id", decode_message("block_data", EVM_BLOCK).alias("block"))
     # The plain round trip turns the nulls of non-optional fields into the defaults that proto3 has for them.
     expected = {block["fetch_id"]: wire.decode(EVM_BLOCK, wire.encode(EVM_BLOCK, block)) for block in rows_of(nested)}
@@ -89,7 +89,8 @@ def test_decoding_gives_back_the_normalised_block(dataset):
 def test_stored_payloads_survive_decoding_and_encoding(dataset):
     published = read_table(dataset.spark, str(dataset.folder), "published_blocks")
     decoded = published.withColumn("block", decode_message("block_data", EVM_BLOCK)).where("block IS NOT NULL")
-    pairs = decoded.select("block_data", encode_message(EVM_BLOCK, "block")).collect()
+    encoded = with_message(decoded.select("block_data", "block.*"), EVM_BLOCK, "again")
+    pairs = encoded.select("block_data", "again").collect()
     assert all(again == wire.encode(EVM_BLOCK, wire.decode(EVM_BLOCK, stored)) for stored, again in pairs)
     assert sum(stored == again for stored, again in pairs) > 0.8 * len(pairs)
 
