@@ -66,8 +66,8 @@ def current_transactions(raw_blocks: DataFrame, *fields: str) -> DataFrame:
 def placed_logs(raw_logs: DataFrame, *columns: Column | str) -> DataFrame:
     """The delivered logs that name their place: a `block_hash`, lower-cased, and a readable `log_index`."""
     index = as_bigint(F.col("log_index")).alias("log_index")
-    logs = raw_logs.select("chain_id", *lowered("block_hash"), index, *columns)
-    return logs.where("block_hash IS NOT NULL AND log_index IS NOT NULL")
+    logs = raw_logs.where("block_hash IS NOT NULL").select("chain_id", *lowered("block_hash"), index, *columns)
+    return logs.where("log_index IS NOT NULL")
 
 
 def distinct_logs(raw_logs: DataFrame, *columns: Column | str) -> DataFrame:

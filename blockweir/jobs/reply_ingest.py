@@ -31,13 +31,13 @@ def ingest_replies(replies: DataFrame, table: BlockTable, report_folder: str) ->
     answered = ranges.dropna(subset=["reply_id", "logs_reply_id"]).select("reply_id", "logs_reply_id")
     blocks = reply_blocks(decoded.join(answered, "reply_id", "left_semi"), "reply_id", "job_id", "chain_id")
 
+    # Rows made from landed rounds have a fetch id as their source; those without a round came from a reply.
     in_table = table.read().where("round_no IS NULL").selectExpr("source_id AS reply_id").distinct()
     keys = blocks.select(*_ITEM, "block_number").join(in_table, "reply_id", "left_anti")
     new = numbered(keys, ["reply_id", "block_number", "item_no"], "position").drop("block_number")
     if not new.isEmpty():
-        nested = full_blocks(
-            blocks.join(new, _ITEM), _logs_by_block(decoded, answered), "position", "job_id", "reply_id"
-        )
+        logs = _logs_by_block(decoded, answered.join(new, "reply_id", "left_semi"))
+        nested = full_blocks(blocks.join(new, _ITEM), logs, "position", "job_id", "reply_id")
         table.publish(with_payload(nested).withColumnRenamed("reply_id", "source_id"))
 
     refetch = ranges.selectExpr(*_RANGE, "reply_id IS NULL AS lacks_blocks", "logs_reply_id IS NULL AS lacks_logs")

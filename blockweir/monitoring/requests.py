@@ -80,9 +80,9 @@ def outages(calls: DataFrame, min_calls: int = OUTAGE_MIN_CALLS) -> DataFrame:
     The failures of a run and the success that ends it all come after the same number of successes.
     """
     once = each_call(calls, "endpoint_id", "job_id", "started_at", failed())
-    minute = div(F.unix_seconds("started_at"), 60)
+    ten_minutes = div(F.unix_seconds("started_at"), 600)
     successes = total((~F.col("failed")).cast("int"))
-    runs = over_earlier(once, ["endpoint_id"], ["started_at", "call_id"], minute, run=successes)
+    runs = over_earlier(once, ["endpoint_id"], ["started_at", "call_id"], ten_minutes, run=successes)
 
     def of_failures(column: str) -> Column:
         return F.when(F.col("failed"), F.col(column))

@@ -55,7 +55,8 @@ def over_earlier(
     """Add each of `results`, taken over the rows of the same key that come strictly earlier in `order`.
 
     Keys must not be null and `order` must be unique within a key. `stretch` must never fall as `order`
-    rises; by default it groups `STRETCH` consecutive values of the first order column.
+    rises. By default it groups `STRETCH` consecutive values of the first order column, which suits block
+    numbers and sequence ids; pass a wider one for a sparse order, so that a key has far fewer stretches than rows.
     """
     return _scan(rows, keys, order, stretch, results, F.asc)
 

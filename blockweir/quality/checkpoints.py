@@ -35,14 +35,9 @@ def membership_flags(raw_blocks: DataFrame, points: DataFrame) -> DataFrame:
     """For each fetched row, whether its job's checkpoint holds the block, and whether it holds its parent."""
     saved = parse_resume_points(points)
     # An entry answers for its own number and, as the parent, for the next, so one join serves both flags.
-    expectations = (
-        saved.selectExpr(*_BLOCK, "lower(block_hash) AS saved_hash")
-        .join(
-            saved.selectExpr("job_id", "try_add(block_number, 1) AS block_number", "lower(block_hash) AS saved_parent"),
-            _BLOCK,
-            "full",
-        )
-    )
+    own = saved.selectExpr(*_BLOCK, "lower(block_hash) AS saved_hash")
+    as_parent = own.selectExpr("job_id", "try_add(block_number, 1) AS block_number", "saved_hash AS saved_parent")
+    expectations = own.join(as_parent, _BLOCK, "full")
     return join_lookup(join_lookup(raw_blocks, expectations, _BLOCK), saved_bounds(points), "job_id").select(
         "fetch_id",
         *_BLOCK,

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,7 +40,7 @@ class Dataset:
     def sql(self, statement: str) -> list[dict]:
         with duckdb.connect() as connection:
             for name in SCHEMAS:
-                connection.register(name, pq.read_table(self.folder / f"{name}.parquet"))
+                connection.register(name, ds.dataset(self.folder / f"{name}.parquet"))
             return connection.sql(statement).to_arrow_table().to_pylist()
 
     def __getitem__(self, name: str) -> list[dict]:
