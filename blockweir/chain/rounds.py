@@ -50,6 +50,7 @@ def summarize_rounds(raw_blocks: DataFrame) -> DataFrame:
 
     A row claims its own hash for its number and its parent's hash for the number below, so the links hold if
     all claims on each number agree. That needs no sorting, and repeats collapse before the shuffle.
+    `hashes` has one entry per number, and a round asks for at most `batch_size * task_limit` numbers.
     """
     own = F.col("steps_down") == 0
     claims = raw_blocks.select(

@@ -14,6 +14,7 @@ from blockweir.chain.canonical import FINALITY_DEPTH
 from blockweir.jobs.backfill import backfill
 from blockweir.jobs.download import download_whole_ranges, working_endpoints
 from blockweir.jobs.exports import export_logs, export_transactions
+from blockweir.jobs.refresh import import_blocks
 from blockweir.jobs.reply_ingest import ingest_replies
 from blockweir.session import build_session
 from blockweir.sinks import maintenance
@@ -37,6 +38,9 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "folder for the job's tables and state"},
     "--replies": {"required": True, "help": "landing folder of replies as JSON lines"},
     "--config": {"required": True, "help": "TOML file with [[jobs]] and [[endpoints]]"},
+    "--source": {"required": True, "help": "Parquet folder of the table to take over"},
+    "--job-id": {"type": int, "required": True, "help": "the job to file the rows under"},
+    "--chain-id": {"type": int, "required": True, "help": "the chain that the rows belong to"},
     "--start": {"type": int, "help": "lowest block number to load"},
     "--stop": {"type": int, "help": "highest block number to load"},
     "--partition-size": {"type": int, "help": "block numbers per partition of a new table (default 100000)"},
@@ -141,6 +145,12 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return follower.run(args.block_time)
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over one chain's Parquet block table that has no publishing order."""
+    table = BlockTable(spark, args.table, args.partition_size)
+    import_blocks(table, spark.read.parquet(args.source), args.job_id, args.chain_id)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the block table's canonical transactions and logs as flat tables."""
     published = _existing_table(spark, args.table).read()
@@ -182,6 +192,7 @@ _COMMANDS = {
     "download": (_download, [*_NODE_OPTIONS, "--replies"]),
     "ingest-replies": (_ingest_replies, ["--replies", "--table", "--folder", "--partition-size"]),
     "follow": (_follow, [*_NODE_OPTIONS, "--folder", "--block-time", "--partition-size"]),
+    "import": (_import, ["--source", "--table", "--job-id", "--chain-id", "--partition-size"]),
     "export": (_export, ["--table", "--folder"]),
     "compact": (_compact, ["--table"]),
     "expired": (_expired, ["--table"]),

@@ -26,6 +26,9 @@ _FEATURES = """
 _CATEGORIES = ["endpoint", "method"]
 _PENALTY = 0.002
 
+# Keeps a prediction finite for a request far larger than any that was seen.
+_LONGEST_MS = 2.0**63
+
 # Weight of the made-up call that keeps a fit defined when there is nothing, or only one outcome, to learn from.
 _PRIOR_WEIGHT = 1e-3
 
@@ -34,7 +37,9 @@ def _held_out() -> Column:
     return (F.col("call_id") % 5 == 0).alias("held_out")
 
 
-def _fit(cells: DataFrame, prior_labels: list[float], estimator) -> PipelineModel:
+def _fit(
+    cells: DataFrame, prior_labels: list[float], estimator: LinearRegression | LogisticRegression
+) -> PipelineModel:
     """Fit `estimator` to rows of the inputs, a `label` and a `weight`. Unseen inputs get the average effect."""
     prior = cells.sparkSession.range(1).select(
         F.lit(-1).alias("endpoint_id"),
@@ -67,7 +72,7 @@ def fit_duration_model(timed: DataFrame) -> PipelineModel:
 
 def predict_durations(model: PipelineModel, calls: DataFrame) -> DataFrame:
     """Add `predicted_ms` to calls or planned calls."""
-    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    predicted = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(_LONGEST_MS))
     return model.transform(calls).select(*calls.columns, predicted.alias("predicted_ms"))
 
 

@@ -5,16 +5,50 @@ from pyspark.sql import functions as F
 
 from blockweir.blocks.selection import BY_HASH, full_rows
 from blockweir.chain.reads import range_contents
+from blockweir.chain.rounds import ROUND
 from blockweir.functions.common import lowered, or_zero
 from blockweir.functions.quantities import as_epoch_seconds, utc_day
 from blockweir.operators.keyed import join_lookup
 from blockweir.operators.quantiles import exact_quantiles
+from blockweir.operators.running import numbered
 from blockweir.workspace import materialize
 
 # Upper bounds of the default Prometheus histogram buckets, in milliseconds.
 BUCKET_BOUNDS_MS = (5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, 10000)
 
 
+def derive_timings(calls: DataFrame, published: DataFrame) -> DataFrame:
+    """Rows shaped like `task_timings`, from a request log and the block table that its jobs wrote.
+
+    A download lasts from its first attempt to its last answer. The time that a publish took and the chain's head
+    are in neither table, and stay null.
+    """
+    ended = F.timestamp_millis(F.unix_millis("started_at") + F.coalesce("duration_ms", F.lit(0)))
+    downloads = calls.where("rpc_method IN ('get_blocks', 'get_logs')")
+
+    def spans(task_type: str, *keys: Column) -> DataFrame:
+        first, last = F.min("first_block"), F.max(F.col("first_block") + F.col("block_count") - 1)
+        return downloads.groupBy(*ROUND, *keys).agg(
+            F.lit(task_type).alias("task_type"),
+            first.alias("first_block"),
+            last.alias("last_block"),
+            F.max(ended).alias("finished_at"),
+            (F.unix_millis(F.max(ended)) - F.unix_millis(F.min("started_at"))).alias("duration_ms"),
+        )
+
+    publishes = published.where("round_no IS NOT NULL").groupBy(*ROUND).agg(
+        F.lit("publish").alias("task_type"),
+        F.min("block_number").alias("first_block"),
+        F.max("block_number").alias("last_block"),
+        F.timestamp_seconds(F.max("created_at")).alias("finished_at"),
+    )
+    ranges = spans("single-task", F.col("first_block").alias("range")).drop("range")
+    tasks = ranges.union(spans("group-task")).unionByName(publishes, allowMissingColumns=True)
+    return numbered(tasks, ["finished_at", *ROUND, "task_type", "first_block"], "timing_id").selectExpr(
+        "*", "int(last_block - first_block + 1) AS block_count", "bigint(NULL) AS chain_latest"
+    )
+
+
 def run_metrics(jobs: DataFrame, timings: DataFrame) -> DataFrame:
     """Each job's counters and gauges. A gauge takes its latest value, not its highest: a reorg lowers it."""
 

@@ -65,12 +65,16 @@ def tuples(result, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in result.select(*columns or ["*"]).collect()), key=_sort_key)
 
 
+def plan_of(result, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def executed_plan(result) -> str:
     """The physical plan as it was run, after adaptive changes."""
     result.collect()
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return plan_of(result, "simple")
 
 
 def assert_same_rows(actual: list, expected: list) -> None:

@@ -7,7 +7,7 @@ from blockweir.blocks.assemble import HOT_BLOCK_COPIES, encode_chosen
 from blockweir.functions.messages import EVM_BLOCK
 from blockweir.jobs.backfill import backfill
 from blockweir.jobs.exports import export_logs
-from blockweir.jobs.refresh import CanonicalTable, append_changed_blocks
+from blockweir.jobs.refresh import CanonicalTable, append_changed_blocks, import_blocks
 from blockweir.jobs.reply_ingest import ingest_replies
 from blockweir.monitoring import models
 from blockweir.plans.endpoints import admit_jobs, assign_calls
@@ -171,6 +171,17 @@ def test_every_copy_of_a_hot_block_gets_its_logs_with_or_without_a_broadcast(spa
     assert [log["block_hash"] for log in wire.decode(EVM_BLOCK, data)["logs"]] == [block_hash(5)]
 
 
+def test_an_imported_table_gets_a_publishing_order_that_links_up(spark, tmp_path):
+    # Both versions of block 2 carry the same time, and block 1 was written twice.
+    old = published(0, [1, 1, 2], forks=(2,)) + published(0, [2, 3])
+    table = BlockTable(spark, str(tmp_path))
+    rows = frame(spark, "published_blocks", old).drop("publish_seq", "job_id", "chain_id")
+    import_blocks(table, rows, job_id=7, chain_id=56)
+    hashes = [block_hash(1), block_hash(2, (2,)), block_hash(2), block_hash(3)]
+    assert tuples(table.read(), "publish_seq", "hash") == list(enumerate(hashes, 1))
+    assert tuples(table.read().select("job_id", "chain_id").distinct()) == [(7, 56)]
+
+
 def test_a_merge_leaves_unchanged_partitions_as_they_are(spark, tmp_path):
     table = CanonicalTable(spark, str(tmp_path))
     table.rebuild(frame(spark, "published_blocks", published(1, [99_999, 100_000])))

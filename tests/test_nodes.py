@@ -8,6 +8,7 @@ import pytest
 from blockweir.blocks.payloads import with_list_lengths
 from blockweir.chain.canonical import version_flags
 from blockweir.jobs.download import download_report, download_whole_ranges, working_endpoints
+from blockweir.monitoring.progress import derive_timings, run_metrics
 from blockweir.monitoring.requests import counts_by_endpoint
 from blockweir.sources.nodes import FetchSettings, call_log, exchange, request_body
 from blockweir.streaming.follower import NodeFollower
@@ -116,3 +117,5 @@ def test_the_follower_gets_through_a_stop_and_a_reorg(spark, tmp_path, monkeypat
     assert set(tuples(with_list_lengths(table), "tx_count", "log_count")) == {(1, 2)}
     counts = dict(tuples(counts_by_endpoint(second.calls.read(), urls), "rpc_method", "request_count"))
     assert counts == {"get_blocks": 6, "get_logs": 6, "get_light_blocks": 1, "get_latest": 5}
+    metrics = run_metrics(jobs, derive_timings(second.calls.read(), table))
+    assert tuples(metrics) == [(1, 0, 11, 3, 9 + 3 + 5, 9 + 5, 11, 11, None)]

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from blockweir.operators import running
+from blockweir.operators.crossings import next_reaching
 from blockweir.operators.forests import Forest
 from blockweir.operators.graphs import connected_components, page_rank
 from blockweir.operators.keyed import join_lookup, latest
@@ -95,6 +96,21 @@ def test_ranges_meet_exactly_their_points(spark, draw):
     ]
 
 
+@pytest.mark.parametrize("rising", [True, False])
+def test_the_next_row_to_reach_a_level_is_found_across_jumps(spark, draw, rising):
+    values = [draw.choice([0, 250, 2**40]) + draw.randrange(3, 20) for _ in range(150)]
+    sign = 1 if rising else -1
+    series = [{"key": 1, "at": 1000 * place, "value": value} for place, value in enumerate(values)]
+    rows = frame(spark, "key int, at bigint, value bigint", series)
+    found = next_reaching(rows, rows, ["key"], "at", "value", F.col("value") + 3 * sign, rising)
+
+    def expected(row: dict) -> int | None:
+        later = (other for other in series if other["at"] > row["at"])
+        return next((other["at"] for other in later if sign * (other["value"] - row["value"]) >= 3), None)
+
+    assert tuples(found, "at", "reached_at") == [(row["at"], expected(row)) for row in series]
+
+
 def test_quantiles_are_exact(spark, draw):
     groups = [
         [5],
