@@ -1,7 +1,7 @@
 """Connected components and PageRank over edges between bigint vertex ids."""
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blockweir.functions.common import ordered_list
 from blockweir.functions.quantities import div
 from blockweir.operators.keyed import join_lookup
-from blockweir.workspace import materialize
+from blockweir.workspace import materialize, new_folder
 
 EDGES_PER_CHUNK = 2_000_000
 EDGES_PER_SHARD = 10_000
@@ -95,15 +95,18 @@ def page_rank(
     need no total per graph, and leave out the vertices that they no longer reach. The edges are partitioned
     once, a hub's split into shards, and each step shuffles only its wave.
     """
+    spark = vertices.sparkSession
     sharded = vertices.withColumn("shards", (div("out_weight", edges_per_shard) + 1).cast("int"))
     links = materialize(_links(sharded, edges, damping)).repartition("src", "shard").persist()
-    waves = [sharded.select(*_RECEIVER, F.lit(1.0).alias("amount"))]
+    wave = sharded.select(*_RECEIVER, F.lit(1.0).alias("amount"))
+    waves, reader = new_folder(spark, "waves"), spark.read.schema(wave.schema)
     try:
-        for _ in range(steps):
-            waves.append(materialize(_send(waves[-1], links)))
+        for step in range(steps + 1):
+            wave.write.parquet(f"{waves}/step={step}")
+            wave = _send(reader.parquet(f"{waves}/step={step}"), links)
     finally:
         links.unpersist()
-    every_wave = reduce(DataFrame.union, (wave.withColumn("step", F.lit(step)) for step, wave in enumerate(waves)))
+    every_wave = reader.parquet(waves)
     score = F.sum(F.col("amount") * F.get("weights", "step")).alias("score")
     weights = materialize(_wave_weights(every_wave, steps))
     return every_wave.join(weights, "graph").groupBy("vertex").agg(score)
