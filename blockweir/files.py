@@ -12,6 +12,7 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._fs.makeQualified(self._path(root)).toString()
+        self._made: set[str] = set()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
@@ -43,6 +44,7 @@ class Files:
         finally:
             stream.close()
         self.move(pending, path)
+        self._made.add(path)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -52,5 +54,13 @@ class Files:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 
-    def remove(self, path: str) -> None:
-        self._fs.delete(self._path(path), True)
+    def note_made(self, *paths: str) -> None:
+        """Record folders that this run has just had Spark create."""
+        self._made.update(paths)
+
+    def remove_if_made(self, path: str) -> bool:
+        """Delete a file or folder, but only one that was made through this object. Tells whether it did."""
+        if path not in self._made:
+            return False
+        self._made.remove(path)
+        return self._fs.delete(self._path(path), True)

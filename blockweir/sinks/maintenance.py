@@ -94,7 +94,7 @@ def expire(
         retention = history_retention if kind == "HISTORY" else file_retention
         action = "KEPT"
         if kind != "LIVE" and now - since >= retention.total_seconds():
-            action = "REMOVED" if table.remove_if_own(path) else "DUE"
+            action = "REMOVED" if table.files.remove_if_made(path) else "DUE"
         report.append((path.removeprefix(f"{table.files.root}/"), kind, action))
     return table.spark.createDataFrame(report, "path string, kind string, action string")
 

@@ -89,7 +89,6 @@ class Table:
         self.data_folder = f"{self.files.root}/data"
         self.commit_folder = f"{self.files.root}/commits"
         self.sort_by = list(sort_by)
-        self._own_paths: set[str] = set()
         self._history: dict[int, Commit] = {}
         self._declared = _signature(StructType.fromDDL(schema)) if schema else ""
         self._head = Commit()
@@ -211,7 +210,7 @@ class Table:
         write = f"write={uuid.uuid4().hex}"
         rows.write.parquet(f"{self.data_folder}/{write}", partitionBy=partition, compression="lz4_raw")
         folders = self.folders_of(write)
-        self._own_paths.update(f"{self.data_folder}/{folder}" for folder in [write, *folders])
+        self.files.note_made(*(f"{self.data_folder}/{folder}" for folder in [write, *folders]))
         return Staged(schema, folders)
 
     def commit(
@@ -237,17 +236,8 @@ class Table:
             properties=base.properties | properties,
         )
         self.files.create_text(self.commit_path(commit.version), json.dumps(asdict(commit)))
-        self._own_paths.add(self.commit_path(commit.version))
         self._head = commit
 
-    def remove_if_own(self, path: str) -> bool:
-        """Delete a commit file or data folder, provided that this object wrote it."""
-        if path not in self._own_paths:
-            return False
-        self._own_paths.remove(path)
-        self.files.remove(path)
-        return True
-
     def _check_schema(self, schema: str) -> None:
         expected = self.head().schema or self._declared
         if expected and schema != expected:

@@ -20,6 +20,7 @@ def stream_appends(table: Table, *columns: str, commits_per_batch: int = 100) ->
 
     Spark follows the commit files rather than the data folder, so a consumer never sees the files of a failed
     write, and does not see rows again when they are compacted. It must keep up within the retention periods.
+    Tasks open the files with pyarrow, which must be able to reach the table's file system.
     """
     spark = table.spark
     schema = table.read([]).select(*columns or ["*"]).schema

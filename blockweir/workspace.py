@@ -42,7 +42,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, keep: bool =
     path = new_folder(spark, "step")
     rows.write.parquet(path)
     if not keep and (made := _TEMPORARY.get()) is not None:
-        made.append(Files(spark, path))
+        step = Files(spark, path)
+        step.note_made(step.root)
+        made.append(step)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -56,7 +58,7 @@ def temporary_steps() -> Iterator[None]:
     finally:
         _TEMPORARY.reset(outer)
         for step in made:
-            step.remove(step.root)
+            step.remove_if_made(step.root)
 
 
 def task_count(spark: SparkSession) -> int:
