@@ -1,11 +1,13 @@
 """The block table as a feed of APPLY and RETRACT events, for consumers that can undo a reorged block."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockweir.chain.reads import scan_spans
-from blockweir.functions.common import block_partition, is_true
+from blockweir.functions.common import block_partition
 from blockweir.operators.crossings import next_reaching
 from blockweir.operators.keyed import join_lookup, latest, spread
 from blockweir.operators.running import highest, over_earlier
@@ -23,24 +25,31 @@ def live_spells(published: DataFrame) -> DataFrame:
 
     A row is applied unless its hash is live at its number, and it retracts its job's blocks from that number up.
     A row that changes its number's hash is certainly applied. A repeat is applied if the copy before it was
-    retracted in between, and may then retract others in turn, so repeats are examined until none changes.
+    retracted in between, and may then retract others in turn, so a job is examined until none changes.
     """
     last_copy = highest(F.struct("publish_seq", "hash"))
     rows = over_earlier(published.select(_ROW), _BLOCK, ["publish_seq"], last=last_copy).selectExpr(
         *_ROW, "last.publish_seq AS last_seq", "last.hash IS DISTINCT FROM hash AS applied"
     )
+    number, settled = F.col("block_number"), []
     while True:
         rows = materialize(rows)
-        number = F.col("block_number")
         ended = materialize(
             next_reaching(rows, rows.where("applied"), ["job_id"], "publish_seq", "block_number", number, rising=False)
         )
         ends = ended.selectExpr("publish_seq AS last_seq", "reached_at AS last_ended")
-        revived = ~F.col("applied") & is_true(F.col("last_ended") < F.col("publish_seq"))
-        repeats = rows.where("NOT applied").join(ends, "last_seq")
-        if repeats.where(revived).isEmpty():
-            return ended.where("applied").selectExpr(*_ROW, "reached_at AS retracted_by")
-        rows = rows.where("applied").unionByName(repeats.withColumn("applied", revived).drop("last_ended"))
+        revived = rows.where("NOT applied").join(ends, "last_seq").where("last_ended < publish_seq")
+        if revived.isEmpty():
+            break
+        changed_jobs = revived.select("job_id").distinct()
+        settled.append(join_lookup(ended, changed_jobs, "job_id", "left_anti"))
+        rows = (
+            join_lookup(rows, changed_jobs, "job_id", "left_semi")
+            .join(revived.select("publish_seq", "last_ended"), "publish_seq", "left")
+            .selectExpr(*_ROW, "last_seq", "applied OR last_ended IS NOT NULL AS applied")
+        )
+    spells = reduce(DataFrame.unionByName, settled, ended).where("applied")
+    return spells.selectExpr(*_ROW, "reached_at AS retracted_by")
 
 
 class ReorgFeed:
@@ -65,11 +74,10 @@ class ReorgFeed:
     def _extend(self, rows: DataFrame, batch: Batch) -> None:
         if not self.feed.head().includes(batch):
             spells = live_spells(materialize(rows.unionByName(self._live_blocks_in_reach(rows))))
-            block = ["block_number", "job_id", "hash", block_partition()]
-            new = spells.join(rows, "publish_seq", "left_semi")
-            applies = new.select(F.col("publish_seq").alias("cause_seq"), F.lit("APPLY").alias("action"), *block)
-            retracts = spells.where("retracted_by IS NOT NULL").select("retracted_by", F.lit("RETRACT"), *block)
-            self.feed.append(applies.union(retracts), batch)
+            arrived = rows.selectExpr("publish_seq", "publish_seq AS applied_by")
+            causes = F.expr("stack(2, applied_by, 'APPLY', retracted_by, 'RETRACT') AS (cause_seq, action)")
+            events = spells.join(arrived, "publish_seq", "left").select(causes, "block_number", "job_id", "hash")
+            self.feed.append(events.where("cause_seq IS NOT NULL").select("*", block_partition()), batch)
         self._heights.merge(rows.selectExpr("job_id", "block_number AS high"), _highest, batch)
 
     def _live_blocks_in_reach(self, rows: DataFrame) -> DataFrame:
