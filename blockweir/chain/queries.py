@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockweir.blocks.selection import BY_NUMBER
 from blockweir.chain import ancestry, canonical, devnets, reads, reorgs
-from blockweir.chain.rounds import job_rounds, judge_rounds, next_steps
+from blockweir.chain.rounds import judge_rounds, next_steps, round_keys
 from blockweir.functions.common import block_partition
 from blockweir.sinks.checkpoints import checkpoints_of, parse_resume_points
 from blockweir.sinks.table import Table
@@ -15,7 +15,7 @@ from blockweir.workspace import new_folder
 def classify_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every job's download rounds from its checkpoint; give each its verdict and the step that follows."""
     jobs, points, raw_blocks = read_tables(spark, data_dir, "ingest_jobs", "resume_points", "raw_blocks")
-    judgement = judge_rounds(job_rounds(raw_blocks, jobs), checkpoints_of(parse_resume_points(points), jobs))
+    judgement = judge_rounds(round_keys(raw_blocks), jobs, checkpoints_of(parse_resume_points(points), jobs))
     return next_steps(judgement.verdicts, jobs)
 
 

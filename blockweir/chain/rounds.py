@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blockweir.blocks.selection import tx_count
+from blockweir.blocks.selection import BY_NUMBER, tx_count
 from blockweir.chain import window
-from blockweir.functions.common import block_partition, setting
+from blockweir.functions.common import block_partition, lowered, ordered_list, setting
 from blockweir.functions.quantities import div
 from blockweir.operators.keyed import join_lookup, latest
-from blockweir.operators.running import highest, over_earlier, total
+from blockweir.operators.running import Running, highest, over_earlier, total
 from blockweir.workspace import materialize
 
 SEGMENT_BLOCKS = 32_768
@@ -45,22 +45,20 @@ class Judgement(NamedTuple):
     checkpoints: DataFrame
 
 
-def summarize_rounds(raw_blocks: DataFrame) -> DataFrame:
+def round_keys(raw_blocks: DataFrame) -> DataFrame:
+    """What checking a round needs to know of each fetched row."""
+    hashes = lowered("block_hash", "parent_hash")
+    return raw_blocks.select("fetch_id", *ROUND, *BY_NUMBER, "is_light", *hashes, tx_count())
+
+
+def summarize_rounds(keys: DataFrame) -> DataFrame:
     """One row per round. It is `continuous` if no number repeats or is skipped and every parent link holds.
 
     A row claims its own hash for its number and its parent's hash for the number below, so the links hold if
     all claims on each number agree. That needs no sorting, and repeats collapse before the shuffle.
-    `hashes` has one entry per number, and a round asks for at most `batch_size * task_limit` numbers.
     """
     own = F.col("steps_down") == 0
-    claims = raw_blocks.select(
-        *ROUND,
-        "block_number",
-        "fetch_id",
-        "is_light",
-        tx_count(),
-        F.posexplode(F.array(F.lower("block_hash"), F.lower("parent_hash"))).alias("steps_down", "claim"),
-    )
+    claims = keys.select("*", F.posexplode(F.array("block_hash", "parent_hash")).alias("steps_down", "claim"))
     numbers = claims.groupBy(*ROUND, (F.col("block_number") - F.col("steps_down")).alias("block_number")).agg(
         F.count_if(own).alias("copies"),
         F.min("fetch_id").alias("first_id"),
@@ -69,32 +67,23 @@ def summarize_rounds(raw_blocks: DataFrame) -> DataFrame:
         F.max_by("claim", F.struct(own, "fetch_id")).alias("block_hash"),
         (F.min("claim") == F.max("claim")).alias("agreed"),
     )
-    fetched = F.when(F.col("copies") > 0, F.col("block_number"))
+    fetched = F.col("copies") > 0
     # In an unbroken run, only the parent of the first block is claimed without having been fetched.
-    unbroken = F.bool_and("agreed") & (F.max("copies") == 1) & (F.count_if(fetched.isNull()) == 1)
-    entry = F.when(fetched.isNotNull(), F.struct("block_number", "block_hash"))
+    unbroken = F.bool_and("agreed") & (F.max("copies") == 1) & (F.count_if(~fetched) == 1)
     return numbers.groupBy(*ROUND).agg(
         F.min("first_id").alias("first_id"),
         F.max("is_light").alias("is_light"),
         F.sum("copies").alias("block_count"),
-        F.min(fetched).alias("first_block"),
-        F.max(fetched).alias("last_block"),
-        F.min_by("block_hash", "block_number").alias("parent_hash"),
+        (F.min("block_number") + 1).alias("first_block"),
+        F.max("block_number").alias("last_block"),
         F.max_by("block_hash", "block_number").alias("last_hash"),
         F.sum("tx_count").alias("tx_count"),
-        F.sort_array(F.collect_set(F.when(fetched.isNotNull(), block_partition()))).alias("partitions"),
+        F.sort_array(F.collect_set(F.when(fetched, block_partition()))).alias("partitions"),
         unbroken.alias("continuous"),
-        F.when(unbroken, F.sort_array(F.collect_list(entry))["block_hash"]).alias("hashes"),
     )
 
 
-def job_rounds(raw_blocks: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The summarised rounds of the given jobs, each with its job's `window_size`."""
-    sizes = jobs.select("job_id", setting("reorg_threshold").alias("window_size"))
-    return join_lookup(summarize_rounds(raw_blocks), sizes, "job_id", "inner")
-
-
-def with_arrival(rounds: DataFrame, **further) -> DataFrame:
+def with_arrival(rounds: DataFrame, **further: Running) -> DataFrame:
     """Add `arrival`, which orders the rounds of all jobs by their `first_id` without reordering any job's own.
 
     `further` running results over each job's earlier rounds are added in the same pass.
@@ -104,13 +93,14 @@ def with_arrival(rounds: DataFrame, **further) -> DataFrame:
 
 
 def judge_rounds(
-    rounds: DataFrame,
+    keys: DataFrame,
+    jobs: DataFrame,
     checkpoints: DataFrame,
     rule: window.Rule = window.verify_first,
     segment_blocks: int = SEGMENT_BLOCKS,
 ) -> Judgement:
-    """Replay summarised rounds per job, starting from the jobs' checkpoints."""
-    segments = _segments(rounds, segment_blocks)
+    """Replay the rounds in `round_keys` for the given jobs, each from its checkpoint and with its `reorg_threshold`."""
+    segments = _segments(keys, jobs, segment_blocks)
     starts = checkpoints.selectExpr("job_id", "0L AS segment", "struct(* EXCEPT (job_id)) AS before")
     outcomes = _replay(segments.join(starts, _SEGMENT, "left"), rule)
     if not outcomes.where("segment > 0").isEmpty():
@@ -138,18 +128,32 @@ def next_steps(verdicts: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def _segments(rounds: DataFrame, segment_blocks: int) -> DataFrame:
-    """Each job's rounds in consecutively numbered segments of about `segment_blocks` blocks."""
-    details = ["is_light", "block_count", "continuous", "first_block", "parent_hash", "hashes"]
-    stored = materialize(rounds.select(*ROUND, "first_id", "window_size", *details))
-    return (
-        with_arrival(stored, blocks_before=total(F.least("block_count", F.lit(segment_blocks))))
-        .groupBy("job_id", div("blocks_before", segment_blocks).alias("segment"))
+def _segments(keys: DataFrame, jobs: DataFrame, segment_blocks: int) -> DataFrame:
+    """Each job's rounds as `downloads`, in consecutively numbered segments of at most `segment_blocks` blocks.
+
+    A round may be cut between segments; its last part `closes` it. Of a broken round, one row is enough.
+    """
+    sizes = jobs.select("job_id", setting("reorg_threshold").alias("window_size"))
+    summaries = summarize_rounds(keys).drop("last_hash", "tx_count", "partitions")
+    rounds = materialize(join_lookup(summaries, sizes, "job_id", "inner"))
+    placed = with_arrival(rounds, blocks_before=total(F.expr("if(continuous, block_count, 1)")))
+    place = F.expr("blocks_before + if(continuous, block_number - first_block, 0)")
+    facts = ["round_no", "arrival", "is_light", "block_count", "continuous"]
+    downloads = (
+        join_lookup(keys.drop("is_light"), placed, ROUND, "inner")
+        .where("continuous OR fetch_id = first_id")
+        .withColumn("segment", div(place, segment_blocks))
+        .repartition(*_SEGMENT)
+        .groupBy(*_SEGMENT, "window_size", *facts)
         .agg(
-            F.max("window_size").alias("window_size"),
-            F.sort_array(F.collect_list(F.struct("round_no", "arrival", *details))).alias("downloads"),
+            F.min("block_number").alias("first_block"),
+            F.min_by("parent_hash", "block_number").alias("parent_hash"),
+            ordered_list("block_hash", by=["block_number"]).alias("hashes"),
+            F.expr("bool_or(block_number = last_block OR NOT continuous)").alias("closes"),
         )
+        .withColumn("download", F.struct(*facts, "first_block", "parent_hash", "hashes", "closes"))
     )
+    return downloads.groupBy(*_SEGMENT, "window_size").agg(ordered_list("download", by=["round_no"]).alias("downloads"))
 
 
 def _verify(guesses: DataFrame, later_segments: DataFrame, rule: window.Rule) -> DataFrame:
@@ -169,7 +173,7 @@ def _verify(guesses: DataFrame, later_segments: DataFrame, rule: window.Rule) ->
     exact = join_lookup(checked, exact_until, "job_id").where("exact_until IS NULL OR segment <= exact_until")
     remainder = (
         join_lookup(later_segments, exact_until, "job_id", "inner")
-        .where((F.col("segment") > F.col("exact_until")) & (F.col("last_status") != window.TOO_DEEP))
+        .where((F.col("segment") > F.col("exact_until")) & ~F.col("last_status").eqNullSafe(window.TOO_DEEP))
         .join(handed_on(first_surprise), _SEGMENT, "left")
         .repartition("job_id")
         .sortWithinPartitions(*_SEGMENT)

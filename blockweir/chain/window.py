@@ -14,22 +14,26 @@ INTERRUPTED = "INTERRUPTED"
 TOO_DEEP = "TOO_DEEP"
 IGNORED = "IGNORED"
 
+# `open_status` is the status of a round that has been judged only in part; it is null in a saved checkpoint.
 CHECKPOINT_FIELDS = """
     blocks array<struct<block_number bigint, block_hash string>>,
-    last_round bigint, last_status string, trace_to bigint"""
+    last_round bigint, last_status string, open_status string, trace_to bigint"""
 
 VERDICT_FIELDS = """
     round_no bigint, arrival bigint, is_light boolean, block_count bigint,
     status string, head bigint, trace_to bigint"""
 
+_NO_CHECKPOINT = {"blocks": [], "last_round": None, "last_status": None, "open_status": None, "trace_to": None}
+
 # Hashes by ascending block number, from the tail to the head.
 Window = OrderedDict[int, str]
 
 # Gives a round's status and, if the round leaves the window's branch, the number at which it does.
-Rule = Callable[[Window, dict], tuple[str, int | None]]
+# A long round comes in several downloads; the status is None while those so far leave it open.
+Rule = Callable[[Window, dict], tuple[str | None, int | None]]
 
 
-def verify_first(window: Window, download: dict) -> tuple[str, int | None]:
+def verify_first(window: Window, download: dict) -> tuple[str | None, int | None]:
     """The rule for public chains: a round that contradicts the window is never published as it is.
 
     The job rewinds if the window shows where the branches part (REORG), looks further back if it does not yet
@@ -44,11 +48,9 @@ def verify_first(window: Window, download: dict) -> tuple[str, int | None]:
         return INTERRUPTED, None
     claimed = dict(enumerate([download["parent_hash"], *download["hashes"]], start=first - 1))
     in_reach = range(max(first, tail), first + len(download["hashes"]))
-    if not in_reach:
-        return TOO_DEEP, None
     unknown = next((number for number in in_reach if window.get(number) != claimed[number]), None)
     if unknown is None:
-        return OK, None
+        return (OK if in_reach else TOO_DEEP) if download["closes"] else None, None
     if window.get(unknown - 1) == claimed[unknown - 1]:
         return (OK, None) if unknown > head else (REORG, unknown)
     return (STEP_BACK, unknown) if unknown > tail + 1 else (TOO_DEEP, None)
@@ -69,7 +71,7 @@ def advance(
     Rounds that the checkpoint has already seen are passed over. When `guessing`, the true start is unknown, so
     a window that the rounds have lost touch with is given up instead of stalling or ending the job.
     """
-    state = dict(checkpoint or {"blocks": [], "last_round": None, "last_status": None, "trace_to": None})
+    state = dict(checkpoint or _NO_CHECKPOINT)
     window = OrderedDict((block["block_number"], block["block_hash"]) for block in state["blocks"])
     verdicts = []
     for download in downloads:
@@ -77,22 +79,34 @@ def advance(
             break
         if state["last_round"] is not None and download["round_no"] <= state["last_round"]:
             continue
-        status, fork = rule(window, download)
-        if guessing and _lost_touch(window, download, status):
-            window.clear()
-            status, fork = rule(window, download)
-        if status in (OK, REORG) and fork is not None:
-            while window and next(reversed(window)) >= fork:
-                window.popitem()
+        if state["open_status"] is None:
+            # Forgetting the round before lets a guess that starts inside a long round reach the true state.
+            decided, trace_to = _decide(window, download, rule, guessing)
+            state.update(last_round=None, last_status=None, open_status=decided, trace_to=trace_to)
+        status = state["open_status"]
         if status == OK and not download["is_light"]:
             _extend(window, download, size)
-        trace_to = fork - 1 if status == STEP_BACK else None
-        state.update(last_round=download["round_no"], last_status=status, trace_to=trace_to)
-        verdicts.append(download | {"status": status, "head": next(reversed(window), None), "trace_to": trace_to})
+        if download["closes"]:
+            state.update(last_round=download["round_no"], last_status=status, open_status=None)
+            head = next(reversed(window), None)
+            verdicts.append(download | {"status": status, "head": head, "trace_to": state["trace_to"]})
     state["blocks"] = [{"block_number": number, "block_hash": block_hash} for number, block_hash in window.items()]
     return state, verdicts
 
 
+def _decide(window: Window, download: dict, rule: Rule, guessing: bool) -> tuple[str | None, int | None]:
+    """Apply the rule and drop the blocks that it replaces. Returns the status and where a trace should end."""
+    status, fork = rule(window, download)
+    if guessing and _lost_touch(window, download, status):
+        window.clear()
+        status, fork = rule(window, download)
+    if status == STEP_BACK:
+        return status, fork - 1
+    while fork is not None and window and next(reversed(window)) >= fork:
+        window.popitem()
+    return status, None
+
+
 def _lost_touch(window: Window, download: dict, status: str) -> bool:
     beyond = download["continuous"] and download["first_block"] > next(reversed(window), -1) + 1
     return beyond or status == TOO_DEEP

@@ -4,7 +4,7 @@ The store keeps one row per job. Checkpoints are exchanged as resume points: one
 `hash_pair`, which is the block's hash, a colon and the hash saved one number lower, if any.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.chain.window import CHECKPOINT_FIELDS
@@ -12,13 +12,16 @@ from blockweir.functions.common import lowered, setting
 from blockweir.operators.keyed import join_lookup, spread
 from blockweir.operators.running import over_later, row_count
 from blockweir.sinks.table import Batch, Table
+from blockweir.workspace import no_rows
+
+_SCHEMA = f"job_id bigint, {CHECKPOINT_FIELDS}"
 
 
 class Checkpoints(Table):
     """The checkpoint store at `path`. It reads as empty until something is saved."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schema=f"job_id bigint, {CHECKPOINT_FIELDS}")
+        super().__init__(spark, path, schema=_SCHEMA)
 
     def save(self, checkpoints: DataFrame, batch: Batch | None = None) -> None:
         """Replace these jobs' checkpoints whole. The old ones stay readable until the new ones are complete."""
@@ -36,7 +39,7 @@ def checkpoints_of(blocks: DataFrame, jobs: DataFrame) -> DataFrame:
         .transform(spread)
         .groupBy("job_id")
         .agg(F.sort_array(F.collect_list(F.struct("block_number", "block_hash"))).alias("blocks"))
-        .selectExpr("*", "bigint(NULL) AS last_round", "string(NULL) AS last_status", "bigint(NULL) AS trace_to")
+        .unionByName(no_rows(jobs.sparkSession, _SCHEMA), allowMissingColumns=True)
     )
 
 
@@ -51,7 +54,7 @@ def parse_resume_points(points: DataFrame) -> DataFrame:
 def as_resume_points(checkpoints: DataFrame) -> DataFrame:
     """Checkpoints as resume points."""
 
-    def point(block, place):
+    def point(block: Column, place: Column) -> Column:
         below = F.get("blocks", place - 1)
         parent = F.when(below["block_number"] == block["block_number"] - 1, below["block_hash"]).otherwise("")
         pair = F.concat(block["block_hash"], F.lit(":"), parent)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from blockweir.chain.rounds import summarize_rounds
+from blockweir.chain.rounds import round_keys, summarize_rounds
 from blockweir.sinks.table import Batch
 from blockweir.sources.tables import SCHEMAS
 from blockweir.streaming.runner import run_batches
@@ -48,4 +48,4 @@ class DryRun:
 
 
 def _summaries(raw_blocks: DataFrame) -> DataFrame:
-    return summarize_rounds(raw_blocks).drop("first_id", "parent_hash", "hashes")
+    return summarize_rounds(round_keys(raw_blocks)).drop("first_id")

@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from blockweir.blocks.assemble import encode_chosen
 from blockweir.chain import window
 from blockweir.chain.canonical import FINALITY_DEPTH
-from blockweir.chain.rounds import ROUND, job_rounds
-from blockweir.functions.common import lowered
+from blockweir.chain.rounds import round_keys
 from blockweir.functions.encoding import with_message
 from blockweir.functions.messages import DEVNET_BLOCK
-from blockweir.operators.keyed import join_lookup
-from blockweir.operators.running import numbered
 
 
 class BlockFormat(Protocol):
@@ -23,11 +20,14 @@ class BlockFormat(Protocol):
 
     rule: window.Rule
 
-    def rounds(self, rows: DataFrame) -> DataFrame:
-        """The rounds in a micro-batch, as `judge_rounds` takes them."""
+    def keys(self, rows: DataFrame) -> DataFrame:
+        """A micro-batch's rows with the columns of `round_keys`."""
 
-    def encode(self, rows: DataFrame, accepted: DataFrame) -> DataFrame:
-        """The blocks of the accepted rounds, as `BlockTable.publish` takes them."""
+    def jobs_of(self, rows: DataFrame) -> DataFrame:
+        """The jobs whose rows are to be ingested, each with its `reorg_threshold`."""
+
+    def encode(self, chosen: DataFrame, rows: DataFrame) -> DataFrame:
+        """The rows that `chosen` names by `fetch_id` and gives a `position`, as `BlockTable.publish` takes them."""
 
 
 class EvmBlocks:
@@ -43,14 +43,14 @@ class EvmBlocks:
         self.jobs = jobs
         self.read_logs = read_logs
 
-    def rounds(self, rows: DataFrame) -> DataFrame:
-        return job_rounds(rows, self.jobs)
+    def keys(self, rows: DataFrame) -> DataFrame:
+        return round_keys(rows)
+
+    def jobs_of(self, rows: DataFrame) -> DataFrame:
+        return self.jobs
 
-    def encode(self, rows: DataFrame, accepted: DataFrame) -> DataFrame:
-        keys = rows.select(*ROUND, "fetch_id", "chain_id", "block_number", *lowered("block_hash"))
-        chosen = join_lookup(keys, accepted.select(*ROUND, "arrival"), ROUND, "inner")
-        ordered = numbered(chosen, ["arrival", "round_no", "block_number"], "position")
-        return encode_chosen(ordered, rows, self.read_logs(rows))
+    def encode(self, chosen: DataFrame, rows: DataFrame) -> DataFrame:
+        return encode_chosen(chosen, rows, self.read_logs(rows))
 
 
 def recent_logs(raw_logs: DataFrame, blocks: DataFrame, horizon: timedelta) -> DataFrame:
@@ -67,25 +67,18 @@ class DevnetBlocks:
     def __init__(self, window_size: int = FINALITY_DEPTH):
         self.window_size = window_size
 
-    def rounds(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            "net_id AS job_id",
-            "mined_seq AS round_no",
-            "mined_seq AS first_id",
-            "false AS is_light",
-            "1L AS block_count",
-            "true AS continuous",
-            "block_number AS first_block",
-            "parent_hash",
-            "array(block_hash) AS hashes",
-        ).withColumn("window_size", F.lit(self.window_size))
-
-    def encode(self, rows: DataFrame, accepted: DataFrame) -> DataFrame:
-        ordered = numbered(accepted.selectExpr("round_no AS mined_seq"), ["mined_seq"], "position")
-        blocks = rows.join(ordered, "mined_seq").select(
-            "position",
-            *(F.col("net_id").alias(name) for name in ("job_id", "chain_id")),
-            *(F.col("mined_seq").alias(name) for name in ("source_id", "round_no")),
-            *(field.name for field in DEVNET_BLOCK),
-        )
-        return with_message(blocks, DEVNET_BLOCK, "block_data", drop=["transactions"])
+    def keys(self, rows: DataFrame) -> DataFrame:
+        return _as_rounds(rows).selectExpr("*", "false AS is_light", "size(transactions) AS tx_count")
+
+    def jobs_of(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("net_id AS job_id").distinct().withColumn("reorg_threshold", F.lit(self.window_size))
+
+    def encode(self, chosen: DataFrame, rows: DataFrame) -> DataFrame:
+        blocks = _as_rounds(rows).join(chosen.select("fetch_id", "position"), "fetch_id")
+        encoded = with_message(blocks, DEVNET_BLOCK, "block_data", drop=["transactions"])
+        return encoded.withColumnRenamed("fetch_id", "source_id")
+
+
+def _as_rounds(mined: DataFrame) -> DataFrame:
+    ids = ["mined_seq AS fetch_id", "net_id AS job_id", "mined_seq AS round_no", "net_id AS chain_id"]
+    return mined.selectExpr(*ids, *(field.name for field in DEVNET_BLOCK))

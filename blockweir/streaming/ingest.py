@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockweir.chain import window
-from blockweir.chain.rounds import Judgement, judge_rounds
+from blockweir.chain.rounds import ROUND, Judgement, judge_rounds
+from blockweir.operators.keyed import join_lookup
+from blockweir.operators.running import numbered
 from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.checkpoints import Checkpoints, checkpoints_of, parse_resume_points
 from blockweir.sinks.table import Batch, Table
@@ -53,9 +55,13 @@ class LiveIngest:
 
     def publish(self, rows: DataFrame, batch: Batch) -> Judgement:
         """Judge a batch against the saved windows, and write its accepted blocks and its verdicts."""
-        judgement = judge_rounds(self.format.rounds(rows), self.checkpoints.read(), self.format.rule)
+        keys = self.format.keys(rows)
+        judgement = judge_rounds(keys, self.format.jobs_of(rows), self.checkpoints.read(), self.format.rule)
         if not self.table.head().includes(batch):
-            self.table.publish(self.format.encode(rows, judgement.verdicts.where(_PUBLISHED)), batch)
+            accepted = join_lookup(keys, judgement.verdicts.where(_PUBLISHED).select(*ROUND, "arrival"), ROUND, "inner")
+            order = ["arrival", "round_no", "block_number"]
+            chosen = numbered(accepted.select("fetch_id", "chain_id", "block_hash", *order), order, "position")
+            self.table.publish(self.format.encode(chosen, rows), batch)
         self.verdicts.append(judgement.verdicts.withColumn("batch_no", F.lit(batch.number).cast("bigint")), batch)
         if ended := judgement.verdicts.where(F.col("status") == window.TOO_DEEP).count():
             _LOG.warning("batch %d ended %d jobs on a reorg deeper than their threshold", batch.number, ended)

@@ -96,7 +96,7 @@ def devnet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and summarise every landed round without publishing anything."""
-    keys = [*ROUND, "fetch_id", "is_light", "block_number", "block_hash", "parent_hash"]
+    keys = [*ROUND, "fetch_id", "is_light", "chain_id", "block_number", "block_hash", "parent_hash"]
     outlines = read_table(spark, data_dir, "raw_blocks").select(*keys, transactions_with("tx_type"))
     dry_run = DryRun(spark, "memory")
     play(dry_run.start, replay_rounds(outlines))

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blockweir.chain import window
-from blockweir.chain.rounds import job_rounds, judge_rounds, next_steps
+from blockweir.chain.rounds import judge_rounds, next_steps, round_keys
 from blockweir.sinks.checkpoints import Checkpoints, as_resume_points
 from tests import brute_force
 from tests.support import assert_same_rows, block_hash, fetched, frame, job, tuples
@@ -16,6 +16,7 @@ def download(first: int, last: int, forks: tuple = (), round_no: int = 0) -> dic
         "round_no": round_no,
         "is_light": False,
         "continuous": True,
+        "closes": True,
         "first_block": first,
         "parent_hash": block_hash(first - 1, forks),
         "hashes": [block_hash(number, forks) for number in range(first, last + 1)],
@@ -85,6 +86,22 @@ def test_the_rule_agrees_with_its_plain_statement(held_numbers, first, more, for
     assert (status, fork) == (expected, unknown if expected in ("REORG", "STEP_BACK") else None)
 
 
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.sets(numbers), numbers, st.integers(0, 4), st.integers(1, 4), st.lists(numbers, max_size=1), st.booleans())
+def test_cutting_a_round_in_two_changes_nothing(held, first, more, rest, forks, is_light):
+    blocks = [{"block_number": number, "block_hash": block_hash(number)} for number in sorted(held)]
+    start = window.advance(None, [], 1, window.verify_first)[0] | {"blocks": blocks}
+    middle, last = first + more, first + more + rest
+
+    def outcome(*downloads: dict) -> tuple:
+        flagged = [part | {"is_light": is_light} for part in downloads]
+        state, (verdict,) = window.advance(start, flagged, len(held) + 1, window.verify_first)
+        return state, verdict["status"], verdict["head"], verdict["trace_to"]
+
+    halves = download(first, middle, forks) | {"closes": False}, download(middle + 1, last, forks)
+    assert outcome(*halves) == outcome(download(first, last, forks))
+
+
 def long_run(job_id: int, trouble: str | None) -> list[dict]:
     """Rounds with frequent reorgs. Midway, a troubled job skips numbers for a while or for good, or falls deep."""
     draw, rows, head, forks = random.Random(job_id), [], 0, ()
@@ -109,9 +126,21 @@ def test_judging_in_segments_equals_judging_in_one_go(spark, tmp_path, segment_b
     job_rows = [job(job_id, reorg_threshold=6 if job_id else 90) for job_id in range(len(troubles))]
     blocks = [row for job_id, trouble in enumerate(troubles) for row in long_run(job_id, trouble)]
     jobs = frame(spark, "ingest_jobs", job_rows)
-    rounds = job_rounds(frame(spark, "raw_blocks", blocks), jobs)
-    judgement = judge_rounds(rounds, Checkpoints(spark, str(tmp_path)).read(), segment_blocks=segment_blocks)
+    keys = round_keys(frame(spark, "raw_blocks", blocks))
+    judgement = judge_rounds(keys, jobs, Checkpoints(spark, str(tmp_path)).read(), segment_blocks=segment_blocks)
     verdicts, _, points = brute_force.replay(job_rows, [], blocks)
     assert {verdict[2] for verdict in verdicts} == {"OK", "REORG", "STEP_BACK", "INTERRUPTED", "TOO_DEEP"}
     assert_same_rows(tuples(next_steps(judgement.verdicts, jobs)), verdicts)
     assert_same_rows(tuples(as_resume_points(judgement.checkpoints)), points)
+
+
+def test_rounds_far_longer_than_a_segment_are_judged_whole(spark, tmp_path):
+    job_rows = [job(1, reorg_threshold=3), job(2, reorg_threshold=70)]
+    downloads = [(range(100), ()), (range(50, 200), ()), (range(150, 260), (199,)), (range(199, 260), (199,))]
+    blocks = [row for job_id in (1, 2) for at, spec in enumerate(downloads) for row in fetched(at, *spec, job_id)]
+    jobs, keys = frame(spark, "ingest_jobs", job_rows), round_keys(frame(spark, "raw_blocks", blocks))
+    judgement = judge_rounds(keys, jobs, Checkpoints(spark, str(tmp_path)).read(), segment_blocks=16)
+    verdicts, _, points = brute_force.replay(job_rows, [], blocks)
+    assert [verdict[2] for verdict in verdicts] == ["OK", "OK", "REORG", "OK"] * 2
+    assert_same_rows(tuples(next_steps(judgement.verdicts, jobs)), verdicts)
+    assert_same_rows(tuples(as_resume_points(judgement.checkpoints)), points)
