@@ -3,19 +3,19 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = ("analytics", "blocks", "chain", "jobs", "monitoring", "plans", "quality", "sinks", "streaming")
+
 
 def named_queries() -> dict[str, Query]:
     """Every public function of `(spark, data_dir)` in the packages' `queries` modules."""
-    packages = sorted(file.parent.name for file in Path(__file__).parent.glob("*/queries.py"))
     return {
         name: function
-        for package in packages
+        for package in PACKAGES
         for name, function in inspect.getmembers(import_module(f"blockweir.{package}.queries"), inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }

@@ -25,10 +25,10 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     A pass shuffles the edges by vertex and contracts each chunk of them to one leader per connected piece.
     A vertex seen in several chunks links their leaders, and these links are the next, smaller graph.
     Leaders are drawn at random, so the expected number of passes is logarithmic for any shape of graph.
-    A hub's edges are split over chunks like any others.
+    A hub's edges are split over chunks like any others. A graph that fits a quarter of a chunk is finished at once.
     """
     passes = []
-    while not passes or not edges.isEmpty():
+    while 4 * edges.count() > edges_per_chunk:
         both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
         contract = partial(_contract_chunks, limit=edges_per_chunk, seed=len(passes))
         leaders = materialize(
@@ -42,7 +42,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         passes.append(leaders.select("vertex", "label"))
         edges = leaders.selectExpr("label AS src", "explode(leader_per_chunk) AS dst").where("src <> dst").distinct()
 
-    labels = passes.pop()
+    finish = partial(_contract_chunks, limit=edges_per_chunk, seed=len(passes))
+    rest = edges.select("src", "dst").repartition(1).mapInArrow(finish, "vertex bigint, leader bigint")
+    labels = materialize(rest.withColumnRenamed("leader", "label"))
     for earlier in reversed(passes):
         later = labels.selectExpr("vertex AS label", "label AS final")
         labels = join_lookup(earlier, later, "label").select("vertex", F.coalesce("final", "label").alias("label"))
