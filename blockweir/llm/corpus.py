@@ -15,6 +15,9 @@ SCHEMAS = {
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Up to this many ids, at 8 bytes each, are broadcast to pick documents where they lie.
+BROADCAST_ID_LIMIT = 2_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named corpus table of a folder."""
@@ -41,6 +44,15 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return first_rows(named, ["doc_id"], [F.desc("text"), F.xxhash64(F.to_json(F.struct("*")))])
 
 
+def picked(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose `doc_id` is among `ids`, or with "left_anti" the others.
+
+    The ids are counted first. While they are few, no text is shuffled; beyond that, texts are shuffled once by id.
+    """
+    ids = store(ids.select("doc_id").distinct())
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ID_LIMIT else ids, "doc_id", how)
+
+
 def first_rows(rows: DataFrame, keys: list[Column | str], order: list[Column | str]) -> DataFrame:
     """Per key, the row that comes first in `order`. A hot key sends one row per input task."""
     place = unused_name(rows, "place")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import one_row_per_id, store, unused_name
+from blockweir.llm.corpus import one_row_per_id, picked, store, unused_name
 from blockweir.llm.key_matching import KeyMatcher, distinct_rows, match_keys, records
 from blockweir.llm.words import RollingHash, Words, distinct, mix, ranges, slices_by_weight
 
@@ -46,7 +46,7 @@ def deduplicate_lines(
     texts = named.select("doc_id", "text")
     suspects = store(match_keys(texts, likeness, likeness.expected_keys(texts)))
 
-    holders = texts.join(suspects.select(F.col("earlier_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    holders = picked(texts, suspects.selectExpr("earlier_id AS doc_id"))
     earlier = holders.select(F.col("doc_id").alias("earlier_id"), F.posexplode(F.split("text", "\n")))
     evidence = unused_name(docs, "evidence")
     witnesses = store(
