@@ -5,6 +5,7 @@ Everything here runs in the JVM.
 """
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +14,6 @@ from pyspark.sql import functions as F
 _QUANTITY = r"\A0[xX]\p{XDigit}{1,64}+\z"
 _QUANTITY_OF_64_BITS = r"\A0[xX](?=.)0{0,48}+\p{XDigit}{0,16}+\z"
 
-# Apache Commons Lang ships with Spark; this method reads hex text of any width.
-_WIDE_HEX_READER = ("org.apache.commons.lang3.math.NumberUtils", "createBigInteger")
-
 # Four limbs of 24 digits hold the 78 digits of a 256-bit value, and leave room to sum 10^14 of them.
 _LIMBS = 4
 _LIMB_DIGITS = 24
@@ -45,11 +43,33 @@ def as_int(text: Column) -> Column:
 
 
 def as_decimal_text(text: Column) -> Column:
-    """The quantity as exact decimal text without leading zeros.
+    """The quantity as exact decimal text without leading zeros."""
+    wide = F.call_function("transform", F.array(text), F.expr(_wide_conversion()))[0]
+    return F.coalesce(_narrow_decimal_text(text), F.when(is_quantity(text), wide))
+
+
+@cache
+def _wide_conversion() -> str:
+    """A SQL lambda from a quantity to its decimal text.
 
-    Spark takes reflective calls for non-deterministic, so select this as a column before aggregating it.
+    The quantity is cut into ten limbs of seven hex digits. Each group of nine decimal digits is then a fixed weighted
+    sum of the limbs plus the carry from the group below, which stays within a bigint.
     """
-    return F.when(is_quantity(text), F.java_method(*map(F.lit, _WIDE_HEX_READER), text))
+
+    def let(name: str, value: str, body: str) -> str:
+        return f"aggregate(array(), {value}, (same, none) -> same, {name} -> {body})"
+
+    def group_sum(place: int) -> str:
+        weights = (16 ** (7 * limb) // 10 ** (9 * place) % 10**9 for limb in range(10))
+        products = [f"limbs[{limb}] * {weight}L" for limb, weight in enumerate(weights) if weight]
+        return " + ".join(products + [f"sum{place - 1} div {10**9}L"] * (place > 0))
+
+    groups = (f"lpad(string(sum{place} % {10**9}L), 9, '0')" for place in reversed(range(9)))
+    body = f"trim(LEADING '0' FROM concat({', '.join(groups)}))"
+    for place in reversed(range(9)):
+        body = let(f"sum{place}", group_sum(place), body)
+    limbs = ", ".join(f"bigint(conv(substr(digits, {64 - 7 * limb}, 7), 16, 10))" for limb in range(10))
+    return "quantity -> " + let("digits", "lpad(substr(quantity, 3), 70, '0')", let("limbs", f"array({limbs})", body))
 
 
 def as_double(text: Column) -> Column:
