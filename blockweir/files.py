@@ -1,10 +1,17 @@
 """The few file operations that jobs need, on whatever file system the session is configured for."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form that Spark's readers take for just that file."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
 class Files:
     """Hadoop's view of the file system that holds `root`."""
 
@@ -24,9 +31,12 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def modified_at(self, path: str) -> float:
-        """Epoch seconds of the last change."""
-        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+    def any_match(self, pattern: str) -> bool:
+        """Whether some path fits a glob pattern."""
+        return len(self._fs.globStatus(self._path(pattern)) or ()) > 0
+
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -58,6 +68,10 @@ class Files:
         """Record folders that this run has just had Spark create."""
         self._made.update(paths)
 
+    def made(self) -> list[str]:
+        """The paths that were made through this object and still exist."""
+        return sorted(self._made)
+
     def remove_if_made(self, path: str) -> bool:
         """Delete a file or folder, but only one that was made through this object. Tells whether it did."""
         if path not in self._made:

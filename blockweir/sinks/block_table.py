@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blockweir.functions.common import PARTITION_SIZE, block_partition
 from blockweir.sinks.table import Batch, Commit, Table
 from blockweir.sources.tables import SCHEMAS
-from blockweir.workspace import no_rows
+from blockweir.workspace import no_rows, watching
 
 # Where known, `source_id` and `round_no` tell which landed row or reply a version was made from.
 BLOCK_TABLE_SCHEMA = f"{SCHEMAS['published_blocks']}, source_id bigint, round_no bigint"
@@ -30,6 +30,12 @@ class BlockTable(Table):
         """The highest `publish_seq` so far; 0 in an empty table."""
         return _last_seq(self.head())
 
+    def read_around(self, blocks: DataFrame) -> DataFrame:
+        """The rows of the partitions in which the `block_number` of any of `blocks` falls."""
+        if not self.folders():
+            return self.read()
+        return self.read(self.partitions_of(blocks.select(block_partition(self.partition_size))))
+
     def publish(self, blocks: DataFrame, batch: Batch | None = None) -> None:
         """Append encoded blocks in one commit, ranking above all earlier rows in the order of their `position`.
 
@@ -55,8 +61,10 @@ class BlockTable(Table):
 
     def _add(self, base: Commit, rows: DataFrame, batch: Batch | None) -> None:
         unknown = {name: F.lit(None) for name in ("source_id", "round_no") if name not in rows.columns}
-        staged = self.stage(no_rows(self.spark, BLOCK_TABLE_SCHEMA).unionByName(rows.withColumns(unknown)))
-        last_seq = max(_last_seq(base), self.scan(staged).agg(F.max("publish_seq")).first()[0] or 0)
+        laid_out = no_rows(self.spark, BLOCK_TABLE_SCHEMA).unionByName(rows.withColumns(unknown))
+        watched, highest_seq = watching(laid_out.hint("rebalance", self.partition_by), F.max("publish_seq"))
+        staged = self.stage(watched, rebalance=False)
+        last_seq = max(_last_seq(base), *highest_seq()) if staged.folders else _last_seq(base)
         self.commit(base, "append", staged, batch=batch, last_seq=last_seq, partition_size=self.partition_size)
 
 

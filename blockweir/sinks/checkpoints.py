@@ -9,23 +9,34 @@ from pyspark.sql import functions as F
 
 from blockweir.chain.window import CHECKPOINT_FIELDS
 from blockweir.functions.common import lowered, setting
+from blockweir.functions.quantities import div
 from blockweir.operators.keyed import join_lookup, spread
 from blockweir.operators.running import over_later, row_count
 from blockweir.sinks.table import Batch, Table
-from blockweir.workspace import no_rows
+from blockweir.workspace import materialize, no_rows
 
 _SCHEMA = f"job_id bigint, {CHECKPOINT_FIELDS}"
+_NEIGHBOURS_PER_BUCKET = 256
+_BUCKETS = 256
 
 
 class Checkpoints(Table):
-    """The checkpoint store at `path`. It reads as empty until something is saved."""
+    """The checkpoint store at `path`. It reads as empty until something is saved.
+
+    Jobs with neighbouring ids share a `job_bucket`, and a save rewrites only the buckets of its own jobs.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schema=_SCHEMA)
+        super().__init__(spark, path, "job_bucket", schema=f"{_SCHEMA}, job_bucket bigint")
+
+    def saved(self) -> DataFrame:
+        """Every job's checkpoint."""
+        return self.read().drop("job_bucket")
 
     def save(self, checkpoints: DataFrame, batch: Batch | None = None) -> None:
         """Replace these jobs' checkpoints whole. The old ones stay readable until the new ones are complete."""
-        self.upsert(checkpoints, ["job_id"], batch)
+        bucket = F.pmod(div("job_id", _NEIGHBOURS_PER_BUCKET), F.lit(_BUCKETS))
+        self.upsert(checkpoints.withColumn("job_bucket", bucket), ["job_id"], batch)
 
 
 def checkpoints_of(blocks: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -43,6 +54,21 @@ def checkpoints_of(blocks: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def checkpoint_heads(checkpoints: DataFrame) -> DataFrame:
+    """The `block_number` and `block_hash` of the highest block of each job that has one."""
+    heads = checkpoints.where("size(blocks) > 0").select("job_id", F.element_at("blocks", -1).alias("head"))
+    return heads.select("job_id", "head.*")
+
+
+def extended_checkpoints(checkpoints: DataFrame, blocks: DataFrame, jobs: DataFrame) -> DataFrame:
+    """For the jobs that have `blocks` above their checkpoint, the checkpoints with these blocks added."""
+    heads = checkpoint_heads(checkpoints).selectExpr("job_id", "block_number AS saved_head")
+    above = join_lookup(blocks, heads, "job_id").where("saved_head IS NULL OR block_number > saved_head")
+    moved = checkpoints.join(above.select("job_id").distinct(), "job_id", "left_semi")
+    held = moved.select("job_id", F.inline("blocks"))
+    return materialize(checkpoints_of(held.unionByName(above.select(held.columns)), jobs))
+
+
 def parse_resume_points(points: DataFrame) -> DataFrame:
     """Resume points as minimal blocks. Without a colon the whole text is the hash and the parent is null."""
     pieces = F.split("hash_pair", ":")

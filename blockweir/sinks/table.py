@@ -1,7 +1,7 @@
 """Parquet tables whose changes become visible whole or not at all.
 
 Plain Parquet appends show the files of a failed attempt, and an overwrite deletes before it writes. Here Spark
-writes every change to a folder of its own, and one small commit file then names the folders that are live:
+writes every change to a folder of its own, and one small commit file then names the folders that it adds and retires:
 
     <path>/data/write=<id>/<partition column>=<value>/part-*.parquet
     <path>/commits/<version>.json
@@ -24,6 +24,9 @@ from blockweir.files import Files
 from blockweir.operators.keyed import latest
 from blockweir.workspace import no_rows
 
+# Appends list all live folders only this often; the ones between hold just their own change.
+COMMITS_PER_FULL_LIST = 50
+
 
 class Batch(NamedTuple):
     """Identifies a micro-batch, so that a table can tell when it is offered the same one again."""
@@ -34,9 +37,13 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. Folders are relative to the table's data folder."""
+    """One version of a table. Folders are relative to the table's data folder.
+
+    On disk, `folders` is filled only in the version `listed_in`, from which later versions follow by their appends.
+    """
 
     version: int = -1
+    listed_in: int = -1
     operation: str = ""
     committed_at: float = 0.0
     schema: str = ""
@@ -89,7 +96,6 @@ class Table:
         self.data_folder = f"{self.files.root}/data"
         self.commit_folder = f"{self.files.root}/commits"
         self.sort_by = list(sort_by)
-        self._history: dict[int, Commit] = {}
         self._declared = _signature(StructType.fromDDL(schema)) if schema else ""
         self._head = Commit()
         if schema:
@@ -106,15 +112,12 @@ class Table:
         return [int(name.removesuffix(".json")) for name in self.files.names(self.commit_folder)]
 
     def commit_at(self, version: int) -> Commit:
-        return Commit(**json.loads(self.files.read_text(self.commit_path(version))))
-
-    def history(self) -> list[Commit]:
-        """The commits on record, oldest first, each with what it changed but without the folders it kept."""
-        self._history = {
-            version: self._history.get(version) or replace(self.commit_at(version), folders=[])
-            for version in self.versions()
-        }
-        return list(self._history.values())
+        """A version on record, with all its live folders."""
+        commit = Commit(**{"listed_in": version} | json.loads(self.files.read_text(self.commit_path(version))))
+        if commit.listed_in == version:
+            return commit
+        before = self._head if self._head.version == version - 1 else self.commit_at(version - 1)
+        return replace(commit, folders=sorted([*before.folders, *commit.added]))
 
     def head(self) -> Commit:
         """The newest commit; its version is -1 while the table does not exist."""
@@ -211,6 +214,8 @@ class Table:
         rows.write.parquet(f"{self.data_folder}/{write}", partitionBy=partition, compression="lz4_raw")
         folders = self.folders_of(write)
         self.files.note_made(*(f"{self.data_folder}/{folder}" for folder in [write, *folders]))
+        if not folders:
+            self.files.remove_if_made(f"{self.data_folder}/{write}")
         return Staged(schema, folders)
 
     def commit(
@@ -223,19 +228,23 @@ class Table:
         **properties: int,
     ) -> None:
         """Switch from `base` to a version with the staged folders and without the retired ones."""
+        version, folders = base.version + 1, sorted({*base.folders, *staged.folders} - {*retired})
+        lists_all = bool(retired) or not base.folders or version - base.listed_in >= COMMITS_PER_FULL_LIST
         commit = Commit(
-            version=base.version + 1,
+            version=version,
+            listed_in=version if lists_all else base.listed_in,
             operation=operation,
             committed_at=time.time(),
             schema=staged.schema,
             partition_by=self.partition_by,
-            folders=sorted({*base.folders, *staged.folders} - {*retired}),
+            folders=folders,
             added=staged.folders,
             retired=list(retired),
             batches=base.batches | (dict([batch]) if batch else {}),
             properties=base.properties | properties,
         )
-        self.files.create_text(self.commit_path(commit.version), json.dumps(asdict(commit)))
+        stored = commit if lists_all else replace(commit, folders=[])
+        self.files.create_text(self.commit_path(version), json.dumps(asdict(stored)))
         self._head = commit
 
     def _check_schema(self, schema: str) -> None:

@@ -3,11 +3,11 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from blockweir.files import Files
@@ -48,6 +48,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, keep: bool =
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """Like `materialize`, and also returns some aggregates of the rows, taken as they are written."""
+    watched, measured = watching(rows, *totals)
+    return materialize(watched), measured()
+
+
+def watching(rows: DataFrame, *totals: Column) -> tuple[DataFrame, Callable[[], list]]:
+    """The rows, and a function that gives their `totals` once they were written, without a job of its own.
+
+    A repeated task may count twice, so use it for extremes and for whether there are any such rows.
+    """
+    observation, names = Observation(), [f"total_{place}" for place in range(len(totals))]
+    watched = rows.observe(observation, *(total.alias(name) for total, name in zip(totals, names)))
+    return watched, lambda: [observation.get.get(name) for name in names]
+
+
 @contextmanager
 def temporary_steps() -> Iterator[None]:
     """Remove, on leaving, what was materialized inside. For work whose results all end up in tables."""
