@@ -2,19 +2,22 @@
 
 import time
 from datetime import timedelta
-from itertools import pairwise
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blockweir.sinks.table import Batch, Staged, Table
-from blockweir.workspace import no_rows
+from blockweir.workspace import materialize, no_rows
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 HISTORY_RETENTION = timedelta(days=7)
 FILE_RETENTION = timedelta(days=2)
 BATCHES_PER_UPKEEP = 100
 
+_COMMIT = "version bigint, listed_in bigint, committed_at double, retired array<string>"
+
 
 def keep_up(batch: Batch, *tables: Table) -> None:
     """For a stream to call after each batch: now and then, compact and expire the tables that it writes."""
@@ -25,17 +28,14 @@ def keep_up(batch: Batch, *tables: Table) -> None:
 
 
 def folder_of(file_path: Column) -> Column:
-    """The folder, as a commit names it, that a data file lies in."""
-    return F.regexp_extract(file_path, "/data/(write=.+)/[^/]+$", 1)
+    """The folder, as a commit names it, that a data file lies in. Files of an unfinished write count to the write."""
+    return F.regexp_extract(file_path, "^.*/data/(write=[^/]+(?:/[^/=]+=[^/]*)?)/", 1)
 
 
 def file_statistics(table: Table) -> DataFrame:
     """Per live `folder`, its `partition` as text and its number of `files` and `file_bytes`, from the listing."""
-    paths = [f"{table.data_folder}/{folder}" for folder in table.folders()]
-    listing = no_rows(table.spark, "path string, length bigint")
-    if paths:
-        listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     folder = folder_of(F.col("path"))
+    listing = _listing(table, table.folders())
     return listing.groupBy(folder.alias("folder"), F.regexp_extract(folder, "/[^=]+=(.*)", 1).alias("partition")).agg(
         F.count("*").alias("files"), F.sum("length").alias("file_bytes")
     )
@@ -44,7 +44,8 @@ def file_statistics(table: Table) -> DataFrame:
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition's small files into few sorted ones of about `target_bytes`.
 
-    The new files replace the old ones in one commit, and only after their rows were checked to be the same.
+    A partition that needs several is cut into ranges of the table's order, so that readers can skip files by their
+    statistics. The new files replace the old ones in one commit, after their rows were checked to be the same.
     """
     base = table.head()
     crowded = (
@@ -57,23 +58,24 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
             F.ceil(F.sum("file_bytes") / target_bytes).alias("wanted"),
         )
         .where("wanted < files")
-        .collect()
     )
-    if not crowded:
-        return
-    retired = [folder for row in crowded for folder in row.folders]
-    old = table.scan(Staged(base.schema, retired))
-    partition = F.col(table.partition_by).cast("string") if table.partition_by else F.lit("")
-    wanted = F.str_to_map(F.lit(",".join(f"{row.partition}:{row.wanted}" for row in crowded)))[partition].cast("int")
-    file_no = F.pmod(F.xxhash64(*old.columns), wanted)
-    staged = table.stage(old.repartition(sum(row.wanted for row in crowded), partition, file_no), rebalance=False)
-    if _fingerprint(table.scan(staged)) != _fingerprint(old):
-        raise RuntimeError("the compacted files differ from the old ones; the table is left as it was")
-    table.commit(base, "compact", staged, retired)
-
-
-def _fingerprint(rows: DataFrame) -> Row:
-    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    # The commit has to name the folders that it retires, so that much comes back: two rows of names.
+    groups = crowded.groupBy((F.col("wanted") > 1).alias("is_cut")).agg(
+        F.flatten(F.collect_list("folders")).alias("folders"), F.sum("wanted").alias("wanted")
+    )
+    dealt, retired = [], []
+    for is_cut, folders, wanted in groups.collect():
+        rows, partition = table.scan(Staged(base.schema, folders)), table.partition_by or F.lit(0)
+        if is_cut:
+            dealt.append(rows.repartitionByRange(wanted, partition, *table.sort_by or [F.xxhash64(*rows.columns)]))
+        else:
+            dealt.append(rows.repartition(wanted, partition))
+        retired += folders
+    if retired:
+        staged = table.stage(reduce(DataFrame.union, dealt), rebalance=False)
+        if _fingerprint(table.scan(staged)) != _fingerprint(table.scan(Staged(base.schema, retired))):
+            raise RuntimeError("the compacted files differ from the old ones; the table is left as it was")
+        table.commit(base, "compact", staged, retired)
 
 
 def expire(
@@ -85,33 +87,69 @@ def expire(
     """Apply the retention periods as of `now` (epoch seconds) and report on every commit and data folder.
 
     `path` is relative to the table; `kind` is LIVE, HISTORY (a superseded commit), REPLACED or UNCOMMITTED;
-    `action` is KEPT, REMOVED or DUE. Only what this very `table` object wrote is removed, as when a stream
-    tidies up behind itself. What other runs left is reported as DUE, so a wrong path can never cost data.
+    `action` is KEPT, REMOVED or DUE. The report is complete for any table, whoever wrote it. But only what this very
+    `table` object wrote is removed, as when a stream tidies up behind itself. What other runs left stays DUE, for
+    the storage's own tools to delete, so a wrong path can never cost data.
     """
     now = time.time() if now is None else now
-    report = []
-    for path, (kind, since) in _inventory(table).items():
-        retention = history_retention if kind == "HISTORY" else file_retention
-        action = "KEPT"
-        if kind != "LIVE" and now - since >= retention.total_seconds():
-            action = "REMOVED" if table.files.remove_if_made(path) else "DUE"
-        report.append((path.removeprefix(f"{table.files.root}/"), kind, action))
-    return table.spark.createDataFrame(report, "path string, kind string, action string")
-
-
-def _inventory(table: Table) -> dict[str, tuple[str, float | None]]:
-    """The kind of every commit file and data folder, and since when it has not been needed."""
-    history, live = table.history(), set(table.folders())
-    items = {table.commit_path(commit.version): ("LIVE", None) for commit in history[-1:]}
-    items |= {table.commit_path(old.version): ("HISTORY", new.committed_at) for old, new in pairwise(history)}
-    replaced_at = {folder: commit.committed_at for commit in history for folder in commit.retired}
-    for write in table.files.names(table.data_folder):
-        for folder in table.folders_of(write) or [write]:
-            path = f"{table.data_folder}/{folder}"
-            if folder in live:
-                items[path] = ("LIVE", None)
-            elif folder in replaced_at:
-                items[path] = ("REPLACED", replaced_at[folder])
-            else:
-                items[path] = ("UNCOMMITTED", table.files.modified_at(path))
-    return items
+    root = f"{table.files.root}/"
+    own = _names(table, "path", [path.removeprefix(root) for path in table.files.made()]).withColumn("own", F.lit(True))
+    inventory = _inventory(table, now - history_retention.total_seconds(), now - file_retention.total_seconds())
+    action = F.when(~F.col("is_due"), "KEPT").when(F.col("own"), "REMOVED").otherwise("DUE")
+    report = materialize(inventory.join(own, "path", "left").select("path", "kind", action.alias("action"), "bytes"))
+
+    for (path,) in report.where("action = 'REMOVED'").select("path").toLocalIterator():
+        table.files.remove_if_made(root + path)
+        write = root + path.rpartition("/")[0]
+        if write.startswith(f"{table.data_folder}/") and not table.files.names(write):
+            table.files.remove_if_made(write)
+    return report
+
+
+def _inventory(table: Table, history_before: float, files_before: float) -> DataFrame:
+    """Every commit and data folder with its kind and whether it `is_due`. Spark lists the files and reads the log."""
+    head, spark = table.head(), table.spark
+    commits = spark.read.schema(_COMMIT).json(table.commit_folder) if table.exists() else no_rows(spark, _COMMIT)
+    commits = materialize(commits.where(F.col("version") <= head.version))
+
+    # The version that was current at the limit stays readable, and with it the commits that it follows from.
+    full_list = F.coalesce("listed_in", "version")
+    oldest_needed = commits.where(F.col("committed_at") <= history_before).agg(F.max(full_list)).first()[0] or 0
+    log = commits.select(
+        F.format_string("commits/%020d.json", "version").alias("path"),
+        F.when(F.col("version") >= head.listed_in, "LIVE").otherwise("HISTORY").alias("kind"),
+        (F.col("version") < oldest_needed).alias("is_due"),
+    )
+
+    patterns = [pattern for pattern in ("*", "*/_temporary/*") if table.files.any_match(f"{table.data_folder}/{pattern}")]
+    stored = _listing(table, patterns).groupBy(folder_of(F.col("path")).alias("folder"))
+    retired = commits.select(F.explode("retired").alias("folder"), F.col("committed_at").alias("replaced_at"))
+    live = _names(table, "folder", head.folders).withColumn("is_live", F.lit(True))
+    folders = (
+        stored.agg(F.max("modificationTime").cast("double").alias("written_at"), F.sum("length").alias("bytes"))
+        .join(live, "folder", "left")
+        .join(retired, "folder", "left")
+        .select(
+            F.concat(F.lit("data/"), "folder").alias("path"),
+            F.expr("if(is_live, 'LIVE', if(replaced_at IS NULL, 'UNCOMMITTED', 'REPLACED')) AS kind"),
+            (F.isnull("is_live") & (F.coalesce("replaced_at", "written_at") <= files_before)).alias("is_due"),
+            "bytes",
+        )
+    )
+    return folders.unionByName(log, allowMissingColumns=True)
+
+
+def _listing(table: Table, folders: list[str]) -> DataFrame:
+    """The data files in and below some folders of the table. Their content is not read."""
+    if not folders:
+        return no_rows(table.spark, "path string, modificationTime timestamp, length bigint")
+    paths = [f"{table.data_folder}/{folder}" for folder in folders]
+    return table.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).drop("content")
+
+
+def _names(table: Table, column: str, names: list[str]) -> DataFrame:
+    return table.spark.createDataFrame(pa.table({column: pa.array(names, pa.string())}))
+
+
+def _fingerprint(rows: DataFrame) -> Row:
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.blocks.selection import job_blocks
+from blockweir.functions.common import lowered
+from blockweir.operators.keyed import join_lookup
 from blockweir.sinks.block_table import BlockTable, partition_summary
-from blockweir.sinks.checkpoints import Checkpoints, as_resume_points, checkpoints_of
+from blockweir.sinks.checkpoints import Checkpoints, as_resume_points, checkpoints_of, parse_resume_points
 from blockweir.sinks.maintenance import HISTORY_RETENTION, compact, expire, file_statistics, folder_of
+from blockweir.sinks.recovery import recover_checkpoints
+from blockweir.sinks.snapshot import export_snapshot, read_snapshot
 from blockweir.sources.tables import read_table, read_tables
 from blockweir.workspace import new_folder
 
@@ -40,16 +44,45 @@ def compact_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and compact the published blocks, then expire the table as of the end of both retention periods.
 
-    Returns what became of each commit and data folder, with the number of rows still read from it.
+    Returns the stored report: what became of each commit and data folder, with the number of rows still read from it.
     """
-    table = _table_of_appends(spark, data_dir)
+    table, stored = _table_of_appends(spark, data_dir), Table(spark, new_folder(spark, "expiry-report"))
     compact(table)
-    report = expire(table, now=time.time() + HISTORY_RETENTION.total_seconds())
+    stored.replace(expire(table, now=time.time() + HISTORY_RETENTION.total_seconds()))
+    report = stored.read()
     read_from = table.read().select(F.concat(F.lit("data/"), folder_of(F.input_file_name())).alias("path"))
     live = read_from.groupBy("path").agg(F.count("*").alias("live_rows"))
     return report.join(live, "path", "left").fillna(0, "live_rows")
 
 
+def snapshot_block_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a compacted block table as plain Parquet, and return what a reader of that folder sees."""
+    table, folder = _table_of_appends(spark, data_dir), new_folder(spark, "snapshot")
+    compact(table)
+    export_snapshot(table, folder)
+    return read_snapshot(spark, folder).selectExpr(
+        *table.read().drop("block_data", "source_id", "round_no").columns,
+        "bigint(octet_length(block_data)) AS payload_bytes",
+        "sha2(block_data, 256) AS payload_sha256",
+    )
+
+
+def recover_job_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every job's checkpoint from the block table; return it as resume points, marking the changed ones."""
+    jobs, published, raw_blocks, points = read_tables(
+        spark, data_dir, "ingest_jobs", "published_blocks", "raw_blocks", "resume_points"
+    )
+    store = Checkpoints(spark, new_folder(spark, "checkpoints"))
+    store.save(checkpoints_of(parse_resume_points(points), jobs))
+    resumes = recover_checkpoints(store, jobs, published, raw_blocks)
+    before = points.select("job_id", "block_number", *lowered("hash_pair")).distinct()
+    return (
+        join_lookup(as_resume_points(store.read()), resumes.select("job_id", "fork_block"), "job_id")
+        .join(before.withColumn("changed", F.lit(False)), before.columns, "left")
+        .fillna(True, "changed")
+    )
+
+
 def _table_of_appends(spark: SparkSession, data_dir: str) -> BlockTable:
     """All published blocks in a new table, appended in three parts in publishing order."""
     published = read_table(spark, data_dir, "published_blocks")

@@ -1,18 +1,22 @@
+import json
 import time
 from datetime import timedelta
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from blockweir.chain.reads import read_blocks
+from blockweir.chain.hash_index import HashIndex
 from blockweir.files import Files
 from blockweir.sinks import maintenance
 from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.checkpoints import Checkpoints, as_resume_points, checkpoints_of
-from blockweir.sinks.table import Batch, Table
-from blockweir.sources.appends import stream_appends
+from blockweir.sinks.recovery import recover_checkpoints
+from blockweir.sinks.snapshot import export_snapshot
+from blockweir.sinks.table import COMMITS_PER_FULL_LIST, Batch, Staged, Table
+from blockweir.sources import appends
 from blockweir.streaming.runner import run_batches
 from blockweir.workspace import materialize, shared_folder, temporary_steps
 from tests.support import Stop, block_hash, fetched, frame, job, published, stop_once, tuples
@@ -110,12 +114,79 @@ def test_expiry_waits_for_each_retention_and_removes_only_its_own_files(spark, t
     assert expired(stranger, 8) == {("HISTORY", "DUE"): 3, ("REPLACED", "DUE"): 2, ("UNCOMMITTED", "DUE"): 1}
     assert expired(table, 1.9) == {}
     assert expired(table, 2.1) == {("REPLACED", "REMOVED"): 2, ("UNCOMMITTED", "REMOVED"): 1}
-    # By now the three writes that lost their only partition are empty folders, which go as well.
-    assert expired(table, 7.1) == {("HISTORY", "REMOVED"): 3, ("UNCOMMITTED", "REMOVED"): 3}
+    assert expired(table, 7.1) == {("HISTORY", "REMOVED"): 3}
     assert len(list((tmp_path / "blocks" / "data").glob("write=*"))) == 2
     reopened = BlockTable(spark, table.files.root)
     assert tuples(reopened.read()) == rows and reopened.last_seq() == 5
 
+    # What a writer that died mid-task leaves behind, made up for the test.
+    attempt = tmp_path / "blocks/data/write=lost/_temporary/0/task_1/block_partition=0"
+    attempt.mkdir(parents=True)
+    (attempt / "part-0.parquet").write_text("cut off")
+    assert (expired(reopened, 1), expired(reopened, 3)) == ({}, {("UNCOMMITTED", "DUE"): 1})
+
+
+def test_appends_do_not_repeat_the_list_of_folders_and_expiry_keeps_what_they_need(spark, tmp_path):
+    table, commits = Table(spark, str(tmp_path)), COMMITS_PER_FULL_LIST + 3
+    for version in range(commits):
+        table.commit(table.head(), "append", Staged("id bigint", [f"write={version:03d}"]))
+    stored = [json.loads(file.read_text()) for file in sorted((tmp_path / "commits").glob("*.json"))]
+    assert [commit["version"] for commit in stored if commit["folders"]] == [0, COMMITS_PER_FULL_LIST]
+    maintenance.expire(table, time.time() + 8 * DAY)
+    assert len(table.versions()) == 3 and len(Table(spark, str(tmp_path)).folders()) == commits
+
+
+def test_compacted_files_cover_separate_block_ranges(spark, tmp_path):
+    table = BlockTable(spark, str(tmp_path))
+    for offset in range(8):
+        table.append(frame(spark, "published_blocks", published(1000 * offset, range(offset, 4000, 8))))
+    (total,) = maintenance.file_statistics(table).agg(F.sum("file_bytes")).first()
+    maintenance.compact(table, target_bytes=total // 3 + 1)
+    numbers = (pq.ParquetFile(path.removeprefix("file:")).read()["block_number"] for path in table.read().inputFiles())
+    spans = sorted((column[0].as_py(), column[-1].as_py()) for column in numbers)
+    assert len(spans) == 3 and all(low[1] < high[0] for low, high in pairwise(spans))
+
+
+def test_a_snapshot_holds_each_committed_row_once_wherever_an_export_stops(spark, tmp_path, table, monkeypatch):
+    folder = tmp_path / "plain"
+
+    def exported() -> list[int]:
+        return sorted(pq.read_table(folder)["publish_seq"].to_pylist())
+
+    table.stage(table.read())
+    for _ in range(2):
+        export_snapshot(table, str(folder))
+        maintenance.compact(table)
+    assert exported() == [1, 2, 3, 4, 5]
+
+    table.append(frame(spark, "published_blocks", published(6, [7, 200_000])))
+    move, moved = Files.move, []
+
+    def move_only_one(files, source, target):
+        if moved:
+            raise Stop
+        moved.append(move(files, source, target))
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Files, "move", move_only_one)
+        export_snapshot(table, str(folder))
+    assert exported() == [1, 2, 3, 4, 5, 6]
+    export_snapshot(table, str(folder))
+    assert exported() == [1, 2, 3, 4, 5, 6, 7]
+    with pytest.raises(RuntimeError, match="differ"):
+        export_snapshot(BlockTable(spark, str(tmp_path / "other")), str(folder))
+    assert exported() == [1, 2, 3, 4, 5, 6, 7] and not list(tmp_path.glob("plain.*"))
+
+
+def test_recovery_restarts_an_ended_job_below_the_fork(spark, tmp_path):
+    store, jobs = Checkpoints(spark, str(tmp_path)), frame(spark, "ingest_jobs", [job(1, reorg_threshold=2), job(2, start_block=40)])
+    blocks = frame(spark, "raw_blocks", fetched(0, [8, 9]) + fetched(0, [50], job_id=2))
+    store.save(checkpoints_of(blocks, jobs).withColumns({"last_status": F.lit("TOO_DEEP"), "last_round": F.lit(6).cast("long")}))
+    rows = frame(spark, "published_blocks", published(1, range(10)))
+    resumes = recover_checkpoints(store, jobs, rows, frame(spark, "raw_blocks", fetched(7, [3, 4], (4,), is_light=True)))
+    assert tuples(resumes) == [(1, 4, 4), (2, None, 40)]
+    assert tuples(store.read(), "job_id", "blocks.block_number", "last_round", "last_status") == [(1, [2, 3], 6, None), (2, [], 6, None)]
+
 
 def test_a_stream_compacts_its_tables_now_and_then(spark, tmp_path):
     table = Table(spark, str(tmp_path))
@@ -127,26 +198,29 @@ def test_a_stream_compacts_its_tables_now_and_then(spark, tmp_path):
     assert table.head().includes(Batch("stream", number))
 
 
-def test_the_stream_of_appends_skips_failed_writes_and_compactions(spark, tmp_path, table):
+def test_the_stream_of_appends_skips_failed_writes_and_compactions(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr(appends, "COMMITS_PER_BATCH", 2)
     copy = Table(spark, str(tmp_path / "copy"))
     table.stage(table.read())
     maintenance.compact(table)
     for more in ([], published(6, [7])):
         table.append(frame(spark, "published_blocks", more))
-        run_batches(
-            stream_appends(table, commits_per_batch=2), copy.append, str(tmp_path / "progress")
-        ).awaitTermination()
+        run_batches(table, copy.append, str(tmp_path / "progress")).awaitTermination()
         assert tuples(copy.read()) == tuples(table.read())
 
 
-def test_a_read_opens_only_the_partitions_of_its_numbers(spark, table):
-    requests = frame(
-        spark, "read_requests", [{"request_id": 1, "chain_id": 1, "kind": "range", "from_block": 6, "to_block": 99}]
-    )
-    heads = frame(spark, "chain_id bigint, head_block bigint", [{"chain_id": 1, "head_block": 100_000}])
-    answers = read_blocks(requests, table, heads, "hash")
-    assert tuples(answers) == [(1, 6, "OK", block_hash(6, (6,)))]
-    assert not any("block_partition=1" in file for file in answers.inputFiles())
+def test_the_hash_index_takes_only_new_rows_and_a_read_opens_only_its_partitions(spark, tmp_path, table, monkeypatch):
+    HashIndex(spark, str(tmp_path)).catch_up(table.read().where("publish_seq < 3"))
+    index = HashIndex(spark, str(tmp_path))
+    for _ in range(2):
+        index.catch_up(table.read())
+    assert (index.entries.read().count(), index.entries.versions(), tuples(index.heads.read())) == (5, [0, 1], [(1, 100_000)])
+
+    opened, scan = [], index.entries.scan
+    monkeypatch.setattr(index.entries, "scan", lambda staged: opened.extend(staged.folders) or scan(staged))
+    request = {"request_id": 1, "chain_id": 1, "kind": "range", "from_block": 6, "to_block": 99}
+    assert tuples(index.serve(frame(spark, "read_requests", [request]))) == [(1, 6, "OK", block_hash(6, (6,)))]
+    assert opened and all(folder.endswith("block_partition=0") for folder in opened)
 
 
 def test_a_checkpoint_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypatch):
