@@ -6,13 +6,16 @@ where it started, so a long job is cut into segments that are judged side by sid
 1. Every segment but the job's first is replayed from nothing, which gives a guess of how it ends.
 2. Each is replayed again from the end of the one before. As far as it then ends as guessed, the next
    segment's start was right and its verdicts are exact.
-3. Only behind a wrong guess, as when a job stalled for good, are segments streamed through one after another.
+3. A guess goes wrong where a job stalls for most of a segment, keeping a window that its rounds no longer touch. Behind
+   that point both steps are repeated with the stalled window as the guess, and behind the end of the stall afresh.
 
-The result always equals that of a plain replay. Jobs of one segment need the first step only.
+The result always equals that of a plain replay, and no task ever holds more than a segment. Jobs of one segment need
+the first step only.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import cycle
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,10 +30,13 @@ from blockweir.functions.common import block_partition, lowered, ordered_list, s
 from blockweir.functions.quantities import div
 from blockweir.operators.keyed import join_lookup, latest
 from blockweir.operators.running import Running, highest, over_earlier, total
-from blockweir.workspace import materialize
+from blockweir.workspace import materialize, materialize_measuring
 
 SEGMENT_BLOCKS = 32_768
 
+# A segment is at least this many windows long, or a guess could not fill its window.
+_WINDOWS_PER_SEGMENT = 3
+
 ROUND = ["job_id", "round_no"]
 _SEGMENT = ["job_id", "segment"]
 _OUTCOME = f"""
@@ -101,14 +107,15 @@ def judge_rounds(
 ) -> Judgement:
     """Replay the rounds in `round_keys` for the given jobs, each from its checkpoint and with its `reorg_threshold`."""
     segments = _segments(keys, jobs, segment_blocks)
-    starts = checkpoints.selectExpr("job_id", "0L AS segment", "struct(* EXCEPT (job_id)) AS before")
-    outcomes = _replay(segments.join(starts, _SEGMENT, "left"), rule)
-    if not outcomes.where("segment > 0").isEmpty():
-        outcomes = _verify(outcomes, materialize(segments.where("segment > 0")), rule)
-    return Judgement(
-        outcomes.select("job_id", F.inline("verdicts")),
-        latest(outcomes.select(*_SEGMENT, "after"), ["job_id"], "segment").select("job_id", "after.*"),
-    )
+    state = StructType.fromDDL(window.CHECKPOINT_FIELDS).names
+    starts = checkpoints.select("job_id", F.lit(0).cast("bigint").alias("segment"), F.struct(state).alias("before"))
+    outcomes, last_segment = _replay(segments.join(starts, _SEGMENT, "left"), rule)
+    if last_segment:
+        outcomes = _verified(outcomes, materialize(segments.where("segment > 0")), rule)
+        ends = latest(outcomes.select(*_SEGMENT, "after"), ["job_id"], "segment")
+    else:
+        ends = outcomes
+    return Judgement(outcomes.select("job_id", F.inline("verdicts")), ends.select("job_id", "after.*"))
 
 
 def trace_from() -> Column:
@@ -129,7 +136,7 @@ def next_steps(verdicts: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def _segments(keys: DataFrame, jobs: DataFrame, segment_blocks: int) -> DataFrame:
-    """Each job's rounds as `downloads`, in consecutively numbered segments of at most `segment_blocks` blocks.
+    """Each job's rounds as `downloads`, in consecutively numbered segments of `segment_blocks` blocks or a few windows.
 
     A round may be cut between segments; its last part `closes` it. Of a broken round, one row is enough.
     """
@@ -138,11 +145,11 @@ def _segments(keys: DataFrame, jobs: DataFrame, segment_blocks: int) -> DataFram
     rounds = materialize(join_lookup(summaries, sizes, "job_id", "inner"))
     placed = with_arrival(rounds, blocks_before=total(F.expr("if(continuous, block_count, 1)")))
     place = F.expr("blocks_before + if(continuous, block_number - first_block, 0)")
-    facts = ["round_no", "arrival", "is_light", "block_count", "continuous"]
+    facts = ["round_no", "arrival", "is_light", "block_count", "last_block", "continuous"]
     downloads = (
         join_lookup(keys.drop("is_light"), placed, ROUND, "inner")
         .where("continuous OR fetch_id = first_id")
-        .withColumn("segment", div(place, segment_blocks))
+        .withColumn("segment", div(place, F.greatest(F.lit(segment_blocks), _WINDOWS_PER_SEGMENT * F.col("window_size"))))
         .repartition(*_SEGMENT)
         .groupBy(*_SEGMENT, "window_size", *facts)
         .agg(
@@ -156,51 +163,56 @@ def _segments(keys: DataFrame, jobs: DataFrame, segment_blocks: int) -> DataFram
     return downloads.groupBy(*_SEGMENT, "window_size").agg(ordered_list("download", by=["round_no"]).alias("downloads"))
 
 
-def _verify(guesses: DataFrame, later_segments: DataFrame, rule: window.Rule) -> DataFrame:
-    """Steps 2 and 3: exact outcomes for all segments, given the outcomes of step 1."""
+def _verified(guesses: DataFrame, pending: DataFrame, rule: window.Rule) -> DataFrame:
+    """Steps 2 and 3: exact outcomes for all segments. Those of `guesses` that are not `pending` are exact already."""
 
     def handed_on(outcomes: DataFrame) -> DataFrame:
         return outcomes.selectExpr("job_id", "segment + 1 AS segment", "after AS before")
 
-    checked = _replay(later_segments.join(handed_on(guesses), _SEGMENT), rule)
-    first_surprise = (
-        checked.join(guesses.selectExpr(*_SEGMENT, "after AS guess"), _SEGMENT)
-        .where("after <> guess")
-        .groupBy("job_id")
-        .agg(F.min("segment").alias("segment"), F.min_by("after", "segment").alias("after"))
-    )
-    exact_until = first_surprise.selectExpr("job_id", "segment AS exact_until", "after.last_status")
-    exact = join_lookup(checked, exact_until, "job_id").where("exact_until IS NULL OR segment <= exact_until")
-    remainder = (
-        join_lookup(later_segments, exact_until, "job_id", "inner")
-        .where((F.col("segment") > F.col("exact_until")) & ~F.col("last_status").eqNullSafe(window.TOO_DEEP))
-        .join(handed_on(first_surprise), _SEGMENT, "left")
-        .repartition("job_id")
-        .sortWithinPartitions(*_SEGMENT)
-    )
-    return (
-        guesses.where("segment = 0")
-        .unionByName(exact.select(guesses.columns))
-        .unionByName(_replay(remainder, rule, in_sequence=True))
-    )
-
-
-def _replay(segments: DataFrame, rule: window.Rule, in_sequence: bool = False) -> DataFrame:
+    exact = []
+    for is_stalled in cycle([True, False]):
+        checked, _ = _replay(pending.join(handed_on(guesses), _SEGMENT), rule)
+        surprises = materialize(
+            checked.join(guesses.selectExpr(*_SEGMENT, "after AS guess"), _SEGMENT)
+            .where("after <> guess")
+            .groupBy("job_id")
+            .agg(F.min("segment").alias("exact_until"), F.min_by("after", "segment").alias("known"))
+        )
+        exact.append(guesses.join(pending, _SEGMENT, "left_anti"))
+        confirmed = join_lookup(checked, surprises, "job_id").where("exact_until IS NULL OR segment <= exact_until")
+        exact.append(confirmed.select(guesses.columns))
+
+        going_on = surprises.where(~F.col("known.last_status").eqNullSafe(window.TOO_DEEP))
+        rest = join_lookup(pending, going_on, "job_id", "inner").where("segment > exact_until")
+        rest, (remaining,) = materialize_measuring(rest, F.count("*"))
+        if not remaining:
+            return reduce(DataFrame.unionByName, exact)
+        is_next = F.col("segment") == F.col("exact_until") + 1
+        stalled_window = F.col("known").withField("open_status", F.lit(None).cast("string"))
+        before = F.when(is_next, F.col("known")).when(F.lit(is_stalled), stalled_window)
+        guesses, _ = _replay(rest.withColumn("before", before), rule)
+        pending = rest.where(~is_next).select(pending.columns)
+
+
+def _replay(segments: DataFrame, rule: window.Rule) -> tuple[DataFrame, int | None]:
+    """The stored outcome of each segment from its state `before`, and the highest segment number."""
     schema = StructType.fromDDL(_OUTCOME)
-    replay = partial(_replay_batches, rule=rule, in_sequence=in_sequence, schema=to_arrow_schema(schema))
-    return materialize(segments.select(*_SEGMENT, "window_size", "before", "downloads").mapInArrow(replay, schema))
+    replay = partial(_replay_batches, rule=rule, schema=to_arrow_schema(schema))
+    outcomes = segments.select(*_SEGMENT, "window_size", "before", "downloads").mapInArrow(replay, schema)
+    stored, (last_segment,) = materialize_measuring(outcomes, F.max("segment"))
+    return stored, last_segment
 
 
 def _replay_batches(
-    batches: Iterator[pa.RecordBatch], rule: window.Rule, in_sequence: bool, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], rule: window.Rule, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """A later segment without a start continues from the row before it if `in_sequence`, and else guesses."""
-    after = None
+    """A later segment without a start guesses. Segments become Python objects one at a time."""
     for batch in batches:
         outcomes = []
-        for segment in batch.to_pylist():
-            before = segment["before"] or (after if in_sequence else None)
+        for place in range(batch.num_rows):
+            (segment,) = batch.slice(place, 1).to_pylist()
+            before, downloads = segment["before"], segment.pop("downloads")
             guessing = before is None and segment["segment"] > 0
-            after, verdicts = window.advance(before, segment["downloads"], segment["window_size"], rule, guessing)
-            outcomes.append(segment | {"after": after, "verdicts": verdicts})
-        yield pa.RecordBatch.from_pylist(outcomes, schema)
+            after, verdicts = window.advance(before, downloads, segment["window_size"], rule, guessing)
+            outcomes.append(pa.RecordBatch.from_pylist([segment | {"after": after, "verdicts": verdicts}], schema))
+        yield pa.concat_batches(outcomes)

@@ -13,6 +13,7 @@ STEP_BACK = "STEP_BACK"
 INTERRUPTED = "INTERRUPTED"
 TOO_DEEP = "TOO_DEEP"
 IGNORED = "IGNORED"
+LATE = "LATE"
 
 # `open_status` is the status of a round that has been judged only in part; it is null in a saved checkpoint.
 CHECKPOINT_FIELDS = """
@@ -20,7 +21,7 @@ CHECKPOINT_FIELDS = """
     last_round bigint, last_status string, open_status string, trace_to bigint"""
 
 VERDICT_FIELDS = """
-    round_no bigint, arrival bigint, is_light boolean, block_count bigint,
+    round_no bigint, arrival bigint, is_light boolean, block_count bigint, last_block bigint,
     status string, head bigint, trace_to bigint"""
 
 _NO_CHECKPOINT = {"blocks": [], "last_round": None, "last_status": None, "open_status": None, "trace_to": None}
@@ -68,20 +69,30 @@ def advance(
 ) -> tuple[dict, list[dict]]:
     """Judge rounds in order from a checkpoint; return the checkpoint after them and their verdicts.
 
-    Rounds that the checkpoint has already seen are passed over. When `guessing`, the true start is unknown, so
-    a window that the rounds have lost touch with is given up instead of stalling or ending the job.
+    Rounds that the checkpoint has passed are LATE and change nothing. When `guessing`, the start is unknown and the
+    window may have begun on a stray round. So it never ends the job, and is given up once more rounds in a row have
+    lost touch with it than it was built from.
     """
     state = dict(checkpoint or _NO_CHECKPOINT)
     window = OrderedDict((block["block_number"], block["block_hash"]) for block in state["blocks"])
-    verdicts = []
+    verdicts, in_touch, out_of_touch = [], 0, 0
     for download in downloads:
-        if state["last_status"] == TOO_DEEP:
+        if state["last_status"] == TOO_DEEP and not guessing:
             break
         if state["last_round"] is not None and download["round_no"] <= state["last_round"]:
+            if download["closes"]:
+                verdicts.append(download | {"status": LATE, "head": next(reversed(window), None), "trace_to": None})
             continue
         if state["open_status"] is None:
+            decided, trace_to = _decide(window, download, rule)
+            if guessing and _lost_touch(window, download, decided):
+                out_of_touch += 1
+            elif decided == OK:
+                in_touch, out_of_touch = in_touch + 1, 0
+            if out_of_touch > in_touch:
+                window.clear()
+                (decided, trace_to), in_touch, out_of_touch = _decide(window, download, rule), 1, 0
             # Forgetting the round before lets a guess that starts inside a long round reach the true state.
-            decided, trace_to = _decide(window, download, rule, guessing)
             state.update(last_round=None, last_status=None, open_status=decided, trace_to=trace_to)
         status = state["open_status"]
         if status == OK and not download["is_light"]:
@@ -94,12 +105,9 @@ def advance(
     return state, verdicts
 
 
-def _decide(window: Window, download: dict, rule: Rule, guessing: bool) -> tuple[str | None, int | None]:
+def _decide(window: Window, download: dict, rule: Rule) -> tuple[str | None, int | None]:
     """Apply the rule and drop the blocks that it replaces. Returns the status and where a trace should end."""
     status, fork = rule(window, download)
-    if guessing and _lost_touch(window, download, status):
-        window.clear()
-        status, fork = rule(window, download)
     if status == STEP_BACK:
         return status, fork - 1
     while fork is not None and window and next(reversed(window)) >= fork:

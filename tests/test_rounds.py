@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blockweir.chain import window
+from blockweir.chain import rounds, window
 from blockweir.chain.rounds import judge_rounds, next_steps, round_keys
 from blockweir.sinks.checkpoints import Checkpoints, as_resume_points
 from tests import brute_force
@@ -65,10 +65,10 @@ def test_scenario(name):
         assert [verdict["status"], state["blocks"][0]["block_number"], verdict["head"]] == expected
 
 
-def test_rounds_already_judged_and_rounds_of_an_ended_job_are_passed_over():
+def test_rounds_already_judged_are_late_and_rounds_of_an_ended_job_are_passed_over():
     downloads = [download(5, 9), download(5, 9), download(0, 1, round_no=1), download(10, 11, round_no=2)]
     _, verdicts = window.advance(None, downloads, 3, window.verify_first)
-    assert [verdict["status"] for verdict in verdicts] == ["OK", "TOO_DEEP"]
+    assert [verdict["status"] for verdict in verdicts] == ["OK", "LATE", "TOO_DEEP"]
 
 
 numbers = st.integers(0, 12)
@@ -134,6 +134,17 @@ def test_judging_in_segments_equals_judging_in_one_go(spark, tmp_path, segment_b
     assert_same_rows(tuples(as_resume_points(judgement.checkpoints)), points)
 
 
+def test_a_job_that_stalls_for_many_segments_is_judged_in_few_parallel_passes(spark, tmp_path, monkeypatch):
+    starts = [*range(0, 300, 2), *range(9000, 9600, 2), *range(300, 600, 2), *range(9600, 9900, 2)]
+    blocks = [row for at, first in enumerate(starts) for row in fetched(at, [first, first + 1])]
+    passes, replay = [], rounds._replay
+    monkeypatch.setattr(rounds, "_replay", lambda segments, rule: passes.append(1) or replay(segments, rule))
+    jobs, keys = frame(spark, "ingest_jobs", [job()]), round_keys(frame(spark, "raw_blocks", blocks))
+    judgement = judge_rounds(keys, jobs, Checkpoints(spark, str(tmp_path)).read(), segment_blocks=17)
+    assert_same_rows(tuples(next_steps(judgement.verdicts, jobs)), brute_force.replay([job()], [], blocks)[0])
+    assert len(passes) <= 8 < len(blocks) / 17
+
+
 def test_rounds_far_longer_than_a_segment_are_judged_whole(spark, tmp_path):
     job_rows = [job(1, reorg_threshold=3), job(2, reorg_threshold=70)]
     downloads = [(range(100), ()), (range(50, 200), ()), (range(150, 260), (199,)), (range(199, 260), (199,))]
