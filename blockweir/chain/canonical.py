@@ -8,6 +8,7 @@ from blockweir.functions.common import or_zero
 from blockweir.functions.labels import chain_name
 from blockweir.operators.keyed import join_lookup
 from blockweir.operators.running import highest, lowest, over_earlier, over_later
+from blockweir.workspace import materialize
 
 FINALITY_DEPTH = 200
 
@@ -36,17 +37,25 @@ def canonical_chain(published: DataFrame, finality_depth: int = FINALITY_DEPTH)
 
 
 def version_flags(published: DataFrame) -> DataFrame:
-    """Per published row: is its block on the chain, was it published before, and which row replaced it."""
+    """Per published row: is its block on the chain, was it published before, and which row replaced it.
+
+    Nearly every number is published once and needs no comparison, so only the others are stored and sorted.
+    """
     rows = published.select("publish_seq", *BY_NUMBER, "hash")
+    contested = rows.groupBy(*BY_NUMBER).count().where("count > 1")
+    rivals = materialize(join_lookup(rows, contested, BY_NUMBER, "left_semi"))
     version = F.struct("publish_seq", "hash")
-    compared = over_earlier(rows, BY_NUMBER, ["publish_seq"], previous=highest(version))
+    compared = materialize(over_earlier(rivals, BY_NUMBER, ["publish_seq"], previous=highest(version)))
     change = F.when(F.col("previous.hash") != F.col("hash"), F.col("publish_seq"))
     followed = over_later(compared, BY_NUMBER, ["publish_seq"], last=highest(version), next_change=lowest(change))
-    first_publishes = rows.groupBy(*BY_NUMBER, "hash").agg(F.min("publish_seq").alias("first_seq"))
-    return join_lookup(followed, first_publishes, [*BY_NUMBER, "hash"]).selectExpr(
+    first_publishes = rivals.groupBy(*BY_NUMBER, "hash").agg(F.min("publish_seq").alias("first_seq"))
+    flags = join_lookup(followed, first_publishes, [*BY_NUMBER, "hash"]).selectExpr(
+        "publish_seq", "last.hash AS last_hash", "first_seq", "next_change"
+    )
+    return rows.join(materialize(flags), "publish_seq", "left").selectExpr(
         *rows.columns,
-        "coalesce(last.hash, hash) = hash AS on_chain",
-        "publish_seq > first_seq AS is_repeat",
+        "coalesce(last_hash, hash) = hash AS on_chain",
+        "publish_seq > coalesce(first_seq, publish_seq) AS is_repeat",
         "next_change AS replaced_by_seq",
     )
 

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockweir.blocks.selection import BY_NUMBER
 from blockweir.chain import ancestry, canonical, devnets, reads, reorgs
+from blockweir.chain.hash_index import HashIndex
 from blockweir.chain.rounds import judge_rounds, next_steps, round_keys
-from blockweir.functions.common import block_partition
 from blockweir.sinks.checkpoints import checkpoints_of, parse_resume_points
-from blockweir.sinks.table import Table
 from blockweir.sources.tables import read_table, read_tables
 from blockweir.workspace import new_folder
 
@@ -60,11 +58,11 @@ def longest_branch_by_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_block_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the published hashes by block partition and answer all read requests from that index."""
+    """Answer all read requests from a hash index, which is first brought up to date with the published blocks."""
     requests, published = read_tables(spark, data_dir, "read_requests", "published_blocks")
-    index = Table(spark, new_folder(spark, "hash-index"), "block_partition", ["block_number"])
-    index.replace(published.select(*BY_NUMBER, "publish_seq", "hash", block_partition()))
-    return reads.read_blocks(requests, index, canonical.published_heads(published), "hash")
+    index = HashIndex(spark, new_folder(spark, "hash-index"))
+    index.catch_up(published)
+    return index.serve(requests)
 
 
 def serve_log_reads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Answering many read requests at once. A request's kind is latest, number, list or range."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ def read_blocks(
     asked = requests.select("request_id", "chain_id", F.inline(spans))
 
     blocks = canonical_rows(scan_spans(table, asked, partition_size), *columns)
-    found = join_points(asked, F.col("low"), F.col("high"), blocks, "block_number", ["chain_id"])
+    joined = join_points(asked, F.col("low"), F.col("high"), blocks, "block_number", ["chain_id"])
+    found = materialize(joined.select("request_id", "block_number", *columns))
 
     sound = is_true(F.col("from_block") <= F.col("to_block")) & ~is_true(F.col("from_block") > F.col("head_block"))
     excuses = requests.select(
@@ -50,8 +52,7 @@ def scan_spans(table: Table, spans: DataFrame, partition_size: int = PARTITION_S
     """The rows in those block partitions of `table` that some span of numbers from `low` to `high` reaches."""
     if not table.partitions():
         return table.read()
-    values = F.split(F.lit(",".join(table.partitions())), ",").cast("array<bigint>")
-    stored = table.spark.range(1, numPartitions=1).select(F.explode(values).alias("block_partition"))
+    stored = table.spark.createDataFrame(pa.table({"block_partition": list(map(int, table.partitions()))}))
     reach = spans.where("low <= high").select(*(div(end, partition_size).alias(end) for end in ("low", "high")))
     hit = join_points(reach.distinct(), F.col("low"), F.col("high"), stored, "block_partition", [])
     return table.read(table.partitions_of(hit))

@@ -35,7 +35,8 @@ def rewritten_ranges(published: DataFrame) -> DataFrame:
 def rewinds(published: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each row with which a job went back to a number and gave it another hash, checked against its threshold."""
     rows = published.select("publish_seq", "job_id", "block_number", "hash")
-    rows = over_earlier(rows, ["job_id"], ["publish_seq"], head=highest(F.struct("publish_seq", "block_number")))
+    position = highest(F.struct("publish_seq", "block_number"))
+    rows = materialize(over_earlier(rows, ["job_id"], ["publish_seq"], head=position))
     rows = over_earlier(rows, ["job_id", "block_number"], ["publish_seq"], old=highest(F.struct("publish_seq", "hash")))
     events = rows.where("block_number <= head.block_number AND old.hash <> hash").selectExpr(
         "publish_seq",

@@ -70,7 +70,7 @@ def assign_calls(calls: DataFrame, jobs: DataFrame, endpoints: DataFrame) -> Dat
     listed: a call's place in either is turned into an endpoint by arithmetic on the pool.
     """
     once = calls.select("call_id", "job_id", kind_for_method(F.col("rpc_method")).alias("node_kind")).distinct()
-    placed = join_lookup(once, jobs.select("job_id", "chain_id"), "job_id")
+    placed = materialize(join_lookup(once, jobs.select("job_id", "chain_id"), "job_id"))
     stretch = div("call_id", _CALLS_PER_STRETCH)
     turns = over_earlier(placed.dropna(subset="chain_id"), POOL, ["call_id"], stretch, turn=row_count())
 
