@@ -1,29 +1,49 @@
-"""Downloading jobs' block ranges from live nodes."""
+"""Downloading jobs' block ranges from nodes."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockweir.functions.common import or_zero, setting
 from blockweir.functions.labels import ARCHIVE_PREFIX, endpoint_address
+from blockweir.functions.quantities import div
+from blockweir.jobs.reply_ingest import reply_blocks
+from blockweir.operators.ranges import NO_UPPER_BOUND
 from blockweir.plans.downloads import cut_ranges
 from blockweir.plans.endpoints import vet_endpoints
-from blockweir.sources.nodes import FetchSettings, fetch
-from blockweir.sources.probes import probe_endpoints
+from blockweir.quality.known_counts import check_answers
+from blockweir.sources.nodes import FetchSettings, Nodes
+from blockweir.sources.probes import probe_endpoints, record_answers
 from blockweir.sources.replies import decode_replies
 from blockweir.workspace import materialize
 
-REQUEST = ["job_id", "chain_id", "round_no", "first_block", "last_block", "rpc_method"]
+REQUEST = ["job_id", "chain_id", "round_no", "turn", "first_block", "last_block", "rpc_method"]
+
+# A download runs in passes, each of this many times more ranges per job than the last. So a job that halts early has
+# asked for little, and the longest needs few passes.
+FIRST_PASS_RANGES = 1024
+PASS_GROWTH = 8
 
 
-def working_endpoints(jobs: DataFrame, endpoints: DataFrame, settings: FetchSettings = FetchSettings()) -> DataFrame:
+def working_endpoints(
+    jobs: DataFrame, endpoints: DataFrame, settings: FetchSettings = FetchSettings(), known: DataFrame | None = None
+) -> DataFrame:
     """Probe the endpoints at the lowest block that the jobs need, and list each for what it proved to serve.
 
-    Raises ValueError if a usable endpoint serves another chain than it is configured for, or if a job's
+    With `known`, rows of `known_counts`, every endpoint is also asked for those blocks and refused if it serves other
+    counts. Raises ValueError if a usable endpoint serves another chain than it is configured for, or if a job's
     chain is left without an endpoint for blocks or for logs.
     """
     lowest = jobs.groupBy("chain_id").agg(
         F.min_by("job_id", "start_block").alias("job_id"), F.min("start_block").alias("block_number")
     )
-    probes = probe_endpoints(endpoints.where("weight > 0").join(lowest, "chain_id"), settings)
+    targets = endpoints.where("weight > 0").join(lowest, "chain_id")
+    if known is not None:
+        spot_checks = targets.drop("block_number").join(known.select("chain_id", "block_number").distinct(), "chain_id")
+        deviating = check_answers(record_answers(spot_checks, settings), known).where("deviates")
+        targets = targets.join(deviating.select("endpoint_id").distinct(), "endpoint_id", "left_anti")
+    probes = probe_endpoints(targets, settings)
     vetted = materialize(vet_endpoints(probes).where("usable").join(endpoints, "endpoint_id"))
     if stray := vetted.where("reported_chain_id <> chain_id").first():
         raise ValueError(f"endpoint {stray.endpoint_id} serves chain {stray.reported_chain_id}, not {stray.chain_id}")
@@ -40,31 +60,84 @@ def working_endpoints(jobs: DataFrame, endpoints: DataFrame, settings: FetchSett
 def range_requests(spans: DataFrame) -> DataFrame:
     """A request for the blocks and one for the logs of each range of the spans, which carry their `round_no`."""
     methods = F.explode(F.lit(["get_blocks", "get_logs"]))
-    bounds = {"first_block": F.col("range_start"), "last_block": F.col("range_end") - 1}
-    return cut_ranges(spans).withColumns(bounds).withColumn("rpc_method", methods).select(REQUEST)
+    bounds = {"first_block": F.col("range_start"), "last_block": F.col("range_end") - 1, "turn": F.col("range_no")}
+    return cut_ranges(spans).withColumns(bounds).withColumn("rpc_method", methods)
 
 
-def download_whole_ranges(
-    jobs: DataFrame, endpoints: DataFrame, settings: FetchSettings = FetchSettings()
-) -> DataFrame:
-    """The replies for all blocks and logs of the bounded jobs, fetched side by side, for `ingest_replies`.
+def head_requests(askers: DataFrame) -> DataFrame:
+    """A request for the chain's head from each `job_id` and `chain_id`."""
+    no_range = ["0L AS round_no", "0L AS turn", "bigint(NULL) AS first_block", "bigint(NULL) AS last_block"]
+    return askers.selectExpr("job_id", "chain_id", *no_range, "'get_latest' AS rpc_method")
+
+
+def with_end_block(jobs: DataFrame, nodes: Nodes) -> DataFrame:
+    """Add the head that each job's nodes report, `chain_latest`, and the `end_block` to which it can get for now."""
+    heads = reply_blocks(decode_replies(nodes.ask(head_requests(jobs))), "job_id")
+    with_heads = jobs.join(heads.selectExpr("job_id", "block_number AS chain_latest"), "job_id", "left")
+    end_block = F.when(F.isnotnull("chain_latest"), F.least("stop_block", "chain_latest"))
+    return materialize(with_heads.withColumn("end_block", end_block))
+
+
+def pass_end(ranges: int) -> Column:
+    """The last block of a job's next `ranges` ranges from `next_block` on."""
+    length = F.try_multiply(setting("batch_size"), F.lit(ranges).cast("bigint"))
+    return F.least("end_block", F.coalesce(F.try_add(_aligned("next_block") - 1, length), F.lit(NO_UPPER_BOUND)))
+
+
+def pass_requests(spans: DataFrame, ranges: int) -> DataFrame:
+    """The requests of one pass. Ranges and rounds are counted from `start_block`, wherever the job resumes."""
+    whole_ranges = spans.withColumns(
+        {"resume_at": F.col("next_block"), "next_block": _aligned("next_block"), "end_block": pass_end(ranges)}
+    )
+    turn = div(F.col("first_block") - F.col("start_block"), setting("batch_size"))
+    placed = {
+        "turn": turn,
+        "round_no": div(turn, setting("task_limit")),
+        "first_block": F.greatest("first_block", "resume_at"),
+    }
+    return range_requests(whole_ranges).withColumns(placed).select(REQUEST)
+
+
+def _aligned(number: str) -> Column:
+    return F.col(number) - (F.col(number) - F.col("start_block")) % setting("batch_size")
+
+
+def job_status(halt_reason: Column) -> Column:
+    """NO_HEAD, the reason why a job halted, COMPLETE at its `stop_block`, or else WAITING at the chain's head."""
+    at_end = F.when(F.col("stop_block") <= F.col("chain_latest"), "COMPLETE").otherwise("WAITING")
+    return F.when(F.isnull("chain_latest"), "NO_HEAD").otherwise(F.coalesce(halt_reason, at_end))
 
-    This suits settled history, where no round has to wait for the verdict on the one before.
+
+def download(jobs: DataFrame, nodes: Nodes, ranges: int = FIRST_PASS_RANGES) -> tuple[DataFrame, DataFrame]:
+    """Fetch all blocks and logs of every job, up to its stop or the chain's head, with the ranges side by side.
+
+    This suits settled history, where no round has to wait for the verdict on the one before. Returns the replies, for
+    `ingest_replies`, and a report with one row per job. A job with an UNANSWERED request ends after that pass.
     """
-    spans = jobs.selectExpr("*", "0L AS round_no", "start_block AS next_block", "stop_block AS end_block")
-    return fetch(range_requests(spans), endpoints, settings)
-
-
-def download_report(fetched: DataFrame) -> DataFrame:
-    """Per range: whether it is `complete`, the blocks and logs that came, and the attempts that it took."""
-    return (
-        decode_replies(fetched)
-        .groupBy("job_id", "first_block", "last_block")
-        .agg(
-            F.expr("bool_and(outcome = 'OK') AS complete"),
-            F.expr("sum(item_count) FILTER (WHERE rpc_method = 'get_blocks') AS block_count"),
-            F.expr("sum(item_count) FILTER (WHERE rpc_method = 'get_logs') AS log_count"),
-            F.expr("sum(size(attempts)) AS attempts"),
-            F.expr("sum(size(array_compact(attempts.failure))) AS failed_attempts"),
-        )
+    jobs = with_end_block(jobs, nodes)
+    spans, passes = jobs.withColumn("next_block", F.col("start_block")).where("next_block <= end_block"), []
+    while not passes or not spans.isEmpty():
+        passes.append(nodes.ask(pass_requests(spans, ranges)))
+        stuck = passes[-1].where("reply_text IS NULL").select("job_id").distinct()
+        going_on = spans.join(stuck, "job_id", "left_anti").where(pass_end(ranges) < F.col("end_block"))
+        spans, ranges = materialize(going_on.withColumn("next_block", pass_end(ranges) + 1)), ranges * PASS_GROWTH
+    replies = reduce(DataFrame.unionByName, passes)
+    return replies, _download_report(jobs, decode_replies(replies))
+
+
+def _download_report(jobs: DataFrame, decoded: DataFrame) -> DataFrame:
+    totals = decoded.groupBy("job_id").agg(
+        F.expr("min(first_block) FILTER (WHERE outcome <> 'OK') AS first_unanswered"),
+        F.expr("count(*) AS requests"),
+        F.expr("count_if(outcome = 'OK') AS answered"),
+        F.expr("sum(attempt_count) AS attempts"),
+        F.expr("sum(item_count) FILTER (WHERE rpc_method = 'get_blocks') AS block_count"),
+        F.expr("sum(item_count) FILTER (WHERE rpc_method = 'get_logs') AS log_count"),
+    )
+    return jobs.join(totals, "job_id", "left").select(
+        "job_id",
+        job_status(F.when(F.isnotnull("first_unanswered"), "UNANSWERED")).alias("status"),
+        "end_block",
+        "first_unanswered",
+        *map(or_zero, ["requests", "answered", "attempts", "block_count", "log_count"]),
     )

@@ -34,11 +34,7 @@ def ingest_replies(replies: DataFrame, table: BlockTable, report_folder: str) ->
     # Rows made from landed rounds have a fetch id as their source; those without a round came from a reply.
     in_table = table.read().where("round_no IS NULL").selectExpr("source_id AS reply_id").distinct()
     keys = blocks.select(*_ITEM, "block_number").join(in_table, "reply_id", "left_anti")
-    new = numbered(keys, ["reply_id", "block_number", "item_no"], "position").drop("block_number")
-    if not new.isEmpty():
-        logs = _logs_by_block(decoded, answered.join(new, "reply_id", "left_semi"))
-        nested = full_blocks(blocks.join(new, _ITEM), logs, "position", "job_id", "reply_id")
-        table.publish(with_payload(nested).withColumnRenamed("reply_id", "source_id"))
+    publish_reply_blocks(table, decoded, answered, numbered(keys, ["reply_id", "block_number", "item_no"], "position"))
 
     refetch = ranges.selectExpr(*_RANGE, "reply_id IS NULL AS lacks_blocks", "logs_reply_id IS NULL AS lacks_logs")
     reports = {
@@ -50,6 +46,18 @@ def ingest_replies(replies: DataFrame, table: BlockTable, report_folder: str) ->
         Table(table.spark, f"{report_folder}/{name}").replace(rows)
 
 
+def publish_reply_blocks(table: BlockTable, decoded: DataFrame, answered: DataFrame, chosen: DataFrame) -> None:
+    """Publish in one commit the blocks that `chosen` names by reply_id and item_no and gives a position.
+
+    `answered` pairs each `reply_id` with the `logs_reply_id` from which its blocks take their logs.
+    """
+    if not chosen.isEmpty():
+        blocks = reply_blocks(decoded, "reply_id", "job_id", "chain_id").join(chosen.select(*_ITEM, "position"), _ITEM)
+        logs = _logs_by_block(decoded, answered.join(chosen, "reply_id", "left_semi"))
+        nested = full_blocks(blocks, logs, "position", "job_id", "reply_id")
+        table.publish(with_payload(nested).withColumnRenamed("reply_id", "source_id"))
+
+
 def reply_blocks(decoded: DataFrame, *columns: str) -> DataFrame:
     """The blocks of decoded replies with typed keys. A pending block lacks them and gets zeros."""
     hashes = {name: F.coalesce(F.lower(name), F.lit(ZERO_HASH)) for name in ("block_hash", "parent_hash")}

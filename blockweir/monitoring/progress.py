@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blockweir.blocks.selection import BY_HASH, full_rows
 from blockweir.chain.reads import range_contents
@@ -11,42 +12,51 @@ from blockweir.functions.quantities import as_epoch_seconds, utc_day
 from blockweir.operators.keyed import join_lookup
 from blockweir.operators.quantiles import exact_quantiles
 from blockweir.operators.running import numbered
+from blockweir.sources.tables import SCHEMAS
 from blockweir.workspace import materialize
 
 # Upper bounds of the default Prometheus histogram buckets, in milliseconds.
 BUCKET_BOUNDS_MS = (5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, 10000)
 
 
-def derive_timings(calls: DataFrame, published: DataFrame) -> DataFrame:
-    """Rows shaped like `task_timings`, from a request log and the block table that its jobs wrote.
-
-    A download lasts from its first attempt to its last answer. The time that a publish took and the chain's head
-    are in neither table, and stay null.
-    """
+def range_downloads(calls: DataFrame) -> DataFrame:
+    """From a request log, each downloaded range. It lasts from its first attempt to its last answer."""
     ended = F.timestamp_millis(F.unix_millis("started_at") + F.coalesce("duration_ms", F.lit(0)))
-    downloads = calls.where("rpc_method IN ('get_blocks', 'get_logs')")
-
-    def spans(task_type: str, *keys: Column) -> DataFrame:
-        first, last = F.min("first_block"), F.max(F.col("first_block") + F.col("block_count") - 1)
-        return downloads.groupBy(*ROUND, *keys).agg(
-            F.lit(task_type).alias("task_type"),
-            first.alias("first_block"),
-            last.alias("last_block"),
-            F.max(ended).alias("finished_at"),
-            (F.unix_millis(F.max(ended)) - F.unix_millis(F.min("started_at"))).alias("duration_ms"),
-        )
-
-    publishes = published.where("round_no IS NOT NULL").groupBy(*ROUND).agg(
-        F.lit("publish").alias("task_type"),
-        F.min("block_number").alias("first_block"),
-        F.max("block_number").alias("last_block"),
-        F.timestamp_seconds(F.max("created_at")).alias("finished_at"),
+    return calls.where("rpc_method IN ('get_blocks', 'get_logs')").groupBy(*ROUND, "first_block").agg(
+        F.max(F.col("first_block") + F.col("block_count") - 1).alias("last_block"),
+        F.max(ended).alias("finished_at"),
+        (F.unix_millis(F.max(ended)) - F.unix_millis(F.min("started_at"))).alias("duration_ms"),
     )
-    ranges = spans("single-task", F.col("first_block").alias("range")).drop("range")
-    tasks = ranges.union(spans("group-task")).unionByName(publishes, allowMissingColumns=True)
-    return numbered(tasks, ["finished_at", *ROUND, "task_type", "first_block"], "timing_id").selectExpr(
-        "*", "int(last_block - first_block + 1) AS block_count", "bigint(NULL) AS chain_latest"
+
+
+def round_tasks(ranges: DataFrame, task_type: str, *measures: Column) -> DataFrame:
+    """One task of the given type per round, spanning the round's ranges."""
+    span = F.min("first_block").alias("first_block"), F.max("last_block").alias("last_block")
+    return ranges.groupBy(*ROUND).agg(F.lit(task_type).alias("task_type"), *span, *measures)
+
+
+def download_tasks(ranges: DataFrame) -> DataFrame:
+    """A single-task for each timed range, and a group-task with the ranges' `chain_latest` for each round."""
+    finished = F.unix_millis("finished_at")
+    groups = round_tasks(
+        ranges,
+        "group-task",
+        F.max("chain_latest").alias("chain_latest"),
+        F.max("finished_at").alias("finished_at"),
+        (F.max(finished) - F.min(finished - F.col("duration_ms"))).alias("duration_ms"),
     )
+    singles = ranges.withColumn("task_type", F.lit("single-task")).select(groups.drop("chain_latest").columns)
+    return groups.unionByName(singles, allowMissingColumns=True)
+
+
+def as_timings(tasks: DataFrame, first_id: int = 0) -> DataFrame:
+    """Tasks as rows of `task_timings`, with ids in the order in which they finished."""
+    ordered = numbered(tasks, ["finished_at", *ROUND, "task_type", "first_block"], "timing_id")
+    derived = {
+        "timing_id": F.col("timing_id") + first_id,
+        "block_count": (F.col("last_block") - F.col("first_block") + 1).cast("int"),
+    }
+    return ordered.withColumns(derived).select(StructType.fromDDL(SCHEMAS["task_timings"]).names)
 
 
 def run_metrics(jobs: DataFrame, timings: DataFrame) -> DataFrame:
@@ -95,8 +105,9 @@ def throughput_by_range_size(
 ) -> DataFrame:
     """Per chain and size of a download range, how long a task takes and what it brings in per second.
 
-    This is a load test read off real runs, for choosing `batch_size`. Transactions and logs are those of the
-    current blocks in each task's range.
+    This is a load test read off real runs, for choosing `batch_size`. Transactions and logs are known only for
+    the `covered_tasks`, whose every number has a current block, so their rates count those tasks' time alone and are
+    null without any.
     """
     tasks = timings.where("task_type = 'single-task' AND duration_ms > 0").selectExpr(
         "timing_id",
@@ -107,14 +118,21 @@ def throughput_by_range_size(
         "duration_ms",
     )
     ranges = join_lookup(tasks.distinct(), jobs.select("job_id", "chain_id"), "job_id", "inner")
-    rates = {"blocks_per_s": "range_size", "txs_per_s": "total_txs", "logs_per_s": "total_logs"}
+    is_covered = F.col("block_count") - 1 == F.col("to_block") - F.col("from_block")
+
+    def covered_rate(amount: str) -> Column:
+        return 1000 * (F.sum(F.when(is_covered, F.col(amount))) / F.sum(F.when(is_covered, F.col("duration_ms"))))
+
     return (
         range_contents(ranges, raw_blocks, raw_logs)
         .groupBy("chain_id", "range_size")
         .agg(
             F.count("*").alias("task_count"),
             F.avg("duration_ms").alias("mean_ms"),
-            *((F.sum(amount) / F.sum("duration_ms") * 1000).alias(name) for name, amount in rates.items()),
+            (F.sum("range_size") / F.sum("duration_ms") * 1000).alias("blocks_per_s"),
+            F.count_if(is_covered).alias("covered_tasks"),
+            covered_rate("total_txs").alias("txs_per_s"),
+            covered_rate("total_logs").alias("logs_per_s"),
         )
     )
 

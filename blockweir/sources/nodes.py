@@ -1,6 +1,7 @@
 """Downloading from live nodes. Spark spreads the requests over tasks, and each task calls the nodes itself."""
 
 import json
+import re
 import time
 import urllib.error
 import urllib.request
@@ -10,7 +11,8 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from http.client import HTTPException
-from itertools import count, islice
+from itertools import count, islice, pairwise
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -30,6 +32,7 @@ from blockweir.workspace import materialize, task_count
 Transport = Callable[[str, str, float], str]
 
 _RESULT_TYPES = {"eth_getBlockByNumber": dict, "eth_getLogs": list, "eth_chainId": str}
+_QUANTITY = "0[xX][0-9a-fA-F]{1,64}"
 
 _ATTEMPT = "endpoint_id bigint, started_at timestamp, duration_ms bigint, failure string, error_code int"
 _FETCHED = f"{SCHEMAS['rpc_replies']}, round_no bigint, attempts array<struct<{_ATTEMPT}>>"
@@ -46,34 +49,55 @@ def post_json(url: str, body: str, timeout: float) -> str:
 class FetchSettings:
     """How nodes are called. An endpoint that failed sits out its next `rest_turns` turns.
 
-    With `max_attempts` None, a request is repeated for as long as it takes.
+    A request is repeated for as long as it takes, after pauses that double from `first_pause_s` to `longest_pause_s`.
+    With `give_up_after_s`, one that is still open by then is reported as unanswered instead.
     """
 
     transport: Transport = post_json
     timeout_s: float = 10
     rest_turns: int = 10
-    retry_pause_s: float = 0.005
-    max_attempts: int | None = 100
+    first_pause_s: float = 0.005
+    longest_pause_s: float = 30
+    give_up_after_s: float | None = None
 
 
-def fetch(requests: DataFrame, endpoints: DataFrame, settings: FetchSettings = FetchSettings()) -> DataFrame:
-    """Send each request to its chain's endpoints in turn until one answers it completely, and store the replies.
+class Nodes(Protocol):
+    """Where requests are answered."""
 
-    A request has job_id, chain_id, round_no, rpc_method (get_blocks, get_logs, get_light_blocks or get_latest)
-    and the inclusive first_block and last_block. The result is shaped like `rpc_replies` and lists every
-    request's `attempts`. A request that ran out of attempts, or has no endpoint, stays with a null text.
-    """
-    ordered = numbered(requests, ["job_id", "round_no", "first_block", "rpc_method"], "reply_id")
-    pooled = ordered.withColumn("node_kind", kind_for_method(F.col("rpc_method")))
-    schema = StructType.fromDDL(_FETCHED)
-    # Ids count on from the time in microseconds, so those of a later download are higher.
-    first_id = time.time_ns() // 1000
-    return materialize(
-        join_lookup(pooled, endpoint_pools(endpoints), POOL)
-        .repartition(task_count(requests.sparkSession), "reply_id")
-        .mapInArrow(partial(_fetch_batches, settings=settings, schema=to_arrow_schema(schema)), schema)
-        .withColumn("reply_id", F.col("reply_id") + first_id)
-    )
+    def ask(self, requests: DataFrame) -> DataFrame:
+        """Try each request on its endpoints in turn until one answers it completely.
+
+        A request has job_id, chain_id, round_no, rpc_method (get_blocks, get_logs, get_light_blocks or get_latest),
+        the inclusive first_block and last_block, and `turn`, its range's number in the job. The result has one row per
+        request, shaped like `rpc_replies` with round_no, `attempt_count` and `duration_ms`. The text of an unanswered
+        request is null.
+        """
+
+
+@dataclass(frozen=True)
+class LiveNodes:
+    """The chains' weighted `endpoints`, called over HTTP. Replies also list their `attempts`."""
+
+    endpoints: DataFrame
+    settings: FetchSettings = FetchSettings()
+
+    def ask(self, requests: DataFrame) -> DataFrame:
+        ordered = numbered(requests, ["job_id", "round_no", "first_block", "rpc_method"], "reply_id")
+        pooled = ordered.withColumn("node_kind", kind_for_method(F.col("rpc_method")))
+        schema = StructType.fromDDL(_FETCHED)
+        # Ids count on from the time in microseconds, so those of a later download are higher.
+        first_id = time.time_ns() // 1000
+        return materialize(
+            join_lookup(pooled, endpoint_pools(self.endpoints), POOL)
+            .repartition(task_count(requests.sparkSession), "reply_id")
+            .mapInArrow(partial(_fetch_batches, settings=self.settings, schema=to_arrow_schema(schema)), schema)
+            .withColumn("reply_id", F.col("reply_id") + first_id)
+            .selectExpr(
+                "*",
+                "bigint(size(attempts)) AS attempt_count",
+                "unix_millis(received_at) - unix_millis(get(attempts, 0).started_at) AS duration_ms",
+            )
+        )
 
 
 def call_log(fetched: DataFrame) -> DataFrame:
@@ -114,9 +138,29 @@ def exchange(url: str, calls: list[dict], settings: FetchSettings) -> tuple[str
             case {"result": result} if isinstance(result, _RESULT_TYPES[calls[0]["method"]]):
                 continue
         return None, "not_found" if isinstance(answer, dict) else "invalid_response", None
-    if not isinstance(answers, list) or len(answers) != len(calls):
-        return None, "invalid_response", None
-    return text, None, None
+    return (text, None, None) if _fits(answers, calls) else (None, "invalid_response", None)
+
+
+def _fits(answers: list[dict] | dict, calls: list[dict]) -> bool:
+    """Whether each call has one answer, and blocks are the ones asked for and link up."""
+    if not isinstance(answers, list) or any(type(answer.get("id")) is not int for answer in answers):
+        return False
+    answers = sorted(answers, key=lambda answer: answer["id"])
+    if [answer["id"] for answer in answers] != [call["id"] for call in calls]:
+        return False
+    if calls[0]["method"] != "eth_getBlockByNumber":
+        return True
+    blocks = [answer["result"] for answer in answers]
+    return all(_is_block(block, call["params"][0]) for block, call in zip(blocks, calls)) and all(
+        child["parentHash"].lower() == parent["hash"].lower() for parent, child in pairwise(blocks)
+    )
+
+
+def _is_block(block: dict, tag: str) -> bool:
+    match block:
+        case {"number": str(number), "hash": str(), "parentHash": str()} if re.fullmatch(_QUANTITY, number):
+            return tag == "latest" or int(number, 16) == int(tag, 16)
+    return False
 
 
 class _Rotation:
@@ -155,13 +199,14 @@ def _fetch_batches(
 
 def _fetch_one(request: dict, rotation: _Rotation, settings: FetchSettings) -> tuple[str | None, list[tuple]]:
     calls = request_body(request["rpc_method"], request["first_block"], request["last_block"])
-    attempts = []
-    for member in islice(rotation, settings.max_attempts):
+    attempts, pause, began = [], settings.first_pause_s, time.monotonic()
+    for member in rotation:
         started_at, started = datetime.now(UTC), time.monotonic()
         text, failure, code = exchange(member["url"], calls, settings)
         attempts.append((member["endpoint_id"], started_at, round(1000 * (time.monotonic() - started)), failure, code))
-        if failure is None:
+        out_of_time = settings.give_up_after_s is not None and time.monotonic() - began >= settings.give_up_after_s
+        if failure is None or out_of_time:
             return text, attempts
         rotation.resting[member["endpoint_id"]] += settings.rest_turns
-        time.sleep(settings.retry_pause_s)
-    return None, attempts
+        time.sleep(pause)
+        pause = min(2 * pause, settings.longest_pause_s)

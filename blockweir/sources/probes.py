@@ -55,6 +55,38 @@ def probe_endpoints(targets: DataFrame, settings: FetchSettings = FetchSettings(
     )
 
 
+def record_answers(targets: DataFrame, settings: FetchSettings = FetchSettings()) -> DataFrame:
+    """Ask each target once for its block and for that block's logs; return rows of `node_answers`.
+
+    A target has job_id, chain_id, endpoint_id, url and block_number. An incomplete reply is recorded as none.
+    """
+
+    @F.arrow_udf("string")
+    def reply_texts(urls: pa.Array, methods: pa.Array, numbers: pa.Array) -> pa.Array:
+        asked = zip(urls.to_pylist(), methods.to_pylist(), numbers.to_pylist())
+        texts = [exchange(url, request_body(method, number, number), settings)[0] for url, method, number in asked]
+        return pa.array(texts, pa.string())
+
+    requests = targets.withColumn("rpc_method", F.explode(F.lit(["get_blocks", "get_logs"])))
+    text = reply_texts.asNondeterministic()(endpoint_address(F.col("url")), "rpc_method", "block_number")
+    spread_out = requests.repartition(task_count(targets.sparkSession), "endpoint_id", "block_number")
+    return materialize(
+        spread_out.withColumn("reply_text", text).selectExpr(
+            "monotonically_increasing_id() AS answer_id",
+            "job_id",
+            "chain_id",
+            "endpoint_id",
+            "rpc_method",
+            "block_number AS first_block",
+            "block_number AS last_block",
+            "current_timestamp() AS asked_at",
+            "bigint(NULL) AS duration_ms",
+            "if(reply_text IS NULL, NULL, 200) AS http_status",
+            "reply_text",
+        )
+    )
+
+
 def _ask_batches(
     batches: Iterator[pa.RecordBatch], settings: FetchSettings, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

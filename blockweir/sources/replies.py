@@ -38,6 +38,9 @@ _ANY_OBJECT = "struct<no_such_key int>"
 
 REPLY_KEYS = ["reply_id", "job_id", "chain_id", "first_block", "last_block"]
 
+# As in most JSON readers, the last of two equal keys wins.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _LANDING_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -72,10 +75,9 @@ def decode_replies(replies: DataFrame, strict: bool = False, accept_missing: boo
     )
     ok, has_logs = F.col("outcome") == "OK", F.col("rpc_method") == "get_logs"
     item_count = F.aggregate(F.array_compact("checks.items"), F.lit(0).cast("bigint"), lambda count, more: count + more)
-    # As in most JSON readers, the last of two equal keys wins.
-    with session_settings(replies.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+    with session_settings(replies.sparkSession, JSON_SETTINGS):
         decoded = materialize(
-            replies.withColumn("elements", _elements(F.col("reply_text")))
+            replies.withColumn("elements", reply_elements(F.col("reply_text")))
             .withColumn("checks", F.transform("elements", _check))
             .withColumn("failure", F.get(F.filter("checks", fails), 0))
             .withColumn("outcome", outcome)
@@ -94,7 +96,7 @@ def decode_replies(replies: DataFrame, strict: bool = False, accept_missing: boo
     return decoded
 
 
-def _elements(text: Column) -> Column:
+def reply_elements(text: Column) -> Column:
     """The reply's elements; null unless the whole text is one array. An element that is no object is null.
 
     Spark's parser ignores whatever follows the first JSON value. So the text is parsed as the first item of an
@@ -104,7 +106,7 @@ def _elements(text: Column) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
 
     def unwrap(parsed: Column) -> Column:
-        elements = F.try_variant_get(parsed, "$[0]", "array<struct<error variant, result variant>>")
+        elements = F.try_variant_get(parsed, "$[0]", "array<struct<id variant, error variant, result variant>>")
         return F.when(F.try_variant_get(parsed, "$[1]", "bigint") == checksum, elements)
 
     return F.transform(F.array(wrapped), unwrap)[0]

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from blockweir.chain import window
 from blockweir.chain.rounds import trace_from
-from blockweir.jobs.download import REQUEST, range_requests
+from blockweir.jobs.download import REQUEST, head_requests, range_requests
 from blockweir.jobs.reply_ingest import reply_blocks
+from blockweir.monitoring.progress import as_timings, download_tasks, range_downloads
 from blockweir.operators.running import numbered
 from blockweir.plans.downloads import launch_plan
 from blockweir.sinks.maintenance import keep_up
 from blockweir.sinks.table import Batch, Table
-from blockweir.sources.nodes import FetchSettings, call_log, fetch
+from blockweir.sources.nodes import FetchSettings, LiveNodes, call_log
 from blockweir.sources.replies import decode_replies, reply_items
 from blockweir.sources.tables import SCHEMAS
 from blockweir.streaming.formats import EvmBlocks
@@ -45,13 +46,13 @@ class NodeFollower:
     ):
         spark = endpoints.sparkSession
         self._read_jobs = read_jobs
-        self._endpoints = endpoints
-        self._settings = settings
+        self._nodes = LiveNodes(endpoints, settings)
         self._blocks = Table(spark, f"{folder}/downloaded_blocks")
         self._logs = Table(spark, f"{folder}/downloaded_logs")
         self._format = EvmBlocks(read_jobs(), lambda _: self._logs.read())
         self.ingest = LiveIngest(spark, folder, self._format, partition_size)
         self.calls = Table(spark, f"{folder}/calls", schema=SCHEMAS["rpc_calls"])
+        self._heads = Table(spark, f"{folder}/heads", schema="job_id bigint, round_no bigint, chain_latest bigint")
 
     def run(self, block_time_s: float | None = BLOCK_TIME_S) -> DataFrame:
         """Download until no job has anything to wait for, and return the last plan, which tells why.
@@ -81,11 +82,16 @@ class NodeFollower:
             .withColumns({"action": F.coalesce(action, "action"), "round_no": F.expr("coalesce(last_round + 1, 0)")})
         )
 
+    def timings(self) -> DataFrame:
+        """The follower's own downloads and publishes, with the heads that nodes reported, as `task_timings`."""
+        heads = self._heads.read().groupBy("job_id", "round_no").agg(F.max("chain_latest").alias("chain_latest"))
+        ranges = range_downloads(self.calls.read()).join(heads, ["job_id", "round_no"], "left")
+        return as_timings(download_tasks(ranges).unionByName(self.ingest.publishes(), allowMissingColumns=True))
+
     def _latest_blocks(self, jobs: DataFrame) -> DataFrame:
         chains = jobs.groupBy("chain_id").agg(F.min("job_id").alias("job_id"))
-        no_range = ["bigint(NULL) AS first_block", "bigint(NULL) AS last_block"]
-        requests = chains.selectExpr("*", "0L AS round_no", "'get_latest' AS rpc_method", *no_range)
-        return reply_blocks(self._ask(requests), "chain_id").selectExpr("chain_id", "block_number AS latest_block")
+        heads = reply_blocks(self._ask(head_requests(chains)), "chain_id")
+        return heads.selectExpr("chain_id", "block_number AS latest_block")
 
     def _download(self, plan: DataFrame) -> bool:
         """Fetch and store the next round of every job; a round is dropped whole if any of its requests failed."""
@@ -95,7 +101,8 @@ class NodeFollower:
         )
         if spans.isEmpty() and traces.isEmpty():
             return False
-        replies = self._ask(range_requests(spans).unionByName(traces.select(REQUEST)))
+        replies = self._ask(range_requests(spans).select(REQUEST).union(traces.withColumn("turn", F.lit(0)).select(REQUEST)))
+        self._heads.append(spans.selectExpr("job_id", "round_no", "latest_block AS chain_latest"))
         whole = replies.join(replies.where("outcome <> 'OK'"), "job_id", "left_anti")
         if whole.isEmpty():
             _LOG.warning("no round could be downloaded whole; the table of calls has the failures")
@@ -111,10 +118,10 @@ class NodeFollower:
         if not self.ingest.checkpoints.head().includes(batch):
             self.ingest.ingest(self._blocks.read(), batch)
             _LOG.info("download %d is ingested, up to publish_seq %d", batch.number, self.ingest.table.last_seq())
-            keep_up(batch, *self.ingest.tables, self._blocks, self._logs, self.calls)
+            keep_up(batch, *self.ingest.tables, self._blocks, self._logs, self.calls, self._heads)
 
     def _ask(self, requests: DataFrame) -> DataFrame:
-        fetched = fetch(requests, self._endpoints, self._settings)
+        fetched = self._nodes.ask(requests)
         base = self.calls.head()
         logged = base.properties.get("calls", 0)
         calls = numbered(call_log(fetched), ["started_at", "job_id", "rpc_method", "first_block"], "call_id")

@@ -2,17 +2,20 @@
 
 import json
 import urllib.error
+from collections import Counter
 
 import pytest
 
 from blockweir.blocks.payloads import with_list_lengths
 from blockweir.chain.canonical import version_flags
-from blockweir.jobs.download import download_report, download_whole_ranges, working_endpoints
-from blockweir.monitoring.progress import derive_timings, run_metrics
+from blockweir.jobs.download import download, working_endpoints
+from blockweir.jobs.node_ingest import NodeIngest
+from blockweir.monitoring.progress import run_metrics, task_histograms
 from blockweir.monitoring.requests import counts_by_endpoint
-from blockweir.sources.nodes import FetchSettings, call_log, exchange, request_body
+from blockweir.sources.answers import RecordedNodes
+from blockweir.sources.nodes import FetchSettings, LiveNodes, call_log, exchange, request_body
 from blockweir.streaming.follower import NodeFollower
-from tests.support import Stop, block_hash, frame, job, stop_once, tuples
+from tests.support import NOON, Stop, block_hash, frame, job, stop_once, tuples
 
 
 def nodes(head: int, forks: tuple = (), **settings) -> FetchSettings:
@@ -24,7 +27,8 @@ def nodes(head: int, forks: tuple = (), **settings) -> FetchSettings:
             return "0x38" if url == "other-chain" else "0x1"
         if method == "eth_getLogs":
             logs = [{"blockHash": hashes[int(params[0]["fromBlock"], 16)], "logIndex": hex(index)} for index in (0, 1)]
-            return {"no-logs": None, "drops-logs": logs[1:]}.get(url, logs)
+            logs = [log | {"transactionHash": "0x1"} for log in logs]
+            return {"no-logs": None, "drops-logs": logs[1:], "cuts-logs": logs[:1]}.get(url, logs)
         number = head if params[0] == "latest" else int(params[0], 16)
         transactions = [{"hash": "0x1"} if params[1] else "0x1"]
         return {
@@ -34,14 +38,17 @@ def nodes(head: int, forks: tuple = (), **settings) -> FetchSettings:
             "transactions": transactions,
         }
 
+    asked = Counter()
+
     def transport(url: str, body: str, timeout: float) -> str:
-        if url == "down":
+        asked[body] += 1
+        if url == "down" or (url == "busy" and asked[body] <= 150):
             raise urllib.error.HTTPError(url, 503, "Service Unavailable", None, None)
         return json.dumps(
             [{"id": call["id"], "result": result(url, call["method"], call["params"])} for call in json.loads(body)]
         )
 
-    return FetchSettings(transport=transport, retry_pause_s=0, **settings)
+    return FetchSettings(transport=transport, first_pause_s=0, **settings)
 
 
 def endpoints(spark, *urls: str):
@@ -49,6 +56,13 @@ def endpoints(spark, *urls: str):
     return frame(spark, "rpc_endpoints", rows)
 
 
+def blocks_reply(*ids_and_numbers: tuple[int, int]) -> str:
+    def block(number: int) -> dict:
+        return {"number": hex(number), "hash": block_hash(number), "parentHash": block_hash(number - 1)}
+
+    return json.dumps([{"id": place, "error": None, "result": block(number)} for place, number in ids_and_numbers])
+
+
 @pytest.mark.parametrize(
     "answer, failure",
     [
@@ -59,8 +73,11 @@ def endpoints(spark, *urls: str):
         ("<html>", ("decoder", None)),
         ('{"error": {"code": -32600}}', ("rpc", -32600)),
         ('[{"result": {}}, {"result": null}]', ("not_found", None)),
-        ('[{"result": {}}]', ("invalid_response", None)),
-        ('[{"result": {}}, {"error": null, "result": {}}]', (None, None)),
+        (blocks_reply((0, 1)), ("invalid_response", None)),
+        (blocks_reply((0, 99), (1, 99)), ("invalid_response", None)),
+        (blocks_reply((0, 1), (0, 2)), ("invalid_response", None)),
+        (blocks_reply((0, 1), (1, 2)).replace(block_hash(1), "0x", 1), ("invalid_response", None)),
+        (blocks_reply((1, 2), (0, 1)), (None, None)),
     ],
 )
 def test_each_kind_of_failure_is_named(answer, failure):
@@ -72,23 +89,40 @@ def test_each_kind_of_failure_is_named(answer, failure):
     assert exchange("node", request_body("get_blocks", 1, 2), FetchSettings(transport))[1:] == failure
 
 
-def test_ranges_are_completed_while_a_failed_endpoint_rests(spark):
-    jobs = frame(spark, "ingest_jobs", [job(1, stop_block=398), job(2, chain_id=7, stop_block=0), job(3)])
-    fetched = download_whole_ranges(jobs, endpoints(spark, "down", "fine", "archive:fine"), nodes(398, rest_turns=1000))
-    report = tuples(download_report(fetched), "job_id", "first_block", "complete", "block_count", "log_count")
-    assert report == [
-        *((1, first, True, 2, 4) for first in range(0, 398, 2)),
-        (1, 398, True, 1, 2),
-        (2, 0, False, None, None),
+def test_every_job_is_downloaded_while_a_failed_endpoint_rests(spark):
+    jobs = frame(spark, "ingest_jobs", [job(1, stop_block=398), job(2, chain_id=7, stop_block=0), job(3, start_block=390)])
+    live = LiveNodes(endpoints(spark, "down", "fine", "archive:fine"), nodes(400, rest_turns=1000))
+    replies, report = download(jobs, live, ranges=50)
+    assert tuples(report, "job_id", "status", "block_count", "log_count") == [
+        (1, "COMPLETE", 399, 798),
+        (2, "NO_HEAD", 0, 0),
+        (3, "WAITING", 11, 22),
     ]
-    failures = call_log(fetched).where("failure = 'http' AND error_code = 503 AND endpoint_id = 0")
-    assert 1 <= failures.count() <= len(fetched.inputFiles())
+    failures = call_log(replies).where("failure = 'http' AND error_code = 503 AND endpoint_id = 0")
+    assert 1 <= failures.count() <= len(replies.inputFiles())
 
 
-def test_a_request_that_runs_out_of_attempts_stays_in_the_report(spark):
+def test_a_node_that_fails_150_times_still_completes_its_range(spark):
     jobs = frame(spark, "ingest_jobs", [job(stop_block=1)])
-    fetched = download_whole_ranges(jobs, endpoints(spark, "fine", "archive:down"), nodes(1, max_attempts=3))
-    assert tuples(download_report(fetched)) == [(1, 0, 1, False, 2, None, 4, 3)]
+    _, report = download(jobs, LiveNodes(endpoints(spark, "fine", "archive:busy"), nodes(1)))
+    assert tuples(report) == [(1, "COMPLETE", 1, None, 2, 2, 1 + 151, 2, 4)]
+
+
+def test_a_request_that_is_given_up_shows_in_the_report(spark):
+    jobs = frame(spark, "ingest_jobs", [job(stop_block=1)])
+    _, report = download(jobs, LiveNodes(endpoints(spark, "fine", "archive:down"), nodes(1, give_up_after_s=0)))
+    assert tuples(report) == [(1, "UNANSWERED", 1, 0, 2, 1, 2, 2, 0)]
+
+
+def test_recorded_endpoints_take_turns_until_one_answers_well(spark):
+    request = {"job_id": 1, "rpc_method": "get_blocks", "first_block": 1, "last_block": 1, "asked_at": NOON}
+    good = {"http_status": 200, "reply_text": blocks_reply((0, 1))}
+    outcomes = [(4, {})] * 150 + [(9, {})] * 150 + [(6, {}), (9, good), (4, good)]
+    answers = [request | {"answer_id": at, "endpoint_id": node} | rest for at, (node, rest) in enumerate(outcomes)]
+    recorded = RecordedNodes(frame(spark, "node_answers", answers))
+    schema = "job_id bigint, rpc_method string, first_block bigint, last_block bigint, turn bigint"
+    taken = [tuples(recorded.ask(frame(spark, schema, [request | {"turn": turn}])), "reply_id", "attempt_count") for turn in (3, 4)]
+    assert taken == [[(302, 302)], [(301, 302)]]
 
 
 def test_endpoints_are_used_for_what_they_prove_to_serve(spark):
@@ -101,6 +135,35 @@ def test_endpoints_are_used_for_what_they_prove_to_serve(spark):
         working_endpoints(jobs, endpoints(spark, "down", "no-logs"), nodes(5))
 
 
+def test_known_counts_expose_an_endpoint_that_cuts_off_the_last_logs(spark):
+    known = [{"known_id": 1, "chain_id": 1, "block_number": 3, "block_hash": block_hash(3), "tx_hash": "0x1", "expected_count": 2}]
+    inputs = frame(spark, "ingest_jobs", [job()]), endpoints(spark, "fine", "cuts-logs"), nodes(5)
+    assert tuples(working_endpoints(*inputs, frame(spark, "known_counts", known)), "url") == [("archive:fine",), ("fine",)]
+
+
+def test_the_ingest_from_nodes_resumes_within_a_range_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    jobs = frame(spark, "ingest_jobs", [job(1, batch_size=3), job(2, stop_block=3, batch_size=3)])
+
+    def ingest(head: int, forks: tuple = ()) -> NodeIngest:
+        return NodeIngest(spark, str(tmp_path), LiveNodes(endpoints(spark, "fine", "archive:fine"), nodes(head, forks)))
+
+    stopped = ingest(7)
+    stop_once(monkeypatch, stopped.timings)
+    with pytest.raises(Stop):
+        stopped.run(jobs, ranges=1)
+    assert tuples(ingest(7).run(jobs, ranges=2)) == [(1, "WAITING", 8, 7), (2, "COMPLETE", 4, 7)]
+    assert tuples(ingest(9, forks=(7,)).run(jobs))[0] == (1, "BROKEN_LINK", 8, 9)
+
+    rows = with_list_lengths(stopped.table.read())
+    assert tuples(rows, "job_id", "block_number") == [(1, n) for n in range(8)] + [(2, n) for n in range(4)]
+    assert set(tuples(rows, "tx_count", "log_count")) == {(1, 2)}
+    contents = tuples(stopped.downloads.read().where("first_block > 5"), "first_block", "last_block", "tx_count", "log_count")
+    assert contents == [(6, 7, 2, 4), (8, 8, 1, 2), (9, 9, 1, 2)]
+    timings = stopped.timings.read()
+    assert tuples(run_metrics(jobs, timings), "job_id", "blocks_published", "chain_latest_block") == [(1, 8, 9), (2, 4, 7)]
+    assert timings.where("duration_ms IS NULL").isEmpty() and timings.select("timing_id").distinct().count() == timings.count()
+
+
 def test_the_follower_gets_through_a_stop_and_a_reorg(spark, tmp_path, monkeypatch):
     jobs = frame(spark, "ingest_jobs", [job(stop_block=11, batch_size=3, task_limit=4)])
     urls = endpoints(spark, "fine", "archive:fine")
@@ -117,5 +180,6 @@ def test_the_follower_gets_through_a_stop_and_a_reorg(spark, tmp_path, monkeypat
     assert set(tuples(with_list_lengths(table), "tx_count", "log_count")) == {(1, 2)}
     counts = dict(tuples(counts_by_endpoint(second.calls.read(), urls), "rpc_method", "request_count"))
     assert counts == {"get_blocks": 6, "get_logs": 6, "get_light_blocks": 1, "get_latest": 5}
-    metrics = run_metrics(jobs, derive_timings(second.calls.read(), table))
-    assert tuples(metrics) == [(1, 0, 11, 3, 9 + 3 + 5, 9 + 5, 11, 11, None)]
+    timings = second.timings()
+    assert tuples(run_metrics(jobs, timings)) == [(1, 0, 11, 3, 9 + 3 + 5, 9 + 5, 11, 11, 20)]
+    assert tuples(task_histograms(timings).where("task_type = 'publish' AND le = '+Inf'"), "bucket_count") == [(2,)]
