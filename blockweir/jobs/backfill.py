@@ -4,15 +4,20 @@ History is settled, so no rounds are replayed: each job's newest copy of every n
 one join and published in one commit.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.blocks.assemble import encode_chosen
-from blockweir.blocks.selection import job_blocks
-from blockweir.operators.keyed import join_lookup
+from blockweir.blocks.selection import full_rows
+from blockweir.chain.reads import scan_spans
+from blockweir.functions.common import lowered
+from blockweir.operators.keyed import join_lookup, latest, spread
+from blockweir.operators.ranges import NO_UPPER_BOUND
 from blockweir.operators.running import numbered
 from blockweir.sinks.block_table import BlockTable
-from blockweir.sinks.checkpoints import Checkpoints, checkpoints_of
+from blockweir.sinks.checkpoints import Checkpoints, checkpoint_heads, extended_checkpoints
 from blockweir.sinks.table import Table
 from blockweir.workspace import materialize, temporary_steps
 
@@ -23,7 +28,7 @@ _BLOCK = ["job_id", "block_number"]
 def backfill(
     jobs: DataFrame,
     raw_blocks: DataFrame,
-    raw_logs: DataFrame,
+    raw_logs: DataFrame | Callable[[DataFrame], DataFrame],
     table_path: str,
     state_folder: str,
     start: int | None = None,
@@ -32,66 +37,80 @@ def backfill(
 ) -> DataFrame:
     """Publish each bounded job's blocks from its lowest fetched number up to the first break in the chain.
 
-    `start` and `stop` narrow all jobs' ranges, so a large load can be committed in slices. A job with a
-    checkpoint under `state_folder` continues from it, and a rerun adds nothing.
+    `start` and `stop` narrow all jobs' ranges and scans, so a large load can be committed in slices. What a job has in
+    the table, and the head of its checkpoint under `state_folder`, stand: fetched blocks only fill in what is missing,
+    and must link up with them. So a slice below the checkpoint is loaded, one above continues from it, and a rerun adds
+    nothing. `raw_logs` may be a function that finds the logs of given blocks, such as `LogIndex.logs_of`.
 
-    Returns, and stores as `halts` under `state_folder`, each job's `last_block` and the `reason` why it halted
-    there: COMPLETE, MISSING_BLOCK, BROKEN_LINK or NOTHING_FETCHED.
+    Returns, and stores as `halts` under `state_folder`, each job's `last_block` and the `reason` why it halted there:
+    MISSING_BLOCK, BROKEN_LINK, NOTHING_FETCHED, or COMPLETE if its whole range is in the table now. A job that got to
+    its end but lacks lower numbers, which were never fetched, has MISSING_START.
     """
     spark = jobs.sparkSession
     table = BlockTable(spark, table_path, partition_size)
     checkpoints = Checkpoints(spark, f"{state_folder}/checkpoints")
+    low, high = start or 0, NO_UPPER_BOUND if stop is None else stop
     jobs = jobs.dropna(subset="stop_block").select(
         "job_id",
         "reorg_threshold",
-        F.greatest("start_block", F.lit(start)).alias("start_block"),
-        F.least("stop_block", F.lit(stop)).alias("stop_block"),
+        F.greatest("start_block", F.lit(low)).alias("start_block"),
+        F.least("stop_block", F.lit(high)).alias("stop_block"),
     )
-    saved = checkpoints.read().where("size(blocks) > 0").join(jobs, "job_id", "left_semi")
+    raw_blocks, saved = raw_blocks.where(F.col("block_number").between(low, high)), checkpoints.saved()
 
-    candidates = materialize(_candidates(jobs, raw_blocks, saved))
+    candidates = materialize(_candidates(jobs, raw_blocks, table, checkpoint_heads(saved)))
     halts = Table(spark, f"{state_folder}/halts")
     halts.replace(_halts(jobs, candidates))
-    linked = join_lookup(candidates, halts.read(), "job_id", "inner").where(
-        "fetch_id IS NOT NULL AND block_number <= last_block"
-    )
+    linked = join_lookup(candidates, halts.read(), "job_id", "inner").where("is_loadable AND block_number <= last_block")
 
-    # After a stop between a publish and its checkpoint, the table is ahead of the checkpoint.
-    in_table = table.read().selectExpr(*_BLOCK, "hash AS block_hash")
-    new = numbered(linked.join(in_table, in_table.columns, "left_anti"), _BLOCK, "position")
-    if not new.isEmpty() or not table.exists():
-        table.publish(encode_chosen(new, raw_blocks, raw_logs))
-
-    held = saved.select("job_id", F.inline("blocks"))
-    checkpoints.save(checkpoints_of(held.unionByName(linked.select(held.columns)), jobs))
+    new = numbered(linked.where("fetch_id IS NOT NULL"), _BLOCK, "position")
+    if not table.exists() or not new.isEmpty():
+        table.publish(encode_chosen(new, raw_blocks, raw_logs(new) if callable(raw_logs) else raw_logs))
+    checkpoints.save(extended_checkpoints(saved, linked, jobs))
     return halts.read()
 
 
-def _candidates(jobs: DataFrame, raw_blocks: DataFrame, saved: DataFrame) -> DataFrame:
-    """Each job's blocks in range above its checkpoint, led by the checkpoint's head, which they must link to."""
-    heads = saved.select("job_id", F.element_at("blocks", -1).alias("head"))
-    ranges = jobs.join(heads, "job_id", "left").select(
-        "job_id", F.greatest("start_block", F.col("head.block_number") + 1).alias("next_block"), "stop_block"
+def _candidates(jobs: DataFrame, raw_blocks: DataFrame, table: BlockTable, heads: DataFrame) -> DataFrame:
+    """Per job and number, the block that counts: the table's, else the one fetched last, else the checkpoint's head.
+
+    Beyond the range, these include what it must link to: a head below it, and the table's block just above.
+    """
+    above = F.coalesce(F.try_add("stop_block", F.lit(1)), "stop_block")
+    spans = jobs.select("job_id", "stop_block", F.col("start_block").alias("low"), above.alias("high"))
+    spans = spans.join(heads.toDF("job_id", "head", "head_hash"), "job_id", "left")
+    stored = scan_spans(table, spans.select("low", "high"), table.partition_size).selectExpr(
+        *_BLOCK, "lower(hash) AS block_hash", "lower(parent_hash) AS parent_hash", "(2 AS kind, publish_seq AS id) AS rank"
+    )
+    fetched = full_rows(raw_blocks).select(
+        *_BLOCK, *lowered("block_hash", "parent_hash"), F.expr("(1 AS kind, fetch_id AS id) AS rank"), "fetch_id", "chain_id"
+    )
+    in_reach = join_lookup(fetched.unionByName(stored, allowMissingColumns=True), spans, "job_id", "inner").where(
+        """block_number BETWEEN low AND if(fetch_id IS NULL, high, stop_block)
+           AND NOT (block_number <=> head AND block_hash <> head_hash)"""
+    )
+    leading = spans.where("head <= stop_block").selectExpr(
+        "job_id", "head AS block_number", "head_hash AS block_hash", "(0 AS kind, 0L AS id) AS rank", "stop_block"
     )
-    fetched = job_blocks(raw_blocks)
-    in_range = join_lookup(fetched, ranges, "job_id", "inner").where("block_number BETWEEN next_block AND stop_block")
-    return in_range.select(fetched.columns).unionByName(heads.select("job_id", "head.*"), allowMissingColumns=True)
+    offered = spread(in_reach.select(*fetched.columns, "stop_block")).unionByName(leading, allowMissingColumns=True)
+    is_loadable = F.expr("rank.kind > 0 AND block_number <= stop_block")
+    return latest(offered, _BLOCK, "rank").withColumn("is_loadable", is_loadable).drop("rank", "stop_block")
 
 
 def _halts(jobs: DataFrame, candidates: DataFrame) -> DataFrame:
     """A job gets as far as its lowest block that no block links on to."""
     children = candidates.selectExpr("job_id", "block_number - 1 AS block_number", "parent_hash AS claimed")
+    end = F.when(~F.col("claimed").eqNullSafe(F.col("block_hash")), F.struct("block_number", "claimed"))
     ends = (
         candidates.join(children, _BLOCK, "left")
-        .where("claimed IS DISTINCT FROM block_hash")
         .groupBy("job_id")
-        .agg(F.min("block_number").alias("last_block"), F.min_by(F.isnull("claimed"), "block_number").alias("missing"))
+        .agg(F.min(end).alias("last"), F.count_if("is_loadable").alias("loadable"))
     )
     return jobs.join(ends, "job_id", "left").selectExpr(
         "job_id",
-        "last_block",
-        """CASE WHEN last_block IS NULL THEN 'NOTHING_FETCHED'
-                WHEN last_block >= stop_block THEN 'COMPLETE'
-                WHEN missing THEN 'MISSING_BLOCK'
-                ELSE 'BROKEN_LINK' END AS reason""",
+        "if(last.block_number > stop_block, stop_block, last.block_number) AS last_block",
+        """CASE WHEN last IS NULL THEN 'NOTHING_FETCHED'
+                WHEN last.claimed IS NOT NULL THEN 'BROKEN_LINK'
+                WHEN last.block_number < stop_block THEN 'MISSING_BLOCK'
+                WHEN loadable <= stop_block - start_block THEN 'MISSING_START'
+                ELSE 'COMPLETE' END AS reason""",
     )

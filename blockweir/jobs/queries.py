@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from blockweir.blocks.payloads import with_list_lengths
 from blockweir.blocks.selection import BY_NUMBER
 from blockweir.jobs.backfill import backfill
+from blockweir.jobs.download import download
 from blockweir.jobs.exports import export_logs, export_transactions
+from blockweir.jobs.node_ingest import NodeIngest
 from blockweir.jobs.refresh import CanonicalTable, append_changed_blocks
+from blockweir.jobs.repair import repair_payloads
 from blockweir.jobs.reply_ingest import ingest_replies
+from blockweir.operators.keyed import join_lookup
 from blockweir.operators.running import over_earlier, row_count
 from blockweir.sinks.block_table import BlockTable
+from blockweir.sources.answers import RecordedNodes
 from blockweir.sources.replies import decode_replies, land_replies, read_landed_replies, store_decoded
 from blockweir.sources.tables import read_table, read_tables
 from blockweir.workspace import new_folder
@@ -27,6 +32,33 @@ def backfill_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("job_id", "block_number", "chain_id", *_CONTENTS)
 
 
+def fetch_from_live_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download every job's ranges from what its configured endpoints are recorded to have answered; report each job."""
+    jobs, endpoints, answers = read_tables(spark, data_dir, "ingest_jobs", "rpc_endpoints", "node_answers")
+    in_use = join_lookup(answers, endpoints.where("weight > 0"), "endpoint_id", "left_semi")
+    return download(jobs, RecordedNodes(in_use))[1]
+
+
+def ingest_from_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every job from its nodes' recorded answers to a new block table, and name the answers behind each row."""
+    jobs, answers = read_tables(spark, data_dir, "ingest_jobs", "node_answers")
+    ingest = NodeIngest(spark, new_folder(spark, "node-ingest"), RecordedNodes(answers))
+    ingest.run(jobs)
+    taken = ingest.downloads.read().selectExpr("reply_id AS source_id", "logs_reply_id").distinct()
+    written = with_list_lengths(ingest.table.read()).drop("block_data")
+    return join_lookup(written, taken, "source_id").selectExpr(
+        "job_id", "block_number", *_CONTENTS[1:], "source_id AS block_answer_id", "logs_reply_id AS log_answer_id"
+    )
+
+
+def repair_block_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the faulty canonical blocks of a copy of the block table again; return what became of each."""
+    published, raw_blocks, raw_logs = read_tables(spark, data_dir, "published_blocks", "raw_blocks", "raw_logs")
+    folder = new_folder(spark, "repair")
+    BlockTable(spark, f"{folder}/blocks").append(published)
+    return repair_payloads(BlockTable(spark, f"{folder}/blocks"), raw_blocks, raw_logs, folder)
+
+
 def decode_rpc_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the batch replies into tables of blocks, logs and failures; return each reply's outcome."""
     decoded = decode_replies(read_table(spark, data_dir, "rpc_replies"))

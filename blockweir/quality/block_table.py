@@ -66,13 +66,3 @@ def reconcile_counts(published: DataFrame, raw_blocks: DataFrame, raw_logs: Data
                 WHEN published_txs <> fetched_txs OR published_logs <> fetched_logs THEN 'COUNT_MISMATCH'
                 ELSE 'MATCH' END AS status""",
     )
-
-
-def count_deviations(published: DataFrame, known: DataFrame) -> DataFrame:
-    """Spot check: the blocks in `known` whose canonical payload lacks the `known_txs` or `known_logs` given there.
-
-    A null expectation is not checked. A block that is missing or unreadable always deviates.
-    """
-    measured = with_list_lengths(published.join(known, BY_NUMBER, "left_semi"))
-    compared = known.join(canonical_rows(measured, "tx_count", "log_count"), BY_NUMBER, "left")
-    return compared.where("tx_count IS NULL OR tx_count <> known_txs OR log_count <> known_logs")

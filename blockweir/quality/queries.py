@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockweir.quality import block_table, checkpoints, logs
+from blockweir.quality import block_table, checkpoints, known_counts, logs
 from blockweir.quality.quarantine import quarantine_malformed
 from blockweir.quality.repairs import ranges_to_repair
 from blockweir.quality.transactions import nonce_irregularities
@@ -27,7 +27,18 @@ def refetch_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def repair_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the block table to fetch again, because their payloads or links are faulty."""
-    return ranges_to_repair(read_table(spark, data_dir, "published_blocks"))
+    return ranges_to_repair(*read_tables(spark, data_dir, "published_blocks", "raw_blocks", "raw_logs"))
+
+
+def spot_check_block_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical payloads held against counts that are known from elsewhere."""
+    return known_counts.spot_check(*read_tables(spark, data_dir, "published_blocks", "known_counts"))
+
+
+def admit_endpoints_by_known_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's endpoints, admitted if their first answers show the counts that are known from elsewhere."""
+    answers, known = read_tables(spark, data_dir, "node_answers", "known_counts")
+    return known_counts.admit_endpoints(answers, known, new_folder(spark, "admission"))
 
 
 def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.blocks.selection import BY_NUMBER, canonical_rows
-from blockweir.functions.decoding import decode_message
+from blockweir.blocks.selection import BY_NUMBER, canonical_rows, full_rows, tx_count, with_log_count
+from blockweir.functions.common import is_true, lowered
+from blockweir.functions.decoding import LIST_LENGTHS, decode_message
 from blockweir.functions.messages import EVM_BLOCK
+from blockweir.operators.keyed import latest
 from blockweir.operators.running import with_run
 from blockweir.workspace import materialize
 
 
 def payload_faults(published: DataFrame) -> DataFrame:
-    """Add each row's first `fault`, or null if its payload is sound.
+    """Add each row's `tx_count`, `log_count` and first `fault`, which is null if its payload is sound in itself.
 
     A payload may be UNREADABLE or that of an OTHER_BLOCK. It has FOREIGN_LOGS if a log names another block or a
     transaction that the block lacks, and MISSING_LOGS if its logs are not numbered from 0 without a hole.
@@ -19,39 +21,58 @@ def payload_faults(published: DataFrame) -> DataFrame:
     fields = [*BY_NUMBER, "block_hash", "transactions.tx_hash", "logs.block_hash", "logs.tx_hash", "logs.log_index"]
     fault = """
         CASE WHEN block IS NULL THEN 'UNREADABLE'
-             WHEN block.chain_id <> chain_id OR block.block_number <> block_number OR block.block_hash <> lower(hash)
+             WHEN NOT (block.chain_id <=> chain_id AND block.block_number <=> block_number)
+                  OR lower(block.block_hash) <> lower(hash)
                  THEN 'OTHER_BLOCK'
              WHEN exists(block.logs.block_hash, named -> named <> block.block_hash)
                   OR size(array_except(array_compact(block.logs.tx_hash), block.transactions.tx_hash)) > 0
                  THEN 'FOREIGN_LOGS'
              WHEN size(filter(block.logs.log_index, (index, place) -> index IS DISTINCT FROM place)) > 0
                  THEN 'MISSING_LOGS' END"""
-    decoded = published.withColumn("block", decode_message("block_data", EVM_BLOCK, fields))
-    return decoded.withColumn("fault", F.expr(fault)).drop("block")
+    decoded = published.withColumn("block", decode_message("block_data", EVM_BLOCK, fields, LIST_LENGTHS))
+    return decoded.select(*published.columns, "block.tx_count", "block.log_count", F.expr(fault).alias("fault"))
 
 
-def ranges_to_repair(published: DataFrame) -> DataFrame:
-    """Each run of consecutive canonical blocks that are faulty, with the `faults` found in it.
+def canonical_faults(published: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
+    """The canonical rows with their `payload_faults`, held against what has landed under their hash.
+
+    `fetch_id` names the full block fetched last with the row's number and hash, if there is one. A payload `is_short`
+    if it has fewer transactions than that block or fewer logs than have landed; a list that is empty or cut off at its
+    end shows in no other way.
+    """
+    version = [*BY_NUMBER, "block_hash"]
+    described = ["job_id", F.lower("hash").alias("block_hash"), *lowered("parent_hash"), "tx_count", "log_count", "fault"]
+    stored = canonical_rows(payload_faults(published), *described).withColumnsRenamed(
+        {"tx_count": "stored_txs", "log_count": "stored_logs"}
+    )
+    fetched = full_rows(raw_blocks).select(*BY_NUMBER, *lowered("block_hash"), "fetch_id", tx_count())
+    compared = with_log_count(stored.join(latest(fetched, version, "fetch_id"), version, "left"), raw_logs)
+    is_short = is_true(F.expr("stored_txs < tx_count OR stored_logs < log_count"))
+    return compared.withColumn("is_short", is_short).drop("tx_count", "log_count")
+
+
+def ranges_to_repair(published: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
+    """Each run of consecutive canonical blocks that are faulty or INCOMPLETE, with the `faults` found in it.
 
     Either side of a BROKEN_LINK may be the stale one, so both count. Numbers that were never published are not
     faults; the download plans cover them.
     """
-    blocks = materialize(canonical_rows(payload_faults(published), "hash", "parent_hash", "fault"))
+    blocks = materialize(canonical_faults(published, raw_blocks, raw_logs))
     children = blocks.selectExpr("chain_id", "block_number - 1 AS block_number", "parent_hash AS claimed")
     unlinked = (
         blocks.join(children, BY_NUMBER)
-        .where("lower(claimed) <> lower(hash)")
+        .where("claimed <> block_hash")
         .selectExpr(
             "chain_id", "explode(array(block_number, block_number + 1)) AS block_number", "'BROKEN_LINK' AS fault"
         )
     )
-    faulty = (
-        blocks.where("fault IS NOT NULL")
-        .select(unlinked.columns)
-        .union(unlinked)
-        .groupBy(*BY_NUMBER)
-        .agg(F.collect_set("fault").alias("faults"))
-    )
+    own = blocks.selectExpr(*BY_NUMBER, "coalesce(fault, if(is_short, 'INCOMPLETE', NULL)) AS fault")
+    return fault_ranges(own.where("fault IS NOT NULL").union(unlinked))
+
+
+def fault_ranges(faults: DataFrame) -> DataFrame:
+    """Rows of chain, number and `fault` merged into runs of consecutive numbers."""
+    faulty = faults.groupBy(*BY_NUMBER).agg(F.collect_set("fault").alias("faults"))
     return (
         with_run(faulty, ["chain_id"], "block_number")
         .withColumn("fault", F.explode("faults"))

@@ -8,10 +8,12 @@ from blockweir.functions.messages import EVM_BLOCK
 from blockweir.jobs.backfill import backfill
 from blockweir.jobs.exports import export_logs
 from blockweir.jobs.refresh import CanonicalTable, append_changed_blocks, import_blocks
+from blockweir.jobs.repair import repair_payloads
 from blockweir.jobs.reply_ingest import ingest_replies
 from blockweir.monitoring import models
+from blockweir.monitoring.progress import throughput_by_range_size
 from blockweir.plans.endpoints import admit_jobs, assign_calls
-from blockweir.quality.block_table import count_deviations
+from blockweir.quality.block_table import reconcile_counts
 from blockweir.quality.logs import audit_log_completeness
 from blockweir.quality.quarantine import quarantine_malformed
 from blockweir.quality.repairs import ranges_to_repair
@@ -20,7 +22,7 @@ from blockweir.sinks.checkpoints import Checkpoints, as_resume_points
 from blockweir.sinks.table import Table
 from blockweir.sources.replies import decode_replies, store_decoded
 from tests import wire
-from tests.support import Stop, block_hash, fetched, frame, job, published, rows_of, tuples
+from tests.support import Stop, block_hash, fetched, frame, job, logged, published, rows_of, tuples
 
 
 def stored(spark, path, *columns):
@@ -68,6 +70,15 @@ class TestBackfill:
         points = as_resume_points(Checkpoints(spark, str(tmp_path / "checkpoints")).read())
         assert tuples(points, "block_number") == [(number,) for number in range(4, 9)]
 
+    def test_a_slice_below_the_checkpoint_is_loaded(self, spark, tmp_path, load):
+        jobs, blocks = [job(stop_block=9)], fetched(0, range(10))
+        assert load(jobs, blocks[5:]) == [(1, 9, "MISSING_START")]
+        assert load(jobs, blocks, start=5, stop=9) == [(1, 9, "COMPLETE")]
+        assert load(jobs, blocks, start=0, stop=4) == [(1, 4, "COMPLETE")]
+        assert load(jobs, blocks) == [(1, 9, "COMPLETE")]
+        assert stored(spark, tmp_path / "blocks", "block_number") == [(number,) for number in range(10)]
+        assert stored(spark, tmp_path / "checkpoints", "blocks.block_number") == [([5, 6, 7, 8, 9],)]
+
 
 def reply(reply_id: int, method: str, number: int, result) -> dict:
     keys = {"reply_id": reply_id, "job_id": 1, "chain_id": 56, "first_block": number, "last_block": number}
@@ -268,11 +279,28 @@ def test_endpoints_can_be_held_against_known_log_counts(spark, tmp_path):
     assert stored(spark, tmp_path, "endpoint_id", "served_logs", "expected_logs") == [(2, 2, 4), (3, 3, 4)]
 
 
-def test_payloads_can_be_held_against_known_counts(spark):
-    rows = frame(spark, "published_blocks", published(1, [1, 2], block_data=payload(1, transactions=[{}, {}])))
-    known = [{"chain_id": 1, "block_number": number, "known_txs": txs} for number, txs in [(1, 2), (2, 3), (3, 0)]]
-    known = frame(spark, "chain_id bigint, block_number bigint, known_txs bigint, known_logs bigint", known)
-    assert tuples(count_deviations(rows, known), "block_number", "tx_count") == [(2, 2), (3, None)]
+def test_repaired_payloads_reconcile_and_a_rerun_adds_nothing(spark, tmp_path):
+    table = BlockTable(spark, str(tmp_path / "blocks"))
+    # The second and third payloads are damaged for the test.
+    rows = [row | {"block_data": data} for row, data in zip(published(1, [1, 2, 3]), [payload(1), b"\xff", payload(9)])]
+    table.append(frame(spark, "published_blocks", rows))
+    landed = frame(spark, "raw_blocks", fetched(0, [1, 2], job_id=5)), frame(spark, "raw_logs", [logged(1, 1, 0)])
+    outcomes = tuples(repair_payloads(table, *landed, str(tmp_path)), "block_number", "fault", "repaired", "log_count")
+    assert outcomes == [(1, "INCOMPLETE", True, 1), (2, "UNREADABLE", True, 0), (3, "FOREIGN", False, 0)]
+    assert tuples(repair_payloads(table, *landed, str(tmp_path)), "block_number") == [(3,)]
+    assert tuples(table.read(), "publish_seq", "job_id") == [(seq, 1) for seq in range(1, 6)]
+    assert tuples(reconcile_counts(table.read(), *landed), "status") == [("MATCH",), ("MATCH",), ("ONLY_PUBLISHED",)]
+    assert stored(spark, tmp_path / "refetch") == [(1, 3, 3, ["FOREIGN"])]
+
+
+def test_rates_count_only_the_time_of_tasks_whose_contents_are_known(spark):
+    task = {"job_id": 1, "task_type": "single-task", "block_count": 2}
+    spans = [(0, 1, 500), (10, 11, 1000), (1, 2, 1500)]
+    tasks = [task | {"timing_id": first, "first_block": first, "last_block": last, "duration_ms": ms} for first, last, ms in spans]
+    tasks.append(task | {"timing_id": 99, "block_count": 1, "first_block": 99, "last_block": 99, "duration_ms": 250})
+    landed = frame(spark, "raw_blocks", fetched(0, [0, 1], transactions=[{}] * 3)), frame(spark, "raw_logs", [logged(1, 1, 0)])
+    rates = throughput_by_range_size(frame(spark, "task_timings", tasks), frame(spark, "ingest_jobs", [job()]), *landed)
+    assert tuples(rates) == [(1, 1, 1, 250.0, 4.0, 0, None, None), (1, 2, 3, 1000.0, 2.0, 1, 12.0, 2.0)]
 
 
 def test_faulty_blocks_are_merged_into_ranges_to_repair(spark):
@@ -289,8 +317,9 @@ def test_faulty_blocks_are_merged_into_ranges_to_repair(spark):
         for number, row in enumerate(published(1, range(10)))
     ]
     rows[8]["parent_hash"] = "0x0"
-    assert tuples(ranges_to_repair(frame(spark, "published_blocks", rows))) == [
-        (1, 1, 2, ["OTHER_BLOCK", "UNREADABLE"]),
+    landed = frame(spark, "raw_blocks", []), frame(spark, "raw_logs", [logged(1, 0, 0), logged(2, 5, 0)])
+    assert tuples(ranges_to_repair(frame(spark, "published_blocks", rows), *landed)) == [
+        (1, 0, 2, ["INCOMPLETE", "OTHER_BLOCK", "UNREADABLE"]),
         (1, 4, 4, ["FOREIGN_LOGS"]),
         (1, 6, 8, ["BROKEN_LINK", "MISSING_LOGS"]),
     ]
