@@ -1,55 +1,24 @@
-"""A table's appends as a stream."""
+"""A table's appends as a stream.
 
-from collections.abc import Iterator
-from functools import partial
+Spark follows the commit files rather than the data folder, so a consumer never sees the files of a failed write, and
+does not see rows again when they are compacted. It must keep up within the retention periods.
+"""
 
-import pyarrow as pa
-import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from blockweir.sinks.table import Table
-from blockweir.workspace import task_count
-
-_ROWS_PER_READ = 256
-
-
-def stream_appends(table: Table, *columns: str, commits_per_batch: int = 100) -> DataFrame:
-    """The rows that are appended to `table`, in whole commits and in commit order; all columns unless named.
-
-    Spark follows the commit files rather than the data folder, so a consumer never sees the files of a failed
-    write, and does not see rows again when they are compacted. It must keep up within the retention periods.
-    Tasks open the files with pyarrow, which must be able to reach the table's file system.
-    """
-    spark = table.spark
-    schema = table.read([]).select(*columns or ["*"]).schema
-    commits = spark.readStream.schema("operation string, added array<string>")
-    read = partial(_read_files, schema=to_arrow_schema(schema), partition_by=table.partition_by)
-    return (
-        commits.option("maxFilesPerTrigger", commits_per_batch)
-        .json(table.commit_folder)
-        .where("operation = 'append'")
-        .select(F.explode("added").alias("folder"))
-        .select(F.concat(F.lit(f"{table.data_folder}/"), "folder").alias("folder"))
-        .mapInArrow(_list_files, "folder string, name string")
-        .repartition(task_count(spark), "folder", "name")
-        .mapInArrow(read, schema)
-    )
-
-
-def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            if names := [path.rpartition("/")[2] for path in ds.dataset(folder).files]:
-                yield pa.record_batch({"folder": [folder] * len(names), "name": names})
-
-
-def _read_files(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, partition_by: str | None
-) -> Iterator[pa.RecordBatch]:
-    partitioning = ds.partitioning(pa.schema([field for field in schema if field.name == partition_by]), flavor="hive")
-    for batch in batches:
-        for file in batch.to_pylist():
-            rows = ds.dataset(f"{file['folder']}/{file['name']}", schema, partitioning=partitioning)
-            yield from rows.to_batches(batch_size=_ROWS_PER_READ, use_threads=False)
+
+from blockweir.sinks.table import Staged, Table
+
+COMMITS_PER_BATCH = 100
+
+
+def stream_appends(table: Table) -> DataFrame:
+    """Each `folder` that is appended to `table`, in whole commits and in commit order."""
+    reader = table.spark.readStream.schema("operation string, added array<string>")
+    commits = reader.option("maxFilesPerTrigger", COMMITS_PER_BATCH).json(table.commit_folder)
+    return commits.where("operation = 'append'").select(F.explode("added").alias("folder"))
+
+
+def read_appended(table: Table, folders: DataFrame) -> DataFrame:
+    """The rows of one micro-batch of `stream_appends`, as an ordinary Parquet scan."""
+    return table.scan(Staged(table.head().schema, [folder for (folder,) in folders.collect()]))

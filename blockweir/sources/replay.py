@@ -20,8 +20,10 @@ _MIN_ROWS_PER_FILE = 5_000
 def landing_stream(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in or below `folder`, as a stream with the declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    """The Parquet files that appear in or below `folder`, or that one file, as a stream with the declared schema."""
+    files, reader = Files(spark, folder), spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if not files.is_folder(files.root):
+        reader = reader.option("basePath", files.root.rpartition("/")[0])
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
@@ -66,7 +68,7 @@ class Replay:
             self._files.move(f"{self._waiting}/{name}", f"{self._landing}/{name}")
 
 
-def play(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
+def play(start: Callable[..., StreamingQuery | None], *replays: Replay) -> None:
     """Deliver the replays slice by slice, each time running `start(*streams)` until it has caught up.
 
     Every slice is thus one micro-batch, and the job restarts from its saved state between any two.
@@ -74,4 +76,5 @@ def play(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
     for _ in range(max(replay.remaining for replay in replays)):
         for replay in replays:
             replay.deliver()
-        start(*(replay.stream for replay in replays)).awaitTermination()
+        if query := start(*(replay.stream for replay in replays)):
+            query.awaitTermination()

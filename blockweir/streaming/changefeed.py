@@ -1,55 +1,104 @@
 """The block table as a feed of APPLY and RETRACT events, for consumers that can undo a reorged block."""
 
-from functools import reduce
+from bisect import bisect_left
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from blockweir.chain.reads import scan_spans
 from blockweir.functions.common import block_partition
+from blockweir.functions.quantities import div
 from blockweir.operators.crossings import next_reaching
 from blockweir.operators.keyed import join_lookup, latest, spread
-from blockweir.operators.running import highest, over_earlier
+from blockweir.operators.running import highest, over_earlier, row_count
 from blockweir.sinks.table import Batch, Table
 from blockweir.streaming.runner import run_batches
-from blockweir.workspace import materialize
+from blockweir.workspace import materialize, materialize_measuring
+
+STRETCH_ROWS = 100_000
 
 _BLOCK = ["job_id", "block_number"]
 _ROW = [*_BLOCK, "hash", "publish_seq"]
 _FEED = "cause_seq bigint, action string, block_number bigint, job_id bigint, hash string, block_partition bigint"
 
 
-def live_spells(published: DataFrame) -> DataFrame:
+def live_spells(published: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """The rows that made their block live, each with the row that retracted it, if any, as `retracted_by`.
 
     A row is applied unless its hash is live at its number, and it retracts its job's blocks from that number up.
-    A row that changes its number's hash is certainly applied. A repeat is applied if the copy before it was
-    retracted in between, and may then retract others in turn, so a job is examined until none changes.
+    A job is folded with a stack of live blocks, in stretches of `stretch_rows` rows that run side by side. That settles
+    a job of one stretch. Longer ones are stitched: see `_stitched`.
+    """
+    rows = published.select(_ROW)
+    long_jobs, (long_count,) = materialize_measuring(
+        rows.groupBy("job_id").count().where(F.col("count") > stretch_rows), F.count("*")
+    )
+    short = join_lookup(rows, long_jobs, "job_id", "left_anti").selectExpr("*", "0L AS stretch", "true AS surely_applied")
+    folded = [_folded(short)]
+    if long_count:
+        folded += _stitched(join_lookup(rows, long_jobs, "job_id", "left_semi"), stretch_rows)
+    return reduce(DataFrame.union, (part.where("applied").select(*_ROW, "retracted_by") for part in folded))
+
+
+def _stitched(rows: DataFrame, stretch_rows: int) -> list[DataFrame]:
+    """The folded rows of jobs with several stretches.
+
+    A stretch cannot know whether a block that it repeats from an earlier one is still live, and takes it to be. Then
+    retractions are found across stretches, and jobs in which that proves wrong are folded again with what was learned.
+    Each pass settles at least one more stretch of a job; only a chain of revivals across borders needs more than two.
     """
-    last_copy = highest(F.struct("publish_seq", "hash"))
-    rows = over_earlier(published.select(_ROW), _BLOCK, ["publish_seq"], last=last_copy).selectExpr(
-        *_ROW, "last.publish_seq AS last_seq", "last.hash IS DISTINCT FROM hash AS applied"
+    placed = over_earlier(rows, ["job_id"], ["publish_seq"], place=row_count())
+    placed = materialize(placed.select(*_ROW, div("place", stretch_rows).alias("stretch")))
+    rows = over_earlier(placed, _BLOCK, ["publish_seq"], last=highest(F.struct("publish_seq", "hash"))).selectExpr(
+        *placed.columns,
+        "last.publish_seq AS last_seq",
+        "last.hash IS DISTINCT FROM hash AS surely_applied",
     )
     number, settled = F.col("block_number"), []
     while True:
-        rows = materialize(rows)
-        ended = materialize(
-            next_reaching(rows, rows.where("applied"), ["job_id"], "publish_seq", "block_number", number, rising=False)
-        )
-        ends = ended.selectExpr("publish_seq AS last_seq", "reached_at AS last_ended")
-        revived = rows.where("NOT applied").join(ends, "last_seq").where("last_ended < publish_seq")
+        folded = _folded(rows).drop("retracted_by")
+        ends = next_reaching(folded, folded.where("applied"), ["job_id"], "publish_seq", "block_number", number, False)
+        ended = materialize(ends.withColumnRenamed("reached_at", "retracted_by"))
+        last_copies = ended.selectExpr("publish_seq AS last_seq", "retracted_by AS last_ended")
+        revived = folded.where("NOT applied").join(last_copies, "last_seq").where("last_ended < publish_seq")
         if revived.isEmpty():
-            break
+            return [*settled, ended]
         changed_jobs = revived.select("job_id").distinct()
         settled.append(join_lookup(ended, changed_jobs, "job_id", "left_anti"))
         rows = (
-            join_lookup(rows, changed_jobs, "job_id", "left_semi")
+            join_lookup(folded, changed_jobs, "job_id", "left_semi")
             .join(revived.select("publish_seq", "last_ended"), "publish_seq", "left")
-            .selectExpr(*_ROW, "last_seq", "applied OR last_ended IS NOT NULL AS applied")
+            .selectExpr(*placed.columns, "last_seq", "surely_applied OR last_ended IS NOT NULL AS surely_applied")
         )
-    spells = reduce(DataFrame.unionByName, settled, ended).where("applied")
-    return spells.selectExpr(*_ROW, "reached_at AS retracted_by")
+
+
+def _folded(rows: DataFrame) -> DataFrame:
+    """Add `applied` and `retracted_by`, as far as each row's own stretch shows them."""
+    ordered = rows.repartition("job_id", "stretch").sortWithinPartitions("job_id", "stretch", "publish_seq")
+    blank = ordered.selectExpr("*", "false AS applied", "bigint(NULL) AS retracted_by")
+    return materialize(blank.mapInArrow(partial(_fold_stretches, to_arrow_schema(blank.schema)), blank.schema))
+
+
+def _fold_stretches(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row that is not `surely_applied` repeats a block from before the stretch, live until a lower row is applied."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, stretch in groupby(rows, itemgetter("job_id", "stretch")):
+        stretch, live = list(stretch), []
+        for row in stretch:
+            below = bisect_left(live, row["block_number"], key=itemgetter("block_number"))
+            is_live = below < len(live) and all(live[below][name] == row[name] for name in ("block_number", "hash"))
+            if not is_live and (row["surely_applied"] or below > 0):
+                for retracted in live[below:]:
+                    retracted["retracted_by"] = row["publish_seq"]
+                live[below:], row["applied"] = [row], True
+        yield pa.RecordBatch.from_pylist(stretch, schema)
 
 
 class ReorgFeed:
@@ -66,14 +115,14 @@ class ReorgFeed:
         self.feed = Table(spark, f"{folder}/feed", "block_partition", ["cause_seq"], _FEED)
         self._heights = Table(spark, f"{folder}/heights", schema="job_id bigint, high bigint")
 
-    def start(self, published: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of published rows."""
+    def start(self, published: DataFrame | Table, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of published rows, or a block table."""
         tables = [self.feed, self._heights]
-        return run_batches(published.select(_ROW), self._extend, f"{self.folder}/progress", every, tables)
+        return run_batches(published, self._extend, f"{self.folder}/progress", every, tables)
 
     def _extend(self, rows: DataFrame, batch: Batch) -> None:
         if not self.feed.head().includes(batch):
-            spells = live_spells(materialize(rows.unionByName(self._live_blocks_in_reach(rows))))
+            spells = live_spells(materialize(rows.select(_ROW).unionByName(self._live_blocks_in_reach(rows))))
             arrived = rows.selectExpr("publish_seq", "publish_seq AS applied_by")
             causes = F.expr("stack(2, applied_by, 'APPLY', retracted_by, 'RETRACT') AS (cause_seq, action)")
             events = spells.join(arrived, "publish_seq", "left").select(causes, "block_number", "job_id", "hash")

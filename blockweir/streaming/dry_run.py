@@ -1,15 +1,14 @@
 """The ingest without a table: check and summarise every landed round, and publish nothing."""
 
-from functools import reduce
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from blockweir.chain.rounds import round_keys, summarize_rounds
-from blockweir.sinks.table import Batch
+from blockweir.sinks.table import Batch, Table
 from blockweir.sources.tables import SCHEMAS
-from blockweir.streaming.runner import run_batches
-from blockweir.workspace import materialize, new_folder, no_rows
+from blockweir.streaming.whole_rounds import WholeRounds
+from blockweir.workspace import new_folder, no_rows
 
 SINKS = ("console", "memory")
 
@@ -17,35 +16,34 @@ SINKS = ("console", "memory")
 class DryRun:
     """Sends one summary per round to the sink of that name.
 
-    "console" prints them as JSON lines. "memory" keeps them for `summaries` while the session lasts; it holds
-    them as distributed DataFrames, so their number is not limited by one machine's memory.
+    "console" prints them as JSON lines. "memory" keeps them for `summaries` while the session lasts, in its working
+    space, so that their number is not limited by one machine's memory.
     With a `checkpoint_folder`, a later dry run continues behind this one; without, it starts over.
     """
 
     def __init__(self, spark: SparkSession, sink: str, checkpoint_folder: str | None = None):
         if sink not in SINKS:
             raise ValueError(f"unknown sink {sink!r}; choose one of {', '.join(SINKS)}")
-        self.spark = spark
         self.sink = sink
-        self.checkpoint_folder = checkpoint_folder or new_folder(spark, "dry-run")
-        self._kept: dict[Batch, DataFrame] = {}
+        schema = _summaries(round_keys(no_rows(spark, SCHEMAS["raw_blocks"]))).schema.toDDL()
+        self._kept = Table(spark, new_folder(spark, "dry-run-memory"), schema=schema)
+        self._rounds = WholeRounds(spark, checkpoint_folder or new_folder(spark, "dry-run"), self._check, [self._kept])
 
-    def start(self, landed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Check a stream of whole rounds."""
-        return run_batches(landed, self._check, self.checkpoint_folder, every)
+    def run(self, landed: DataFrame, every_s: float | None = None, stop: Event | None = None) -> None:
+        """Check a stream of landed blocks: up to what has landed, or every `every_s` seconds until `stop` is set."""
+        self._rounds.run(round_keys(landed), every_s, stop)
 
     def summaries(self) -> DataFrame:
         """What the memory sink has received."""
-        none = _summaries(no_rows(self.spark, SCHEMAS["raw_blocks"]))
-        return reduce(DataFrame.unionByName, self._kept.values(), none)
+        return self._kept.read()
 
-    def _check(self, rows: DataFrame, batch: Batch) -> None:
+    def _check(self, keys: DataFrame, batch: Batch) -> None:
         if self.sink == "memory":
-            self._kept[batch] = materialize(_summaries(rows), self.spark, keep=True)
+            self._kept.append(_summaries(keys), batch)
         else:
-            for line in _summaries(rows).toJSON().toLocalIterator():
+            for line in _summaries(keys).toJSON().toLocalIterator():
                 print(line)
 
 
-def _summaries(raw_blocks: DataFrame) -> DataFrame:
-    return summarize_rounds(round_keys(raw_blocks)).drop("first_id")
+def _summaries(keys: DataFrame) -> DataFrame:
+    return summarize_rounds(keys).drop("first_id")

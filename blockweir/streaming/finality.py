@@ -45,13 +45,13 @@ class FinalBlocks:
         self.rewrites = Table(spark, f"{folder}/rewrites", schema=_REWRITE)
         self.waiting = Table(spark, f"{folder}/waiting", schema=_WAITING)
 
-    def start(self, published: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of published rows."""
+    def start(self, published: DataFrame | Table, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of published rows, or a block table."""
         tables = [self.final, self.rewrites, self.waiting]
-        return run_batches(published.select(_ROW), self._release, f"{self.folder}/progress", every, tables)
+        return run_batches(published, self._release, f"{self.folder}/progress", every, tables)
 
     def _release(self, arrivals: DataFrame, batch: Batch) -> None:
-        present = self.waiting.read().unionByName(arrivals)
+        present = self.waiting.read().unionByName(arrivals.select(_ROW))
         rows = materialize(with_burial(present, self.jobs).select("*", block_partition()))
         partitions = self.final.partitions_of(rows)
 

@@ -1,7 +1,6 @@
 """The block schemas that the live ingest can follow."""
 
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,9 +9,11 @@ from pyspark.sql import functions as F
 from blockweir.blocks.assemble import encode_chosen
 from blockweir.chain import window
 from blockweir.chain.canonical import FINALITY_DEPTH
-from blockweir.chain.rounds import round_keys
+from blockweir.chain.rounds import ROUND, round_keys
 from blockweir.functions.encoding import with_message
 from blockweir.functions.messages import DEVNET_BLOCK
+from blockweir.sources.log_index import LogIndex, with_file
+from blockweir.streaming.runner import run_batches
 
 
 class BlockFormat(Protocol):
@@ -20,6 +21,9 @@ class BlockFormat(Protocol):
 
     rule: window.Rule
 
+    round_columns: Sequence[str]
+    """The landed columns that name a row's job and its round."""
+
     def keys(self, rows: DataFrame) -> DataFrame:
         """A micro-batch's rows with the columns of `round_keys`."""
 
@@ -33,11 +37,11 @@ class BlockFormat(Protocol):
 class EvmBlocks:
     """Rows shaped like `raw_blocks`, fetched by the given jobs.
 
-    `read_logs` gives the landed logs in which to look for those of a micro-batch's blocks. It is called for
-    every batch, so it sees new files and can limit itself to the batch's time or block range.
+    `read_logs` is given the chain and hash of a batch's blocks, and returns landed logs that include theirs.
     """
 
     rule = staticmethod(window.verify_first)
+    round_columns = ROUND
 
     def __init__(self, jobs: DataFrame, read_logs: Callable[[DataFrame], DataFrame]):
         self.jobs = jobs
@@ -50,19 +54,26 @@ class EvmBlocks:
         return self.jobs
 
     def encode(self, chosen: DataFrame, rows: DataFrame) -> DataFrame:
-        return encode_chosen(chosen, rows, self.read_logs(rows))
+        return encode_chosen(chosen, rows, self.read_logs(chosen))
+
+
+def indexed_logs(landed_logs: DataFrame, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A `read_logs` for a file stream of logs. It indexes each new file once, and opens only those that it needs."""
+    index = LogIndex(landed_logs.sparkSession, f"{folder}/index")
+    places = with_file(landed_logs).select("log_id", "chain_id", "block_hash", "file")
 
+    def read_logs(blocks: DataFrame) -> DataFrame:
+        run_batches(places, index.add, f"{folder}/progress", tables=[index]).awaitTermination()
+        return index.logs_of(blocks)
 
-def recent_logs(raw_logs: DataFrame, blocks: DataFrame, horizon: timedelta) -> DataFrame:
-    """The logs fetched at most `horizon` before the first of the blocks. Parquet statistics skip the older files."""
-    first = blocks.agg(F.unix_micros(F.min("fetched_at"))).first()[0] or 0
-    return raw_logs.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(first)) - horizon)
+    return read_logs
 
 
 class DevnetBlocks:
     """Rows shaped like `devnet_blocks`. Each network is a job and a chain, and each mined block a round."""
 
     rule = staticmethod(window.follow_forks)
+    round_columns = ("net_id", "mined_seq")
 
     def __init__(self, window_size: int = FINALITY_DEPTH):
         self.window_size = window_size

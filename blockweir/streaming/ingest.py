@@ -1,10 +1,11 @@
 """The live ingest: judge each landed round, publish the good ones, and save every job's window."""
 
 import logging
+import time
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from blockweir.chain import window
 from blockweir.chain.rounds import ROUND, Judgement, judge_rounds
@@ -14,42 +15,44 @@ from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.checkpoints import Checkpoints, checkpoints_of, parse_resume_points
 from blockweir.sinks.table import Batch, Table
 from blockweir.streaming.formats import BlockFormat
-from blockweir.streaming.runner import run_batches
+from blockweir.streaming.whole_rounds import WholeRounds
+from blockweir.workspace import watching
 
 _LOG = logging.getLogger(__name__)
 
 _PUBLISHED = f"status = '{window.OK}' AND NOT is_light"
+_VERDICTS = f"job_id bigint, {window.VERDICT_FIELDS}, batch_no bigint, finished_at timestamp, publish_ms bigint"
 
 
 class LiveIngest:
-    """An ingest whose tables `blocks`, `checkpoints` and `verdicts` lie under `folder`.
+    """An ingest whose tables `blocks`, `checkpoints`, `verdicts` and `late` lie under `folder`.
 
-    A micro-batch must hold whole rounds, and a job's rounds must arrive in order. Each table remembers the last
-    batch it took, and the checkpoints are saved last. So wherever a run stops, the restart judges the same
-    batch from the same windows and completes just the writes that are missing.
+    Rounds are gathered until they are whole. Rows that still come after their round, or a later one of their job, was
+    judged get the verdict LATE and are kept in `late`. Each table remembers the last batch it took, and the checkpoints
+    are saved last. So wherever a run stops, the restart judges the same batch from the same windows and completes just
+    the writes that are missing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, block_format: BlockFormat, partition_size: int | None = None):
-        self.progress_folder = f"{folder}/progress"
         self.format = block_format
         self.table = BlockTable(spark, f"{folder}/blocks", partition_size)
         self.checkpoints = Checkpoints(spark, f"{folder}/checkpoints")
-        self.verdicts = Table(
-            spark, f"{folder}/verdicts", schema=f"job_id bigint, {window.VERDICT_FIELDS}, batch_no bigint"
-        )
-        self.tables = [self.table, self.checkpoints, self.verdicts]
+        self.verdicts = Table(spark, f"{folder}/verdicts", schema=_VERDICTS)
+        self.late = Table(spark, f"{folder}/late")
+        self.tables = [self.table, self.verdicts, self.checkpoints]
+        self.rounds = WholeRounds(spark, folder, self.ingest, self.tables, block_format.round_columns)
 
     def adopt(self, resume_points: DataFrame, jobs: DataFrame) -> None:
         """Let the jobs that have no checkpoint here yet start from resume points saved elsewhere."""
         adopted = checkpoints_of(parse_resume_points(resume_points), jobs)
         self.checkpoints.save(adopted.join(self.checkpoints.read(), "job_id", "left_anti"))
 
-    def start(self, landed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Ingest a stream of landed blocks: without end at the interval `every`, or else up to what has landed."""
-        return run_batches(landed, self.ingest, self.progress_folder, every, self.tables)
+    def run(self, landed: DataFrame, every_s: float | None = None, stop: Event | None = None) -> None:
+        """Ingest a stream of landed blocks: up to what has landed, or every `every_s` seconds until `stop` is set."""
+        self.rounds.run(landed, every_s, stop)
 
     def ingest(self, rows: DataFrame, batch: Batch) -> None:
-        """Publish one batch and then save the windows that it leads to."""
+        """Publish one batch of whole rounds and then save the windows that it leads to."""
         if not self.checkpoints.head().includes(batch):
             self.checkpoints.save(self.publish(rows, batch).checkpoints, batch)
 
@@ -57,26 +60,60 @@ class LiveIngest:
         """Judge a batch against the saved windows, and write its accepted blocks and its verdicts."""
         keys = self.format.keys(rows)
         judgement = judge_rounds(keys, self.format.jobs_of(rows), self.checkpoints.read(), self.format.rule)
+        publish_ms = None
         if not self.table.head().includes(batch):
+            began = time.monotonic()
             accepted = join_lookup(keys, judgement.verdicts.where(_PUBLISHED).select(*ROUND, "arrival"), ROUND, "inner")
             order = ["arrival", "round_no", "block_number"]
             chosen = numbered(accepted.select("fetch_id", "chain_id", "block_hash", *order), order, "position")
             self.table.publish(self.format.encode(chosen, rows), batch)
-        self.verdicts.append(judgement.verdicts.withColumn("batch_no", F.lit(batch.number).cast("bigint")), batch)
-        if ended := judgement.verdicts.where(F.col("status") == window.TOO_DEEP).count():
-            _LOG.warning("batch %d ended %d jobs on a reorg deeper than their threshold", batch.number, ended)
+            publish_ms = round(1000 * (time.monotonic() - began))
+        if not self.verdicts.head().includes(batch):
+            self._record(judgement.verdicts, rows, batch, publish_ms)
         return judgement
 
+    def _record(self, verdicts: DataFrame, rows: DataFrame, batch: Batch, publish_ms: int | None) -> None:
+        stamped = verdicts.select(
+            "*",
+            F.lit(batch.number).cast("bigint").alias("batch_no"),
+            F.current_timestamp().alias("finished_at"),
+            F.lit(publish_ms).cast("bigint").alias("publish_ms"),
+        )
+        is_late, is_ended = F.col("status") == window.LATE, F.col("status") == window.TOO_DEEP
+        watched, counts = watching(stamped, F.count_if(is_late), F.count_if(is_ended))
+        base, staged = self.verdicts.head(), self.verdicts.stage(watched)
+        late, ended = counts()
+        if late:
+            late_rounds = verdicts.where(is_late).select(ROUND).toDF(*self.format.round_columns)
+            self.late.append(join_lookup(rows, late_rounds, late_rounds.columns, "left_semi"), batch)
+            _LOG.error("batch %d has rows of %d rounds that were judged before; see the table late", batch.number, late)
+        if ended:
+            _LOG.warning("batch %d ended %d jobs on a reorg deeper than their threshold", batch.number, ended)
+        self.verdicts.commit(base, "append", staged, batch=batch)
+
     def ended_jobs(self) -> DataFrame:
         """The jobs that met a reorg deeper than their window and need an operator, with the round that showed it."""
         ended = self.checkpoints.read().where(F.col("last_status") == window.TOO_DEEP)
         return ended.selectExpr("job_id", "last_round AS round_no")
 
     def batch_metrics(self) -> DataFrame:
-        """Per micro-batch, the rounds judged, the reorgs found, and the full blocks downloaded and published."""
+        """Per batch: rounds, reorgs, late rounds, full blocks downloaded and published, and the time to publish."""
         return self.verdicts.read().groupBy("batch_no").agg(
             F.count("*").alias("rounds"),
             F.count_if(F.col("status") == window.REORG).alias("reorgs"),
+            F.count_if(F.col("status") == window.LATE).alias("late_rounds"),
             F.expr("sum(if(is_light, 0, block_count))").alias("blocks_downloaded"),
             F.expr(f"sum(if({_PUBLISHED}, block_count, 0))").alias("blocks_published"),
+            F.max("publish_ms").alias("publish_ms"),
+        )
+
+    def publishes(self) -> DataFrame:
+        """Each published round as a task for `as_timings`, lasting as long as its batch's publish."""
+        return self.verdicts.read().where(_PUBLISHED).selectExpr(
+            *ROUND,
+            "'publish' AS task_type",
+            "last_block - block_count + 1 AS first_block",
+            "last_block",
+            "finished_at",
+            "publish_ms AS duration_ms",
         )

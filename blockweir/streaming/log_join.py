@@ -18,18 +18,19 @@ _FETCH = ["fetch_id", "block_number", "block_hash"]
 _MATCHES = "fetch_id bigint, block_number bigint, block_hash string, word_no bigint, bits bigint, log_at bigint"
 
 # A block has a fetch_id; a row without one stands for the logs of a block hash that came at one instant.
-_WAITING = """
-    chain_id bigint, block_hash string, at bigint, fetch_id bigint, block_number bigint, word_no bigint, bits bigint"""
+_SEEN = """
+    chain_id bigint, block_hash string, at bigint, fetch_id bigint, block_number bigint, word_no bigint, bits bigint,
+    time_bucket bigint"""
 
 
 class BlockLogJoin:
     """Matches each full block with the logs of its hash that were fetched within `wait` of it, before or after.
 
-    Each stream may run out of time order by up to `disorder`. A row waits until both streams have moved on
-    so far that no partner can come any more, so the state is bounded by time.
+    Rows may arrive in any order and however late. All are kept in the table `seen`, partitioned by spans of `bucket`,
+    and a batch reads only the spans that its own rows reach and forms only the pairs that have a new side.
 
-    Spark's stream-stream join would store and probe every single log, and send a hot block's logs to one task.
-    Here logs are first folded into bit sets, and the waiting rows are a table that each batch joins in bulk.
+    Spark's stream-stream join would store and probe every single log, drop late ones, and send a hot block's logs to
+    one task. Here logs are first folded into bit sets.
     """
 
     def __init__(
@@ -37,12 +38,12 @@ class BlockLogJoin:
         spark: SparkSession,
         folder: str,
         wait: timedelta = timedelta(minutes=10),
-        disorder: timedelta = timedelta(hours=1),
+        bucket: timedelta = timedelta(days=1),
     ):
         self.folder = folder
-        self._wait, self._disorder = (span // timedelta(microseconds=1) for span in (wait, disorder))
-        self.waiting = Table(spark, f"{folder}/waiting", schema=_WAITING)
-        self._matches = Table(spark, f"{folder}/matches", schema=_MATCHES)
+        self._wait, self._bucket = (span // timedelta(microseconds=1) for span in (wait, bucket))
+        self.seen = Table(spark, f"{folder}/seen", "time_bucket", ["at"], _SEEN)
+        self.matches = Table(spark, f"{folder}/matches", schema=_MATCHES)
 
     def start(self, raw_blocks: DataFrame, raw_logs: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the two streams."""
@@ -50,37 +51,46 @@ class BlockLogJoin:
         blocks = full_rows(raw_blocks).select(*shared, "fetch_id", "block_number")
         logs = raw_logs.where("block_hash IS NOT NULL").select(*shared, as_bigint(F.col("log_index")).alias("index"))
         both = blocks.unionByName(logs, allowMissingColumns=True)
-        return run_batches(both, self._match, f"{self.folder}/progress", every, [self.waiting, self._matches])
+        return run_batches(both, self._match, f"{self.folder}/progress", every, [self.seen, self.matches])
 
     def blocks(self) -> DataFrame:
-        """Every block so far with its `log_count` and `last_log_at`, which are final once it no longer waits."""
-        return _unite(self._matches.read()).groupBy(*_FETCH).agg(
+        """Every block so far with the `log_count` and `last_log_at` of its matches so far."""
+        return _unite(self.matches.read()).groupBy(*_FETCH).agg(
             F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias("log_count"),
             F.timestamp_micros(F.max("log_at")).alias("last_log_at"),
         )
 
     def _match(self, rows: DataFrame, batch: Batch) -> None:
-        arrivals = materialize(index_words(rows, [*BY_HASH, "at", "fetch_id", "block_number"], "index"))
-        present = self.waiting.read().unionByName(arrivals)
+        folded = index_words(rows, [*BY_HASH, "at", "fetch_id", "block_number"], "index")
+        new = materialize(folded.withColumn("time_bucket", div("at", self._bucket)))
+        old, is_block = self._seen_near(new), F.isnotnull("fetch_id")
+        of_new_blocks = self._pairs(new.where(is_block), old.union(new).where(~is_block), "left")
+        of_old_blocks = self._pairs(old.where(is_block), new.where(~is_block), "inner")
+        # The matches go first: a repeated batch must not find its own rows among those seen.
+        self.matches.append(_unite(of_new_blocks.union(of_old_blocks)), batch)
+        self.seen.append(new, batch)
+
+    def _seen_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows within `wait` of `rows`, and some more. Statistics skip the rest of a bucket's files."""
+        earliest, latest = F.col("at") - self._wait, F.col("at") + self._wait
+        buckets = F.explode(F.sequence(div(earliest, self._bucket), div(latest, self._bucket)))
+        reached = rows.select("at", buckets.alias("bucket")).groupBy("bucket").agg(F.min(earliest), F.max(latest)).collect()
+        if not reached:
+            return self.seen.read([])
+        buckets, starts, ends = zip(*reached)
+        return self.seen.read(buckets).where(F.col("at").between(min(starts), max(ends)))
+
+    def _pairs(self, blocks: DataFrame, logs: DataFrame, how: str) -> DataFrame:
         # Joining on a period too keeps a block that is fetched again and again from meeting all its logs each time.
         period = div("at", max(self._wait, 1))
-        blocks = present.where("fetch_id IS NOT NULL").select(
-            "chain_id", *_FETCH, "at", F.explode(F.sequence(period - 1, period + 1)).alias("period")
-        )
-        logs = present.where("fetch_id IS NULL").select(
+        blocks = blocks.select("chain_id", *_FETCH, "at", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+        logs = logs.select(
             F.struct(*BY_HASH, period.alias("period")).alias("place"), F.col("at").alias("log_at"), "word_no", "bits"
         )
         in_time = F.abs(F.col("log_at") - F.col("at")) <= self._wait
-        matches = blocks.join(logs, (F.struct(*BY_HASH, "period") == F.col("place")) & in_time, "left")
-        self._matches.append(_unite(matches), batch)
-        self.waiting.replace(self._still_waiting(present), batch)
-
-    def _still_waiting(self, present: DataFrame) -> DataFrame:
-        """The slower stream sets the pace; until both have delivered something, everything waits."""
-        newest = [at for _, at in present.groupBy(F.isnull("fetch_id")).agg(F.max("at")).collect()]
-        return present.where(F.col("at") >= min(newest) - self._disorder - self._wait) if len(newest) == 2 else present
+        return blocks.join(logs, (F.struct(*BY_HASH, "period") == F.col("place")) & in_time, how)
 
 
 def _unite(matches: DataFrame) -> DataFrame:
-    """Uniting bit sets and taking the latest time is idempotent, so a pair may be matched in several batches."""
+    """Uniting bit sets and taking the latest time is idempotent, so repeated rows change nothing."""
     return matches.groupBy(*_FETCH, "word_no").agg(F.bit_or("bits").alias("bits"), F.max("log_at").alias("log_at"))

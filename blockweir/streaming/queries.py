@@ -3,21 +3,22 @@
 Each table is replayed as a stream in several micro-batches, with a restart from saved state between any two.
 """
 
-from contextlib import suppress
-
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.blocks.payloads import with_list_lengths
-from blockweir.blocks.selection import transactions_with
+from blockweir.blocks.selection import canonical_payloads, transactions_with
 from blockweir.chain.rounds import ROUND, with_arrival
+from blockweir.functions.decoding import LIST_LENGTHS, decode_message
+from blockweir.functions.messages import EVM_BLOCK
 from blockweir.operators.keyed import join_lookup
 from blockweir.sinks.checkpoints import as_resume_points
 from blockweir.sinks.table import Batch
+from blockweir.sources.log_index import LogIndex, with_file
 from blockweir.sources.replay import Replay, play
 from blockweir.sources.tables import SCHEMAS, read_table, read_tables
 from blockweir.streaming.changefeed import ReorgFeed
+from blockweir.streaming.complete_blocks import CompleteBlocks
 from blockweir.streaming.dry_run import DryRun
 from blockweir.streaming.finality import FinalBlocks
 from blockweir.streaming.formats import DevnetBlocks, EvmBlocks
@@ -25,7 +26,6 @@ from blockweir.streaming.health import EndpointHealth
 from blockweir.streaming.ingest import LiveIngest
 from blockweir.streaming.log_events import LogEvents
 from blockweir.streaming.log_join import BlockLogJoin
-from blockweir.streaming.runner import run_batches
 from blockweir.streaming.totals import CanonicalTotals
 from blockweir.workspace import materialize, new_folder, no_rows
 
@@ -42,14 +42,25 @@ def live_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs, points, raw_blocks, raw_logs = read_tables(
         spark, data_dir, "ingest_jobs", "resume_points", "raw_blocks", "raw_logs"
     )
-    ingest = LiveIngest(spark, new_folder(spark, "live-ingest"), EvmBlocks(jobs, lambda _: raw_logs))
+    folder = new_folder(spark, "live-ingest")
+    logs = LogIndex(spark, f"{folder}/log_index")
+    logs.add(with_file(raw_logs))
+    ingest = LiveIngest(spark, folder, EvmBlocks(jobs, logs.logs_of))
     ingest.adopt(points, jobs)
-    play(ingest.start, replay_rounds(raw_blocks))
+    play(ingest.run, replay_rounds(raw_blocks))
     return with_list_lengths(ingest.table.read()).selectExpr(
         "source_id AS fetch_id", *ROUND, "block_number", "hash", "tx_count", "log_count"
     )
 
 
+class _StoppingIngest(LiveIngest):
+    """Stops for good right after it has published a batch."""
+
+    def ingest(self, rows: DataFrame, batch: Batch) -> None:
+        self.publish(rows, batch)
+        raise InterruptedError("stopped for the restart drill")
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop the live ingest at its worst moment, between a publish and its checkpoint.
 
@@ -62,27 +73,27 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     first = LiveIngest(spark, folder, without_logs)
     first.adopt(points, jobs)
     replay.deliver()
-    first.start(replay.stream).awaitTermination()
-
-    def publish_and_stop(rows: DataFrame, batch: Batch) -> None:
-        first.publish(rows, batch)
-        raise InterruptedError("stopped for the restart drill")
-
-    replay.deliver()
-    # Should the batch fail for another reason, the second run meets that failure again and raises it.
-    with suppress(StreamingQueryException):
-        run_batches(replay.stream, publish_and_stop, first.progress_folder).awaitTermination()
+    if replay.remaining:
+        first.run(replay.stream)
+        replay.deliver()
+    try:
+        _StoppingIngest(spark, folder, without_logs).run(replay.stream)
+    except InterruptedError:
+        pass
+    else:
+        if not raw_blocks.isEmpty():
+            raise RuntimeError("the restart drill did not stop the ingest")
 
     second = LiveIngest(spark, folder, without_logs)
-    second.start(replay.stream).awaitTermination()
-    play(second.start, replay)
+    second.run(replay.stream)
+    play(second.run, replay)
     return as_resume_points(second.checkpoints.read().where("last_round IS NOT NULL"))
 
 
 def devnet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live ingest on the test networks, and return every block that it accepted."""
     ingest = LiveIngest(spark, new_folder(spark, "devnet-ingest"), DevnetBlocks())
-    play(ingest.start, Replay(read_table(spark, data_dir, "devnet_blocks"), "mined_seq"))
+    play(ingest.run, Replay(read_table(spark, data_dir, "devnet_blocks"), "mined_seq"))
     return ingest.table.read().selectExpr(
         "source_id AS mined_seq",
         "job_id AS net_id",
@@ -99,7 +110,7 @@ def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = [*ROUND, "fetch_id", "is_light", "chain_id", "block_number", "block_hash", "parent_hash"]
     outlines = read_table(spark, data_dir, "raw_blocks").select(*keys, transactions_with("tx_type"))
     dry_run = DryRun(spark, "memory")
-    play(dry_run.start, replay_rounds(outlines))
+    play(dry_run.run, replay_rounds(outlines))
     return dry_run.summaries()
 
 
@@ -132,12 +143,29 @@ def stream_block_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
     job = BlockLogJoin(spark, new_folder(spark, "block-log-join"))
     play(
         job.start,
-        Replay(raw_blocks, "fetched_at", [*shared, "fetch_id", "block_number", "is_light"]),
-        Replay(raw_logs, "fetched_at", [*shared, "log_index"]),
+        Replay(raw_blocks, "fetch_id", [*shared, "fetch_id", "block_number", "is_light"]),
+        Replay(raw_logs, "log_id", [*shared, "log_index"]),
     )
     return job.blocks()
 
 
+def stream_publish_with_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish blocks once their logs were fetched, and again for late logs; return the last row of each number."""
+    raw_blocks, raw_logs, calls = read_tables(spark, data_dir, "raw_blocks", "raw_logs", "rpc_calls")
+    job = CompleteBlocks(spark, new_folder(spark, "complete-blocks"))
+    play(job.start, Replay(raw_blocks, "fetch_id"), Replay(raw_logs, "log_id"), Replay(calls, "call_id"))
+    block = decode_message("block_data", EVM_BLOCK, ["logs.removed"], LIST_LENGTHS)
+    return canonical_payloads(job.table.read()).withColumn("block", block).selectExpr(
+        "chain_id",
+        "block_number",
+        "hash",
+        "parent_hash",
+        "block.tx_count",
+        "block.log_count",
+        "bigint(size(filter(block.logs, log -> log.removed))) AS removed_logs",
+    )
+
+
 def stream_dedupe_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log once, and every withdrawal of a log once, however often they were delivered."""
     columns = ["log_id", "chain_id", "block_hash", "log_index", "removed", "address"]

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blockweir.session import session_settings
 from blockweir.sinks.maintenance import keep_up
 from blockweir.sinks.table import Batch, Table
+from blockweir.sources.appends import read_appended, stream_appends
 from blockweir.workspace import temporary_steps
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -20,14 +21,14 @@ _STATE_SETTINGS = {
 
 
 def run_batches(
-    stream: DataFrame,
+    source: DataFrame | Table,
     handle: Callable[[DataFrame, Batch], None],
     progress_folder: str,
     every: str | None = None,
     tables: Sequence[Table] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start handing the stream's micro-batches to `handle`, and keep up the `tables` that it writes.
+    """Start handing a stream, or a table's appends, to `handle` in micro-batches; keep up the `tables` that it writes.
 
     With an interval such as "20 seconds" the run is unbounded; without, it ends once it has caught up.
     After a failure Spark offers the last batch again under the same `Batch`, by which tables recognise it.
@@ -36,9 +37,10 @@ def run_batches(
     @temporary_steps()
     def process(rows: DataFrame, number: int) -> None:
         batch = Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        handle(rows, batch)
+        handle(read_appended(source, rows) if isinstance(source, Table) else rows, batch)
         keep_up(batch, *tables)
 
+    stream = stream_appends(source) if isinstance(source, Table) else source
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_folder)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A change log makes commits cheap but must be replayed at each start, which only pays in a long run.

@@ -30,8 +30,8 @@ class CanonicalTotals:
         self.totals = Table(spark, f"{folder}/totals", schema=_TOTALS)
         self._contributions = Table(spark, f"{folder}/contributions", "block_partition")
 
-    def start(self, published: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of published rows."""
+    def start(self, published: DataFrame | Table, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of published rows, or a block table."""
         return run_batches(
             published, self._update, f"{self.folder}/progress", every, [self.totals, self._contributions]
         )

@@ -1,0 +1,72 @@
+"""Handing landed rows on in whole rounds, however files and micro-batches cut them."""
+
+from collections.abc import Callable, Sequence
+from threading import Event
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blockweir.chain.rounds import ROUND
+from blockweir.operators.keyed import join_lookup
+from blockweir.sinks.maintenance import keep_up
+from blockweir.sinks.table import Batch, Staged, Table
+from blockweir.streaming.runner import run_batches
+from blockweir.workspace import temporary_steps
+
+
+class WholeRounds:
+    """Gathers a stream in the table `held` under `folder`, and gives `handle` a batch whenever it has caught up.
+
+    Nothing in a row says how long its round is. A bounded run takes all that has landed for complete. A run without end
+    may look while a writer is halfway, so it holds a job's rounds back until a look has brought nothing more for them.
+    After a stop, `handle` gets the same batch again under the same `Batch`. The `tables` that it writes are kept up.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        handle: Callable[[DataFrame, Batch], None],
+        tables: Sequence[Table] = (),
+        round_columns: Sequence[str] = ROUND,
+    ):
+        self.held = Table(spark, f"{folder}/held")
+        self._progress_folder = f"{folder}/progress"
+        self._handle = handle
+        self._tables = tables
+        self._job, self._round = round_columns
+
+    def run(self, landed: DataFrame, every_s: float | None = None, stop: Event | None = None) -> None:
+        """Take in what has landed and return; or, with `every_s`, look again at that interval until `stop` is set."""
+        self._release()
+        while True:
+            run_batches(landed, self._gather, self._progress_folder).awaitTermination()
+            head = self.held.head()
+            if head.folders:
+                marks = {"release_no": head.properties.get("release_no", -1) + 1, "is_final": int(every_s is None)}
+                self.held.commit(head, "release", Staged(head.schema, []), **marks)
+                self._release()
+            if every_s is None or (stop or Event()).wait(every_s):
+                return
+
+    def _gather(self, rows: DataFrame, batch: Batch) -> None:
+        self.held.append(rows.withColumn("_is_new", F.lit(True)), batch)
+
+    @temporary_steps()
+    def _release(self) -> None:
+        """Carry out the release that the last commit announced, if it did."""
+        head = self.held.head()
+        if head.operation != "release":
+            return
+        ready, rest = self.held.read(), Staged(head.schema, [])
+        if not head.properties["is_final"]:
+            open_from = ready.where("_is_new").groupBy(self._job).agg(F.min(self._round).alias("_open_from"))
+            marked, is_open = join_lookup(ready, open_from, self._job), F.col(self._round) >= F.col("_open_from")
+            if not open_from.isEmpty():
+                rest = self.held.stage(marked.where(is_open).withColumn("_is_new", F.lit(False)).select(ready.columns))
+            ready = marked.where(F.isnull("_open_from") | ~is_open).select(ready.columns)
+        batch = Batch("whole-rounds", head.properties["release_no"])
+        if head.properties["is_final"] or not ready.isEmpty():
+            self._handle(ready.drop("_is_new"), batch)
+        self.held.commit(head, "replace", rest, head.folders)
+        keep_up(batch, self.held, *self._tables)

@@ -1,33 +1,53 @@
 import json
 import random
+import time
 from datetime import timedelta
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from blockweir.blocks.payloads import with_list_lengths
 from blockweir.sinks.checkpoints import as_resume_points
-from blockweir.sources.replay import landing_stream
-from blockweir.sources.tables import SCHEMAS
+from blockweir.sources.replay import Replay, landing_stream, play
+from blockweir.sources.tables import SCHEMAS, read_tables
+from blockweir.statements import statements
+from blockweir.streaming import changefeed
 from blockweir.streaming.changefeed import ReorgFeed
+from blockweir.streaming.complete_blocks import CompleteBlocks
 from blockweir.streaming.dry_run import DryRun
 from blockweir.streaming.finality import FinalBlocks
-from blockweir.streaming.formats import EvmBlocks
+from blockweir.streaming.formats import EvmBlocks, indexed_logs
 from blockweir.streaming.health import EndpointHealth
 from blockweir.streaming.ingest import LiveIngest
 from blockweir.streaming.log_events import LogEvents
 from blockweir.streaming.log_join import BlockLogJoin
 from blockweir.streaming.totals import CanonicalTotals
 from tests import brute_force
-from tests.support import NOON, assert_same_rows, block_hash, fetched, frame, job, published, stop_once, tuples
+from tests.support import (
+    NOON,
+    Stop,
+    assert_same_rows,
+    block_hash,
+    fetched,
+    frame,
+    job,
+    logged,
+    published,
+    rows_of,
+    stop_once,
+    tuples,
+)
 
 
 class Landing:
     """A folder that rows of one input table arrive in."""
 
-    def __init__(self, spark, folder, name):
+    def __init__(self, spark, folder, name, files_per_batch=None):
         self.spark, self.name, self.path = spark, name, folder / name
         self.path.mkdir()
-        self.stream = landing_stream(spark, str(self.path), SCHEMAS[name])
+        self.stream = landing_stream(spark, str(self.path), SCHEMAS[name], files_per_batch)
 
     def add(self, rows):
         frame(self.spark, self.name, rows).coalesce(1).write.parquet(str(self.path), mode="append")
@@ -53,29 +73,59 @@ def test_no_round_is_lost_or_doubled_wherever_the_ingest_stops(spark, tmp_path,
     reorg = fetched(1, [8, 9], (5,)) + fetched(2, [4, 5, 6, 7], (5,), is_light=True) + fetched(3, [7, 6, 5], (5,))
     too_deep = fetched(0, [50], job_id=2) + fetched(1, [51], (50,), job_id=2) + fetched(2, [51], job_id=2)
     stream = Landing(spark, tmp_path, "raw_blocks").add(fetched(0, range(8)) + reorg + too_deep)
-    for table in (ingest.table, ingest.verdicts):
-        stop_once(monkeypatch, table)
-        with pytest.raises(StreamingQueryException, match="Stop"):
-            ingest.start(stream).awaitTermination()
-    run_with_a_stop(ingest, ingest.checkpoints, monkeypatch, stream)
+    for table, committed in [(table, committed) for table in ingest.tables for committed in (False, True)]:
+        stop_once(monkeypatch, table, committed)
+        with pytest.raises(Stop):
+            ingest.run(stream)
+    ingest.run(stream)
 
     in_order = [row[1] for row in tuples(ingest.table.read(), "publish_seq", "hash")]
     assert in_order == [*map(block_hash, range(8)), *(block_hash(number, (5,)) for number in (5, 6, 7)), block_hash(50)]
     saved = tuples(as_resume_points(ingest.checkpoints.read()), "job_id", "block_number")
     assert saved == [(1, 3), (1, 4), (1, 5), (1, 6), (1, 7), (2, 50)]
     assert tuples(ingest.ended_jobs()) == [(2, 1)]
-    assert tuples(ingest.batch_metrics()) == [(0, 6, 1, 15, 12)]
+    assert tuples(ingest.batch_metrics().drop("publish_ms")) == [(0, 6, 1, 0, 15, 12)]
 
 
-def test_an_unbounded_ingest_keeps_running(spark, tmp_path, ingest):
-    landing = Landing(spark, tmp_path, "raw_blocks")
-    query = ingest.start(landing.stream, every="1 second")
-    try:
-        landing.add(fetched(0, range(3)))
-        query.processAllAvailable()
-        assert query.isActive and ingest.table.read().count() == 3
-    finally:
-        query.stop()
+def test_rounds_spread_over_files_are_published_whole_and_later_rows_are_set_aside(spark, tmp_path, ingest):
+    landing, rows = Landing(spark, tmp_path, "raw_blocks", files_per_batch=1), fetched(0, range(6)) + fetched(1, [6, 7])
+    began = int(time.time())
+    for part in (rows[::2], rows[1::2]):
+        landing.add(part)
+    ingest.run(landing.stream)
+    ingest.run(landing.add(fetched(1, [8]) + fetched(2, [8, 9])))
+    assert tuples(ingest.table.read(), "publish_seq", "block_number") == [(number + 1, number) for number in range(10)]
+    assert all(began <= created_at <= time.time() for (created_at,) in tuples(ingest.table.read(), "created_at"))
+    assert tuples(ingest.late.read(), "round_no", "block_number") == [(1, 8)]
+    assert tuples(ingest.publishes().where("duration_ms > 0"), "first_block", "last_block") == [(0, 5), (6, 7), (8, 9)]
+
+
+def test_a_run_without_end_holds_a_round_back_until_nothing_more_comes_for_it(spark, tmp_path, ingest):
+    landing, rows, seen = Landing(spark, tmp_path, "raw_blocks"), fetched(0, range(4)), []
+    arrivals = [rows[2:], fetched(1, [4]), None]
+
+    class BetweenLooks(Event):
+        def wait(self, timeout=None) -> bool:
+            seen.append(ingest.table.read().count())
+            if len(seen) <= len(arrivals) and arrivals[len(seen) - 1]:
+                landing.add(arrivals[len(seen) - 1])
+            return len(seen) > len(arrivals)
+
+    ingest.run(landing.add(rows[:2]), every_s=1, stop=BetweenLooks())
+    assert seen == [0, 0, 4, 5] and not ingest.late.exists()
+
+
+def test_a_batch_opens_no_more_log_files_as_history_grows(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "raw_logs")
+    read_logs, wanted = indexed_logs(landing.stream, str(tmp_path)), frame(spark, "raw_blocks", fetched(0, [7]))
+    landing.add([logged(1, 7, 0), logged(2, 8, 0)])
+    for log_id in range(10, 14):
+        landing.add([logged(log_id, log_id, 0)])
+        assert len(read_logs(wanted).inputFiles()) == 1
+    late = frame(spark, "raw_logs", [logged(99, 7, 1) | {"block_number": "0x5", "block_hash": block_hash(7).upper()}])
+    late.coalesce(1).write.parquet(str(landing.path / "late [100%]"))
+    assert tuples(read_logs(wanted).where("log_id <> 2"), "log_id") == [(1,), (99,)]
+    assert len(read_logs(wanted).inputFiles()) == 2
 
 
 def test_a_dry_run_prints_each_round_once_and_rejects_unknown_sinks(spark, tmp_path, capsys):
@@ -83,7 +133,7 @@ def test_a_dry_run_prints_each_round_once_and_rejects_unknown_sinks(spark, tmp_p
         DryRun(spark, "printer")
     landing = Landing(spark, tmp_path, "raw_blocks")
     for rows in (fetched(0, [1, 2]), fetched(1, [3, 5])):
-        DryRun(spark, "console", str(tmp_path / "progress")).start(landing.add(rows)).awaitTermination()
+        DryRun(spark, "console", str(tmp_path / "progress")).run(landing.add(rows))
     summaries = map(json.loads, capsys.readouterr().out.splitlines())
     assert [(summary["round_no"], summary["continuous"]) for summary in summaries] == [(0, True), (1, False)]
 
@@ -110,6 +160,22 @@ def test_the_feed_is_right_for_rows_in_any_order_of_numbers(spark, tmp_path, mon
     assert_same_rows(tuples(feed.feed.read().drop("block_partition")), brute_force.feed_events(rows))
 
 
+@pytest.mark.parametrize(("stretch_rows", "most_passes"), [(changefeed.STRETCH_ROWS, 1), (700, 4)])
+def test_a_long_chain_of_revivals_needs_few_passes(spark, monkeypatch, stretch_rows, most_passes):
+    rows = published(0, [1, 2]) + published(2, [1], forks=(1,))
+    rows += published(3, [number for high in range(3, 1003) for number in (high, high - 1)])
+    draw = random.Random(stretch_rows)
+    rows += [published(seq, [draw.randrange(9)], draw.choice([(), (), (4,)]), job_id=2)[0] for seq in range(3000, 4000)]
+    passes, fold = [], changefeed._folded
+    monkeypatch.setattr(changefeed, "_folded", lambda stretches: passes.append(1) or fold(stretches))
+
+    spells = tuples(changefeed.live_spells(frame(spark, "published_blocks", rows), stretch_rows))
+    events = [(seq, "APPLY", number, job_id, own) for job_id, number, own, seq, _ in spells]
+    events += [(by, "RETRACT", number, job_id, own) for job_id, number, own, _, by in spells if by is not None]
+    assert_same_rows(events, brute_force.feed_events(rows))
+    assert len(passes) <= most_passes
+
+
 def test_a_final_block_is_released_once_and_a_rewrite_is_reported(spark, tmp_path, monkeypatch):
     landing = Landing(spark, tmp_path, "published_blocks")
     finality = FinalBlocks(spark, str(tmp_path), frame(spark, "ingest_jobs", [job(reorg_threshold=2)]))
@@ -132,7 +198,7 @@ def test_a_log_and_its_withdrawal_are_each_passed_on_once_across_a_stop(spark, t
     assert tuples(events.events.read()) == [(1, "0xa", 0, False, 1, "0xc"), (1, "0xa", 0, True, 3, "0xc")]
 
 
-def test_blocks_and_logs_wait_for_each_other_for_a_bounded_time(spark, tmp_path, monkeypatch):
+def test_blocks_and_logs_match_however_late_they_arrive_and_only_new_pairs_are_formed(spark, tmp_path, monkeypatch):
     blocks, logs = (Landing(spark, tmp_path, name) for name in ("raw_blocks", "raw_logs"))
     join = BlockLogJoin(spark, str(tmp_path))
 
@@ -143,9 +209,44 @@ def test_blocks_and_logs_wait_for_each_other_for_a_bounded_time(spark, tmp_path,
     join.start(blocks.add(fetched(0, [1])), logs.add([log(1, 0, 0), log(2, 0, -10)])).awaitTermination()
     later = fetched(1, [2]) + fetched(2, [3], fetched_at=NOON + timedelta(hours=5))
     more = [log(1, 0, 1), log(1, 1, 10), log(1, 2, 10.01), log(9, 0, 300)]
-    run_with_a_stop(join, join.waiting, monkeypatch, blocks.add(later), logs.add(more))
+    run_with_a_stop(join, join.seen, monkeypatch, blocks.add(later), logs.add(more))
     assert tuples(join.blocks(), "block_number", "log_count") == [(1, 2), (2, 1), (3, 0)]
-    assert tuples(join.waiting.read(), "block_hash") == [(block_hash(3),), (block_hash(9),)]
+
+    pairs_before = join.matches.read().count()
+    for late in (log(9, 0, 50_000), log(2, 1, 3)):
+        join.start(blocks.stream, logs.add([late])).awaitTermination()
+    assert tuples(join.blocks(), "block_number", "log_count") == [(1, 2), (2, 2), (3, 0)]
+    assert join.matches.read().count() == pairs_before + 1
+
+
+@pytest.mark.parametrize("order", ["place", "-place", "hash(place)"], ids=["stored", "reversed", "shuffled"])
+def test_the_block_log_join_ignores_the_order_of_arrival(spark, tmp_path, disordered_dataset, order):
+    join, tables = BlockLogJoin(spark, str(tmp_path)), read_tables(spark, str(disordered_dataset.folder), "raw_blocks", "raw_logs")
+    placed = (rows.withColumn("place", F.monotonically_increasing_id()) for rows in tables)
+    play(join.start, *(Replay(rows.withColumn("place", F.expr(order)), "place") for rows in placed))
+    assert_same_rows(rows_of(join.blocks()), disordered_dataset.sql(statements()["stream_block_log_join"]))
+
+
+def test_a_block_waits_for_its_log_request_and_is_published_again_only_when_it_changes(spark, tmp_path, monkeypatch):
+    blocks, logs, calls = (Landing(spark, tmp_path, name) for name in ("raw_blocks", "raw_logs", "rpc_calls"))
+    streams, call = (blocks.stream, logs.stream, calls.stream), {"job_id": 1, "round_no": 0, "rpc_method": "get_logs"}
+    publisher = CompleteBlocks(spark, str(tmp_path))
+
+    def versions() -> list[tuple]:
+        rows = tuples(with_list_lengths(publisher.table.read()), "publish_seq", "block_number", "log_count")
+        return [row[1:] for row in rows]
+
+    blocks.add(fetched(0, [1, 2, 3]) * 2)
+    logs.add([logged(1, 1, 0)])
+    calls.add([call | {"first_block": 1, "block_count": 2}, call | {"first_block": 3, "block_count": 1, "failure": "rpc"}])
+    publisher.start(*streams).awaitTermination()
+    assert versions() == [(1, 1), (2, 0)] and tuples(publisher.waiting.read(), "block_number") == [(3,)]
+
+    logs.add([logged(2, 1, 0), logged(3, 2, 0), logged(4, 3, 0)])
+    calls.add([call | {"first_block": 3, "block_count": 1}])
+    run_with_a_stop(publisher, publisher.current, monkeypatch, *streams)
+    assert versions() == [(1, 1), (2, 0), (2, 1), (3, 1)] and publisher.waiting.read().isEmpty()
+    assert tuples(publisher.metrics.read(), "batch_no", "highest_landed", "blocks_published") == [(0, 3, 2), (1, None, 2)]
 
 
 def test_a_late_call_counts_and_a_repeated_one_does_not(spark, tmp_path):
