@@ -4,7 +4,6 @@ import argparse
 import logging
 import tomllib
 from collections.abc import Sequence
-from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from blockweir.catalog import named_queries
 from blockweir.chain.canonical import FINALITY_DEPTH
 from blockweir.jobs.backfill import backfill
-from blockweir.jobs.download import download_whole_ranges, working_endpoints
+from blockweir.jobs.download import download, working_endpoints
 from blockweir.jobs.exports import export_logs, export_transactions
+from blockweir.jobs.node_ingest import NodeIngest
 from blockweir.jobs.refresh import import_blocks
+from blockweir.jobs.repair import repair_payloads
 from blockweir.jobs.reply_ingest import ingest_replies
+from blockweir.quality.known_counts import admit_endpoints, spot_check
 from blockweir.session import build_session
 from blockweir.sinks import maintenance
 from blockweir.sinks.block_table import BlockTable
-from blockweir.sources.nodes import FetchSettings
+from blockweir.sinks.checkpoints import Checkpoints
+from blockweir.sinks.recovery import recover_checkpoints
+from blockweir.sinks.snapshot import export_snapshot
+from blockweir.sinks.table import Table
+from blockweir.sources.answers import RecordedNodes
+from blockweir.sources.nodes import FetchSettings, LiveNodes
 from blockweir.sources.replay import landing_stream
 from blockweir.sources.replies import land_replies, read_landed_replies
 from blockweir.sources.tables import SCHEMAS, read_table, read_tables, table_path
 from blockweir.streaming import dry_run
+from blockweir.streaming.complete_blocks import CompleteBlocks
 from blockweir.streaming.follower import BLOCK_TIME_S, NodeFollower
-from blockweir.streaming.formats import DevnetBlocks, EvmBlocks, recent_logs
+from blockweir.streaming.formats import DevnetBlocks, EvmBlocks, indexed_logs
 from blockweir.streaming.ingest import LiveIngest
 
 _JOB_DEFAULTS = {"start_block": 0, "batch_size": 5, "task_limit": 30, "reorg_threshold": FINALITY_DEPTH}
@@ -46,9 +54,11 @@ _OPTIONS = {
     "--partition-size": {"type": int, "help": "block numbers per partition of a new table (default 100000)"},
     "--schema": {"choices": ["evm", "devnet"], "default": "evm", "help": "the kind of blocks"},
     "--sink": {"choices": ["table", *dry_run.SINKS], "default": "table", "help": "all but table are dry runs"},
-    "--every": {"help": 'run without end at this interval, such as "20 seconds"'},
-    "--files-per-batch": {"type": int, "default": 1000, "help": "most landed files in one micro-batch"},
-    "--log-hours": {"type": float, "help": "look for a block's logs only this far back, not in all landed logs"},
+    "--every": {"type": float, "help": "run without end, looking for new files every so many seconds"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "landed files to read at a time; results are the same"},
+    "--known": {"help": "Parquet table of known counts; endpoints that serve others are refused"},
+    "--admitted": {"help": "use only the endpoints in this table, as the command `admit` wrote it"},
+    "--give-up-after": {"type": float, "help": "seconds after which a request counts as failed (default: never)"},
     "--adopt": {"action": "store_true", "help": "start jobs without a checkpoint from the table resume_points"},
     "--timeout": {"type": float, "default": FetchSettings.timeout_s, "help": "seconds to wait for a node"},
     "--rest-turns": {"type": int, "default": FetchSettings.rest_turns, "help": "turns that a failed node sits out"},
@@ -73,7 +83,27 @@ def read_config(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _fetch_settings(args: argparse.Namespace) -> FetchSettings:
-    return FetchSettings(timeout_s=args.timeout, rest_turns=args.rest_turns)
+    return FetchSettings(timeout_s=args.timeout, rest_turns=args.rest_turns, give_up_after_s=args.give_up_after)
+
+
+def _live_nodes(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, LiveNodes]:
+    """The configured jobs, and those of their endpoints that pass the probes."""
+    jobs, endpoints = read_config(spark, args.config)
+    known = spark.read.schema(SCHEMAS["known_counts"]).parquet(args.known) if args.known else None
+    settings = _fetch_settings(args)
+    return jobs, LiveNodes(working_endpoints(jobs, endpoints, settings, known), settings)
+
+
+def _landed(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
+    return landing_stream(spark, table_path(args.data, name), SCHEMAS[name], args.files_per_batch)
+
+
+def _failing_if_stuck(report: DataFrame) -> DataFrame:
+    stuck = report.where("status NOT IN ('COMPLETE', 'WAITING')")
+    if not stuck.isEmpty():
+        stuck.show()
+        raise SystemExit(f"{stuck.count()} jobs did not get to their end")
+    return report
 
 
 def _existing_table(spark: SparkSession, path: str) -> BlockTable:
@@ -91,42 +121,90 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the bounded jobs' landed blocks into the block table."""
-    inputs = read_tables(spark, args.data, "ingest_jobs", "raw_blocks", "raw_logs")
-    return backfill(*inputs, args.table, args.folder, args.start, args.stop, args.partition_size)
+    inputs = read_tables(spark, args.data, "ingest_jobs", "raw_blocks")
+    logs = indexed_logs(_landed(spark, args, "raw_logs"), f"{args.folder}/backfill_logs")
+    return backfill(*inputs, logs, args.table, args.folder, args.start, args.stop, args.partition_size)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Stream the files that land in the folder of raw or test network blocks."""
-    name = "raw_blocks" if args.schema == "evm" else "devnet_blocks"
-    landed = landing_stream(spark, table_path(args.data, name), SCHEMAS[name], args.files_per_batch)
+    landed = _landed(spark, args, "raw_blocks" if args.schema == "evm" else "devnet_blocks")
     if args.sink != "table":
         check = dry_run.DryRun(spark, args.sink, f"{args.folder}/dry-run")
-        check.start(landed, args.every).awaitTermination()
+        check.run(landed, args.every)
         return check.summaries() if args.sink == "memory" else None
 
-    def read_logs(blocks: DataFrame) -> DataFrame:
-        raw_logs = read_table(spark, args.data, "raw_logs")
-        return raw_logs if args.log_hours is None else recent_logs(raw_logs, blocks, timedelta(hours=args.log_hours))
-
-    evm = args.schema == "evm"
-    block_format = EvmBlocks(read_table(spark, args.data, "ingest_jobs"), read_logs) if evm else DevnetBlocks()
+    block_format = DevnetBlocks()
+    if args.schema == "evm":
+        logs = indexed_logs(_landed(spark, args, "raw_logs"), f"{args.folder}/logs")
+        block_format = EvmBlocks(read_table(spark, args.data, "ingest_jobs"), logs)
     ingest = LiveIngest(spark, args.folder, block_format, args.partition_size)
     if args.adopt:
         ingest.adopt(*read_tables(spark, args.data, "resume_points", "ingest_jobs"))
-    ingest.start(landed, args.every).awaitTermination()
+    ingest.run(landed, args.every)
     if not (ended := ingest.ended_jobs()).isEmpty():
         print(f"{ended.count()} jobs have ended on a reorg deeper than their threshold:")
         ended.show()
     return ingest.batch_metrics().orderBy("batch_no", ascending=False)
 
 
+def _publish_with_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stream landed blocks to the table once their logs were fetched, and again when logs land late."""
+    job = CompleteBlocks(spark, args.folder, args.partition_size)
+    streams = [_landed(spark, args, name) for name in ("raw_blocks", "raw_logs", "rpc_calls")]
+    job.start(*streams, every=args.every and f"{round(1000 * args.every)} milliseconds").awaitTermination()
+    print("Blocks that still wait for their logs:")
+    return job.waiting.read().drop("file")
+
+
 def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Download the bounded jobs' whole ranges from live nodes into a landing folder."""
-    jobs, endpoints = read_config(spark, args.config)
-    settings = _fetch_settings(args)
-    fetched = download_whole_ranges(jobs, working_endpoints(jobs, endpoints, settings), settings)
-    land_replies(fetched, args.replies)
-    return fetched.selectExpr("count(*) AS requests", "count(reply_text) AS answered")
+    """Download the jobs' ranges, up to their stop or the chain's head, from live nodes into a landing folder."""
+    replies, report = download(*_live_nodes(spark, args))
+    land_replies(replies, args.replies)
+    return _failing_if_stuck(report)
+
+
+def _ingest_nodes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take the jobs from live nodes to the block table, up to their stop or the chain's head."""
+    jobs, nodes = _live_nodes(spark, args)
+    return _failing_if_stuck(NodeIngest(spark, args.folder, nodes, args.partition_size).run(jobs))
+
+
+def _replay_nodes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Like ingest-nodes, from the recorded table node_answers."""
+    jobs, answers = read_tables(spark, args.data, "ingest_jobs", "node_answers")
+    if args.admitted:
+        answers = answers.join(Table(spark, args.admitted).read(), ["job_id", "endpoint_id"], "left_semi")
+    return NodeIngest(spark, args.folder, RecordedNodes(answers), args.partition_size).run(jobs)
+
+
+def _admit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Admit the endpoints whose recorded answers show the known counts."""
+    return admit_endpoints(*read_tables(spark, args.data, "node_answers", "known_counts"), args.folder)
+
+
+def _spot_check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the known counts that the block table does not show."""
+    known = read_table(spark, args.data, "known_counts")
+    return spot_check(_existing_table(spark, args.table).read(), known).where("status <> 'MATCH'")
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the block table's faulty payloads again from landed blocks and logs."""
+    landed = read_tables(spark, args.data, "raw_blocks", "raw_logs")
+    return repair_payloads(_existing_table(spark, args.table), *landed, args.folder)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild the jobs' checkpoints from the block table, below where the chain left it."""
+    jobs, raw_blocks = read_tables(spark, args.data, "ingest_jobs", "raw_blocks")
+    published = _existing_table(spark, args.table).read()
+    return recover_checkpoints(Checkpoints(spark, f"{args.folder}/checkpoints"), jobs, published, raw_blocks)
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the block table, or bring an earlier export up to date, as plain partitioned Parquet."""
+    export_snapshot(_existing_table(spark, args.table), args.folder)
 
 
 def _ingest_replies(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,10 +215,9 @@ def _ingest_replies(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Follow chains on live nodes, through reorgs and restarts."""
-    settings = _fetch_settings(args)
-    endpoints = working_endpoints(*read_config(spark, args.config), settings)
+    _, nodes = _live_nodes(spark, args)
     follower = NodeFollower(
-        lambda: read_config(spark, args.config)[0], endpoints, args.folder, settings, args.partition_size
+        lambda: read_config(spark, args.config)[0], nodes.endpoints, args.folder, nodes.settings, args.partition_size
     )
     return follower.run(args.block_time)
 
@@ -165,37 +242,33 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.file_statistics(table)
 
 
-def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the paths in the block table that have outlived their retention."""
-    table = _existing_table(spark, args.table)
-    for row in maintenance.expire(table).where("action = 'DUE'").toLocalIterator():
-        print(f"{table.files.root}/{row.path}")
+def _expired(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """List the paths in the block table that have outlived their retention."""
+    due = maintenance.expire(_existing_table(spark, args.table)).where("action = 'DUE'").drop("action")
+    return due.write.parquet(args.out) if args.out else due
 
 
-_NODE_OPTIONS = ["--config", "--timeout", "--rest-turns"]
+_NODE_OPTIONS = ["--config", "--timeout", "--rest-turns", "--give-up-after", "--known"]
+_LANDED_OPTIONS = ["--data", "--folder", "--files-per-batch", "--partition-size"]
 _COMMANDS = {
     "query": (_query, ["name", "--data", "--out"]),
-    "backfill": (_backfill, ["--data", "--table", "--folder", "--start", "--stop", "--partition-size"]),
-    "ingest": (
-        _ingest, [
-            "--data",
-            "--folder",
-            "--schema",
-            "--sink",
-            "--every",
-            "--files-per-batch",
-            "--log-hours",
-            "--adopt",
-            "--partition-size",
-        ]
-    ),
+    "backfill": (_backfill, [*_LANDED_OPTIONS, "--table", "--start", "--stop"]),
+    "ingest": (_ingest, [*_LANDED_OPTIONS, "--schema", "--sink", "--every", "--adopt"]),
+    "publish-with-logs": (_publish_with_logs, [*_LANDED_OPTIONS, "--every"]),
     "download": (_download, [*_NODE_OPTIONS, "--replies"]),
     "ingest-replies": (_ingest_replies, ["--replies", "--table", "--folder", "--partition-size"]),
+    "ingest-nodes": (_ingest_nodes, [*_NODE_OPTIONS, "--folder", "--partition-size"]),
+    "replay-nodes": (_replay_nodes, ["--data", "--folder", "--admitted", "--partition-size"]),
     "follow": (_follow, [*_NODE_OPTIONS, "--folder", "--block-time", "--partition-size"]),
+    "admit": (_admit, ["--data", "--folder"]),
+    "spot-check": (_spot_check, ["--data", "--table"]),
+    "repair": (_repair, ["--data", "--table", "--folder"]),
+    "recover": (_recover, ["--data", "--table", "--folder"]),
     "import": (_import, ["--source", "--table", "--job-id", "--chain-id", "--partition-size"]),
     "export": (_export, ["--table", "--folder"]),
+    "snapshot": (_snapshot, ["--table", "--folder"]),
     "compact": (_compact, ["--table"]),
-    "expired": (_expired, ["--table"]),
+    "expired": (_expired, ["--table", "--out"]),
 }
 
 

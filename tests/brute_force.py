@@ -3,6 +3,7 @@
 import json
 import re
 from collections import defaultdict
+from itertools import zip_longest
 
 
 def quantity(text, limit=2**256):
@@ -196,3 +197,59 @@ def packed_groups(published, max_bytes, max_rows) -> list[tuple]:
             total = sum(group.values())
             result.append((max_bytes, *key, number, min(group), max(group), len(group), total, total > max_bytes))
     return result
+
+
+def good_results(answer: dict) -> list | None:
+    """The results of a recorded answer in the order of their ids, if it is good."""
+    method, first, last = (answer[name] for name in ("rpc_method", "first_block", "last_block"))
+    try:
+        elements = sorted(json.loads(answer["reply_text"]), key=lambda element: element["id"])
+        calls = 1 if method == "get_latest" else last - first + 1
+        results = [element["result"] for element in elements]
+        sound = answer["http_status"] == 200 and (answer["duration_ms"] or 0) <= 10_000 and len(results) == calls > 0
+        sound &= all(type(e["id"]) is int and e["id"] == at and e.get("error") is None for at, e in enumerate(elements))
+        if method == "get_latest":
+            sound &= bigint(results[0]["number"]) is not None
+        elif method == "get_blocks":
+            parents, hashes = ([block[name].lower() for block in results] for name in ("parentHash", "hash"))
+            sound &= parents[1:] == hashes[:-1] and all(bigint(b["number"]) == n for n, b in enumerate(results, first))
+        else:
+            sound &= method == "get_logs" and all(type(logs) is list and {*map(type, logs)} <= {dict} for logs in results)
+    except (TypeError, ValueError, LookupError, AttributeError):
+        return None
+    return results if sound else None
+
+
+def node_replay(jobs, answers) -> list[tuple]:
+    """The rows that an ingest publishes from recorded answers."""
+    recorded = grouped(answers, "job_id", "rpc_method", "first_block", "last_block", order="answer_id")
+
+    def ask(turn: int, *request) -> tuple:
+        queues = [queue for _, queue in sorted(grouped(recorded.get(request, []), "endpoint_id", order="answer_id").items())]
+        seat = turn % max(len(queues), 1)
+        for answer in (answer for lap in zip_longest(*queues[seat:], *queues[:seat]) for answer in lap if answer):
+            if results := good_results(answer):
+                return answer["answer_id"], results
+        return None, None
+
+    rows = []
+    for job in jobs:
+        job_id, size, last_hash = job["job_id"], max(job["batch_size"], 1), None
+        _, latest = ask(0, job_id, "get_latest", None, None)
+        end = min(bound for bound in (bigint(latest[0]["number"]), job["stop_block"]) if bound is not None) if latest else -1
+        for turn, first in enumerate(range(job["start_block"], end + 1, size)):
+            span = first, min(first + size - 1, end)
+            (blocks_id, blocks), (logs_id, logs) = (ask(turn, job_id, name, *span) for name in ("get_blocks", "get_logs"))
+            if not blocks or not logs or last_hash not in (None, blocks[0]["parentHash"].lower()):
+                break
+            named = [str(log.get("blockHash")).lower() for of_block in logs for log in of_block]
+            for number, block in enumerate(blocks, first):
+                last_hash, listed = block["hash"].lower(), block.get("transactions")
+                counts = len(listed) if isinstance(listed, list) else 0, named.count(last_hash)
+                rows.append((job_id, number, last_hash, block["parentHash"].lower(), *counts, blocks_id, logs_id))
+    return rows
+
+
+def counts_in_force(known) -> list[dict]:
+    entries = (row | {name: lower(row[name]) for name in ("block_hash", "tx_hash")} for row in known)
+    return list(last_of(entries, "chain_id", "block_number", "block_hash", "tx_hash", order="known_id").values())

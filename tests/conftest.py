@@ -20,7 +20,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables") or ["sf0.01", "built-1"]
+        given = ["sf0.01", *(folder.name for folder in Path(os.environ["TEST_DATA_DIR"]).glob("odd"))]
+        names = metafunc.config.getoption("--tables") or [*given, "built-1"]
         metafunc.parametrize("dataset", names, indirect=True, scope="session")
 
 
@@ -54,3 +55,10 @@ def dataset(request, spark, tmp_path_factory):
         tables.start(named_queries().values(), pool)
     yield tables
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def disordered_dataset(spark):
+    """The given tables whose rows are stored most out of order."""
+    given = Path(os.environ["TEST_DATA_DIR"])
+    return Dataset(spark, given / "odd" if (given / "odd").exists() else given / "sf0.01")

@@ -65,6 +65,10 @@ class _Tables(random.Random):
         self.add_devnets()
         self.add_requests()
         self.add_endpoint_logs()
+        self.add_log_requests()
+        self.add_known_counts()
+        for job in self.rows["ingest_jobs"]:
+            self.add_node_answers(job)
 
     def chance(self, share: float) -> bool:
         return self.random() < share
@@ -304,3 +308,72 @@ class _Tables(random.Random):
                 "reported_chain_id": self.choice([None, 1, 1, 56]),
             }
             self.add("endpoint_probes", probe | {"probed_at": at})
+
+    def add_log_requests(self) -> None:
+        for block in self.sample(self.rows["raw_blocks"], len(self.rows["raw_blocks"]) // 2):
+            call = block | {
+                "call_id": self.new_id(),
+                "endpoint_id": 2,
+                "rpc_method": self.choice(["get_logs"] * 9 + ["get_blocks"]),
+                "first_block": self.maybe(max(0, block["block_number"] - self.choice([0, 0, 1, 2, 20]))),
+                "block_count": self.maybe(self.choice([-1, 0, 1, 2, 3, 21, 2**31 - 1])),
+                "started_at": NOON,
+                "duration_ms": 5,
+                "failure": self.maybe("timeout", 0.85),
+            }
+            self.add("rpc_calls", call, repeats=0.1)
+
+    def add_known(self, chain_id: int, number: int, of_block: str, tx_hash: str | None, count: int) -> None:
+        row = {"known_id": self.new_id(), "chain_id": chain_id, "block_number": number, "expected_count": count}
+        self.add("known_counts", row | {"block_hash": self.any_case(of_block), "tx_hash": tx_hash and self.any_case(tx_hash)})
+
+    def add_known_counts(self) -> None:
+        for row in self.choices(self.rows["published_blocks"], k=200):
+            number = row["block_number"] + self.choice([0] * 9 + [500])
+            self.add_known(row["chain_id"], number, row["hash"], self.maybe(hex(number), 0.5), self.randrange(3))
+
+    def add_node_answers(self, job: dict) -> None:
+        start, size = job["start_block"], max(job["batch_size"], 1)
+        head = start + self.choice([-1, 7, 30, 30, 10**15])
+        self.add_answers(job, "get_latest", None, None, [{"number": hex(max(head, 0))}])
+        end = min(head, start + 30, head if job["stop_block"] is None else job["stop_block"])
+        for first in range(start, end + 1, size):
+            numbers = range(first, min(first + size - 1, end) + 1)
+            forks = (first - 1,) if self.chance(0.03) else ()
+            blocks, logs = [], []
+            for number in numbers:
+                own, count = block_hash(number, forks), self.randrange(3)
+                keys = {"number": hex(number), "hash": own, "parentHash": block_hash(number - 1, forks)}
+                listed = self.choice([[{"hash": "0xa"}] * count, ["0xa"] * count, None, "none"])
+                blocks.append({name: self.any_case(text) for name, text in keys.items()} | {"transactions": listed})
+                log = {"blockHash": self.any_case(own), "transactionHash": self.any_case("0xa"), "logIndex": "0x0"}
+                logs.append([log] * count + self.choice([[], [{}], [log | {"blockHash": "0xdead"}]]))
+                if self.chance(0.3):
+                    known = self.choice([own, own, "0xdead"]), self.maybe("0xa", 0.5), count + self.chance(0.1)
+                    self.add_known(job["chain_id"], number, *known)
+            self.add_answers(job, "get_blocks", first, numbers[-1], blocks)
+            self.add_answers(job, "get_logs", first, numbers[-1], logs)
+
+    def add_answers(self, job: dict, method: str, first: int | None, last: int | None, results: list) -> None:
+        for _ in range(self.choice([1] + [8] * 20)):
+            elements = [{"id": place, "result": result} for place, result in enumerate(results)]
+            if self.chance(0.45):
+                changes = [{"id": value} for value in ("0", 0.5, False, None, len(results))]
+                changes += [{"error": {}}, {"error": None}, *({"result": value} for value in (None, 1, {}, [1], [None]))]
+                if isinstance(results[-1], dict):
+                    wrong = [{"number": "0x1"}, {"number": 1}, {"hash": 7}, {"parentHash": None}, {"parentHash": "0x"}]
+                    changes += [{"result": results[-1] | fields} for fields in wrong]
+                elements[-1] |= self.choice(changes)
+            text = json.dumps(self.sample(elements, len(elements)), indent=self.choice([None, 1]))
+            answer = job | {
+                "answer_id": self.new_id(),
+                "endpoint_id": self.choice([3, 5, 8]),
+                "rpc_method": self.choice([method] * 30 + [method.upper()]),
+                "first_block": self.maybe(first, 0.02),
+                "last_block": last,
+                "asked_at": NOON,
+                "duration_ms": self.choice([None, 10_000, 10_001, *[40] * 9]),
+                "http_status": self.choice([None, 429, *[200] * 20]),
+                "reply_text": self.choice([text[:-1], text + " x", self.choice(ODD_REPLIES), *[text] * 20]),
+            }
+            self.add("node_answers", answer)

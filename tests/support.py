@@ -136,6 +136,11 @@ def fetched(round_no: int, numbers, forks: tuple[int, ...] = (), job_id: int = 1
     ]
 
 
+def logged(log_id: int, number: int, index: int) -> dict:
+    """A `raw_logs` row of the numbered block."""
+    return {"log_id": log_id, "chain_id": 1, "block_hash": block_hash(number), "log_index": hex(index)}
+
+
 def published(first_seq: int, numbers, forks: tuple[int, ...] = (), **fields) -> list[dict]:
     """Consecutive rows of `published_blocks`."""
     return [

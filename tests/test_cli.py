@@ -1,3 +1,6 @@
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from blockweir.cli import main, read_config
@@ -21,12 +24,22 @@ def test_a_live_ingest_continues_where_a_backfill_ended(spark, tmp_path):
 
     live = tmp_path / "live"
     for name, rows in (tables | {"raw_blocks": fetched(1, [4]) + fetched(2, [3, 4])}).items():
-        frame(spark, name, rows).coalesce(1).write.parquet(str(live / f"{name}.parquet"))
-    main(["ingest", "--data", str(live), "--folder", str(folder), "--log-hours", "1"], spark)
+        frame(spark, name, rows).repartition(3).write.parquet(str(live / f"{name}.parquet"))
+    main(["ingest", "--data", str(live), "--folder", str(folder), "--files-per-batch", "1"], spark)
     rows = BlockTable(spark, str(folder / "blocks")).read()
     assert tuples(rows, "publish_seq", "block_number") == [(number + 1, number) for number in range(5)]
 
 
+def test_a_table_is_loaded_checked_and_exported_from_single_files(spark, tmp_path):
+    data, table = ["--data", f"{os.environ['TEST_DATA_DIR']}/sf0.001"], ["--table", str(tmp_path / "blocks")]
+    for command in ("backfill", "repair", "recover"):
+        main([command, *data, *table, "--folder", str(tmp_path)], spark)
+    main(["spot-check", *data, *table], spark)
+    main(["expired", *table], spark)
+    main(["snapshot", *table, "--folder", str(tmp_path / "plain")], spark)
+    assert len(pq.read_table(tmp_path / "plain")) == BlockTable(spark, table[1]).read().count() > 0
+
+
 def test_a_config_file_gets_defaults_and_may_not_misspell(spark, tmp_path):
     config = tmp_path / "chains.toml"
     text = '[[endpoints]]\nchain_id = 1\nurl = "https://node.example"\n[[jobs]]\njob_id = 7\nchain_id = 1\n'
