@@ -15,8 +15,8 @@ SCHEMAS = {
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Up to this many ids, at 8 bytes each, are broadcast to pick documents where they lie.
-BROADCAST_ID_LIMIT = 2_000_000
+# Up to this many ids or positions, a few dozen bytes each, are broadcast so that texts can stay where they lie.
+BROADCAST_LIMIT = 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,7 +50,12 @@ def picked(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame
     The ids are counted first. While they are few, no text is shuffled; beyond that, texts are shuffled once by id.
     """
     ids = store(ids.select("doc_id").distinct())
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ID_LIMIT else ids, "doc_id", how)
+    return docs.join(broadcast_if_few(ids, ids.count()), "doc_id", how)
+
+
+def broadcast_if_few(rows: DataFrame, items: int) -> DataFrame:
+    """Rows that hold so many counted ids or positions in all, marked for a broadcast or else for a shuffled join."""
+    return rows.hint("broadcast" if items <= BROADCAST_LIMIT else "merge")
 
 
 def first_rows(rows: DataFrame, keys: list[Column | str], order: list[Column | str]) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import one_row_per_id, store, unused_name
+from blockweir.llm.corpus import broadcast_if_few, one_row_per_id, picked, store, unused_name
 from blockweir.llm.key_matching import KeyMatcher, match_keys, records
 from blockweir.llm.words import RollingHash, Words, binaries, offsets_of, ranges, text_chunks, text_slices
 
@@ -43,7 +43,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, crowd: int = 4) -> Data
     named = one_row_per_id(docs)
     found = unused_name(docs, "repeats")
     repeats = _find_repeats(named.select("doc_id", "text"), min_words, crowd)
-    spans = store(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(found)))
+    spans = broadcast_if_few(_lists(repeats, "doc_id", "start", "end").toDF("doc_id", found), repeats.count())
     schema = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start bigint, end bigint>>"
     cut = F.arrow_udf(_cut, schema).asNondeterministic()
     return (
@@ -58,21 +58,23 @@ def _find_repeats(texts: DataFrame, min_words: int, crowd: int) -> DataFrame:
     """The repeated runs as `doc_id`, `start` and `end`. Runs from different earlier documents may overlap."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     seeds = store(match_keys(texts, _Anchors(min_words, crowd), text_bytes / _BYTES_PER_WORD))
-    involved_ids = seeds.select(F.explode(F.array("doc_id", "earlier_id")).alias("doc_id")).distinct()
-    involved = store(texts.join(involved_ids, "doc_id", "left_semi"))
+    involved = store(picked(texts, seeds.select(F.explode(F.array("doc_id", "earlier_id")).alias("doc_id"))))
+    is_crowded = F.col("earlier_id") == F.col("doc_id")
+    count, crowded_words = seeds.agg(F.count("*"), F.sum(F.when(is_crowded, F.col("end") - F.col("start")))).first()
 
-    def beside_text(rows: DataFrame, doc_id: str, *fields: str) -> DataFrame:
-        lists = rows.groupBy(F.col(doc_id).alias("owner")).agg(F.collect_list(F.struct(*fields)).alias("seeds"))
-        return involved.join(lists.withColumnRenamed("owner", "doc_id"), "doc_id")
+    wanted = broadcast_if_few(_lists(seeds.where(~is_crowded), "earlier_id", "doc_id", "shift", "start", "end"), count)
+    excerpts = involved.join(wanted, "doc_id").mapInArrow(_excerpts, "doc_id bigint, start bigint, excerpt binary")
+    compared = involved.join(_lists(excerpts, "doc_id", "start", "excerpt").hint("merge"), "doc_id")
+    extended = compared.mapInArrow(partial(_extend, min_words), _SPAN_SCHEMA)
 
-    wanted = beside_text(seeds.where("earlier_id <> doc_id"), "earlier_id", "doc_id", "shift", "start", "end")
-    excerpts = wanted.mapInArrow(_excerpts, "doc_id bigint, start bigint, excerpt binary")
-    extended = beside_text(excerpts, "doc_id", "start", "excerpt").mapInArrow(partial(_extend, min_words), _SPAN_SCHEMA)
+    crowded = broadcast_if_few(_lists(seeds.where(is_crowded), "doc_id", "start", "end"), count)
+    grown = match_keys(involved.join(crowded, "doc_id"), _Extensions(min_words), crowded_words or 0)
+    return store(extended.unionByName(grown))
 
-    crowded = seeds.where("earlier_id = doc_id")
-    crowded_words = crowded.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    grown = match_keys(beside_text(crowded, "doc_id", "start", "end"), _Extensions(min_words), crowded_words)
-    return store(extended).unionByName(grown)
+
+def _lists(rows: DataFrame, owner: str, *fields: str) -> DataFrame:
+    """Per document, as named by the column `owner`, the `seeds` made of some fields of its rows."""
+    return rows.groupBy(owner).agg(F.collect_list(F.struct(*fields))).toDF("doc_id", "seeds")
 
 
 @dataclass(frozen=True)
