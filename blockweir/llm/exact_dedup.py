@@ -50,7 +50,8 @@ class DigestIndex:
 
         Every appended row is final, so an append that broke off is completed by running it again.
         """
-        entries = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # Stored, or the optimizer would move the anti-join below the grouping and shuffle every copy of a hot text.
+        entries = store(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
         store(self.unseen(entries)).repartition(self.buckets, "digest").write.insertInto(self._table)
 
 
