@@ -1,19 +1,20 @@
 """Encoding texts with a file of the `tokenizers` library."""
 
 import os
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from blockweir.llm.words import Words, distinct, mix, offsets_of, ranges, text_slices
 
 CACHE_BITS = 22
 CACHED_IDS = 1 << 24
-_WORDS_PER_CALL = 512
+_WORDS_PER_TEXT = 32
 
 
 class TextEncoder:
@@ -76,7 +77,9 @@ class _WordCache:
     """The ids of recently seen words, in a direct-mapped table of fixed size."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        # No word holds a line feed, so as a token of its own it shows where each word's ids end.
+        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._tokenizer, self._separator = tokenizer, tokenizer.token_to_id("\n")
         self._slots = np.zeros(1 << CACHE_BITS, [("word", "u8"), ("start", "i4"), ("count", "i4")])
         self._ids, self._used = np.empty(CACHED_IDS, np.uint32), 0
 
@@ -93,13 +96,12 @@ class _WordCache:
         return self._ids[ranges(found["start"], found["count"])], np.diff(offsets_of(found["count"])[words.first])
 
     def _learn(self, spellings: list[str], prints: np.ndarray) -> np.ndarray:
-        learned, ids = np.zeros(len(prints), self._slots.dtype), []
-        for start in range(0, len(spellings), _WORDS_PER_CALL):
-            some = spellings[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            owners = np.array(encoding.word_ids, np.int64)
-            learned["count"][start : start + len(some)] = np.bincount(owners, minlength=len(some))
-            ids += encoding.ids
+        texts = ("\n".join([*some, ""]) for some in batched(spellings, _WORDS_PER_TEXT))
+        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+        separated = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        ends = np.flatnonzero(separated == self._separator)
+        learned, ids = np.zeros(len(prints), self._slots.dtype), np.delete(separated, ends)
+        learned["count"] = np.diff(ends, prepend=-1) - 1
         learned["word"], learned["start"] = prints, self._used + offsets_of(learned["count"])[:-1]
         if self._used + len(ids) > len(self._ids):
             self._ids = np.resize(self._ids, self._used + len(ids))
