@@ -22,7 +22,7 @@ from blockweir.llm.corpus import first_rows, one_row_per_id, store
 from blockweir.llm.key_matching import KeyMatcher, match_keys, records
 from blockweir.llm.words import RollingHash, Words, distinct, mix, offsets_of, ranges
 from blockweir.operators.graphs import connected_components
-from blockweir.operators.keyed import join_lookup
+from blockweir.operators.keyed import join_lookup, spread
 
 SUBSET_COST = 16
 """What emitting, shuffling and sorting one subset costs, in scanned entries of an inverted list."""
@@ -187,7 +187,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _relabelled(sets: DataFrame, links: DataFrame) -> DataFrame:
     """The sets, with one `component` for all that the first two columns of `links` connect."""
-    labels = connected_components(store(links.select(links.columns[:2]).toDF("src", "dst").distinct()))
+    labels = connected_components(store(spread(links.select(links.columns[:2]).toDF("src", "dst")).distinct()))
     return (
         join_lookup(sets, labels.withColumnRenamed("vertex", "component"), "component")
         .withColumn("component", F.coalesce("label", "component"))
