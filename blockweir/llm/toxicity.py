@@ -6,11 +6,12 @@ classes really differ. All other words share one symbol: which of them stands at
 both classes, so it cancels in the comparison instead of drowning the few telling words in sampling noise.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ from blockweir.llm.words import (
     RollingHash,
     Words,
     distinct,
-    find,
     mix,
     ranges,
     text_chunks,
@@ -43,7 +43,7 @@ _COPY_PASSES = 3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Holds at most `2 * MAX_FORMS` symbols and `MAX_NGRAMS` n-grams, so it can travel with every task."""
+    """Holds at most `3 * MAX_FORMS` symbols and `MAX_NGRAMS` n-grams, so it can travel with every task."""
 
     forms: np.ndarray
     models: ClassModels
@@ -138,7 +138,7 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
 
 
 def _telling_forms(examples: DataFrame) -> np.ndarray:
-    """The sorted fingerprints of the words and stems that get a symbol.
+    """The fingerprints of the words and stems that get a symbol: the most one-sided first, and then the shortest.
 
     A form or a pair of words tells if toxic texts use it `_LEAST_RATIO` times as often, and a G-test (Dunning, 1993)
     rules out chance. A pair brings in both its words, unless one of them tells already.
@@ -154,7 +154,7 @@ def _telling_forms(examples: DataFrame) -> np.ndarray:
 
     g = surprise(toxic, share) + surprise(ordinary, 1 - share)
 
-    def telling(counter) -> np.ndarray:
+    def telling(counter: Callable) -> tuple[np.ndarray, np.ndarray]:
         counts = examples.mapInArrow(counter, "first bigint, second bigint, texts bigint, ordinary bigint, toxic bigint")
         table = (
             counts.groupBy("first", "second")
@@ -162,20 +162,23 @@ def _telling_forms(examples: DataFrame) -> np.ndarray:
             .where((F.col("texts") > 1) & (g >= _LEAST_G) & (toxic / share >= _LEAST_RATIO * ordinary / (1 - share)))
             .orderBy(g.desc(), "first", "second")
             .limit(MAX_FORMS)
+            .withColumn("ratio", (toxic + 0.5) / (ordinary + 0.5))
             .toArrow()
+            .sort_by([("ratio", "descending"), ("second", "ascending"), ("first", "ascending")])
         )
-        return np.union1d(table["first"].to_numpy(), table["second"].to_numpy())
+        return table["first"].to_numpy(), table["second"].to_numpy()
 
-    single = telling(_count_forms)
-    return np.union1d(single, telling(partial(_count_pairs, single)))
+    single, _ = telling(_count_forms)
+    return pd.unique(np.concatenate([single, *telling(partial(_count_pairs, single))]))
 
 
 def _count_forms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tallies of each form as `first`, with its kind, which rises with its length, as `second`."""
     for examples in text_chunks(batches):
         words = _words(examples["text"])
         owner = _owners(words)
-        for places, forms in _forms(words, np.arange(len(owner)), words.fingerprints()):
-            yield _tally(forms, forms, owner[places], examples["toxic"].to_numpy())
+        for kind, (places, forms) in enumerate(_forms(words, np.arange(len(owner)), words.fingerprints())):
+            yield _tally(forms, np.full(len(forms), kind), owner[places], examples["toxic"].to_numpy(), _MOST_PER_TEXT)
 
 
 def _count_pairs(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,14 +186,14 @@ def _count_pairs(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterat
         words = _words(examples["text"])
         owner, prints, is_shared = _owners(words), words.fingerprints().view(np.int64), _symbols(words, known) == _SHARED
         left = np.flatnonzero(is_shared[:-1] & is_shared[1:] & (owner[:-1] == owner[1:]))
-        yield _tally(prints[left], prints[left + 1], owner[left], examples["toxic"].to_numpy())
+        yield _tally(prints[left], prints[left + 1], owner[left], examples["toxic"].to_numpy(), most=1)
 
 
-def _tally(first: np.ndarray, second: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
-    """Counts by class. A text adds at most `_MOST_PER_TEXT`, so that one that harps on a word proves little."""
+def _tally(first: np.ndarray, second: np.ndarray, owner: np.ndarray, toxic: np.ndarray, most: int) -> pa.RecordBatch:
+    """Counts by class. A text adds no more than `most`, so that one that harps on a word proves little."""
     keys = mix(first) + mix(second + 1)
     in_text, use = distinct(keys + mix(owner))
-    uses, labels = np.minimum(np.bincount(use), _MOST_PER_TEXT), toxic[owner[in_text]]
+    uses, labels = np.minimum(np.bincount(use), most), toxic[owner[in_text]]
     seen, number = distinct(keys[in_text])
     by_class = (np.bincount(number, uses * (labels == label)).astype(np.int64) for label in (0, 1))
     columns = [first[in_text[seen]], second[in_text[seen]], np.bincount(number), *by_class]
@@ -224,14 +227,14 @@ def _forms(words: Words, chosen: np.ndarray, prints: np.ndarray) -> Iterator[tup
 
 
 def _symbols(words: Words, known: np.ndarray) -> np.ndarray:
-    """Each word's symbol: that of its longest known form, or the shared one."""
+    """Each word's symbol: that of its form that comes first among the known ones, or the shared one."""
     prints = words.fingerprints()
     first, number = distinct(prints)
-    symbols = np.full(len(first), _SHARED)
+    best, index = np.full(len(first), len(known)), pd.Index(known)
     for places, forms in _forms(words, first, prints):
-        found = find(forms, known)
-        symbols[places[found >= 0]] = found[found >= 0] + _FIRST_FORM
-    return symbols[number]
+        found = index.get_indexer(forms)
+        np.minimum.at(best, places[found >= 0], found[found >= 0])
+    return np.where(best < len(known), best + _FIRST_FORM, _SHARED)[number]
 
 
 def _ngrams(words: Words, known: np.ndarray) -> np.ndarray:
