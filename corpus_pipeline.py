@@ -8,7 +8,7 @@ cleaning stages, and the mix takes none of them. No rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import WORD, one_row_per_id, read_corpus_table, store, unused_name
+from blockweir.llm.corpus import WORD, one_row_per_id, picked, read_corpus_table, store, unused_name
 from blockweir.llm.jaccard import jaccard_components
 from blockweir.llm.line_dedup import deduplicate_lines
 from blockweir.llm.mixing import apply_mix
@@ -35,8 +35,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group linked by a Jaccard similarity of at least 0.75."""
     groups = jaccard_components(docs, shingle_words=5, percent=75)
-    surplus = store(groups.where("doc_id <> component_id").select("doc_id"))
-    return one_row_per_id(docs).join(surplus, "doc_id", "left_anti")
+    return picked(one_row_per_id(docs), groups.where("doc_id <> component_id"), "left_anti")
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
