@@ -30,7 +30,7 @@ from blockweir.functions.common import block_partition, lowered, ordered_list, s
 from blockweir.functions.quantities import div
 from blockweir.operators.keyed import join_lookup, latest
 from blockweir.operators.running import Running, highest, over_earlier, total
-from blockweir.workspace import materialize, materialize_measuring
+from blockweir.workspace import materialize
 
 SEGMENT_BLOCKS = 32_768
 
@@ -109,8 +109,8 @@ def judge_rounds(
     segments = _segments(keys, jobs, segment_blocks)
     state = StructType.fromDDL(window.CHECKPOINT_FIELDS).names
     starts = checkpoints.select("job_id", F.lit(0).cast("bigint").alias("segment"), F.struct(state).alias("before"))
-    outcomes, last_segment = _replay(segments.join(starts, _SEGMENT, "left"), rule)
-    if last_segment:
+    outcomes = _replay(segments.join(starts, _SEGMENT, "left"), rule)
+    if not outcomes.where("segment > 0").isEmpty():
         outcomes = _verified(outcomes, materialize(segments.where("segment > 0")), rule)
         ends = latest(outcomes.select(*_SEGMENT, "after"), ["job_id"], "segment")
     else:
@@ -171,7 +171,7 @@ def _verified(guesses: DataFrame, pending: DataFrame, rule: window.Rule) -> Data
 
     exact = []
     for is_stalled in cycle([True, False]):
-        checked, _ = _replay(pending.join(handed_on(guesses), _SEGMENT), rule)
+        checked = _replay(pending.join(handed_on(guesses), _SEGMENT), rule)
         surprises = materialize(
             checked.join(guesses.selectExpr(*_SEGMENT, "after AS guess"), _SEGMENT)
             .where("after <> guess")
@@ -183,24 +183,21 @@ def _verified(guesses: DataFrame, pending: DataFrame, rule: window.Rule) -> Data
         exact.append(confirmed.select(guesses.columns))
 
         going_on = surprises.where(~F.col("known.last_status").eqNullSafe(window.TOO_DEEP))
-        rest = join_lookup(pending, going_on, "job_id", "inner").where("segment > exact_until")
-        rest, (remaining,) = materialize_measuring(rest, F.count("*"))
-        if not remaining:
+        rest = materialize(join_lookup(pending, going_on, "job_id", "inner").where("segment > exact_until"))
+        if rest.isEmpty():
             return reduce(DataFrame.unionByName, exact)
         is_next = F.col("segment") == F.col("exact_until") + 1
         stalled_window = F.col("known").withField("open_status", F.lit(None).cast("string"))
         before = F.when(is_next, F.col("known")).when(F.lit(is_stalled), stalled_window)
-        guesses, _ = _replay(rest.withColumn("before", before), rule)
+        guesses = _replay(rest.withColumn("before", before), rule)
         pending = rest.where(~is_next).select(pending.columns)
 
 
-def _replay(segments: DataFrame, rule: window.Rule) -> tuple[DataFrame, int | None]:
-    """The stored outcome of each segment from its state `before`, and the highest segment number."""
+def _replay(segments: DataFrame, rule: window.Rule) -> DataFrame:
+    """The stored outcome of each segment from its state `before`."""
     schema = StructType.fromDDL(_OUTCOME)
     replay = partial(_replay_batches, rule=rule, schema=to_arrow_schema(schema))
-    outcomes = segments.select(*_SEGMENT, "window_size", "before", "downloads").mapInArrow(replay, schema)
-    stored, (last_segment,) = materialize_measuring(outcomes, F.max("segment"))
-    return stored, last_segment
+    return materialize(segments.select(*_SEGMENT, "window_size", "before", "downloads").mapInArrow(replay, schema))
 
 
 def _replay_batches(

@@ -20,7 +20,7 @@ from blockweir.operators.keyed import join_lookup, latest, spread
 from blockweir.operators.running import highest, over_earlier, row_count
 from blockweir.sinks.table import Batch, Table
 from blockweir.streaming.runner import run_batches
-from blockweir.workspace import materialize, materialize_measuring
+from blockweir.workspace import materialize
 
 STRETCH_ROWS = 100_000
 
@@ -37,12 +37,10 @@ def live_spells(published: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataF
     a job of one stretch. Longer ones are stitched: see `_stitched`.
     """
     rows = published.select(_ROW)
-    long_jobs, (long_count,) = materialize_measuring(
-        rows.groupBy("job_id").count().where(F.col("count") > stretch_rows), F.count("*")
-    )
+    long_jobs = materialize(rows.groupBy("job_id").count().where(F.col("count") > stretch_rows))
     short = join_lookup(rows, long_jobs, "job_id", "left_anti").selectExpr("*", "0L AS stretch", "true AS surely_applied")
     folded = [_folded(short)]
-    if long_count:
+    if not long_jobs.isEmpty():
         folded += _stitched(join_lookup(rows, long_jobs, "job_id", "left_semi"), stretch_rows)
     return reduce(DataFrame.union, (part.where("applied").select(*_ROW, "retracted_by") for part in folded))
 

@@ -16,7 +16,6 @@ from blockweir.sinks.checkpoints import Checkpoints, checkpoints_of, parse_resum
 from blockweir.sinks.table import Batch, Table
 from blockweir.streaming.formats import BlockFormat
 from blockweir.streaming.whole_rounds import WholeRounds
-from blockweir.workspace import watching
 
 _LOG = logging.getLogger(__name__)
 
@@ -80,16 +79,14 @@ class LiveIngest:
             F.lit(publish_ms).cast("bigint").alias("publish_ms"),
         )
         is_late, is_ended = F.col("status") == window.LATE, F.col("status") == window.TOO_DEEP
-        watched, counts = watching(stamped, F.count_if(is_late), F.count_if(is_ended))
-        base, staged = self.verdicts.head(), self.verdicts.stage(watched)
-        late, ended = counts()
+        late, ended = verdicts.agg(F.count_if(is_late), F.count_if(is_ended)).first()
         if late:
             late_rounds = verdicts.where(is_late).select(ROUND).toDF(*self.format.round_columns)
             self.late.append(join_lookup(rows, late_rounds, late_rounds.columns, "left_semi"), batch)
             _LOG.error("batch %d has rows of %d rounds that were judged before; see the table late", batch.number, late)
         if ended:
             _LOG.warning("batch %d ended %d jobs on a reorg deeper than their threshold", batch.number, ended)
-        self.verdicts.commit(base, "append", staged, batch=batch)
+        self.verdicts.append(stamped, batch)
 
     def ended_jobs(self) -> DataFrame:
         """The jobs that met a reorg deeper than their window and need an operator, with the round that showed it."""
