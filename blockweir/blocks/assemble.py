@@ -9,6 +9,7 @@ from blockweir.blocks.selection import BY_HASH, BY_NUMBER, distinct_logs
 from blockweir.functions.common import lowered, ordered_list
 from blockweir.functions.encoding import with_message
 from blockweir.functions.messages import EVM_BLOCK
+from blockweir.functions.quantities import as_decimal_text_in_bulk
 from blockweir.operators.keyed import join_lookup
 from blockweir.sources.tables import RAW_LOG_FIELDS
 
@@ -39,13 +40,14 @@ def full_blocks(blocks: DataFrame, block_logs: DataFrame, *columns: str, hot: bo
     # Spark takes every list for one element long, so its size estimates must not lead to a broadcast here.
     blocks = blocks.withColumn("block_hash", F.lower("block_hash")).hint("merge")
     whole = join_lookup(blocks, block_logs, keys) if hot else blocks.join(block_logs, keys, "left")
-    transactions = F.transform("transactions", lambda tx: F.struct(transaction_fields(tx.getField)))
+    decimal = as_decimal_text_in_bulk
+    transactions = F.transform("transactions", lambda tx: F.struct(transaction_fields(tx.getField, decimal)))
     return whole.select(
         *columns,
         *BY_NUMBER,
         "block_hash",
         *lowered("parent_hash"),
-        F.struct(header_fields()).alias("header"),
+        F.struct(header_fields(F.col, decimal)).alias("header"),
         F.coalesce(transactions, F.array()).alias("transactions"),
         F.coalesce("logs", F.array()).alias("logs"),
     )

@@ -19,30 +19,31 @@ ZERO_ADDRESS = "0x" + "0" * 40
 ZERO_NONCE = "0x" + "0" * 16
 
 RawField = Callable[[str], Column]
+Conversion = Callable[[Column], Column]
 
 
-def header_fields(raw: RawField = F.col) -> list[Column]:
+def header_fields(raw: RawField = F.col, decimal: Conversion = as_decimal_text) -> list[Column]:
     """The fields of a normalised header."""
     return _named(
         author=F.lower(raw("miner")),
         state_root=F.lower(raw("state_root")),
         transactions_root=F.lower(raw("transactions_root")),
         receipts_root=F.lower(raw("receipts_root")),
-        gas_used=as_decimal_text(raw("gas_used")),
-        gas_limit=as_decimal_text(raw("gas_limit")),
+        gas_used=decimal(raw("gas_used")),
+        gas_limit=decimal(raw("gas_limit")),
         extra_data=F.lower(raw("extra_data")),
         logs_bloom=F.lower(raw("logs_bloom")),
-        block_timestamp=as_decimal_text(raw("block_timestamp")),
-        difficulty=as_decimal_text(raw("difficulty")),
-        total_difficulty=F.coalesce(as_decimal_text(raw("total_difficulty")), F.lit("0")),
+        block_timestamp=decimal(raw("block_timestamp")),
+        difficulty=decimal(raw("difficulty")),
+        total_difficulty=F.coalesce(decimal(raw("total_difficulty")), F.lit("0")),
         seal_fields=_lowered_list(raw("seal_fields")),
         block_size=as_bigint(raw("block_size")),
-        base_fee_per_gas=as_decimal_text(raw("base_fee_per_gas")),
+        base_fee_per_gas=decimal(raw("base_fee_per_gas")),
         nonce=F.coalesce(F.lower(raw("nonce")), F.lit(ZERO_NONCE)),
     )
 
 
-def transaction_fields(raw: RawField = F.col) -> list[Column]:
+def transaction_fields(raw: RawField = F.col, decimal: Conversion = as_decimal_text) -> list[Column]:
     """The fields of a normalised transaction."""
     return _named(
         tx_hash=F.lower(raw("tx_hash")),
@@ -52,17 +53,17 @@ def transaction_fields(raw: RawField = F.col) -> list[Column]:
         transaction_index=as_bigint(raw("transaction_index")),
         from_address=F.coalesce(F.lower(raw("from_address")), F.lit(ZERO_ADDRESS)),
         to_address=F.lower(raw("to_address")),
-        tx_value=as_decimal_text(raw("tx_value")),
-        gas_price=as_decimal_text(raw("gas_price")),
-        gas=as_decimal_text(raw("gas")),
+        tx_value=decimal(raw("tx_value")),
+        gas_price=decimal(raw("gas_price")),
+        gas=decimal(raw("gas")),
         tx_input=F.lower(raw("tx_input")),
         v=F.coalesce(as_bigint(raw("v")), F.lit(0)),
-        r=F.coalesce(as_decimal_text(raw("r")), F.lit("0")),
-        s=F.coalesce(as_decimal_text(raw("s")), F.lit("0")),
+        r=F.coalesce(decimal(raw("r")), F.lit("0")),
+        s=F.coalesce(decimal(raw("s")), F.lit("0")),
         tx_type=as_int(raw("tx_type")),
         access_list=_access_list(raw("access_list")),
-        max_priority_fee_per_gas=as_decimal_text(raw("max_priority_fee_per_gas")),
-        max_fee_per_gas=as_decimal_text(raw("max_fee_per_gas")),
+        max_priority_fee_per_gas=decimal(raw("max_priority_fee_per_gas")),
+        max_fee_per_gas=decimal(raw("max_fee_per_gas")),
     )
 
 

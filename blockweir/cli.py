@@ -27,9 +27,9 @@ from blockweir.sinks.snapshot import export_snapshot
 from blockweir.sinks.table import Table
 from blockweir.sources.answers import RecordedNodes
 from blockweir.sources.nodes import FetchSettings, LiveNodes
-from blockweir.sources.replay import landing_stream
+from blockweir.sources.replay import FILES_PER_BATCH, stream_table
 from blockweir.sources.replies import land_replies, read_landed_replies
-from blockweir.sources.tables import SCHEMAS, read_table, read_tables, table_path
+from blockweir.sources.tables import SCHEMAS, read_table, read_tables
 from blockweir.streaming import dry_run
 from blockweir.streaming.complete_blocks import CompleteBlocks
 from blockweir.streaming.follower import BLOCK_TIME_S, NodeFollower
@@ -55,7 +55,7 @@ _OPTIONS = {
     "--schema": {"choices": ["evm", "devnet"], "default": "evm", "help": "the kind of blocks"},
     "--sink": {"choices": ["table", *dry_run.SINKS], "default": "table", "help": "all but table are dry runs"},
     "--every": {"type": float, "help": "run without end, looking for new files every so many seconds"},
-    "--files-per-batch": {"type": int, "default": 1000, "help": "landed files to read at a time; results are the same"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "landed files to read at a time"},
     "--known": {"help": "Parquet table of known counts; endpoints that serve others are refused"},
     "--admitted": {"help": "use only the endpoints in this table, as the command `admit` wrote it"},
     "--give-up-after": {"type": float, "help": "seconds after which a request counts as failed (default: never)"},
@@ -95,7 +95,7 @@ def _live_nodes(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFram
 
 
 def _landed(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
-    return landing_stream(spark, table_path(args.data, name), SCHEMAS[name], args.files_per_batch)
+    return stream_table(spark, args.data, name, args.files_per_batch)
 
 
 def _failing_if_stuck(report: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from blockweir.files import Files
+from blockweir.sources.tables import SCHEMAS, table_path
 from blockweir.workspace import new_folder, task_count
 
 SLICES = 3
+FILES_PER_BATCH = 1000
 
 _MIN_ROWS_PER_FILE = 5_000
 
@@ -27,6 +29,11 @@ def landing_stream(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The files of the named input table, as they land."""
+    return landing_stream(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+
+
 class Replay:
     """A table's `columns`, cut into slices of about equal size along a number or a time, as a `stream`.
 

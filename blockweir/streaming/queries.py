@@ -1,21 +1,21 @@
 """The streaming jobs, run over the history in a folder of input tables.
 
-Each table is replayed as a stream in several micro-batches, with a restart from saved state between any two.
+Unless a job streams the landed files themselves, each table is replayed as a stream in several micro-batches,
+with a restart from saved state between any two.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.blocks.payloads import with_list_lengths
-from blockweir.blocks.selection import canonical_payloads, transactions_with
+from blockweir.blocks.selection import canonical_payloads
 from blockweir.chain.rounds import ROUND, with_arrival
 from blockweir.functions.decoding import LIST_LENGTHS, decode_message
 from blockweir.functions.messages import EVM_BLOCK
 from blockweir.operators.keyed import join_lookup
 from blockweir.sinks.checkpoints import as_resume_points
 from blockweir.sinks.table import Batch
-from blockweir.sources.log_index import LogIndex, with_file
-from blockweir.sources.replay import Replay, play
+from blockweir.sources.replay import Replay, play, stream_table
 from blockweir.sources.tables import SCHEMAS, read_table, read_tables
 from blockweir.streaming.changefeed import ReorgFeed
 from blockweir.streaming.complete_blocks import CompleteBlocks
@@ -38,16 +38,13 @@ def replay_rounds(raw_blocks: DataFrame) -> Replay:
 
 
 def live_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live ingest from the saved checkpoints, and return every block version that it published."""
-    jobs, points, raw_blocks, raw_logs = read_tables(
-        spark, data_dir, "ingest_jobs", "resume_points", "raw_blocks", "raw_logs"
-    )
+    """Run the live ingest from the saved checkpoints on the files as they landed; return every published version."""
+    jobs, points = read_tables(spark, data_dir, "ingest_jobs", "resume_points")
+    blocks, logs = (stream_table(spark, data_dir, name) for name in ("raw_blocks", "raw_logs"))
     folder = new_folder(spark, "live-ingest")
-    logs = LogIndex(spark, f"{folder}/log_index")
-    logs.add(with_file(raw_logs))
-    ingest = LiveIngest(spark, folder, EvmBlocks(jobs, logs.logs_of))
+    ingest = LiveIngest(spark, folder, EvmBlocks(jobs, indexed_logs(logs, f"{folder}/logs")))
     ingest.adopt(points, jobs)
-    play(ingest.run, replay_rounds(raw_blocks))
+    ingest.run(blocks)
     return with_list_lengths(ingest.table.read()).selectExpr(
         "source_id AS fetch_id", *ROUND, "block_number", "hash", "tx_count", "log_count"
     )
@@ -107,10 +104,8 @@ def devnet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and summarise every landed round without publishing anything."""
-    keys = [*ROUND, "fetch_id", "is_light", "chain_id", "block_number", "block_hash", "parent_hash"]
-    outlines = read_table(spark, data_dir, "raw_blocks").select(*keys, transactions_with("tx_type"))
     dry_run = DryRun(spark, "memory")
-    play(dry_run.run, replay_rounds(outlines))
+    dry_run.run(stream_table(spark, data_dir, "raw_blocks"))
     return dry_run.summaries()
 
 
