@@ -9,6 +9,7 @@ Shingles stand as fingerprints of at least 56 bits. Only those that a second doc
 count towards a set's size, but can be in no intersection.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import comb
@@ -31,9 +32,14 @@ _BYTES_PER_WORD = 6
 _SEEDS_PER_SET = 3
 _LONGEST_LIGHT_PREFIX = 1024
 
+# Sets of one component and size make one entry of an inverted list, so the lists of a large group are short.
+_ENTRY = ["key", "component", "n_shingles"]
+
+_LOG = logging.getLogger(__name__)
+
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 75, boundary: int | None = None
+    docs: DataFrame, shingle_words: int = 5, percent: int = 75, boundary: int | None = None, crowd: int = 8
 ) -> DataFrame:
     """Group documents that are linked, directly or through others, by a Jaccard similarity of at least `percent`.
 
@@ -41,13 +47,16 @@ def jaccard_components(
     A shorter text is one shingle. A text without words, or null, has the empty set and links with nothing.
 
     Returns per document `doc_id`, `n_shingles`, `component_id` (the smallest id of its group) and `component_size`.
-    Near copies are first tried against the most central member of their group, and the join then skips pairs that are
-    connected already. So a large group costs work in proportion to its size, and no link that matters is lost.
-    `boundary` fixes the longest light prefix instead of choosing it by cost; it never changes the result. Rows without
-    an id are left out and rows that share one count once. Other columns are ignored. No rows give no rows.
+    Where more than `crowd` sets look alike, each is first tried against the most central one, and the join then skips
+    pairs that are connected already. So a large group never yields all its pairs, and no link that matters is lost.
+    `boundary` fixes the longest light prefix instead of choosing it by cost. Neither changes the result.
+
+    A similarity of exactly `percent` links. Rows without an id are left out and rows that share one count once. Other
+    columns are ignored. No rows give no rows.
     """
     members, sets = _distinct_sets(docs, shingle_words, percent)
-    known = store(_relabelled(sets.withColumn("component", F.col("set_id")), _verified(_stars(sets), sets, percent)))
+    in_crowds = _verified(_stars(sets, crowd), sets, percent)
+    known = store(_relabelled(sets.withColumn("component", F.col("set_id")), in_crowds))
     links = _size_aware_join(known, percent, boundary)
     labels = _relabelled(known.select("set_id", "component"), links.selectExpr("src_component", "dst_component"))
     labelled = store(
@@ -162,19 +171,23 @@ class _SharedShingles(KeyMatcher):
         )
 
 
-def _stars(sets: DataFrame) -> DataFrame:
-    """Pairs of each set with, for each of its seeds, the holder with the fewest shingles of its own."""
+def _stars(sets: DataFrame, crowd: int) -> DataFrame:
+    """For each seed that more than `crowd` sets hold, their pairs with the one that has least of its own."""
     own_share = 1 - F.size("shingles") / F.col("n_shingles")
-    seeded = sets.select("set_id", own_share.alias("own_share"), F.explode("seeds").alias("seed"))
-    centres = first_rows(seeded, ["seed"], ["own_share", "set_id"]).selectExpr("seed", "set_id AS dst")
-    return join_lookup(seeded, centres, "seed", "inner").selectExpr("set_id AS src", "dst").where("src <> dst").distinct()
+    seeded = sets.select(F.explode("seeds").alias("seed"), own_share.alias("own_share"), F.col("set_id").alias("src"))
+    centres = (
+        seeded.groupBy("seed")
+        .agg(F.count("*").alias("holders"), F.min(F.struct("own_share", "src"))["src"].alias("dst"))
+        .where(F.col("holders") > crowd)
+    )
+    return join_lookup(seeded, centres, "seed", "inner").select("src", "dst").where("src <> dst").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (`src`, `dst`, ...) that reach the threshold, with their `similarity`."""
-    both = pairs
+    both, contents = pairs, sets.select("set_id", "n_shingles", "shingles")
     for side in ("src", "dst"):
-        both = both.join(sets.select("set_id", "n_shingles", "shingles").toDF(side, f"{side}_size", f"{side}_set"), side)
+        both = both.join(contents.toDF(side, f"{side}_size", f"{side}_set"), side)
     # The generator keeps Spark from computing the intersection anew for every use.
     common = F.explode(F.array(F.size(F.array_intersect("src_set", "dst_set")).cast("bigint"))).alias("common")
     union = F.col("src_size") + F.col("dst_size") - F.col("common")
@@ -204,6 +217,7 @@ def _size_aware_join(sets: DataFrame, percent: int, boundary: int | None) -> Dat
     )
     if boundary is None:
         boundary = cheapest_boundary(_scan_costs(postings, percent))
+        _LOG.info("prefixes of up to %d shingles are light", boundary)
 
     subsets = (
         prefixes.where(F.col("length") <= boundary)
@@ -256,18 +270,14 @@ def _suffices(overlap: Column, sizes: Column, percent: int) -> Column:
     return (100 + percent) * overlap >= percent * sizes
 
 
-def _inverted_lists(signatures: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The signatures by which a set can be found as the smaller of a pair, and the entries of the lists they form.
-
-    Sets of one component and size make one entry, so the list of a large group of near copies is short.
-    """
-    indexed = signatures.where(_suffices(F.col("reach"), 2 * F.col("n_shingles"), percent))
-    return indexed, indexed.groupBy("key", "component", "n_shingles")
+def _indexed(signatures: DataFrame, percent: int) -> DataFrame:
+    """The signatures by which a set can be found as the smaller of a pair. They make up the inverted lists."""
+    return signatures.where(_suffices(F.col("reach"), 2 * F.col("n_shingles"), percent))
 
 
 def _scan_costs(postings: DataFrame, percent: int) -> list[tuple[int, int, float]]:
     """Per prefix length that could be light: its sets, and the list entries that they would scan."""
-    lists = _inverted_lists(postings, percent)[1].count().groupBy("key").agg(F.count("*").alias("entries"))
+    lists = _indexed(postings, percent).select(_ENTRY).distinct().groupBy("key").agg(F.count("*").alias("entries"))
     short = join_lookup(postings.where(F.col("length") <= _LONGEST_LIGHT_PREFIX), lists, "key")
     costs = short.groupBy("length").agg(F.count("*"), F.sum(F.coalesce("entries", F.lit(0)).cast("double")))
     return [(length, shingles // length, entries) for length, shingles, entries in costs.collect()]
@@ -279,9 +289,10 @@ def _meetings(signatures: DataFrame, percent: int) -> DataFrame:
     A signature's `reach` bounds the overlap of a pair for which it is among the first two common shingles. Pairs are
     made only where both reaches and the sizes allow a link, and `src` is the larger set.
     """
-    indexed, entries = _inverted_lists(signatures, percent)
-    entries = entries.agg(F.max("reach"), F.max("scans")).toDF("key", "dst_component", "dst_size", "dst_reach", "dst_scans")
-    members = indexed.select("key", "component", "n_shingles", "reach", "scans", "set_id").toDF(*entries.columns, "dst")
+    indexed = _indexed(signatures, percent)
+    as_partner = ["key", "dst_component", "dst_size", "dst_reach", "dst_scans"]
+    entries = indexed.groupBy(_ENTRY).agg(F.max("reach"), F.max("scans")).toDF(*as_partner)
+    members = indexed.select(*_ENTRY, "reach", "scans", "set_id").toDF(*as_partner, "dst")
     may_link = (F.col("scans") | F.col("dst_scans")) & _suffices(
         F.least("reach", "dst_reach"), F.col("n_shingles") + F.col("dst_size"), percent
     )

@@ -39,9 +39,10 @@ def components_of(texts: dict, width: int = 5, percent: int = 75) -> list[tuple]
     return sorted((doc_id, len(sets[doc_id]), min(group), len(group)) for doc_id, group in groups.items())
 
 
-def test_components_equal_those_of_all_pairs(spark, tiny_buckets):
-    texts = corpus(1)
-    assert tuples(jaccard_components(documents(spark, with_odd_rows(texts)))) == components_of(texts)
+@pytest.mark.parametrize("crowd", [1, 8])
+def test_components_equal_those_of_all_pairs(spark, tiny_buckets, crowd):
+    texts = corpus(crowd)
+    assert tuples(jaccard_components(documents(spark, with_odd_rows(texts)), crowd=crowd)) == components_of(texts)
 
 
 @pytest.mark.parametrize(("width", "percent", "boundary"), [(5, 75, 0), (5, 75, 1000), (2, 60, 6)])
