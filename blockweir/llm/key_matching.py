@@ -157,9 +157,12 @@ def _settled(matcher: KeyMatcher, entries: np.ndarray, known: np.ndarray) -> tup
 
 
 def _may_repeat(keys: np.ndarray) -> np.ndarray:
-    """Marks all keys that occur twice, and hardly any other. Places ride in the low bits, which spares an argsort."""
+    """Marks all keys that occur twice, and hardly any other.
+
+    Each key's place rides in the bits that chose its bucket, which tell little here. That spares an argsort.
+    """
     low = np.uint64((1 << len(keys).bit_length()) - 1)
-    ordered = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64))
+    ordered = np.sort(keys.byteswap() & ~low | np.arange(len(keys), dtype=np.uint64))
     twins = np.flatnonzero(ordered[1:] ^ ordered[:-1] <= low)
     marked = np.zeros(len(keys), bool)
     marked[ordered[twins] & low] = marked[ordered[twins + 1] & low] = True

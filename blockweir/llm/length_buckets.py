@@ -1,9 +1,10 @@
 """Batching sequences with the least padding: optimal length buckets, and token-budget batches inside each."""
 
+from collections.abc import Iterable
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockweir.llm.corpus import store
@@ -63,12 +64,11 @@ def pack_batches(
     # Pieces without tokens are numbered like the others, in a bucket -1 that has no batches.
     bucket = F.size(F.filter(F.lit([0, *limits]), lambda limit: limit < F.col("n_tokens"))) - 1
     dealt = pieces.withColumns({"bucket": bucket, "draw": F.xxhash64("doc_id", "copy", "piece", F.lit(seed))})
-    stretch_bits = (sum(histogram.values()).bit_length() + 3) // 2
-    placed = over_earlier(
-        dealt, ["bucket"], ["draw", "doc_id", "copy", "piece"], F.shiftright("draw", 64 - stretch_bits), place=row_count()
-    )
+    # A bucket of n pieces falls into about sqrt(n) stretches, so no task numbers a whole bucket.
+    stretch = F.shiftright("draw", 63 - pieces.count().bit_length() // 2)
+    placed = over_earlier(dealt, ["bucket"], ["draw", "doc_id", "copy", "piece"], stretch, place=row_count())
 
-    def of_bucket(values) -> F.Column:
+    def of_bucket(values: Iterable[int]) -> Column:
         return F.get(F.lit(list(values)), "bucket").cast("bigint")
 
     return placed.withColumn("room", of_bucket(capacities)).select(

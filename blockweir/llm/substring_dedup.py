@@ -158,7 +158,8 @@ def _extend(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
             theirs, owner, start = Words(seeds.field("excerpt")[part]), owners[part], seeds.field("start")[part]
             lengths = np.minimum(theirs.counts, words.counts[owner] - start.to_numpy())
             place, seed = ranges(start.to_numpy(), lengths), np.repeat(np.arange(len(owner)), lengths)
-            equal = prints[words.first[owner[seed]] + place] == theirs.fingerprints()[ranges(theirs.first[:-1], lengths)]
+            beside = theirs.fingerprints()[ranges(theirs.first[:-1], lengths)]
+            equal = prints[words.first[owner[seed]] + place] == beside
             first = _run_starts(seed, equal)
             sizes = np.diff(first, append=len(equal))
             long = equal[first] & (sizes >= min_words)

@@ -2,8 +2,8 @@
 
 A text's evidence is its log-likelihood per word under the toxic model less that under the ordinary one, and a logistic
 curve turns it into a probability. The models have a symbol for each word, stem and word of an expression on which the
-classes really differ. All other words share one symbol: which of them stands at a place is taken to be equally likely in
-both classes, so it cancels in the comparison instead of drowning the few telling words in sampling noise.
+classes really differ. All other words share one symbol: which of them stands at a place is taken to be equally likely
+in both classes, so it cancels in the comparison instead of drowning the few telling words in sampling noise.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import first_rows, store
+from blockweir.llm.corpus import broadcast_if_few, first_rows, store
 from blockweir.llm.kneser_ney import SYMBOL_BITS, ClassModels
 from blockweir.llm.words import (
     NOT_ALPHANUMERIC,
@@ -117,10 +117,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 def _examples(texts: DataFrame, labelled: DataFrame, per_class: int) -> DataFrame:
     """The sample, of at most twice `per_class` ids, without the texts that share a min-hash with an earlier one."""
     drawn = (labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_class) for label in (0, 1))
-    examples = first_rows(texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "doc_id"), ["doc_id"], [F.desc("text")])
+    sampled = texts.join(broadcast_if_few(reduce(DataFrame.union, drawn), 2 * per_class), "doc_id")
+    examples = first_rows(sampled, ["doc_id"], [F.desc("text")])
     examples = examples.withColumn("min_hashes", F.arrow_udf(_min_hashes, "array<bigint>")("text"))
     for turn in range(_COPY_PASSES):
-        examples = first_rows(examples.withColumn("min_hash", F.col("min_hashes")[turn]), ["min_hash", "toxic"], ["doc_id"])
+        keyed = examples.withColumn("min_hash", F.col("min_hashes")[turn])
+        examples = first_rows(keyed, ["min_hash", "toxic"], ["doc_id"])
     return examples.select("text", "toxic")
 
 
@@ -155,9 +157,9 @@ def _telling_forms(examples: DataFrame) -> np.ndarray:
     g = surprise(toxic, share) + surprise(ordinary, 1 - share)
 
     def telling(counter: Callable) -> tuple[np.ndarray, np.ndarray]:
-        counts = examples.mapInArrow(counter, "first bigint, second bigint, texts bigint, ordinary bigint, toxic bigint")
         table = (
-            counts.groupBy("first", "second")
+            examples.mapInArrow(counter, "first bigint, second bigint, texts bigint, ordinary bigint, toxic bigint")
+            .groupBy("first", "second")
             .agg(*(F.sum(name).alias(name) for name in ("texts", "ordinary", "toxic")))
             .where((F.col("texts") > 1) & (g >= _LEAST_G) & (toxic / share >= _LEAST_RATIO * ordinary / (1 - share)))
             .orderBy(g.desc(), "first", "second")
@@ -184,7 +186,8 @@ def _count_forms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_pairs(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples in text_chunks(batches):
         words = _words(examples["text"])
-        owner, prints, is_shared = _owners(words), words.fingerprints().view(np.int64), _symbols(words, known) == _SHARED
+        owner, prints = _owners(words), words.fingerprints().view(np.int64)
+        is_shared = _symbols(words, known) == _SHARED
         left = np.flatnonzero(is_shared[:-1] & is_shared[1:] & (owner[:-1] == owner[1:]))
         yield _tally(prints[left], prints[left + 1], owner[left], examples["toxic"].to_numpy(), most=1)
 
@@ -240,8 +243,7 @@ def _symbols(words: Words, known: np.ndarray) -> np.ndarray:
 def _ngrams(words: Words, known: np.ndarray) -> np.ndarray:
     """For each word, the n-gram that ends in it."""
     symbols, place = _symbols(words, known), ranges(0, words.counts)
-    history = (np.where(place >= back, np.roll(symbols, back), _START) << SYMBOL_BITS * back for back in range(1, ORDER))
-    return sum(history, symbols)
+    return sum(np.where(place >= back, np.roll(symbols, back), _START) << SYMBOL_BITS * back for back in range(ORDER))
 
 
 def _tempered(evidence: np.ndarray) -> np.ndarray:

@@ -5,10 +5,11 @@ least Euclidean distance, so the triangle inequality applies: a vector at distan
 |d - e| from a query at distance e. Distances only decide what can be skipped; scores are exact integers.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,19 @@ from blockweir.workspace import task_count
 _VECTORS_PER_ANNULUS = 128
 _QUERIES_PER_BLOCK = 4096
 _LLOYD_STEPS = 5
+_RING = ["pivot", "ring"]
+_ENTRY = "pivot int, distance double, vec_id bigint, vector array<bigint>"
 _HIT_SCHEMA = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def quantized(embedding: Column | str, scale: int = 1024) -> Column:
     """Each component x as floor(scale * x). Null, infinite, undefined and overflowing components become null."""
-    return F.transform(embedding, lambda x: F.when(F.abs(scaled := x.cast("double") * scale) < 2.0**62, F.floor(scaled)))
+
+    def component(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+
+    return F.transform(embedding, component)
 
 
 @dataclass(frozen=True)
@@ -66,26 +74,31 @@ class PivotIndex:
 
     space: _Space
     entries: DataFrame
+    rings: DataFrame
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, pivots: int = 64, sample_size: int = 8192, ring_size: int = 8192
+        cls, vectors: DataFrame, pivots: int | None = None, sample_size: int = 8192, ring_size: int = 8192
     ) -> "PivotIndex":
         """Index rows of `vec_id` and an integer `vector`. Pivots are fitted on `sample_size` rows; all are indexed.
 
+        By default there are a quarter of the root of the number of rows as pivots, up to an eighth of the sample.
         Rows take no part if their id, their vector or a component is null, or if their squared length reaches 2^63,
         where a score might not fit a bigint. Of rows that share an id, the smallest vector counts.
         """
         usable = store(_usable(vectors, "vec_id"))
-        squared_radius, width = usable.agg(F.max("squared_norm"), F.max(F.size("vector"))).first()
+        count, squared_radius, width = usable.agg(F.count("*"), F.max("squared_norm"), F.max(F.size("vector"))).first()
         space = _Space((squared_radius or 0) ** 0.5, np.zeros((1, (width or 0) + 1)))
-        sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"]
-        if len(sample):
+        if count:
+            sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"]
+            pivots = pivots or min(isqrt(count) // 4, sample_size // 8) or 1
             space = _fit_pivots(space, space.lifted(space.matrix(sample)), pivots)
-        keyed = usable.mapInArrow(partial(_key, space), "pivot bigint, distance double, vec_id bigint, vector array<bigint>")
+
         key = ["pivot", "distance", "vec_id"]
-        ordered = keyed.repartitionByRange(*key).sortWithinPartitions(*key)
-        return cls(space, store(ordered.withColumn("ring", F.expr(f"monotonically_increasing_id() div {ring_size:d}"))))
+        ordered = usable.mapInArrow(partial(_key, space), _ENTRY).repartitionByRange(*key).sortWithinPartitions(*key)
+        entries = store(ordered.withColumn("ring", F.expr(f"monotonically_increasing_id() div {ring_size:d}")))
+        rings = entries.groupBy(_RING).agg(F.min("distance").alias("inner"), F.max("distance").alias("outer"))
+        return cls(space, entries, store(rings))
 
     def search(self, queries: DataFrame, k: int = 10, exclude_own_id: bool = False) -> DataFrame:
         """For rows of `query_id` and `vector`, the `k` highest inner products: `query_id`, `rank`, `vec_id`, `score`.
@@ -98,10 +111,8 @@ class PivotIndex:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        usable = store(_usable(queries, "query_id"))
+        space, usable = self.space, store(_usable(queries, "query_id"))
         blocks = usable.count() // _QUERIES_PER_BLOCK + 1
-        rings = store(self.entries.groupBy("pivot", "ring").agg(F.min("distance").alias("inner"), F.max("distance").alias("outer")))
-        space = self.space
         distances = F.arrow_udf(lambda vectors: pa.array(list(space.distances(space.matrix(vectors)))), "array<double>")
         placed = usable.withColumn("distances", distances.asNondeterministic()("vector"))
         gap = F.greatest(F.col("inner") - F.col("distance"), F.col("distance") - F.col("outer"))
@@ -112,26 +123,26 @@ class PivotIndex:
             return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
         nearest = placed.withColumn("distance", F.array_min("distances")).selectExpr(
-            *usable.columns, "distance", "array_position(distances, distance) - 1 AS pivot"
+            *usable.columns, "distance", "int(array_position(distances, distance) - 1) AS pivot"
         )
         # Among equally near rings queries choose at random, so that a crowd of equal vectors shares the work.
-        home = first_rows(nearest.join(rings, "pivot"), ["query_id"], [gap, F.xxhash64("query_id", "ring")])
+        home = first_rows(nearest.join(self.rings, "pivot"), ["query_id"], [gap, F.xxhash64("query_id", "ring")])
         first = best(home.withColumn("floor", F.lit(None).cast("bigint")))
         floors = store(first.where(F.col("rank") == k).selectExpr("query_id", "score AS floor"))
 
         bounded = placed.join(floors, "query_id", "left")
         around = bounded.select(*usable.columns, "floor", F.posexplode("distances").alias("pivot", "distance"))
         reach = space.reach(F.col("squared_norm"), F.col("floor").cast("double"))
-        return best(around.join(rings, "pivot").where(F.isnull("floor") | (gap <= reach)))
-
-    def _visit(self, visits: DataFrame, blocks: int, search) -> DataFrame:
-        """Run `search` on each ring with each block of the queries that visit it. Other rings are not shuffled."""
-        group, tasks = ["pivot", "ring", "block"], task_count(visits.sparkSession)
-        block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
-        visits = store(visits.select(F.col("pivot").cast("bigint"), "ring", block, "query_id", "vector", "distance", "floor"))
-        wanted = visits.groupBy("pivot", "ring").agg(F.collect_set("block").alias("blocks"))
-        rings = join_lookup(self.entries, wanted, ["pivot", "ring"], "inner").select(
-            "pivot", "ring", F.explode("blocks").alias("block"), "vec_id", "vector", "distance"
+        return best(around.join(self.rings, "pivot").where(F.isnull("floor") | (gap <= reach)))
+
+    def _visit(self, visits: DataFrame, blocks: int, search: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        """Run `search` on each ring with each block of the queries that visit it. Other rings go no further."""
+        group, tasks = [*_RING, "block"], task_count(visits.sparkSession)
+        blocked = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+        visits = store(blocked.select(*group, "query_id", "vector", "distance", "floor"))
+        wanted = visits.groupBy(_RING).agg(F.collect_set("block").alias("blocks"))
+        rings = join_lookup(self.entries, wanted, _RING, "inner").select(
+            *_RING, F.explode("blocks").alias("block"), "vec_id", "vector", "distance"
         )
         left, right = (side.repartition(tasks, *group).groupBy(*group) for side in (visits, rings))
         return left.cogroup(right).applyInArrow(
@@ -162,7 +173,7 @@ def _fit_pivots(space: _Space, points: np.ndarray, count: int) -> _Space:
 def _key(space: _Space, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         distances = space.distances(space.lifted(space.matrix(batch["vector"])))
-        keys = {"pivot": distances.argmin(axis=1), "distance": distances.min(axis=1)}
+        keys = {"pivot": distances.argmin(axis=1).astype(np.int32), "distance": distances.min(axis=1)}
         yield pa.record_batch(keys | {"vec_id": batch["vec_id"], "vector": batch["vector"]})
 
 
@@ -170,9 +181,10 @@ def _search_ring(space: _Space, k: int, exclude_own_id: bool, queries: pa.Table,
     """The best hits of each query in one ring that reach its `floor`."""
     ring = ring.sort_by("distance")
     vec_ids, vectors, distances = ring["vec_id"].to_numpy(), space.matrix(ring["vector"]), ring["distance"].to_numpy()
-    query_ids, asked, own = queries["query_id"].to_numpy(), space.matrix(queries["vector"]), queries["distance"].to_numpy()
-    squared_norms = _squared_norms(asked)
+    query_ids, asked = queries["query_id"].to_numpy(), space.matrix(queries["vector"])
+    own, squared_norms = queries["distance"].to_numpy(), _squared_norms(asked)
     floors = queries["floor"].fill_null(np.iinfo(np.int64).min).to_numpy().copy()
+    # Below 2^52 doubles hold every partial sum exactly, and multiply much faster than integers.
     if space.radius * squared_norms.max(initial=0) ** 0.5 < 2.0**52:
         vectors, asked = vectors.astype(float), asked.astype(float)
 

@@ -40,7 +40,8 @@ def test_every_token_is_in_one_batch_within_the_budget(spark):
     whole = Counter((doc_id, sum(piece["n_tokens"] for piece in own)) for (doc_id, _), own in copies.items())
     assert whole == Counter((doc_id, max(tokens or 0, 0)) for doc_id, tokens in rows)
     assert all(sorted(p["start"] for p in own) == list(range(0, 100 * len(own), 100)) for own in copies.values())
-    assert {(p["n_tokens"], p["bucket"], p["padded_length"], p["slot"]) for p in batches.pop(None)} == {(0, None, None, None)}
+    unplaced = {(p["n_tokens"], p["bucket"], p["padded_length"], p["slot"]) for p in batches.pop(None)}
+    assert unplaced == {(0, None, None, None)}
 
     limits = optimal_boundaries(Counter(piece["n_tokens"] for piece in pieces if piece["n_tokens"]), 4)
     assert sorted(batches) == list(range(len(batches)))

@@ -38,13 +38,14 @@ def test_automata_accept_what_the_same_regular_expression_does(pieces, letters):
     pattern = re.compile("a" + "".join(map(PIECES.get, pieces)))
     prints = license_words(pa.array([" ".join(letters)])).fingerprints()
     found = automaton.run(prints, np.arange(len(letters)), np.full(len(letters), len(letters)))
-    starts_by_end = {end: [start for start in range(end) if pattern.fullmatch(letters, start, end)] for end in range(len(letters) + 1)}
+    ends = range(len(letters) + 1)
+    starts_by_end = {end: [start for start in range(end) if pattern.fullmatch(letters, start, end)] for end in ends}
     assert sorted(found.tolist()) == sorted([starts[0], end] for end, starts in starts_by_end.items() if starts)
 
 
 @pytest.mark.parametrize(
     "markup",
-    ["", "a <<endOptional>>", "a <<beginOptional>> b", "a <<bold>>", "<<var>> a", "<<beginOptional>> a <<endOptional>>"],
+    ["", "a <<endOptional>>", "a <<beginOptional>> b", "a <<bold>>", "<<var>> a", "<<beginOptional>>a<<endOptional>>"],
 )
 def test_broken_markup_is_refused(markup):
     with pytest.raises(ValueError):
@@ -70,7 +71,7 @@ def test_odd_rows_overlaps_and_the_end_of_a_long_text(spark):
     templates = [Template("twice", "x", "go go"), Template("same", "y", "go, GO")]
     rows = [(1, None), (2, ""), (3, "go"), (3, "go"), (None, "go go go"), (5, "filler " * 200_000 + "go-go goé")]
     scanned = scan_licenses(documents(spark, rows, partitions=1), templates)
-    found = [(row["doc_id"], row["n_words"], row["n_covered"], [tuple(m.values())[:3] for m in row["matches"]]) for row in rows_of(scanned)]
+    found = [(*row[:3], [match[:3] for match in row.matches]) for row in scanned.collect()]
     assert sorted(found, key=str) == [
         (1, 0, 0, []),
         (2, 0, 0, []),

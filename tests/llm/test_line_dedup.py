@@ -25,7 +25,8 @@ def line_by_line(texts: dict, max_edits: int, unit: str, min_units: int) -> list
         for line in lines:
             units = tuple(words_of(line) if unit == "word" else line)
             near = (other for other in seen if min(len(units), len(other)) >= min_units)
-            if not words_of(line) or not (units in seen or any(levenshtein(units, other) <= max_edits for other in near)):
+            is_repeat = units in seen or any(levenshtein(units, other) <= max_edits for other in near)
+            if not words_of(line) or not is_repeat:
                 kept.append(line)
             if words_of(line):
                 seen.add(units)

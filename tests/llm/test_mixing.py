@@ -52,7 +52,7 @@ def test_sources_meet_targets_that_are_reshared_twice(spark):
     assert tuples(mix) == tuples(mixed(rows[::-1], 2)[1]) and "Python" not in plan_of(mix)
     copies = apply_mix(docs, mix)
     assert copies.columns == docs.columns
-    assert Counter(row["doc_id"] for row in rows_of(copies)) == +Counter({row["doc_id"]: row["copies"] for row in decided})
+    assert tuples(copies, "doc_id") == sorted((row["doc_id"],) for row in decided for _ in range(row["copies"]))
 
 
 def test_documents_are_drawn_in_proportion_to_their_importance(spark):

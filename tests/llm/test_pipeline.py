@@ -17,7 +17,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     draw, vocabulary = random.Random(0), [f"word{number}" for number in range(500)]
     clean = {doc_id: " ".join(draw.choices(vocabulary, k=100)) for doc_id in range(100)}
     # The insult is made up for the test.
-    toxic = {doc_id: " grub ".join(" ".join(draw.choices(vocabulary, k=20)) for _ in range(5)) for doc_id in range(100, 130)}
+    toxic = {n: " grub ".join(" ".join(draw.choices(vocabulary, k=20)) for _ in range(5)) for n in range(100, 130)}
     planted = {
         200: clean[1],
         201: f"{clean[2]} with three more",
@@ -40,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     assert ids["toxicity"] == Counter([*clean, *planted, 0, None])
     assert ids["line_dedup"] == Counter([*clean, 201, 202, 203, 204, 205])
-    assert [(row["text"], row["n_chars"]) for row in results["line_dedup"] if row["doc_id"] == 202] == [("own first line", 14)]
+    (shortened,) = (row for row in results["line_dedup"] if row["doc_id"] == 202)
+    assert (shortened["text"], shortened["n_chars"]) == ("own first line", 14)
     assert ids["jaccard_join"] == Counter([*clean, 202, 203, 204, 205])
     assert ids["mixing"].keys() < {*clean, 202, 205} and 1 < max(ids["mixing"].values()) <= 3
     assert Counter(row["doc_id"] for row in results["packing"] if row["piece"] == 0) == ids["mixing"]

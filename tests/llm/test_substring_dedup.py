@@ -23,9 +23,11 @@ def test_the_same_words_go_as_by_comparing_all_windows(spark, tiny_buckets, min_
     draw, vocabulary = random.Random(crowd), ["a", "A", "b", "c.", "é", "quite-a-long-word"]
     corpus = [draw.choices(vocabulary, k=6 * min_words) for _ in range(6)] + [["a"] * 3 * min_words] * 2
     for _ in range(70):
-        pieces = [draw.choice(corpus)[draw.randrange(3 * min_words) :][: draw.randrange(3 * min_words)] for _ in range(3)]
+        cuts = [draw.choices(range(3 * min_words), k=2) for _ in range(3)]
+        pieces = [draw.choice(corpus)[start : start + length] for start, length in cuts]
         corpus.append(edited([word for piece in pieces for word in piece], draw.randrange(4), draw, vocabulary))
-    texts = dict(zip(draw.sample(range(-99, 99), len(corpus)), (draw.choice([" ", "\n\t"]).join(text) for text in corpus)))
+    ids = draw.sample(range(-99, 99), len(corpus))
+    texts = {doc_id: draw.choice([" ", "\n\t"]).join(words) for doc_id, words in zip(ids, corpus)}
     texts |= {100: None, 101: "", 102: " "}
 
     expected = covered_words(texts, min_words)

@@ -41,7 +41,7 @@ def test_probabilities_follow_the_textbook_recursion_and_sum_to_one():
 
     models = ClassModels(packed(seen), np.array([[counts[gram] for counts in by_class] for gram in seen]), 3, symbols=4)
     found = models.probabilities(packed(everything))
-    assert np.allclose(found, [[textbook(gram, [counts, pairs, singles]) for counts in by_class] for gram in everything])
+    assert np.allclose(found, [[textbook(gram, [own, pairs, singles]) for own in by_class] for gram in everything])
     assert np.allclose(found.reshape(16, 4, 2).sum(axis=1), 1)
 
 
@@ -55,7 +55,7 @@ def test_words_stems_and_expressions_carry_over_to_unseen_texts(spark):
     model = fit_toxicity(documents(spark, [*rows, rows[5], (None, "x"), (61, None)]), labels_of(spark, labels), 250)
 
     toxic = [prose(draw, *["GRUB!"] * 3), prose(draw, *["snarkling"] * 3), prose(draw, *["shut-up"] * 3)]
-    toxic.append(" ".join(prose(draw) for _ in range(1000)) + " " + " ".join(prose(draw, *["grub"] * 8) for _ in range(1000)))
+    toxic.append(" ".join(prose(draw, *["grub"] * 8 * (part >= 1000)) for part in range(2000)))
     clean = [None, "", "?!", "tulip meadow", prose(draw, "up", "shut"), *(prose(draw) for _ in range(50))]
     unseen = documents(spark, [(1, text) for text in toxic] + [(None, text) for text in clean])
     scored = score_toxicity(unseen, model)

@@ -38,7 +38,12 @@ def test_uneven_lengths_ties_and_a_crowd_of_equal_vectors(spark):
 
 def test_the_bounds_skip_most_rings_of_clustered_vectors(spark, monkeypatch):
     rows, visited, visit = clustered(1, 6000), [], PivotIndex._visit
-    monkeypatch.setattr(PivotIndex, "_visit", lambda self, visits, *rest: visited.append(visits.count()) or visit(self, visits, *rest))
+
+    def counting(index, visits, *rest):
+        visited.append(visits.count())
+        return visit(index, visits, *rest)
+
+    monkeypatch.setattr(PivotIndex, "_visit", counting)
     index = PivotIndex.build(vectors_of(spark, rows), pivots=16, ring_size=400)
     found = index.search(vectors_of(spark, rows[:30], "query_id"))
     assert tuples(found) == by_brute_force(rows[:30], rows, 10, exclude_own_id=False)
