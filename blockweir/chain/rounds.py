@@ -145,11 +145,12 @@ def _segments(keys: DataFrame, jobs: DataFrame, segment_blocks: int) -> DataFram
     rounds = materialize(join_lookup(summaries, sizes, "job_id", "inner"))
     placed = with_arrival(rounds, blocks_before=total(F.expr("if(continuous, block_count, 1)")))
     place = F.expr("blocks_before + if(continuous, block_number - first_block, 0)")
+    length = F.greatest(F.lit(segment_blocks), _WINDOWS_PER_SEGMENT * F.col("window_size"))
     facts = ["round_no", "arrival", "is_light", "block_count", "last_block", "continuous"]
     downloads = (
         join_lookup(keys.drop("is_light"), placed, ROUND, "inner")
         .where("continuous OR fetch_id = first_id")
-        .withColumn("segment", div(place, F.greatest(F.lit(segment_blocks), _WINDOWS_PER_SEGMENT * F.col("window_size"))))
+        .withColumn("segment", div(place, length))
         .repartition(*_SEGMENT)
         .groupBy(*_SEGMENT, "window_size", *facts)
         .agg(

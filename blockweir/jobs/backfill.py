@@ -6,7 +6,7 @@ one join and published in one commit.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.blocks.assemble import encode_chosen
@@ -61,7 +61,7 @@ def backfill(
     candidates = materialize(_candidates(jobs, raw_blocks, table, checkpoint_heads(saved)))
     halts = Table(spark, f"{state_folder}/halts")
     halts.replace(_halts(jobs, candidates))
-    linked = join_lookup(candidates, halts.read(), "job_id", "inner").where("is_loadable AND block_number <= last_block")
+    linked = join_lookup(candidates.where("is_loadable"), halts.read(), "job_id").where("block_number <= last_block")
 
     new = numbered(linked.where("fetch_id IS NOT NULL"), _BLOCK, "position")
     if not table.exists() or not new.isEmpty():
@@ -78,18 +78,20 @@ def _candidates(jobs: DataFrame, raw_blocks: DataFrame, table: BlockTable, heads
     above = F.coalesce(F.try_add("stop_block", F.lit(1)), "stop_block")
     spans = jobs.select("job_id", "stop_block", F.col("start_block").alias("low"), above.alias("high"))
     spans = spans.join(heads.toDF("job_id", "head", "head_hash"), "job_id", "left")
-    stored = scan_spans(table, spans.select("low", "high"), table.partition_size).selectExpr(
-        *_BLOCK, "lower(hash) AS block_hash", "lower(parent_hash) AS parent_hash", "(2 AS kind, publish_seq AS id) AS rank"
-    )
-    fetched = full_rows(raw_blocks).select(
-        *_BLOCK, *lowered("block_hash", "parent_hash"), F.expr("(1 AS kind, fetch_id AS id) AS rank"), "fetch_id", "chain_id"
-    )
+
+    def ranked(kind: int, order: str) -> Column:
+        return F.expr(f"({kind} AS kind, {order} AS place) AS rank")
+
+    in_table = scan_spans(table, spans.select("low", "high"), table.partition_size)
+    hashes = lowered("block_hash", "parent_hash")
+    stored = in_table.withColumnRenamed("hash", "block_hash").select(*_BLOCK, *hashes, ranked(2, "publish_seq"))
+    fetched = full_rows(raw_blocks).select(*_BLOCK, *hashes, ranked(1, "fetch_id"), "fetch_id", "chain_id")
     in_reach = join_lookup(fetched.unionByName(stored, allowMissingColumns=True), spans, "job_id", "inner").where(
         """block_number BETWEEN low AND if(fetch_id IS NULL, high, stop_block)
            AND NOT (block_number <=> head AND block_hash <> head_hash)"""
     )
-    leading = spans.where("head <= stop_block").selectExpr(
-        "job_id", "head AS block_number", "head_hash AS block_hash", "(0 AS kind, 0L AS id) AS rank", "stop_block"
+    leading = spans.where("head <= stop_block").select(
+        "job_id", "stop_block", F.expr("head AS block_number"), F.expr("head_hash AS block_hash"), ranked(0, "0L")
     )
     offered = spread(in_reach.select(*fetched.columns, "stop_block")).unionByName(leading, allowMissingColumns=True)
     is_loadable = F.expr("rank.kind > 0 AND block_number <= stop_block")

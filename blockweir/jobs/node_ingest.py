@@ -114,7 +114,7 @@ def _ranges(decoded: DataFrame) -> DataFrame:
         place = F.array_position(F.transform("blocks.block_number", as_bigint), F.col(end))
         return F.lower(F.get(f"blocks.{field}", (place - 1).cast("int")))
 
-    transactions = F.aggregate("blocks.transactions", F.lit(0).cast("bigint"), lambda count, txs: count + length_of(txs))
+    transactions = F.aggregate("blocks.transactions", F.lit(0).cast("bigint"), lambda n, txs: n + length_of(txs))
     return decoded.groupBy(*_RANGE).agg(
         of("get_blocks", F.col("reply_id")).alias("reply_id"),
         of("get_logs", F.col("reply_id")).alias("logs_reply_id"),

@@ -12,7 +12,10 @@ from blockweir.sinks.table import Table
 from blockweir.workspace import materialize, temporary_steps
 
 # The faults that landed data can cure. Holes in a log list that the landed logs have too need a new download.
-_FAULT = "CASE fault WHEN 'UNREADABLE' THEN fault WHEN 'OTHER_BLOCK' THEN 'FOREIGN' ELSE if(is_short, 'INCOMPLETE', NULL) END"
+_FAULT = """
+    CASE WHEN fault = 'UNREADABLE' THEN fault
+         WHEN fault = 'OTHER_BLOCK' THEN 'FOREIGN'
+         WHEN is_short THEN 'INCOMPLETE' END"""
 
 
 @temporary_steps()

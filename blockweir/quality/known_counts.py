@@ -39,7 +39,8 @@ def spot_check(published: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("block", block)
         .selectExpr(*BY_NUMBER, "lower(hash) AS hash", "block.tx_count", "block.logs.tx_hash AS logged_by")
     )
-    logs = rows.select(*BY_NUMBER, F.explode("logged_by").alias("tx_hash")).groupBy(*BY_NUMBER, *lowered("tx_hash")).count()
+    logged = rows.select(*BY_NUMBER, F.explode("logged_by").alias("tx_hash"))
+    logs = logged.groupBy(*BY_NUMBER, *lowered("tx_hash")).count()
     found = "if(hash = block_hash AND tx_count IS NOT NULL, if(tx_hash IS NULL, tx_count, coalesce(count, 0)), NULL)"
     compared = join_lookup(join_lookup(known, rows.drop("logged_by"), BY_NUMBER), logs, [*BY_NUMBER, "tx_hash"])
     return compared.withColumn("found_count", F.expr(found)).selectExpr(
@@ -67,20 +68,24 @@ def check_answers(answers: DataFrame, known: DataFrame) -> DataFrame:
     )
     # A transaction's logs are named by its hash, and a block's transactions by its number.
     points = counts_in_force(known).selectExpr(
-        "*", "if(tx_hash IS NULL, 'get_blocks', 'get_logs') AS rpc_method", "coalesce(tx_hash, string(block_number)) AS item"
+        "*",
+        "if(tx_hash IS NULL, 'get_blocks', 'get_logs') AS rpc_method",
+        "coalesce(tx_hash, string(block_number)) AS item",
     )
-    paired = join_points(probes, F.col("first_block"), F.col("last_block"), points, "block_number", ["chain_id", "rpc_method"])
-    checks = materialize(paired.drop("first_block", "last_block"))
+    bounds = F.col("first_block"), F.col("last_block")
+    checks = materialize(join_points(probes, *bounds, points, "block_number", ["chain_id", "rpc_method"]).drop(*bounds))
 
     checked = answers.join(checks.select("answer_id").distinct(), "answer_id", "left_semi")
     judged = judge_answers(checked, "answer_id", "results")
     results = judged.where("is_good").select("answer_id", F.inline("results"))
     item = ["answer_id", "block_hash", "item"]
     blocks = results.selectExpr("answer_id", "hash", "string(number)", "tx_count").toDF(*item, "served")
-    logs = results.select("answer_id", F.inline("logs")).selectExpr("answer_id", "lower(blockHash)", "lower(transactionHash)", "1")
-    served = blocks.union(logs).groupBy(item).agg(F.sum("served").alias("served"))
+    logs = results.select("answer_id", F.inline("logs"))
+    items = blocks.union(logs.select("answer_id", *lowered("blockHash", "transactionHash"), F.lit(1)))
+    served = items.groupBy(item).agg(F.sum("served").alias("served"))
+    outcomes = join_lookup(checks, judged.selectExpr("answer_id", "is_good AS answered"), "answer_id")
     return (
-        join_lookup(join_lookup(checks, judged.selectExpr("answer_id", "is_good AS answered"), "answer_id"), served, item)
+        join_lookup(outcomes, served, item)
         .withColumn("served_count", F.expr("if(answered AND tx_hash IS NOT NULL, coalesce(served, 0), served)"))
         .withColumn("deviates", F.expr("answered AND served_count IS DISTINCT FROM expected_count"))
         .drop("item", "served")

@@ -41,10 +41,9 @@ def canonical_faults(published: DataFrame, raw_blocks: DataFrame, raw_logs: Data
     end shows in no other way.
     """
     version = [*BY_NUMBER, "block_hash"]
-    described = ["job_id", F.lower("hash").alias("block_hash"), *lowered("parent_hash"), "tx_count", "log_count", "fault"]
-    stored = canonical_rows(payload_faults(published), *described).withColumnsRenamed(
-        {"tx_count": "stored_txs", "log_count": "stored_logs"}
-    )
+    hashes = F.lower("hash").alias("block_hash"), *lowered("parent_hash")
+    lengths = F.col("tx_count").alias("stored_txs"), F.col("log_count").alias("stored_logs")
+    stored = canonical_rows(payload_faults(published), "job_id", *hashes, *lengths, "fault")
     fetched = full_rows(raw_blocks).select(*BY_NUMBER, *lowered("block_hash"), "fetch_id", tx_count())
     compared = with_log_count(stored.join(latest(fetched, version, "fetch_id"), version, "left"), raw_logs)
     is_short = is_true(F.expr("stored_txs < tx_count OR stored_logs < log_count"))

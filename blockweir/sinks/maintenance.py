@@ -121,7 +121,7 @@ def _inventory(table: Table, history_before: float, files_before: float) -> Data
         (F.col("version") < oldest_needed).alias("is_due"),
     )
 
-    patterns = [pattern for pattern in ("*", "*/_temporary/*") if table.files.any_match(f"{table.data_folder}/{pattern}")]
+    patterns = [glob for glob in ("*", "*/_temporary/*") if table.files.any_match(f"{table.data_folder}/{glob}")]
     stored = _listing(table, patterns).groupBy(folder_of(F.col("path")).alias("folder"))
     retired = commits.select(F.explode("retired").alias("folder"), F.col("committed_at").alias("replaced_at"))
     live = _names(table, "folder", head.folders).withColumn("is_live", F.lit(True))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockweir.functions.common import is_true, or_zero
+from blockweir.functions.common import is_true
 from blockweir.functions.quantities import as_bigint
-from blockweir.operators.keyed import join_lookup
+from blockweir.operators.keyed import join_lookup, spread
 from blockweir.operators.running import over_earlier, row_count
 from blockweir.session import session_settings
 from blockweir.sources.replies import JSON_SETTINGS, reply_elements
@@ -26,7 +26,7 @@ def judge_answers(answers: DataFrame, *columns: Column | str) -> DataFrame:
     `results`, which holds by call the number, hash and tx_count of a block, or the hashes of a list of logs.
     """
     method = F.col("rpc_method")
-    calls = F.when(method == "get_latest", 1).otherwise(F.try_add(F.try_subtract("last_block", "first_block"), F.lit(1)))
+    calls = F.expr("if(rpc_method = 'get_latest', 1, try_add(try_subtract(last_block, first_block), 1))")
 
     def is_wrong(result: Column, place: Column) -> Column:
         is_block = (
@@ -93,12 +93,14 @@ class RecordedNodes:
         """See `Nodes`. A reply's id is that of the answer taken, and its times are the recorded ones."""
         asked = materialize(requests.fillna(_NO_BOUND, ["first_block", "last_block"]))
         place = F.col("lap") * F.col("seats") + F.pmod(F.col("seat") - F.col("turn"), "seats")
-        offered = join_lookup(self._attempts, asked.select(*_REQUEST, "turn"), _REQUEST, "inner").withColumn("place", place)
-        taken = offered.where("is_good").groupBy(*_REQUEST).agg(F.min("place").alias("taken"))
+        turns = asked.select(*_REQUEST, "turn")
+        offered = join_lookup(self._attempts, turns, _REQUEST, "inner").withColumn("place", place)
+        taken = spread(offered.where("is_good")).groupBy(*_REQUEST).agg(F.min("place").alias("taken"))
         ended = F.timestamp_millis(F.unix_millis("asked_at") + F.least("duration_ms", F.lit(TIMEOUT_MS)))
         outcomes = (
             join_lookup(offered, taken, _REQUEST)
             .where("taken IS NULL OR place <= taken")
+            .transform(spread)
             .groupBy(*_REQUEST)
             .agg(
                 F.max(F.when(F.col("is_good"), F.col("answer_id"))).alias("reply_id"),
@@ -108,7 +110,7 @@ class RecordedNodes:
             )
         )
         bounds = {name: F.nullif(name, F.lit(_NO_BOUND)) for name in ("first_block", "last_block")}
-        replies = asked.join(outcomes, _REQUEST, "left").withColumns(bounds | {"attempt_count": or_zero("attempt_count")})
+        replies = asked.join(outcomes, _REQUEST, "left").withColumns(bounds).fillna(0, "attempt_count")
         replies = materialize(replies.drop("turn"))
         unanswered = replies.where("reply_id IS NULL")
         return self._texts.join(replies, "reply_id").unionByName(unanswered, allowMissingColumns=True)

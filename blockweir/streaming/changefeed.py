@@ -38,8 +38,8 @@ def live_spells(published: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataF
     """
     rows = published.select(_ROW)
     long_jobs = materialize(rows.groupBy("job_id").count().where(F.col("count") > stretch_rows))
-    short = join_lookup(rows, long_jobs, "job_id", "left_anti").selectExpr("*", "0L AS stretch", "true AS surely_applied")
-    folded = [_folded(short)]
+    short = join_lookup(rows, long_jobs, "job_id", "left_anti")
+    folded = [_folded(short.selectExpr("*", "0L AS stretch", "true AS surely_applied"))]
     if not long_jobs.isEmpty():
         folded += _stitched(join_lookup(rows, long_jobs, "job_id", "left_semi"), stretch_rows)
     return reduce(DataFrame.union, (part.where("applied").select(*_ROW, "retracted_by") for part in folded))

@@ -101,7 +101,8 @@ class NodeFollower:
         )
         if spans.isEmpty() and traces.isEmpty():
             return False
-        replies = self._ask(range_requests(spans).select(REQUEST).union(traces.withColumn("turn", F.lit(0)).select(REQUEST)))
+        requests = range_requests(spans).unionByName(traces, allowMissingColumns=True)
+        replies = self._ask(requests.select(REQUEST))
         self._heads.append(spans.selectExpr("job_id", "round_no", "latest_block AS chain_latest"))
         whole = replies.join(replies.where("outcome <> 'OK'"), "job_id", "left_anti")
         if whole.isEmpty():

@@ -73,8 +73,8 @@ class BlockLogJoin:
     def _seen_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows within `wait` of `rows`, and some more. Statistics skip the rest of a bucket's files."""
         earliest, latest = F.col("at") - self._wait, F.col("at") + self._wait
-        buckets = F.explode(F.sequence(div(earliest, self._bucket), div(latest, self._bucket)))
-        reached = rows.select("at", buckets.alias("bucket")).groupBy("bucket").agg(F.min(earliest), F.max(latest)).collect()
+        bucket = F.explode(F.sequence(div(earliest, self._bucket), div(latest, self._bucket))).alias("bucket")
+        reached = rows.select("at", bucket).groupBy("bucket").agg(F.min(earliest), F.max(latest)).collect()
         if not reached:
             return self.seen.read([])
         buckets, starts, ends = zip(*reached)

@@ -214,7 +214,7 @@ def good_results(answer: dict) -> list | None:
             parents, hashes = ([block[name].lower() for block in results] for name in ("parentHash", "hash"))
             sound &= parents[1:] == hashes[:-1] and all(bigint(b["number"]) == n for n, b in enumerate(results, first))
         else:
-            sound &= method == "get_logs" and all(type(logs) is list and {*map(type, logs)} <= {dict} for logs in results)
+            sound &= method == "get_logs" and all(type(r) is list and {*map(type, r)} <= {dict} for r in results)
     except (TypeError, ValueError, LookupError, AttributeError):
         return None
     return results if sound else None
@@ -225,7 +225,7 @@ def node_replay(jobs, answers) -> list[tuple]:
     recorded = grouped(answers, "job_id", "rpc_method", "first_block", "last_block", order="answer_id")
 
     def ask(turn: int, *request) -> tuple:
-        queues = [queue for _, queue in sorted(grouped(recorded.get(request, []), "endpoint_id", order="answer_id").items())]
+        queues = [queue for _, queue in sorted(grouped(recorded[request], "endpoint_id").items())]
         seat = turn % max(len(queues), 1)
         for answer in (answer for lap in zip_longest(*queues[seat:], *queues[:seat]) for answer in lap if answer):
             if results := good_results(answer):
@@ -236,10 +236,12 @@ def node_replay(jobs, answers) -> list[tuple]:
     for job in jobs:
         job_id, size, last_hash = job["job_id"], max(job["batch_size"], 1), None
         _, latest = ask(0, job_id, "get_latest", None, None)
-        end = min(bound for bound in (bigint(latest[0]["number"]), job["stop_block"]) if bound is not None) if latest else -1
+        head = bigint(latest[0]["number"]) if latest else -1
+        end = head if job["stop_block"] is None else min(head, job["stop_block"])
         for turn, first in enumerate(range(job["start_block"], end + 1, size)):
             span = first, min(first + size - 1, end)
-            (blocks_id, blocks), (logs_id, logs) = (ask(turn, job_id, name, *span) for name in ("get_blocks", "get_logs"))
+            blocks_id, blocks = ask(turn, job_id, "get_blocks", *span)
+            logs_id, logs = ask(turn, job_id, "get_logs", *span)
             if not blocks or not logs or last_hash not in (None, blocks[0]["parentHash"].lower()):
                 break
             named = [str(log.get("blockHash")).lower() for of_block in logs for log in of_block]

@@ -325,7 +325,8 @@ class _Tables(random.Random):
 
     def add_known(self, chain_id: int, number: int, of_block: str, tx_hash: str | None, count: int) -> None:
         row = {"known_id": self.new_id(), "chain_id": chain_id, "block_number": number, "expected_count": count}
-        self.add("known_counts", row | {"block_hash": self.any_case(of_block), "tx_hash": tx_hash and self.any_case(tx_hash)})
+        hashes = {"block_hash": self.any_case(of_block), "tx_hash": tx_hash and self.any_case(tx_hash)}
+        self.add("known_counts", row | hashes)
 
     def add_known_counts(self) -> None:
         for row in self.choices(self.rows["published_blocks"], k=200):
@@ -359,7 +360,8 @@ class _Tables(random.Random):
             elements = [{"id": place, "result": result} for place, result in enumerate(results)]
             if self.chance(0.45):
                 changes = [{"id": value} for value in ("0", 0.5, False, None, len(results))]
-                changes += [{"error": {}}, {"error": None}, *({"result": value} for value in (None, 1, {}, [1], [None]))]
+                changes += [{"result": value} for value in (None, 1, {}, [1], [None])]
+                changes += [{"error": {}}, {"error": None}]
                 if isinstance(results[-1], dict):
                     wrong = [{"number": "0x1"}, {"number": 1}, {"hash": 7}, {"parentHash": None}, {"parentHash": "0x"}]
                     changes += [{"result": results[-1] | fields} for fields in wrong]

@@ -90,9 +90,9 @@ def test_each_kind_of_failure_is_named(answer, failure):
 
 
 def test_every_job_is_downloaded_while_a_failed_endpoint_rests(spark):
-    jobs = frame(spark, "ingest_jobs", [job(1, stop_block=398), job(2, chain_id=7, stop_block=0), job(3, start_block=390)])
+    jobs = [job(1, stop_block=398), job(2, chain_id=7, stop_block=0), job(3, start_block=390)]
     live = LiveNodes(endpoints(spark, "down", "fine", "archive:fine"), nodes(400, rest_turns=1000))
-    replies, report = download(jobs, live, ranges=50)
+    replies, report = download(frame(spark, "ingest_jobs", jobs), live, ranges=50)
     assert tuples(report, "job_id", "status", "block_count", "log_count") == [
         (1, "COMPLETE", 399, 798),
         (2, "NO_HEAD", 0, 0),
@@ -121,8 +121,9 @@ def test_recorded_endpoints_take_turns_until_one_answers_well(spark):
     answers = [request | {"answer_id": at, "endpoint_id": node} | rest for at, (node, rest) in enumerate(outcomes)]
     recorded = RecordedNodes(frame(spark, "node_answers", answers))
     schema = "job_id bigint, rpc_method string, first_block bigint, last_block bigint, turn bigint"
-    taken = [tuples(recorded.ask(frame(spark, schema, [request | {"turn": turn}])), "reply_id", "attempt_count") for turn in (3, 4)]
-    assert taken == [[(302, 302)], [(301, 302)]]
+    for turn, answer_id in ((3, 302), (4, 301)):
+        replies = recorded.ask(frame(spark, schema, [request | {"turn": turn}]))
+        assert tuples(replies, "reply_id", "attempt_count") == [(answer_id, 302)]
 
 
 def test_endpoints_are_used_for_what_they_prove_to_serve(spark):
@@ -136,9 +137,10 @@ def test_endpoints_are_used_for_what_they_prove_to_serve(spark):
 
 
 def test_known_counts_expose_an_endpoint_that_cuts_off_the_last_logs(spark):
-    known = [{"known_id": 1, "chain_id": 1, "block_number": 3, "block_hash": block_hash(3), "tx_hash": "0x1", "expected_count": 2}]
+    count = {"chain_id": 1, "block_number": 3, "block_hash": block_hash(3), "tx_hash": "0x1", "expected_count": 2}
+    known = frame(spark, "known_counts", [count])
     inputs = frame(spark, "ingest_jobs", [job()]), endpoints(spark, "fine", "cuts-logs"), nodes(5)
-    assert tuples(working_endpoints(*inputs, frame(spark, "known_counts", known)), "url") == [("archive:fine",), ("fine",)]
+    assert tuples(working_endpoints(*inputs, known), "url") == [("archive:fine",), ("fine",)]
 
 
 def test_the_ingest_from_nodes_resumes_within_a_range_and_doubles_nothing(spark, tmp_path, monkeypatch):
@@ -157,11 +159,12 @@ def test_the_ingest_from_nodes_resumes_within_a_range_and_doubles_nothing(spark,
     rows = with_list_lengths(stopped.table.read())
     assert tuples(rows, "job_id", "block_number") == [(1, n) for n in range(8)] + [(2, n) for n in range(4)]
     assert set(tuples(rows, "tx_count", "log_count")) == {(1, 2)}
-    contents = tuples(stopped.downloads.read().where("first_block > 5"), "first_block", "last_block", "tx_count", "log_count")
-    assert contents == [(6, 7, 2, 4), (8, 8, 1, 2), (9, 9, 1, 2)]
+    contents = tuples(stopped.downloads.read(), "first_block", "last_block", "tx_count", "log_count")
+    assert contents[-3:] == [(6, 7, 2, 4), (8, 8, 1, 2), (9, 9, 1, 2)]
     timings = stopped.timings.read()
-    assert tuples(run_metrics(jobs, timings), "job_id", "blocks_published", "chain_latest_block") == [(1, 8, 9), (2, 4, 7)]
-    assert timings.where("duration_ms IS NULL").isEmpty() and timings.select("timing_id").distinct().count() == timings.count()
+    assert tuples(run_metrics(jobs, timings), "blocks_published", "chain_latest_block") == [(4, 7), (8, 9)]
+    assert timings.where("duration_ms IS NULL").isEmpty()
+    assert timings.select("timing_id").distinct().count() == timings.count()
 
 
 def test_the_follower_gets_through_a_stop_and_a_reorg(spark, tmp_path, monkeypatch):

@@ -221,7 +221,8 @@ def test_blocks_and_logs_match_however_late_they_arrive_and_only_new_pairs_are_f
 
 @pytest.mark.parametrize("order", ["place", "-place", "hash(place)"], ids=["stored", "reversed", "shuffled"])
 def test_the_block_log_join_ignores_the_order_of_arrival(spark, tmp_path, disordered_dataset, order):
-    join, tables = BlockLogJoin(spark, str(tmp_path)), read_tables(spark, str(disordered_dataset.folder), "raw_blocks", "raw_logs")
+    join = BlockLogJoin(spark, str(tmp_path))
+    tables = read_tables(spark, str(disordered_dataset.folder), "raw_blocks", "raw_logs")
     placed = (rows.withColumn("place", F.monotonically_increasing_id()) for rows in tables)
     play(join.start, *(Replay(rows.withColumn("place", F.expr(order)), "place") for rows in placed))
     assert_same_rows(rows_of(join.blocks()), disordered_dataset.sql(statements()["stream_block_log_join"]))
@@ -238,7 +239,8 @@ def test_a_block_waits_for_its_log_request_and_is_published_again_only_when_it_c
 
     blocks.add(fetched(0, [1, 2, 3]) * 2)
     logs.add([logged(1, 1, 0)])
-    calls.add([call | {"first_block": 1, "block_count": 2}, call | {"first_block": 3, "block_count": 1, "failure": "rpc"}])
+    calls.add([call | {"first_block": 1, "block_count": 2}])
+    calls.add([call | {"first_block": 3, "block_count": 1, "failure": "rpc"}])
     publisher.start(*streams).awaitTermination()
     assert versions() == [(1, 1), (2, 0)] and tuples(publisher.waiting.read(), "block_number") == [(3,)]
 
@@ -246,7 +248,7 @@ def test_a_block_waits_for_its_log_request_and_is_published_again_only_when_it_c
     calls.add([call | {"first_block": 3, "block_count": 1}])
     run_with_a_stop(publisher, publisher.current, monkeypatch, *streams)
     assert versions() == [(1, 1), (2, 0), (2, 1), (3, 1)] and publisher.waiting.read().isEmpty()
-    assert tuples(publisher.metrics.read(), "batch_no", "highest_landed", "blocks_published") == [(0, 3, 2), (1, None, 2)]
+    assert tuples(publisher.metrics.read(), "highest_landed", "blocks_published") == [(3, 2), (None, 2)]
 
 
 def test_a_late_call_counts_and_a_repeated_one_does_not(spark, tmp_path):

@@ -179,13 +179,17 @@ def test_a_snapshot_holds_each_committed_row_once_wherever_an_export_stops(spark
 
 
 def test_recovery_restarts_an_ended_job_below_the_fork(spark, tmp_path):
-    store, jobs = Checkpoints(spark, str(tmp_path)), frame(spark, "ingest_jobs", [job(1, reorg_threshold=2), job(2, start_block=40)])
+    jobs = frame(spark, "ingest_jobs", [job(1, reorg_threshold=2), job(2, start_block=40)])
     blocks = frame(spark, "raw_blocks", fetched(0, [8, 9]) + fetched(0, [50], job_id=2))
-    store.save(checkpoints_of(blocks, jobs).withColumns({"last_status": F.lit("TOO_DEEP"), "last_round": F.lit(6).cast("long")}))
-    rows = frame(spark, "published_blocks", published(1, range(10)))
-    resumes = recover_checkpoints(store, jobs, rows, frame(spark, "raw_blocks", fetched(7, [3, 4], (4,), is_light=True)))
+    ended = {"last_status": F.lit("TOO_DEEP"), "last_round": F.lit(6).cast("bigint")}
+    store = Checkpoints(spark, str(tmp_path))
+    store.save(checkpoints_of(blocks, jobs).withColumns(ended))
+
+    traced = frame(spark, "raw_blocks", fetched(7, [3, 4], (4,), is_light=True))
+    resumes = recover_checkpoints(store, jobs, frame(spark, "published_blocks", published(1, range(10))), traced)
     assert tuples(resumes) == [(1, 4, 4), (2, None, 40)]
-    assert tuples(store.read(), "job_id", "blocks.block_number", "last_round", "last_status") == [(1, [2, 3], 6, None), (2, [], 6, None)]
+    saved = tuples(store.read(), "job_id", "blocks.block_number", "last_round", "last_status")
+    assert saved == [(1, [2, 3], 6, None), (2, [], 6, None)]
 
 
 def test_a_stream_compacts_its_tables_now_and_then(spark, tmp_path):
@@ -214,7 +218,8 @@ def test_the_hash_index_takes_only_new_rows_and_a_read_opens_only_its_partitions
     index = HashIndex(spark, str(tmp_path))
     for _ in range(2):
         index.catch_up(table.read())
-    assert (index.entries.read().count(), index.entries.versions(), tuples(index.heads.read())) == (5, [0, 1], [(1, 100_000)])
+    assert (index.entries.read().count(), index.entries.versions()) == (5, [0, 1])
+    assert tuples(index.heads.read()) == [(1, 100_000)]
 
     opened, scan = [], index.entries.scan
     monkeypatch.setattr(index.entries, "scan", lambda staged: opened.extend(staged.folders) or scan(staged))
