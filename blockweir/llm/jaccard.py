@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, by the size-aware method of Deng, Tao and Li (SIGMOD 2018).
 
-Shingles are ordered from rare to common. Two sets that reach the threshold share two shingles in short prefixes of
-that order, so the join looks for prefixes that overlap in two. A light set, one with a short prefix, enumerates its
-two-element subsets and meets the others by equality. A heavy set scans the inverted lists of its shingles and counts.
+Shingles are ordered from rare to common. Two sets that reach the threshold have their first two common shingles in
+short prefixes of that order. A light set, one with a short prefix, enumerates the two-element subsets of its prefix and
+meets other light sets by equality. A heavy set scans the inverted lists of its prefix, which hold light and heavy sets.
 The boundary between them is the one with the least estimated cost. Candidates are verified on the whole sets.
 
 Shingles stand as fingerprints of at least 56 bits. Only those that a second document holds are ever stored: the others
@@ -209,34 +209,26 @@ def _relabelled(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _size_aware_join(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
-    """All links between sets of different components."""
+    """All links between sets of different components.
+
+    A signature is a shingle or a subset of a prefix. Its `reach` is the largest overlap that a pair can have if the
+    signature is the start of what the two have in common.
+    """
     ordered = store(_by_rarity(sets, percent))
-    prefixes = _prefixes(ordered, percent)
-    postings = prefixes.select("*", F.posexplode("prefix").alias("place", "key")).select(
-        "key", "set_id", "component", "n_shingles", "length", (F.col("shared") - F.col("place") + 1).alias("reach")
-    )
+    placed = _prefixes(ordered, percent).select("*", F.posexplode("prefix").alias("place", "shingle"))
+    owner = ["set_id", "component", "n_shingles"]
+    postings = placed.selectExpr("shingle AS key", *owner, "shared - place AS reach", "length")
     if boundary is None:
         boundary = cheapest_boundary(_scan_costs(postings, percent))
         _LOG.info("prefixes of up to %d shingles are light", boundary)
 
     subsets = (
-        prefixes.where(F.col("length") <= boundary)
-        .select("*", F.posexplode("prefix").alias("place", "second"))
-        .select("*", F.explode(F.slice("prefix", 1, F.col("place"))).alias("first"))
-        .selectExpr(
-            "xxhash64(first, second) AS key", "set_id", "component", "n_shingles", "shared - place + 1 AS reach"
-        )
-    )
-    signatures = subsets.withColumns({"overlap": F.lit(2), "scans": F.lit(True)}).unionByName(
-        postings.withColumns({"overlap": F.lit(1), "scans": F.col("length") > boundary}).drop("length")
-    )
-    candidates = (
-        _meetings(store(signatures), percent)
-        .groupBy("src", "dst", "src_component", "dst_component")
-        .agg(F.sum("overlap").alias("overlap"))
-        .where("overlap >= 2")
+        placed.where(F.col("length") <= boundary)
+        .withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place"))))
+        .selectExpr("xxhash64(earlier, shingle) AS key", *owner, "shared - place + 1 AS reach", "true AS scans")
     )
-    return _verified(candidates.drop("overlap"), ordered, percent)
+    signatures = subsets.unionByName(postings.withColumn("scans", F.col("length") > boundary).drop("length"))
+    return _verified(_meetings(store(signatures), percent).distinct(), ordered, percent)
 
 
 def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
@@ -286,8 +278,7 @@ def _scan_costs(postings: DataFrame, percent: int) -> list[tuple[int, int, float
 def _meetings(signatures: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets from different components, once for each signature that they share and one of them scans.
 
-    A signature's `reach` bounds the overlap of a pair for which it is among the first two common shingles. Pairs are
-    made only where both reaches and the sizes allow a link, and `src` is the larger set.
+    Pairs are made only where both reaches and the sizes allow a link, and `src` is the larger set.
     """
     indexed = _indexed(signatures, percent)
     as_partner = ["key", "dst_component", "dst_size", "dst_reach", "dst_scans"]
@@ -303,5 +294,5 @@ def _meetings(signatures: DataFrame, percent: int) -> DataFrame:
         .drop("dst_reach", "dst_scans")
         .join(members, ["key", "dst_component", "dst_size"])
         .where(may_link)
-        .selectExpr("set_id AS src", "dst", "component AS src_component", "dst_component", "overlap")
+        .selectExpr("set_id AS src", "dst", "component AS src_component", "dst_component")
     )
