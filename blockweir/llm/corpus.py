@@ -24,6 +24,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just `doc_id`, as bigint, and `text`."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+
+
 def whole_text() -> Column:
     """A document's `text`, with null as the empty text."""
     return F.coalesce("text", F.lit(""))

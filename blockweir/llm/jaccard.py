@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import first_rows, one_row_per_id, store
+from blockweir.llm.corpus import first_rows, ids_and_texts, one_row_per_id, store
 from blockweir.llm.key_matching import KeyMatcher, match_keys, records
 from blockweir.llm.words import RollingHash, Words, distinct, mix, offsets_of, ranges
 from blockweir.operators.graphs import connected_components
@@ -97,7 +97,7 @@ def _distinct_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[D
     """Each document with its `set_id`, and one row for each set that shares enough shingles to have a link."""
     if shingle_words < 1 or not 50 < percent <= 100:
         raise ValueError("shingles need a word, and percent must be above 50 and at most 100")
-    texts = one_row_per_id(docs.select("doc_id", "text"))
+    texts = one_row_per_id(ids_and_texts(docs))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shingled = store(match_keys(texts, _SharedShingles(shingle_words, percent), text_bytes / _BYTES_PER_WORD))
     linkable = shingled.where("shingles IS NOT NULL").withColumnRenamed("doc_id", "set_id")

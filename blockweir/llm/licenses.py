@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from blockweir.llm.corpus import ids_and_texts
 from blockweir.llm.license_markup import Automaton, license_words
 from blockweir.llm.words import offsets_of, text_chunks
 
@@ -44,7 +45,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     passed on. Other columns are ignored. No rows give no rows.
     """
     compiled = [(template, Automaton.compile(template.markup)) for template in sorted(templates)]
-    return docs.select("doc_id", "text").mapInArrow(partial(_scan, compiled), _SCHEMA)
+    return ids_and_texts(docs).mapInArrow(partial(_scan, compiled), _SCHEMA)
 
 
 def _scan(compiled: list[tuple[Template, Automaton]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import one_row_per_id, picked, store, unused_name
+from blockweir.llm.corpus import ids_and_texts, one_row_per_id, picked, store, unused_name
 from blockweir.llm.key_matching import KeyMatcher, distinct_rows, match_keys, records
 from blockweir.llm.words import RollingHash, Words, distinct, mix, ranges, slices_by_weight
 
@@ -43,7 +43,7 @@ def deduplicate_lines(
         raise ValueError("max_edits must not be negative, and the unit is word or character")
     likeness = _Neighbourhoods(max_edits, unit, min_units)
     named = one_row_per_id(docs)
-    texts = named.select("doc_id", "text")
+    texts = ids_and_texts(named)
     suspects = store(match_keys(texts, likeness, likeness.expected_keys(texts)))
 
     holders = picked(texts, suspects.selectExpr("earlier_id AS doc_id"))

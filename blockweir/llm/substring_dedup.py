@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import broadcast_if_few, one_row_per_id, picked, store, unused_name
+from blockweir.llm.corpus import broadcast_if_few, ids_and_texts, one_row_per_id, picked, store, unused_name
 from blockweir.llm.key_matching import KeyMatcher, match_keys, records
 from blockweir.llm.words import RollingHash, Words, binaries, offsets_of, ranges, text_chunks, text_slices
 
@@ -42,7 +42,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, crowd: int = 4) -> Data
         raise ValueError("min_words must be positive")
     named = one_row_per_id(docs)
     found = unused_name(docs, "repeats")
-    repeats = _find_repeats(named.select("doc_id", "text"), min_words, crowd)
+    repeats = _find_repeats(ids_and_texts(named), min_words, crowd)
     spans = broadcast_if_few(_lists(repeats, "doc_id", "start", "end").toDF("doc_id", found), repeats.count())
     schema = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start bigint, end bigint>>"
     cut = F.arrow_udf(_cut, schema).asNondeterministic()

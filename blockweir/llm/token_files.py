@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.llm import stream_vbyte
-from blockweir.llm.corpus import one_row_per_id, store
+from blockweir.llm.corpus import ids_and_texts, one_row_per_id, store
 from blockweir.llm.tokenizing import TextEncoder
 from blockweir.llm.words import binaries, flat_bytes, offsets_of, text_chunks, text_slices
 
@@ -47,7 +47,7 @@ def write_token_files(
         raise ValueError("end_id must be a token id")
     spark, id_count = docs.sparkSession, max(encoder.vocabulary_size, end_id + 1)
     width = np.min_scalar_type(id_count - 1)
-    ordered = one_row_per_id(docs.select("doc_id", "text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = one_row_per_id(ids_and_texts(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     encoded = store(
         ordered.mapInArrow(
             partial(_encode, encoder, end_id, width), "doc_id bigint, task int, end bigint, ids binary"
