@@ -1,11 +1,14 @@
 """Working space on storage that every executor reaches, so intermediate results outlive any of them."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,8 +26,15 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="blockweir-"))
-    return context.getCheckpointDir()
+    return f"file:{_own_folder()}"
+
+
+@cache
+def _own_folder() -> str:
+    """A folder on this machine that lasts as long as the process."""
+    folder = tempfile.mkdtemp(prefix="blockweir-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

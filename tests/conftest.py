@@ -18,11 +18,19 @@ def pytest_addoption(parser):
     )
 
 
+def dataset_names(config) -> list[str]:
+    given = ["sf0.01", *(folder.name for folder in Path(os.environ["TEST_DATA_DIR"]).glob("odd"))]
+    return config.getoption("--tables") or [*given, "built-1"]
+
+
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        given = ["sf0.01", *(folder.name for folder in Path(os.environ["TEST_DATA_DIR"]).glob("odd"))]
-        names = metafunc.config.getoption("--tables") or [*given, "built-1"]
-        metafunc.parametrize("dataset", names, indirect=True, scope="session")
+        metafunc.parametrize("dataset", dataset_names(metafunc.config), indirect=True)
+
+
+def pytest_collection_modifyitems(items):
+    """Queries run ahead in the background, so their tests come late, and tests that patch the library after them."""
+    items.sort(key=lambda item: ("monkeypatch" in item.fixturenames, "dataset" in item.fixturenames))
 
 
 @pytest.fixture(scope="session")
@@ -42,21 +50,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def dataset(request, spark, tmp_path_factory):
-    """A folder with all input tables. When most tests are selected, its queries are run ahead of them."""
-    if request.param.startswith("built-"):
-        folder = tmp_path_factory.mktemp(request.param)
-        odd_tables.write(folder, seed=int(request.param.removeprefix("built-")))
-    else:
-        folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    tables, pool = Dataset(spark, folder), ThreadPoolExecutor(4)
-    if sum("dataset" in item.fixturenames for item in request.session.items) >= len(named_queries()):
-        tables.start(named_queries().values(), pool)
-    yield tables
+@pytest.fixture(scope="session", autouse=True)
+def datasets(request, tmp_path_factory):
+    """The folders of input tables by name. When most tests are selected, all queries are started ahead of them."""
+    wanted = sum("dataset" in item.fixturenames for item in request.session.items)
+    names, found, pool = dataset_names(request.config) if wanted else [], {}, ThreadPoolExecutor(4)
+    for name in names:
+        spark, folder = request.getfixturevalue("spark"), Path(os.environ["TEST_DATA_DIR"]) / name
+        if name.startswith("built-"):
+            folder = tmp_path_factory.mktemp(name)
+            odd_tables.write(folder, seed=int(name.removeprefix("built-")))
+        found[name] = Dataset(spark, folder)
+        if wanted >= len(names) * len(named_queries()):
+            found[name].start(named_queries().values(), pool)
+    yield found
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def dataset(request, datasets):
+    return datasets[request.param]
+
+
 @pytest.fixture(scope="session")
 def disordered_dataset(spark):
     """The given tables whose rows are stored most out of order."""
