@@ -5,9 +5,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from blockweir.blocks.assemble import encode_chosen
 from blockweir.blocks.selection import BY_NUMBER, full_rows
+from blockweir.chain.reads import scan_spans
 from blockweir.chain.rounds import ROUND
 from blockweir.functions.common import PARTITION_SIZE, block_partition, lowered, or_zero
 from blockweir.functions.quantities import div
@@ -22,8 +24,8 @@ from blockweir.workspace import materialize
 
 _BLOCK = """
     fetch_id bigint, job_id bigint, round_no bigint, chain_id bigint, block_number bigint, block_hash string,
-    file string"""
-_CURRENT = f"{_BLOCK}, block_partition bigint, digest string"
+    file string, block_partition bigint"""
+_CURRENT = f"{_BLOCK}, digest string"
 _COVERED = "job_id bigint, round_no bigint, block_number bigint, last_block bigint, block_partition bigint"
 _METRICS = "chain_id bigint, highest_landed bigint, blocks_published bigint, batch_no bigint, publish_ms bigint"
 
@@ -39,13 +41,13 @@ class CompleteBlocks:
     outcome does not depend on the order of arrival, and nothing is dropped for its age.
 
     Transactions and logs stay in their landed files, which must be kept. The state holds only keys and file names, and
-    a batch reads the files of just the blocks that it touches.
+    a batch reads just the partitions and files of the blocks that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partition_size: int | None = None):
         self.folder = folder
         self.table = BlockTable(spark, f"{folder}/blocks", partition_size)
-        self.waiting = Table(spark, f"{folder}/waiting", schema=_BLOCK)
+        self.waiting = Table(spark, f"{folder}/waiting", "block_partition", schema=_BLOCK)
         self.metrics = Table(spark, f"{folder}/metrics", schema=_METRICS)
         self.current = Table(spark, f"{folder}/current", "block_partition", ["block_number"], _CURRENT)
         self._logs = LogIndex(spark, f"{folder}/log_index")
@@ -69,13 +71,15 @@ class CompleteBlocks:
 
     def _take(self, arrivals: DataFrame, batch: Batch) -> None:
         """`current` and `waiting` change last, so a repeated batch comes to the same decisions."""
-        landed = arrivals.where("fetch_id IS NOT NULL").select(self.waiting.read([]).columns)
-        logs = arrivals.where("log_id IS NOT NULL")
+        landed, logs, requests = (arrivals.dropna(subset=mark) for mark in ("fetch_id", "log_id", "last_block"))
+        landed = landed.select("*", block_partition()).select(self.waiting.read([]).columns)
         self._logs.add(logs, batch)
-        self._covered.append(_filed(arrivals.where("last_block IS NOT NULL")), batch)
+        self._covered.append(_filed(requests), batch)
 
-        blocks = self._with_readiness(materialize(self.waiting.read().union(landed).dropDuplicates(["fetch_id"])))
-        ready = blocks.where("is_ready").select(*landed.columns, block_partition())
+        in_reach = scan_spans(self.waiting, requests.selectExpr("block_number AS low", "last_block AS high"))
+        woken = join_lookup(in_reach, requests.select(ROUND).distinct(), ROUND, "left_semi")
+        blocks = self._with_readiness(materialize(landed.unionByName(woken).dropDuplicates(["fetch_id"])))
+        ready = blocks.where("is_ready").select(landed.columns)
         if not self.current.head().includes(batch):
             began = time.monotonic()
             chosen = self._counting(ready, look_up(self._numbers, logs))
@@ -87,7 +91,7 @@ class CompleteBlocks:
             self.metrics.append(_metrics(landed, changed, batch, round(1000 * (time.monotonic() - began))), batch)
             self._numbers.append(ready.select(block_key(), *BY_NUMBER).distinct(), batch)
             self.current.upsert(compared.selectExpr(*ready.columns, "new_digest AS digest"), BY_NUMBER, batch)
-        self.waiting.replace(blocks.where("NOT is_ready").select(landed.columns), batch)
+        self.waiting.merge(blocks, _still_waiting, batch)
 
     def _with_readiness(self, blocks: DataFrame) -> DataFrame:
         """A block `is_ready` if the requests of its round that begin at or below it reach up to it."""
@@ -117,6 +121,12 @@ class CompleteBlocks:
         return materialize(encoded.withColumn("digest", F.sha2("block_data", 256)))
 
 
+def _still_waiting(stored: DataFrame, examined: DataFrame) -> DataFrame:
+    columns = StructType.fromDDL(_BLOCK).names
+    untouched = stored.join(examined.select("fetch_id"), "fetch_id", "left_anti")
+    return untouched.select(columns).union(examined.where("NOT is_ready").select(columns))
+
+
 def _filed(requests: DataFrame) -> DataFrame:
     first, last = (div(end, PARTITION_SIZE) for end in ("block_number", "last_block"))
     partition = F.when(first == last, first).otherwise(_CROSSING).alias("block_partition")
