@@ -15,11 +15,11 @@ def optimal_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
     """The rising upper lengths of at most `buckets` buckets that pad the counted lengths least.
 
     The cheapest way to hold the j shortest lengths in k buckets extends the cheapest way to hold fewer in k - 1. The
-    best cut never moves left as j grows, so each of the k rounds is solved by halving, in n log n steps.
+    best cut never moves left as j grows, so each of the k layers is solved by halving, in n log n steps.
     """
     lengths = np.array(sorted(histogram), np.int64)
     before = np.cumsum([0, *(histogram[length] for length in lengths)], dtype=np.int64)
-    slots, rounds = before * np.append(0, lengths), []
+    slots, layers = before * np.append(0, lengths), []
     for _ in range(1, min(buckets, len(lengths))):
         improved, cuts = np.zeros_like(slots), np.zeros_like(slots)
         open_ranges = [(1, len(lengths), 0, len(lengths))]
@@ -32,8 +32,8 @@ def optimal_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
                 improved[held], cuts[held] = costs.min(), first_cut + costs.argmin()
                 open_ranges += [(low, held - 1, first_cut, cuts[held]), (held + 1, high, cuts[held], last_cut)]
         slots = improved
-        rounds.append(cuts)
-    ends = accumulate(reversed(rounds), lambda held, cuts: cuts[held], initial=len(lengths))
+        layers.append(cuts)
+    ends = accumulate(reversed(layers), lambda held, cuts: cuts[held], initial=len(lengths))
     return sorted({int(lengths[held - 1]) for held in ends if held})
 
 
