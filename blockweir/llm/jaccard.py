@@ -35,6 +35,11 @@ _LONGEST_LIGHT_PREFIX = 1024
 # Sets of one component and size make one entry of an inverted list, so the lists of a large group are short.
 _ENTRY = ["key", "component", "n_shingles"]
 
+# A set's shared shingles as their number and 256 parity bits. Every bit in which two sets differ stands for at least
+# one shingle that only one of them has (Sandes, Teodoro and Melo, 2020).
+_PARITY = ["parity0", "parity1", "parity2", "parity3"]
+_SKETCH = ["shared", *_PARITY]
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -216,7 +221,7 @@ def _size_aware_join(sets: DataFrame, percent: int, boundary: int | None) -> Dat
     """
     ordered = store(_by_rarity(sets, percent))
     placed = _prefixes(ordered, percent).select("*", F.posexplode("prefix").alias("place", "shingle"))
-    owner = ["set_id", "component", "n_shingles"]
+    owner = ["set_id", "component", "n_shingles", *_SKETCH]
     postings = placed.selectExpr("shingle AS key", *owner, "shared - place AS reach", "length")
     if boundary is None:
         boundary = cheapest_boundary(_scan_costs(postings, percent))
@@ -239,22 +244,24 @@ def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
     held = sets.select("set_id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count_distinct("component").alias("holders")).where("holders > 1")
     ranked = F.shiftleft(F.floor(3 * F.log2("holders")), 56).bitwiseOR(F.shiftrightunsigned("shingle", 8))
+    parities = (
+        F.expr(f"bit_xor(if(shingle & 3 = {place}, shiftleft(1L, int(shiftright(shingle, 2) & 63)), 0L)) AS {name}")
+        for place, name in enumerate(_PARITY)
+    )
     return (
         join_lookup(held, shared, "shingle", "inner")
         .repartition("set_id")
         .groupBy("set_id", "component", "n_shingles")
-        .agg(F.sort_array(F.collect_list(ranked)).alias("shingles"))
-        .where(100 * F.size("shingles").cast("bigint") >= percent * F.col("n_shingles"))
+        .agg(F.sort_array(F.collect_list(ranked)).alias("shingles"), F.count("*").alias("shared"), *parities)
+        .where(100 * F.col("shared") >= percent * F.col("n_shingles"))
     )
 
 
 def _prefixes(ordered: DataFrame, percent: int) -> DataFrame:
     """Each set's `prefix`, in which lie the first two shingles that it has in common with any partner."""
     least_overlap = F.expr(f"(n_shingles * {percent:d} + 99) div 100")
-    prefix = F.slice("shingles", 1, (F.size("shingles") - least_overlap + 2).cast("int"))
-    return ordered.select(
-        "set_id", "component", "n_shingles", F.size("shingles").cast("bigint").alias("shared"), prefix.alias("prefix")
-    ).withColumn("length", F.size("prefix"))
+    prefix = F.slice("shingles", 1, (F.col("shared") - least_overlap + 2).cast("int"))
+    return ordered.withColumn("prefix", prefix).withColumn("length", F.size("prefix")).drop("shingles")
 
 
 def _suffices(overlap: Column, sizes: Column, percent: int) -> Column:
@@ -278,21 +285,27 @@ def _scan_costs(postings: DataFrame, percent: int) -> list[tuple[int, int, float
 def _meetings(signatures: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets from different components, once for each signature that they share and one of them scans.
 
-    Pairs are made only where both reaches and the sizes allow a link, and `src` is the larger set.
+    Pairs are made only where the sizes, the reaches and the sketches all allow a link, and `src` is the larger set. An
+    entry of several sets is tried with their best reach and no sketch, and only then opened.
     """
+
+    def as_partner(rows: DataFrame) -> DataFrame:
+        return rows.toDF("key", *(f"dst_{name}" for name in rows.columns[1:]))
+
     indexed = _indexed(signatures, percent)
-    as_partner = ["key", "dst_component", "dst_size", "dst_reach", "dst_scans"]
-    entries = indexed.groupBy(_ENTRY).agg(F.max("reach"), F.max("scans")).toDF(*as_partner)
-    members = indexed.select(*_ENTRY, "reach", "scans", "set_id").toDF(*as_partner, "dst")
-    may_link = (F.col("scans") | F.col("dst_scans")) & _suffices(
-        F.least("reach", "dst_reach"), F.col("n_shingles") + F.col("dst_size"), percent
-    )
-    is_larger = F.expr("n_shingles > dst_size OR n_shingles = dst_size AND component > dst_component")
+    sketch_of_one = (F.when(F.count("*") == 1, F.max(name)).alias(name) for name in _SKETCH)
+    entries = indexed.groupBy(_ENTRY).agg(F.max("reach").alias("reach"), F.max("scans").alias("scans"), *sketch_of_one)
+
+    unlike = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"dst_{name}"))) for name in _PARITY)
+    most_common = F.least("reach", "dst_reach", F.shiftright(F.col("shared") + F.col("dst_shared") - unlike, 1))
+    sizes = F.col("n_shingles") + F.col("dst_n_shingles")
+    may_link = (F.col("scans") | F.col("dst_scans")) & _suffices(most_common, sizes, percent)
+    is_larger = F.expr("n_shingles > dst_n_shingles OR n_shingles = dst_n_shingles AND component > dst_component")
     return (
-        join_lookup(signatures, entries, "key", "inner")
+        join_lookup(signatures, as_partner(entries), "key", "inner")
         .where((F.col("component") != F.col("dst_component")) & is_larger & may_link)
-        .drop("dst_reach", "dst_scans")
-        .join(members, ["key", "dst_component", "dst_size"])
+        .select(*signatures.columns, "dst_component", "dst_n_shingles")
+        .join(as_partner(indexed), ["key", "dst_component", "dst_n_shingles"])
         .where(may_link)
-        .selectExpr("set_id AS src", "dst", "component AS src_component", "dst_component")
+        .selectExpr("set_id AS src", "dst_set_id AS dst", "component AS src_component", "dst_component")
     )

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from blockweir.llm import jaccard
 from blockweir.llm.jaccard import SUBSET_COST, cheapest_boundary, jaccard_components, jaccard_links
 from tests.llm.support import documents, edited, lower_ascii, with_odd_rows, words_of
 from tests.support import assert_same_rows, tuples
@@ -65,6 +66,18 @@ def test_a_tie_with_the_threshold_links_and_long_texts_count_whole(spark):
     assert groups == {1: 1, 2: 1, 3: 3, 4: 4} | dict.fromkeys(range(100, 700), 100)
 
 
+def test_a_crowd_just_below_the_threshold_does_not_yield_its_pairs(spark, monkeypatch):
+    draw, texts, pairs, verified = random.Random(0), {}, [], jaccard._verified
+    for doc_id in range(500):
+        changed = draw.sample(range(5, 80, 5), 2)
+        texts[doc_id] = " ".join(f"own{doc_id}" if place in changed else f"w{place}" for place in range(85))
+    monkeypatch.setattr(jaccard, "_verified", lambda rows, *rest: pairs.append(rows.count()) or verified(rows, *rest))
+    _, links = jaccard_links(documents(spark, list(texts.items())))
+    expected = similar_pairs({doc_id: shingles_of(text, 5) for doc_id, text in texts.items()}, 75)
+    assert_same_rows(tuples(links), expected)
+    assert sum(pairs) < 0.03 * len(texts) ** 2 / 2
+
+
 def test_the_boundary_takes_in_the_sets_that_enumerate_cheaper_than_they_scan():
     assert cheapest_boundary([]) == cheapest_boundary([(2, 5, 1.0), (9, 5, 1.0)]) == 0
     assert cheapest_boundary([(50, 1, 100.0), (3, 1, 0.0), (4, 2, 20.0 * SUBSET_COST), (2, 1, 2.0 * SUBSET_COST)]) == 4
