@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from blockweir.llm.words import mix, offsets_of, text_chunks
 from blockweir.workspace import task_count
 
-KEYS_PER_BUCKET = 1_500_000
-PARCELS_PER_SENDER = 2048
+KEYS_PER_BUCKET = 1_000_000
+PARCELS_PER_SENDER = 1024
 
 LEAST_KEYS_PER_TASK = 20_000
 _PARCEL_SCHEMA = "bucket int, is_finding boolean, size int, records binary"
