@@ -12,7 +12,8 @@ count towards a set's size, but can be in no intersection.
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import comb
+from itertools import count
+from math import comb, inf
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ _BYTES_PER_WORD = 6
 _SEEDS_PER_SET = 3
 _LONGEST_LIGHT_PREFIX = 1024
 
+# While a scan meets more entries than this on average, crowds are connected further before the join.
+_LONG_LIST = 64
+
 # Sets of one component and size make one entry of an inverted list, so the lists of a large group are short.
 _ENTRY = ["key", "component", "n_shingles"]
 
@@ -40,6 +44,8 @@ _ENTRY = ["key", "component", "n_shingles"]
 _PARITY = ["parity0", "parity1", "parity2", "parity3"]
 _SKETCH = ["shared", *_PARITY]
 
+_OWNER = ["set_id", "component", "n_shingles", *_SKETCH]
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -52,7 +58,7 @@ def jaccard_components(
     A shorter text is one shingle. A text without words, or null, has the empty set and links with nothing.
 
     Returns per document `doc_id`, `n_shingles`, `component_id` (the smallest id of its group) and `component_size`.
-    Where more than `crowd` sets look alike, each is first tried against the most central one, and the join then skips
+    Where more than `crowd` sets look alike, each is first tried against a few central ones, and the join then skips
     pairs that are connected already. So a large group never yields all its pairs, and no link that matters is lost.
     `boundary` fixes the longest light prefix instead of choosing it by cost. Neither changes the result.
 
@@ -60,10 +66,8 @@ def jaccard_components(
     columns are ignored. No rows give no rows.
     """
     members, sets = _distinct_sets(docs, shingle_words, percent)
-    in_crowds = _verified(_stars(sets, crowd), sets, percent)
-    known = store(_relabelled(sets.withColumn("component", F.col("set_id")), in_crowds))
-    links = _size_aware_join(known, percent, boundary)
-    labels = _relabelled(known.select("set_id", "component"), links.selectExpr("src_component", "dst_component"))
+    known, join = _with_crowds_connected(sets, percent, crowd)
+    labels = _relabelled(known.select("set_id", "component"), join.links(boundary))
     labelled = store(
         join_lookup(members, labels, "set_id").select(
             "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
@@ -84,7 +88,7 @@ def jaccard_links(
     links between different sets (`left_id` < `right_id`, `similarity`). A group of n near copies has up to n^2/2 links.
     """
     members, sets = _distinct_sets(docs, shingle_words, percent)
-    links = _size_aware_join(sets.withColumn("component", F.col("set_id")), percent, boundary)
+    links = _SizeAwareJoin(sets, percent).links(boundary)
     return members, links.selectExpr("least(src, dst) AS left_id", "greatest(src, dst) AS right_id", "similarity")
 
 
@@ -108,7 +112,10 @@ def _distinct_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[D
     linkable = shingled.where("shingles IS NOT NULL").withColumnRenamed("doc_id", "set_id")
     sets = store(first_rows(linkable, ["digest"], ["set_id"]))
     members = shingled.select("doc_id", "n_shingles", "digest").join(sets.select("digest", "set_id"), "digest", "left")
-    return members.select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id")), sets.drop("digest")
+    return (
+        members.select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id")),
+        sets.drop("digest").withColumn("component", F.col("set_id")),
+    )
 
 
 @dataclass(frozen=True)
@@ -176,16 +183,39 @@ class _SharedShingles(KeyMatcher):
         )
 
 
-def _stars(sets: DataFrame, crowd: int) -> DataFrame:
-    """For each seed that more than `crowd` sets hold, their pairs with the one that has least of its own."""
+def _with_crowds_connected(sets: DataFrame, percent: int, crowd: int) -> tuple[DataFrame, "_SizeAwareJoin"]:
+    """The sets with the components that stars reveal, and the join that finds the remaining links.
+
+    The first centres are the sets with the fewest shingles of their own. A stranger can take that place, so for as long
+    as the inverted lists are long and still shrink, there are new stars: among sets of one size, and around any member.
+    """
     own_share = 1 - F.size("shingles") / F.col("n_shingles")
-    seeded = sets.select(F.explode("seeds").alias("seed"), own_share.alias("own_share"), F.col("set_id").alias("src"))
+    known, rules, before = sets, [(F.col("seeds")[seed], own_share) for seed in range(_SEEDS_PER_SET)], inf
+    for turn in count():
+        known = store(_relabelled(known, _verified(_stars(sets, rules, crowd), sets, percent)))
+        join = _SizeAwareJoin(known, percent)
+        if join.scanned <= _LONG_LIST * join.scans or join.scanned > 0.8 * before:
+            return known, join
+        seed = F.array_min(F.transform("shingles", lambda shingle: F.xxhash64(shingle, F.lit(turn))))
+        rules = [(F.xxhash64(seed, "n_shingles"), own_share), (seed, F.xxhash64("set_id", F.lit(turn)).cast("double"))]
+        sets, before = join.ordered, join.scanned
+
+
+def _stars(sets: DataFrame, rules: list[tuple[Column, Column]], crowd: int) -> DataFrame:
+    """Per rule of a key and a rank: where over `crowd` sets have one key, their pairs with the one that ranks first."""
+    keyed = F.inline(F.array(*(F.struct(key.alias("key"), rank.alias("rank")) for key, rank in rules)))
+    members = sets.select(keyed, F.col("set_id").alias("src"), F.col("component").alias("src_component"))
     centres = (
-        seeded.groupBy("seed")
-        .agg(F.count("*").alias("holders"), F.min(F.struct("own_share", "src"))["src"].alias("dst"))
+        members.groupBy("key")
+        .agg(F.count("*").alias("holders"), F.min(F.struct("rank", "src", "src_component")).alias("centre"))
         .where(F.col("holders") > crowd)
     )
-    return join_lookup(seeded, centres, "seed", "inner").select("src", "dst").where("src <> dst").distinct()
+    return (
+        join_lookup(members, centres, "key", "inner")
+        .selectExpr("src", "centre.src AS dst", "src_component", "centre.src_component AS dst_component")
+        .where("src_component <> dst_component")
+        .distinct()
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -204,8 +234,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _relabelled(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The sets, with one `component` for all that the first two columns of `links` connect."""
-    labels = connected_components(store(spread(links.select(links.columns[:2]).toDF("src", "dst")).distinct()))
+    """The sets, with one `component` for all that `links` connect."""
+    edges = links.selectExpr("src_component AS src", "dst_component AS dst")
+    labels = connected_components(store(spread(edges).distinct()))
     return (
         join_lookup(sets, labels.withColumnRenamed("vertex", "component"), "component")
         .withColumn("component", F.coalesce("label", "component"))
@@ -213,27 +244,36 @@ def _relabelled(sets: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _size_aware_join(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
-    """All links between sets of different components.
+class _SizeAwareJoin:
+    """The join between sets of different components, with its costs measured beforehand.
 
     A signature is a shingle or a subset of a prefix. Its `reach` is the largest overlap that a pair can have if the
-    signature is the start of what the two have in common.
+    signature is the start of what the two have in common. Were all sets heavy, they would make `scans` scans of
+    `scanned` list entries in all.
     """
-    ordered = store(_by_rarity(sets, percent))
-    placed = _prefixes(ordered, percent).select("*", F.posexplode("prefix").alias("place", "shingle"))
-    owner = ["set_id", "component", "n_shingles", *_SKETCH]
-    postings = placed.selectExpr("shingle AS key", *owner, "shared - place AS reach", "length")
-    if boundary is None:
-        boundary = cheapest_boundary(_scan_costs(postings, percent))
-        _LOG.info("prefixes of up to %d shingles are light", boundary)
-
-    subsets = (
-        placed.where(F.col("length") <= boundary)
-        .withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place"))))
-        .selectExpr("xxhash64(earlier, shingle) AS key", *owner, "shared - place + 1 AS reach", "true AS scans")
-    )
-    signatures = subsets.unionByName(postings.withColumn("scans", F.col("length") > boundary).drop("length"))
-    return _verified(_meetings(store(signatures), percent).distinct(), ordered, percent)
+
+    def __init__(self, sets: DataFrame, percent: int):
+        self._percent = percent
+        self.ordered = store(_by_rarity(sets, percent))
+        self._placed = _prefixes(self.ordered, percent).select("*", F.posexplode("prefix").alias("place", "shingle"))
+        self._postings = self._placed.selectExpr("shingle AS key", *_OWNER, "shared - place AS reach", "length")
+        self._costs = _scan_costs(self._postings, percent)
+        self.scans = sum(length * number for length, number, _ in self._costs)
+        self.scanned = sum(entries for _, _, entries in self._costs)
+
+    def links(self, boundary: int | None) -> DataFrame:
+        """All links: `src` and `dst`, their components and their `similarity`."""
+        if boundary is None:
+            boundary = cheapest_boundary([cost for cost in self._costs if cost[0] <= _LONGEST_LIGHT_PREFIX])
+            _LOG.info("prefixes of up to %d shingles are light", boundary)
+        subsets = (
+            self._placed.where(F.col("length") <= boundary)
+            .withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place"))))
+            .selectExpr("xxhash64(earlier, shingle) AS key", *_OWNER, "shared - place + 1 AS reach", "true AS scans")
+        )
+        shingles = self._postings.withColumn("scans", F.col("length") > boundary).drop("length")
+        candidates = _meetings(store(subsets.unionByName(shingles)), self._percent).distinct()
+        return _verified(candidates, self.ordered, self._percent)
 
 
 def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
@@ -275,10 +315,10 @@ def _indexed(signatures: DataFrame, percent: int) -> DataFrame:
 
 
 def _scan_costs(postings: DataFrame, percent: int) -> list[tuple[int, int, float]]:
-    """Per prefix length that could be light: its sets, and the list entries that they would scan."""
+    """Per prefix length, its sets and the list entries that they would scan. The longest are pooled."""
     lists = _indexed(postings, percent).select(_ENTRY).distinct().groupBy("key").agg(F.count("*").alias("entries"))
-    short = join_lookup(postings.where(F.col("length") <= _LONGEST_LIGHT_PREFIX), lists, "key")
-    costs = short.groupBy("length").agg(F.count("*"), F.sum(F.coalesce("entries", F.lit(0)).cast("double")))
+    by_length = join_lookup(postings, lists, "key").groupBy(F.least("length", F.lit(_LONGEST_LIGHT_PREFIX + 1)))
+    costs = by_length.agg(F.count("*"), F.sum(F.coalesce("entries", F.lit(0)).cast("double")))
     return [(length, shingles // length, entries) for length, shingles, entries in costs.collect()]
 
 

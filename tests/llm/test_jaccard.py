@@ -66,12 +66,27 @@ def test_a_tie_with_the_threshold_links_and_long_texts_count_whole(spark):
     assert groups == {1: 1, 2: 1, 3: 3, 4: 4} | dict.fromkeys(range(100, 700), 100)
 
 
-def test_a_crowd_just_below_the_threshold_does_not_yield_its_pairs(spark, monkeypatch):
-    draw, texts, pairs, verified = random.Random(0), {}, [], jaccard._verified
+@pytest.fixture
+def pairs(monkeypatch) -> list[int]:
+    """The numbers of pairs that come up for verification."""
+    counts, verified = [], jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", lambda rows, *rest: counts.append(rows.count()) or verified(rows, *rest))
+    return counts
+
+
+def test_a_crowd_is_connected_in_few_pairs_though_a_stranger_looks_most_central(spark, pairs):
+    start, rest = (" ".join(f"{letter}{number}" for number in range(80)) for letter in "ab")
+    texts = {doc_id: f"{start} own{doc_id}" for doc_id in range(800)} | dict.fromkeys([900, 901], f"{start} {rest}")
+    groups = jaccard_components(documents(spark, list(texts.items())))
+    assert tuples(groups.select("component_id", "component_size").distinct()) == [(0, 800), (900, 2)]
+    assert sum(pairs) < 5 * len(texts)
+
+
+def test_a_crowd_just_below_the_threshold_does_not_yield_its_pairs(spark, pairs):
+    draw, texts = random.Random(0), {}
     for doc_id in range(500):
         changed = draw.sample(range(5, 80, 5), 2)
         texts[doc_id] = " ".join(f"own{doc_id}" if place in changed else f"w{place}" for place in range(85))
-    monkeypatch.setattr(jaccard, "_verified", lambda rows, *rest: pairs.append(rows.count()) or verified(rows, *rest))
     _, links = jaccard_links(documents(spark, list(texts.items())))
     expected = similar_pairs({doc_id: shingles_of(text, 5) for doc_id, text in texts.items()}, 75)
     assert_same_rows(tuples(links), expected)
