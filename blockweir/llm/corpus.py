@@ -83,6 +83,8 @@ def store(rows: DataFrame) -> DataFrame:
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": "zstd",
+        # Tasks work on a few megabytes of text at a time; larger batches only hold memory outside the heap.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     }
     with session_settings(rows.sparkSession, settings):
         return materialize(rows)
