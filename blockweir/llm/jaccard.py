@@ -62,8 +62,8 @@ def jaccard_components(
     pairs that are connected already. So a large group never yields all its pairs, and no link that matters is lost.
     `boundary` fixes the longest light prefix instead of choosing it by cost. Neither changes the result.
 
-    A similarity of exactly `percent` links. Rows without an id are left out and rows that share one count once. Other
-    columns are ignored. No rows give no rows.
+    A similarity of exactly `percent` links, and texts of any length count whole. Rows without an id are left out and
+    rows that share one count once. Other columns are ignored. No rows give no rows.
     """
     members, sets = _distinct_sets(docs, shingle_words, percent)
     known, join = _with_crowds_connected(sets, percent, crowd)

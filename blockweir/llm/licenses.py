@@ -41,8 +41,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     numbers from 0, end exclusive), `template` and `label`, ordered by start, end and template. Matches may overlap, but
     one that lies within a longer match of the same template is left out.
 
-    Null and empty texts have no words and no matches. Every row is scanned on its own, so null and repeated ids are
-    passed on. Other columns are ignored. No rows give no rows.
+    Null and empty texts have no words and no matches, and length is no limit. Every row is scanned on its own, so null
+    and repeated ids are passed on. Other columns are ignored. No rows give no rows.
     """
     compiled = [(template, Automaton.compile(template.markup)) for template in sorted(templates)]
     return ids_and_texts(docs).mapInArrow(partial(_scan, compiled), _SCHEMA)

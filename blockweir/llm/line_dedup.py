@@ -32,7 +32,7 @@ def deduplicate_lines(
     Two lines are alike if their units are the same, or if both have `min_units` units and at most `max_edits`
     insertions, deletions and replacements turn one into the other. With words as units, a notice that differs in a date
     or a name is caught, and spacing does not matter. Lines are judged against the input, not against what is left.
-    A line of n units has about n^max_edits variants, so long lines call for a small bound.
+    Lines of any length count whole. One of n units has about n^max_edits variants, so long ones call for a small bound.
 
     Returns the columns of `docs`, with the kept lines as `text`, and the number of removed lines as `count_column`,
     which replaces a column of that name. Lines end at line feeds, and blank ones always stay. Null and empty texts stay

@@ -54,8 +54,9 @@ def mix_sources(
 
     Returns `doc_id`, `size` (words), `source_size`, `target`, `taken` (words, repeats counted), `copies` and `source`.
     Draws depend on `doc_id` and `seed` alone, and ties go to the smaller id, so reruns agree. Null is a source like any
-    other. Documents without words get no copies; importance that is null or not positive counts as 1. Rows without an
-    id are left out and rows that share one count once. Other columns are ignored. No rows give no rows.
+    other. Documents without words get no copies; a very long one is taken whole or not at all. Importance that is null
+    or not positive counts as 1. Rows without an id are left out and rows that share one count once. Other columns are
+    ignored. No rows give no rows.
     """
     named = one_row_per_id(docs)
     size = unused_name(named, "size")

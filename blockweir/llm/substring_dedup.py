@@ -35,8 +35,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, crowd: int = 4) -> Data
 
     Returns the columns of `docs`, with the removed words and the space behind them cut from `text`, and `n_words`
     (before the cut), `n_removed` and `removed_spans` (word numbers from 0, end exclusive), which replace columns of
-    those names. Null texts stay null and have no words. Rows without an id are left out and rows that share one count
-    once. No rows give no rows.
+    those names. Texts of any length count whole; null and empty ones have no words and stay as they are. Of equal
+    texts the smallest id stays. Rows without an id are left out and rows that share one count once. No rows give none.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")

@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`. All but the last return the columns of `docs`, extra ones included. Rows
 without a `doc_id` go in the second stage, where rows that share one also become one. Null and empty texts pass the
-cleaning stages, and the mix takes none of them. No rows give no rows.
+cleaning stages, and the mix takes none of them; a null source is a source of its own. Long texts count whole in every
+stage, and ties between documents go to the smaller id. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
