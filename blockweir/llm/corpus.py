@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blockweir.operators.keyed import join_lookup
 from blockweir.session import session_settings
 from blockweir.sources.tables import table_path
 from blockweir.workspace import materialize
@@ -18,6 +19,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Up to this many ids or positions, a few dozen bytes each, are broadcast so that texts can stay where they lie.
 BROADCAST_LIMIT = 1_000_000
 
+# So many rows of one key share a copy of the wide row that they are joined with.
+ROWS_PER_LANE = 256
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named corpus table of a folder."""
@@ -63,6 +67,27 @@ def broadcast_if_few(rows: DataFrame, items: int) -> DataFrame:
     return rows.hint("broadcast" if items <= BROADCAST_LIMIT else "merge")
 
 
+def never_broadcast(wide: DataFrame) -> DataFrame:
+    """Rows that hold texts, sets or sketches of them, marked for a shuffled join.
+
+    Spark would judge them by their size on disk, where a group of copies takes a hundredth of its room in memory.
+    """
+    return wide.hint("merge")
+
+
+def join_wide(rows: DataFrame, wide: DataFrame, keys: list[str], deal_by: str) -> DataFrame:
+    """Inner-join stored narrow rows, whose key may be hot, with a table of one wide row per key.
+
+    Adaptive execution overlooks such a key, since its rows are small until they are joined. So each key's rows are
+    dealt by `deal_by` into as many lanes as their count calls for, and each lane gets a copy of the wide row.
+    """
+    lanes = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
+    lane = F.pmod(F.xxhash64(deal_by), F.coalesce("lanes", F.lit(1)))
+    dealt = join_lookup(rows, lanes.where("lanes > 1"), keys).withColumn("lane", lane)
+    copies = lanes.join(never_broadcast(wide), keys).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    return dealt.drop("lanes").join(never_broadcast(copies.drop("lanes")), [*keys, "lane"]).drop("lane")
+
+
 def first_rows(rows: DataFrame, keys: list[Column | str], order: list[Column | str]) -> DataFrame:
     """Per key, the row that comes first in `order`. A hot key sends one row per input task."""
     place = unused_name(rows, "place")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import ids_and_texts, one_row_per_id, picked, store, unused_name
+from blockweir.llm.corpus import ids_and_texts, join_wide, never_broadcast, one_row_per_id, picked, store, unused_name
 from blockweir.llm.key_matching import KeyMatcher, distinct_rows, match_keys, records
 from blockweir.llm.words import RollingHash, Words, distinct, mix, ranges, slices_by_weight
 
@@ -47,10 +47,11 @@ def deduplicate_lines(
     suspects = store(match_keys(texts, likeness, likeness.expected_keys(texts)))
 
     holders = picked(texts, suspects.selectExpr("earlier_id AS doc_id"))
-    earlier = holders.select(F.col("doc_id").alias("earlier_id"), F.posexplode(F.split("text", "\n")))
+    place = ["earlier_id", "earlier_line_no"]
+    earlier = holders.select("doc_id", F.posexplode(F.split("text", "\n"))).toDF(*place, "earlier_line")
     evidence = unused_name(docs, "evidence")
     witnesses = store(
-        suspects.join(earlier.toDF("earlier_id", "earlier_line_no", "earlier_line"), ["earlier_id", "earlier_line_no"])
+        join_wide(suspects, earlier, place, deal_by="doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("line_no", "earlier_line")).alias(evidence))
     )
@@ -60,7 +61,7 @@ def deduplicate_lines(
     stripped = strip.asNondeterministic()(F.when(F.isnotnull(evidence), F.col("text")), evidence)
     result = F.col(evidence)
     return (
-        named.join(witnesses, "doc_id", "left")
+        named.join(never_broadcast(witnesses), "doc_id", "left")
         .withColumn(evidence, stripped)
         .withColumns({"text": F.coalesce(result["text"], "text"), count_column: result["removed"]})
         .drop(evidence)
