@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blockweir.llm.corpus import ids_and_texts, join_wide, never_broadcast, one_row_per_id, picked, store, unused_name
 from blockweir.llm.key_matching import KeyMatcher, distinct_rows, match_keys, records
-from blockweir.llm.words import RollingHash, Words, distinct, mix, ranges, slices_by_weight
+from blockweir.llm.words import RollingHash, Words, distinct, mix, ranges, slices_by_weight, text_slices
 
 _VARIANTS_PER_PART = 1_000_000
 _BYTES_PER_UNIT = {"word": 6, "character": 1}
@@ -190,6 +190,9 @@ class _Neighbourhoods(KeyMatcher):
 
     def strip(self, texts: pa.Array, witnesses: pa.Array) -> pa.Array:
         """Verify each suspect line against the earlier line found for it, and remove those that are alike."""
+        return pa.concat_arrays([self._strip_chunk(texts[part], witnesses[part]) for part in text_slices(texts)])
+
+    def _strip_chunk(self, texts: pa.Array, witnesses: pa.Array) -> pa.Array:
         results = []
         for text, suspects in zip(texts.cast(pa.binary()).to_pylist(), _as_bytes(witnesses).to_pylist()):
             lines, gone = (text or b"").split(b"\n"), set()
