@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import one_row_per_id, store, unused_name, word_count
+from blockweir.llm.corpus import never_broadcast, one_row_per_id, store, unused_name, word_count
 from blockweir.operators.keyed import join_lookup
 from blockweir.operators.running import numbered, over_earlier, total
 
@@ -94,7 +94,7 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of `docs`, each as often as `mix` takes it."""
     copy = unused_name(docs, "copy")
     wanted = mix.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias(copy))
-    return one_row_per_id(docs).join(wanted, "doc_id").drop(copy)
+    return never_broadcast(one_row_per_id(docs)).join(wanted, "doc_id").drop(copy)
 
 
 def _targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
