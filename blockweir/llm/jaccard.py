@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import first_rows, ids_and_texts, one_row_per_id, store
+from blockweir.llm.corpus import first_rows, ids_and_texts, join_wide, never_broadcast, one_row_per_id, store
 from blockweir.llm.key_matching import KeyMatcher, match_keys, records
 from blockweir.llm.words import RollingHash, Words, distinct, mix, offsets_of, ranges
 from blockweir.operators.graphs import connected_components
@@ -220,9 +220,9 @@ def _stars(sets: DataFrame, rules: list[tuple[Column, Column]], crowd: int) -> D
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (`src`, `dst`, ...) that reach the threshold, with their `similarity`."""
-    both, contents = pairs, sets.select("set_id", "n_shingles", "shingles")
-    for side in ("src", "dst"):
-        both = both.join(contents.toDF(side, f"{side}_size", f"{side}_set"), side)
+    contents = sets.select("set_id", "n_shingles", "shingles")
+    src, dst = (contents.toDF(side, f"{side}_size", f"{side}_set") for side in ("src", "dst"))
+    both = join_wide(store(pairs), dst, ["dst"], deal_by="src").join(never_broadcast(src), "src")
     # The generator keeps Spark from computing the intersection anew for every use.
     common = F.explode(F.array(F.size(F.array_intersect("src_set", "dst_set")).cast("bigint"))).alias("common")
     union = F.col("src_size") + F.col("dst_size") - F.col("common")
@@ -289,7 +289,7 @@ def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
         for place, name in enumerate(_PARITY)
     )
     return (
-        join_lookup(held, shared, "shingle", "inner")
+        join_lookup(never_broadcast(held), shared, "shingle", "inner")
         .repartition("set_id")
         .groupBy("set_id", "component", "n_shingles")
         .agg(F.sort_array(F.collect_list(ranked)).alias("shingles"), F.count("*").alias("shared"), *parities)
@@ -342,10 +342,10 @@ def _meetings(signatures: DataFrame, percent: int) -> DataFrame:
     may_link = (F.col("scans") | F.col("dst_scans")) & _suffices(most_common, sizes, percent)
     is_larger = F.expr("n_shingles > dst_n_shingles OR n_shingles = dst_n_shingles AND component > dst_component")
     return (
-        join_lookup(signatures, as_partner(entries), "key", "inner")
+        join_lookup(never_broadcast(signatures), as_partner(entries), "key", "inner")
         .where((F.col("component") != F.col("dst_component")) & is_larger & may_link)
         .select(*signatures.columns, "dst_component", "dst_n_shingles")
-        .join(as_partner(indexed), ["key", "dst_component", "dst_n_shingles"])
+        .join(never_broadcast(as_partner(indexed)), ["key", "dst_component", "dst_n_shingles"])
         .where(may_link)
         .selectExpr("set_id AS src", "dst_set_id AS dst", "component AS src_component", "dst_component")
     )
