@@ -1,5 +1,7 @@
 """The corpus tables, and what all operators on documents share."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -105,11 +108,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder and read it back. The shuffles behind it are then released."""
+    with storing(rows.sparkSession):
+        return materialize(rows)
+
+
+def storing(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which steps are written."""
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": "zstd",
         # Tasks work on a few megabytes of text at a time; larger batches only hold memory outside the heap.
         "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     }
-    with session_settings(rows.sparkSession, settings):
-        return materialize(rows)
+    return session_settings(spark, settings)
