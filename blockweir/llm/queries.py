@@ -5,7 +5,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import read_corpus_table, whole_text
+from blockweir.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
+from blockweir.llm.conversations import repair_conversations
+from blockweir.llm.corpus import read_corpus_table, store, whole_text
 from blockweir.llm.exact_dedup import DigestIndex, deduplicate
 from blockweir.llm.jaccard import jaccard_components
 from blockweir.llm.length_buckets import pack_batches
@@ -17,6 +19,7 @@ from blockweir.llm.token_files import read_token_files, write_token_files
 from blockweir.llm.tokenizing import TextEncoder
 from blockweir.llm.toxicity import fit_toxicity, score_toxicity
 from blockweir.llm.vector_search import PivotIndex, quantized
+from blockweir.llm.whitening import fit_whitening, identity_error
 from blockweir.workspace import new_folder
 
 END_ID = 2
@@ -29,9 +32,14 @@ LICENSE_NAMES = [
 ]
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The file of the corpus's tokenizer, in `tokenizer_dir` or the folder in TOKENIZER_DIR."""
+    return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+
+
 def corpus_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> TextEncoder:
-    """The tokenizer that the corpus is encoded with, from `tokenizer_dir` or the folder in TOKENIZER_DIR."""
-    return TextEncoder(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", by_word=True)
+    """The tokenizer that the corpus is encoded with."""
+    return TextEncoder(spark, tokenizer_path(tokenizer_dir), by_word=True)
 
 
 def training_mix(docs: DataFrame) -> DataFrame:
@@ -121,5 +129,42 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults and the cheapest edits that give it the form of a chat."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations")).summary()
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    codec = BytePairCodec(spark, tokenizer_path())
+    decoded = decode_documents(encode_documents(_documents(spark, data_dir), codec), codec)
+    return store(
+        decoded.select(
+            "doc_id",
+            F.size("token_ids").cast("bigint").alias("n_tokens"),
+            F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+            F.sha2("text", 256).alias("decoded_sha256"),
+        )
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, which is first put on a grid of 1/64 far from zero."""
+    on_grid = F.transform(quantized("embedding", scale=64), lambda entry: entry + 1_000_000)
+    vectors = store(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", on_grid.alias("vector")))
+    model = fit_whitening(vectors, components=32)
+    deviation = model.centre.scaled_deviation("vector").alias("deviation")
+    whitened = store(model.apply(vectors).select("vec_id", deviation, "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
