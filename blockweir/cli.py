@@ -9,7 +9,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from blockweir.catalog import named_queries
-from blockweir.chain.canonical import FINALITY_DEPTH
 from blockweir.jobs.backfill import backfill
 from blockweir.jobs.download import download, working_endpoints
 from blockweir.jobs.exports import export_logs, export_transactions
@@ -17,6 +16,7 @@ from blockweir.jobs.node_ingest import NodeIngest
 from blockweir.jobs.refresh import import_blocks
 from blockweir.jobs.repair import repair_payloads
 from blockweir.jobs.reply_ingest import ingest_replies
+from blockweir.plans.downloads import JOB_DEFAULTS
 from blockweir.quality.known_counts import admit_endpoints, spot_check
 from blockweir.session import build_session
 from blockweir.sinks import maintenance
@@ -31,13 +31,12 @@ from blockweir.sources.replay import FILES_PER_BATCH, stream_table
 from blockweir.sources.replies import land_replies, read_landed_replies
 from blockweir.sources.tables import SCHEMAS, read_table, read_tables
 from blockweir.streaming import dry_run
+from blockweir.streaming.backlog import RELEASES_PER_BATCH
 from blockweir.streaming.complete_blocks import CompleteBlocks
 from blockweir.streaming.follower import BLOCK_TIME_S, NodeFollower
 from blockweir.streaming.formats import DevnetBlocks, EvmBlocks, indexed_logs
 from blockweir.streaming.ingest import LiveIngest
 
-_JOB_DEFAULTS = {"start_block": 0, "batch_size": 5, "task_limit": 30, "reorg_threshold": FINALITY_DEPTH}
-
 _OPTIONS = {
     "name": {"help": "a name that the command `list` prints"},
     "--data": {"required": True, "help": "folder of input tables, each as NAME.parquet"},
@@ -56,6 +55,7 @@ _OPTIONS = {
     "--sink": {"choices": ["table", *dry_run.SINKS], "default": "table", "help": "all but table are dry runs"},
     "--every": {"type": float, "help": "run without end, looking for new files every so many seconds"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "landed files to read at a time"},
+    "--releases-per-batch": {"type": int, "default": RELEASES_PER_BATCH, "help": "budgets of a job in one commit"},
     "--known": {"help": "Parquet table of known counts; endpoints that serve others are refused"},
     "--admitted": {"help": "use only the endpoints in this table, as the command `admit` wrote it"},
     "--give-up-after": {"type": float, "help": "seconds after which a request counts as failed (default: never)"},
@@ -77,7 +77,7 @@ def read_config(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
                 raise ValueError(f"{path}: missing or unknown keys {sorted(wrong)}")
         return frame
 
-    jobs = [_JOB_DEFAULTS | job for job in config["jobs"]]
+    jobs = [JOB_DEFAULTS | job for job in config["jobs"]]
     endpoints = [{"endpoint_id": place, "weight": 1} | entry for place, entry in enumerate(config["endpoints"], 1)]
     return table(jobs, "ingest_jobs"), table(endpoints, "rpc_endpoints")
 
@@ -137,8 +137,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     block_format = DevnetBlocks()
     if args.schema == "evm":
         logs = indexed_logs(_landed(spark, args, "raw_logs"), f"{args.folder}/logs")
-        block_format = EvmBlocks(read_table(spark, args.data, "ingest_jobs"), logs)
-    ingest = LiveIngest(spark, args.folder, block_format, args.partition_size)
+        block_format = EvmBlocks(lambda: read_table(spark, args.data, "ingest_jobs"), logs)
+    ingest = LiveIngest(spark, args.folder, block_format, args.partition_size, args.releases_per_batch)
     if args.adopt:
         ingest.adopt(*read_tables(spark, args.data, "resume_points", "ingest_jobs"))
     ingest.run(landed, args.every)
@@ -253,7 +253,7 @@ _LANDED_OPTIONS = ["--data", "--folder", "--files-per-batch", "--partition-size"
 _COMMANDS = {
     "query": (_query, ["name", "--data", "--out"]),
     "backfill": (_backfill, [*_LANDED_OPTIONS, "--table", "--start", "--stop"]),
-    "ingest": (_ingest, [*_LANDED_OPTIONS, "--schema", "--sink", "--every", "--adopt"]),
+    "ingest": (_ingest, [*_LANDED_OPTIONS, "--schema", "--sink", "--every", "--adopt", "--releases-per-batch"]),
     "publish-with-logs": (_publish_with_logs, [*_LANDED_OPTIONS, "--every"]),
     "download": (_download, [*_NODE_OPTIONS, "--replies"]),
     "ingest-replies": (_ingest_replies, ["--replies", "--table", "--folder", "--partition-size"]),

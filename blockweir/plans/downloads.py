@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.blocks.selection import BY_NUMBER, full_rows
+from blockweir.chain.canonical import FINALITY_DEPTH
 from blockweir.functions.common import or_zero, setting
 from blockweir.functions.quantities import div
 from blockweir.operators.keyed import join_lookup
@@ -11,9 +12,18 @@ from blockweir.operators.ranges import NO_UPPER_BOUND, aggregate_points, join_po
 from blockweir.operators.running import lowest, over_later
 from blockweir.workspace import materialize, task_count
 
+JOB_DEFAULTS = {"start_block": 0, "batch_size": 5, "task_limit": 30, "reorg_threshold": FINALITY_DEPTH}
+
 _RANGES_PER_ROW = 4096
 
 
+def with_default_settings(jobs: DataFrame, **settings: int) -> DataFrame:
+    """Give jobs the settings that they lack: these, or else the defaults, and no end."""
+    values = {"stop_block": None} | JOB_DEFAULTS | settings
+    lacking = values.keys() - set(jobs.columns)
+    return jobs.withColumns({name: F.lit(values[name]).cast("bigint") for name in sorted(lacking)})
+
+
 def launch_plan(jobs: DataFrame, saved: DataFrame, chains: DataFrame) -> DataFrame:
     """Where each job resumes and ends, and its `action`, given jobs' `saved_head` and chains' `latest_block`.
 

@@ -2,15 +2,21 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blockweir.files import literal_path
-from blockweir.sinks.table import Batch, Table
+from blockweir.functions.quantities import div
+from blockweir.sinks.table import Batch, Staged, Table
 from blockweir.sources.tables import SCHEMAS
 from blockweir.workspace import no_rows
 
 # Up to this many keys are pushed into the scan of an index, whose sorted files then skip all other pages.
 PUSHED_KEYS_LIMIT = 256
 
+BLOCKS_PER_SHELF = 8192
+
+_OPEN = -1
+
 
 def block_key() -> Column:
     """A fingerprint of a row's chain and block hash. Rows that share one by chance only cost a wasted read."""
@@ -22,46 +28,72 @@ def with_file(landed: DataFrame) -> DataFrame:
     return landed.withColumn("file", F.col("_metadata.file_path"))
 
 
-def look_up(index: Table, blocks: DataFrame) -> DataFrame:
-    """The rows of a table sorted by `block_key` that belong to `blocks`."""
+def look_up(index: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The rows, from files sorted by `block_key`, that belong to `blocks`."""
     keys = blocks.select(block_key()).distinct()
     few = [key for (key,) in keys.limit(PUSHED_KEYS_LIMIT + 1).collect()]
     if len(few) <= PUSHED_KEYS_LIMIT:
-        return index.read().where(F.col("block_key").isin(few))
-    return index.read().join(keys, "block_key", "left_semi")
+        return index.where(F.col("block_key").isin(few))
+    return index.join(keys, "block_key", "left_semi")
 
 
-def read_places(places: DataFrame, name: str, id_column: str) -> DataFrame:
-    """Rows of the named input table from the given places: a `file`, and a `first_id` and `last_id` in it.
+def read_places(places: DataFrame, schema: StructType | str, id_column: str) -> DataFrame:
+    """Landed rows from the given places: a `file`, and a `first_id` and `last_id` in it.
 
     May return more rows than those. One row per file is collected, which is what any scan has to list.
     """
     spark = places.sparkSession
     files = places.groupBy("file").agg(F.min("first_id"), F.max("last_id")).collect()
     if not files:
-        return no_rows(spark, SCHEMAS[name])
+        return no_rows(spark, schema)
     paths, first_ids, last_ids = zip(*files)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(*map(literal_path, paths))
+    rows = spark.read.schema(schema).parquet(*map(literal_path, paths))
     return rows.where(F.col(id_column).between(min(first_ids), max(last_ids)))
 
 
 class LogIndex(Table):
     """For each chain and block hash, the landed files that hold logs of it. Logs stay where they landed.
 
-    A log's own block number may be wrong and it may come hours late, so neither numbers nor times can narrow a search.
+    A log's own block number may be wrong and it may come hours late, so neither numbers nor times say where its entry
+    belongs. It lies on the open shelf until its block was seen, and then moves to the shelf of that block's number.
+    A search reads the open shelf and those of its own blocks, and so does not grow with the chain's history. This rests
+    on a hash naming one number: a corrupt block that shows an old hash under a distant number finds no shelved logs.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = "block_key bigint, file string, first_id bigint, last_id bigint"
-        super().__init__(spark, path, sort_by=["block_key"], schema=schema)
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "block_key bigint, file string, first_id bigint, last_id bigint, shelf bigint"
+        super().__init__(spark, f"{folder}/places", "shelf", ["block_key"], schema)
+        self.numbers = Table(spark, f"{folder}/numbers", schema="block_key bigint, shelf bigint")
 
     def add(self, logs: DataFrame, batch: Batch | None = None) -> None:
-        """Index newly landed logs, which come `with_file`."""
+        """Index newly landed logs, which come `with_file`, and shelve the entries of the blocks that were noted."""
+        base, noted = self.head(), self.numbers.head()
+        if base.includes(batch):
+            return
         places = logs.where("block_hash IS NOT NULL").groupBy(block_key(), "file")
-        self.append(places.agg(F.min("log_id").alias("first_id"), F.max("log_id").alias("last_id")), batch)
+        entries = places.agg(F.min("log_id").alias("first_id"), F.max("log_id").alias("last_id"))
+        if not noted.folders:
+            self.append(entries.withColumn("shelf", F.lit(_OPEN).cast("bigint")), batch)
+            return
+        entries = self.read([_OPEN]).drop("shelf").unionByName(entries)
+        shelved = entries.join(self.numbers.read().distinct(), "block_key", "left").fillna(_OPEN, "shelf")
+        self.commit(base, "merge", self.stage(shelved), self.folders([_OPEN]), batch)
+        self.numbers.commit(noted, "replace", Staged(noted.schema, []), noted.folders)
+
+    def note_numbers(self, blocks: DataFrame) -> None:
+        """Learn the numbers of some blocks. Their entries are shelved when logs are added next."""
+        self.numbers.append(blocks.select(block_key(), _shelf()))
 
     def logs_of(self, blocks: DataFrame) -> DataFrame:
         """Rows of `raw_logs` among which are all indexed ones with the chain and hash of any of `blocks`."""
-        if not self.folders():
-            return no_rows(self.spark, SCHEMAS["raw_logs"])
-        return read_places(look_up(self, blocks), "raw_logs", "log_id")
+        return read_places(look_up(self.shelves_of(blocks), blocks), SCHEMAS["raw_logs"], "log_id")
+
+    def shelves_of(self, blocks: DataFrame) -> DataFrame:
+        """The part of the index that a search for `blocks` reads."""
+        if self.folders([_OPEN]) == self.folders():
+            return self.read()
+        return self.read([_OPEN, *self.partitions_of(blocks.select(_shelf()))])
+
+
+def _shelf() -> Column:
+    return div("block_number", BLOCKS_PER_SHELF).alias("shelf")

@@ -19,6 +19,7 @@ from blockweir.operators.running import highest, numbered, over_earlier
 from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.table import Batch, Table
 from blockweir.sources.log_index import LogIndex, block_key, look_up, read_places, with_file
+from blockweir.sources.tables import SCHEMAS
 from blockweir.streaming.runner import run_batches
 from blockweir.workspace import materialize
 
@@ -82,7 +83,7 @@ class CompleteBlocks:
         ready = blocks.where("is_ready").select(landed.columns)
         if not self.current.head().includes(batch):
             began = time.monotonic()
-            chosen = self._counting(ready, look_up(self._numbers, logs))
+            chosen = self._counting(ready, look_up(self._numbers.read(), logs))
             encoded = self._encoded(chosen)
             digests = encoded.selectExpr("source_id AS fetch_id", "digest AS new_digest")
             compared = materialize(chosen.join(digests, "fetch_id"))
@@ -116,7 +117,8 @@ class CompleteBlocks:
 
     def _encoded(self, chosen: DataFrame) -> DataFrame:
         places = chosen.selectExpr("file", "fetch_id AS first_id", "fetch_id AS last_id")
-        wanted = read_places(places, "raw_blocks", "fetch_id").join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+        landed = read_places(places, SCHEMAS["raw_blocks"], "fetch_id")
+        wanted = landed.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
         encoded = encode_chosen(chosen, latest(wanted, ["fetch_id"], "fetched_at"), self._logs.logs_of(chosen))
         return materialize(encoded.withColumn("digest", F.sha2("block_data", 256)))
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blockweir.chain.rounds import round_keys, summarize_rounds
 from blockweir.sinks.table import Batch, Table
 from blockweir.sources.tables import SCHEMAS
-from blockweir.streaming.whole_rounds import WholeRounds
+from blockweir.streaming.backlog import Backlog
+from blockweir.streaming.formats import AnyRounds
 from blockweir.workspace import new_folder, no_rows
 
 SINKS = ("console", "memory")
@@ -25,25 +26,26 @@ class DryRun:
         if sink not in SINKS:
             raise ValueError(f"unknown sink {sink!r}; choose one of {', '.join(SINKS)}")
         self.sink = sink
-        schema = _summaries(round_keys(no_rows(spark, SCHEMAS["raw_blocks"]))).schema.toDDL()
+        schema = _summaries(no_rows(spark, SCHEMAS["raw_blocks"])).schema.toDDL()
         self._kept = Table(spark, new_folder(spark, "dry-run-memory"), schema=schema)
-        self._rounds = WholeRounds(spark, checkpoint_folder or new_folder(spark, "dry-run"), self._check, [self._kept])
+        folder = checkpoint_folder or new_folder(spark, "dry-run")
+        self.backlog = Backlog(spark, folder, AnyRounds(), self._check, [self._kept])
 
     def run(self, landed: DataFrame, every_s: float | None = None, stop: Event | None = None) -> None:
         """Check a stream of landed blocks: up to what has landed, or every `every_s` seconds until `stop` is set."""
-        self._rounds.run(round_keys(landed), every_s, stop)
+        self.backlog.run(landed, every_s, stop)
 
     def summaries(self) -> DataFrame:
         """What the memory sink has received."""
         return self._kept.read()
 
-    def _check(self, keys: DataFrame, batch: Batch) -> None:
+    def _check(self, rows: DataFrame, batch: Batch) -> None:
         if self.sink == "memory":
-            self._kept.append(_summaries(keys), batch)
+            self._kept.append(_summaries(rows), batch)
         else:
-            for line in _summaries(keys).toJSON().toLocalIterator():
+            for line in _summaries(rows).toJSON().toLocalIterator():
                 print(line)
 
 
-def _summaries(keys: DataFrame) -> DataFrame:
-    return summarize_rounds(keys).drop("first_id")
+def _summaries(rows: DataFrame) -> DataFrame:
+    return summarize_rounds(round_keys(rows)).drop("first_id")

@@ -49,7 +49,7 @@ class NodeFollower:
         self._nodes = LiveNodes(endpoints, settings)
         self._blocks = Table(spark, f"{folder}/downloaded_blocks")
         self._logs = Table(spark, f"{folder}/downloaded_logs")
-        self._format = EvmBlocks(read_jobs(), lambda _: self._logs.read())
+        self._format = EvmBlocks(read_jobs, lambda _: self._logs.read())
         self.ingest = LiveIngest(spark, folder, self._format, partition_size)
         self.calls = Table(spark, f"{folder}/calls", schema=SCHEMAS["rpc_calls"])
         self._heads = Table(spark, f"{folder}/heads", schema="job_id bigint, round_no bigint, chain_latest bigint")
@@ -71,7 +71,7 @@ class NodeFollower:
 
     def plan(self) -> DataFrame:
         """Each job's launch plan against the nodes' heads, with two more actions: TRACE a fork, and ENDED."""
-        jobs = self._format.jobs = self._read_jobs()
+        jobs = self._read_jobs()
         saved = self.ingest.checkpoints.read().selectExpr("*", "try_element_at(blocks, -1).block_number AS saved_head")
         status = F.col("last_status")
         action = F.when(status == window.TOO_DEEP, "ENDED").when(status == window.STEP_BACK, "TRACE")

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blockweir.blocks.assemble import encode_chosen
 from blockweir.chain import window
@@ -12,46 +11,59 @@ from blockweir.chain.canonical import FINALITY_DEPTH
 from blockweir.chain.rounds import ROUND, round_keys
 from blockweir.functions.encoding import with_message
 from blockweir.functions.messages import DEVNET_BLOCK
+from blockweir.plans.downloads import with_default_settings
 from blockweir.sources.log_index import LogIndex, with_file
 from blockweir.streaming.runner import run_batches
 
 
-class BlockFormat(Protocol):
-    """What the ingest needs to know about a block schema."""
-
-    rule: window.Rule
+class RoundFormat(Protocol):
+    """What admitting rounds needs to know about a block schema."""
 
     round_columns: Sequence[str]
     """The landed columns that name a row's job and its round."""
 
     def keys(self, rows: DataFrame) -> DataFrame:
-        """A micro-batch's rows with the columns of `round_keys`."""
+        """Landed rows with the columns of `round_keys`."""
+
+    def jobs(self, seen: DataFrame) -> DataFrame:
+        """The jobs to ingest, with their settings as of now. Only those whose `job_id` was `seen` are needed."""
 
-    def jobs_of(self, rows: DataFrame) -> DataFrame:
-        """The jobs whose rows are to be ingested, each with its `reorg_threshold`."""
+
+class BlockFormat(RoundFormat, Protocol):
+    """What the ingest needs to know besides."""
+
+    rule: window.Rule
 
     def encode(self, chosen: DataFrame, rows: DataFrame) -> DataFrame:
         """The rows that `chosen` names by `fetch_id` and gives a `position`, as `BlockTable.publish` takes them."""
 
 
-class EvmBlocks:
-    """Rows shaped like `raw_blocks`, fetched by the given jobs.
+class AnyRounds:
+    """Rows shaped like `raw_blocks`, of whatever jobs there are, under the default settings."""
+
+    round_columns = ROUND
+
+    def keys(self, rows: DataFrame) -> DataFrame:
+        return round_keys(rows)
+
+    def jobs(self, seen: DataFrame) -> DataFrame:
+        return with_default_settings(seen.select("job_id").distinct())
+
+
+class EvmBlocks(AnyRounds):
+    """Rows shaped like `raw_blocks`, fetched by the jobs that `read_jobs` returns. It is called for every batch.
 
-    `read_logs` is given the chain and hash of a batch's blocks, and returns landed logs that include theirs.
+    `read_logs` is given the chain, number and hash of a batch's blocks, and returns landed logs that include theirs.
     """
 
     rule = staticmethod(window.verify_first)
-    round_columns = ROUND
 
-    def __init__(self, jobs: DataFrame, read_logs: Callable[[DataFrame], DataFrame]):
-        self.jobs = jobs
+    def __init__(self, read_jobs: Callable[[], DataFrame], read_logs: Callable[[DataFrame], DataFrame]):
+        self.read_jobs = read_jobs
         self.read_logs = read_logs
 
-    def keys(self, rows: DataFrame) -> DataFrame:
-        return round_keys(rows)
-
-    def jobs_of(self, rows: DataFrame) -> DataFrame:
-        return self.jobs
+    def jobs(self, seen: DataFrame) -> DataFrame:
+        return self.read_jobs()
 
     def encode(self, chosen: DataFrame, rows: DataFrame) -> DataFrame:
         return encode_chosen(chosen, rows, self.read_logs(chosen))
@@ -63,7 +75,8 @@ def indexed_logs(landed_logs: DataFrame, folder: str) -> Callable[[DataFrame], D
     places = with_file(landed_logs).select("log_id", "chain_id", "block_hash", "file")
 
     def read_logs(blocks: DataFrame) -> DataFrame:
-        run_batches(places, index.add, f"{folder}/progress", tables=[index]).awaitTermination()
+        run_batches(places, index.add, f"{folder}/progress", tables=[index, index.numbers]).awaitTermination()
+        index.note_numbers(blocks)
         return index.logs_of(blocks)
 
     return read_logs
@@ -81,8 +94,8 @@ class DevnetBlocks:
     def keys(self, rows: DataFrame) -> DataFrame:
         return _as_rounds(rows).selectExpr("*", "false AS is_light", "size(transactions) AS tx_count")
 
-    def jobs_of(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("net_id AS job_id").distinct().withColumn("reorg_threshold", F.lit(self.window_size))
+    def jobs(self, seen: DataFrame) -> DataFrame:
+        return with_default_settings(seen.select("job_id").distinct(), reorg_threshold=self.window_size)
 
     def encode(self, chosen: DataFrame, rows: DataFrame) -> DataFrame:
         blocks = _as_rounds(rows).join(chosen.select("fetch_id", "position"), "fetch_id")

@@ -14,8 +14,9 @@ from blockweir.operators.running import numbered
 from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.checkpoints import Checkpoints, checkpoints_of, parse_resume_points
 from blockweir.sinks.table import Batch, Table
+from blockweir.streaming.backlog import RELEASES_PER_BATCH, Backlog
 from blockweir.streaming.formats import BlockFormat
-from blockweir.streaming.whole_rounds import WholeRounds
+from blockweir.workspace import materialize
 
 _LOG = logging.getLogger(__name__)
 
@@ -26,20 +27,27 @@ _VERDICTS = f"job_id bigint, {window.VERDICT_FIELDS}, batch_no bigint, finished_
 class LiveIngest:
     """An ingest whose tables `blocks`, `checkpoints`, `verdicts` and `late` lie under `folder`.
 
-    Rounds are gathered until they are whole. Rows that still come after their round, or a later one of their job, was
-    judged get the verdict LATE and are kept in `late`. Each table remembers the last batch it took, and the checkpoints
-    are saved last. So wherever a run stops, the restart judges the same batch from the same windows and completes just
-    the writes that are missing.
+    Rounds wait in the `backlog` until they are whole, and leave it in batches of at most `releases_per_batch` budgets
+    per job. Rows that still come after their round, or a later one of their job, was judged get the verdict LATE and
+    are kept in `late`. Each table remembers the last batch it took, and the checkpoints are saved last. So wherever a
+    run stops, the restart judges the same batch from the same windows and completes just the writes that are missing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, block_format: BlockFormat, partition_size: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        block_format: BlockFormat,
+        partition_size: int | None = None,
+        releases_per_batch: int = RELEASES_PER_BATCH,
+    ):
         self.format = block_format
         self.table = BlockTable(spark, f"{folder}/blocks", partition_size)
         self.checkpoints = Checkpoints(spark, f"{folder}/checkpoints")
         self.verdicts = Table(spark, f"{folder}/verdicts", schema=_VERDICTS)
         self.late = Table(spark, f"{folder}/late")
         self.tables = [self.table, self.verdicts, self.checkpoints]
-        self.rounds = WholeRounds(spark, folder, self.ingest, self.tables, block_format.round_columns)
+        self.backlog = Backlog(spark, folder, block_format, self.ingest, self.tables, releases_per_batch)
 
     def adopt(self, resume_points: DataFrame, jobs: DataFrame) -> None:
         """Let the jobs that have no checkpoint here yet start from resume points saved elsewhere."""
@@ -48,7 +56,7 @@ class LiveIngest:
 
     def run(self, landed: DataFrame, every_s: float | None = None, stop: Event | None = None) -> None:
         """Ingest a stream of landed blocks: up to what has landed, or every `every_s` seconds until `stop` is set."""
-        self.rounds.run(landed, every_s, stop)
+        self.backlog.run(landed, every_s, stop)
 
     def ingest(self, rows: DataFrame, batch: Batch) -> None:
         """Publish one batch of whole rounds and then save the windows that it leads to."""
@@ -57,8 +65,8 @@ class LiveIngest:
 
     def publish(self, rows: DataFrame, batch: Batch) -> Judgement:
         """Judge a batch against the saved windows, and write its accepted blocks and its verdicts."""
-        keys = self.format.keys(rows)
-        judgement = judge_rounds(keys, self.format.jobs_of(rows), self.checkpoints.read(), self.format.rule)
+        keys = materialize(self.format.keys(rows))
+        judgement = judge_rounds(keys, self.format.jobs(keys), self.checkpoints.read(), self.format.rule)
         publish_ms = None
         if not self.table.head().includes(batch):
             began = time.monotonic()

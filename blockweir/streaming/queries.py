@@ -4,6 +4,8 @@ Unless a job streams the landed files themselves, each table is replayed as a st
 with a restart from saved state between any two.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from blockweir.sinks.checkpoints import as_resume_points
 from blockweir.sinks.table import Batch
 from blockweir.sources.replay import Replay, play, stream_table
 from blockweir.sources.tables import SCHEMAS, read_table, read_tables
+from blockweir.streaming.backlog import RELEASES_PER_BATCH
 from blockweir.streaming.changefeed import ReorgFeed
 from blockweir.streaming.complete_blocks import CompleteBlocks
 from blockweir.streaming.dry_run import DryRun
@@ -37,19 +40,29 @@ def replay_rounds(raw_blocks: DataFrame) -> Replay:
     return Replay(join_lookup(raw_blocks, arrivals, ROUND), "arrival", raw_blocks.columns)
 
 
-def live_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live ingest from the saved checkpoints on the files as they landed; return every published version."""
-    jobs, points = read_tables(spark, data_dir, "ingest_jobs", "resume_points")
+def _ingest_landed_files(spark: SparkSession, data_dir: str, releases_per_batch: int) -> LiveIngest:
     blocks, logs = (stream_table(spark, data_dir, name) for name in ("raw_blocks", "raw_logs"))
-    folder = new_folder(spark, "live-ingest")
-    ingest = LiveIngest(spark, folder, EvmBlocks(jobs, indexed_logs(logs, f"{folder}/logs")))
-    ingest.adopt(points, jobs)
+    folder, read_jobs = new_folder(spark, "live-ingest"), partial(read_table, spark, data_dir, "ingest_jobs")
+    block_format = EvmBlocks(read_jobs, indexed_logs(logs, f"{folder}/logs"))
+    ingest = LiveIngest(spark, folder, block_format, releases_per_batch=releases_per_batch)
+    ingest.adopt(read_table(spark, data_dir, "resume_points"), read_jobs())
     ingest.run(blocks)
+    return ingest
+
+
+def live_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live ingest from the saved checkpoints on the files as they landed; return every published version."""
+    ingest = _ingest_landed_files(spark, data_dir, RELEASES_PER_BATCH)
     return with_list_lengths(ingest.table.read()).selectExpr(
         "source_id AS fetch_id", *ROUND, "block_number", "hash", "tx_count", "log_count"
     )
 
 
+def ingest_backlog_by_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off all landed rounds in small commits, and return the record of each job's releases."""
+    return _ingest_landed_files(spark, data_dir, releases_per_batch=48).backlog.releases().drop("batch_no")
+
+
 class _StoppingIngest(LiveIngest):
     """Stops for good right after it has published a batch."""
 
@@ -65,7 +78,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     jobs, points, raw_blocks = read_tables(spark, data_dir, "ingest_jobs", "resume_points", "raw_blocks")
     folder = new_folder(spark, "restart-drill")
-    without_logs = EvmBlocks(jobs, lambda _: no_rows(spark, SCHEMAS["raw_logs"]))
+    without_logs = EvmBlocks(lambda: jobs, lambda _: no_rows(spark, SCHEMAS["raw_logs"]))
     replay = replay_rounds(raw_blocks)
     first = LiveIngest(spark, folder, without_logs)
     first.adopt(points, jobs)
@@ -109,6 +122,13 @@ def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return dry_run.summaries()
 
 
+def ingest_arrival_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each micro-batch of landed blocks brought, as the ingest's stream measured it in passing."""
+    dry_run = DryRun(spark, "memory")
+    play(dry_run.run, Replay(read_table(spark, data_dir, "raw_blocks"), "fetch_id"))
+    return dry_run.backlog.arrivals.table.read()
+
+
 def stream_canonical_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the canonical chain per partition, after all published rows have streamed in."""
     job = CanonicalTotals(spark, new_folder(spark, "totals"))

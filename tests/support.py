@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blockweir.sources.replay import landing_stream
 from blockweir.sources.tables import SCHEMAS
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
@@ -160,6 +161,19 @@ def published(first_seq: int, numbers, forks: tuple[int, ...] = (), **fields) ->
     ]
 
 
+class Landing:
+    """A folder that rows of one input table arrive in."""
+
+    def __init__(self, spark, folder, name, files_per_batch=None):
+        self.spark, self.name, self.path = spark, name, folder / name
+        self.path.mkdir()
+        self.stream = landing_stream(spark, str(self.path), SCHEMAS[name], files_per_batch)
+
+    def add(self, rows):
+        frame(self.spark, self.name, rows).coalesce(1).write.parquet(str(self.path), mode="append")
+        return self.stream
+
+
 class Stop(Exception):
     """Stands for the loss of the process."""
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from blockweir.blocks.payloads import with_list_lengths
 from blockweir.sinks.checkpoints import as_resume_points
-from blockweir.sources.replay import Replay, landing_stream, play
-from blockweir.sources.tables import SCHEMAS, read_tables
+from blockweir.sources.replay import Replay, play
+from blockweir.sources.tables import read_tables
 from blockweir.statements import statements
 from blockweir.streaming import changefeed
 from blockweir.streaming.changefeed import ReorgFeed
@@ -27,6 +27,7 @@ from blockweir.streaming.totals import CanonicalTotals
 from tests import brute_force
 from tests.support import (
     NOON,
+    Landing,
     Stop,
     assert_same_rows,
     block_hash,
@@ -41,19 +42,6 @@ from tests.support import (
 )
 
 
-class Landing:
-    """A folder that rows of one input table arrive in."""
-
-    def __init__(self, spark, folder, name, files_per_batch=None):
-        self.spark, self.name, self.path = spark, name, folder / name
-        self.path.mkdir()
-        self.stream = landing_stream(spark, str(self.path), SCHEMAS[name], files_per_batch)
-
-    def add(self, rows):
-        frame(self.spark, self.name, rows).coalesce(1).write.parquet(str(self.path), mode="append")
-        return self.stream
-
-
 def run_with_a_stop(job, table, monkeypatch, *streams):
     """Stop the job just before it commits to `table`, then just after, and then let it catch up."""
     for committed in (False, True):
@@ -66,7 +54,7 @@ def run_with_a_stop(job, table, monkeypatch, *streams):
 @pytest.fixture
 def ingest(spark, tmp_path):
     jobs = frame(spark, "ingest_jobs", [job(1), job(2, reorg_threshold=1)])
-    return LiveIngest(spark, str(tmp_path), EvmBlocks(jobs, lambda _: frame(spark, "raw_logs", [])))
+    return LiveIngest(spark, str(tmp_path), EvmBlocks(lambda: jobs, lambda _: frame(spark, "raw_logs", [])))
 
 
 def test_no_round_is_lost_or_doubled_wherever_the_ingest_stops(spark, tmp_path, ingest, monkeypatch):
