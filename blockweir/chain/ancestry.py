@@ -1,16 +1,16 @@
 """Branches found from parent links, to any depth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.blocks.selection import BY_NUMBER, current_blocks
 from blockweir.functions.common import is_true, lowered
 from blockweir.operators.forests import Forest
 from blockweir.operators.keyed import join_lookup, latest
-from blockweir.operators.running import highest, over_earlier
+from blockweir.operators.running import highest, over_earlier, with_run
 from blockweir.workspace import materialize
 
-_VERSION = [*BY_NUMBER, "block_hash"]
+VERSION = [*BY_NUMBER, "block_hash"]
 
 
 def _with_parent(versions: DataFrame, candidates: DataFrame, *parent_columns: str) -> DataFrame:
@@ -25,7 +25,7 @@ def fork_points(raw_blocks: DataFrame) -> DataFrame:
     fetched = raw_blocks.select(F.col("fetch_id").alias("node"), *BY_NUMBER, *lowered("block_hash", "parent_hash"))
     current = current_blocks(raw_blocks, *lowered("block_hash")).drop("fetch_id")
     stale = (
-        join_lookup(latest(fetched, _VERSION, "node"), current.withColumnRenamed("block_hash", "winner"), BY_NUMBER)
+        join_lookup(latest(fetched, VERSION, "node"), current.withColumnRenamed("block_hash", "winner"), BY_NUMBER)
         .where("block_hash <> winner")
         .transform(_with_parent, current, "true AS rejoins")
         .transform(materialize)
@@ -33,7 +33,7 @@ def fork_points(raw_blocks: DataFrame) -> DataFrame:
     roots = Forest(_with_parent(stale, stale, "node AS parent")).roots()
     forks = stale.selectExpr("node AS root", "block_number AS fork_number", "parent_hash AS ancestor_hash", "rejoins")
     return join_lookup(stale.drop("rejoins").join(roots, "node"), forks, "root").selectExpr(
-        *_VERSION,
+        *VERSION,
         "fork_number",
         "ancestor_hash",
         "block_number - fork_number + 1 AS depth",
@@ -79,6 +79,36 @@ def main_branches(published: DataFrame) -> DataFrame:
     )
 
 
+def contested_reaches(blocks: DataFrame) -> DataFrame:
+    """For each version of a number that has several, its `reach`: the highest number among it and its descendants.
+
+    Copies of a version may name different parents, and all of them count. A stretch with one version per number, each
+    the child of the one before, is first cut down to a single link. The reaches are then handed down links that double
+    in length, so the passes grow with the logarithm of the number of forks, not with the length of the chain.
+    """
+    links = materialize(blocks.select(*VERSION, "parent_hash").distinct())
+    rivals = links.groupBy(BY_NUMBER).agg((F.count("*") > 1).alias("is_contested"))
+    links = materialize(join_lookup(links, rivals, BY_NUMBER))
+    lone = links.where("NOT is_contested")
+    straight = materialize(_with_parent(lone, lone, "true AS linked").where("linked"))
+
+    def node(number: str, block_hash: str) -> Column:
+        return F.expr(f"struct(chain_id, {number} AS block_number, {block_hash} AS block_hash)")
+
+    child, parent = node("block_number", "block_hash"), node("block_number - 1", "parent_hash")
+    stretches = with_run(straight, ["chain_id"], "block_number").groupBy("chain_id", "run")
+    shortcuts = stretches.agg(F.max(child).alias("node"), F.min(parent).alias("ancestor")).select("node", "ancestor")
+    others = links.join(straight, BY_NUMBER, "left_anti").select(child.alias("node"), parent.alias("ancestor"))
+    jumps = materialize(shortcuts.union(others))
+    reaches = jumps.select("node", F.col("node.block_number").alias("reach")).distinct()
+    while not jumps.isEmpty():
+        handed_down = jumps.join(reaches, "node").select(F.col("ancestor").alias("node"), "reach")
+        reaches = materialize(reaches.union(handed_down).groupBy("node").agg(F.max("reach").alias("reach")))
+        onward = jumps.toDF("node", "via").join(jumps.toDF("via", "ancestor"), "via")
+        jumps = materialize(onward.select("node", "ancestor").distinct())
+    return reaches.select("node.*", "reach").join(links.where("is_contested"), VERSION, "left_semi")
+
+
 def _with_pieces(published: DataFrame) -> DataFrame:
     """The block versions, each with the piece it belongs to as `node`: the `publish_seq` of its lowest version.
 
@@ -88,7 +118,7 @@ def _with_pieces(published: DataFrame) -> DataFrame:
     rows = published.selectExpr("publish_seq", *BY_NUMBER, "hash AS block_hash", "parent_hash")
     winners = rows.groupBy(*BY_NUMBER).agg(F.max("publish_seq").alias("publish_seq"))
     versions = materialize(
-        latest(rows, _VERSION, "publish_seq").join(
+        latest(rows, VERSION, "publish_seq").join(
             winners.selectExpr("publish_seq", "true AS canonical"), "publish_seq", "left"
         )
     )
@@ -97,7 +127,7 @@ def _with_pieces(published: DataFrame) -> DataFrame:
     runs = over_earlier(
         _with_parent(canonical, canonical, "true AS linked"), ["chain_id"], ["block_number"], start=highest(start)
     )
-    kept = ["publish_seq", *_VERSION, "parent_hash"]
+    kept = ["publish_seq", *VERSION, "parent_hash"]
     return materialize(
         runs.select(*kept, F.coalesce(start, "start")["publish_seq"].alias("node")).unionByName(
             versions.where("canonical IS NULL").selectExpr(*kept, "publish_seq AS node")

@@ -7,7 +7,7 @@ from blockweir.blocks.selection import BY_NUMBER
 from blockweir.functions.common import or_zero
 from blockweir.functions.labels import chain_name
 from blockweir.operators.keyed import join_lookup
-from blockweir.operators.running import highest, lowest, over_earlier, over_later
+from blockweir.operators.running import highest, lowest, over_earlier, over_later, row_count
 from blockweir.workspace import materialize
 
 FINALITY_DEPTH = 200
@@ -36,6 +36,22 @@ def canonical_chain(published: DataFrame, finality_depth: int = FINALITY_DEPTH)
     )
 
 
+def version_history(published: DataFrame) -> DataFrame:
+    """One row per chain, number and lower-cased hash, numbered from 1 in the order of their last publishes."""
+    versions = materialize(
+        published.groupBy(*BY_NUMBER, F.lower("hash").alias("hash")).agg(
+            F.count("*").alias("copies"),
+            F.sum(F.octet_length("block_data")).alias("payload_bytes"),
+            F.max("created_at").alias("last_created_at"),
+            F.max("publish_seq").alias("last_seq"),
+        )
+    )
+    placed = over_earlier(versions, BY_NUMBER, ["last_seq"], older=row_count())
+    return join_lookup(placed, versions.groupBy(BY_NUMBER).count(), BY_NUMBER).selectExpr(
+        *versions.drop("last_seq").columns, "older + 1 AS version_no", "older + 1 = count AS canonical"
+    )
+
+
 def version_flags(published: DataFrame) -> DataFrame:
     """Per published row: is its block on the chain, was it published before, and which row replaced it.
 

@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blockweir.blocks.selection import BY_NUMBER
 from blockweir.chain import ancestry, canonical, devnets, reads, reorgs
 from blockweir.chain.hash_index import HashIndex
+from blockweir.chain.hash_lookup import look_up_hashes, skipping_report
+from blockweir.chain.probing import locate_forks
 from blockweir.chain.rounds import judge_rounds, next_steps, round_keys
+from blockweir.operators.as_of import join_as_of
+from blockweir.operators.keyed import latest
+from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.checkpoints import checkpoints_of, parse_resume_points
+from blockweir.sinks.table import Table
+from blockweir.sources.devnet_chain import LastMined, mined_keys
 from blockweir.sources.tables import read_table, read_tables
-from blockweir.workspace import new_folder
+from blockweir.workspace import materialize, new_folder
 
 
 def classify_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +73,18 @@ def serve_block_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.serve(requests)
 
 
+def lookup_blocks_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look every block with a known count up by its hash, and tell whether it is still on the chain."""
+    published, known = read_tables(spark, data_dir, "published_blocks", "known_counts")
+    folder = new_folder(spark, "hash-lookup")
+    table = BlockTable(spark, f"{folder}/blocks")
+    table.append(published)
+    present = [tuple(row) for row in published.select("chain_id", "hash").head(1)]
+    absent = [(chain_id, f"{block_hash}-absent") for chain_id, block_hash in present]
+    Table(spark, f"{folder}/report").replace(skipping_report(table, present + absent))
+    return look_up_hashes(table, known)
+
+
 def serve_log_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs of the requested block numbers, grouped by block hash."""
     return reads.read_logs(*read_tables(spark, data_dir, "read_requests", "raw_logs"))
@@ -86,3 +106,19 @@ def devnet_fork_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def devnet_verify_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test network blocks with their content hashes recomputed, to find altered ones."""
     return devnets.verify_digests(read_table(spark, data_dir, "devnet_blocks"))
+
+
+def locate_forks_by_probing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For a follower that stopped at the end of each fork of a test network, probe for where it left the chain."""
+    mined = read_table(spark, data_dir, "devnet_blocks")
+    stops = latest(mined.select("net_id", "fork_no", "mined_seq", "block_number"), ["net_id", "fork_no"], "mined_seq")
+    followers = stops.selectExpr("mined_seq AS job_id", "net_id AS chain_id", "fork_no", "block_number AS head_block")
+
+    def held_when_stopped(asked: DataFrame) -> DataFrame:
+        moments = asked.selectExpr("job_id", *BY_NUMBER, "job_id AS mined_seq")
+        return join_as_of(moments, mined_keys(mined).drop("parent_hash"), BY_NUMBER, "mined_seq")
+
+    search = locate_forks(materialize(followers), held_when_stopped, LastMined(mined).headers)
+    cost = spark.sql("SELECT bigint(?) AS rounds, bigint(?) AS requests", [search.rounds, search.requests])
+    Table(spark, new_folder(spark, "fork-search-report")).replace(cost)
+    return search.forks.drop("job_id").withColumnRenamed("chain_id", "net_id")

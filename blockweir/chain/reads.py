@@ -18,6 +18,16 @@ def _asked_numbers() -> Column:
     return F.when(kind == "number", F.array("from_block")).when(kind == "list", F.array_distinct("block_numbers"))
 
 
+def asked_spans(requests: DataFrame, head: Column | None = None) -> DataFrame:
+    """The spans from `low` to `high` that each request asks of its chain. Without a `head`, "latest" asks for none."""
+    kind = F.col("kind")
+    numbers = _asked_numbers() if head is None else F.when(kind == "latest", F.array(head)).otherwise(_asked_numbers())
+    spans = F.when(kind == "range", F.expr("array(struct(from_block AS low, to_block AS high))")).otherwise(
+        F.transform(numbers, lambda number: F.struct(number.alias("low"), number.alias("high")))
+    )
+    return requests.select("request_id", "chain_id", F.inline(spans))
+
+
 def read_blocks(
     requests: DataFrame, table: Table, heads: DataFrame, *columns: str, partition_size: int = PARTITION_SIZE
 ) -> DataFrame:
@@ -28,12 +38,8 @@ def read_blocks(
     passed in rather than searched for.
     """
     kind = F.col("kind")
-    numbers = F.when(kind == "latest", F.array("head_block")).otherwise(_asked_numbers())
-    spans = F.when(kind == "range", F.expr("array(struct(from_block AS low, to_block AS high))")).otherwise(
-        F.transform(numbers, lambda number: F.struct(number.alias("low"), number.alias("high")))
-    )
     requests = materialize(join_lookup(requests, heads, "chain_id"))
-    asked = requests.select("request_id", "chain_id", F.inline(spans))
+    asked = asked_spans(requests, F.col("head_block"))
 
     blocks = canonical_rows(scan_spans(table, asked, partition_size), *columns)
     joined = join_points(asked, F.col("low"), F.col("high"), blocks, "block_number", ["chain_id"])

@@ -96,7 +96,7 @@ def advance(
             state.update(last_round=None, last_status=None, open_status=decided, trace_to=trace_to)
         status = state["open_status"]
         if status == OK and not download["is_light"]:
-            _extend(window, download, size)
+            extend(window, download, size)
         if download["closes"]:
             state.update(last_round=download["round_no"], last_status=status, open_status=None)
             head = next(reversed(window), None)
@@ -110,8 +110,8 @@ def _decide(window: Window, download: dict, rule: Rule) -> tuple[str | None, int
     status, fork = rule(window, download)
     if status == STEP_BACK:
         return status, fork - 1
-    while fork is not None and window and next(reversed(window)) >= fork:
-        window.popitem()
+    if fork is not None:
+        drop_from(window, fork)
     return status, None
 
 
@@ -120,7 +120,16 @@ def _lost_touch(window: Window, download: dict, status: str) -> bool:
     return beyond or status == TOO_DEEP
 
 
-def _extend(window: Window, download: dict, size: int) -> None:
+def drop_from(window: Window, number: int) -> int:
+    """Drop the blocks from a number up, and tell how many these were."""
+    held = len(window)
+    while window and next(reversed(window)) >= number:
+        window.popitem()
+    return held - len(window)
+
+
+def extend(window: Window, download: dict, size: int) -> None:
+    """Add a download's blocks above the head, and keep the `size` highest."""
     head = next(reversed(window), -1)
     window.update(block for block in enumerate(download["hashes"], download["first_block"]) if block[0] > head)
     while len(window) > size:

@@ -9,11 +9,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from blockweir.catalog import named_queries
+from blockweir.chain.hash_lookup import look_up_hashes, one_hash
+from blockweir.chain.probing import locate_forks, published_hashes
 from blockweir.jobs.backfill import backfill
-from blockweir.jobs.download import download, working_endpoints
+from blockweir.jobs.download import Download, working_endpoints
 from blockweir.jobs.exports import export_logs, export_transactions
 from blockweir.jobs.node_ingest import NodeIngest
-from blockweir.jobs.refresh import import_blocks
+from blockweir.jobs.node_table import NodeTable, block_summaries
+from blockweir.jobs.plain_import import import_plain_tables
 from blockweir.jobs.repair import repair_payloads
 from blockweir.jobs.reply_ingest import ingest_replies
 from blockweir.plans.downloads import JOB_DEFAULTS
@@ -21,21 +24,26 @@ from blockweir.quality.known_counts import admit_endpoints, spot_check
 from blockweir.session import build_session
 from blockweir.sinks import maintenance
 from blockweir.sinks.block_table import BlockTable
-from blockweir.sinks.checkpoints import Checkpoints
+from blockweir.sinks.checkpoints import Checkpoints, checkpoint_heads
+from blockweir.sinks.named_table import NamedBlocks
 from blockweir.sinks.recovery import recover_checkpoints
 from blockweir.sinks.snapshot import export_snapshot
 from blockweir.sinks.table import Table
 from blockweir.sources.answers import RecordedNodes
+from blockweir.sources.call_log import LoggedNodes
+from blockweir.sources.chains import RpcChain
 from blockweir.sources.nodes import FetchSettings, LiveNodes
 from blockweir.sources.replay import FILES_PER_BATCH, stream_table
-from blockweir.sources.replies import land_replies, read_landed_replies
+from blockweir.sources.replies import read_landed_replies
 from blockweir.sources.tables import SCHEMAS, read_table, read_tables
 from blockweir.streaming import dry_run
+from blockweir.streaming.alerts import ChainAlerts
 from blockweir.streaming.backlog import RELEASES_PER_BATCH
 from blockweir.streaming.complete_blocks import CompleteBlocks
 from blockweir.streaming.follower import BLOCK_TIME_S, NodeFollower
 from blockweir.streaming.formats import DevnetBlocks, EvmBlocks, indexed_logs
 from blockweir.streaming.ingest import LiveIngest
+from blockweir.streaming.node_landing import NodeLanding
 
 _OPTIONS = {
     "name": {"help": "a name that the command `list` prints"},
@@ -48,12 +56,16 @@ _OPTIONS = {
     "--source": {"required": True, "help": "Parquet folder of the table to take over"},
     "--job-id": {"type": int, "required": True, "help": "the job to file the rows under"},
     "--chain-id": {"type": int, "required": True, "help": "the chain that the rows belong to"},
+    "--hash": {"required": True, "help": "a block hash, in any case"},
+    "--name": {"required": True, "help": "the table's name in the catalog"},
+    "--where": {"required": True, "help": "a SQL condition, such as 'block_number BETWEEN 100 AND 200'"},
+    "--light": {"action": "store_true", "help": "ask for headers only"},
     "--start": {"type": int, "help": "lowest block number to load"},
     "--stop": {"type": int, "help": "highest block number to load"},
     "--partition-size": {"type": int, "help": "block numbers per partition of a new table (default 100000)"},
     "--schema": {"choices": ["evm", "devnet"], "default": "evm", "help": "the kind of blocks"},
     "--sink": {"choices": ["table", *dry_run.SINKS], "default": "table", "help": "all but table are dry runs"},
-    "--every": {"type": float, "help": "run without end, looking for new files every so many seconds"},
+    "--every": {"type": float, "help": "run without end, looking again every so many seconds"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "landed files to read at a time"},
     "--releases-per-batch": {"type": int, "default": RELEASES_PER_BATCH, "help": "budgets of a job in one commit"},
     "--known": {"help": "Parquet table of known counts; endpoints that serve others are refused"},
@@ -98,6 +110,10 @@ def _landed(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFra
     return stream_table(spark, args.data, name, args.files_per_batch)
 
 
+def _interval(args: argparse.Namespace) -> str | None:
+    return args.every and f"{round(1000 * args.every)} milliseconds"
+
+
 def _failing_if_stuck(report: DataFrame) -> DataFrame:
     stuck = report.where("status NOT IN ('COMPLETE', 'WAITING')")
     if not stuck.isEmpty():
@@ -152,16 +168,45 @@ def _publish_with_logs(spark: SparkSession, args: argparse.Namespace) -> DataFra
     """Stream landed blocks to the table once their logs were fetched, and again when logs land late."""
     job = CompleteBlocks(spark, args.folder, args.partition_size)
     streams = [_landed(spark, args, name) for name in ("raw_blocks", "raw_logs", "rpc_calls")]
-    job.start(*streams, every=args.every and f"{round(1000 * args.every)} milliseconds").awaitTermination()
+    job.start(*streams, every=_interval(args)).awaitTermination()
     print("Blocks that still wait for their logs:")
     return job.waiting.read().drop("file")
 
 
+def _alerts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Watch the test networks for reorgs and stalls."""
+    job = ChainAlerts(spark, args.folder)
+    job.start(_landed(spark, args, "devnet_blocks"), _interval(args)).awaitTermination()
+    return job.alerts().orderBy("mined_seq", ascending=False)
+
+
 def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Download the jobs' ranges, up to their stop or the chain's head, from live nodes into a landing folder."""
-    replies, report = download(*_live_nodes(spark, args))
-    land_replies(replies, args.replies)
-    return _failing_if_stuck(report)
+    """Land the jobs' blocks and logs from live nodes, up to their stop, the head or their first incomplete range."""
+    jobs, nodes = _live_nodes(spark, args)
+    return _failing_if_stuck(Download(spark, args.folder, nodes).run(jobs))
+
+
+def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land blocks and logs from live nodes as a resumable stream, and list the ranges that were set aside."""
+    landing = NodeLanding(spark, args.folder, _live_nodes(spark, args)[1])
+    landing.run(lambda: read_config(spark, args.config)[0], args.every)
+    return landing.set_aside()
+
+
+def _scan_nodes(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Query live nodes like a table, calling them only for the ranges that the condition needs."""
+    rows = NodeTable(*_live_nodes(spark, args)).read(args.light).where(args.where)
+    return rows.write.parquet(args.out) if args.out else block_summaries(rows)
+
+
+def _locate_forks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Probe live nodes for where each job's published blocks left the chain, however deep that is."""
+    jobs, nodes = _live_nodes(spark, args)
+    heads = checkpoint_heads(Checkpoints(spark, f"{args.folder}/checkpoints").saved())
+    followers = jobs.join(heads, "job_id").selectExpr("job_id", "chain_id", "block_number AS head_block")
+    search = locate_forks(followers, published_hashes(_existing_table(spark, args.table)), RpcChain(nodes).headers)
+    print(f"{search.requests} requests in {search.rounds} rounds")
+    return search.forks
 
 
 def _ingest_nodes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -215,17 +260,26 @@ def _ingest_replies(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Follow chains on live nodes, through reorgs and restarts."""
-    _, nodes = _live_nodes(spark, args)
-    follower = NodeFollower(
-        lambda: read_config(spark, args.config)[0], nodes.endpoints, args.folder, nodes.settings, args.partition_size
-    )
+    chain = RpcChain(LoggedNodes(spark, f"{args.folder}/calls", _live_nodes(spark, args)[1]))
+    follower = NodeFollower(spark, args.folder, lambda: read_config(spark, args.config)[0], chain, args.partition_size)
     return follower.run(args.block_time)
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take over one chain's Parquet block table that has no publishing order."""
-    table = BlockTable(spark, args.table, args.partition_size)
-    import_blocks(table, spark.read.parquet(args.source), args.job_id, args.chain_id)
+    import_plain_tables(BlockTable(spark, args.table, args.partition_size), {args.source: args.chain_id}, args.job_id)
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find a block by its hash, and tell whether it is still on the chain."""
+    return look_up_hashes(_existing_table(spark, args.table), one_hash(spark, args.chain_id, args.hash))
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Name a snapshot of the block table in the configured catalog, or bring that up to date."""
+    table = _existing_table(spark, args.table)
+    NamedBlocks(spark, args.name, args.folder, table.partition_size).sync(table)
+    return spark.sql(f"SHOW PARTITIONS {args.name}")
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -255,7 +309,11 @@ _COMMANDS = {
     "backfill": (_backfill, [*_LANDED_OPTIONS, "--table", "--start", "--stop"]),
     "ingest": (_ingest, [*_LANDED_OPTIONS, "--schema", "--sink", "--every", "--adopt", "--releases-per-batch"]),
     "publish-with-logs": (_publish_with_logs, [*_LANDED_OPTIONS, "--every"]),
-    "download": (_download, [*_NODE_OPTIONS, "--replies"]),
+    "alerts": (_alerts, ["--data", "--folder", "--files-per-batch", "--every"]),
+    "download": (_download, [*_NODE_OPTIONS, "--folder"]),
+    "land": (_land, [*_NODE_OPTIONS, "--folder", "--every"]),
+    "scan-nodes": (_scan_nodes, [*_NODE_OPTIONS, "--where", "--light", "--out"]),
+    "locate-forks": (_locate_forks, [*_NODE_OPTIONS, "--table", "--folder"]),
     "ingest-replies": (_ingest_replies, ["--replies", "--table", "--folder", "--partition-size"]),
     "ingest-nodes": (_ingest_nodes, [*_NODE_OPTIONS, "--folder", "--partition-size"]),
     "replay-nodes": (_replay_nodes, ["--data", "--folder", "--admitted", "--partition-size"]),
@@ -267,6 +325,8 @@ _COMMANDS = {
     "import": (_import, ["--source", "--table", "--job-id", "--chain-id", "--partition-size"]),
     "export": (_export, ["--table", "--folder"]),
     "snapshot": (_snapshot, ["--table", "--folder"]),
+    "catalog": (_catalog, ["--table", "--folder", "--name"]),
+    "lookup": (_lookup, ["--table", "--chain-id", "--hash"]),
     "compact": (_compact, ["--table"]),
     "expired": (_expired, ["--table", "--out"]),
 }

@@ -1,29 +1,39 @@
 """Downloading jobs' block ranges from nodes."""
 
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.functions.common import or_zero, setting
 from blockweir.functions.labels import ARCHIVE_PREFIX, endpoint_address
 from blockweir.functions.quantities import div
 from blockweir.jobs.reply_ingest import reply_blocks
+from blockweir.operators.keyed import join_lookup, latest
 from blockweir.operators.ranges import NO_UPPER_BOUND
 from blockweir.plans.downloads import cut_ranges
 from blockweir.plans.endpoints import vet_endpoints
 from blockweir.quality.known_counts import check_answers
+from blockweir.sinks.landing import LandedTables, range_outcomes
+from blockweir.sinks.maintenance import keep_up
+from blockweir.sinks.table import Table
+from blockweir.sources.call_log import LoggedNodes
 from blockweir.sources.nodes import FetchSettings, Nodes
 from blockweir.sources.probes import probe_endpoints, record_answers
 from blockweir.sources.replies import decode_replies
-from blockweir.workspace import materialize
+from blockweir.workspace import materialize, temporary_steps
 
 REQUEST = ["job_id", "chain_id", "round_no", "turn", "first_block", "last_block", "rpc_method"]
 
-# A download runs in passes, each of this many times more ranges per job than the last. So a job that halts early has
-# asked for little, and the longest needs few passes.
-FIRST_PASS_RANGES = 1024
-PASS_GROWTH = 8
+# The most ranges that a job asks for in one pass.
+PASS_RANGES = 65_536
+
+_FIRST_PASS_RANGES = 1024
+_PASS_GROWTH = 8
+
+_RANGES = """
+    job_id bigint, first_block bigint, last_block bigint, reply_id bigint, logs_reply_id bigint,
+    failed_attempts bigint, block_count bigint, log_count bigint, lacking string"""
 
 
 def working_endpoints(
@@ -57,17 +67,21 @@ def working_endpoints(
     return vetted.select("endpoint_id", "chain_id", F.explode(F.array_compact(urls)).alias("url"), "weight")
 
 
-def range_requests(spans: DataFrame) -> DataFrame:
-    """A request for the blocks and one for the logs of each range of the spans, which carry their `round_no`."""
-    methods = F.explode(F.lit(["get_blocks", "get_logs"]))
+def span_ranges(spans: DataFrame) -> DataFrame:
+    """The ranges of spans from `next_block` to `end_block`: their inclusive bounds, and their number as `turn`."""
     bounds = {"first_block": F.col("range_start"), "last_block": F.col("range_end") - 1, "turn": F.col("range_no")}
-    return cut_ranges(spans).withColumns(bounds).withColumn("rpc_method", methods)
+    return cut_ranges(spans).withColumns(bounds)
+
 
+def for_blocks_and_logs(ranges: DataFrame) -> DataFrame:
+    """A request for the blocks and one for the logs of each range."""
+    return ranges.withColumn("rpc_method", F.explode(F.lit(["get_blocks", "get_logs"]))).select(REQUEST)
 
-def head_requests(askers: DataFrame) -> DataFrame:
+
+def head_requests(askers: DataFrame, round_no: str = "0L") -> DataFrame:
     """A request for the chain's head from each `job_id` and `chain_id`."""
-    no_range = ["0L AS round_no", "0L AS turn", "bigint(NULL) AS first_block", "bigint(NULL) AS last_block"]
-    return askers.selectExpr("job_id", "chain_id", *no_range, "'get_latest' AS rpc_method")
+    no_range = ["0L AS turn", "bigint(NULL) AS first_block", "bigint(NULL) AS last_block"]
+    return askers.selectExpr("job_id", "chain_id", f"{round_no} AS round_no", *no_range, "'get_latest' AS rpc_method")
 
 
 def with_end_block(jobs: DataFrame, nodes: Nodes) -> DataFrame:
@@ -78,7 +92,17 @@ def with_end_block(jobs: DataFrame, nodes: Nodes) -> DataFrame:
     return materialize(with_heads.withColumn("end_block", end_block))
 
 
-def pass_end(ranges: int) -> Column:
+def pass_sizes(most: int) -> Iterator[int]:
+    """The ranges per job of one pass after another. They start small, so that an early halt wastes little."""
+    if most < 1:
+        raise ValueError("a pass must take at least one range")
+    size = _FIRST_PASS_RANGES
+    while True:
+        yield (size := min(size, most))
+        size *= _PASS_GROWTH
+
+
+def _pass_end(ranges: int) -> Column:
     """The last block of a job's next `ranges` ranges from `next_block` on."""
     length = F.try_multiply(setting("batch_size"), F.lit(ranges).cast("bigint"))
     return F.least("end_block", F.coalesce(F.try_add(_aligned("next_block") - 1, length), F.lit(NO_UPPER_BOUND)))
@@ -87,7 +111,7 @@ def pass_end(ranges: int) -> Column:
 def pass_requests(spans: DataFrame, ranges: int) -> DataFrame:
     """The requests of one pass. Ranges and rounds are counted from `start_block`, wherever the job resumes."""
     whole_ranges = spans.withColumns(
-        {"resume_at": F.col("next_block"), "next_block": _aligned("next_block"), "end_block": pass_end(ranges)}
+        {"resume_at": F.col("next_block"), "next_block": _aligned("next_block"), "end_block": _pass_end(ranges)}
     )
     turn = div(F.col("first_block") - F.col("start_block"), setting("batch_size"))
     placed = {
@@ -95,7 +119,7 @@ def pass_requests(spans: DataFrame, ranges: int) -> DataFrame:
         "round_no": div(turn, setting("task_limit")),
         "first_block": F.greatest("first_block", "resume_at"),
     }
-    return range_requests(whole_ranges).withColumns(placed).select(REQUEST)
+    return for_blocks_and_logs(span_ranges(whole_ranges).withColumns(placed))
 
 
 def _aligned(number: str) -> Column:
@@ -108,36 +132,63 @@ def job_status(halt_reason: Column) -> Column:
     return F.when(F.isnull("chain_latest"), "NO_HEAD").otherwise(F.coalesce(halt_reason, at_end))
 
 
-def download(jobs: DataFrame, nodes: Nodes, ranges: int = FIRST_PASS_RANGES) -> tuple[DataFrame, DataFrame]:
-    """Fetch all blocks and logs of every job, up to its stop or the chain's head, with the ranges side by side.
+class Download:
+    """Fetches jobs' blocks and logs from `nodes` into the `landed` tables under `folder`, with the ranges side by side.
 
-    This suits settled history, where no round has to wait for the verdict on the one before. Returns the replies, for
-    `ingest_replies`, and a report with one row per job. A job with an UNANSWERED request ends after that pass.
+    This suits settled history, where no round has to wait for the verdict on the one before. The nodes' replies must
+    list their attempts, which all go to `calls`.
     """
-    jobs = with_end_block(jobs, nodes)
-    spans, passes = jobs.withColumn("next_block", F.col("start_block")).where("next_block <= end_block"), []
-    while not passes or not spans.isEmpty():
-        passes.append(nodes.ask(pass_requests(spans, ranges)))
-        stuck = passes[-1].where("reply_text IS NULL").select("job_id").distinct()
-        going_on = spans.join(stuck, "job_id", "left_anti").where(pass_end(ranges) < F.col("end_block"))
-        spans, ranges = materialize(going_on.withColumn("next_block", pass_end(ranges) + 1)), ranges * PASS_GROWTH
-    replies = reduce(DataFrame.unionByName, passes)
-    return replies, _download_report(jobs, decode_replies(replies))
-
-
-def _download_report(jobs: DataFrame, decoded: DataFrame) -> DataFrame:
-    totals = decoded.groupBy("job_id").agg(
-        F.expr("min(first_block) FILTER (WHERE outcome <> 'OK') AS first_unanswered"),
-        F.expr("count(*) AS requests"),
-        F.expr("count_if(outcome = 'OK') AS answered"),
-        F.expr("sum(attempt_count) AS attempts"),
-        F.expr("sum(item_count) FILTER (WHERE rpc_method = 'get_blocks') AS block_count"),
-        F.expr("sum(item_count) FILTER (WHERE rpc_method = 'get_logs') AS log_count"),
-    )
-    return jobs.join(totals, "job_id", "left").select(
-        "job_id",
-        job_status(F.when(F.isnotnull("first_unanswered"), "UNANSWERED")).alias("status"),
-        "end_block",
-        "first_unanswered",
-        *map(or_zero, ["requests", "answered", "attempts", "block_count", "log_count"]),
-    )
+
+    def __init__(self, spark: SparkSession, folder: str, nodes: Nodes):
+        self._nodes = LoggedNodes(spark, f"{folder}/calls", nodes)
+        self.calls = self._nodes.calls
+        self.landed = LandedTables(spark, folder)
+        self.complete = Table(spark, f"{folder}/complete_ranges", schema=_RANGES)
+        self.positions = Table(spark, f"{folder}/last_ranges", schema=_RANGES)
+        self.report = Table(spark, f"{folder}/report")
+
+    @temporary_steps()
+    def run(self, jobs: DataFrame, ranges: int = PASS_RANGES) -> DataFrame:
+        """Take every job from where it stands to its stop or the chain's head, at most so many `ranges` per commit.
+
+        A job halts at its first range that lacks its blocks (NO_BLOCKS) or its logs (NO_LOGS), and the next run tries
+        that again. What a pass fetched beyond it is dropped, so the size of the passes does not show in any result.
+        Returns, and stores, each job's `status`, its `next_block` and `end_block`, and its totals.
+        """
+        jobs = with_end_block(jobs, self._nodes)
+        spans = materialize(self._with_position(jobs))
+        for size in pass_sizes(ranges):
+            if (spans := spans.where("next_block <= end_block")).isEmpty():
+                break
+            self._take_pass(spans, size)
+            spans = self._with_position(jobs).where("lacking IS NULL")
+        counts = ["failed_attempts", "block_count", "log_count"]
+        totals = self.ranges().groupBy("job_id").agg(*(F.sum(name).alias(name) for name in counts))
+        status = job_status(F.col("lacking")).alias("status")
+        reported = self._with_position(jobs).join(totals, "job_id", "left")
+        self.report.replace(reported.select("job_id", status, "next_block", "end_block", *map(or_zero, counts)))
+        return self.report.read()
+
+    def ranges(self) -> DataFrame:
+        """Every job's ranges through the one at which it halted: the replies taken, the failures, and what landed."""
+        return self.complete.read().union(self.positions.read().where("lacking IS NOT NULL"))
+
+    def _with_position(self, jobs: DataFrame) -> DataFrame:
+        resume_at = F.expr("if(lacking IS NULL, last_block + 1, first_block)")
+        positioned = jobs.join(self.positions.read(), "job_id", "left")
+        return positioned.select(*jobs.columns, "lacking", F.greatest("start_block", resume_at).alias("next_block"))
+
+    @temporary_steps()
+    def _take_pass(self, spans: DataFrame, size: int) -> None:
+        """The positions move last, so after a stop the same pass is completed from its stored replies."""
+        batch = self.positions.head().next_batch("passes")
+        decoded = self.landed.replies_of(batch, lambda: self._nodes.ask(pass_requests(spans, size)))
+        outcomes = materialize(range_outcomes(decoded))
+        halts = outcomes.where("lacking IS NOT NULL").groupBy("job_id").agg(F.min("first_block").alias("halted_at"))
+        landed = {name: F.when(F.isnull("lacking"), F.col(name)).otherwise(0) for name in ("block_count", "log_count")}
+        taken = join_lookup(outcomes, halts, "job_id").where("halted_at IS NULL OR first_block <= halted_at")
+        taken, columns = materialize(taken.withColumns(landed)), self.complete.read([]).columns
+        self.landed.append(decoded, taken.where("lacking IS NULL"), batch)
+        self.complete.append(taken.where("lacking IS NULL").select(columns), batch)
+        self.positions.upsert(latest(taken.select(columns), ["job_id"], "first_block"), ["job_id"], batch)
+        keep_up(batch, self.complete, self.positions, *self.landed.tables)

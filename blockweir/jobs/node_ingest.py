@@ -2,25 +2,23 @@
 
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockweir.functions.common import length_of
-from blockweir.functions.quantities import as_bigint
-from blockweir.jobs.download import FIRST_PASS_RANGES, PASS_GROWTH, job_status, pass_requests, with_end_block
+from blockweir.jobs.download import PASS_RANGES, job_status, pass_requests, pass_sizes, with_end_block
 from blockweir.jobs.reply_ingest import publish_reply_blocks, reply_blocks
 from blockweir.monitoring.progress import as_timings, download_tasks, round_tasks
 from blockweir.operators.keyed import join_lookup
 from blockweir.operators.running import numbered
 from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.checkpoints import Checkpoints, checkpoint_heads, extended_checkpoints
+from blockweir.sinks.landing import RANGE, range_outcomes
 from blockweir.sinks.table import Table
 from blockweir.sources.nodes import Nodes
 from blockweir.sources.replies import decode_replies
 from blockweir.sources.tables import SCHEMAS
 from blockweir.workspace import materialize, no_rows, temporary_steps
 
-_RANGE = ["job_id", "round_no", "first_block", "last_block"]
 _DOWNLOADS = """
     job_id bigint, round_no bigint, first_block bigint, last_block bigint, reply_id bigint, logs_reply_id bigint,
     block_count bigint, tx_count bigint, log_count bigint, attempt_count bigint, finished_at timestamp,
@@ -43,21 +41,23 @@ class NodeIngest:
         self.report = Table(spark, f"{folder}/report")
 
     @temporary_steps()
-    def run(self, jobs: DataFrame, ranges: int = FIRST_PASS_RANGES) -> DataFrame:
-        """Take every job from its checkpoint to its stop or the chain's head, with one commit per pass.
+    def run(self, jobs: DataFrame, ranges: int = PASS_RANGES) -> DataFrame:
+        """Take every job from its checkpoint to its stop or the chain's head, at most so many `ranges` per commit.
 
         A job halts before the first range that lacks its blocks (NO_BLOCKS) or its logs (NO_LOGS), or that does not
         continue the range before it (BROKEN_LINK). Returns, and stores, each job's `status`, the `next_block` that
-        it still needs and the `chain_latest` that its nodes reported. A rerun adds no block twice.
+        it still needs and the `chain_latest` that its nodes reported. A rerun records nothing twice.
         """
         jobs = with_end_block(jobs, self._nodes)
         halts = no_rows(jobs.sparkSession, "job_id bigint, reason string")
-        while True:
-            spans = self._positions(jobs).where("next_block <= end_block").join(halts, "job_id", "left_anti")
-            spans = materialize(spans)
-            if spans.isEmpty():
-                break
-            halts, ranges = halts.union(self._take_pass(spans, ranges)), ranges * PASS_GROWTH
+        downloaded, timed = (self._ahead(table.read(), jobs) for table in (self.downloads, self.timings))
+        for size in pass_sizes(ranges):
+            with temporary_steps():
+                spans = self._positions(jobs).where("next_block <= end_block").join(halts, "job_id", "left_anti")
+                if (spans := materialize(spans)).isEmpty():
+                    break
+                if not (halted := self._take_pass(spans, size, downloaded, timed)).isEmpty():
+                    halts = materialize(halts.union(halted), keep=True)
         status = job_status(F.col("reason")).alias("status")
         positions = self._positions(jobs).join(halts, "job_id", "left")
         self.report.replace(positions.select("job_id", status, "next_block", "chain_latest"))
@@ -72,12 +72,19 @@ class NodeIngest:
             "if(block_number + 1 >= start_block, block_hash, NULL) AS saved_hash",
         )
 
-    def _take_pass(self, spans: DataFrame, ranges: int) -> DataFrame:
+    def _ahead(self, records: DataFrame, jobs: DataFrame) -> DataFrame:
+        """What earlier runs recorded beyond the checkpoints: behind a halt, or just before a stop."""
+        if records.isEmpty():
+            return records
+        starts = self._positions(jobs).select("job_id", "next_block")
+        return materialize(join_lookup(records, starts, "job_id", "inner").where("last_block >= next_block"))
+
+    def _take_pass(self, spans: DataFrame, ranges: int, downloaded: DataFrame, timed: DataFrame) -> DataFrame:
         """Download, publish and checkpoint the next ranges of every span. Returns the jobs that halted."""
         decoded = decode_replies(self._nodes.ask(pass_requests(spans, ranges)))
-        fetched = materialize(join_lookup(_ranges(decoded), spans.select("job_id", "chain_latest"), "job_id"))
-        complete = fetched.dropna(subset=["reply_id", "logs_reply_id"])
-        self.downloads.append(complete.select(self.downloads.read([]).columns))
+        fetched = materialize(join_lookup(range_outcomes(decoded), spans.select("job_id", "chain_latest"), "job_id"))
+        complete = fetched.where("lacking IS NULL")
+        self.downloads.append(complete.join(downloaded, RANGE, "left_anti").select(self.downloads.read([]).columns))
 
         halts = materialize(_halts(fetched, spans))
         accepted = join_lookup(complete, halts, "job_id").where("halted_at IS NULL OR first_block < halted_at")
@@ -93,7 +100,9 @@ class NodeIngest:
         took = F.lit(round(1000 * (time.monotonic() - began))).cast("bigint").alias("duration_ms")
 
         publishes = round_tasks(accepted, "publish", F.current_timestamp().alias("finished_at"), took)
-        self._record(download_tasks(complete).unionByName(publishes, allowMissingColumns=True))
+        untimed = complete.join(timed.where("task_type = 'single-task'"), RANGE, "left_anti")
+        publishes = publishes.join(timed.where("task_type = 'publish'"), RANGE, "left_anti")
+        self._record(download_tasks(untimed).unionByName(publishes, allowMissingColumns=True))
         self.checkpoints.save(extended_checkpoints(self.checkpoints.saved(), keys, spans))
         return halts.select("job_id", "reason")
 
@@ -104,39 +113,11 @@ class NodeIngest:
         self.timings.commit(base, "append", self.timings.stage(timings), tasks=recorded + timings.count())
 
 
-def _ranges(decoded: DataFrame) -> DataFrame:
-    """Per range: its usable replies, what they hold, and the hashes at its two ends."""
-
-    def of(method: str, value: Column) -> Column:
-        return F.max(F.when((F.col("rpc_method") == method) & (F.col("outcome") == "OK"), value))
-
-    def hash_at(end: str, field: str) -> Column:
-        place = F.array_position(F.transform("blocks.block_number", as_bigint), F.col(end))
-        return F.lower(F.get(f"blocks.{field}", (place - 1).cast("int")))
-
-    transactions = F.aggregate("blocks.transactions", F.lit(0).cast("bigint"), lambda n, txs: n + length_of(txs))
-    return decoded.groupBy(*_RANGE).agg(
-        of("get_blocks", F.col("reply_id")).alias("reply_id"),
-        of("get_logs", F.col("reply_id")).alias("logs_reply_id"),
-        of("get_blocks", F.col("item_count")).alias("block_count"),
-        of("get_blocks", transactions).alias("tx_count"),
-        of("get_logs", F.col("item_count")).alias("log_count"),
-        of("get_blocks", hash_at("first_block", "parent_hash")).alias("first_parent"),
-        of("get_blocks", hash_at("last_block", "block_hash")).alias("last_hash"),
-        F.sum("attempt_count").alias("attempt_count"),
-        F.max("received_at").alias("finished_at"),
-        F.max("duration_ms").alias("duration_ms"),
-    )
-
-
 def _halts(ranges: DataFrame, spans: DataFrame) -> DataFrame:
     """Each job's lowest range that cannot be published, as `halted_at` and `reason`."""
     ends = ranges.selectExpr("job_id", "try_add(last_block, 1) AS first_block", "last_hash AS hash_before")
     before = ends.union(spans.select("job_id", "next_block", "saved_hash"))
-    reason = F.expr("""
-        CASE WHEN reply_id IS NULL THEN 'NO_BLOCKS'
-             WHEN logs_reply_id IS NULL THEN 'NO_LOGS'
-             WHEN first_parent <> hash_before THEN 'BROKEN_LINK' END""")
+    reason = F.expr("coalesce(lacking, if(first_parent <> hash_before, 'BROKEN_LINK', NULL))")
     return (
         ranges.join(before, ["job_id", "first_block"], "left")
         .where(reason.isNotNull())

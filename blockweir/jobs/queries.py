@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from blockweir.blocks.payloads import with_list_lengths
 from blockweir.blocks.selection import BY_NUMBER
+from blockweir.chain.reads import asked_spans
 from blockweir.jobs.backfill import backfill
-from blockweir.jobs.download import download
+from blockweir.jobs.download import Download
 from blockweir.jobs.exports import export_logs, export_transactions
 from blockweir.jobs.node_ingest import NodeIngest
+from blockweir.jobs.node_table import NodeTable, block_summaries, calls_made
 from blockweir.jobs.refresh import CanonicalTable, append_changed_blocks
 from blockweir.jobs.repair import repair_payloads
 from blockweir.jobs.reply_ingest import ingest_replies
 from blockweir.operators.keyed import join_lookup
 from blockweir.operators.running import over_earlier, row_count
 from blockweir.sinks.block_table import BlockTable
-from blockweir.sources.answers import RecordedNodes
+from blockweir.sinks.table import Table
+from blockweir.sources.answers import FirstAnswers, RecordedNodes, RestingEndpoints
 from blockweir.sources.replies import decode_replies, land_replies, read_landed_replies, store_decoded
 from blockweir.sources.tables import read_table, read_tables
-from blockweir.workspace import new_folder
+from blockweir.workspace import materialize, new_folder
 
 _CONTENTS = ["block_partition", "hash", "parent_hash", "tx_count", "log_count"]
 
@@ -33,10 +36,24 @@ def backfill_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_from_live_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Download every job's ranges from what its configured endpoints are recorded to have answered; report each job."""
+    """Download from the recorded answers of rotating, resting endpoints; name the answers behind each range."""
     jobs, endpoints, answers = read_tables(spark, data_dir, "ingest_jobs", "rpc_endpoints", "node_answers")
-    in_use = join_lookup(answers, endpoints.where("weight > 0"), "endpoint_id", "left_semi")
-    return download(jobs, RecordedNodes(in_use))[1]
+    download = Download(spark, new_folder(spark, "download"), RestingEndpoints(answers, endpoints))
+    download.run(jobs)
+    answer_ids = ["reply_id AS block_answer_id", "logs_reply_id AS log_answer_id"]
+    return download.ranges().selectExpr("job_id", "first_block", "last_block", *answer_ids, "failed_attempts")
+
+
+def scan_nodes_as_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the requested blocks straight from the jobs' recorded nodes, calling them only for the ranges needed."""
+    jobs, answers, requests = read_tables(spark, data_dir, "ingest_jobs", "node_answers", "read_requests")
+    table, folder = NodeTable(jobs, FirstAnswers(answers)), new_folder(spark, "node-scan")
+    rows = materialize(table.read_spans(asked_spans(requests)))
+    calls = materialize(calls_made(rows))
+    full_scan = F.lit(table.calls_of_a_full_scan()).cast("bigint").alias("calls_without_filter")
+    Table(spark, f"{folder}/report").replace(calls.agg(F.count("*").alias("calls_made"), full_scan))
+    Table(spark, f"{folder}/unanswered").replace(calls.where("NOT answered").drop("answered"))
+    return block_summaries(rows)
 
 
 def ingest_from_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

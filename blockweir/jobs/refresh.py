@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 from blockweir.blocks.assemble import encode_chosen
 from blockweir.blocks.selection import BY_NUMBER, canonical_rows, current_blocks
 from blockweir.functions.common import block_partition, lowered
-from blockweir.operators.keyed import join_lookup
 from blockweir.operators.running import numbered
 from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.table import Table
 from blockweir.workspace import materialize, temporary_steps
 
-_VERSION = ["block_number", "hash", "created_at"]
-
 
 @temporary_steps()
 def append_changed_blocks(table: BlockTable, raw_blocks: DataFrame, raw_logs: DataFrame) -> None:
@@ -28,32 +25,6 @@ def append_changed_blocks(table: BlockTable, raw_blocks: DataFrame, raw_logs: Da
         table.publish(encode_chosen(chosen, raw_blocks, raw_logs))
 
 
-@temporary_steps()
-def import_blocks(table: BlockTable, rows: DataFrame, job_id: int, chain_id: int) -> None:
-    """Take over one chain's block table that was written without `publish_seq`, ordering it by `created_at`.
-
-    `rows` has block_number, hash, parent_hash, block_data and created_at. Within one second, repeats of a block
-    count once, and of a number's versions the one built on most recently is put last. That may leave a reorg that
-    fell wholly within one second undecided, so run `chain_breaks` afterwards.
-    """
-    children = rows.groupBy((F.col("block_number") - 1).alias("block_number"), F.col("parent_hash").alias("hash"))
-    built_on = children.agg(F.max("created_at").alias("built_on_at"))
-    versions = join_lookup(rows.select(_VERSION).distinct(), built_on, ["block_number", "hash"])
-    ordered = numbered(versions, ["created_at", "block_number", "built_on_at", "hash"], "position")
-    sequenced = rows.dropDuplicates(_VERSION).join(ordered, _VERSION)
-    table.append(
-        sequenced.select(
-            *_VERSION,
-            "parent_hash",
-            "block_data",
-            block_partition(table.partition_size),
-            (F.col("position") + table.last_seq() + 1).alias("publish_seq"),
-            F.lit(job_id).alias("job_id"),
-            F.lit(chain_id).alias("chain_id"),
-        )
-    )
-
-
 class CanonicalTable(Table):
     """The hashes of one block per chain and number, for readers that do not want to resolve versions."""
 

@@ -53,7 +53,7 @@ def publish_reply_blocks(table: BlockTable, decoded: DataFrame, answered: DataFr
     """
     if not chosen.isEmpty():
         blocks = reply_blocks(decoded, "reply_id", "job_id", "chain_id").join(chosen.select(*_ITEM, "position"), _ITEM)
-        logs = _logs_by_block(decoded, answered.join(chosen, "reply_id", "left_semi"))
+        logs = logs_of_replies(decoded, answered.join(chosen, "reply_id", "left_semi"))
         nested = full_blocks(blocks, logs, "position", "job_id", "reply_id")
         table.publish(with_payload(nested).withColumnRenamed("reply_id", "source_id"))
 
@@ -74,7 +74,7 @@ def _newest_usable(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _logs_by_block(decoded: DataFrame, answered: DataFrame) -> DataFrame:
+def logs_of_replies(decoded: DataFrame, answered: DataFrame) -> DataFrame:
     """Per blocks reply and block hash, the logs that the range's logs reply holds for that hash."""
     log_replies = decoded.selectExpr("reply_id AS logs_reply_id", "logs").join(answered, "logs_reply_id")
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockweir.operators.keyed import join_lookup
+from blockweir.operators.running import highest, over_earlier
 
 NO_UPPER_BOUND = (1 << 63) - 1
 
@@ -27,6 +28,23 @@ def join_points(
     return cells.join(cells_of_points(points, at), [*keys, *CELL]).drop(*CELL)
 
 
+def disjoint_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spans from `low` to `high` that cover, per key, what the given ones cover, but every number only once."""
+    widest = spans.where("low <= high").groupBy(*keys, "low").agg(F.max("high").alias("high"))
+    reached = over_earlier(widest, keys, ["low"], reach=highest("high")).where("reach IS NULL OR reach < high")
+    return reached.select(*keys, F.greatest("low", F.col("reach") + 1, F.lit(0)).alias("low"), "high")
+
+
+def overlaps(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each of the `left` spans, with `low` and `high` narrowed to every overlap with a `right` span of its keys."""
+    right = right.selectExpr(*keys, "low AS _other_low", "high AS _other_high")
+    # Two spans overlap exactly when one of them starts inside the other.
+    left_inside = join_points(right, F.col("_other_low"), F.col("_other_high"), left, "low", keys)
+    right_inside = join_points(left, F.col("low"), F.col("high"), right, "_other_low", keys).where("_other_low > low")
+    narrowed = {"low": F.greatest("low", "_other_low"), "high": F.least("high", "_other_high")}
+    return left_inside.unionByName(right_inside).withColumns(narrowed).select(left.columns)
+
+
 def aggregate_points(
     ranges: DataFrame,
     low: Column,

@@ -8,7 +8,7 @@ from blockweir.chain.canonical import FINALITY_DEPTH
 from blockweir.functions.common import or_zero, setting
 from blockweir.functions.quantities import div
 from blockweir.operators.keyed import join_lookup
-from blockweir.operators.ranges import NO_UPPER_BOUND, aggregate_points, join_points
+from blockweir.operators.ranges import NO_UPPER_BOUND, aggregate_points, overlaps
 from blockweir.operators.running import lowest, over_later
 from blockweir.workspace import materialize, task_count
 
@@ -88,24 +88,16 @@ def owed_ranges(jobs: DataFrame, published: DataFrame, raw_blocks: DataFrame) ->
 
     Ranges are intersected with the chain's holes as intervals, so their width costs nothing.
     """
-    bounded = jobs.where("start_block <= stop_block").select("job_id", "chain_id", "start_block", "stop_block")
+    bounded = jobs.selectExpr("job_id", "chain_id", "start_block AS low", "stop_block AS high").where("low <= high")
     # The number -1 lets the hole below a chain's lowest block be found like any other.
     present = published.select(BY_NUMBER).union(bounded.select("chain_id", F.lit(-1))).distinct()
     holes = materialize(
         over_later(present, ["chain_id"], ["block_number"], following=lowest("block_number"))
         .withColumn("hole_end", F.coalesce(F.col("following") - 1, F.lit(NO_UPPER_BOUND)))
         .where("block_number < hole_end")
-        .selectExpr("chain_id", "block_number + 1 AS hole_start", "hole_end")
-    )
-    # Two intervals overlap exactly when one of them starts inside the other.
-    job_in_hole = join_points(holes, F.col("hole_start"), F.col("hole_end"), bounded, "start_block", ["chain_id"])
-    hole_in_job = join_points(bounded, F.col("start_block"), F.col("stop_block"), holes, "hole_start", ["chain_id"])
-    runs = job_in_hole.unionByName(hole_in_job.where("hole_start > start_block")).select(
-        "job_id",
-        "chain_id",
-        F.greatest("start_block", "hole_start").alias("first_block"),
-        F.least("stop_block", "hole_end").alias("last_block"),
+        .selectExpr("chain_id", "block_number + 1 AS low", "hole_end AS high")
     )
+    runs = overlaps(bounded, holes, ["chain_id"]).toDF("job_id", "chain_id", "first_block", "last_block")
     fetched = full_rows(raw_blocks).select(BY_NUMBER).distinct()
     first, last = F.col("first_block"), F.col("last_block")
     return (

@@ -24,8 +24,10 @@ class Limits(NamedTuple):
     max_rows: int
 
 
-def pack_groups(published: DataFrame, limits: Sequence[Limits], page_rows: int = PAGE_ROWS) -> DataFrame:
-    """Greedy groups of each chain's and partition's rows in publishing order, once for each of the `limits`.
+def pack_groups(
+    published: DataFrame, limits: Sequence[Limits], page_rows: int = PAGE_ROWS, keys: Sequence[str] = _STREAM
+) -> DataFrame:
+    """Greedy groups of the rows that share the `keys`, in publishing order, once for each of the `limits`.
 
     A row joins the open group unless that would exceed a limit; a row above `max_bytes` goes alone.
 
@@ -37,8 +39,8 @@ def pack_groups(published: DataFrame, limits: Sequence[Limits], page_rows: int =
     reach = max(limit.max_rows for limit in limits)
     page_rows = max(page_rows, reach)
     choices = ", ".join(f"({size}L AS max_bytes, {rows}L AS max_rows)" for size, rows in limits)
-    pages = materialize(_pages(published, page_rows, reach)).selectExpr("*", f"inline(array({choices}))")
-    packing = [*Limits._fields, *_STREAM]
+    pages = materialize(_pages(published, keys, page_rows, reach)).selectExpr("*", f"inline(array({choices}))")
+    packing = [*Limits._fields, *keys]
     page = F.struct(F.col("rows.bytes").alias("bytes"), *Limits._fields, F.lit(page_rows).alias("own_rows"))
 
     hand_overs = F.arrow_udf(_hand_overs, "array<struct<start bigint, groups bigint>>")
@@ -54,20 +56,20 @@ def pack_groups(published: DataFrame, limits: Sequence[Limits], page_rows: int =
     return (
         pages.join(starts, [*packing, "page"])
         .select(*packing, "entry.groups_before", F.posexplode(groups).alias("place", "packed"))
-        .selectExpr("max_bytes", *_STREAM, "groups_before + place AS group_no", "packed.*")
+        .selectExpr("max_bytes", *keys, "groups_before + place AS group_no", "packed.*")
         .withColumn("oversized", F.col("total_bytes") > F.col("max_bytes"))
     )
 
 
-def _pages(published: DataFrame, page_rows: int, reach: int) -> DataFrame:
+def _pages(published: DataFrame, keys: Sequence[str], page_rows: int, reach: int) -> DataFrame:
     """Each page's `rows` in order, followed by those of the next page that its last group can reach."""
-    sizes = published.select(*_STREAM, "publish_seq", F.octet_length("block_data").alias("bytes"))
-    ranked = over_earlier(materialize(sizes), _STREAM, ["publish_seq"], rank=row_count())
+    sizes = published.select(*keys, "publish_seq", F.octet_length("block_data").alias("bytes"))
+    ranked = over_earlier(materialize(sizes), keys, ["publish_seq"], rank=row_count())
     own_and_previous = F.array_distinct(F.array(div("rank", page_rows), F.floor((F.col("rank") - reach) / page_rows)))
     return (
         ranked.withColumn("page", F.explode(own_and_previous))
         .where("page >= 0")
-        .groupBy(*_STREAM, "page")
+        .groupBy(*keys, "page")
         .agg(F.sort_array(F.collect_list(F.struct("publish_seq", "bytes"))).alias("rows"))
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.plans import downloads, endpoints
+from blockweir.plans.pacing import pace_groups
 from blockweir.plans.packing import Limits, pack_groups
 from blockweir.sinks.checkpoints import saved_bounds
 from blockweir.sources.tables import read_table, read_tables
@@ -49,3 +50,9 @@ def assign_calls_to_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_publish_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published blocks packed into large messages and into small ones."""
     return pack_groups(read_table(spark, data_dir, "published_blocks"), [LARGE_MESSAGES, SMALL_MESSAGES])
+
+
+def pace_publish_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each message is sent: large ones at a megabyte a second and chain, and small ones at a kilobyte."""
+    published = read_table(spark, data_dir, "published_blocks")
+    return pace_groups(published, LARGE_MESSAGES, 1_000_000).union(pace_groups(published, SMALL_MESSAGES, 1000))

@@ -1,21 +1,39 @@
 """The block table: one row per published block version, append-only, partitioned by block range."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from blockweir.functions.common import PARTITION_SIZE, block_partition
-from blockweir.sinks.table import Batch, Commit, Table
+from blockweir.sinks.table import Batch, Commit, Staged, Table
 from blockweir.sources.tables import SCHEMAS
 from blockweir.workspace import no_rows
 
 # Where known, `source_id` and `round_no` tell which landed row or reply a version was made from.
 BLOCK_TABLE_SCHEMA = f"{SCHEMAS['published_blocks']}, source_id bigint, round_no bigint"
 
+# Each row group gets a Bloom filter over `hash_key`, the smallest of these candidates that fits its number of keys.
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#hash_key": "true",
+    "parquet.bloom.filter.fpp#hash_key": "0.00001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#hash_key": "12",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+    "parquet.enable.dictionary#hash_key": "false",
+}
+
+
+def hash_key(block_hash: str) -> Column:
+    """A fingerprint of a row's chain and the named hash, in any case."""
+    return F.xxhash64(F.col("chain_id").cast("bigint"), F.lower(block_hash))
+
 
 class BlockTable(Table):
     """A replaced block stays in the table; readers take the highest `publish_seq` of each number.
 
     `partition_size` is fixed when the table is created, and may be left out to open an existing one.
+    For lookups by hash, the files also hold each row's `hash_key` and `payload_bytes`.
     """
 
     append_only = True
@@ -36,6 +54,15 @@ class BlockTable(Table):
             return self.read()
         return self.read(self.partitions_of(blocks.select(block_partition(self.partition_size))))
 
+    def read_by_keys(self, keys: list[int] | None = None) -> DataFrame:
+        """The rows, all or those with one of the given values of `hash_key`, with their `payload_bytes`.
+
+        Files that were written without the two columns are read whole; their statistics let the others skip that scan.
+        """
+        stored = self.scan(Staged(f"{BLOCK_TABLE_SCHEMA}, hash_key bigint, payload_bytes bigint", self.folders()))
+        rows = stored.where("hash_key IS NOT NULL").union(_with_lookup_columns(stored.where("hash_key IS NULL")))
+        return (rows if keys is None else rows.where(F.col("hash_key").isin(keys))).drop("hash_key")
+
     def publish(self, blocks: DataFrame, batch: Batch | None = None) -> None:
         """Append encoded blocks in one commit, ranking above all earlier rows in the order of their `position`.
 
@@ -59,11 +86,26 @@ class BlockTable(Table):
         if not base.includes(batch):
             self._add(base, rows, batch)
 
-    def _add(self, base: Commit, rows: DataFrame, batch: Batch | None) -> None:
+    def append_counted(self, rows: DataFrame, count: int, marks: Mapping[str, int]) -> None:
+        """Append rows and record `marks` among the table's properties, provided that `count` rows get written."""
+        self._add(self.head(), rows, None, count, **marks)
+
+    def _add(self, base: Commit, rows: DataFrame, batch: Batch | None, count: int | None = None, **marks: int) -> None:
         unknown = {name: F.lit(None) for name in ("source_id", "round_no") if name not in rows.columns}
         staged = self.stage(no_rows(self.spark, BLOCK_TABLE_SCHEMA).unionByName(rows.withColumns(unknown)))
-        last_seq = max(_last_seq(base), self.scan(staged).agg(F.max("publish_seq")).first()[0] or 0)
-        self.commit(base, "append", staged, batch=batch, last_seq=last_seq, partition_size=self.partition_size)
+        written, highest = self.scan(staged).agg(F.count("*"), F.max("publish_seq")).first()
+        if count not in (None, written):
+            raise ValueError(f"{written} rows were written instead of {count}; the table is left as it was")
+        marks |= {"last_seq": max(_last_seq(base), highest or 0), "partition_size": self.partition_size}
+        self.commit(base, "append", staged, batch=batch, **marks)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _with_lookup_columns(rows).write.options(**_BLOOM_FILTER)
+
+
+def _with_lookup_columns(rows: DataFrame) -> DataFrame:
+    size = F.octet_length("block_data").cast("bigint")
+    return rows.withColumns({"hash_key": hash_key("hash"), "payload_bytes": size})
 
 
 def _last_seq(commit: Commit) -> int:

@@ -39,9 +39,9 @@ class Checkpoints(Table):
         self.upsert(checkpoints.withColumn("job_bucket", bucket), ["job_id"], batch)
 
 
-def checkpoints_of(blocks: DataFrame, jobs: DataFrame) -> DataFrame:
+def checkpoints_of(blocks: DataFrame, jobs: DataFrame, lower: bool = True) -> DataFrame:
     """Checkpoints holding each job's `reorg_threshold` highest `blocks`, of which there is one per number."""
-    keys = blocks.select("job_id", "block_number", *lowered("block_hash"))
+    keys = blocks.select("job_id", "block_number", *lowered("block_hash") if lower else ["block_hash"])
     ranked = over_later(keys, ["job_id"], ["block_number"], newer=row_count())
     sizes = jobs.select("job_id", setting("reorg_threshold").alias("window_size"))
     return (

@@ -2,6 +2,8 @@
 
 import math
 import time
+import uuid
+from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from blockweir.operators.keyed import join_lookup
 from blockweir.sinks.block_table import BlockTable, partition_summary
 from blockweir.sinks.checkpoints import Checkpoints, as_resume_points, checkpoints_of, parse_resume_points
 from blockweir.sinks.maintenance import HISTORY_RETENTION, compact, expire, file_statistics, folder_of
+from blockweir.sinks.named_table import NamedBlocks
 from blockweir.sinks.recovery import recover_checkpoints
 from blockweir.sinks.snapshot import export_snapshot, read_snapshot
 from blockweir.sinks.table import Table
@@ -68,6 +71,21 @@ def snapshot_block_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def query_block_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name a block table in the catalog, append to it, and answer the range requests by SQL on that name."""
+    published, requests = read_tables(spark, data_dir, "published_blocks", "read_requests")
+    folder = new_folder(spark, "catalog")
+    table = BlockTable(spark, f"{folder}/blocks")
+    named = NamedBlocks(spark, f"blocks_{uuid.uuid4().hex}", f"{folder}/snapshot")
+    for part in _in_parts(published, 2):
+        table.append(part)
+        named.sync(table)
+    ranges = requests.where("kind = 'range'")
+    counts = list(named.partitions_opened(ranges))
+    Table(spark, f"{folder}/report").replace(spark.sql("SELECT ? AS partitions_opened, ? AS partitions", counts))
+    return named.range_contents(ranges)
+
+
 def recover_job_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every job's checkpoint from the block table; return it as resume points, marking the changed ones."""
     jobs, published, raw_blocks, points = read_tables(
@@ -86,9 +104,13 @@ def recover_job_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _table_of_appends(spark: SparkSession, data_dir: str) -> BlockTable:
     """All published blocks in a new table, appended in three parts in publishing order."""
-    published = read_table(spark, data_dir, "published_blocks")
-    cuts = published.approxQuantile("publish_seq", [1 / 3, 2 / 3], 0.01)
     table = BlockTable(spark, new_folder(spark, "blocks"))
-    for after, until in pairwise([-math.inf, *cuts, math.inf]):
-        table.append(published.where((F.col("publish_seq") > after) & (F.col("publish_seq") <= until)))
+    for part in _in_parts(read_table(spark, data_dir, "published_blocks"), 3):
+        table.append(part)
     return table
+
+
+def _in_parts(published: DataFrame, parts: int) -> Iterator[DataFrame]:
+    cuts = published.approxQuantile("publish_seq", [part / parts for part in range(1, parts)], 0.01)
+    for after, until in pairwise([-math.inf, *cuts, math.inf]):
+        yield published.where((F.col("publish_seq") > after) & (F.col("publish_seq") <= until))

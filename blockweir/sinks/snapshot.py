@@ -8,7 +8,7 @@ from blockweir.files import Files
 from blockweir.sinks.block_table import BLOCK_TABLE_SCHEMA, BlockTable
 from blockweir.workspace import materialize, temporary_steps
 
-_PARTITION = ["chain_id", "block_partition"]
+PARTITION = ["chain_id", "block_partition"]
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,8 +36,8 @@ def export_snapshot(table: BlockTable, folder: str) -> None:
         missing = touched.join(lacking.select("publish_seq"), "publish_seq", "left_semi")
 
     staging = f"{files.root}.staging-{uuid.uuid4().hex}"
-    ordered = missing.hint("rebalance", *_PARTITION).sortWithinPartitions(*_PARTITION, *table.sort_by)
-    ordered.write.parquet(staging, partitionBy=_PARTITION, compression="lz4_raw")
+    ordered = missing.hint("rebalance", *PARTITION).sortWithinPartitions(*PARTITION, *table.sort_by)
+    ordered.write.parquet(staging, partitionBy=PARTITION, compression="lz4_raw")
     files.note_made(staging)
     try:
         _check_counts(committed, exported.unionByName(read_snapshot(spark, staging)))
@@ -47,8 +47,8 @@ def export_snapshot(table: BlockTable, folder: str) -> None:
 
 
 def _check_counts(committed: DataFrame, offered: DataFrame) -> None:
-    signed = committed.selectExpr(*_PARTITION, "1 AS sign").union(offered.selectExpr(*_PARTITION, "-1 AS sign"))
-    if odd := signed.groupBy(*_PARTITION).sum("sign").where("`sum(sign)` <> 0").first():
+    signed = committed.selectExpr(*PARTITION, "1 AS sign").union(offered.selectExpr(*PARTITION, "-1 AS sign"))
+    if odd := signed.groupBy(*PARTITION).sum("sign").where("`sum(sign)` <> 0").first():
         raise RuntimeError(f"the snapshot would differ from the table in chain {odd[0]}, partition {odd[1]}")
 
 

@@ -16,7 +16,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,6 +57,9 @@ class Commit:
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.batches.get(batch.stream, -1)
 
+    def next_batch(self, stream: str) -> Batch:
+        return Batch(stream, self.batches.get(stream, -1) + 1)
+
 
 class Staged(NamedTuple):
     """Folders of written rows, which need not be part of the table yet."""
@@ -211,7 +214,7 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition, *self.sort_by)
         write = f"write={uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.data_folder}/{write}", partitionBy=partition, compression="lz4_raw")
+        self._writer(rows).parquet(f"{self.data_folder}/{write}", partitionBy=partition, compression="lz4_raw")
         folders = self.folders_of(write)
         self.files.note_made(*(f"{self.data_folder}/{folder}" for folder in [write, *folders]))
         if not folders:
@@ -247,6 +250,9 @@ class Table:
         self.files.create_text(self.commit_path(version), json.dumps(asdict(stored)))
         self._head = commit
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _check_schema(self, schema: str) -> None:
         expected = self.head().schema or self._declared
         if expected and schema != expected:

@@ -1,24 +1,40 @@
 """Recorded answers of nodes: which of them are good, and replaying them in the place of live nodes."""
 
+from abc import ABC, abstractmethod
+from collections import deque
+from functools import cached_property, partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from blockweir.functions.common import is_true
+from blockweir.functions.labels import kind_for_method
 from blockweir.functions.quantities import as_bigint
-from blockweir.operators.keyed import join_lookup, spread
+from blockweir.operators.keyed import join_lookup, latest, spread
 from blockweir.operators.running import over_earlier, row_count
+from blockweir.plans.endpoints import POOL, endpoint_pools
 from blockweir.session import session_settings
-from blockweir.sources.replies import JSON_SETTINGS, reply_elements
-from blockweir.workspace import materialize
+from blockweir.sources.nodes import FetchSettings
+from blockweir.sources.replies import JSON_SETTINGS, decode_replies, reply_elements
+from blockweir.sources.rotation import TIMEOUT, Rotation
+from blockweir.workspace import materialize, no_rows, task_count
 
 TIMEOUT_MS = 10_000
 
 # Stands for a bound that a request does not have, since block numbers are never negative.
 _NO_BOUND = -1
 _REQUEST = ["job_id", "rpc_method", "first_block", "last_block"]
+_CYCLE = ["job_id", "node_kind"]
+_ROTATION = "struct<position bigint, rests array<bigint>>"
+_TURNS = f"""
+    job_id bigint, rpc_method string, first_block bigint, last_block bigint, node_kind string, given array<int>,
+    rotation {_ROTATION}"""
 
 
-def judge_answers(answers: DataFrame, *columns: Column | str) -> DataFrame:
+def judge_answers(answers: DataFrame, *columns: Column | str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     """Parse each answer once, and store its `columns` with whether it `is_good`.
 
     A good answer came in time with status 200, and has exactly one result without an error for each call. Blocks are
@@ -41,7 +57,7 @@ def judge_answers(answers: DataFrame, *columns: Column | str) -> DataFrame:
         )
         return ~is_true((result["id"] == place) & fits)
 
-    arrived = (F.col("http_status") == 200) & (F.coalesce("duration_ms", F.lit(0)) <= TIMEOUT_MS)
+    arrived = (F.col("http_status") == 200) & (F.coalesce("duration_ms", F.lit(0)) <= timeout_ms)
     results = F.sort_array(F.transform(reply_elements(F.when(arrived, F.col("reply_text"))), _outline))
     is_good = (calls > 0) & (F.size("results") == calls) & (F.size(F.filter("results", is_wrong)) == 0)
     with session_settings(answers.sparkSession, JSON_SETTINGS):
@@ -68,49 +84,168 @@ def _outline(element: Column) -> Column:
     )
 
 
-class RecordedNodes:
-    """Answers requests from rows of `node_answers`, as the nodes did when these were recorded.
+class _Replay(ABC):
+    """Answers requests from rows of `node_answers`, as the nodes did when these were recorded."""
 
-    The endpoints on record for a request take turns by ascending id, beginning with the one at the request's `turn`,
-    and each gives its next answer until one is good or none is left.
-    """
+    def __init__(self, answers: DataFrame, timeout_ms: int = TIMEOUT_MS):
+        self._texts = answers.selectExpr("answer_id AS reply_id", "reply_text")
+        ended = F.timestamp_millis(F.unix_millis("asked_at") + F.least("duration_ms", F.lit(timeout_ms)))
+        facts = ["answer_id", *_REQUEST, "endpoint_id", "asked_at", "duration_ms", "http_status"]
+        judged = judge_answers(answers, *facts, ended.alias("received_at"), timeout_ms=timeout_ms)
+        self._judged = judged.fillna(_NO_BOUND, ["first_block", "last_block"])
+
+    def ask(self, requests: DataFrame) -> DataFrame:
+        """See `Nodes`. A reply's id is that of the answer taken, and its times are the recorded ones."""
+        asked = materialize(requests.fillna(_NO_BOUND, ["first_block", "last_block"]))
+        bounds = {name: F.nullif(name, F.lit(_NO_BOUND)) for name in ("first_block", "last_block")}
+        replies = asked.join(self._outcomes(asked), _REQUEST, "left").withColumns(bounds).fillna(0, "attempt_count")
+        replies = materialize(replies.drop("turn"))
+        lowest, highest = replies.agg(F.min("reply_id"), F.max("reply_id")).first()
+        answered = self._texts.where(F.col("reply_id").between(lowest, highest)).join(replies, "reply_id")
+        return answered.unionByName(replies.where("reply_id IS NULL"), allowMissingColumns=True)
+
+    @abstractmethod
+    def _outcomes(self, asked: DataFrame) -> DataFrame:
+        """Per request with recorded answers: reply_id, endpoint_id, received_at, attempt_count and duration_ms."""
+
+
+class FirstAnswers(_Replay):
+    """Gives every request the good answer that was recorded for it first."""
+
+    def _outcomes(self, asked: DataFrame) -> DataFrame:
+        return self._taken.selectExpr(
+            *_REQUEST, "reply_id", "endpoint_id", "received_at", "1L AS attempt_count", "duration_ms"
+        )
+
+    def answer_numbers(self, numbers: DataFrame, light: bool = False) -> DataFrame:
+        """Add the `block` and, unless `light`, the `logs` to rows that name a job's number and the range around it."""
+        span = ["job_id", "first_block", "last_block"]
+        blocks = self._decoded.select(*span, F.explode("blocks").alias("block"))
+        lists = self._decoded.where((F.col("rpc_method") == "get_logs") & F.lit(not light)).select(*span, "logs")
+        own_logs = F.filter("logs", lambda log: F.lower(log["block_hash"]) == F.lower("block.block_hash"))
+        parts = {
+            "block_number": as_bigint(F.col("block.block_number")),
+            "block": F.col("block").withField("transactions", F.when(F.lit(not light), F.col("block.transactions"))),
+            "logs": own_logs,
+        }
+        # Spark takes every list for one element long, so its size estimates must not lead to a broadcast here.
+        served = blocks.join(lists.hint("merge"), span, "left").withColumns(parts).hint("merge")
+        return numbers.join(served, [*span, "block_number"], "left").select(*numbers.columns, "block", "logs")
+
+    @cached_property
+    def _taken(self) -> DataFrame:
+        good = self._judged.where("is_good").withColumns({"reply_id": F.col("answer_id"), "age": -F.col("answer_id")})
+        return materialize(latest(good, _REQUEST, "age"), keep=True)
+
+    @cached_property
+    def _decoded(self) -> DataFrame:
+        return decode_replies(self._texts.join(self._taken.select("reply_id", *_REQUEST), "reply_id"), keep=True)
+
+
+class RecordedNodes(_Replay):
+    """The endpoints on record for a request take turns by ascending id, beginning with the one at the request's `turn`,
+    and each gives its next answer until one is good or none is left."""
 
     def __init__(self, answers: DataFrame):
-        self._texts = answers.selectExpr("answer_id AS reply_id", "reply_text")
-        facts = ["answer_id", *_REQUEST, "endpoint_id", "asked_at", "duration_ms"]
-        judged = judge_answers(answers, *facts).fillna(_NO_BOUND, ["first_block", "last_block"])
+        super().__init__(answers)
         # A request's endpoints are a short configured list.
         by_id = Window.partitionBy(*_REQUEST).orderBy("endpoint_id")
-        seats = judged.select(*_REQUEST, "endpoint_id").distinct().select(
+        seats = self._judged.select(*_REQUEST, "endpoint_id").distinct().select(
             "*",
             (F.row_number().over(by_id) - 1).alias("seat"),
             F.count("*").over(Window.partitionBy(*_REQUEST)).alias("seats"),
         )
-        laps = over_earlier(judged, [*_REQUEST, "endpoint_id"], ["answer_id"], lap=row_count())
+        laps = over_earlier(self._judged, [*_REQUEST, "endpoint_id"], ["answer_id"], lap=row_count())
         self._attempts = materialize(join_lookup(laps, seats, [*_REQUEST, "endpoint_id"]))
 
-    def ask(self, requests: DataFrame) -> DataFrame:
-        """See `Nodes`. A reply's id is that of the answer taken, and its times are the recorded ones."""
-        asked = materialize(requests.fillna(_NO_BOUND, ["first_block", "last_block"]))
+    def _outcomes(self, asked: DataFrame) -> DataFrame:
         place = F.col("lap") * F.col("seats") + F.pmod(F.col("seat") - F.col("turn"), "seats")
         turns = asked.select(*_REQUEST, "turn")
         offered = join_lookup(self._attempts, turns, _REQUEST, "inner").withColumn("place", place)
         taken = spread(offered.where("is_good")).groupBy(*_REQUEST).agg(F.min("place").alias("taken"))
-        ended = F.timestamp_millis(F.unix_millis("asked_at") + F.least("duration_ms", F.lit(TIMEOUT_MS)))
-        outcomes = (
+        return (
             join_lookup(offered, taken, _REQUEST)
             .where("taken IS NULL OR place <= taken")
             .transform(spread)
             .groupBy(*_REQUEST)
             .agg(
                 F.max(F.when(F.col("is_good"), F.col("answer_id"))).alias("reply_id"),
-                F.max(ended).alias("received_at"),
+                F.max(F.when(F.col("is_good"), F.col("endpoint_id"))).alias("endpoint_id"),
+                F.max("received_at").alias("received_at"),
                 F.count("*").alias("attempt_count"),
                 F.try_sum("duration_ms").alias("duration_ms"),
             )
         )
-        bounds = {name: F.nullif(name, F.lit(_NO_BOUND)) for name in ("first_block", "last_block")}
-        replies = asked.join(outcomes, _REQUEST, "left").withColumns(bounds).fillna(0, "attempt_count")
-        replies = materialize(replies.drop("turn"))
-        unanswered = replies.where("reply_id IS NULL")
-        return self._texts.join(replies, "reply_id").unionByName(unanswered, allowMissingColumns=True)
+
+
+class RestingEndpoints(_Replay):
+    """Replays the configured `endpoints` as a job would call them. Replies also list their `attempts`.
+
+    A job's endpoints for logs form one cycle and its others a second, by ascending id. In its turn an endpoint gives
+    its next recorded answer, and after a bad one it rests as a live one does. Of the `settings`, the timeout and the
+    length of a rest count. Positions and rests last from request to request and from one call of `ask` to the next,
+    so a job's requests are gone through in order, by one task per cycle and call that sees no reply's text.
+    """
+
+    def __init__(self, answers: DataFrame, endpoints: DataFrame, settings: FetchSettings = FetchSettings()):
+        timeout_ms = round(1000 * settings.timeout_s)
+        super().__init__(answers, timeout_ms)
+        failure = F.expr(f"""
+            CASE WHEN is_good THEN NULL
+                 WHEN duration_ms > {timeout_ms} THEN '{TIMEOUT}'
+                 WHEN http_status IS NULL THEN 'unreachable'
+                 WHEN http_status <> 200 THEN 'http'
+                 ELSE 'invalid_response' END AS failure""")
+        facts = ["answer_id", "endpoint_id", "asked_at", "received_at", "duration_ms", failure, "http_status"]
+        self._answers = self._judged.select(*_REQUEST, F.struct(facts).alias("answer"))
+        self._cycles = endpoint_pools(endpoints).select(*POOL, F.sort_array("pool.endpoint_id").alias("members"))
+        self._rotations = no_rows(answers.sparkSession, f"job_id bigint, node_kind string, rotation {_ROTATION}")
+        self._rest_turns = settings.rest_turns
+
+    def _outcomes(self, asked: DataFrame) -> DataFrame:
+        relevant = join_lookup(self._answers, asked.select(_REQUEST), _REQUEST, "left_semi")
+        records = materialize(relevant.groupBy(_REQUEST).agg(F.sort_array(F.collect_list("answer")).alias("answers")))
+        pooled = asked.join(records, _REQUEST).withColumn("node_kind", kind_for_method(F.col("rpc_method")))
+        schema = StructType.fromDDL(_TURNS)
+        take_turns = partial(_take_turns, rest_turns=self._rest_turns, schema=to_arrow_schema(schema))
+        turns = materialize(
+            join_lookup(join_lookup(pooled, self._cycles, POOL, "inner"), self._rotations, _CYCLE)
+            .repartition(task_count(asked.sparkSession), *_CYCLE)
+            .groupBy(_CYCLE)
+            .applyInArrow(lambda requests: take_turns(requests), schema)
+        )
+        moved = turns.where("rotation IS NOT NULL").select(self._rotations.columns)
+        self._rotations = materialize(self._rotations.join(moved, _CYCLE, "left_anti").unionByName(moved), keep=True)
+
+        given = F.transform("given", lambda place: F.col("answers")[place])
+        return turns.join(records, _REQUEST).withColumn("given", given).selectExpr(
+            *_REQUEST,
+            "get(filter(given, answer -> answer.failure IS NULL), 0).answer_id AS reply_id",
+            "get(filter(given, answer -> answer.failure IS NULL), 0).endpoint_id AS endpoint_id",
+            "array_max(given.received_at) AS received_at",
+            "bigint(size(given)) AS attempt_count",
+            "aggregate(array_compact(given.duration_ms), 0L, (total, more) -> try_add(total, more)) AS duration_ms",
+            """transform(given, answer -> struct(
+                answer.endpoint_id AS endpoint_id, answer.asked_at AS started_at, answer.duration_ms AS duration_ms,
+                answer.failure AS failure, if(answer.failure = 'http', answer.http_status, NULL) AS error_code))
+               AS attempts""",
+        )
+
+
+def _take_turns(requests: pa.Table, rest_turns: int, schema: pa.Schema) -> pa.Table:
+    """For one cycle's requests, the places among their `answers` of those `given`. The last row has the `rotation`."""
+    rows = requests.sort_by([("first_block", "ascending"), ("rpc_method", "ascending")]).to_pylist()
+    members = rows[0]["members"]
+    rotation = Rotation([1] * len(members), **rows[0]["rotation"] or {})
+    for row in rows:
+        answers = row["answers"]
+        left = [deque(at for at, answer in enumerate(answers) if answer["endpoint_id"] == own) for own in members]
+        row.update(given=[], rotation=None)
+        while any(left):
+            if left[seat := rotation.next_seat()]:
+                row["given"].append(left[seat].popleft())
+                if not (failure := answers[row["given"][-1]]["failure"]):
+                    break
+                rotation.note_failure(seat, row["rpc_method"], failure, rest_turns)
+    rows[-1]["rotation"] = rotation.position, rotation.rests
+    return pa.Table.from_pylist(rows, schema)

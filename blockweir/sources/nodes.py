@@ -5,13 +5,12 @@ import re
 import time
 import urllib.error
 import urllib.request
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 from http.client import HTTPException
-from itertools import count, islice, pairwise
+from itertools import pairwise
 from typing import Protocol
 
 import pyarrow as pa
@@ -21,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blockweir.functions.labels import kind_for_method
-from blockweir.operators.keyed import join_lookup
+from blockweir.functions.labels import ARCHIVE, LIGHT
 from blockweir.operators.running import numbered
-from blockweir.plans.endpoints import POOL, endpoint_pools
+from blockweir.plans.endpoints import endpoint_pools
+from blockweir.sources.rotation import TIMEOUT, Rotation
 from blockweir.sources.tables import SCHEMAS
 from blockweir.workspace import materialize, task_count
 
@@ -34,8 +33,9 @@ Transport = Callable[[str, str, float], str]
 _RESULT_TYPES = {"eth_getBlockByNumber": dict, "eth_getLogs": list, "eth_chainId": str}
 _QUANTITY = "0[xX][0-9a-fA-F]{1,64}"
 
-_ATTEMPT = "endpoint_id bigint, started_at timestamp, duration_ms bigint, failure string, error_code int"
-_FETCHED = f"{SCHEMAS['rpc_replies']}, round_no bigint, attempts array<struct<{_ATTEMPT}>>"
+ATTEMPTS = """array<struct<
+    endpoint_id bigint, started_at timestamp, duration_ms bigint, failure string, error_code int>>"""
+_FETCHED = f"{SCHEMAS['rpc_replies']}, round_no bigint, attempts {ATTEMPTS}, rest_changes array<bigint>"
 
 
 def post_json(url: str, body: str, timeout: float) -> str:
@@ -47,7 +47,7 @@ def post_json(url: str, body: str, timeout: float) -> str:
 
 @dataclass(frozen=True)
 class FetchSettings:
-    """How nodes are called. An endpoint that failed sits out its next `rest_turns` turns.
+    """How nodes are called. An endpoint that gave a bad answer for a range sits out its next `rest_turns` turns.
 
     A request is repeated for as long as it takes, after pauses that double from `first_pause_s` to `longest_pause_s`.
     With `give_up_after_s`, one that is still open by then is reported as unanswered instead.
@@ -69,41 +69,95 @@ class Nodes(Protocol):
 
         A request has job_id, chain_id, round_no, rpc_method (get_blocks, get_logs, get_light_blocks or get_latest),
         the inclusive first_block and last_block, and `turn`, its range's number in the job. The result has one row per
-        request, shaped like `rpc_replies` with round_no, `attempt_count` and `duration_ms`. The text of an unanswered
-        request is null.
+        request, shaped like `rpc_replies` with round_no, the `endpoint_id` that answered, `attempt_count` and
+        `duration_ms`. The text of an unanswered request is null.
         """
 
 
-@dataclass(frozen=True)
 class LiveNodes:
-    """The chains' weighted `endpoints`, called over HTTP. Replies also list their `attempts`."""
+    """The chains' weighted `endpoints`, called over HTTP. Replies also list their `attempts`.
+
+    Rests last from one call of `ask` to the next, so tasks do not each have to find a dead endpoint anew.
+    """
 
-    endpoints: DataFrame
-    settings: FetchSettings = FetchSettings()
+    def __init__(self, endpoints: DataFrame, settings: FetchSettings = FetchSettings()):
+        self._settings = settings
+        # The endpoints are a short configured list.
+        pools = endpoint_pools(endpoints).toArrow().to_pylist()
+        self._pools = {(pool["chain_id"], pool["node_kind"]): pool["pool"] for pool in pools}
+        self._rests = [0] * sum(map(len, self._pools.values()))
+        self._calls = 0
+
+    def client(self) -> "NodeClient":
+        """What a task needs to call these nodes."""
+        self._calls += 1
+        return NodeClient(self._pools, self._settings, list(self._rests), first_turn=self._calls)
 
     def ask(self, requests: DataFrame) -> DataFrame:
+        """See `Nodes`."""
         ordered = numbered(requests, ["job_id", "round_no", "first_block", "rpc_method"], "reply_id")
-        pooled = ordered.withColumn("node_kind", kind_for_method(F.col("rpc_method")))
         schema = StructType.fromDDL(_FETCHED)
         # Ids count on from the time in microseconds, so those of a later download are higher.
         first_id = time.time_ns() // 1000
-        return materialize(
-            join_lookup(pooled, endpoint_pools(self.endpoints), POOL)
-            .repartition(task_count(requests.sparkSession), "reply_id")
-            .mapInArrow(partial(_fetch_batches, settings=self.settings, schema=to_arrow_schema(schema)), schema)
+        fetched = materialize(
+            ordered.repartition(task_count(requests.sparkSession), "reply_id")
+            .mapInArrow(partial(_fetch_batches, client=self.client(), schema=to_arrow_schema(schema)), schema)
             .withColumn("reply_id", F.col("reply_id") + first_id)
-            .selectExpr(
-                "*",
-                "bigint(size(attempts)) AS attempt_count",
-                "unix_millis(received_at) - unix_millis(get(attempts, 0).started_at) AS duration_ms",
-            )
+        )
+        for place, change in fetched.select(F.posexplode("rest_changes")).groupBy("pos").sum("col").collect():
+            self._rests[place] = min(max(self._rests[place] + change, 0), self._settings.rest_turns)
+        return fetched.where("rest_changes IS NULL").selectExpr(
+            "* EXCEPT (rest_changes)",
+            "if(reply_text IS NULL, NULL, try_element_at(attempts, -1).endpoint_id) AS endpoint_id",
+            "bigint(size(attempts)) AS attempt_count",
+            "unix_millis(received_at) - unix_millis(get(attempts, 0).started_at) AS duration_ms",
         )
 
 
-def call_log(fetched: DataFrame) -> DataFrame:
-    """One row per attempt, with the columns of `rpc_calls` but for the id."""
-    block_count = (F.col("last_block") - F.col("first_block") + 1).cast("int").alias("block_count")
-    return fetched.select("job_id", "round_no", "rpc_method", "first_block", block_count, F.inline("attempts"))
+class NodeClient:
+    """Calls nodes from inside one task. `rests` are the turns that the pools' endpoints, in order, still sit out."""
+
+    def __init__(self, pools: dict[tuple, list[dict]], settings: FetchSettings, rests: list[int], first_turn: int):
+        self._pools, self._settings, self._first_rests, self._first_turn = pools, settings, rests, first_turn
+
+    @cached_property
+    def _rotations(self) -> dict[tuple, Rotation]:
+        """Tasks start at different turns, or they would all call the same endpoint first."""
+        turn, rests = self._first_turn + TaskContext.get().partitionId(), iter(self._first_rests)
+        return {
+            key: Rotation([member["weight"] for member in pool], turn, [next(rests) for _ in pool])
+            for key, pool in self._pools.items()
+        }
+
+    def fetch(self, chain_id: int, rpc_method: str, first: int | None, last: int | None) -> tuple[str | None, list]:
+        """The text of a request's complete reply, or None if there is no endpoint or no time left, and the attempts."""
+        key, settings = (chain_id, ARCHIVE if rpc_method == "get_logs" else LIGHT), self._settings
+        calls = request_body(rpc_method, first, last)
+        attempts, pause, began = [], settings.first_pause_s, time.monotonic()
+        while key in self._pools:
+            seat = self._rotations[key].next_seat()
+            member, started_at, started = self._pools[key][seat], datetime.now(UTC), time.monotonic()
+            text, failure, code = exchange(member["url"], calls, settings)
+            ended = time.monotonic()
+            attempts.append((member["endpoint_id"], started_at, round(1000 * (ended - started)), failure, code))
+            if failure is None:
+                return text, attempts
+            self._rotations[key].note_failure(seat, rpc_method, failure, settings.rest_turns)
+            if settings.give_up_after_s is not None and ended - began >= settings.give_up_after_s:
+                break
+            time.sleep(pause)
+            pause = min(2 * pause, settings.longest_pause_s)
+        return None, attempts
+
+    def results(self, chain_id: int, rpc_method: str, first: int, last: int) -> list | None:
+        """The results of a request for a range, one per number in order; None if it stays unanswered."""
+        text, _ = self.fetch(chain_id, rpc_method, first, last)
+        return text and [answer["result"] for answer in sorted(json.loads(text), key=lambda answer: answer["id"])]
+
+    def rest_changes(self) -> list[int]:
+        """By how much this task has lengthened or worn off each endpoint's rest."""
+        rests = (turns for rotation in self._rotations.values() for turns in rotation.rests)
+        return [now - before for now, before in zip(rests, self._first_rests)]
 
 
 def request_body(rpc_method: str, first_block: int | None, last_block: int | None) -> list[dict]:
@@ -124,9 +178,9 @@ def exchange(url: str, calls: list[dict], settings: FetchSettings) -> tuple[str
     except urllib.error.HTTPError as error:
         return None, "http", error.code
     except urllib.error.URLError as error:
-        return None, "timeout" if isinstance(error.reason, TimeoutError) else "unreachable", None
+        return None, TIMEOUT if isinstance(error.reason, TimeoutError) else "unreachable", None
     except (OSError, HTTPException) as error:
-        return None, "timeout" if isinstance(error, TimeoutError) else "transport", None
+        return None, TIMEOUT if isinstance(error, TimeoutError) else "transport", None
     except json.JSONDecodeError:
         return None, "decoder", None
     for answer in answers if isinstance(answers, list) else [answers]:
@@ -163,50 +217,13 @@ def _is_block(block: dict, tag: str) -> bool:
     return False
 
 
-class _Rotation:
-    """A pool's endpoints in interleaved weighted order, passing over those that rest."""
-
-    def __init__(self, pool: list[dict], first_turn: int):
-        laps = (lap for _ in count() for lap in range(pool[-1]["weight"]))
-        self._turns = islice((member for lap in laps for member in pool if member["weight"] > lap), first_turn, None)
-        self.resting = Counter()
-
-    def __iter__(self) -> Iterator[dict]:
-        for member in self._turns:
-            if self.resting[member["endpoint_id"]]:
-                self.resting[member["endpoint_id"]] -= 1
-            else:
-                yield member
-
-
 def _fetch_batches(
-    batches: Iterator[pa.RecordBatch], settings: FetchSettings, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], client: NodeClient, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    rotations = {}
+    """One row per request, and a last one that holds only the task's `rest_changes`."""
     for batch in batches:
         for request in batch.to_pylist():
-            text, attempts = None, []
-            if request["pool"]:
-                pool = tuple(request[key] for key in POOL)
-                if pool not in rotations:
-                    # Tasks start at different turns, or they would all call the same endpoint first.
-                    first_turn = TaskContext.get().partitionId() % request["cycle_length"]
-                    rotations[pool] = _Rotation(request["pool"], first_turn)
-                text, attempts = _fetch_one(request, rotations[pool], settings)
+            text, attempts = client.fetch(*map(request.get, ["chain_id", "rpc_method", "first_block", "last_block"]))
             reply = {"received_at": datetime.now(UTC), "reply_text": text, "attempts": attempts}
             yield pa.RecordBatch.from_pylist([request | reply], schema)
-
-
-def _fetch_one(request: dict, rotation: _Rotation, settings: FetchSettings) -> tuple[str | None, list[tuple]]:
-    calls = request_body(request["rpc_method"], request["first_block"], request["last_block"])
-    attempts, pause, began = [], settings.first_pause_s, time.monotonic()
-    for member in rotation:
-        started_at, started = datetime.now(UTC), time.monotonic()
-        text, failure, code = exchange(member["url"], calls, settings)
-        attempts.append((member["endpoint_id"], started_at, round(1000 * (time.monotonic() - started)), failure, code))
-        out_of_time = settings.give_up_after_s is not None and time.monotonic() - began >= settings.give_up_after_s
-        if failure is None or out_of_time:
-            return text, attempts
-        rotation.resting[member["endpoint_id"]] += settings.rest_turns
-        time.sleep(pause)
-        pause = min(2 * pause, settings.longest_pause_s)
+    yield pa.RecordBatch.from_pylist([{"rest_changes": client.rest_changes()}], schema)

@@ -54,13 +54,15 @@ def read_landed_replies(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["rpc_replies"]).options(**_LANDING_OPTIONS).json(folder, mode="FAILFAST")
 
 
-def decode_replies(replies: DataFrame, strict: bool = False, accept_missing: bool = False) -> DataFrame:
+def decode_replies(
+    replies: DataFrame, strict: bool = False, accept_missing: bool = False, keep: bool = False
+) -> DataFrame:
     """Parse each reply once and store it with its `outcome` and, if that is OK, its `blocks` or `logs`.
 
     The outcome is Serialization unless the text is one JSON array of objects. Otherwise the first failing
     element decides: the class of its error, or DataNotFound if its result is no object or array. With
     `accept_missing` such results are skipped instead, as suits numbers that may not be mined yet.
-    Only failed replies keep their text. With `strict`, a failed reply raises ValueError.
+    Only failed replies keep their text. With `strict`, a failed reply raises ValueError. For `keep`, see `materialize`.
     """
 
     def fails(element: Column) -> Column:
@@ -89,7 +91,8 @@ def decode_replies(replies: DataFrame, strict: bool = False, accept_missing: boo
                 F.when(ok & ~has_logs, _objects(_JSON_BLOCK, _RAW_BLOCK)).alias("blocks"),
                 F.when(ok & has_logs, _objects(_JSON_LOG, _RAW_LOG)).alias("logs"),
                 F.when(~ok, F.col("reply_text")).alias("reply_text"),
-            )
+            ),
+            keep=keep,
         )
     if strict and (bad := decoded.where(~ok).select("reply_id", "outcome").first()):
         raise ValueError(f"reply {bad.reply_id} failed with {bad.outcome}")
@@ -132,6 +135,16 @@ def _objects(json_type: str, raw_type: str) -> Column:
     return F.array_compact(F.flatten(F.transform("elements", of_element))).cast(f"array<{raw_type}>")
 
 
+def parse_block(text: Column | str) -> Column:
+    """One block's JSON as a struct of its raw fields."""
+    return F.try_variant_get(F.parse_json(text), "$", _JSON_BLOCK).cast(_RAW_BLOCK)
+
+
+def parse_logs(text: Column | str) -> Column:
+    """A JSON list of logs as structs of their raw fields."""
+    return F.try_variant_get(F.parse_json(text), "$", f"array<{_JSON_LOG}>").cast(f"array<{_RAW_LOG}>")
+
+
 def reply_items(decoded: DataFrame, items: str, *columns: str) -> DataFrame:
     """One row for each of the replies' `blocks` or `logs`: the reply's `columns`, `item_no` and the raw fields."""
     return decoded.select(*columns, F.posexplode(items).alias("item_no", "item")).select(*columns, "item_no", "item.*")

@@ -1,131 +1,272 @@
-"""Following chains on live nodes: plan a round for every job, download it, ingest it, and act on the verdict."""
+"""Following chains from poll to block table, through their reorgs.
+
+At a poll whose head is above its window, a job asks for the header at its window's head. If that has changed, it asks
+for the headers of the whole window, and the lowest number that differs is where it rewinds to. It then downloads and
+publishes from there up. Headers serve only these decisions and are never written.
+
+After a poll a job holds what the node held then. So where a chain can answer for several polls, as a record can, they
+do not have to wait for each other, and one pass decides them all side by side.
+"""
 
 import logging
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockweir.chain import window
-from blockweir.chain.rounds import trace_from
-from blockweir.jobs.download import REQUEST, head_requests, range_requests
-from blockweir.jobs.reply_ingest import reply_blocks
+from blockweir.chain.window import INTERRUPTED, OK, REORG, TOO_DEEP
+from blockweir.functions.common import setting
+from blockweir.jobs.download import span_ranges
 from blockweir.monitoring.progress import as_timings, download_tasks, range_downloads
+from blockweir.operators.keyed import join_lookup, latest
 from blockweir.operators.running import numbered
-from blockweir.plans.downloads import launch_plan
+from blockweir.sinks.block_table import BlockTable
+from blockweir.sinks.checkpoints import Checkpoints, checkpoints_of
 from blockweir.sinks.maintenance import keep_up
-from blockweir.sinks.table import Batch, Table
-from blockweir.sources.nodes import FetchSettings, LiveNodes, call_log
-from blockweir.sources.replies import decode_replies, reply_items
-from blockweir.sources.tables import SCHEMAS
-from blockweir.streaming.formats import EvmBlocks
-from blockweir.streaming.ingest import LiveIngest
+from blockweir.sinks.table import Table
+from blockweir.sources.chains import POLL, Chain
 from blockweir.workspace import materialize, temporary_steps
 
 BLOCK_TIME_S = 20
+ROUNDS_PER_PASS = 1024
+POLLS_PER_PASS = 65_536
 
 _LOG = logging.getLogger(__name__)
 
+# Stands for the poll before a pass's first, which left the saved window.
+_SAVED = -1
+
+_NUMBER = [*POLL, "block_number"]
+_POLLS = """
+    job_id bigint, poll_no bigint, status string, chain_latest bigint, previous_head bigint, first_block bigint,
+    last_block bigint, batch_size bigint, task_limit bigint, finished_at timestamp, publish_ms bigint"""
+
 
 class NodeFollower:
-    """Keeps a `LiveIngest` under `folder` supplied from the endpoints, and logs the requests in `calls`.
+    """Keeps the tables `blocks`, `checkpoints` and `polls` under `folder` up with a live or replayed `chain`.
+
+    `read_jobs` is called before every pass, so jobs and their settings can be changed while the follower runs. A pass
+    commits at most `rounds_per_pass` rounds of new blocks per job, a round being `task_limit` ranges of `batch_size`.
 
-    `read_jobs` is called before every pass, so jobs and their settings can be changed while the follower runs.
-    A download is stored before it is judged: a node may answer differently the next time, and a restart must
-    finish a half-published batch with the same blocks.
+    `polls` has a row for each poll that acted. Its status is OK, REORG, TOO_DEEP (even the window's lowest block has
+    changed, and the job ends) or INTERRUPTED (the download broke off or did not link up, and is taken up again).
     """
 
     def __init__(
         self,
-        read_jobs: Callable[[], DataFrame],
-        endpoints: DataFrame,
+        spark: SparkSession,
         folder: str,
-        settings: FetchSettings = FetchSettings(),
+        read_jobs: Callable[[], DataFrame],
+        chain: Chain,
         partition_size: int | None = None,
+        rounds_per_pass: int = ROUNDS_PER_PASS,
+        polls_per_pass: int = POLLS_PER_PASS,
     ):
-        spark = endpoints.sparkSession
-        self._read_jobs = read_jobs
-        self._nodes = LiveNodes(endpoints, settings)
-        self._blocks = Table(spark, f"{folder}/downloaded_blocks")
-        self._logs = Table(spark, f"{folder}/downloaded_logs")
-        self._format = EvmBlocks(read_jobs, lambda _: self._logs.read())
-        self.ingest = LiveIngest(spark, folder, self._format, partition_size)
-        self.calls = Table(spark, f"{folder}/calls", schema=SCHEMAS["rpc_calls"])
-        self._heads = Table(spark, f"{folder}/heads", schema="job_id bigint, round_no bigint, chain_latest bigint")
+        if rounds_per_pass < 1 or polls_per_pass < 2:
+            raise ValueError("a pass must take at least one round and two polls")
+        self._read_jobs, self._chain = read_jobs, chain
+        self._rounds_per_pass, self._polls_per_pass = rounds_per_pass, polls_per_pass
+        self.table = BlockTable(spark, f"{folder}/blocks", partition_size)
+        self.checkpoints = Checkpoints(spark, f"{folder}/checkpoints")
+        self.polls = Table(spark, f"{folder}/polls", schema=_POLLS)
+        self._next_checkpoints = Table(spark, f"{folder}/next_checkpoints")
+        self._next_polls = Table(spark, f"{folder}/next_polls")
 
     def run(self, block_time_s: float | None = BLOCK_TIME_S) -> DataFrame:
-        """Download until no job has anything to wait for, and return the last plan, which tells why.
+        """Follow until no job has anything to wait for, and return the `report`.
 
         When a pass brings nothing, the follower sleeps for `block_time_s`; given None, it returns instead.
         """
+        self._settle()
         while True:
-            with temporary_steps():
-                self._ingest_download()
-                plan = self.plan()
-                if self._download(plan):
-                    continue
-                if block_time_s is None or plan.where("action NOT IN ('DONE', 'ENDED', 'BAD_RESUME')").isEmpty():
-                    return materialize(plan.select("job_id", "saved_head", "latest_block", "action"), keep=True)
+            if self._take_pass():
+                continue
+            if block_time_s is None or self._positions().where("action = 'WAIT'").isEmpty():
+                return self.report()
             time.sleep(block_time_s)
 
-    def plan(self) -> DataFrame:
-        """Each job's launch plan against the nodes' heads, with two more actions: TRACE a fork, and ENDED."""
-        jobs = self._read_jobs()
-        saved = self.ingest.checkpoints.read().selectExpr("*", "try_element_at(blocks, -1).block_number AS saved_head")
-        status = F.col("last_status")
-        action = F.when(status == window.TOO_DEEP, "ENDED").when(status == window.STEP_BACK, "TRACE")
-        return materialize(
-            launch_plan(jobs, saved, self._latest_blocks(jobs))
-            .join(jobs.select("job_id", "batch_size"), "job_id")
-            .join(saved.drop("blocks", "saved_head"), "job_id", "left")
-            .withColumns({"action": F.coalesce(action, "action"), "round_no": F.expr("coalesce(last_round + 1, 0)")})
-        )
+    def report(self) -> DataFrame:
+        """Each job's `saved_head`, the `latest_block` that it acted on, and its action.
 
-    def timings(self) -> DataFrame:
-        """The follower's own downloads and publishes, with the heads that nodes reported, as `task_timings`."""
-        heads = self._heads.read().groupBy("job_id", "round_no").agg(F.max("chain_latest").alias("chain_latest"))
-        ranges = range_downloads(self.calls.read()).join(heads, ["job_id", "round_no"], "left")
-        return as_timings(download_tasks(ranges).unionByName(self.ingest.publishes(), allowMissingColumns=True))
-
-    def _latest_blocks(self, jobs: DataFrame) -> DataFrame:
-        chains = jobs.groupBy("chain_id").agg(F.min("job_id").alias("job_id"))
-        heads = reply_blocks(self._ask(head_requests(chains)), "chain_id")
-        return heads.selectExpr("chain_id", "block_number AS latest_block")
-
-    def _download(self, plan: DataFrame) -> bool:
-        """Fetch and store the next round of every job; a round is dropped whole if any of its requests failed."""
-        spans = plan.where("action = 'DOWNLOAD'").withColumn("end_block", F.expr("next_block + round_blocks - 1"))
-        traces = plan.where("action = 'TRACE'").withColumns(
-            {"first_block": trace_from(), "last_block": F.col("trace_to"), "rpc_method": F.lit("get_light_blocks")}
+        That is WAIT, DONE, ENDED (by too deep a reorg) or BAD_RESUME (its checkpoint lies below its start).
+        """
+        heads = self.polls.read().groupBy("job_id").agg(F.max_by("chain_latest", "poll_no").alias("latest_block"))
+        return self._positions().join(heads, "job_id", "left").select("job_id", "saved_head", "latest_block", "action")
+
+    def reorgs(self) -> DataFrame:
+        """Each reorg's poll, `fork_block` and `depth`, and whether it `ended` the job; it may then be deeper still."""
+        forked = self.polls.read().withColumn("ended", F.col("status") == TOO_DEEP)
+        return forked.where("first_block <= previous_head AND (ended OR last_block IS NOT NULL)").selectExpr(
+            *POLL, "first_block AS fork_block", "previous_head - first_block + 1 AS depth", "ended"
         )
-        if spans.isEmpty() and traces.isEmpty():
+
+    def timings(self, calls: DataFrame) -> DataFrame:
+        """The follower's publishes, and its downloads by the `calls` of `LoggedNodes`, as `task_timings`."""
+        polls = self.polls.read().withColumnRenamed("poll_no", "round_no")
+        heads = polls.groupBy("job_id", "round_no").agg(F.max("chain_latest").alias("chain_latest"))
+        downloads = download_tasks(range_downloads(calls).join(heads, ["job_id", "round_no"], "left"))
+        publishes = polls.where("last_block IS NOT NULL").drop("chain_latest")
+        publishes = publishes.withColumns({"task_type": F.lit("publish"), "duration_ms": F.col("publish_ms")})
+        return as_timings(downloads.unionByName(publishes, allowMissingColumns=True))
+
+    def _positions(self) -> DataFrame:
+        ends = ["get(blocks, 0).block_number AS saved_tail", "try_element_at(blocks, -1).block_number AS saved_head"]
+        saved = self.checkpoints.saved().selectExpr("job_id", "last_round", "last_status", *ends)
+        action = F.expr(f"""
+            CASE WHEN last_status = '{TOO_DEEP}' THEN 'ENDED'
+                 WHEN start_block > saved_head THEN 'BAD_RESUME'
+                 WHEN stop_block <= saved_head OR stop_block < start_block THEN 'DONE'
+                 ELSE 'WAIT' END""")
+        settings = {name: setting(name) for name in ("batch_size", "task_limit", "reorg_threshold")}
+        return self._read_jobs().join(saved, "job_id", "left").withColumns({"action": action, **settings})
+
+    @temporary_steps()
+    def _take_pass(self) -> bool:
+        """Poll, trace, download and publish. Tells whether any job got further."""
+        jobs = materialize(self._positions().where("action = 'WAIT'"))
+        if jobs.isEmpty():
             return False
-        requests = range_requests(spans).unionByName(traces, allowMissingColumns=True)
-        replies = self._ask(requests.select(REQUEST))
-        self._heads.append(spans.selectExpr("job_id", "round_no", "latest_block AS chain_latest"))
-        whole = replies.join(replies.where("outcome <> 'OK'"), "job_id", "left_anti")
-        if whole.isEmpty():
-            _LOG.warning("no round could be downloaded whole; the table of calls has the failures")
+        polls = self._poll(jobs)
+        moving = polls.where("acts OR earlier_poll IS NOT NULL")
+        if moving.isEmpty():
             return False
-        row_id = F.monotonically_increasing_id()
-        blocks = reply_blocks(whole, "job_id", "chain_id", "round_no", "rpc_method")
-        self._logs.replace(reply_items(whole, "logs", "chain_id").withColumn("log_id", row_id))
-        self._blocks.replace(blocks.withColumns({"fetch_id": row_id, "is_light": F.col("rpc_method") != "get_blocks"}))
-        return True
-
-    def _ingest_download(self) -> None:
-        batch = Batch("downloads", self._blocks.head().version)
-        if not self.ingest.checkpoints.head().includes(batch):
-            self.ingest.ingest(self._blocks.read(), batch)
-            _LOG.info("download %d is ingested, up to publish_seq %d", batch.number, self.ingest.table.last_seq())
-            keep_up(batch, *self.ingest.tables, self._blocks, self._logs, self.calls, self._heads)
-
-    def _ask(self, requests: DataFrame) -> DataFrame:
-        fetched = self._nodes.ask(requests)
-        base = self.calls.head()
-        logged = base.properties.get("calls", 0)
-        calls = numbered(call_log(fetched), ["started_at", "job_id", "rpc_method", "first_block"], "call_id")
-        rows = calls.withColumn("call_id", F.col("call_id") + logged).select(self.calls.read([]).columns)
-        self.calls.commit(base, "append", self.calls.stage(rows), calls=logged + calls.count())
-        return decode_replies(fetched)
+        plans = self._trace(polls.where("acts"))
+        blocks = materialize(self._chain.blocks(_ranges(plans.where("NOT is_too_deep"))))
+        self._next_polls.replace(_outcomes(plans, blocks))
+        outcomes = self._next_polls.read()
+
+        whole = join_lookup(blocks, outcomes.select(*POLL, "last_block"), POLL).where("block_number <= last_block")
+        chosen = numbered(whole.select(*_NUMBER, "block_hash"), ["poll_no", "job_id", "block_number"], "position")
+        self._next_checkpoints.replace(self._checkpoints_after(jobs, polls, outcomes, chosen))
+        began = time.monotonic()
+        placed = blocks.join(chosen.drop("block_hash"), _NUMBER).withColumnRenamed("poll_no", "round_no")
+        self.table.publish(placed, self.checkpoints.head().next_batch("passes"))
+        self._settle(publish_ms=round(1000 * (time.monotonic() - began)))
+        stuck = outcomes.where(f"status = '{INTERRUPTED}' AND last_block IS NULL")
+        return not moving.join(stuck, "job_id", "left_anti").isEmpty()
+
+    def _settle(self, publish_ms: int | None = None) -> None:
+        """What a pass decides is stored before its publish, and comes into force once the publish has happened."""
+        batch = self.checkpoints.head().next_batch("passes")
+        if self.table.head().includes(batch):
+            stamps = {"finished_at": F.current_timestamp(), "publish_ms": F.lit(publish_ms).cast("bigint")}
+            self.polls.append(self._next_polls.read().withColumns(stamps), batch)
+            self.checkpoints.save(self._next_checkpoints.read(), batch)
+            _LOG.info("pass %d is published, up to publish_seq %d", batch.number, self.table.last_seq())
+            keep_up(batch, self.table, self.checkpoints, self.polls, self._next_checkpoints, self._next_polls)
+
+    def _poll(self, jobs: DataFrame) -> DataFrame:
+        """The pass's polls. Each `acts` if it can get to a `last_block` above the `previous_head`.
+
+        A poll that the pass's budget `is_cut` short is the last, and is made again in the next pass.
+        """
+        askers = jobs.selectExpr("job_id", "chain_id", "coalesce(last_round + 1, 1) AS poll_no")
+        budget = f"try_multiply(batch_size * task_limit, {self._rounds_per_pass:d})"
+        acting_poll = F.when(F.col("acts"), F.col("poll_no"))
+        window_start = F.expr("previous_head - reorg_threshold + 1")
+        return materialize(
+            join_lookup(self._chain.heads(askers, self._polls_per_pass), jobs, "job_id", "inner")
+            .withColumn("resume_at", F.expr("coalesce(saved_head + 1, greatest(start_block, earliest_block))"))
+            .withColumn("last_block", F.expr(f"least(head_block, stop_block, try_add(resume_at - 1, {budget}))"))
+            .withColumn("is_cut", F.expr("last_block < least(head_block, stop_block)"))
+            .withColumn("is_behind_a_cut", _most_before("is_cut"))
+            .where("is_behind_a_cut IS NOT TRUE")
+            .withColumn("previous_head", F.greatest(F.col("resume_at") - 1, _most_before("last_block")))
+            .withColumn("acts", F.col("last_block") > F.col("previous_head"))
+            .withColumn("earlier_poll", _most_before("poll_no"))
+            .withColumn("held_since", F.coalesce(_most_before(acting_poll), F.lit(_SAVED)))
+            .withColumn("tail", F.greatest(F.coalesce("saved_tail", "resume_at"), window_start))
+        )
+
+    def _trace(self, polls: DataFrame) -> DataFrame:
+        """Add the `first_block` to download, the `anchor` hash that it must continue, and whether it `is_too_deep`."""
+        compared = self._compare(polls.where("tail <= previous_head"), "previous_head")
+        forked = polls.join(compared.where("held_hash <> block_hash"), POLL, "left_semi")
+        if not forked.isEmpty():
+            compared = compared.union(self._compare(forked, "tail"))
+        forks = compared.where("held_hash <> block_hash").groupBy(POLL).agg(F.min("block_number").alias("fork_block"))
+        anchors = compared.selectExpr(*POLL, "block_number + 1 AS first_block", "held_hash AS anchor").distinct()
+        return materialize(
+            polls.join(forks, POLL, "left")
+            .withColumn("first_block", F.expr("coalesce(fork_block, previous_head + 1)"))
+            .join(anchors, [*POLL, "first_block"], "left")
+            .withColumn("is_too_deep", F.expr("fork_block <=> tail"))
+            .withColumn("has_ended", _most_before("is_too_deep"))
+            .where("has_ended IS NOT TRUE")
+        )
+
+    def _compare(self, polls: DataFrame, lowest: str) -> DataFrame:
+        """From the `lowest` number to the window's head: the `held_hash` and the node's `block_hash` at each poll."""
+        spans = polls.withColumns({"first_block": F.col(lowest), "last_block": F.col("previous_head")})
+        then_and_now = spans.withColumn("poll_no", F.explode(F.array_remove(F.array("held_since", "poll_no"), _SAVED)))
+        headers = materialize(self._chain.headers(_ranges(then_and_now)).dropDuplicates(_NUMBER))
+        held = headers.unionByName(self._saved_blocks(polls)).toDF("job_id", "held_since", "block_number", "held_hash")
+        numbers = spans.selectExpr(*POLL, "held_since", "explode(sequence(first_block, last_block)) AS block_number")
+        both = numbers.join(held, ["job_id", "held_since", "block_number"]).join(headers, _NUMBER, "left")
+        return materialize(both.select(*_NUMBER, "held_hash", "block_hash"))
+
+    def _saved_blocks(self, of_jobs: DataFrame) -> DataFrame:
+        saved = self.checkpoints.saved().join(of_jobs.select("job_id").distinct(), "job_id", "left_semi")
+        return saved.selectExpr("job_id", f"bigint({_SAVED}) AS poll_no", "inline(blocks)")
+
+    def _checkpoints_after(
+        self, jobs: DataFrame, polls: DataFrame, outcomes: DataFrame, chosen: DataFrame
+    ) -> DataFrame:
+        """Each polled job's window, and as `last_round` the last poll that it need not make again."""
+        held = self._saved_blocks(polls).unionByName(chosen.drop("position"))
+        windows = checkpoints_of(materialize(latest(held, ["job_id", "block_number"], "poll_no")), jobs, lower=False)
+        reached = polls.groupBy("job_id").agg(F.expr("max(poll_no - int(is_cut)) AS polled"))
+        stops = outcomes.where(F.col("status").isin(TOO_DEEP, INTERRUPTED)).select(*POLL, "status")
+        return reached.join(stops, "job_id", "left").join(windows, "job_id", "left").selectExpr(
+            "job_id",
+            "coalesce(blocks, array()) AS blocks",
+            "coalesce(poll_no - 1, polled) AS last_round",
+            f"coalesce(status, '{OK}') AS last_status",
+            "open_status",
+            "trace_to",
+        )
+
+
+def _most_before(value: Column | str) -> Column:
+    """The highest value among a job's earlier polls in this pass, whose number is bounded."""
+    return F.max(value).over(Window.partitionBy("job_id").orderBy("poll_no").rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _ranges(spans: DataFrame) -> DataFrame:
+    bounds = ["first_block AS next_block", "last_block AS end_block"]
+    ranges = span_ranges(spans.selectExpr(*POLL, "chain_id", "batch_size", *bounds))
+    return ranges.select(*POLL, "chain_id", "turn", "first_block", "last_block")
+
+
+def _outcomes(plans: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each job's polls through the first that fails, with the `last_block` to publish.
+
+    A node can change while it is asked, so only blocks that link up from the anchor count. A rewind is published only
+    once the new branch is longer than the old.
+    """
+    anchors = plans.selectExpr(*POLL, "first_block - 1 AS block_number", "anchor AS block_hash")
+    below = anchors.union(blocks.select(anchors.columns)).toDF(*_NUMBER, "hash_below")
+    links = blocks.selectExpr(*POLL, "block_number - 1 AS block_number", "parent_hash")
+    ends = below.join(links, _NUMBER, "left").where("parent_hash IS NULL OR parent_hash <> hash_below")
+    status = F.expr(f"""
+        CASE WHEN is_too_deep THEN '{TOO_DEEP}'
+             WHEN reached < last_block THEN '{INTERRUPTED}'
+             WHEN first_block <= previous_head THEN '{REORG}'
+             ELSE '{OK}' END""")
+    return (
+        plans.join(ends.groupBy(POLL).agg(F.min("block_number").alias("reached")), POLL)
+        .withColumn("status", status)
+        .withColumn("is_behind_a_failure", _most_before(F.col("status") == INTERRUPTED))
+        .where("is_behind_a_failure IS NOT TRUE")
+        .selectExpr(
+            *POLL,
+            "status",
+            "head_block AS chain_latest",
+            "previous_head",
+            "first_block",
+            "if(reached > previous_head, reached, NULL) AS last_block",
+            "batch_size",
+            "task_limit",
+        )
+    )

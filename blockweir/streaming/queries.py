@@ -6,6 +6,7 @@ with a restart from saved state between any two.
 
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +16,33 @@ from blockweir.chain.rounds import ROUND, with_arrival
 from blockweir.functions.decoding import LIST_LENGTHS, decode_message
 from blockweir.functions.messages import EVM_BLOCK
 from blockweir.operators.keyed import join_lookup
+from blockweir.operators.running import numbered
+from blockweir.plans.downloads import with_default_settings
 from blockweir.sinks.checkpoints import as_resume_points
 from blockweir.sinks.table import Batch
+from blockweir.sources.answers import FirstAnswers
+from blockweir.sources.chains import POLL
+from blockweir.sources.devnet_chain import DevnetChain
 from blockweir.sources.replay import Replay, play, stream_table
 from blockweir.sources.tables import SCHEMAS, read_table, read_tables
+from blockweir.streaming.alerts import ChainAlerts
 from blockweir.streaming.backlog import RELEASES_PER_BATCH
 from blockweir.streaming.changefeed import ReorgFeed
 from blockweir.streaming.complete_blocks import CompleteBlocks
 from blockweir.streaming.dry_run import DryRun
 from blockweir.streaming.finality import FinalBlocks
+from blockweir.streaming.follower import NodeFollower
 from blockweir.streaming.formats import DevnetBlocks, EvmBlocks, indexed_logs
 from blockweir.streaming.health import EndpointHealth
 from blockweir.streaming.ingest import LiveIngest
 from blockweir.streaming.log_events import LogEvents
 from blockweir.streaming.log_join import BlockLogJoin
+from blockweir.streaming.node_landing import NodeLanding
 from blockweir.streaming.totals import CanonicalTotals
 from blockweir.workspace import materialize, new_folder, no_rows
 
+_DRILL = "stopped for the restart drill"
+
 
 def replay_rounds(raw_blocks: DataFrame) -> Replay:
     """The fetched blocks as a replay of whole rounds, in the order in which they arrived."""
@@ -68,7 +79,7 @@ class _StoppingIngest(LiveIngest):
 
     def ingest(self, rows: DataFrame, batch: Batch) -> None:
         self.publish(rows, batch)
-        raise InterruptedError("stopped for the restart drill")
+        raise InterruptedError(_DRILL)
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +111,29 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_resume_points(second.checkpoints.read().where("last_round IS NOT NULL"))
 
 
+class _StoppingLanding(NodeLanding):
+    """Stops for good when its second batch has landed, before Spark learns of it."""
+
+    def take(self, due: DataFrame, batch: Batch) -> None:
+        super().take(due, batch)
+        if batch.number == 1:
+            raise InterruptedError(_DRILL)
+
+
+def stream_land_from_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every job from its recorded nodes as a stream that is stopped once midway; count what each round brought."""
+    nodes, folder = FirstAnswers(read_table(spark, data_dir, "node_answers")), new_folder(spark, "node-landing")
+    read_jobs = partial(read_table, spark, data_dir, "ingest_jobs")
+    try:
+        _StoppingLanding(spark, folder, nodes, rounds_per_batch=2).run(read_jobs)
+    except StreamingQueryException as error:
+        if _DRILL not in str(error):
+            raise
+    landing = NodeLanding(spark, folder, nodes)
+    landing.run(read_jobs)
+    return landing.rounds().withColumnRenamed("round_no", "round_index")
+
+
 def devnet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live ingest on the test networks, and return every block that it accepted."""
     ingest = LiveIngest(spark, new_folder(spark, "devnet-ingest"), DevnetBlocks())
@@ -115,6 +149,36 @@ def devnet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def follow_nodes_through_reorgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every test network's node with a wide and with a narrow window, and return all that was published."""
+    mined = read_table(spark, data_dir, "devnet_blocks")
+    nets = mined.selectExpr("net_id AS chain_id").distinct().withColumn("reorg_threshold", F.explode(F.lit([200, 5])))
+    jobs = with_default_settings(numbered(nets, nets.columns, "job_id"))
+    follower = NodeFollower(spark, new_folder(spark, "follower"), lambda: jobs, DevnetChain(mined))
+    follower.run(block_time_s=None)
+    polls = join_lookup(follower.polls.read(), jobs.select("job_id", "reorg_threshold"), "job_id")
+    return join_lookup(follower.table.read().withColumnRenamed("round_no", "poll_no"), polls, POLL).selectExpr(
+        "reorg_threshold AS threshold",
+        "chain_id AS net_id",
+        "poll_no",
+        "block_number",
+        "hash",
+        "parent_hash",
+        "block_number <= previous_head AS replaces",
+    )
+
+
+def stream_chain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reorg of a test network with its depth, and every time that one stopped growing."""
+    mined = read_table(spark, data_dir, "devnet_blocks").drop("memo", "transactions")
+    job = ChainAlerts(spark, new_folder(spark, "alerts"), origin=(mined.agg(F.min("mined_seq")).first()[0] or 0) - 1)
+    replay = Replay(mined, "mined_seq")
+    if not replay.remaining:
+        job.start(replay.stream).awaitTermination()
+    play(job.start, replay)
+    return job.alerts()
+
+
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and summarise every landed round without publishing anything."""
     dry_run = DryRun(spark, "memory")

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blockweir.session import session_settings
 from blockweir.sinks.maintenance import keep_up
@@ -13,7 +13,7 @@ from blockweir.sources.appends import read_appended, stream_appends
 from blockweir.workspace import temporary_steps
 
 _STATE = "spark.sql.streaming.stateStore"
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     # State grows with the data, so it is kept on disk rather than on the heap.
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
@@ -41,12 +41,19 @@ def run_batches(
         keep_up(batch, *tables)
 
     stream = stream_appends(source) if isinstance(source, Table) else source
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_folder)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
+    return start_query(stream.sparkSession, writer, progress_folder, every)
+
+
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, progress_folder: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream at an interval, or else until it has caught up."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A change log makes commits cheap but must be replayed at each start, which only pays in a long run.
     change_log = {f"{_STATE}.rocksdb.changelogCheckpointing.enabled": str(bool(every)).lower()}
-    with session_settings(stream.sparkSession, _STATE_SETTINGS | change_log):
-        return writer.foreachBatch(process).start()
+    with session_settings(spark, STATE_SETTINGS | change_log):
+        return writer.option("checkpointLocation", progress_folder).start()
 
 
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

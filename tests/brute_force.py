@@ -3,7 +3,7 @@
 import json
 import re
 from collections import defaultdict
-from itertools import zip_longest
+from itertools import batched, cycle, zip_longest
 
 
 def quantity(text, limit=2**256):
@@ -246,12 +246,118 @@ def node_replay(jobs, answers) -> list[tuple]:
                 break
             named = [str(log.get("blockHash")).lower() for of_block in logs for log in of_block]
             for number, block in enumerate(blocks, first):
-                last_hash, listed = block["hash"].lower(), block.get("transactions")
-                counts = len(listed) if isinstance(listed, list) else 0, named.count(last_hash)
+                last_hash = block["hash"].lower()
+                counts = listed_transactions(block), named.count(last_hash)
                 rows.append((job_id, number, last_hash, block["parentHash"].lower(), *counts, blocks_id, logs_id))
     return rows
 
 
+def listed_transactions(block: dict) -> int:
+    return len(block["transactions"]) if isinstance(block.get("transactions"), list) else 0
+
+
+def job_ranges(job: dict, head: int):
+    end, size = head if job["stop_block"] is None else min(head, job["stop_block"]), max(job["batch_size"], 1)
+    return ((first, min(first + size - 1, end)) for first in range(job["start_block"], end + 1, size))
+
+
+def first_good_results(answers) -> dict[tuple, list]:
+    recorded = grouped(answers, "job_id", "rpc_method", "first_block", "last_block", order="answer_id")
+    return {request: next(filter(None, map(good_results, given)), None) for request, given in recorded.items()}
+
+
+def offered_ranges(jobs, results: dict[tuple, list]):
+    """Each job that has a head, with that head and its ranges."""
+    for job in jobs:
+        if latest := results.get((job["job_id"], "get_latest", None, None)):
+            yield job, bigint(latest[0]["number"]), job_ranges(job, bigint(latest[0]["number"]))
+
+
+def rested_download(jobs, endpoints, answers) -> list[tuple]:
+    """The ranges of a download whose endpoints take turns and sit out ten after a bad answer."""
+    left = grouped(answers, "endpoint_id", "job_id", "rpc_method", "first_block", "last_block", order="answer_id")
+
+    def caller(job: dict, for_logs: bool):
+        in_use = (row for row in endpoints if row["chain_id"] == job["chain_id"] and row["weight"] > 0)
+        members = sorted(row["endpoint_id"] for row in in_use if row["url"].startswith("archive:") == for_logs)
+        turns, skips = cycle(members), dict.fromkeys(members, 0)
+
+        def call(*request) -> tuple:
+            failed = 0
+            while any(left[member, job["job_id"], *request] for member in members):
+                member = next(turns)
+                if skips[member]:
+                    skips[member] -= 1
+                elif queue := left[member, job["job_id"], *request]:
+                    if results := good_results(answer := queue.pop(0)):
+                        return answer["answer_id"], failed, results
+                    failed += 1
+                    skips[member] = 10 * (request[0] != "get_latest" and (answer["duration_ms"] or 0) <= 10_000)
+            return None, failed, None
+
+        return call
+
+    rows = []
+    for job in jobs:
+        ask, ask_archive = caller(job, False), caller(job, True)
+        latest = ask("get_latest", None, None)[2]
+        for span in job_ranges(job, bigint(latest[0]["number"])) if latest else ():
+            blocks, logs = ask("get_blocks", *span), ask_archive("get_logs", *span)
+            rows.append((job["job_id"], *span, blocks[0], logs[0], blocks[1] + logs[1]))
+            if None in (blocks[0], logs[0]):
+                break
+    return rows
+
+
+def take_block(held: dict[int, dict], row: dict) -> int | None:
+    """Let a test network's node or window take a row. Returns how many blocks that dropped; None if it was refused."""
+    number = row["block_number"]
+    below, beside = (held.get(at, {}).get("block_hash") for at in (number - 1, number))
+    if held and (below != row["parent_hash"] or beside == row["block_hash"]):
+        return None
+    dropped = [held.pop(at) for at in list(held) if at >= number]
+    held[number] = row
+    return len(dropped)
+
+
+def chain_alerts(mined, window_size: int = 200) -> list[tuple]:
+    alerts, end = [], max(row["mined_seq"] for row in mined)
+    for (net_id,), rows in grouped(mined, "net_id", order="mined_seq").items():
+        held, peaks = {}, []
+        for row in rows:
+            if (depth := take_block(held, row)) is None:
+                continue
+            held = dict(sorted(held.items())[-window_size:])
+            alerts += [(row["mined_seq"], "REORG", net_id, row["block_number"], row["block_hash"], depth)] * (depth > 0)
+            peaks += [row] * (not peaks or row["block_number"] > peaks[-1]["block_number"])
+        for peak, following in zip(peaks, [*peaks[1:], {"mined_seq": end}]):
+            if following["mined_seq"] > peak["mined_seq"] + 5:
+                alerts.append((peak["mined_seq"], "STALL", net_id, peak["block_number"], peak["block_hash"], None))
+    return alerts
+
+
+def followed_blocks(mined, threshold: int) -> list[tuple]:
+    """What followers publish that look at their network's node after every fifth row and the last."""
+    published = []
+    for (net_id,), rows in grouped(mined, "net_id", order="mined_seq").items():
+        node, window = {}, {}
+        for poll_no, arrived in enumerate(batched(rows, 5), 1):
+            for row in arrived:
+                take_block(node, row)
+            if window and max(node) <= max(window):
+                continue
+            changed = [number for number, own in window.items() if node[number]["block_hash"] != own]
+            start = min(changed, default=max(window) + 1 if window else min(node))
+            if window and start == min(window):
+                break
+            for number in range(start, max(node) + 1):
+                own, parent = node[number]["block_hash"], node[number]["parent_hash"]
+                published.append((threshold, net_id, poll_no, number, own, parent, number in window))
+                window[number] = own
+            window = dict(sorted(window.items())[-threshold:])
+    return published
+
+
 def counts_in_force(known) -> list[dict]:
     entries = (row | {name: lower(row[name]) for name in ("block_hash", "tx_hash")} for row in known)
     return list(last_of(entries, "chain_id", "block_number", "block_hash", "tx_hash", order="known_id").values())

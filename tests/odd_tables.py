@@ -335,7 +335,7 @@ class _Tables(random.Random):
 
     def add_node_answers(self, job: dict) -> None:
         start, size = job["start_block"], max(job["batch_size"], 1)
-        head = start + self.choice([-1, 7, 30, 30, 10**15])
+        head = start + self.choice([-1, 7, 30, 30, 3000 if job["stop_block"] is None else 10**15])
         self.add_answers(job, "get_latest", None, None, [{"number": hex(max(head, 0))}])
         end = min(head, start + 30, head if job["stop_block"] is None else job["stop_block"])
         for first in range(start, end + 1, size):

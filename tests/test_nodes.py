@@ -3,23 +3,25 @@
 import json
 import urllib.error
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from blockweir.blocks.payloads import with_list_lengths
-from blockweir.chain.canonical import version_flags
-from blockweir.jobs.download import download, working_endpoints
+from blockweir.jobs.download import Download, working_endpoints
 from blockweir.jobs.node_ingest import NodeIngest
-from blockweir.monitoring.progress import run_metrics, task_histograms
-from blockweir.monitoring.requests import counts_by_endpoint
-from blockweir.sources.answers import RecordedNodes
-from blockweir.sources.nodes import FetchSettings, LiveNodes, call_log, exchange, request_body
-from blockweir.streaming.follower import NodeFollower
+from blockweir.monitoring.progress import run_metrics
+from blockweir.sources.answers import RecordedNodes, RestingEndpoints
+from blockweir.sources.nodes import FetchSettings, LiveNodes, exchange, request_body
+from blockweir.workspace import task_count
 from tests.support import NOON, Stop, block_hash, frame, job, stop_once, tuples
 
 
-def nodes(head: int, forks: tuple = (), **settings) -> FetchSettings:
-    """Nodes of chain 1, whose blocks have two logs each. A node's url names its defect."""
+def nodes(head: int, forks: tuple = (), journal: Path | None = None, **settings) -> FetchSettings:
+    """Nodes of chain 1, whose blocks have two logs each. A node's url names its defect.
+
+    Each request's body is noted in the file `journal`.
+    """
     hashes = {number: block_hash(number, forks) for number in range(-1, head + 1)}
 
     def result(url: str, method: str, params: list):
@@ -42,7 +44,10 @@ def nodes(head: int, forks: tuple = (), **settings) -> FetchSettings:
 
     def transport(url: str, body: str, timeout: float) -> str:
         asked[body] += 1
-        if url == "down" or (url == "busy" and asked[body] <= 150):
+        if journal:
+            with journal.open("a") as lines:
+                lines.write(f"{body}\n")
+        if url == "down" or (url == "busy" and asked[body] <= 150) or (url == "lacks-2" and '"0x2"' in body):
             raise urllib.error.HTTPError(url, 503, "Service Unavailable", None, None)
         return json.dumps(
             [{"id": call["id"], "result": result(url, call["method"], call["params"])} for call in json.loads(body)]
@@ -89,29 +94,72 @@ def test_each_kind_of_failure_is_named(answer, failure):
     assert exchange("node", request_body("get_blocks", 1, 2), FetchSettings(transport))[1:] == failure
 
 
-def test_every_job_is_downloaded_while_a_failed_endpoint_rests(spark):
+def test_every_job_is_downloaded_while_a_failed_endpoint_rests_from_pass_to_pass(spark, tmp_path):
     jobs = [job(1, stop_block=398), job(2, chain_id=7, stop_block=0), job(3, start_block=390)]
     live = LiveNodes(endpoints(spark, "down", "fine", "archive:fine"), nodes(400, rest_turns=1000))
-    replies, report = download(frame(spark, "ingest_jobs", jobs), live, ranges=50)
+    download = Download(spark, str(tmp_path), live)
+    report = download.run(frame(spark, "ingest_jobs", jobs), ranges=70)
     assert tuples(report, "job_id", "status", "block_count", "log_count") == [
         (1, "COMPLETE", 399, 798),
         (2, "NO_HEAD", 0, 0),
         (3, "WAITING", 11, 22),
     ]
-    failures = call_log(replies).where("failure = 'http' AND error_code = 503 AND endpoint_id = 0")
-    assert 1 <= failures.count() <= len(replies.inputFiles())
+    assert len(download.complete.versions()) == 3
+    failures = download.calls.read().where("error_code = 503 AND endpoint_id = 0 AND rpc_method = 'get_blocks'")
+    assert 1 <= failures.count() <= task_count(spark)
+    assert failures.where("job_id = 1 AND first_block >= 140").isEmpty()
+    blocks, logs = download.landed.blocks.read(), download.landed.logs.read()
+    assert [row[1] for row in tuples(blocks.where("job_id = 1"), "fetch_id", "block_number")] == list(range(399))
+    assert logs.select("log_id").distinct().count() == logs.where("endpoint_id = 2").count() == 820
+
 
+def test_a_node_that_fails_150_times_still_completes_its_range(spark, tmp_path):
+    download = Download(spark, str(tmp_path), LiveNodes(endpoints(spark, "fine", "archive:busy"), nodes(1)))
+    assert tuples(download.run(frame(spark, "ingest_jobs", [job(stop_block=1)]))) == [(1, "COMPLETE", 2, 1, 150, 2, 4)]
 
-def test_a_node_that_fails_150_times_still_completes_its_range(spark):
-    jobs = frame(spark, "ingest_jobs", [job(stop_block=1)])
-    _, report = download(jobs, LiveNodes(endpoints(spark, "fine", "archive:busy"), nodes(1)))
-    assert tuples(report) == [(1, "COMPLETE", 1, None, 2, 2, 1 + 151, 2, 4)]
 
+def test_a_download_halts_at_a_request_that_is_given_up_and_resumes_there(spark, tmp_path, monkeypatch):
+    def download(log_node: str) -> Download:
+        live = LiveNodes(endpoints(spark, "fine", log_node), nodes(5, give_up_after_s=0))
+        return Download(spark, str(tmp_path), live)
 
-def test_a_request_that_is_given_up_shows_in_the_report(spark):
-    jobs = frame(spark, "ingest_jobs", [job(stop_block=1)])
-    _, report = download(jobs, LiveNodes(endpoints(spark, "fine", "archive:down"), nodes(1, give_up_after_s=0)))
-    assert tuples(report) == [(1, "UNANSWERED", 1, 0, 2, 1, 2, 2, 0)]
+    jobs, stopped = frame(spark, "ingest_jobs", [job(stop_block=5)]), download("archive:lacks-2")
+    stop_once(monkeypatch, stopped.complete)
+    with pytest.raises(Stop):
+        stopped.run(jobs)
+    assert tuples(download("archive:fine").run(jobs)) == [(1, "NO_LOGS", 2, 5, 1, 2, 4)]
+    assert tuples(stopped.ranges(), "first_block", "lacking") == [(0, None), (2, "NO_LOGS")]
+    assert tuples(download("archive:fine").run(jobs)) == [(1, "COMPLETE", 6, 5, 0, 6, 12)]
+    assert tuples(stopped.landed.blocks.read(), "block_number") == [(number,) for number in range(6)]
+
+
+@pytest.mark.parametrize("ranges_per_pass", [1, 1024])
+def test_replayed_endpoints_rest_alike_in_passes_of_any_size(spark, tmp_path, ranges_per_pass):
+    """Endpoint 0 fails the head and times out once, neither of which rests it. Its refusal of block 1 does."""
+    answers = []
+
+    def record(endpoint_id: int, method: str, number: int | None, text: str, **defect) -> None:
+        request = {"job_id": 1, "chain_id": 1, "rpc_method": method, "first_block": number, "last_block": number}
+        facts = {"answer_id": len(answers), "endpoint_id": endpoint_id, "asked_at": NOON, "http_status": 200}
+        answers.append(request | facts | {"reply_text": text} | defect)
+
+    record(0, "get_latest", None, "")
+    record(1, "get_latest", None, blocks_reply((0, 3)))
+    for number, defect in enumerate([{"duration_ms": 3001}, {"http_status": 429}, {}, {}]):
+        record(0, "get_blocks", number, blocks_reply((0, number)), **defect)
+        record(1, "get_blocks", number, blocks_reply((0, number)))
+        record(2, "get_logs", number, '[{"id": 0, "result": []}]')
+    urls, settings = endpoints(spark, "a", "b", "archive:c"), FetchSettings(timeout_s=3, rest_turns=1)
+    download = Download(spark, str(tmp_path), RestingEndpoints(frame(spark, "node_answers", answers), urls, settings))
+    report = download.run(frame(spark, "ingest_jobs", [job(batch_size=1)]), ranges_per_pass)
+    assert tuples(report) == [(1, "WAITING", 4, 3, 2, 4, 0)]
+    calls = download.calls.read().where("rpc_method = 'get_blocks'")
+    assert tuples(calls, "first_block", "endpoint_id", "failure") == [
+        *((0, 0, "timeout"), (0, 1, None)),
+        *((1, 0, "http"), (1, 1, None)),
+        (2, 1, None),
+        (3, 0, None),
+    ]
 
 
 def test_recorded_endpoints_take_turns_until_one_answers_well(spark):
@@ -155,6 +203,9 @@ def test_the_ingest_from_nodes_resumes_within_a_range_and_doubles_nothing(spark,
         stopped.run(jobs, ranges=1)
     assert tuples(ingest(7).run(jobs, ranges=2)) == [(1, "WAITING", 8, 7), (2, "COMPLETE", 4, 7)]
     assert tuples(ingest(9, forks=(7,)).run(jobs))[0] == (1, "BROKEN_LINK", 8, 9)
+    recorded = [table.read().count() for table in (stopped.downloads, stopped.timings)]
+    ingest(9, forks=(7,)).run(jobs)
+    assert [table.read().count() for table in (stopped.downloads, stopped.timings)] == recorded
 
     rows = with_list_lengths(stopped.table.read())
     assert tuples(rows, "job_id", "block_number") == [(1, n) for n in range(8)] + [(2, n) for n in range(4)]
@@ -165,24 +216,3 @@ def test_the_ingest_from_nodes_resumes_within_a_range_and_doubles_nothing(spark,
     assert tuples(run_metrics(jobs, timings), "blocks_published", "chain_latest_block") == [(4, 7), (8, 9)]
     assert timings.where("duration_ms IS NULL").isEmpty()
     assert timings.select("timing_id").distinct().count() == timings.count()
-
-
-def test_the_follower_gets_through_a_stop_and_a_reorg(spark, tmp_path, monkeypatch):
-    jobs = frame(spark, "ingest_jobs", [job(stop_block=11, batch_size=3, task_limit=4)])
-    urls = endpoints(spark, "fine", "archive:fine")
-    first = NodeFollower(lambda: jobs, urls, str(tmp_path), nodes(8))
-    stop_once(monkeypatch, first.ingest.checkpoints)
-    with pytest.raises(Stop):
-        first.run()
-
-    second = NodeFollower(lambda: jobs, urls, str(tmp_path), nodes(20, forks=(7,)))
-    assert tuples(second.run()) == [(1, 11, 20, "DONE")]
-    table = second.ingest.table.read()
-    in_order = [row[1:] for row in tuples(version_flags(table), "publish_seq", "block_number", "on_chain")]
-    assert in_order == [*((number, number < 7) for number in range(9)), *((number, True) for number in range(7, 12))]
-    assert set(tuples(with_list_lengths(table), "tx_count", "log_count")) == {(1, 2)}
-    counts = dict(tuples(counts_by_endpoint(second.calls.read(), urls), "rpc_method", "request_count"))
-    assert counts == {"get_blocks": 6, "get_logs": 6, "get_light_blocks": 1, "get_latest": 5}
-    timings = second.timings()
-    assert tuples(run_metrics(jobs, timings)) == [(1, 0, 11, 3, 9 + 3 + 5, 9 + 5, 11, 11, 20)]
-    assert tuples(task_histograms(timings).where("task_type = 'publish' AND le = '+Inf'"), "bucket_count") == [(2,)]
