@@ -19,7 +19,7 @@ from blockweir.workspace import materialize
 # Spark prunes by each join key on its own. With chain and partition as one key, it opens just the pairs asked for.
 _ASKED_ROWS = """
     SELECT /*+ BROADCAST(asked) */ *
-    FROM {name} AS blocks LEFT SEMI JOIN (SELECT * FROM {{partitions}} WHERE requested = true) AS asked
+    FROM {name} AS blocks LEFT SEMI JOIN (SELECT * FROM {{partitions}} WHERE hits > 0) AS asked
         ON concat(blocks.chain_id, '/', blocks.block_partition) = concat(asked.chain_id, '/', asked.block_partition)"""
 
 # Rows are summed up in the nested cells of `operators.ranges`, so a range reads a few sums and not its rows. A number
@@ -108,7 +108,7 @@ class NamedBlocks:
         return bounds.withColumns({"first_partition": first, "last_partition": last})
 
     def _partitions(self, ranges: DataFrame) -> DataFrame:
-        """The catalog's list of partitions, with whether each is `requested`. Being metadata, it can be broadcast."""
+        """The catalog's list of partitions, with `hits` where ranges reach. Being metadata, it can be broadcast."""
         values = F.str_to_map("partition", F.lit("/"), F.lit("="))
         listed = self._spark.sql(f"SHOW PARTITIONS {self.name}")
         stored = listed.select(*(values[name].cast("bigint").alias(name) for name in PARTITION))
@@ -117,7 +117,7 @@ class NamedBlocks:
         covers = cells_of_ranges(spans, F.col("first_partition"), F.col("last_partition"))
         asked = covers.select("chain_id", *CELL).distinct().withColumn("hit", F.lit(1))
         met = cells_of_points(stored, "block_partition").join(asked, ["chain_id", *CELL], "left")
-        return materialize(met.groupBy(PARTITION).agg((F.count("hit") > 0).alias("requested")))
+        return materialize(met.groupBy(PARTITION).agg(F.count("hit").alias("hits")))
 
     def _properties(self) -> dict[str, str]:
         return {
