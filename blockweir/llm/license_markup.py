@@ -3,9 +3,10 @@
     <<beginOptional>> wording that may be absent <<endOptional>>
     <<var;name="holder";words="1-12">>          any words, between the two counts
     <<var;name="noun";match="software|work">>   one of the listed wordings
+    <<var;name="year";match=".{0,40}">>         as many words as can stand in so many characters; also .+ and .*
 
 All other wording is mandatory. Case, spacing and ASCII punctuation never matter, so comment signs and line breaks do
-not disturb a match.
+not disturb a match. Any other regular expression in `match` is refused, since it would be misread as wording.
 """
 
 import re
@@ -19,6 +20,11 @@ from blockweir.llm.words import NOT_ALPHANUMERIC, Words
 
 _DEFAULT_WORDS = "1-20"
 
+# The length that SPDX's own templates give a replaceable text without a natural end.
+_OPEN_ENDED_CHARACTERS = 5000
+_ANY_CHARACTERS = re.compile(r"\.(?:(?P<sign>[*+])|\{(?P<least>\d+),(?P<most>\d*)\})\??")
+_WORDINGS = re.compile(r"(\((?:\?:)?)?(?P<choice>(?:[^\\()\[\]{}*+?^$]|\\[^\w|])*)(?(1)\)(?P<optional>\?)?)")
+
 
 class Step(NamedTuple):
     """A move to a later state that takes one given word, any word, or none."""
@@ -52,7 +58,7 @@ class Automaton:
             elif tag == "endOptional" and optional_from:
                 automaton._join([optional_from.pop(), automaton.last])
             elif tag == "var" and "match" in attributes:
-                automaton._add_choice(attributes["match"].split("|"))
+                automaton._add_pattern(attributes["match"])
             elif tag == "var":
                 automaton._add_gap(*map(int, attributes.get("words", _DEFAULT_WORDS).split("-", 1)))
             else:
@@ -110,6 +116,15 @@ class Automaton:
         for source in set(sources):
             self.steps[source].append(Step(self.last, False))
 
+    def _add_pattern(self, pattern: str) -> None:
+        if gap := _ANY_CHARACTERS.fullmatch(pattern):
+            needs_a_word = gap["sign"] == "+" or int(gap["least"] or 0) > 0
+            self._add_gap(int(needs_a_word), (int(gap["most"] or _OPEN_ENDED_CHARACTERS) + 1) // 2)
+        elif listed := _WORDINGS.fullmatch(pattern):
+            self._add_choice(listed["choice"].split("|") + [""] * bool(listed["optional"]))
+        else:
+            raise ValueError(f"the pattern {pattern!r} is neither a choice of wordings nor a run of any characters")
+
     def _add_choice(self, wordings: list[str]) -> None:
         origin, ends = self.last, []
         for wording in wordings:

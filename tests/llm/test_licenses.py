@@ -18,6 +18,8 @@ PIECES = {
     '<<var;name="n";words="1-3">>': ".{1,3}",
     '<<var;name="n";words="0-2">>': ".{0,2}",
     '<<var;name="n";match="a b|c|">>': "(ab|c|)",
+    '<<var;name="n";original="c";match="(b\\.|c a)?">>': "(b|ca)?",
+    '<<var;name="n";original="c";match=".{1,5}">>': ".{1,3}",
     "<<beginOptional>> b <<beginOptional>> a a <<endOptional>> <<endOptional>>": "(b(aa)?)?",
 }
 
@@ -52,6 +54,21 @@ def test_broken_markup_is_refused(markup):
         Automaton.compile(markup)
 
 
+@pytest.mark.parametrize(("pattern", "may_be_empty"), [(".{0,5000}", 1), (".*", 1), (".+", 0), (".{3,}", 0)])
+def test_a_pattern_for_any_text_takes_a_holders_name(pattern, may_be_empty):
+    automaton = Automaton.compile(f'Copyright <<var;name="holder";match="{pattern}">> All rights reserved')
+    # The holder is made up for the test.
+    for holder, fits in (("(c) 2031 Ada Exampleton and Friends", True), ("", may_be_empty), ("x " * 2501, False)):
+        prints = license_words(pa.array([f"Copyright {holder}. All rights reserved."])).fingerprints()
+        assert len(automaton.run(prints, np.array([0]), np.array([len(prints)]))) == fits
+
+
+@pytest.mark.parametrize("pattern", ["[0-9]{4}", "authors?", r"\d+", "(a|b) c", "name .+"])
+def test_other_patterns_are_refused_rather_than_misread(pattern):
+    with pytest.raises(ValueError, match="neither a choice"):
+        Automaton.compile(f'Copyright <<var;name="holder";match="{pattern}">> reserved')
+
+
 def test_every_template_accepts_its_wording_and_nothing_with_a_word_changed(spark):
     templates, cases = load_templates(), []
     for template in templates:
