@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blockweir.blocks.selection import BY_HASH, full_rows
-from blockweir.chain.reads import range_contents
 from blockweir.chain.rounds import ROUND
 from blockweir.functions.common import lowered, or_zero
 from blockweir.functions.quantities import as_epoch_seconds, utc_day
@@ -100,39 +99,26 @@ def task_histograms(timings: DataFrame) -> DataFrame:
     )
 
 
-def throughput_by_range_size(
-    timings: DataFrame, jobs: DataFrame, raw_blocks: DataFrame, raw_logs: DataFrame
-) -> DataFrame:
+def throughput_by_range_size(timings: DataFrame, jobs: DataFrame, contents: DataFrame) -> DataFrame:
     """Per chain and size of a download range, how long a task takes and what it brings in per second.
 
-    This is a load test read off real runs, for choosing `batch_size`. Transactions and logs are known only for
-    the `covered_tasks`, whose every number has a current block, so their rates count those tasks' time alone and are
-    null without any.
+    This is a load test read off real runs, for choosing `batch_size`. The `covered_tasks` are those that counted both
+    their transactions and their logs. These two rates count those tasks' time alone and are null without any.
     """
-    tasks = timings.where("task_type = 'single-task' AND duration_ms > 0").selectExpr(
-        "timing_id",
-        "job_id",
-        "first_block AS from_block",
-        "last_block AS to_block",
-        "block_count AS range_size",
-        "duration_ms",
-    )
-    ranges = join_lookup(tasks.distinct(), jobs.select("job_id", "chain_id"), "job_id", "inner")
-    is_covered = F.col("block_count") - 1 == F.col("to_block") - F.col("from_block")
-
-    def covered_rate(amount: str) -> Column:
-        return 1000 * (F.sum(F.when(is_covered, F.col(amount))) / F.sum(F.when(is_covered, F.col("duration_ms"))))
-
+    downloads = timings.where("task_type = 'single-task' AND duration_ms > 0")
+    tasks = downloads.selectExpr("timing_id", "job_id", "block_count AS range_size", "duration_ms").distinct()
+    counted = tasks.join(contents.dropna().distinct(), "timing_id", "left")
+    covered_ms = F.sum(F.when(F.isnotnull("tx_count"), F.col("duration_ms")))
     return (
-        range_contents(ranges, raw_blocks, raw_logs)
+        join_lookup(counted, jobs.select("job_id", "chain_id"), "job_id", "inner")
         .groupBy("chain_id", "range_size")
         .agg(
             F.count("*").alias("task_count"),
             F.avg("duration_ms").alias("mean_ms"),
             (F.sum("range_size") / F.sum("duration_ms") * 1000).alias("blocks_per_s"),
-            F.count_if(is_covered).alias("covered_tasks"),
-            covered_rate("total_txs").alias("txs_per_s"),
-            covered_rate("total_logs").alias("logs_per_s"),
+            F.count("tx_count").alias("covered_tasks"),
+            (F.sum("tx_count") / covered_ms * 1000).alias("txs_per_s"),
+            (F.sum("log_count") / covered_ms * 1000).alias("logs_per_s"),
         )
     )
 

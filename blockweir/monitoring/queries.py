@@ -19,7 +19,7 @@ def duration_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def download_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks, transactions and logs downloaded per second, by chain and range size."""
-    inputs = read_tables(spark, data_dir, "task_timings", "ingest_jobs", "raw_blocks", "raw_logs")
+    inputs = read_tables(spark, data_dir, "task_timings", "ingest_jobs", "task_contents")
     return progress.throughput_by_range_size(*inputs)
 
 

@@ -1,18 +1,9 @@
-WITH blocks AS (
-    SELECT chain_id, block_number, tx_count, log_count
-    FROM current_blocks LEFT JOIN log_counts USING (chain_id, block_hash)
-), tasks AS (
-    SELECT timing_id, j.chain_id, block_count, duration_ms, sum(tx_count) AS txs, sum(log_count) AS logs,
-           count(block_number) = max(last_block - first_block + 1) AS covered
-    FROM (SELECT DISTINCT * FROM task_timings) JOIN ingest_jobs j USING (job_id)
-    LEFT JOIN blocks b ON b.chain_id = j.chain_id AND block_number BETWEEN first_block AND last_block
-    WHERE task_type = 'single-task' AND duration_ms > 0
-    GROUP BY ALL
-)
 SELECT chain_id, block_count AS range_size, count(*) AS task_count, avg(duration_ms) AS mean_ms,
        1000 * sum(block_count) / sum(duration_ms) AS blocks_per_s,
-       count(*) FILTER (covered) AS covered_tasks,
-       1000 * sum(coalesce(txs, 0)) FILTER (covered) / sum(duration_ms) FILTER (covered) AS txs_per_s,
-       1000 * sum(coalesce(logs, 0)) FILTER (covered) / sum(duration_ms) FILTER (covered) AS logs_per_s
-FROM tasks
+       count(tx_count) AS covered_tasks,
+       1000 * sum(tx_count) / sum(duration_ms) FILTER (tx_count IS NOT NULL) AS txs_per_s,
+       1000 * sum(log_count) / sum(duration_ms) FILTER (tx_count IS NOT NULL) AS logs_per_s
+FROM (SELECT DISTINCT * FROM task_timings) JOIN ingest_jobs USING (job_id)
+LEFT JOIN (SELECT DISTINCT * FROM task_contents WHERE tx_count IS NOT NULL AND log_count IS NOT NULL) USING (timing_id)
+WHERE task_type = 'single-task' AND duration_ms > 0
 GROUP BY ALL

@@ -56,6 +56,7 @@ SCHEMAS = {
     "task_timings": """
         timing_id bigint, job_id bigint, round_no bigint, task_type string, first_block bigint,
         last_block bigint, block_count int, chain_latest bigint, finished_at timestamp, duration_ms bigint""",
+    "task_contents": "timing_id bigint, tx_count bigint, log_count bigint",
     "node_answers": """
         answer_id bigint, job_id bigint, chain_id bigint, endpoint_id bigint, rpc_method string, first_block bigint,
         last_block bigint, asked_at timestamp, duration_ms bigint, http_status int, reply_text string""",

@@ -69,6 +69,9 @@ class _Tables(random.Random):
         self.add_known_counts()
         for job in self.rows["ingest_jobs"]:
             self.add_node_answers(job)
+        for timing_id in self.sample(sorted({row["timing_id"] for row in self.rows["task_timings"]}), 300):
+            counts = {name: self.maybe(self.randrange(99)) for name in ("tx_count", "log_count")}
+            self.add("task_contents", {"timing_id": timing_id} | counts, repeats=0.1)
 
     def chance(self, share: float) -> bool:
         return self.random() < share

@@ -287,9 +287,9 @@ def test_rates_count_only_the_time_of_tasks_whose_contents_are_known(spark):
     spans = [(0, 500), (10, 1000), (1, 1500)]
     tasks = [task | {"timing_id": n, "first_block": n, "last_block": n + 1, "duration_ms": ms} for n, ms in spans]
     tasks.append(task | {"timing_id": 99, "block_count": 1, "first_block": 99, "last_block": 99, "duration_ms": 250})
-    blocks = fetched(0, [0, 1], transactions=[{}] * 3)
-    landed = frame(spark, "raw_blocks", blocks), frame(spark, "raw_logs", [logged(1, 1, 0)])
-    rates = throughput_by_range_size(frame(spark, "task_timings", tasks), frame(spark, "ingest_jobs", [job()]), *landed)
+    counts = [{"timing_id": 0, "tx_count": 6, "log_count": 1}] * 2 + [{"timing_id": 10, "tx_count": 9}]
+    tables = {"task_timings": tasks, "ingest_jobs": [job()], "task_contents": counts}
+    rates = throughput_by_range_size(*(frame(spark, name, rows) for name, rows in tables.items()))
     assert tuples(rates) == [(1, 1, 1, 250.0, 4.0, 0, None, None), (1, 2, 3, 1000.0, 2.0, 1, 12.0, 2.0)]
 
 
