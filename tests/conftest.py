@@ -36,7 +36,8 @@ def pytest_collection_modifyitems(items):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails is run again.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC, so that a result which depends on the session's zone shows.

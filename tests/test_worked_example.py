@@ -242,3 +242,25 @@ def example(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_query_gives_the_rows_worked_out_by_hand(example, name):
     assert_same_rows(example.run(named_queries()[name]), EXPECTED[name])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fetch_from_live_nodes",
+        "follow_nodes_through_reorgs",
+        "ingest_arrival_metrics",
+        "ingest_backlog_by_budget",
+        "locate_forks_by_probing",
+        "lookup_blocks_by_hash",
+        "pace_publish_groups",
+        "query_block_catalog",
+        "scan_nodes_as_table",
+        "stream_chain_alerts",
+        "stream_land_from_nodes",
+    ],
+)
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    for table in SCHEMAS:
+        pq.write_table(arrow_table(table, []), tmp_path / f"{table}.parquet")
+    assert Dataset(spark, tmp_path).run(named_queries()[name]) == []
