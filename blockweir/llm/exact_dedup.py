@@ -54,6 +54,15 @@ class DigestIndex:
         entries = store(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
         store(self.unseen(entries)).repartition(self.buckets, "digest").write.insertInto(self._table)
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy at the new `path` with one file per bucket, and with other `buckets` if the index has outgrown these.
+
+        Every load adds a file to each bucket, so switch to such a copy now and then. A repeat completes a broken one.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        copy.admit(self.read().withColumnRenamed("keep_id", "doc_id"))
+        return copy
+
 
 def deduplicate(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFrame:
     """Admit documents to the index and tell, for each, which document with the same text stays.

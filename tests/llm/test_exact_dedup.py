@@ -33,6 +33,14 @@ def test_another_session_continues_the_index_and_a_repeat_adds_nothing(spark, tm
     assert (index.buckets, tuples(index.read(), "keep_id")) == (3, [(2,), (7,)])
 
 
+def test_a_compacted_copy_has_one_file_per_bucket_and_the_same_entries(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    deduplicate(documents(spark, [(doc_id, f"text {doc_id % 50}") for doc_id in range(60)]), index, loads=3)
+    copy = index.compacted(str(tmp_path / "new"), buckets=3)
+    assert [len(list(tmp_path.glob(f"{name}/digests/*.parquet"))) for name in ("old", "new")] == [6, 3]
+    assert tuples(copy.read()) == tuples(index.read())
+
+
 def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=3)
     deduplicate(documents(spark, [(1, "a"), (2, "b")]), index)
