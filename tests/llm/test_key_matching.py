@@ -1,10 +1,14 @@
+import random
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 from blockweir.llm.key_matching import KeyMatcher, match_keys, records
+from blockweir.llm.substring_dedup import _Anchors
 from blockweir.llm.words import Words, distinct
 from tests.llm.support import documents
-from tests.support import rows_of
+from tests.support import rows_of, tuples
 
 
 class LargestMeeting(KeyMatcher):
@@ -34,3 +38,21 @@ def test_a_key_in_every_document_is_counted_whole_but_never_gathered(spark, tiny
     meetings = rows_of(match_keys(docs, LargestMeeting(), expected_keys=6000))
     assert max(row["uses"] for row in meetings) == 3000
     assert max(row["met"] for row in meetings) < 50
+
+
+class FailingOnce(_Anchors):
+    """Loses the first attempt of every task, part of the way through its work."""
+
+    def settle(self, entries):
+        settled = super().settle(entries)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+        return settled
+
+
+def test_tasks_that_are_run_again_give_the_same_rows(spark, tiny_buckets, travels_with_tasks):
+    draw = random.Random(0)
+    docs = documents(spark, [(doc_id, " ".join(draw.choices("abcde", k=30))) for doc_id in range(60)])
+    texts = docs.select("doc_id", "text")
+    steady, shaken = (tuples(match_keys(texts, kind(8, 4), expected_keys=1800)) for kind in (_Anchors, FailingOnce))
+    assert shaken == steady != []

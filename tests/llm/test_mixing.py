@@ -69,3 +69,23 @@ def test_documents_are_drawn_in_proportion_to_their_importance(spark):
 def test_no_rows_or_no_words(spark, rows):
     mix = mix_sources(documents(spark, rows), repeating_weights([1]))
     assert tuples(mix, "doc_id", "target", "taken") == [(row[0], 0.0, 0) for row in rows]
+
+
+def test_the_draw_is_the_start_of_a_plain_pareto_ranking(spark):
+    draw = random.Random(5)
+    sizes = {doc_id: draw.choice([1, 4, 16, 64]) for doc_id in range(400)}
+    docs = documents(spark, [(doc_id, "w " * size, "only") for doc_id, size in sizes.items()])
+    mix = mix_sources(docs, repeating_weights([1]), share=1.3, importance=lambda size: F.pow(size, -0.5), seed=9)
+
+    rest, low, high = 0.3 * sum(sizes.values()), 0.0, 8.0
+    for _ in range(60):
+        scale = (low + high) / 2
+        chances = {doc_id: min(1, scale * size**-0.5) for doc_id, size in sizes.items()}
+        low, high = (scale, high) if sum(chances[n] * sizes[n] for n in sizes) < rest else (low, scale)
+    hashes = dict(tuples(docs.select("doc_id", F.xxhash64("doc_id", F.lit(9)))))
+    uniform = {doc_id: ((value % 2**64 >> 12) + 0.5) / 2**52 for doc_id, value in hashes.items()}
+    expected, words = {}, 0
+    for n in sorted(sizes, key=lambda n: uniform[n] / (1 - uniform[n]) * (1 - chances[n]) / chances[n]):
+        expected[n] = 1 + (chances[n] == 1 or words + sizes[n] / 2 < rest)
+        words += sizes[n]
+    assert 1 in chances.values() and dict(tuples(mix, "doc_id", "copies")) == expected
