@@ -24,6 +24,9 @@ from blockweir.workspace import materialize
 
 REORG, STALL = "REORG", "STALL"
 
+# One task puts a network's rows of a micro-batch in order, so batches should not be much larger than this.
+ROWS_PER_BATCH = 4_000_000
+
 _ALERTS = "mined_seq bigint, kind string, net_id bigint, block_number bigint, block_hash string, depth bigint"
 
 

@@ -23,9 +23,9 @@ from blockweir.sinks.table import Batch
 from blockweir.sources.answers import FirstAnswers
 from blockweir.sources.chains import POLL
 from blockweir.sources.devnet_chain import DevnetChain
-from blockweir.sources.replay import Replay, play, stream_table
+from blockweir.sources.replay import SLICES, Replay, play, stream_table
 from blockweir.sources.tables import SCHEMAS, read_table, read_tables
-from blockweir.streaming.alerts import ChainAlerts
+from blockweir.streaming.alerts import ROWS_PER_BATCH, ChainAlerts
 from blockweir.streaming.backlog import RELEASES_PER_BATCH
 from blockweir.streaming.changefeed import ReorgFeed
 from blockweir.streaming.complete_blocks import CompleteBlocks
@@ -112,12 +112,11 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _StoppingLanding(NodeLanding):
-    """Stops for good when its second batch has landed, before Spark learns of it."""
+    """Stops for good when its first batch has landed, before Spark learns of it."""
 
     def take(self, due: DataFrame, batch: Batch) -> None:
         super().take(due, batch)
-        if batch.number == 1:
-            raise InterruptedError(_DRILL)
+        raise InterruptedError(_DRILL)
 
 
 def stream_land_from_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +171,7 @@ def stream_chain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reorg of a test network with its depth, and every time that one stopped growing."""
     mined = read_table(spark, data_dir, "devnet_blocks").drop("memo", "transactions")
     job = ChainAlerts(spark, new_folder(spark, "alerts"), origin=(mined.agg(F.min("mined_seq")).first()[0] or 0) - 1)
-    replay = Replay(mined, "mined_seq")
+    replay = Replay(mined, "mined_seq", slices=max(SLICES, mined.count() // ROWS_PER_BATCH))
     if not replay.remaining:
         job.start(replay.stream).awaitTermination()
     play(job.start, replay)
