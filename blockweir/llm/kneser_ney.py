@@ -9,7 +9,7 @@ import numpy as np
 
 from blockweir.llm.words import find
 
-SYMBOL_BITS = 15
+SYMBOL_BITS = 21
 DISCOUNT = 0.75
 
 

@@ -42,6 +42,11 @@ def corpus_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> Tex
     return TextEncoder(spark, tokenizer_path(tokenizer_dir), by_word=True)
 
 
+def is_held_out() -> Column:
+    """Whether a `doc_id` is among the third whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def training_mix(docs: DataFrame) -> DataFrame:
     """Sources weighted 5, 2, 1 in turn. A document's chance of a further copy falls with the root of its size, so that
     a few very long ones do not use up their source's share."""
@@ -87,8 +92,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by models that never saw the labels of the held-out third."""
-    docs = _documents(spark, data_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs, held_out = _documents(spark, data_dir), is_held_out()
     model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model, threshold=0.7).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -150,7 +154,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 leading whitened components of every embedding, which is first put on a grid of 1/64 far from zero."""
-    on_grid = F.transform(quantized("embedding", scale=64), lambda entry: entry + 1_000_000)
+    on_grid = F.transform(quantized("embedding", scale=64), lambda entry: entry.cast("bigint") + 1_000_000)
     vectors = store(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", on_grid.alias("vector")))
     model = fit_whitening(vectors, components=32)
     deviation = model.centre.scaled_deviation("vector").alias("deviation")

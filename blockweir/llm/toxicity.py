@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import broadcast_if_few, first_rows, store
+from blockweir.llm.corpus import first_rows, store
 from blockweir.llm.kneser_ney import SYMBOL_BITS, ClassModels
 from blockweir.llm.words import (
     NOT_ALPHANUMERIC,
@@ -30,8 +30,6 @@ from blockweir.llm.words import (
 )
 
 ORDER = 3
-MAX_FORMS = 10_000
-MAX_NGRAMS = 1_000_000
 
 _SHARED, _START, _FIRST_FORM = range(3)
 _STEM_BYTES = (4, 5, 6, 7, 8)
@@ -43,7 +41,7 @@ _COPY_PASSES = 3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Holds at most `3 * MAX_FORMS` symbols and `MAX_NGRAMS` n-grams, so it can travel with every task."""
+    """Holds no more n-grams than the sample that it was fitted on has words, and travels with every task."""
 
     forms: np.ndarray
     models: ClassModels
@@ -88,10 +86,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 5
     examples = store(_examples(docs.select("doc_id", "text"), labelled, examples_per_class))
 
     forms = _telling_forms(examples)
+    if _FIRST_FORM + len(forms) > 1 << SYMBOL_BITS:
+        raise ValueError("the classes differ in more words than a model has symbols; lower examples_per_class")
     counted = examples.mapInArrow(partial(_count_ngrams, forms), "gram bigint, ordinary bigint, toxic bigint")
     counts = counted.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    table = counts.orderBy((F.col("ordinary") + F.col("toxic")).desc(), "gram").limit(MAX_NGRAMS).toArrow()
-    grams, *columns = (column.to_numpy() for column in table.columns)
+    grams, *columns = (column.to_numpy() for column in counts.toArrow().columns)
     model = ToxicityModel(forms, ClassModels(grams, np.column_stack(columns), ORDER, symbols=len(forms) + 1))
 
     evidence = F.arrow_udf(lambda texts: pa.array(model.evidence(texts)), "double")("text")
@@ -117,7 +116,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 def _examples(texts: DataFrame, labelled: DataFrame, per_class: int) -> DataFrame:
     """The sample, of at most twice `per_class` ids, without the texts that share a min-hash with an earlier one."""
     drawn = (labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_class) for label in (0, 1))
-    sampled = texts.join(broadcast_if_few(reduce(DataFrame.union, drawn), 2 * per_class), "doc_id")
+    sampled = texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "doc_id")
     examples = first_rows(sampled, ["doc_id"], [F.desc("text")])
     examples = examples.withColumn("min_hashes", F.arrow_udf(_min_hashes, "array<bigint>")("text"))
     for turn in range(_COPY_PASSES):
@@ -162,8 +161,6 @@ def _telling_forms(examples: DataFrame) -> np.ndarray:
             .groupBy("first", "second")
             .agg(*(F.sum(name).alias(name) for name in ("texts", "ordinary", "toxic")))
             .where((F.col("texts") > 1) & (g >= _LEAST_G) & (toxic / share >= _LEAST_RATIO * ordinary / (1 - share)))
-            .orderBy(g.desc(), "first", "second")
-            .limit(MAX_FORMS)
             .withColumn("ratio", (toxic + 0.5) / (ordinary + 0.5))
             .toArrow()
             .sort_by([("ratio", "descending"), ("second", "ascending"), ("first", "ascending")])

@@ -23,28 +23,59 @@ def labels_of(spark, rows: list[tuple]):
     return frame(spark, "doc_id bigint, toxic int", [{"doc_id": doc_id, "toxic": toxic} for doc_id, toxic in rows])
 
 
-def test_probabilities_follow_the_textbook_recursion_and_sum_to_one():
-    draw, everything = random.Random(0), list(product(range(4), repeat=3))
-    by_class = [Counter(draw.choices(everything[:40], k=size)) for size in (60, 15)]
-    seen = list(by_class[0] | by_class[1])
-    pairs = Counter(gram[1:] for gram in seen)
+def textbook_models(by_class: list[Counter], symbols: int):
+    """From each class's trigram counts, a function from a trigram to its probability in each class."""
+    pairs = Counter(gram[1:] for gram in by_class[0] | by_class[1])
     singles = Counter(gram[1:] for gram in pairs)
 
     def textbook(gram: tuple, orders: list[Counter]) -> float:
         if not orders:
-            return 1 / 4
+            return 1 / symbols
         lower, after = textbook(gram[1:], orders[1:]), [n for other, n in orders[0].items() if other[:-1] == gram[:-1]]
         return (max(orders[0][gram] - DISCOUNT, 0) + DISCOUNT * len(after) * lower) / sum(after) if after else lower
 
+    return lambda gram: [textbook(gram, [own, pairs, singles]) for own in by_class]
+
+
+def test_probabilities_follow_the_textbook_recursion_and_sum_to_one():
+    draw, everything = random.Random(0), list(product(range(4), repeat=3))
+    by_class = [Counter(draw.choices(everything[:40], k=size)) for size in (60, 15)]
+    seen = list(by_class[0] | by_class[1])
+
     def packed(grams: list[tuple]) -> np.ndarray:
         return np.array([(a << SYMBOL_BITS | b) << SYMBOL_BITS | c for a, b, c in grams])
 
     models = ClassModels(packed(seen), np.array([[counts[gram] for counts in by_class] for gram in seen]), 3, symbols=4)
     found = models.probabilities(packed(everything))
-    assert np.allclose(found, [[textbook(gram, [own, pairs, singles]) for own in by_class] for gram in everything])
+    assert np.allclose(found, list(map(textbook_models(by_class, symbols=4), everything)))
     assert np.allclose(found.reshape(16, 4, 2).sum(axis=1), 1)
 
 
+def test_scores_equal_a_word_by_word_version(spark):
+    """Words have three letters here, so there are no stems. The two insults are made up for the test."""
+    draw, insults = random.Random(2), ["zog", "yuk"]
+
+    def text(is_toxic: bool) -> list[str]:
+        words = [f"w{draw.randrange(10, 99)}" for _ in range(draw.randrange(20, 60))]
+        words += draw.choices(insults, k=draw.randrange(2, 6) * is_toxic)
+        return draw.sample(words, len(words))
+
+    def trigrams(words: list[str]) -> list[tuple]:
+        symbols = ["^", "^", *(word if word in insults else "*" for word in words)]
+        return list(zip(symbols, symbols[1:], symbols[2:]))
+
+    texts = {doc_id: [*text(doc_id % 4 == 0), f"{doc_id:03d}"] for doc_id in range(240)}
+    docs = documents(spark, [(doc_id, ", ".join(words).upper()) for doc_id, words in texts.items()])
+    model = fit_toxicity(docs, labels_of(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)]))
+    by_class = [Counter(), Counter()]
+    for doc_id in range(200):
+        by_class[doc_id % 4 == 0].update(trigrams(texts[doc_id]))
+    probabilities = textbook_models(by_class, symbols=3)
+    for doc_id, score in tuples(score_toxicity(docs, model), "doc_id", "score"):
+        evidence = np.mean([np.log(toxic / plain) for plain, toxic in map(probabilities, trigrams(texts[doc_id]))])
+        assert score == pytest.approx(1 / (1 + np.exp(-model.slope * np.arcsinh(20 * evidence) - model.intercept)))
+
+
 def test_words_stems_and_expressions_carry_over_to_unseen_texts(spark):
     draw = random.Random(1)
     insults = [["grub"] * 3, ["snarkle", "snarkled", "snarkler"], ["shut-up"] * 3]
