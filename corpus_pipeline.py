@@ -9,17 +9,18 @@ stage, and ties between documents go to the smaller id. No rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import WORD, one_row_per_id, picked, read_corpus_table, store, unused_name
+from blockweir.llm.corpus import WORD, never_broadcast, one_row_per_id, read_corpus_table, store, unused_name
 from blockweir.llm.jaccard import jaccard_components
 from blockweir.llm.line_dedup import deduplicate_lines
 from blockweir.llm.mixing import apply_mix
-from blockweir.llm.queries import training_batches, training_mix
+from blockweir.llm.queries import is_held_out, training_batches, training_mix
 from blockweir.llm.toxicity import drop_toxic, fit_toxicity
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that score below 0.7 under models fitted on the folder's `labels`."""
-    return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")), threshold=0.7)
+    """The documents that score below 0.7 under models fitted on the folder's `labels`, less the held-out ones."""
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
+    return drop_toxic(docs, fit_toxicity(docs, labels), threshold=0.7)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group linked by a Jaccard similarity of at least 0.75."""
     groups = jaccard_components(docs, shingle_words=5, percent=75)
-    return picked(one_row_per_id(docs), groups.where("doc_id <> component_id"), "left_anti")
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    return never_broadcast(one_row_per_id(docs)).join(copies, "doc_id", "left_anti")
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
