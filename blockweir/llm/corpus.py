@@ -1,5 +1,6 @@
 """The corpus tables, and what all operators on documents share."""
 
+import uuid
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from blockweir.operators.keyed import join_lookup
 from blockweir.session import session_settings
 from blockweir.sources.tables import table_path
-from blockweir.workspace import materialize
+from blockweir.workspace import materialize, new_folder, task_count
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -19,8 +20,7 @@ SCHEMAS = {
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Up to this many ids or positions, a few dozen bytes each, are broadcast so that texts can stay where they lie.
-BROADCAST_LIMIT = 1_000_000
+BYTES_PER_BUCKET = 64 << 20
 
 # So many rows of one key share a copy of the wide row that they are joined with.
 ROWS_PER_LANE = 256
@@ -56,18 +56,26 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return first_rows(named, ["doc_id"], [F.desc("text"), F.xxhash64(F.to_json(F.struct("*")))])
 
 
-def picked(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose `doc_id` is among `ids`, or with "left_anti" the others.
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts in UTF-8."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-    The ids are counted first. While they are few, no text is shuffled; beyond that, texts are shuffled once by id.
-    """
-    ids = store(ids.select("doc_id").distinct())
-    return docs.join(broadcast_if_few(ids, ids.count()), "doc_id", how)
 
+def bucketed_by_id(docs: DataFrame, size: int) -> DataFrame:
+    """Shuffle documents of `size` bytes once, into a stored table bucketed by a bigint `doc_id`.
 
-def broadcast_if_few(rows: DataFrame, items: int) -> DataFrame:
-    """Rows that hold so many counted ids or positions in all, marked for a broadcast or else for a shuffled join."""
-    return rows.hint("broadcast" if items <= BROADCAST_LIMIT else "merge")
+    Any number of joins on `doc_id` then move only their other side, and no text is ever broadcast.
+    """
+    spark, name = docs.sparkSession, f"documents_{uuid.uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(max(task_count(spark), size // BYTES_PER_BUCKET), most)
+    dealt = docs.withColumn("doc_id", F.col("doc_id").cast("bigint")).repartition(buckets, "doc_id")
+    with storing(spark):
+        dealt.write.bucketBy(buckets, "doc_id").saveAsTable(name, "parquet", path=new_folder(spark, "step"))
+    stored = spark.table(name)
+    # The rows have been resolved to their files and buckets, and dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    return never_broadcast(stored)
 
 
 def never_broadcast(wide: DataFrame) -> DataFrame:

@@ -2,22 +2,37 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import factorial
 from typing import Literal, NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import ids_and_texts, join_wide, never_broadcast, one_row_per_id, picked, store, unused_name
+from blockweir.functions.common import length_of
+from blockweir.llm.corpus import (
+    bucketed_by_id,
+    first_rows,
+    ids_and_texts,
+    join_wide,
+    never_broadcast,
+    one_row_per_id,
+    store,
+    text_bytes,
+    unused_name,
+)
 from blockweir.llm.key_matching import KeyMatcher, distinct_rows, match_keys, records
-from blockweir.llm.words import RollingHash, Words, distinct, mix, ranges, slices_by_weight, text_slices
+from blockweir.llm.words import RollingHash, Words, distinct, mix, ranges, slices_by_weight
 
 _VARIANTS_PER_PART = 1_000_000
 _BYTES_PER_UNIT = {"word": 6, "character": 1}
 _LINE_FEED = ord("\n")
+_LINE = ["doc_id", "line_no"]
+_EARLIER_LINE = ["earlier_id", "earlier_line_no"]
 
 
 def deduplicate_lines(
@@ -45,27 +60,50 @@ def deduplicate_lines(
     named = one_row_per_id(docs)
     texts = ids_and_texts(named)
     suspects = store(match_keys(texts, likeness, likeness.expected_keys(texts)))
+    named, gone = bucketed_by_id(named, text_bytes(named)), unused_name(docs, "gone")
+    repeats = _confirmed(ids_and_texts(named), suspects, likeness)
 
-    holders = picked(texts, suspects.selectExpr("earlier_id AS doc_id"))
-    place = ["earlier_id", "earlier_line_no"]
-    earlier = holders.select("doc_id", F.posexplode(F.split("text", "\n"))).toDF(*place, "earlier_line")
-    evidence = unused_name(docs, "evidence")
-    witnesses = store(
-        join_wide(suspects, earlier, place, deal_by="doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("line_no", "earlier_line")).alias(evidence))
-    )
+    def without_them(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    # Declared non-deterministic so that a later filter on the result does not make Spark run it twice.
-    strip = F.arrow_udf(lambda text, found: likeness.strip(text, found), "text string, removed bigint")
-    stripped = strip.asNondeterministic()(F.when(F.isnotnull(evidence), F.col("text")), evidence)
-    result = F.col(evidence)
-    return (
-        named.join(never_broadcast(witnesses), "doc_id", "left")
-        .withColumn(evidence, stripped)
-        .withColumns({"text": F.coalesce(result["text"], "text"), count_column: result["removed"]})
-        .drop(evidence)
-    )
+    stripped = F.when(F.isnotnull(gone), F.transform(F.array(F.split("text", "\n")), without_them)[0])
+    results = {
+        "doc_id": F.col("doc_id").cast(docs.schema["doc_id"].dataType),
+        "text": F.coalesce(stripped, "text"),
+        count_column: length_of(gone),
+    }
+    numbers = repeats.groupBy("doc_id").agg(F.collect_list("line_no").alias(gone))
+    return named.join(numbers, "doc_id", "left").withColumns(results).drop(gone)
+
+
+def _confirmed(texts: DataFrame, suspects: DataFrame, likeness: "_Neighbourhoods") -> DataFrame:
+    """The suspect lines that really are like one of the earlier lines found for them.
+
+    Each is held against the first of these only. Unless fingerprints have collided that settles it; else the next is
+    tried in another pass.
+    """
+    verify = F.arrow_udf(lambda lines, others: likeness.are_alike(lines, others), "boolean").asNondeterministic()
+    confirmed = []
+    while True:
+        tried = store(first_rows(suspects, _LINE, _EARLIER_LINE))
+        earlier = _lines_at(texts, tried.select(_EARLIER_LINE).toDF(*_LINE)).toDF(*_EARLIER_LINE, "earlier_line")
+        pairs = _lines_at(texts, tried).join(join_wide(tried, earlier, _EARLIER_LINE, deal_by="doc_id"), _LINE)
+        verdicts = store(pairs.select(*_LINE, verify("line", "earlier_line").alias("is_alike")))
+        confirmed.append(verdicts.where("is_alike"))
+        if (refuted := verdicts.where("NOT is_alike")).isEmpty():
+            return reduce(DataFrame.union, confirmed)
+        suspects = store(suspects.join(refuted, _LINE, "left_semi").join(tried, tried.columns, "left_anti"))
+
+
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The `line` at each distinct `doc_id` and `line_no`."""
+
+    def chosen(lines: Column) -> Column:
+        return F.transform("numbers", lambda number: F.struct(number.alias("line_no"), lines[number].alias("line")))
+
+    wanted = texts.join(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")), "doc_id")
+    return never_broadcast(wanted.select("doc_id", F.inline(F.transform(F.array(F.split("text", "\n")), chosen)[0])))
 
 
 def within_edits(left: Sequence, right: Sequence, bound: int) -> bool:
@@ -188,29 +226,13 @@ class _Neighbourhoods(KeyMatcher):
     def report(self, findings: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch(distinct_rows(findings))
 
-    def strip(self, texts: pa.Array, witnesses: pa.Array) -> pa.Array:
-        """Verify each suspect line against the earlier line found for it, and remove those that are alike."""
-        return pa.concat_arrays([self._strip_chunk(texts[part], witnesses[part]) for part in text_slices(texts)])
-
-    def _strip_chunk(self, texts: pa.Array, witnesses: pa.Array) -> pa.Array:
-        results = []
-        for text, suspects in zip(texts.cast(pa.binary()).to_pylist(), _as_bytes(witnesses).to_pylist()):
-            lines, gone = (text or b"").split(b"\n"), set()
-            for suspect in suspects or ():
-                if suspect["line_no"] not in gone and self._alike(lines[suspect["line_no"]], suspect["earlier_line"]):
-                    gone.add(suspect["line_no"])
-            kept = b"\n".join(line for number, line in enumerate(lines) if number not in gone) if gone else None
-            results.append((kept, len(gone)))
-        kept_texts = pa.array([kept for kept, _ in results], pa.binary()).view(pa.string())
-        counts = pa.array([count for _, count in results], pa.int64())
-        return pa.StructArray.from_arrays([kept_texts, counts], ["text", "removed"])
+    def are_alike(self, lines: pa.Array, others: pa.Array) -> pa.Array:
+        """Verify pairs of lines by their edit distance."""
+        alike = pc.equal(lines, others).to_numpy(zero_copy_only=False)
+        unequal = (side.cast(pa.binary()).filter(~alike).to_pylist() for side in (lines, others))
+        alike[~alike] = list(map(self._alike, *unequal))
+        return pa.array(alike)
 
     def _alike(self, line: bytes, other: bytes) -> bool:
-        if line == other:
-            return True
         left, right = (text.split() if self.unit == "word" else text.decode(errors="replace") for text in (line, other))
         return within_edits(left, right, self.max_edits if min(len(left), len(right)) >= self.min_units else 0)
-
-
-def _as_bytes(witnesses: pa.Array) -> pa.Array:
-    return witnesses.cast(pa.list_(pa.struct([("line_no", pa.int32()), ("earlier_line", pa.binary())])))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import broadcast_if_few, ids_and_texts, one_row_per_id, picked, store, unused_name
+from blockweir.llm.corpus import bucketed_by_id, ids_and_texts, one_row_per_id, store, text_bytes, unused_name
 from blockweir.llm.key_matching import KeyMatcher, match_keys, records
 from blockweir.llm.words import RollingHash, Words, binaries, offsets_of, ranges, text_chunks, text_slices
 
@@ -42,33 +42,31 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, crowd: int = 4) -> Data
         raise ValueError("min_words must be positive")
     named = one_row_per_id(docs)
     found = unused_name(docs, "repeats")
-    repeats = _find_repeats(ids_and_texts(named), min_words, crowd)
-    spans = broadcast_if_few(_lists(repeats, "doc_id", "start", "end").toDF("doc_id", found), repeats.count())
+    size = text_bytes(named)
+    seeds = store(match_keys(ids_and_texts(named), _Anchors(min_words, crowd), size / _BYTES_PER_WORD))
+    named = bucketed_by_id(named, size)
+    spans = _lists(_extended(ids_and_texts(named), seeds, min_words), "doc_id", "start", "end").toDF("doc_id", found)
     schema = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start bigint, end bigint>>"
     cut = F.arrow_udf(_cut, schema).asNondeterministic()
     return (
         named.join(spans, "doc_id", "left")
-        .withColumn(found, cut("text", found))
+        .withColumns({"doc_id": F.col("doc_id").cast(docs.schema["doc_id"].dataType), found: cut("text", found)})
         .withColumns({name: F.col(found)[name] for name in ("text", "n_words", "n_removed", "removed_spans")})
         .drop(found)
     )
 
 
-def _find_repeats(texts: DataFrame, min_words: int, crowd: int) -> DataFrame:
+def _extended(texts: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
     """The repeated runs as `doc_id`, `start` and `end`. Runs from different earlier documents may overlap."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    seeds = store(match_keys(texts, _Anchors(min_words, crowd), text_bytes / _BYTES_PER_WORD))
-    involved = store(picked(texts, seeds.select(F.explode(F.array("doc_id", "earlier_id")).alias("doc_id"))))
     is_crowded = F.col("earlier_id") == F.col("doc_id")
-    count, crowded_words = seeds.agg(F.count("*"), F.sum(F.when(is_crowded, F.col("end") - F.col("start")))).first()
-
-    wanted = broadcast_if_few(_lists(seeds.where(~is_crowded), "earlier_id", "doc_id", "shift", "start", "end"), count)
-    excerpts = involved.join(wanted, "doc_id").mapInArrow(_excerpts, "doc_id bigint, start bigint, excerpt binary")
-    compared = involved.join(_lists(excerpts, "doc_id", "start", "excerpt").hint("merge"), "doc_id")
+    wanted = _lists(seeds.where(~is_crowded), "earlier_id", "doc_id", "shift", "start", "end")
+    excerpts = texts.join(wanted, "doc_id").mapInArrow(_excerpts, "doc_id bigint, start bigint, excerpt binary")
+    compared = texts.join(_lists(excerpts, "doc_id", "start", "excerpt"), "doc_id")
     extended = compared.mapInArrow(partial(_extend, min_words), _SPAN_SCHEMA)
 
-    crowded = broadcast_if_few(_lists(seeds.where(is_crowded), "doc_id", "start", "end"), count)
-    grown = match_keys(involved.join(crowded, "doc_id"), _Extensions(min_words), crowded_words or 0)
+    crowded = seeds.where(is_crowded)
+    words = crowded.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    grown = match_keys(texts.join(_lists(crowded, "doc_id", "start", "end"), "doc_id"), _Extensions(min_words), words)
     return store(extended.unionByName(grown))
 
 

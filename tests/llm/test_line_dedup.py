@@ -1,11 +1,13 @@
 import random
+from collections import defaultdict
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from blockweir.llm import line_dedup, queries
 from blockweir.llm.line_dedup import deduplicate_lines, within_edits
-from tests.llm.support import CLASHING, documents, edited, with_odd_rows, words_of
+from tests.llm.support import CLASHING, documents, edited, given_tables, table_rows, with_odd_rows, words_of
 from tests.support import rows_of, tuples
 
 
@@ -68,5 +70,41 @@ def test_a_notice_in_every_document_stays_once_and_other_columns_are_untouched(s
     assert {row[name] for row in found.values() for name in CLASHING} == {"mine"}
 
 
+def test_a_line_with_hundreds_of_near_copies_is_held_against_one(spark, monkeypatch):
+    words, witnesses, join = [f"w{number}" for number in range(600)], [], line_dedup.join_wide
+
+    def noting(tried, *others, **options):
+        witnesses.append(tried)
+        return join(tried, *others, **options)
+
+    monkeypatch.setattr(line_dedup, "join_wide", noting)
+    rows = [(at, " ".join([*words[:at], "other", *words[at + 1 :]])) for at in range(0, 600, 2)]
+    result = deduplicate_lines(documents(spark, [*rows, (999, " ".join(words))]))
+    assert tuples(result.where("n_lines_removed > 0"), "doc_id") == [(999,)]
+    assert list(map(tuples, witnesses)) == [[(999, 0, 0, 0)]]
+
+
+def test_a_false_suspicion_is_refuted_and_the_next_one_tried(spark, monkeypatch):
+    docs = documents(spark, [(1, "unlike\na b c d e"), (2, "a b c d x\nstays")])
+    # As if fingerprints had collided.
+    found = spark.createDataFrame([(2, 0, 1, 0), (2, 0, 1, 1), (2, 1, 1, 0)], line_dedup._Neighbourhoods.schema)
+    monkeypatch.setattr(line_dedup, "match_keys", lambda *_: found)
+    assert tuples(deduplicate_lines(docs), "doc_id", "text") == [(1, "unlike\na b c d e"), (2, "stays")]
+
+
+def test_the_given_documents_lose_the_lines_that_comparing_all_finds(spark):
+    folder, lines, expected = given_tables("sf0.001"), defaultdict(set), []
+    for row in sorted(table_rows(folder, "documents"), key=lambda row: row["doc_id"]):
+        own, kept = row["text"].split("\n"), []
+        for line in own:
+            words = tuple(words_of(line))
+            rivals = (other for size in range(max(len(words) - 1, 5), len(words) + 2) for other in lines[size])
+            is_near = len(words) >= 5 and any(within_edits(words, other, 1) for other in rivals)
+            kept += [line] * (not words or not (is_near or words in lines[len(words)]))
+            lines[len(words)].add(words)
+        expected.append((row["doc_id"], "\n".join(kept), len(own) - len(kept)))
+    assert tuples(queries.deduplicated_lines(spark, folder)) == expected
+
+
 def test_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).count() == 0
