@@ -20,11 +20,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockweir.llm.corpus import first_rows, ids_and_texts, join_wide, never_broadcast, one_row_per_id, store
+from blockweir.llm.corpus import (
+    ROWS_PER_LANE,
+    first_rows,
+    ids_and_texts,
+    join_wide,
+    never_broadcast,
+    one_row_per_id,
+    store,
+    text_bytes,
+)
 from blockweir.llm.key_matching import KeyMatcher, match_keys, records
 from blockweir.llm.words import RollingHash, Words, distinct, mix, offsets_of, ranges
 from blockweir.operators.graphs import connected_components
 from blockweir.operators.keyed import join_lookup, spread
+from blockweir.workspace import task_count
 
 SUBSET_COST = 16
 """What emitting, shuffling and sorting one subset costs, in scanned entries of an inverted list."""
@@ -107,8 +117,7 @@ def _distinct_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[D
     if shingle_words < 1 or not 50 < percent <= 100:
         raise ValueError("shingles need a word, and percent must be above 50 and at most 100")
     texts = one_row_per_id(ids_and_texts(docs))
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shingled = store(match_keys(texts, _SharedShingles(shingle_words, percent), text_bytes / _BYTES_PER_WORD))
+    shingled = store(match_keys(texts, _SharedShingles(shingle_words, percent), text_bytes(texts) / _BYTES_PER_WORD))
     linkable = shingled.where("shingles IS NOT NULL").withColumnRenamed("doc_id", "set_id")
     sets = store(first_rows(linkable, ["digest"], ["set_id"]))
     members = shingled.select("doc_id", "n_shingles", "digest").join(sets.select("digest", "set_id"), "digest", "left")
@@ -342,10 +351,28 @@ def _meetings(signatures: DataFrame, percent: int) -> DataFrame:
     may_link = (F.col("scans") | F.col("dst_scans")) & _suffices(most_common, sizes, percent)
     is_larger = F.expr("n_shingles > dst_n_shingles OR n_shingles = dst_n_shingles AND component > dst_component")
     return (
-        join_lookup(never_broadcast(signatures), as_partner(entries), "key", "inner")
+        _scanned(signatures, as_partner(store(entries)))
         .where((F.col("component") != F.col("dst_component")) & is_larger & may_link)
         .select(*signatures.columns, "dst_component", "dst_n_shingles")
         .join(never_broadcast(as_partner(indexed)), ["key", "dst_component", "dst_n_shingles"])
         .where(may_link)
         .selectExpr("set_id AS src", "dst_set_id AS dst", "component AS src_component", "dst_component")
     )
+
+
+def _scanned(signatures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each signature with the entries of its inverted list.
+
+    A long list is little input and much work, which adaptive execution does not see. So its scans are dealt into lanes,
+    and each lane gets a copy of the list.
+    """
+    tasks, lane = task_count(signatures.sparkSession), ["key", "lane"]
+    lanes = F.least(F.ceil(F.count("*") / ROWS_PER_LANE), F.lit(tasks)).alias("lanes")
+    long = store(entries.groupBy("key").agg(lanes).where("lanes > 1"))
+    met = never_broadcast(signatures).join(entries.join(long, "key", "left_anti"), "key")
+    if long.isEmpty():
+        return met
+    dealt = signatures.join(long, "key").withColumn("lane", F.pmod(F.xxhash64("set_id"), "lanes"))
+    copies = entries.join(long, "key").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    left, right = (never_broadcast(side.drop("lanes").repartition(tasks, *lane)) for side in (dealt, copies))
+    return met.unionByName(left.join(right, lane).drop("lane"))

@@ -93,6 +93,18 @@ def test_a_crowd_just_below_the_threshold_does_not_yield_its_pairs(spark, pairs)
     assert sum(pairs) < 0.03 * len(texts) ** 2 / 2
 
 
+def test_the_cost_model_enumerates_small_sets_over_few_shingles_and_long_lists_go_in_lanes(spark, monkeypatch, caplog):
+    monkeypatch.setattr(jaccard, "ROWS_PER_LANE", 16)
+    draw, tags = random.Random(0), [f"tag{number}" for number in range(24)]
+    texts = {doc_id: " ".join(draw.sample(tags, draw.choice([6, 7, 8, 8, 20]))) for doc_id in range(700)}
+    sets = {doc_id: shingles_of(text, 1) for doc_id, text in texts.items()}
+    distinct = {min(n for n in sets if sets[n] == own): own for own in sets.values()}
+    with caplog.at_level("INFO", jaccard.__name__):
+        _, links = jaccard_links(documents(spark, list(texts.items())), shingle_words=1)
+    assert caplog.records[-1].args[0] >= 3
+    assert_same_rows(tuples(links), similar_pairs(distinct, 75))
+
+
 def test_the_boundary_takes_in_the_sets_that_enumerate_cheaper_than_they_scan():
     assert cheapest_boundary([]) == cheapest_boundary([(2, 5, 1.0), (9, 5, 1.0)]) == 0
     assert cheapest_boundary([(50, 1, 100.0), (3, 1, 0.0), (4, 2, 20.0 * SUBSET_COST), (2, 1, 2.0 * SUBSET_COST)]) == 4
