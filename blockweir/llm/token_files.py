@@ -1,8 +1,8 @@
 """Token ids as compact binary files: ranked by frequency, so that common ones take one byte, in Stream VByte.
 
-A folder holds `vocabulary`, a Parquet table of `rank`, `token_id` and `occurrences`, and `shards/start=N/`, each with
-one flat file of consecutive documents. N, padded to 20 digits, is the number of ids before the shard, so sorted paths
-are in document order. A file is little-endian:
+A folder holds `vocabulary`, a Parquet table of `rank`, `token_id` and `occurrences`, and `shards/`, whose files are in
+document order by their part numbers. A file is a row of shards, each of consecutive documents and small enough to be
+decoded at once. With N as the number of ids before it, a shard is, in little-endian:
 
     header    the 8 bytes BWTOKEN1; N, documents, ids and data bytes as uint64; crc32 of the body as uint64
     body      the document ids as int64; their numbers of ids as int64; the control bytes; the data bytes
@@ -24,8 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockweir.functions.quantities import div
 from blockweir.llm import stream_vbyte
-from blockweir.llm.corpus import ids_and_texts, one_row_per_id, store
+from blockweir.llm.corpus import ids_and_texts, one_row_per_id, store, storing
 from blockweir.llm.tokenizing import TextEncoder
 from blockweir.llm.words import binaries, flat_bytes, offsets_of, text_chunks, text_slices
 
@@ -35,7 +36,12 @@ _VOCABULARY_SCHEMA = "rank bigint, token_id bigint, occurrences bigint"
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, encoder: TextEncoder, end_id: int, ids_per_shard: int = 2_000_000
+    docs: DataFrame,
+    folder: str,
+    encoder: TextEncoder,
+    end_id: int,
+    ids_per_shard: int = 2_000_000,
+    shards_per_file: int = 16,
 ) -> None:
     """Encode whole texts, end each with `end_id`, and write all ids to a new folder in ascending `doc_id` order.
 
@@ -65,8 +71,11 @@ def write_token_files(
 
     ranked = spark.createDataFrame(vocabulary.add_column(0, "rank", pa.array(np.arange(len(vocabulary)))))
     ranked.coalesce(1).write.parquet(f"{folder}/vocabulary")
-    shards = encoded.mapInArrow(partial(_shards, ranks, task_starts, width, ids_per_shard), "start string, file binary")
-    shards.withColumn("file", F.col("file").cast("string")).write.partitionBy("start").text(f"{folder}/shards", "none")
+    shards = encoded.mapInArrow(partial(_shards, ranks, task_starts, width, ids_per_shard), "start bigint, data binary")
+    ids_per_file = ids_per_shard * shards_per_file
+    filed = shards.repartitionById(sum(sizes.values()) // ids_per_file + 1, div("start", ids_per_file).cast("int"))
+    with storing(spark):
+        filed.sortWithinPartitions("start").select(F.col("data").cast("string")).write.text(f"{folder}/shards", "none")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,28 +85,36 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     token_ids = vocabulary["token_id"].to_numpy().astype("<u4")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (decode_shard(file.as_py(), token_ids) for batch in batches for file in batch["content"])
+        for file in (file for batch in batches for file in batch["content"]):
+            yield from decode_file(memoryview(file.as_buffer()), token_ids)
 
-    files = spark.read.format("binaryFile").load(f"{folder}/shards", recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(f"{folder}/shards")
     return files.select("content").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def encode_shard(start: int, doc_ids: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> bytes:
-    """The header and body of one file."""
+    """The header and body of one shard."""
     control, data = stream_vbyte.encode(ranks)
     body = b"".join([doc_ids.astype("<i8"), lengths.astype("<i8"), control, data])
     return struct.pack(_HEADER, _MAGIC, start, len(doc_ids), len(ranks), len(data), zlib.crc32(body)) + body
 
 
-def decode_shard(file: bytes, token_ids: np.ndarray) -> pa.RecordBatch:
-    """The documents of one file. `token_ids` holds the id of each rank."""
-    if len(file) < struct.calcsize(_HEADER) or not file.startswith(_MAGIC):
-        raise ValueError("not a token file")
-    _, start, documents, count, data_bytes, checksum = struct.unpack_from(_HEADER, file)
-    bounds = offsets_of([8 * documents, 8 * documents, -(-count // 4), data_bytes])
-    body = np.frombuffer(file, np.uint8, offset=struct.calcsize(_HEADER))[: bounds[-1]]
-    if zlib.crc32(body) != checksum:
-        raise ValueError(f"the token file that starts at id {start} is damaged")
+def decode_file(file: memoryview, token_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The documents of one file, shard by shard. `token_ids` holds the id of each rank."""
+    header_bytes = struct.calcsize(_HEADER)
+    while len(file):
+        if len(file) < header_bytes or bytes(file[: len(_MAGIC)]) != _MAGIC:
+            raise ValueError("not a token file")
+        _, start, documents, count, data_bytes, checksum = struct.unpack_from(_HEADER, file)
+        bounds = offsets_of([8 * documents, 8 * documents, -(-count // 4), data_bytes])
+        body = np.frombuffer(file, np.uint8, offset=header_bytes)[: bounds[-1]]
+        if zlib.crc32(body) != checksum:
+            raise ValueError(f"the shard that starts at id {start} is damaged")
+        yield _documents(start, count, body, bounds, token_ids)
+        file = file[header_bytes + len(body) + 1 :]
+
+
+def _documents(start: int, count: int, body: np.ndarray, bounds: np.ndarray, token_ids: np.ndarray) -> pa.RecordBatch:
     doc_ids, lengths, control, data = (body[low:high] for low, high in pairwise(bounds))
     offsets = offsets_of(lengths.view("<i8"))
     return pa.record_batch(
@@ -137,14 +154,14 @@ def _count(id_count: int, width: np.dtype, batches: Iterable[pa.RecordBatch]) ->
 def _shards(
     ranks: np.ndarray, task_starts: np.ndarray, width: np.dtype, ids_per_shard: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One file for each run of consecutive documents that start within the same multiple of `ids_per_shard`."""
+    """One shard for each run of consecutive documents that start within the same multiple of `ids_per_shard`."""
 
-    def file_of(start: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def shard_of(start: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         docs = pa.concat_batches(parts)
         data, offsets = flat_bytes(docs["ids"])
         lengths = np.diff(offsets) // width.itemsize
-        file = encode_shard(start, docs["doc_id"].to_numpy(), lengths, ranks.take(data.view(width)))
-        return pa.record_batch({"start": [f"{start:020d}"], "file": [file]})
+        shard = encode_shard(start, docs["doc_id"].to_numpy(), lengths, ranks.take(data.view(width)))
+        return pa.record_batch({"start": [start], "data": [shard]})
 
     held, held_start, held_end = [], 0, 0
     for batch in batches:
@@ -153,11 +170,11 @@ def _shards(
         cuts = np.flatnonzero((starts[1:] != ends[:-1]) | (np.diff(starts // ids_per_shard) != 0)) + 1
         for low, high in pairwise([0, *cuts.tolist(), len(batch)]):
             if held and (starts[low] != held_end or starts[low] // ids_per_shard != held_start // ids_per_shard):
-                yield file_of(held_start, held)
+                yield shard_of(held_start, held)
                 held = []
             if not held:
                 held_start = int(starts[low])
             held.append(batch[low:high])
             held_end = ends[high - 1]
     if held:
-        yield file_of(held_start, held)
+        yield shard_of(held_start, held)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from blockweir.llm import stream_vbyte, tokenizing
-from blockweir.llm.token_files import decode_shard, read_token_files, write_token_files
+from blockweir.llm.token_files import decode_file, read_token_files, write_token_files
 from blockweir.llm.tokenizing import TextEncoder
 from tests.llm.support import documents, with_odd_rows
 from tests.support import tuples
@@ -61,7 +61,7 @@ def test_files_give_back_every_id_in_document_order(spark, tmp_path, name, by_wo
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     encoder = TextEncoder(session, tokenizer_file(name), by_word)
-    write_token_files(documents(session, with_odd_rows(texts)), str(tmp_path), encoder, end_id, ids_per_shard=500)
+    write_token_files(documents(session, with_odd_rows(texts)), str(tmp_path), encoder, end_id, 200, shards_per_file=3)
 
     expected, stream = [], []
     for doc_id, text in sorted(texts.items()):
@@ -73,13 +73,14 @@ def test_files_give_back_every_id_in_document_order(spark, tmp_path, name, by_wo
     counts = np.bincount(stream)
     by_rank = np.array(sorted(set(stream), key=lambda token: (-counts[token], token)), "<u4")
     assert tuples(spark.read.parquet(str(tmp_path / "vocabulary")), "rank", "token_id") == list(enumerate(by_rank))
-    files = [file.read_bytes() for file in sorted(tmp_path.glob("shards/*/part-*"))]
-    decoded = [ids for file in files for ids in decode_shard(file, by_rank)["ids"].to_pylist()]
-    assert len(files) > 5 and decoded == [row[3] for row in expected]
+    files = [file.read_bytes() for file in sorted(tmp_path.glob("shards/part-*"))]
+    shards = [shard for file in files for shard in decode_file(memoryview(file), by_rank)]
+    assert [ids for shard in shards for ids in shard["ids"].to_pylist()] == [row[3] for row in expected]
+    assert len(shards) > 2 * len(files) > 10
     # Damage made up for the test: a flipped bit, a cut, and another kind of file.
     for damaged in (files[0][:60] + bytes([files[0][60] ^ 1]) + files[0][61:], files[0][:-9], b"text"):
         with pytest.raises(ValueError):
-            decode_shard(damaged, by_rank)
+            list(decode_file(memoryview(damaged), by_rank))
 
 
 def test_no_rows(spark, tmp_path):
