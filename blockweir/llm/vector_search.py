@@ -7,7 +7,7 @@ least Euclidean distance, so the triangle inequality applies: a vector at distan
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from math import isqrt
 
@@ -16,26 +16,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from blockweir.llm.corpus import first_rows, store
+from blockweir.llm.corpus import first_rows, never_broadcast, store
 from blockweir.llm.words import ranges
-from blockweir.operators.keyed import join_lookup
 from blockweir.workspace import task_count
 
 _VECTORS_PER_ANNULUS = 128
 _QUERIES_PER_BLOCK = 4096
+_NEAR_PIVOTS = 3
 _LLOYD_STEPS = 5
 _RING = ["pivot", "ring"]
-_ENTRY = "pivot int, distance double, vec_id bigint, vector array<bigint>"
+_LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 _HIT_SCHEMA = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def quantized(embedding: Column | str, scale: int = 1024) -> Column:
-    """Each component x as floor(scale * x). Null, infinite, undefined and overflowing components become null."""
+    """Each component x as floor(scale * x), held exactly as a double however large. What is not finite becomes null."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled)).when(F.abs(scaled) < float("inf"), scaled)
 
     return F.transform(embedding, component)
 
@@ -50,8 +51,9 @@ class _Space:
     def matrix(self, vectors: pa.Array) -> np.ndarray:
         """Vectors as rows. Components beyond those of any indexed vector cannot count and are cut."""
         lengths, width = pc.list_value_length(vectors).to_numpy(), self.pivots.shape[1] - 1
-        rows = np.zeros((len(vectors), lengths.max(initial=width)), np.int64)
-        rows[np.repeat(np.arange(len(vectors)), lengths), ranges(0, lengths)] = pc.list_flatten(vectors).to_numpy()
+        components = pc.list_flatten(vectors).to_numpy()
+        rows = np.zeros((len(vectors), lengths.max(initial=width)), components.dtype)
+        rows[np.repeat(np.arange(len(vectors)), lengths), ranges(0, lengths)] = components
         return rows[:, :width]
 
     def lifted(self, rows: np.ndarray) -> np.ndarray:
@@ -83,8 +85,8 @@ class PivotIndex:
         """Index rows of `vec_id` and an integer `vector`. Pivots are fitted on `sample_size` rows; all are indexed.
 
         By default there are a quarter of the root of the number of rows as pivots, up to an eighth of the sample.
-        Rows take no part if their id, their vector or a component is null, or if their squared length reaches 2^63,
-        where a score might not fit a bigint. Of rows that share an id, the smallest vector counts.
+        Components may be whole numbers of any size held as doubles. Rows take no part if their id, their vector or a
+        component is null or not finite. Of rows that share an id, the smallest vector counts.
         """
         usable = store(_usable(vectors, "vec_id"))
         count, squared_radius, width = usable.agg(F.count("*"), F.max("squared_norm"), F.max(F.size("vector"))).first()
@@ -95,7 +97,8 @@ class PivotIndex:
             space = _fit_pivots(space, space.lifted(space.matrix(sample)), pivots)
 
         key = ["pivot", "distance", "vec_id"]
-        ordered = usable.mapInArrow(partial(_key, space), _ENTRY).repartitionByRange(*key).sortWithinPartitions(*key)
+        entry = f"pivot int, distance double, vec_id bigint, vector {dict(usable.dtypes)['vector']}"
+        ordered = usable.mapInArrow(partial(_key, space), entry).repartitionByRange(*key).sortWithinPartitions(*key)
         entries = store(ordered.withColumn("ring", F.expr(f"monotonically_increasing_id() div {ring_size:d}")))
         rings = entries.groupBy(_RING).agg(F.min("distance").alias("inner"), F.max("distance").alias("outer"))
         return cls(space, entries, store(rings))
@@ -103,60 +106,80 @@ class PivotIndex:
     def search(self, queries: DataFrame, k: int = 10, exclude_own_id: bool = False) -> DataFrame:
         """For rows of `query_id` and `vector`, the `k` highest inner products: `query_id`, `rank`, `vec_id`, `score`.
 
-        The ring nearest to a query gives a first k-th score. Then only the rings that could hold as good a vector are
-        searched, each from the query's own distance outwards until the bound rules out the rest.
+        The search widens in three waves: the ring nearest to a query, the other rings of its nearest pivots, and the
+        rest. Each wave visits only the rings that could hold a vector as good as the k-th so far, and searches them
+        from the query's own distance outwards until the bound rules out the rest.
 
         Ties go to the smaller id, and a query gets all vectors if there are fewer than k. Queries are left out like
-        the rows in `build`. Other columns are ignored. An empty index or no queries give no rows.
+        the rows in `build`. Other columns are ignored. An empty index or no queries give no rows. The query fails if a
+        score that belongs in the result lies at or beyond the ends of bigint.
         """
         if k < 1:
             raise ValueError("k must be positive")
         space, usable = self.space, store(_usable(queries, "query_id"))
         blocks = usable.count() // _QUERIES_PER_BLOCK + 1
         distances = F.arrow_udf(lambda vectors: pa.array(list(space.distances(space.matrix(vectors)))), "array<double>")
-        placed = usable.withColumn("distances", distances.asNondeterministic()("vector"))
+        placed = store(usable.withColumn("distances", distances("vector")))
         gap = F.greatest(F.col("inner") - F.col("distance"), F.col("distance") - F.col("outer"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
 
-        def best(visits: DataFrame) -> DataFrame:
+        def best(visits: DataFrame, *earlier: DataFrame) -> DataFrame:
             hits = self._visit(visits, blocks, partial(_search_ring, space, k, exclude_own_id))
-            rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-            return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+            hits = reduce(DataFrame.union, (found.drop("rank") for found in earlier), hits)
+            return store(hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
 
         nearest = placed.withColumn("distance", F.array_min("distances")).selectExpr(
             *usable.columns, "distance", "int(array_position(distances, distance) - 1) AS pivot"
         )
         # Among equally near rings queries choose at random, so that a crowd of equal vectors shares the work.
-        home = first_rows(nearest.join(self.rings, "pivot"), ["query_id"], [gap, F.xxhash64("query_id", "ring")])
-        first = best(home.withColumn("floor", F.lit(None).cast("bigint")))
-        floors = store(first.where(F.col("rank") == k).selectExpr("query_id", "score AS floor"))
-
-        bounded = placed.join(floors, "query_id", "left")
-        around = bounded.select(*usable.columns, "floor", F.posexplode("distances").alias("pivot", "distance"))
-        reach = space.reach(F.col("squared_norm"), F.col("floor").cast("double"))
-        return best(around.join(self.rings, "pivot").where(F.isnull("floor") | (gap <= reach)))
+        home = store(first_rows(nearest.join(self.rings, "pivot"), ["query_id"], [gap, F.xxhash64("query_id", "ring")]))
+        found = best(home.withColumn("floor", F.lit(None).cast("bigint")))
+
+        homes = home.select("query_id", F.struct(_RING).alias("home"))
+        near = F.array_max(F.slice(F.sort_array("distances"), 1, _NEAR_PIVOTS)).alias("near")
+        in_reach = F.isnull("floor") | (gap <= space.reach(F.col("squared_norm"), F.col("floor").cast("double")))
+        for wave in ("distance <= near", "distance > near"):
+            floors = found.where(f"rank = {k:d} AND score > {_LOWEST}").selectExpr("query_id", "score AS floor")
+            around = placed.join(homes, "query_id").join(floors, "query_id", "left").select(
+                *usable.columns, "floor", "home", "distances", near
+            )
+            around = around.select("*", F.posexplode("distances").alias("pivot", "distance")).where(wave)
+            found = best(around.join(self.rings, "pivot").where(in_reach & (F.struct(_RING) != F.col("home"))), found)
+        overflow = F.when(F.col("score").isin(_LOWEST, _HIGHEST), F.raise_error(F.lit("a score does not fit a bigint")))
+        return found.withColumn("score", overflow.otherwise(F.col("score")))
 
     def _visit(self, visits: DataFrame, blocks: int, search: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
         """Run `search` on each ring with each block of the queries that visit it. Other rings go no further."""
         group, tasks = [*_RING, "block"], task_count(visits.sparkSession)
         blocked = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-        visits = store(blocked.select(*group, "query_id", "vector", "distance", "floor"))
-        wanted = visits.groupBy(_RING).agg(F.collect_set("block").alias("blocks"))
-        rings = join_lookup(self.entries, wanted, _RING, "inner").select(
+        wanted = store(blocked.groupBy(_RING).agg(F.collect_set("block").alias("blocks")))
+        rings = never_broadcast(self.entries).join(wanted, _RING).select(
             *_RING, F.explode("blocks").alias("block"), "vec_id", "vector", "distance"
         )
-        left, right = (side.repartition(tasks, *group).groupBy(*group) for side in (visits, rings))
+        sides = blocked.select(*group, "query_id", "vector", "distance", "floor"), rings
+        left, right = (side.repartition(tasks, *group).groupBy(*group) for side in sides)
         return left.cogroup(right).applyInArrow(
             lambda queries, ring: search(queries, ring), "query_id bigint, vec_id bigint, score bigint"
         )
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
+    is_integral = isinstance(rows.schema["vector"].dataType.elementType, IntegralType)
+    vector = F.col("vector").cast("array<bigint>" if is_integral else "array<double>")
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    typed = rows.select(F.col(id_column).cast("bigint"), F.col("vector").cast("array<bigint>"))
-    usable = typed.withColumn("squared_norm", squares).where(F.isnotnull(id_column) & (F.col("squared_norm") < 2.0**63))
+    typed = rows.select(F.col(id_column).cast("bigint"), vector).withColumn("squared_norm", squares)
+    usable = typed.where(F.isnotnull(id_column) & (F.col("squared_norm") < float("inf")))
     return first_rows(usable, [id_column], ["vector"])
 
 
+def _scores(asked: np.ndarray, vectors: np.ndarray, bound: float) -> np.ndarray:
+    """Exact inner products, of which no partial sum exceeds `bound`. Those beyond bigint become its ends."""
+    if bound < 2.0**52:
+        return (asked.astype(float, copy=False) @ vectors.T.astype(float, copy=False)).astype(np.int64)
+    whole = np.frompyfunc(int, 1, 1)
+    return np.clip(whole(asked) @ whole(vectors).T, _LOWEST, _HIGHEST).astype(np.int64)
+
+
 def _squared_norms(rows: np.ndarray) -> np.ndarray:
     return np.square(rows, dtype=float).sum(axis=1)
 
@@ -183,10 +206,7 @@ def _search_ring(space: _Space, k: int, exclude_own_id: bool, queries: pa.Table,
     vec_ids, vectors, distances = ring["vec_id"].to_numpy(), space.matrix(ring["vector"]), ring["distance"].to_numpy()
     query_ids, asked = queries["query_id"].to_numpy(), space.matrix(queries["vector"])
     own, squared_norms = queries["distance"].to_numpy(), _squared_norms(asked)
-    floors = queries["floor"].fill_null(np.iinfo(np.int64).min).to_numpy().copy()
-    # Below 2^52 doubles hold every partial sum exactly, and multiply much faster than integers.
-    if space.radius * squared_norms.max(initial=0) ** 0.5 < 2.0**52:
-        vectors, asked = vectors.astype(float), asked.astype(float)
+    floors, lengths = queries["floor"].fill_null(_LOWEST).to_numpy().copy(), _squared_norms(vectors) ** 0.5
 
     annuli = [slice(low, high) for low, high in pairwise([*range(0, len(ring), _VECTORS_PER_ANNULUS), len(ring)])]
     outwards = [(annulus, own <= distances[annulus][-1]) for annulus in annuli]
@@ -194,8 +214,10 @@ def _search_ring(space: _Space, k: int, exclude_own_id: bool, queries: pa.Table,
     query, vec_id, score = (np.empty(0, np.int64) for _ in range(3))
     for annulus, on_this_side in outwards + inwards:
         gap = np.maximum(distances[annulus][0] - own, own - distances[annulus][-1])
-        active = np.flatnonzero(on_this_side & (gap <= space.reach(squared_norms, floors.astype(float))))
-        scores = (asked[active] @ vectors[annulus].T).astype(np.int64)
+        reach = space.reach(squared_norms, np.where(floors > _LOWEST, floors, -np.inf))
+        active = np.flatnonzero(on_this_side & (gap <= reach))
+        bound = lengths[annulus].max() * squared_norms[active].max(initial=0) ** 0.5
+        scores = _scores(asked[active], vectors[annulus], bound)
         counts = scores >= floors[active, None]
         if exclude_own_id:
             counts &= query_ids[active, None] != vec_ids[annulus]
@@ -203,7 +225,7 @@ def _search_ring(space: _Space, k: int, exclude_own_id: bool, queries: pa.Table,
         if len(rows):
             query, vec_id = np.append(query, active[rows]), np.append(vec_id, vec_ids[annulus][columns])
             score = np.append(score, scores[rows, columns])
-            order, rank = np.lexsort((vec_id, -score, query)), ranges(1, np.bincount(query))
+            order, rank = np.lexsort((vec_id, ~score, query)), ranges(1, np.bincount(query))
             floors[query[order[rank == k]]] = score[order[rank == k]]
             query, vec_id, score = (column[order[rank <= k]] for column in (query, vec_id, score))
     return pa.table([query_ids[query], vec_id, score], schema=_HIT_SCHEMA)

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from blockweir.llm.vector_search import PivotIndex, quantized
 from tests.support import frame, tuples
@@ -53,16 +54,27 @@ def test_the_bounds_skip_most_rings_of_clustered_vectors(spark, monkeypatch):
 def test_odd_vectors_and_fewer_than_k(spark):
     big = 2**30 + 1
     usable = [(1, [big, big, 1]), (2, [big, big]), (3, []), (4, [-1]), (5, [0, 0, 2])]
-    odd = [(6, None), (7, [1, None]), (None, [1, 1]), (8, [2**40]), (5, [0, 0, 2]), (5, [9, 9, 9])]
+    odd = [(6, None), (7, [1, None]), (None, [1, 1]), (5, [0, 0, 2]), (5, [9, 9, 9])]
     queries = [*usable, (9, [1, 0, 0, 77])]
     found = PivotIndex.build(vectors_of(spark, usable + odd)).search(vectors_of(spark, queries + odd, "query_id"))
     assert tuples(found) == by_brute_force(queries, usable, 10, exclude_own_id=False)
 
 
+def test_vectors_of_any_size_take_part_and_only_an_overflowing_result_fails(spark):
+    embeddings = [[1, 0], [4e6, 0], [0.5, 0], [2**-10, 2.0**120], [-(2.0**100), 0]]
+    rows = frame(spark, "vec_id bigint, x array<float>", [{"vec_id": at, "x": x} for at, x in enumerate(embeddings)])
+    vectors = rows.select("vec_id", quantized("x").alias("vector"))
+    index, queries = PivotIndex.build(vectors), vectors.withColumnRenamed("vec_id", "query_id")
+    found = index.search(queries.where("query_id = 0"), k=3, exclude_own_id=True)
+    assert tuples(found) == [(0, 1, 1, 4_000_000 << 20), (0, 2, 2, 1 << 19), (0, 3, 3, 1024)]
+    with pytest.raises(PySparkException, match="does not fit a bigint"):
+        index.search(queries.where("query_id = 1"), k=1).collect()
+
+
 def test_quantizing_floors_and_voids_what_is_not_finite(spark):
     values = [0.5, -0.0001, None, float("nan"), float("-inf"), 3e38]
     result = frame(spark, "x array<float>", [{"x": values}]).select(quantized("x"))
-    assert result.first()[0] == [512, -1, None, None, None, None]
+    assert result.first()[0] == [512, -1, None, None, None, 1024 * float(np.float32(3e38))]
 
 
 @pytest.mark.parametrize(("rows", "queries"), [([], [(1, [1])]), ([(1, [1])], [])])
