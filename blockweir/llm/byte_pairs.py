@@ -1,7 +1,7 @@
 """Encoding texts with a byte-level BPE tokenizer, and decoding ids, with the results of the `tokenizers` library.
 
 The library only normalises text and splits it into words, since that depends on its Unicode tables. Merging is done in
-`merges`, and decoding by table lookup. Nothing is shuffled.
+`merges`, and decoding is a table lookup by built-in functions. Nothing is shuffled.
 """
 
 import json
@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from blockweir.llm.merges import BYTE_OF_LETTER, Merges, mark
-from blockweir.llm.words import binaries, flat_bytes, offsets_of, slices_by_weight, text_slices
+from blockweir.llm.words import binaries, flat_bytes, text_slices
 
 # A Python worker remembers the ids of at most so many stretches of at most so many characters.
 REMEMBERED_STRETCHES = 400_000
 REMEMBERED_LENGTH = 32
 
-_IDS_PER_SLICE = 1 << 20
 _PROBE = "It's  New York, 12\u00a0 été \u0301x\n\n y\t .  "
 
 
@@ -35,35 +34,36 @@ class BytePairCodec:
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
-        _check(json.loads(definition))
+        self._definition = json.loads(definition)
+        _check(self._definition)
         # As large as the tokenizer's file. A Python worker keeps its copy, and what it adds to it, from task to task.
         self._per_worker = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without added special ones. A special token written in the text gets its id."""
+        per_worker = self._per_worker
 
         def encode(texts: pa.Array) -> pa.Array:
-            encoder = self._in_worker(_Encoder)
-            return pa.concat_arrays([encoder.encode(texts[part]) for part in text_slices(texts)])
+            worker = per_worker.value
+            if "encoder" not in worker:
+                worker["encoder"] = _Encoder(json.loads(worker["definition"]))
+            return pa.concat_arrays([worker["encoder"].encode(texts[part]) for part in text_slices(texts)])
 
         # Declared non-deterministic so that Spark encodes once, however often the ids are used.
         return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some ids, special tokens included. Without a decoder in the file, spaces part the tokens."""
-
-        def decode(lists: pa.Array) -> pa.Array:
-            decoder, lengths = self._in_worker(_Decoder), pc.list_value_length(lists).fill_null(0).to_numpy()
-            parts = slices_by_weight(lengths, _IDS_PER_SLICE)
-            return pa.concat_arrays([decoder.decode(lists[part].flatten(), lengths[part]) for part in parts])
-
-        return F.arrow_udf(decode, "string")(ids)
-
-    def _in_worker[Part](self, part: type[Part]) -> Part:
-        worker = self._per_worker.value
-        if part.__name__ not in worker:
-            worker[part.__name__] = part(json.loads(worker["definition"]))
-        return worker[part.__name__]
+        tokens = {number: token for token, number in self._definition["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in self._definition["added_tokens"]}
+        to_bytes = self._definition["decoder"] is not None
+        by_id = (tokens.get(number, "") for number in range(max(tokens) + 1))
+        # Spark splits this once, when it plans the query. No token holds a space.
+        spellings = F.split(F.lit(" ".join(map(_as_hex, by_id) if to_bytes else by_id)), " ")
+        spelled = F.array_remove(F.transform(ids, lambda number: F.get(spellings, number.try_cast("int"))), "")
+        if to_bytes:
+            return F.make_valid_utf8(F.unhex(F.concat_ws("", spelled)).cast("string"))
+        return F.concat_ws(" ", spelled)
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec, ids_column: str = "token_ids") -> DataFrame:
@@ -150,27 +150,9 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binaries(data, cuts), np.searchsorted(cuts, offsets)
 
 
-class _Decoder:
-    def __init__(self, definition: dict):
-        tokens = {number: token for token, number in definition["model"]["vocab"].items()}
-        tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
-        self._to_bytes = definition["decoder"] is not None
-        spelled = [self._spelling(tokens[number]) if number in tokens else None for number in range(max(tokens) + 2)]
-        self._spellings = pa.array(spelled, pa.binary())
-
-    def _spelling(self, token: str) -> bytes:
-        if self._to_bytes and BYTE_OF_LETTER.keys() >= set(token):
-            return bytes(map(BYTE_OF_LETTER.get, token))
-        return token.encode()
-
-    def decode(self, ids: pa.Array, lengths: np.ndarray) -> pa.Array:
-        ids, unknown = ids.fill_null(-1).to_numpy(), len(self._spellings) - 1
-        tokens = self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets_of(lengths)]
-        lists = pa.ListArray.from_arrays(offsets, tokens.drop_null())
-        if not self._to_bytes:
-            return pc.binary_join(lists, b" ").view(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(lists, b"").to_pylist()], pa.string())
+def _as_hex(token: str) -> str:
+    is_spelled_in_bytes = BYTE_OF_LETTER.keys() >= set(token)
+    return (bytes(map(BYTE_OF_LETTER.get, token)) if is_spelled_in_bytes else token.encode()).hex()
 
 
 def _check(definition: dict) -> None:
