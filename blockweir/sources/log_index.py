@@ -60,10 +60,10 @@ class LogIndex(Table):
     on a hash naming one number: a corrupt block that shows an old hash under a distant number finds no shelved logs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, path: str):
         schema = "block_key bigint, file string, first_id bigint, last_id bigint, shelf bigint"
-        super().__init__(spark, f"{folder}/places", "shelf", ["block_key"], schema)
-        self.numbers = Table(spark, f"{folder}/numbers", schema="block_key bigint, shelf bigint")
+        super().__init__(spark, path, "shelf", ["block_key"], schema)
+        self.numbers = Table(spark, f"{path}/numbers", schema="block_key bigint, shelf bigint")
 
     def add(self, logs: DataFrame, batch: Batch | None = None) -> None:
         """Index newly landed logs, which come `with_file`, and shelve the entries of the blocks that were noted."""

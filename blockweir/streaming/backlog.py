@@ -63,7 +63,7 @@ class Backlog:
     ):
         if releases_per_batch < 1:
             raise ValueError("a batch must take at least one release")
-        self.held = Table(spark, f"{folder}/backlog", "tranche", schema=_HELD)
+        self.held = Table(spark, f"{folder}/held", "tranche", schema=_HELD)
         self.released = Table(spark, f"{folder}/releases", schema=_RELEASES)
         self.arrivals = ObservedBatches(
             spark,

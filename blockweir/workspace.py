@@ -42,6 +42,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/blockweir/{label}-{uuid.uuid4().hex}"
 
 
+def new_step(spark: SparkSession, keep: bool = False) -> str:
+    """A new path for an intermediate result. The enclosing `temporary_steps` removes it, unless it is one to `keep`."""
+    path = new_folder(spark, "step")
+    if not keep and (made := _TEMPORARY.get()) is not None:
+        step = Files(spark, path)
+        step.note_made(step.root)
+        made.append(step)
+    return path
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None, keep: bool = False) -> DataFrame:
     """Write `rows` to the shared folder and read them back, in `spark` if given.
 
@@ -49,12 +59,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, keep: bool =
     Inside `temporary_steps` the result lasts until that block ends, unless it is one to `keep`.
     """
     spark = spark or rows.sparkSession
-    path = new_folder(spark, "step")
+    path = new_step(spark, keep)
     rows.write.parquet(path)
-    if not keep and (made := _TEMPORARY.get()) is not None:
-        step = Files(spark, path)
-        step.note_made(step.root)
-        made.append(step)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -3,9 +3,13 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from blockweir import cli
 from blockweir.cli import main, read_config
 from blockweir.sinks.block_table import BlockTable
-from tests.support import fetched, frame, job, tuples
+from blockweir.sinks.landing import LandedTables
+from blockweir.sources.nodes import LiveNodes
+from tests.support import block_hash, fetched, frame, job, tuples
+from tests.test_nodes import endpoints, nodes
 
 
 def test_queries_are_listed_and_unknown_ones_refused(capsys):
@@ -30,14 +34,37 @@ def test_a_live_ingest_continues_where_a_backfill_ended(spark, tmp_path):
     assert tuples(rows, "publish_seq", "block_number") == [(number + 1, number) for number in range(5)]
 
 
-def test_a_table_is_loaded_checked_and_exported_from_single_files(spark, tmp_path):
+def test_a_table_is_loaded_checked_and_exported_from_single_files(spark, tmp_path, capsys):
     data, table = ["--data", f"{os.environ['TEST_DATA_DIR']}/sf0.001"], ["--table", str(tmp_path / "blocks")]
     for command in ("backfill", "repair", "recover"):
         main([command, *data, *table, "--folder", str(tmp_path)], spark)
     main(["spot-check", *data, *table], spark)
     main(["expired", *table], spark)
     main(["snapshot", *table, "--folder", str(tmp_path / "plain")], spark)
-    assert len(pq.read_table(tmp_path / "plain")) == BlockTable(spark, table[1]).read().count() > 0
+    main(["catalog", *table, "--folder", str(tmp_path / "plain"), "--name", "from_the_command_line"], spark)
+    rows = BlockTable(spark, table[1]).read()
+    assert len(pq.read_table(tmp_path / "plain")) == spark.table("from_the_command_line").count() == rows.count() > 0
+    main(["lookup", *table, "--chain-id", str(rows.first().chain_id), "--hash", rows.first().hash.upper()], spark)
+    assert "CANONICAL" in capsys.readouterr().out
+
+
+def test_the_commands_that_call_nodes(spark, tmp_path, monkeypatch, capsys):
+    config = tmp_path / "chains.toml"
+    config.write_text("endpoints = []\n[[jobs]]\njob_id = 1\nchain_id = 1\nstop_block = 1\n")
+
+    def run(command: str, *options: str, forks: tuple = ()) -> str:
+        live = LiveNodes(endpoints(spark, "fine", "archive:fine"), nodes(3, forks))
+        monkeypatch.setattr(cli, "_live_nodes", lambda *_: (read_config(spark, str(config))[0], live))
+        main([command, "--config", str(config), *options], spark)
+        return capsys.readouterr().out
+
+    assert "COMPLETE" in run("download", "--folder", f"{tmp_path}/download")
+    run("land", "--folder", f"{tmp_path}/land")
+    assert tuples(LandedTables(spark, f"{tmp_path}/land").blocks.read(), "block_number") == [(0,), (1,)]
+    assert block_hash(1) in run("scan-nodes", "--where", "block_number = 1", "--light")
+    assert "DONE" in run("follow", "--folder", str(tmp_path))
+    found = run("locate-forks", "--folder", str(tmp_path), "--table", f"{tmp_path}/blocks", forks=(1,))
+    assert "2 requests in 2 rounds" in found and block_hash(1, (1,)) in found
 
 
 def test_a_config_file_gets_defaults_and_may_not_misspell(spark, tmp_path):
