@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blockweir.operators.keyed import join_lookup
 from blockweir.session import session_settings
 from blockweir.sources.tables import table_path
-from blockweir.workspace import materialize, new_folder, task_count
+from blockweir.workspace import materialize, new_step, task_count
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -71,7 +71,7 @@ def bucketed_by_id(docs: DataFrame, size: int) -> DataFrame:
     buckets = min(max(task_count(spark), size // BYTES_PER_BUCKET), most)
     dealt = docs.withColumn("doc_id", F.col("doc_id").cast("bigint")).repartition(buckets, "doc_id")
     with storing(spark):
-        dealt.write.bucketBy(buckets, "doc_id").saveAsTable(name, "parquet", path=new_folder(spark, "step"))
+        dealt.write.bucketBy(buckets, "doc_id").saveAsTable(name, "parquet", path=new_step(spark))
     stored = spark.table(name)
     # The rows have been resolved to their files and buckets, and dropping an external table leaves its files.
     spark.sql(f"DROP TABLE {name}")
@@ -114,10 +114,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, keep: bool = False) -> DataFrame:
     """Write a step's result to the shared folder and read it back. The shuffles behind it are then released."""
     with storing(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, keep=keep)
 
 
 def storing(spark: SparkSession) -> AbstractContextManager[None]:
