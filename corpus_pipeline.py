@@ -15,6 +15,7 @@ from blockweir.llm.line_dedup import deduplicate_lines
 from blockweir.llm.mixing import apply_mix
 from blockweir.llm.queries import is_held_out, training_batches, training_mix
 from blockweir.llm.toxicity import drop_toxic, fit_toxicity
+from blockweir.workspace import temporary_steps
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with temporary_steps():
+            docs = store(stage(spark, docs, sf_dir), keep=True)
     return docs
