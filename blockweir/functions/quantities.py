@@ -4,10 +4,12 @@ No Spark type is that wide, so exact values are kept as decimal text. Malformed
 Everything here runs in the JVM.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 from functools import cache
+from itertools import accumulate
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The repeats are possessive: backtracking through the zeros of a padded value would cost more than the parsing.
@@ -59,28 +61,49 @@ def as_decimal_text_in_bulk(text: Column) -> Column:
     return F.when(is_quantity(text), F.java_method(*map(F.lit, _WIDE_HEX_READER), text))
 
 
+def with_decimal_texts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Like `as_decimal_text` on each of the named columns, for those whose values are mostly wide.
+
+    Every step is a projection of its own, so Spark generates code for it instead of interpreting lambdas.
+    """
+    words, sums, texts = {}, {}, {}
+    for name in names:
+        is_wide = is_quantity(F.col(name)) & _narrow_decimal_text(F.col(name)).isNull()
+        words |= {f"_{name}_word{at}": F.when(is_wide, F.expr(word)) for at, word in enumerate(_words(name))}
+        sums |= {f"_{name}_sum{at}": F.expr(total) for at, total in enumerate(_group_sums(f"_{name}_word{{}}"))}
+        texts[name] = F.coalesce(F.expr(_carried(f"_{name}_sum{{}}")), _narrow_decimal_text(F.col(name)))
+    return rows.withColumns(words).withColumns(sums).drop(*words).withColumns(texts).drop(*sums)
+
+
 @cache
 def _wide_conversion() -> str:
-    """A SQL lambda from a quantity to its decimal text.
+    """A SQL lambda from a quantity to its decimal text."""
+
+    def let(name: str, items: list[str], body: str) -> str:
+        return f"aggregate(array(), array({', '.join(items)}), (same, none) -> same, {name} -> {body})"
+
+    sums_to_text = let("sums", _group_sums("words[{}]"), _carried("sums[{}]"))
+    return "quantity -> " + let("words", _words("quantity"), sums_to_text)
+
+
+def _words(quantity: str) -> list[str]:
+    """SQL for a quantity as five numbers of 14 hex digits, lowest first."""
+    digits = f"lpad(substr({quantity}, 3), 70, '0')"
+    return [f"bigint(conv(substr({digits}, {57 - 14 * at}, 14), 16, 10))" for at in range(5)]
 
-    The quantity is cut into ten limbs of seven hex digits. Each group of nine decimal digits is then a fixed weighted
-    sum of the limbs plus the carry from the group below, which stays within a bigint.
-    """
 
-    def let(name: str, value: str, body: str) -> str:
-        return f"aggregate(array(), {value}, (same, none) -> same, {name} -> {body})"
+def _group_sums(word: str) -> list[str]:
+    """SQL for the groups of nine decimal digits before carrying: weighted sums of half words, each within a bigint."""
+    halves = [half.format(word.format(at)) for at in range(5) for half in ("({} & 268435455)", "shiftright({}, 28)")]
+    weights = ([16 ** (7 * at) // 10 ** (9 * group) % 10**9 for at in range(10)] for group in range(9))
+    return [" + ".join(f"{half} * {weight}L" for half, weight in zip(halves, row) if weight) for row in weights]
 
-    def group_sum(place: int) -> str:
-        weights = (16 ** (7 * limb) // 10 ** (9 * place) % 10**9 for limb in range(10))
-        products = [f"limbs[{limb}] * {weight}L" for limb, weight in enumerate(weights) if weight]
-        return " + ".join(products + [f"sum{place - 1} div {10**9}L"] * (place > 0))
 
-    groups = (f"lpad(string(sum{place} % {10**9}L), 9, '0')" for place in reversed(range(9)))
-    body = f"trim(LEADING '0' FROM concat({', '.join(groups)}))"
-    for place in reversed(range(9)):
-        body = let(f"sum{place}", group_sum(place), body)
-    limbs = ", ".join(f"bigint(conv(substr(digits, {64 - 7 * limb}, 7), 16, 10))" for limb in range(10))
-    return "quantity -> " + let("digits", "lpad(substr(quantity, 3), 70, '0')", let("limbs", f"array({limbs})", body))
+def _carried(group_sum: str) -> str:
+    """SQL for the decimal text of those sums."""
+    totals = accumulate(map(group_sum.format, range(9)), lambda below, own: f"({own} + {below} div {10**9}L)")
+    groups = [f"lpad(string({total} % {10**9}L), 9, '0')" for total in totals]
+    return f"trim(LEADING '0' FROM concat({', '.join(reversed(groups))}))"
 
 
 def as_double(text: Column) -> Column:
