@@ -1,5 +1,6 @@
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,8 @@ from blockweir.session import build_session
 from tests import odd_tables
 from tests.support import Dataset
 
+STARTED = pytest.StashKey[Future]()
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -28,9 +31,39 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("dataset", dataset_names(metafunc.config), indirect=True)
 
 
+def runs_ahead(item) -> bool:
+    """Whether a test is marked to overlap with others, and needs only a session and a folder of its own."""
+    given = {"spark", "tmp_path", *getattr(getattr(item, "callspec", None), "params", ())}
+    return bool(item.get_closest_marker("overlapping")) and "dataset" not in given and arguments_of(item) <= given
+
+
+def arguments_of(item) -> set[str]:
+    return set(inspect.signature(item.obj).parameters)
+
+
 def pytest_collection_modifyitems(items):
-    """Queries run ahead in the background, so their tests come late, and tests that patch the library after them."""
-    items.sort(key=lambda item: ("monkeypatch" in item.fixturenames, "dataset" in item.fixturenames))
+    """What runs ahead in the background is waited for late, and tests that patch the library come after that."""
+    items.sort(key=lambda item: ("monkeypatch" in item.fixturenames, runs_ahead(item), "dataset" in item.fixturenames))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if STARTED not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[STARTED].result()
+    return True
+
+
+@pytest.fixture(scope="session", autouse=True)
+def overlapping_tests(request, tmp_path_factory):
+    """Jobs on a few rows mostly plan and wait, so several such tests take little longer than one."""
+    pool = ThreadPoolExecutor(3)
+    for item in filter(runs_ahead, request.session.items):
+        given = {"spark": request.getfixturevalue("spark").newSession(), "tmp_path": tmp_path_factory.mktemp("ahead")}
+        given |= item.callspec.params if hasattr(item, "callspec") else {}
+        item.stash[STARTED] = pool.submit(item.obj, **{name: given[name] for name in arguments_of(item)})
+    yield
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")

@@ -14,6 +14,8 @@ from blockweir.streaming.ingest import LiveIngest
 from blockweir.streaming.runner import run_batches
 from tests.support import Landing, Stop, fetched, frame, job, logged, stop_once, tuples
 
+pytestmark = pytest.mark.overlapping
+
 
 class Receiver:
     """A backlog whose batches are only noted: per batch, the job and round of each row."""

@@ -24,6 +24,8 @@ from tests import brute_force, wire
 from tests.support import Landing, Stop, assert_same_rows, block_hash, frame, job, published, stop_once, tuples
 from tests.test_nodes import endpoints, nodes
 
+pytestmark = pytest.mark.overlapping
+
 
 def stormy_networks(seed: int, rows: int) -> list[dict]:
     """Networks that fork often, log blocks twice, and now and then build on a block that their node never took."""

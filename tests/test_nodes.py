@@ -16,6 +16,8 @@ from blockweir.sources.nodes import FetchSettings, LiveNodes, exchange, request_
 from blockweir.workspace import task_count
 from tests.support import NOON, Stop, block_hash, frame, job, stop_once, tuples
 
+pytestmark = pytest.mark.overlapping
+
 
 def nodes(head: int, forks: tuple = (), journal: Path | None = None, **settings) -> FetchSettings:
     """Nodes of chain 1, whose blocks have two logs each. A node's url names its defect.

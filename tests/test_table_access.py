@@ -18,6 +18,8 @@ from blockweir.sinks.table import Table
 from tests import brute_force
 from tests.support import block_hash, frame, published, tuples
 
+pytestmark = pytest.mark.overlapping
+
 
 def test_a_lookup_skips_the_row_groups_that_lack_its_hash_also_after_compaction(spark, tmp_path):
     table = BlockTable(spark, str(tmp_path), partition_size=1000)

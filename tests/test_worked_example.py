@@ -244,6 +244,7 @@ def test_query_gives_the_rows_worked_out_by_hand(example, name):
     assert_same_rows(example.run(named_queries()[name]), EXPECTED[name])
 
 
+@pytest.mark.overlapping
 @pytest.mark.parametrize(
     "name",
     [
