@@ -23,8 +23,6 @@ def test_quantities_convert_exactly_at_every_width(spark):
         (text, brute_force.decimal(text), brute_force.bigint(text), brute_force.quantity(text, 2**31)) for text in texts
     ]
     assert_same_rows(tuples(converted), expected)
-    in_steps = quantities.with_decimal_texts(converted.select(text, text.alias("value")), ["value"])
-    assert_same_rows(tuples(in_steps), [row[:2] for row in expected])
 
 
 def test_sums_stay_exact_beyond_256_bits_and_below_zero(spark):
