@@ -169,6 +169,7 @@ def _publish_with_logs(spark: SparkSession, args: argparse.Namespace) -> DataFra
     job = CompleteBlocks(spark, args.folder, args.partition_size)
     streams = [_landed(spark, args, name) for name in ("raw_blocks", "raw_logs", "rpc_calls")]
     job.start(*streams, every=_interval(args)).awaitTermination()
+    job.sweep()
     print("Blocks that still wait for their logs:")
     return job.waiting.read().drop("file")
 

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from blockweir.files import literal_path
 from blockweir.functions.quantities import div
-from blockweir.sinks.table import Batch, Staged, Table
+from blockweir.sinks.table import Batch, Commit, Staged, Table
 from blockweir.sources.tables import SCHEMAS
-from blockweir.workspace import no_rows
+from blockweir.workspace import materialize, no_rows
 
 # Up to this many keys are pushed into the scan of an index, whose sorted files then skip all other pages.
 PUSHED_KEYS_LIMIT = 256
@@ -16,6 +16,7 @@ PUSHED_KEYS_LIMIT = 256
 BLOCKS_PER_SHELF = 8192
 
 _OPEN = -1
+_HOME = ["block_key", "shelf"]
 
 
 def block_key() -> Column:
@@ -23,6 +24,11 @@ def block_key() -> Column:
     return F.xxhash64("chain_id", F.lower("block_hash")).alias("block_key")
 
 
+def shelf(block_number: Column | str = "block_number") -> Column:
+    """The shelf that a block number belongs to."""
+    return div(block_number, BLOCKS_PER_SHELF).alias("shelf")
+
+
 def with_file(landed: DataFrame) -> DataFrame:
     """Rows that come straight from files or from a file stream, with the `file` that holds each."""
     return landed.withColumn("file", F.col("_metadata.file_path"))
@@ -73,16 +79,31 @@ class LogIndex(Table):
         places = logs.where("block_hash IS NOT NULL").groupBy(block_key(), "file")
         entries = places.agg(F.min("log_id").alias("first_id"), F.max("log_id").alias("last_id"))
         if not noted.folders:
-            self.append(entries.withColumn("shelf", F.lit(_OPEN).cast("bigint")), batch)
+            self.append(_opened(entries), batch)
             return
-        entries = self.read([_OPEN]).drop("shelf").unionByName(entries)
-        shelved = entries.join(self.numbers.read().distinct(), "block_key", "left").fillna(_OPEN, "shelf")
-        self.commit(base, "merge", self.stage(shelved), self.folders([_OPEN]), batch)
+        self._replace_open(base, self.read([_OPEN]).unionByName(_opened(entries)), self.numbers.read(), batch)
         self.numbers.commit(noted, "replace", Staged(noted.schema, []), noted.folders)
 
     def note_numbers(self, blocks: DataFrame) -> None:
         """Learn the numbers of some blocks. Their entries are shelved when logs are added next."""
-        self.numbers.append(blocks.select(block_key(), _shelf()))
+        self.numbers.append(blocks.select(block_key(), shelf()))
+
+    def shelve(self, homes: DataFrame) -> None:
+        """Move open entries to their `homes` now. A home is a `block_key` with a `shelf`; a key may have several."""
+        self._replace_open(self.head(), self.read([_OPEN]), homes)
+
+    def reopen_strays(self, homes: DataFrame) -> DataFrame:
+        """The `homes` that lack an entry of their key. Those entries are on the open shelf afterwards.
+
+        Unlike a search, this reads the whole index.
+        """
+        entries = self.read()
+        due = entries.drop("shelf").join(homes.select(_HOME).distinct(), "block_key")
+        strays = materialize(due.join(entries, entries.columns, "left_anti").select(entries.columns))
+        shelved_elsewhere = _opened(strays).subtract(self.read([_OPEN]))
+        if not shelved_elsewhere.isEmpty():
+            self.append(shelved_elsewhere)
+        return homes.join(strays, _HOME, "left_semi").select(homes.columns)
 
     def logs_of(self, blocks: DataFrame) -> DataFrame:
         """Rows of `raw_logs` among which are all indexed ones with the chain and hash of any of `blocks`."""
@@ -92,8 +113,12 @@ class LogIndex(Table):
         """The part of the index that a search for `blocks` reads."""
         if self.folders([_OPEN]) == self.folders():
             return self.read()
-        return self.read([_OPEN, *self.partitions_of(blocks.select(_shelf()))])
+        return self.read([_OPEN, *self.partitions_of(blocks.select(shelf()))])
+
+    def _replace_open(self, base: Commit, entries: DataFrame, homes: DataFrame, batch: Batch | None = None) -> None:
+        shelved = entries.drop("shelf").join(homes.select(_HOME).distinct(), "block_key", "left").fillna(_OPEN, "shelf")
+        self.commit(base, "merge", self.stage(shelved), self.folders([_OPEN]), batch)
 
 
-def _shelf() -> Column:
-    return div("block_number", BLOCKS_PER_SHELF).alias("shelf")
+def _opened(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("shelf", F.lit(_OPEN).cast("bigint"))

@@ -8,31 +8,36 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from blockweir.blocks.assemble import encode_chosen
-from blockweir.blocks.selection import BY_NUMBER, full_rows
+from blockweir.blocks.selection import BY_HASH, BY_NUMBER, full_rows
 from blockweir.chain.reads import scan_spans
 from blockweir.chain.rounds import ROUND
 from blockweir.functions.common import PARTITION_SIZE, block_partition, lowered, or_zero
-from blockweir.functions.quantities import div
+from blockweir.functions.quantities import as_bigint, div
 from blockweir.operators.keyed import join_lookup, latest
 from blockweir.operators.ranges import NO_UPPER_BOUND
 from blockweir.operators.running import highest, numbered, over_earlier
 from blockweir.sinks.block_table import BlockTable
 from blockweir.sinks.table import Batch, Table
-from blockweir.sources.log_index import LogIndex, block_key, look_up, read_places, with_file
+from blockweir.sources.log_index import LogIndex, block_key, look_up, read_places, shelf, with_file
 from blockweir.sources.tables import SCHEMAS
 from blockweir.streaming.runner import run_batches
-from blockweir.workspace import materialize
+from blockweir.workspace import materialize, temporary_steps
+
+BATCHES_PER_SWEEP = 100
 
 _BLOCK = """
     fetch_id bigint, job_id bigint, round_no bigint, chain_id bigint, block_number bigint, block_hash string,
     file string, block_partition bigint"""
-_CURRENT = f"{_BLOCK}, digest string"
+_CURRENT = f"{_BLOCK}, digest string, version bigint"
+_NUMBERS = "block_key bigint, chain_id bigint, block_number bigint, shelf bigint"
 _COVERED = "job_id bigint, round_no bigint, block_number bigint, last_block bigint, block_partition bigint"
 _METRICS = "chain_id bigint, highest_landed bigint, blocks_published bigint, batch_no bigint, publish_ms bigint"
 
 # The partition of log requests that cross a partition border, which every batch reads.
 _CROSSING = -1
 
+_SWEEP = "sweep"
+
 
 class CompleteBlocks:
     """Keeps the block table `blocks` under `folder` such that no payload stays without its logs.
@@ -42,10 +47,21 @@ class CompleteBlocks:
     outcome does not depend on the order of arrival, and nothing is dropped for its age.
 
     Transactions and logs stay in their landed files, which must be kept. The state holds only keys and file names, and
-    a batch reads just the partitions and files of the blocks that it touches.
+    a batch reads just the partitions and files of the blocks that it touches. A late log's block is looked for near
+    the number that the log names, so that search does not grow with the chain. If the number is far off, or the hash
+    stands under a second number, the log reaches that payload with the next `sweep`, which is also a part of one batch
+    in `batches_per_sweep`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_size: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_size: int | None = None,
+        batches_per_sweep: int = BATCHES_PER_SWEEP,
+    ):
+        if batches_per_sweep < 1:
+            raise ValueError("sweeps must be at least one batch apart")
         self.folder = folder
         self.table = BlockTable(spark, f"{folder}/blocks", partition_size)
         self.waiting = Table(spark, f"{folder}/waiting", "block_partition", schema=_BLOCK)
@@ -53,15 +69,16 @@ class CompleteBlocks:
         self.current = Table(spark, f"{folder}/current", "block_partition", ["block_number"], _CURRENT)
         self._logs = LogIndex(spark, f"{folder}/log_index")
         self._covered = Table(spark, f"{folder}/covered", "block_partition", schema=_COVERED)
-        numbers = "block_key bigint, chain_id bigint, block_number bigint"
-        self._numbers = Table(spark, f"{folder}/numbers", sort_by=["block_key"], schema=numbers)
+        self._numbers = Table(spark, f"{folder}/numbers", "shelf", ["block_key"], _NUMBERS)
+        self._batches_per_sweep = batches_per_sweep
 
     def start(
         self, raw_blocks: DataFrame, raw_logs: DataFrame, rpc_calls: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Follow the three file streams."""
+        """Follow the three file streams. Once a bounded run has ended, `sweep`."""
         blocks = full_rows(with_file(raw_blocks)).select("fetch_id", *ROUND, *BY_NUMBER, *lowered("block_hash"), "file")
-        logs = with_file(raw_logs).select("log_id", "chain_id", "block_hash", "file")
+        claimed = as_bigint(F.col("block_number")).alias("block_number")
+        logs = with_file(raw_logs).select("log_id", "chain_id", claimed, "block_hash", "file")
         last_block = F.coalesce(F.try_add("first_block", F.col("block_count") - 1), F.lit(NO_UPPER_BOUND))
         requests = rpc_calls.where(
             "rpc_method = 'get_logs' AND failure IS NULL AND first_block IS NOT NULL AND block_count > 0"
@@ -70,30 +87,61 @@ class CompleteBlocks:
         tables = [self.table, self.waiting, self.metrics, self.current, self._logs, self._covered, self._numbers]
         return run_batches(arrivals, self._take, f"{self.folder}/progress", every, tables)
 
+    @temporary_steps()
+    def sweep(self) -> None:
+        """Publish again the blocks whose logs no batch traced to them. Its metrics have no `batch_no`.
+
+        This reads the keys of all blocks, and must not run beside the stream. It can be repeated after a stop.
+        """
+        touched = materialize(self._logs.reopen_strays(self._numbers.read()))
+        if not touched.isEmpty():
+            nothing = self.waiting.read([])
+            self._publish(nothing, nothing, touched, Batch(_SWEEP, self._covered.head().version))
+
     def _take(self, arrivals: DataFrame, batch: Batch) -> None:
-        """`current` and `waiting` change last, so a repeated batch comes to the same decisions."""
+        """`current`, the shelves and `waiting` change last, so a repeated batch comes to the same decisions."""
         landed, logs, requests = (arrivals.dropna(subset=mark) for mark in ("fetch_id", "log_id", "last_block"))
         landed = landed.select("*", block_partition()).select(self.waiting.read([]).columns)
-        self._logs.add(logs, batch)
         self._covered.append(_filed(requests), batch)
+        self._logs.add(logs, batch)
 
         in_reach = scan_spans(self.waiting, requests.selectExpr("block_number AS low", "last_block AS high"))
         woken = join_lookup(in_reach, requests.select(ROUND).distinct(), ROUND, "left_semi")
         blocks = self._with_readiness(materialize(landed.unionByName(woken).dropDuplicates(["fetch_id"])))
         ready = blocks.where("is_ready").select(landed.columns)
         if not self.current.head().includes(batch):
-            began = time.monotonic()
-            chosen = self._counting(ready, look_up(self._numbers.read(), logs))
-            encoded = self._encoded(chosen)
-            digests = encoded.selectExpr("source_id AS fetch_id", "digest AS new_digest")
-            compared = materialize(chosen.join(digests, "fetch_id"))
-            changed = compared.where("digest IS DISTINCT FROM new_digest")
-            self.table.publish(encoded.drop("digest").join(changed.select("position"), "position", "left_semi"), batch)
-            self.metrics.append(_metrics(landed, changed, batch, round(1000 * (time.monotonic() - began))), batch)
-            self._numbers.append(ready.select(block_key(), *BY_NUMBER).distinct(), batch)
-            self.current.upsert(compared.selectExpr(*ready.columns, "new_digest AS digest"), BY_NUMBER, batch)
+            self._numbers.append(ready.select(block_key(), *BY_NUMBER, shelf()).distinct(), batch)
+            named = ["block_hash", *BY_NUMBER]
+            touched = self._numbers_of(ready.select(named).union(logs.dropna(subset="block_hash").select(named)))
+            if (batch.number + 1) % self._batches_per_sweep == 0:
+                touched = touched.unionByName(self._logs.reopen_strays(self._numbers.read()))
+            self._publish(landed, ready, materialize(touched), batch)
         self.waiting.merge(blocks, _still_waiting, batch)
 
+    def _numbers_of(self, named: DataFrame) -> DataFrame:
+        """The ready blocks with the named hashes, on the named shelves. Only a hash without number is sought on all."""
+        claims = materialize(named.select("chain_id", *lowered("block_hash"), shelf()).distinct())
+        shelves = self._numbers.partitions_of(claims)
+        found = look_up(self._numbers.read(shelves), claims)
+        unnumbered = claims.groupBy(*BY_HASH).agg(F.max("shelf").alias("shelf")).where("shelf IS NULL")
+        if None not in shelves or unnumbered.isEmpty():
+            return found
+        return found.unionByName(look_up(self._numbers.read(), unnumbered))
+
+    def _publish(self, landed: DataFrame, ready: DataFrame, touched: DataFrame, batch: Batch) -> None:
+        """Encode the blocks that count at the `touched` numbers, and publish those whose payload has changed."""
+        began = time.monotonic()
+        chosen = self._counting(ready, touched)
+        encoded = self._encoded(chosen)
+        digests = encoded.selectExpr("source_id AS fetch_id", "digest AS new_digest")
+        compared = materialize(chosen.join(digests, "fetch_id"))
+        changed = compared.where("digest IS DISTINCT FROM new_digest")
+        self.table.publish(encoded.drop("digest").join(changed.select("position"), "position", "left_semi"), batch)
+        self.metrics.append(_metrics(landed, changed, batch, round(1000 * (time.monotonic() - began))), batch)
+        version = f"{self.current.head().version + 1}L AS version"
+        self.current.append(compared.selectExpr(*ready.columns, "new_digest AS digest", version), batch)
+        self._logs.shelve(touched)
+
     def _with_readiness(self, blocks: DataFrame) -> DataFrame:
         """A block `is_ready` if the requests of its round that begin at or below it reach up to it."""
         partitions = [_CROSSING, *self._covered.partitions_of(blocks.select(block_partition()))]
@@ -107,11 +155,10 @@ class CompleteBlocks:
         )
         return materialize(join_lookup(blocks, reached, number))
 
-    def _counting(self, ready: DataFrame, with_new_logs: DataFrame) -> DataFrame:
+    def _counting(self, ready: DataFrame, touched: DataFrame) -> DataFrame:
         """For each number that has a newly ready block or new logs: the block that counts, and the last `digest`."""
-        touched = materialize(ready.select(BY_NUMBER).union(with_new_logs.select(BY_NUMBER)).distinct())
         before = self.current.read(self.current.partitions_of(touched.select(block_partition())))
-        before = before.join(touched, BY_NUMBER, "left_semi")
+        before = latest(before.join(touched, BY_NUMBER, "left_semi"), BY_NUMBER, "version")
         newest = latest(before.select(ready.columns).union(ready), BY_NUMBER, "fetch_id")
         return numbered(newest.join(before.select(*BY_NUMBER, "digest"), BY_NUMBER, "left"), BY_NUMBER, "position")
 
@@ -142,6 +189,6 @@ def _metrics(landed: DataFrame, published: DataFrame, batch: Batch, publish_ms:
         "chain_id",
         "highest_landed",
         or_zero("blocks_published"),
-        F.lit(batch.number).cast("bigint").alias("batch_no"),
+        F.lit(None if batch.stream == _SWEEP else batch.number).cast("bigint").alias("batch_no"),
         F.lit(publish_ms).cast("bigint").alias("publish_ms"),
     )

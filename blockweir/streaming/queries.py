@@ -232,6 +232,7 @@ def stream_publish_with_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_blocks, raw_logs, calls = read_tables(spark, data_dir, "raw_blocks", "raw_logs", "rpc_calls")
     job = CompleteBlocks(spark, new_folder(spark, "complete-blocks"))
     play(job.start, Replay(raw_blocks, "fetch_id"), Replay(raw_logs, "log_id"), Replay(calls, "call_id"))
+    job.sweep()
     block = decode_message("block_data", EVM_BLOCK, ["logs.removed"], LIST_LENGTHS)
     return canonical_payloads(job.table.read()).withColumn("block", block).selectExpr(
         "chain_id",
