@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blockweir.blocks.selection import BY_NUMBER, current_transactions, each_transaction, transactions_with
 from blockweir.functions.common import lowered
 from blockweir.functions.labels import transaction_type_name
-from blockweir.functions.quantities import as_bigint, as_decimal_text, as_int
+from blockweir.functions.quantities import as_bigint, as_decimal_text, as_decimal_text_in_batches, as_int
 
 ZERO_HASH = "0x" + "0" * 64
 ZERO_ADDRESS = "0x" + "0" * 40
@@ -43,8 +43,11 @@ def header_fields(raw: RawField = F.col, decimal: Conversion = as_decimal_text)
     )
 
 
-def transaction_fields(raw: RawField = F.col, decimal: Conversion = as_decimal_text) -> list[Column]:
-    """The fields of a normalised transaction."""
+def transaction_fields(
+    raw: RawField = F.col, decimal: Conversion = as_decimal_text, signature: Conversion | None = None
+) -> list[Column]:
+    """The fields of a normalised transaction. Its `signature`, which is always wide, may have its own conversion."""
+    signature = signature or decimal
     return _named(
         tx_hash=F.lower(raw("tx_hash")),
         nonce=as_bigint(raw("nonce")),
@@ -58,8 +61,8 @@ def transaction_fields(raw: RawField = F.col, decimal: Conversion = as_decimal_t
         gas=decimal(raw("gas")),
         tx_input=F.lower(raw("tx_input")),
         v=F.coalesce(as_bigint(raw("v")), F.lit(0)),
-        r=F.coalesce(decimal(raw("r")), F.lit("0")),
-        s=F.coalesce(decimal(raw("s")), F.lit("0")),
+        r=F.coalesce(signature(raw("r")), F.lit("0")),
+        s=F.coalesce(signature(raw("s")), F.lit("0")),
         tx_type=as_int(raw("tx_type")),
         access_list=_access_list(raw("access_list")),
         max_priority_fee_per_gas=decimal(raw("max_priority_fee_per_gas")),
@@ -106,9 +109,10 @@ def light_blocks(raw_blocks: DataFrame) -> DataFrame:
 
 def typed_transactions(raw_blocks: DataFrame) -> DataFrame:
     """Every transaction of every fetched row, normalised and without its access list."""
+    fields = transaction_fields(F.col("tx").getField, signature=as_decimal_text_in_batches)
     return (
         each_transaction(raw_blocks, "fetch_id")
-        .select("fetch_id", "tx_position", *transaction_fields(F.col("tx").getField))
+        .select("fetch_id", "tx_position", *fields)
         .select(
             F.expr("* EXCEPT (access_list, max_priority_fee_per_gas, max_fee_per_gas)"),
             transaction_type_name(F.col("tx_type")).alias("type_name"),

@@ -1,12 +1,13 @@
 """Quantities: unsigned integers of up to 256 bits, which nodes send as `0x` and hex digits.
 
 No Spark type is that wide, so exact values are kept as decimal text. Malformed text reads as null.
-Everything here runs in the JVM.
+All but `as_decimal_text_in_batches` runs in the JVM.
 """
 
 from decimal import Decimal
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +60,20 @@ def as_decimal_text_in_bulk(text: Column) -> Column:
     return F.when(is_quantity(text), F.java_method(*map(F.lit, _WIDE_HEX_READER), text))
 
 
+def as_decimal_text_in_batches(text: Column) -> Column:
+    """Like `as_decimal_text`, for columns whose values are nearly all wide, such as signatures.
+
+    Python's integers convert these faster than Spark's text functions, and filters on other columns still reach the
+    scan. It cannot stand inside a lambda.
+    """
+
+    def convert(quantities: pa.Array) -> pa.Array:
+        texts = quantities.to_numpy(zero_copy_only=False)
+        return pa.array([text and str(int(text, 16)) for text in texts], pa.string())
+
+    return F.arrow_udf(convert, "string")(F.when(is_quantity(text), text))
+
+
 @cache
 def _wide_conversion() -> str:
     """A SQL lambda from a quantity to its decimal text.

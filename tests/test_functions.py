@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from blockweir.blocks.assemble import full_blocks, logs_by_block, with_payload
+from blockweir.blocks.normalize import typed_transactions
 from blockweir.functions import labels, quantities
 from blockweir.functions.decoding import decode_message, peek_keys
 from blockweir.functions.encoding import with_message
@@ -10,7 +11,7 @@ from blockweir.functions.messages import DEVNET_BLOCK, EVM_BLOCK, field_number
 from blockweir.sources.tables import read_table, read_tables
 from tests import brute_force, wire
 from tests.odd_tables import ODD_QUANTITIES
-from tests.support import assert_same_rows, frame, rows_of, tuples
+from tests.support import assert_same_rows, frame, plan_of, rows_of, tuples
 
 
 def test_quantities_convert_exactly_at_every_width(spark):
@@ -23,6 +24,14 @@ def test_quantities_convert_exactly_at_every_width(spark):
         (text, brute_force.decimal(text), brute_force.bigint(text), brute_force.quantity(text, 2**31)) for text in texts
     ]
     assert_same_rows(tuples(converted), expected)
+    in_batches = converted.select(text, quantities.as_decimal_text_in_batches(text))
+    assert_same_rows(tuples(in_batches), [row[:2] for row in expected])
+
+
+def test_signatures_keep_no_filter_from_the_scan_and_cost_nothing_unless_read(spark, disordered_dataset):
+    typed = typed_transactions(read_table(spark, str(disordered_dataset.folder), "raw_blocks"))
+    assert "EqualTo(fetch_id,7)" in plan_of(typed.where("fetch_id = 7"))
+    assert "Python" not in plan_of(typed.drop("r", "s"))
 
 
 def test_sums_stay_exact_beyond_256_bits_and_below_zero(spark):
