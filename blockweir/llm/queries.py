@@ -153,7 +153,10 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 32 leading whitened components of every embedding, which is first put on a grid of 1/64 far from zero."""
+    """The 32 leading whitened components of every embedding, which is first put on a grid of 1/64 far from zero.
+
+    `deviation` is null where it does not fit a bigint; `wide_deviation` holds it there too.
+    """
     on_grid = F.transform(quantized("embedding", scale=64), lambda entry: entry.cast("bigint") + 1_000_000)
     vectors = store(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", on_grid.alias("vector")))
     model = fit_whitening(vectors, components=32)
@@ -163,10 +166,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.centre.count).cast("bigint").alias("n"),
-        "deviation",
+        F.col("deviation").try_cast("bigint").alias("deviation"),
         "whitened",
         F.lit(model.explained()).cast("array<double>")[F.col("place")].alias("explained"),
         F.lit(identity_error(whitened)).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
     )
 
 

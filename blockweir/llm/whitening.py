@@ -4,20 +4,25 @@ The fit reads all rows twice, for their mean and then for the scatter around it.
 one square matrix of the vectors' width is collected. Vectors are never shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from blockweir.files import Files
 from blockweir.llm.eigen import eigenpairs
 from blockweir.llm.words import ranges
 
+_VECTOR = "array<double>"
+_WIDE = "decimal(38,0)"
+
 
 def is_usable(vector: Column | str) -> Column:
     """Whether a vector is there and all its entries are finite numbers."""
@@ -43,13 +48,9 @@ class Centre:
 
     def offsets(self, vectors: pa.Array) -> np.ndarray:
         """Each vector less the mean, as a row. The mean is taken off in two parts, so its rounding does not show."""
-        lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
-        rows = np.zeros((len(vectors), lengths.max(initial=len(self.sums))))
-        entries = vectors.flatten().to_numpy(zero_copy_only=False)
-        rows[np.repeat(np.arange(len(vectors)), lengths), ranges(0, lengths)] = entries
         means = [Fraction(total) / self.count for total in self.sums]
         rests = [float(mean - Fraction(float(mean))) for mean in means]
-        return rows[:, : len(means)] - [float(mean) for mean in means] - rests
+        return _matrix(vectors, len(means)) - [float(mean) for mean in means] - rests
 
     def covariance(self, vectors: DataFrame) -> np.ndarray:
         """The covariance, with the count as divisor, of the vectors that this is the centre of."""
@@ -69,15 +70,17 @@ class Centre:
         return upper + np.triu(upper, 1).T
 
     def scaled_deviation(self, vector: Column | str) -> Column:
-        """The squared distance of an integer vector from the mean, times the squared count. It is exact, or else null
-        where it does not fit a bigint."""
-        sums = F.array(*(F.lit(str(total)).try_cast("bigint") for total in self.sums)).cast("array<bigint>")
+        """The squared distance of an integer vector from the mean, times the squared count.
+
+        It grows out of a bigint at some millions of rows, so it is a decimal: exact to 38 digits and null beyond.
+        """
+        sums = F.from_json(F.lit(json.dumps(self.sums)), f"array<{_WIDE}>")
 
         def square(entry: Column, total: Column) -> Column:
-            scaled = F.try_multiply(F.coalesce(entry, F.lit(0)).cast("bigint"), F.lit(self.count))
+            scaled = F.try_multiply(F.coalesce(entry, F.lit(0)).cast(_WIDE), F.lit(self.count))
             return F.try_multiply(F.try_subtract(scaled, total), F.try_subtract(scaled, total))
 
-        return F.aggregate(F.zip_with(vector, sums, square), F.lit(0).cast("bigint"), F.try_add)
+        return F.aggregate(F.zip_with(vector, sums, square), F.lit(0).cast(_WIDE), F.try_add)
 
 
 @dataclass(frozen=True)
@@ -99,13 +102,33 @@ class Whitening:
         Other columns pass through. Shorter vectors are padded with zeros, and dimensions beyond the fit are ignored.
         """
         scaled = self.components / np.sqrt(self.variances)
+        return _mapped(rows, column, result, lambda vectors: self.centre.offsets(vectors) @ scaled)
+
+    def restore(self, rows: DataFrame, column: str = "whitened", result: str = "vector") -> DataFrame:
+        """Undo `apply`, treating rows as it does. What lay along components that were not kept is lost."""
+        scaled = (self.components * np.sqrt(self.variances)).T
+        mean = [total / self.centre.count for total in self.centre.sums]
+        return _mapped(rows, column, result, lambda whitened: _matrix(whitened, len(scaled)) @ scaled + mean)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new JSON file, without loss, so that later vectors can be whitened alike."""
+        parts = {
+            "count": self.centre.count,
+            "sums": self.centre.sums,
+            "components": self.components.tolist(),
+            "variances": self.variances.tolist(),
+            "total_variance": self.total_variance,
+        }
+        files = Files(spark, path)
+        files.create_text(files.root, json.dumps(parts))
 
-        def project(vectors: pa.Array) -> pa.Array:
-            whitened = self.centre.offsets(vectors) @ scaled
-            return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * whitened.shape[1], whitened.ravel())
-
-        projected = F.arrow_udf(project, "array<double>").asNondeterministic()
-        return rows.where(is_usable(column)).withColumn(result, projected(column))
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The fit that was saved at `path`."""
+        parts = json.loads(Files(spark, path).read_text(path))
+        centre, variances = Centre(parts["count"], tuple(parts["sums"])), np.array(parts["variances"])
+        components = np.reshape(parts["components"], (len(centre.sums), len(variances)))
+        return cls(centre, components, variances, parts["total_variance"])
 
 
 def fit_whitening(rows: DataFrame, column: str = "vector", components: int | None = None) -> Whitening:
@@ -131,3 +154,20 @@ def identity_error(rows: DataFrame, column: str = "whitened") -> float:
 
 def _vectors(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(is_usable(column)).select(F.col(column).alias("vector"))
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """The vectors as rows, cut or padded with zeros to `width`."""
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    rows = np.zeros((len(vectors), lengths.max(initial=width)))
+    entries = vectors.flatten().to_numpy(zero_copy_only=False)
+    rows[np.repeat(np.arange(len(vectors)), lengths), ranges(0, lengths)] = entries
+    return rows[:, :width]
+
+
+def _mapped(rows: DataFrame, column: str, result: str, to_matrix: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    def convert(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors)
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * matrix.shape[1], matrix.ravel())
+
+    return rows.where(is_usable(column)).withColumn(result, F.arrow_udf(convert, _VECTOR).asNondeterministic()(column))

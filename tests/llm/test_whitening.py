@@ -5,7 +5,7 @@ import pytest
 from blockweir.llm import queries
 from blockweir.llm.corpus import SCHEMAS
 from blockweir.llm.eigen import eigenpairs, pivoted_cholesky
-from blockweir.llm.whitening import fit_whitening, identity_error
+from blockweir.llm.whitening import Centre, Whitening, fit_whitening, identity_error
 from tests.llm.support import given_tables, table_rows
 from tests.support import arrow_table, frame, rows_of, tuples
 
@@ -71,9 +71,25 @@ def test_tied_variances_far_from_the_origin(spark):
     assert tuples(rows.select(model.centre.scaled_deviation("vector"))) == [(72,)] * 12
 
 
-def test_a_deviation_beyond_bigint_is_null(spark):
-    rows = vectors_of(spark, [[0], [2**40]], "bigint")
-    assert tuples(rows.select(fit_whitening(rows).centre.scaled_deviation("vector"))) == [(None,)] * 2
+def test_a_deviation_is_exact_among_a_trillion_rows_and_null_beyond_38_digits(spark):
+    count, sums = 10**12, (10**19 + 1, 7)
+    rows = vectors_of(spark, [[10**7 + 40], [2**40]], "bigint")
+    deviations = tuples(rows.select("vec_id", Centre(count, sums).scaled_deviation("vector")))
+    assert deviations == [(0, (40 * count - 1) ** 2 + 49), (1, None)]
+
+
+def test_a_saved_fit_whitens_alike_and_restores_the_vectors(spark, tmp_path):
+    points, path = np.random.default_rng(3).normal(100, size=(12, 4)), str(tmp_path / "fit.json")
+    rows = vectors_of(spark, [*points.tolist(), None])
+    model = fit_whitening(rows)
+    model.save(spark, path)
+    loaded = Whitening.load(spark, path)
+    assert loaded.centre == model.centre and loaded.explained() == model.explained()
+    assert np.array_equal(loaded.components, model.components)
+    restored = tuples(loaded.restore(model.apply(rows).drop("vector")), "vec_id", "vector")
+    assert np.allclose([vector for _, vector in restored], points, atol=1e-12, rtol=0)
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
 
 
 @pytest.mark.parametrize("embeddings", [[], [None], [[]], [[0.5, 1.0]], [[0.1, 0.3]] * 7])
