@@ -10,8 +10,9 @@ count towards a set's size, but can be in no intersection.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 from math import comb, inf
 
@@ -34,7 +35,7 @@ from blockweir.llm.key_matching import KeyMatcher, match_keys, records
 from blockweir.llm.words import RollingHash, Words, distinct, mix, offsets_of, ranges
 from blockweir.operators.graphs import connected_components
 from blockweir.operators.keyed import join_lookup, spread
-from blockweir.workspace import task_count
+from blockweir.workspace import task_count, temporary_steps
 
 SUBSET_COST = 16
 """What emitting, shuffling and sorting one subset costs, in scanned entries of an inverted list."""
@@ -89,6 +90,22 @@ def jaccard_components(
     return join_lookup(labelled, groups, "component").drop("component")
 
 
+def components_over_versions(versions: Sequence[DataFrame], shingle_words: int = 5, percent: int = 75) -> DataFrame:
+    """Group documents that are linked in any of several versions of a corpus, such as before and after a cleaning.
+
+    Texts are compared within a version only, as in `jaccard_components`, and chains of links may pass through several.
+    Returns `doc_id` and `component_id`, the smallest id of its group, for each document that has a link.
+    """
+    links = []
+    for docs in versions:
+        with temporary_steps():
+            copies = jaccard_components(docs, shingle_words, percent).where("doc_id <> component_id")
+            links.append(store(copies.selectExpr("doc_id AS src", "component_id AS dst"), keep=True))
+    labels = store(connected_components(reduce(DataFrame.union, links)))
+    firsts = labels.groupBy("label").agg(F.min("vertex").alias("component_id"))
+    return join_lookup(labels, firsts, "label").selectExpr("vertex AS doc_id", "component_id")
+
+
 def jaccard_links(
     docs: DataFrame, shingle_words: int = 5, percent: int = 75, boundary: int | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from blockweir.functions.common import length_of
 from blockweir.llm.corpus import (
+    WORD,
     bucketed_by_id,
     first_rows,
     ids_and_texts,
@@ -77,6 +78,18 @@ def deduplicate_lines(
     return named.join(numbers, "doc_id", "left").withColumns(results).drop(gone)
 
 
+def with_lines_restored(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` that each of `docs` had in `originals`, before it lost any lines.
+
+    An original counts only if it holds every line that its document still has, so an id that the two tables share by
+    chance restores nothing. Documents without words or without an original are left out.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    left = ids_and_texts(docs).where(F.col("text").rlike(WORD)).select("doc_id", lines.alias("lines"))
+    paired = never_broadcast(ids_and_texts(originals)).join(left, "doc_id")
+    return paired.where(F.size(F.array_except("lines", lines)) == 0).drop("lines")
+
+
 def _confirmed(texts: DataFrame, suspects: DataFrame, likeness: "_Neighbourhoods") -> DataFrame:
     """The suspect lines that really are like one of the earlier lines found for them.
 
