@@ -9,12 +9,14 @@ stage, and ties between documents go to the smaller id. No rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockweir.files import Files
 from blockweir.llm.corpus import WORD, never_broadcast, one_row_per_id, read_corpus_table, store, unused_name
-from blockweir.llm.jaccard import jaccard_components
-from blockweir.llm.line_dedup import deduplicate_lines
+from blockweir.llm.jaccard import components_over_versions
+from blockweir.llm.line_dedup import deduplicate_lines, with_lines_restored
 from blockweir.llm.mixing import apply_mix
 from blockweir.llm.queries import is_held_out, training_batches, training_mix
 from blockweir.llm.toxicity import drop_toxic, fit_toxicity
+from blockweir.sources.tables import table_path
 from blockweir.workspace import temporary_steps
 
 
@@ -36,8 +38,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group linked by a Jaccard similarity of at least 0.75."""
-    groups = jaccard_components(docs, shingle_words=5, percent=75)
+    """The document with the smallest id of each group linked by a Jaccard similarity of at least 0.75.
+
+    Line deduplication leaves of a near copy just the lines in which it differs, and these no longer resemble the rest.
+    So documents link as they are now, and also as they stood in the folder's `documents`, if they came from there.
+    """
+    versions, source = [docs], table_path(sf_dir, "documents")
+    if Files(spark, source).exists(source):
+        versions.append(store(with_lines_restored(docs, read_corpus_table(spark, sf_dir, "documents"))))
+    groups = components_over_versions(versions, shingle_words=5, percent=75)
     copies = groups.where("doc_id <> component_id").select("doc_id")
     return never_broadcast(one_row_per_id(docs)).join(copies, "doc_id", "left_anti")
 
