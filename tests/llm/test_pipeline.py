@@ -4,9 +4,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from blockweir.llm.corpus import SCHEMAS, store
-from tests.llm.support import CLASHING, documents
-from tests.support import arrow_table, rows_of
+from blockweir.llm.corpus import SCHEMAS, read_corpus_table, store
+from blockweir.llm.jaccard import jaccard_components
+from tests.llm.support import CLASHING, documents, given_tables
+from tests.support import arrow_table, rows_of, tuples
 
 
 def write_table(folder, name: str, rows: list[dict]) -> None:
@@ -47,6 +48,45 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row["doc_id"] for row in results["packing"] if row["piece"] == 0) == ids["mixing"]
 
 
+def test_near_copies_go_although_line_deduplication_has_thinned_them(spark, tmp_path):
+    draw, vocabulary = random.Random(1), [f"word{number}" for number in range(5000)]
+
+    def lines(count: int) -> list[str]:
+        return [" ".join(draw.choices(vocabulary, k=20)) for _ in range(count)]
+
+    first, second, third = lines(30), lines(30), lines(30)
+    texts = {1: first, 2: first + lines(2), 3: lines(1) + first[1:], 4: second, 5: second[:-2] + lines(2)}
+    # Half a text in common makes no near copy, and neither does a document that an earlier stage has dropped.
+    texts |= {6: second[:15] + lines(15), 7: third, 8: third + lines(1)}
+    rows = [(doc_id, "\n".join(text)) for doc_id, text in texts.items()] + [(9, None), (10, "")]
+    write_table(tmp_path, "documents", [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
+
+    def survivors(docs) -> list[int]:
+        kept = corpus_pipeline.without_near_duplicates(spark, docs, str(tmp_path))
+        assert kept.dtypes == docs.dtypes
+        return sorted(row["doc_id"] for row in rows_of(kept))
+
+    given = documents(spark, [row for row in rows if row[0] != 7])
+    thinned = store(corpus_pipeline.without_repeated_lines(spark, given, str(tmp_path)))
+    assert thinned.count() == 9 and survivors(thinned) == [1, 4, 6, 8, 9, 10]
+    assert survivors(documents(spark, [(1, "some other corpus"), (2, "with the same ids")])) == [1, 2]
+
+
+def test_one_document_of_each_group_of_the_given_corpus_stays(spark):
+    folder = given_tables("sf0.1")
+    docs = read_corpus_table(spark, folder, "documents")
+    groups = jaccard_components(docs)
+    thinned = store(corpus_pipeline.without_repeated_lines(spark, docs, folder))
+    kept = corpus_pipeline.without_near_duplicates(spark, thinned, folder)
+    # A whole group goes if it has come to resemble an earlier one by losing lines.
+    alike_now = jaccard_components(thinned).where("doc_id <> component_id").select("doc_id")
+    before, after, absorbed = (
+        Counter(tuples(groups.join(rows, "doc_id"), "component_id")) for rows in (thinned, kept, alike_now)
+    )
+    assert max(before.values()) > 1 and set(after.values()) == {1}
+    assert before.keys() - after.keys() <= absorbed.keys()
+
+
 def test_no_rows(spark, tmp_path):
     for name in ("documents", "labels"):
         write_table(tmp_path, name, [])
