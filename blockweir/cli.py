@@ -41,7 +41,7 @@ from blockweir.streaming.alerts import ChainAlerts
 from blockweir.streaming.backlog import RELEASES_PER_BATCH
 from blockweir.streaming.complete_blocks import CompleteBlocks
 from blockweir.streaming.follower import BLOCK_TIME_S, NodeFollower
-from blockweir.streaming.formats import DevnetBlocks, EvmBlocks, indexed_logs
+from blockweir.streaming.formats import DevnetBlocks, EvmBlocks, IndexedLogs
 from blockweir.streaming.ingest import LiveIngest
 from blockweir.streaming.node_landing import NodeLanding
 
@@ -138,7 +138,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the bounded jobs' landed blocks into the block table."""
     inputs = read_tables(spark, args.data, "ingest_jobs", "raw_blocks")
-    logs = indexed_logs(_landed(spark, args, "raw_logs"), f"{args.folder}/backfill_logs")
+    logs = IndexedLogs(_landed(spark, args, "raw_logs"), f"{args.folder}/backfill_logs")
     return backfill(*inputs, logs, args.table, args.folder, args.start, args.stop, args.partition_size)
 
 
@@ -152,7 +152,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
     block_format = DevnetBlocks()
     if args.schema == "evm":
-        logs = indexed_logs(_landed(spark, args, "raw_logs"), f"{args.folder}/logs")
+        logs = IndexedLogs(_landed(spark, args, "raw_logs"), f"{args.folder}/logs")
         block_format = EvmBlocks(lambda: read_table(spark, args.data, "ingest_jobs"), logs)
     ingest = LiveIngest(spark, args.folder, block_format, args.partition_size, args.releases_per_batch)
     if args.adopt:

@@ -50,6 +50,7 @@ class Backlog:
 
     After a stop, `handle` gets its last batch again under the same `Batch`, even if settings have changed since.
     The `tables` that it writes are kept up. `arrivals` tells what each micro-batch of the stream brought.
+    Ahead of a backlog of several batches, `prepare` is shown landed rows among which are all that wait.
     """
 
     def __init__(
@@ -60,6 +61,7 @@ class Backlog:
         handle: Callable[[DataFrame, Batch], None],
         tables: Sequence[Table] = (),
         releases_per_batch: int = RELEASES_PER_BATCH,
+        prepare: Callable[[DataFrame], None] | None = None,
     ):
         if releases_per_batch < 1:
             raise ValueError("a batch must take at least one release")
@@ -78,7 +80,7 @@ class Backlog:
         )
         self._progress_folder = f"{folder}/progress"
         self._rounds = rounds
-        self._handle = handle
+        self._handle, self._prepare = handle, prepare
         self._tables = tables
         self._releases_per_batch = releases_per_batch
 
@@ -132,13 +134,24 @@ class Backlog:
         self.held.commit(base, "replace", self._stage(join_lookup(filed, ends, "job_id")), base.folders)
 
     def _work_off(self, schema: StructType, stop: Event) -> None:
+        if self._prepare and not stop.is_set() and len(tranches := self._tranches()) > 1:
+            with temporary_steps():
+                self._prepare(self._landed(self.held.read([_RELEASED, *tranches]), schema))
         while self.held.folders([_RELEASED]) or (not stop.is_set() and self._admit()):
             self._hand_on(schema)
 
+    def _tranches(self) -> list[int]:
+        return sorted(number for number in map(int, self.held.partitions()) if number >= 0)
+
+    def _landed(self, entries: DataFrame, schema: StructType) -> DataFrame:
+        """Landed rows among which are all those of some entries."""
+        files = entries.selectExpr("file", "round_no AS first_id", "round_no AS last_id")
+        return read_places(files, schema, self._rounds.round_columns[1])
+
     def _admit(self) -> bool:
         """Fix the next batch, if there is one. Two tranches hold it, unless budgets have grown since the filing."""
         reach = 2
-        while tranches := sorted(number for number in map(int, self.held.partitions()) if number >= 0):
+        while tranches := self._tranches():
             base, front = self.held.head(), tranches[:reach]
             staged = self._stage(self._with_releases(self.held.read(front)))
             self.held.commit(base, "release", staged, self.held.folders(front))
@@ -176,9 +189,7 @@ class Backlog:
     def _hand_on(self, schema: StructType) -> None:
         base, entries = self.held.head(), self.held.read([_RELEASED])
         batch = Batch("backlog", base.properties.get("batches", 0))
-        job_column, round_column = self._rounds.round_columns
-        files = entries.selectExpr("file", "round_no AS first_id", "round_no AS last_id")
-        landed, place = read_places(files, schema, round_column), [job_column, round_column, "file"]
+        landed, place = self._landed(entries, schema), [*self._rounds.round_columns, "file"]
         rows = with_file(landed).join(entries.select(*ROUND, "file").toDF(*place), place, "left_semi")
         self._handle(rows.select(schema.names), batch)
 

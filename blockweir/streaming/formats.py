@@ -12,7 +12,7 @@ from blockweir.chain.rounds import ROUND, round_keys
 from blockweir.functions.encoding import with_message
 from blockweir.functions.messages import DEVNET_BLOCK
 from blockweir.plans.downloads import with_default_settings
-from blockweir.sources.log_index import LogIndex, with_file
+from blockweir.sources.log_index import LogIndex, block_key, shelf, with_file
 from blockweir.streaming.runner import run_batches
 
 
@@ -34,6 +34,9 @@ class BlockFormat(RoundFormat, Protocol):
 
     rule: window.Rule
 
+    def prepare(self, rows: DataFrame) -> None:
+        """Get ready for landed rows that will come in several batches."""
+
     def encode(self, chosen: DataFrame, rows: DataFrame) -> DataFrame:
         """The rows that `chosen` names by `fetch_id` and gives a `position`, as `BlockTable.publish` takes them."""
 
@@ -65,21 +68,35 @@ class EvmBlocks(AnyRounds):
     def jobs(self, seen: DataFrame) -> DataFrame:
         return self.read_jobs()
 
+    def prepare(self, rows: DataFrame) -> None:
+        if isinstance(self.read_logs, IndexedLogs):
+            self.read_logs.expect(rows)
+
     def encode(self, chosen: DataFrame, rows: DataFrame) -> DataFrame:
         return encode_chosen(chosen, rows, self.read_logs(chosen))
 
 
-def indexed_logs(landed_logs: DataFrame, folder: str) -> Callable[[DataFrame], DataFrame]:
+class IndexedLogs:
     """A `read_logs` for a file stream of logs. It indexes each new file once, and opens only those that it needs."""
-    index = LogIndex(landed_logs.sparkSession, f"{folder}/index")
-    places = with_file(landed_logs).select("log_id", "chain_id", "block_hash", "file")
 
-    def read_logs(blocks: DataFrame) -> DataFrame:
-        run_batches(places, index.add, f"{folder}/progress", tables=[index, index.numbers]).awaitTermination()
-        index.note_numbers(blocks)
-        return index.logs_of(blocks)
+    def __init__(self, landed_logs: DataFrame, folder: str):
+        self.index = LogIndex(landed_logs.sparkSession, f"{folder}/index")
+        self._places = with_file(landed_logs).select("log_id", "chain_id", "block_hash", "file")
+        self._progress_folder = f"{folder}/progress"
+
+    def __call__(self, blocks: DataFrame) -> DataFrame:
+        self._catch_up()
+        self.index.note_numbers(blocks)
+        return self.index.logs_of(blocks)
 
-    return read_logs
+    def expect(self, blocks: DataFrame) -> None:
+        """Shelve the entries of blocks that wait their turn. Left open, all of them would be read by every batch."""
+        self._catch_up()
+        self.index.shelve(blocks.select(block_key(), shelf()))
+
+    def _catch_up(self) -> None:
+        tables = [self.index, self.index.numbers]
+        run_batches(self._places, self.index.add, self._progress_folder, tables=tables).awaitTermination()
 
 
 class DevnetBlocks:
@@ -97,6 +114,9 @@ class DevnetBlocks:
     def jobs(self, seen: DataFrame) -> DataFrame:
         return with_default_settings(seen.select("job_id").distinct(), reorg_threshold=self.window_size)
 
+    def prepare(self, rows: DataFrame) -> None:
+        """These blocks are complete as they land."""
+
     def encode(self, chosen: DataFrame, rows: DataFrame) -> DataFrame:
         blocks = _as_rounds(rows).join(chosen.select("fetch_id", "position"), "fetch_id")
         encoded = with_message(blocks, DEVNET_BLOCK, "block_data", drop=["transactions"])

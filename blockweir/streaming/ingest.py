@@ -47,7 +47,9 @@ class LiveIngest:
         self.verdicts = Table(spark, f"{folder}/verdicts", schema=_VERDICTS)
         self.late = Table(spark, f"{folder}/late")
         self.tables = [self.table, self.verdicts, self.checkpoints]
-        self.backlog = Backlog(spark, folder, block_format, self.ingest, self.tables, releases_per_batch)
+        self.backlog = Backlog(
+            spark, folder, block_format, self.ingest, self.tables, releases_per_batch, block_format.prepare
+        )
 
     def adopt(self, resume_points: DataFrame, jobs: DataFrame) -> None:
         """Let the jobs that have no checkpoint here yet start from resume points saved elsewhere."""

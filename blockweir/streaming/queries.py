@@ -32,7 +32,7 @@ from blockweir.streaming.complete_blocks import CompleteBlocks
 from blockweir.streaming.dry_run import DryRun
 from blockweir.streaming.finality import FinalBlocks
 from blockweir.streaming.follower import NodeFollower
-from blockweir.streaming.formats import DevnetBlocks, EvmBlocks, indexed_logs
+from blockweir.streaming.formats import DevnetBlocks, EvmBlocks, IndexedLogs
 from blockweir.streaming.health import EndpointHealth
 from blockweir.streaming.ingest import LiveIngest
 from blockweir.streaming.log_events import LogEvents
@@ -54,7 +54,7 @@ def replay_rounds(raw_blocks: DataFrame) -> Replay:
 def _ingest_landed_files(spark: SparkSession, data_dir: str, releases_per_batch: int) -> LiveIngest:
     blocks, logs = (stream_table(spark, data_dir, name) for name in ("raw_blocks", "raw_logs"))
     folder, read_jobs = new_folder(spark, "live-ingest"), partial(read_table, spark, data_dir, "ingest_jobs")
-    block_format = EvmBlocks(read_jobs, indexed_logs(logs, f"{folder}/logs"))
+    block_format = EvmBlocks(read_jobs, IndexedLogs(logs, f"{folder}/logs"))
     ingest = LiveIngest(spark, folder, block_format, releases_per_batch=releases_per_batch)
     ingest.adopt(read_table(spark, data_dir, "resume_points"), read_jobs())
     ingest.run(blocks)

@@ -9,7 +9,7 @@ from blockweir.blocks.payloads import with_list_lengths
 from blockweir.monitoring.observed import ObservedBatches
 from blockweir.sources.log_index import BLOCKS_PER_SHELF, LogIndex, look_up
 from blockweir.streaming.backlog import Backlog
-from blockweir.streaming.formats import EvmBlocks, indexed_logs
+from blockweir.streaming.formats import EvmBlocks, IndexedLogs
 from blockweir.streaming.ingest import LiveIngest
 from blockweir.streaming.runner import run_batches
 from tests.support import Landing, Stop, fetched, frame, job, logged, stop_once, tuples
@@ -41,7 +41,7 @@ def test_six_files_go_out_in_bounded_commits_with_the_rows_of_one(spark, tmp_pat
         blocks.add(rows[part::6])
     logs.add([logged(1, 1, 0), logged(2, 8, 0), logged(3, 8, 1)])
     jobs = frame(spark, "ingest_jobs", [job(1), job(2, batch_size=0, task_limit=-3)])
-    block_format = EvmBlocks(lambda: jobs, indexed_logs(logs.stream, str(tmp_path / "logs")))
+    block_format = EvmBlocks(lambda: jobs, IndexedLogs(logs.stream, str(tmp_path / "logs")))
     ingest = LiveIngest(spark, str(tmp_path), block_format, releases_per_batch=3)
     ingest.run(blocks.stream)
 
@@ -62,6 +62,28 @@ def test_six_files_go_out_in_bounded_commits_with_the_rows_of_one(spark, tmp_pat
     assert "transactions" not in ingest.backlog.held.read().columns and not ingest.backlog.held.folders()
 
 
+def test_a_batch_does_not_read_the_log_entries_of_the_backlog_behind_it(spark, tmp_path):
+    blocks, logs, entries_read = Landing(spark, tmp_path, "raw_blocks"), Landing(spark, tmp_path, "raw_logs"), []
+    numbers = range(BLOCKS_PER_SHELF - 4, BLOCKS_PER_SHELF + 4)
+    blocks.add(fetched(0, numbers[:4]) + fetched(1, numbers[4:]))
+    logs.add([logged(number, number, 0) for number in numbers])
+
+    class Counting(IndexedLogs):
+        def __call__(self, chosen):
+            found = super().__call__(chosen)
+            entries_read.append(self.index.shelves_of(chosen).count())
+            logs.add([logged(2 * BLOCKS_PER_SHELF, numbers[-1], 1)])
+            return found
+
+    block_format = EvmBlocks(lambda: frame(spark, "ingest_jobs", [job()]), Counting(logs.stream, f"{tmp_path}/logs"))
+    ingest = LiveIngest(spark, str(tmp_path), block_format, releases_per_batch=1)
+    ingest.run(blocks.stream)
+    # The second batch also finds the log that landed during the first.
+    assert entries_read == [4, 5]
+    published = tuples(with_list_lengths(ingest.table.read()), "block_number", "log_count")
+    assert published == [(number, 1 + (number == numbers[-1])) for number in numbers]
+
+
 def test_settings_count_from_the_next_batch_on_and_a_stop_repeats_only_its_own(spark, tmp_path):
     receiver = Receiver(spark, tmp_path, [job(batch_size=1, task_limit=2)], releases_per_batch=1)
     stream = Landing(spark, tmp_path, "raw_blocks").add([row for n in range(16) for row in fetched(10 * n, [n])])

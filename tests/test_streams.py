@@ -18,7 +18,7 @@ from blockweir.streaming.changefeed import ReorgFeed
 from blockweir.streaming.complete_blocks import CompleteBlocks
 from blockweir.streaming.dry_run import DryRun
 from blockweir.streaming.finality import FinalBlocks
-from blockweir.streaming.formats import EvmBlocks, indexed_logs
+from blockweir.streaming.formats import EvmBlocks, IndexedLogs
 from blockweir.streaming.health import EndpointHealth
 from blockweir.streaming.ingest import LiveIngest
 from blockweir.streaming.log_events import LogEvents
@@ -105,7 +105,7 @@ def test_a_run_without_end_holds_a_round_back_until_nothing_more_comes_for_it(sp
 
 def test_a_batch_opens_no_more_log_files_as_history_grows(spark, tmp_path):
     landing = Landing(spark, tmp_path, "raw_logs")
-    read_logs, wanted = indexed_logs(landing.stream, str(tmp_path)), frame(spark, "raw_blocks", fetched(0, [7]))
+    read_logs, wanted = IndexedLogs(landing.stream, str(tmp_path)), frame(spark, "raw_blocks", fetched(0, [7]))
     landing.add([logged(1, 7, 0), logged(2, 8, 0)])
     for log_id in range(10, 14):
         landing.add([logged(log_id, log_id, 0)])
