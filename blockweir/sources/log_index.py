@@ -1,5 +1,9 @@
 """Finding the landed logs of given blocks without scanning all that ever landed."""
 
+from collections.abc import Iterable
+from heapq import nlargest
+from itertools import accumulate, batched, chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +17,9 @@ from blockweir.workspace import materialize, no_rows
 # Up to this many keys are pushed into the scan of an index, whose sorted files then skip all other pages.
 PUSHED_KEYS_LIMIT = 256
 
+# Landed files are read by up to this many spans of ids. The row groups and pages between them are skipped.
+PUSHED_SPANS_LIMIT = 32
+
 BLOCKS_PER_SHELF = 8192
 
 _OPEN = -1
@@ -54,7 +61,17 @@ def read_places(places: DataFrame, schema: StructType | str, id_column: str) ->
         return no_rows(spark, schema)
     paths, first_ids, last_ids = zip(*files)
     rows = spark.read.schema(schema).parquet(*map(literal_path, paths))
-    return rows.where(F.col(id_column).between(min(first_ids), max(last_ids)))
+    spans = covering_spans(zip(first_ids, last_ids), PUSHED_SPANS_LIMIT)
+    return rows.where(" OR ".join(f"({id_column} >= {low}L AND {id_column} <= {high}L)" for low, high in spans))
+
+
+def covering_spans(spans: Iterable[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """At most so many inclusive spans that cover one or more given ones, with the widest gaps left out."""
+    lows, highs = zip(*sorted(spans))
+    reach = list(accumulate(highs, max))
+    gaps = [(end, low) for end, low in zip(reach, lows[1:]) if low > end + 1]
+    widest = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([lows[0], *chain.from_iterable(widest), reach[-1]], 2))
 
 
 class LogIndex(Table):
@@ -88,6 +105,15 @@ class LogIndex(Table):
         """Learn the numbers of some blocks. Their entries are shelved when logs are added next."""
         self.numbers.append(blocks.select(block_key(), shelf()))
 
+    def note_claims(self, logs: DataFrame) -> None:
+        """Believe the bigint `block_number` of each log whose block has an entry on that number's shelf already.
+
+        Such a block may never be asked for again, and the entries of its late logs would stay open for good.
+        """
+        if self.folders([_OPEN]) != self.folders():
+            claims = materialize(logs.select(block_key(), shelf()).where("shelf >= 0").distinct())
+            self.numbers.append(claims.join(self.read(self.partitions_of(claims)), _HOME, "left_semi"))
+
     def shelve(self, homes: DataFrame) -> None:
         """Move open entries to their `homes` now. A home is a `block_key` with a `shelf`; a key may have several."""
         self._replace_open(self.head(), self.read([_OPEN]), homes)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blockweir.blocks.assemble import encode_chosen
 from blockweir.chain import window
@@ -11,7 +12,9 @@ from blockweir.chain.canonical import FINALITY_DEPTH
 from blockweir.chain.rounds import ROUND, round_keys
 from blockweir.functions.encoding import with_message
 from blockweir.functions.messages import DEVNET_BLOCK
+from blockweir.functions.quantities import as_bigint
 from blockweir.plans.downloads import with_default_settings
+from blockweir.sinks.table import Batch
 from blockweir.sources.log_index import LogIndex, block_key, shelf, with_file
 from blockweir.streaming.runner import run_batches
 
@@ -81,7 +84,8 @@ class IndexedLogs:
 
     def __init__(self, landed_logs: DataFrame, folder: str):
         self.index = LogIndex(landed_logs.sparkSession, f"{folder}/index")
-        self._places = with_file(landed_logs).select("log_id", "chain_id", "block_hash", "file")
+        claimed = as_bigint(F.col("block_number")).alias("block_number")
+        self._places = with_file(landed_logs).select("log_id", "chain_id", claimed, "block_hash", "file")
         self._progress_folder = f"{folder}/progress"
 
     def __call__(self, blocks: DataFrame) -> DataFrame:
@@ -96,7 +100,11 @@ class IndexedLogs:
 
     def _catch_up(self) -> None:
         tables = [self.index, self.index.numbers]
-        run_batches(self._places, self.index.add, self._progress_folder, tables=tables).awaitTermination()
+        run_batches(self._places, self._add, self._progress_folder, tables=tables).awaitTermination()
+
+    def _add(self, logs: DataFrame, batch: Batch) -> None:
+        self.index.note_claims(logs)
+        self.index.add(logs, batch)
 
 
 class DevnetBlocks:

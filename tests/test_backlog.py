@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blockweir.blocks.payloads import with_list_lengths
 from blockweir.monitoring.observed import ObservedBatches
-from blockweir.sources.log_index import BLOCKS_PER_SHELF, LogIndex, look_up
+from blockweir.sources.log_index import BLOCKS_PER_SHELF, LogIndex, covering_spans, look_up, read_places
 from blockweir.streaming.backlog import Backlog
 from blockweir.streaming.formats import EvmBlocks, IndexedLogs
 from blockweir.streaming.ingest import LiveIngest
@@ -150,3 +150,30 @@ def test_a_large_batch_reads_no_more_of_the_log_index_as_history_grows(spark, tm
     index.add(blocks(0).limit(1).withColumn("file", F.lit("late")))
     found = look_up(index.shelves_of(blocks(0)), blocks(0))
     assert tuples(found.groupBy("file").count()) == [("file-0", size), ("late", 1)]
+
+
+def test_a_late_log_is_shelved_with_its_block_unless_it_names_a_wrong_number(spark, tmp_path):
+    index = LogIndex(spark, str(tmp_path))
+
+    def logs(file: str, number: str):
+        columns = ["1L AS chain_id", "hex(id) AS block_hash", "id AS log_id", f"'{file}' AS file"]
+        return spark.range(3).selectExpr(*columns, f"{number} AS block_number")
+
+    timely, late = logs("timely", "id"), logs("late", f"array(0L, {BLOCKS_PER_SHELF}L, NULL)[int(id)]")
+    index.note_numbers(timely)
+    index.add(timely)
+    index.note_claims(late)
+    index.add(late)
+    assert tuples(index.read().where("file = 'late'"), "first_id", "shelf") == [(0, 0), (1, -1), (2, -1)]
+    assert look_up(index.shelves_of(timely), timely).count() == 6
+
+
+def test_one_late_row_does_not_bring_in_all_that_landed_before_it(spark, tmp_path):
+    spark.range(0, 3000, numPartitions=3).write.parquet(f"{tmp_path}/landed")
+    first, _, last = sorted(spark.read.parquet(f"{tmp_path}/landed").inputFiles())
+    places = spark.createDataFrame([(first, 5, 7), (last, 2990, 2990)], "file string, first_id long, last_id long")
+    assert tuples(read_places(places, "id bigint", "id")) == [(5,), (6,), (7,), (2990,)]
+
+    spans = [(50, 60), (0, 9), (2, 3), (10, 12), (20, 21), (55, 70)]
+    assert [covering_spans(spans, most) for most in (1, 2)] == [[(0, 70)], [(0, 21), (50, 70)]]
+    assert covering_spans(spans, 9) == [(0, 12), (20, 21), (50, 70)]
