@@ -188,9 +188,10 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Land blocks and logs from live nodes as a resumable stream, and list the ranges that were set aside."""
+    """Land blocks and logs from live nodes as a resumable stream; retry what was set aside, and list the rest."""
     landing = NodeLanding(spark, args.folder, _live_nodes(spark, args)[1])
     landing.run(lambda: read_config(spark, args.config)[0], args.every)
+    landing.retry(read_config(spark, args.config)[0])
     return landing.set_aside()
 
 

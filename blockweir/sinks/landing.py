@@ -49,12 +49,15 @@ def range_outcomes(decoded: DataFrame) -> DataFrame:
 
 
 class LandedTables:
-    """The tables `blocks` and `logs` under `folder`. Their ids rise from batch to batch."""
+    """The tables `blocks` and `logs` under `folder`. Their ids rise from batch to batch.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Writers that take turns must each name their own table for the `replies` of their last batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, replies: str = "last_replies"):
         self.blocks = Table(spark, f"{folder}/raw_blocks", schema=SCHEMAS["raw_blocks"])
         self.logs = Table(spark, f"{folder}/raw_logs", schema=SCHEMAS["raw_logs"])
-        self._replies = Table(spark, f"{folder}/last_replies")
+        self._replies = Table(spark, f"{folder}/{replies}")
         self.tables = [self.blocks, self.logs, self._replies]
 
     def replies_of(self, batch: Batch, ask: Callable[[], DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from blockweir.chain.rounds import ROUND
 from blockweir.functions.common import or_zero
 from blockweir.jobs.download import for_blocks_and_logs, with_end_block
 from blockweir.monitoring.observed import ObservedBatches
+from blockweir.operators.keyed import join_lookup
 from blockweir.sinks.landing import RANGE, LandedTables, range_outcomes
 from blockweir.sinks.table import Batch, Table
 from blockweir.sources.node_source import offers_of, stream_ranges
@@ -37,6 +38,7 @@ class NodeLanding:
         self._spark, self._folder, self._nodes = spark, folder, nodes
         self._rounds_per_batch = rounds_per_batch
         self.landed = LandedTables(spark, folder)
+        self._retried = LandedTables(spark, folder, replies="last_retries")
         self.ranges = Table(spark, f"{folder}/ranges", schema=_RANGES)
         self.metrics = ObservedBatches(
             spark,
@@ -64,16 +66,26 @@ class NodeLanding:
     def take(self, due: DataFrame, batch: Batch) -> None:
         """Download and land one micro-batch of ranges."""
         due = materialize(due, self._spark)
-        if self.ranges.head().includes(batch):
-            return
-        decoded = self.landed.replies_of(batch, lambda: self._nodes.ask(for_blocks_and_logs(due)))
-        outcomes = materialize(range_outcomes(decoded))
-        self.landed.append(decoded, outcomes.where("lacking IS NULL"), batch)
-        self.ranges.append(due.join(outcomes, RANGE).select(*RANGE, "chain_latest", "lacking"), batch)
+        if not self.ranges.head().includes(batch):
+            self.ranges.append(self._land(self.landed, due, batch), batch)
+
+    @temporary_steps()
+    def retry(self, jobs: DataFrame) -> None:
+        """Ask once more for the ranges of `jobs` that were set aside, and land the answered ones under their rounds.
+
+        This must not run beside the stream. After a stop it completes the same retry, and lands nothing twice.
+        """
+        batch = self.ranges.head().next_batch("retries")
+        due = join_lookup(self.set_aside().drop("lacking"), jobs.select("job_id", "chain_id"), "job_id", "inner")
+        # Turns are drawn anew, so that a range need not begin with the endpoint that failed it.
+        due = materialize(due.withColumn("turn", F.pmod(F.xxhash64(*RANGE, F.lit(batch.number)), 1 << 31)))
+        if not due.isEmpty():
+            self.ranges.append(self._land(self._retried, due, batch).where("lacking IS NULL"), batch)
 
     def set_aside(self) -> DataFrame:
-        """The ranges that did not land, with what they were `lacking`."""
-        return self.ranges.read().where("lacking IS NOT NULL")
+        """The ranges that have not landed, with what they were `lacking` at first."""
+        taken = self.ranges.read()
+        return taken.where("lacking IS NOT NULL").join(taken.where("lacking IS NULL"), RANGE, "left_anti")
 
     def rounds(self) -> DataFrame:
         """Per job and round: its bounds, the head at the time, its ranges, and what the landed tables hold of it."""
@@ -81,7 +93,7 @@ class NodeLanding:
             F.min("first_block").alias("first_block"),
             F.max("last_block").alias("last_block"),
             F.max("chain_latest").alias("chain_head"),
-            F.count("*").alias("range_count"),
+            F.count_distinct("first_block").alias("range_count"),
         )
         sizes = self.landed.blocks.read().select(*ROUND, tx_count())
         blocks = sizes.groupBy(ROUND).agg(F.count("*").alias("block_count"), F.sum("tx_count").alias("tx_count"))
@@ -89,5 +101,12 @@ class NodeLanding:
         counts = map(or_zero, ["block_count", "tx_count", "log_count"])
         return taken.join(blocks, ROUND, "left").join(logs, ROUND, "left").select(*taken.columns, *counts)
 
+    def _land(self, tables: LandedTables, due: DataFrame, batch: Batch) -> DataFrame:
+        """Download ranges into `tables`, and return their rows for `ranges`."""
+        decoded = tables.replies_of(batch, lambda: self._nodes.ask(for_blocks_and_logs(due)))
+        outcomes = materialize(range_outcomes(decoded))
+        tables.append(decoded, outcomes.where("lacking IS NULL"), batch)
+        return due.join(outcomes, RANGE).select(*RANGE, "chain_latest", "lacking")
+
     def _start(self, due: DataFrame) -> StreamingQuery:
         return run_batches(due, self.take, f"{self._folder}/progress", "0 seconds", [*self.landed.tables, self.ranges])

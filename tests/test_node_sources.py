@@ -10,7 +10,7 @@ from blockweir.jobs.node_table import NodeTable, block_summaries, calls_made
 from blockweir.sources.nodes import LiveNodes
 from blockweir.streaming.node_landing import NodeLanding
 from blockweir.workspace import materialize
-from tests.support import block_hash, frame, job, stop_once, tuples
+from tests.support import Stop, block_hash, frame, job, stop_once, tuples
 from tests.test_nodes import endpoints, nodes
 
 
@@ -68,6 +68,25 @@ def test_the_stream_resumes_from_its_offsets_and_goes_on_when_the_head_rises(spa
     assert [row[1] for row in in_order] == [block_hash(number) for number in (0, 1, *range(4, 13))]
 
 
+def test_a_range_that_was_set_aside_lands_once_when_a_node_serves_it(spark, tmp_path, monkeypatch):
+    jobs = frame(spark, "ingest_jobs", [job(1, stop_block=3)])
+
+    def landing_from(archive: str) -> NodeLanding:
+        live = LiveNodes(endpoints(spark, "fine", archive), nodes(8, give_up_after_s=0))
+        return NodeLanding(spark, str(tmp_path), live)
+
+    failing, mended = landing_from("archive:lacks-2"), landing_from("archive:fine")
+    failing.run(lambda: jobs)
+    failing.retry(jobs)
+    assert tuples(failing.set_aside()) == [(1, 0, 2, 3, 8, "NO_LOGS")]
+
+    stop_once(monkeypatch, mended.ranges)
+    with pytest.raises(Stop):
+        mended.retry(jobs)
+    mended.retry(jobs)
+    assert mended.set_aside().isEmpty() and tuples(mended.rounds()) == [(1, 0, 0, 3, 8, 2, 4, 4, 8)]
+
+
 @pytest.fixture(scope="module")
 def journal(tmp_path_factory):
     return Journal(tmp_path_factory.mktemp("scan"))
