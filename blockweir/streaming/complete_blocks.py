@@ -100,6 +100,7 @@ class CompleteBlocks:
 
     def _take(self, arrivals: DataFrame, batch: Batch) -> None:
         """`current`, the shelves and `waiting` change last, so a repeated batch comes to the same decisions."""
+        arrivals = materialize(_condensed(arrivals))
         landed, logs, requests = (arrivals.dropna(subset=mark) for mark in ("fetch_id", "log_id", "last_block"))
         landed = landed.select("*", block_partition()).select(self.waiting.read([]).columns)
         self._covered.append(_filed(requests), batch)
@@ -170,6 +171,13 @@ class CompleteBlocks:
         return materialize(encoded.withColumn("digest", F.sha2("block_data", 256)))
 
 
+def _condensed(arrivals: DataFrame) -> DataFrame:
+    """The distinct arrivals. Of the logs that name one block in one file, the index needs only the first and last."""
+    others = arrivals.drop("log_id").columns
+    ends = F.array_distinct(F.array(F.min("log_id"), F.max("log_id"))).alias("ends")
+    return arrivals.groupBy(others).agg(ends).select(*others, F.explode("ends").alias("log_id"))
+
+
 def _still_waiting(stored: DataFrame, examined: DataFrame) -> DataFrame:
     columns = StructType.fromDDL(_BLOCK).names
     untouched = stored.join(examined.select("fetch_id"), "fetch_id", "left_anti")
