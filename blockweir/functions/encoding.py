@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from blockweir.functions.batches import request_small_batches, slices
 from blockweir.functions.messages import PLAIN, REPEATED, Field, Layout
 
 _VARINT, _LENGTH_DELIMITED = 0, 2
@@ -22,11 +23,12 @@ def with_message(rows: DataFrame, layout: Layout, name: str, drop: Sequence[str]
 
     Fields are written in number order. Null ones are omitted, as are plain scalars that are empty or zero.
     """
+    request_small_batches(rows.sparkSession)
     kept = rows.drop(*drop)
     kept_names = kept.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.select(kept_names).append_column(name, _messages(batch.to_struct_array(), layout))
 
     # Unlike a scalar function, this does not make Spark buffer the wide input rows until the results are back.
