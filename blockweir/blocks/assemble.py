@@ -1,17 +1,15 @@
 """Whole blocks: header, transactions and logs in one nested record, and that record as a binary payload."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from blockweir.blocks.normalize import header_fields, log_fields, transaction_fields
-from blockweir.blocks.selection import BY_HASH, BY_NUMBER, distinct_logs
+from blockweir.blocks.selection import BY_HASH, BY_NUMBER, placed_logs
 from blockweir.functions.common import lowered, ordered_list
 from blockweir.functions.encoding import with_message
 from blockweir.functions.messages import EVM_BLOCK
 from blockweir.functions.quantities import as_decimal_text_in_bulk
-from blockweir.operators.keyed import join_lookup
-from blockweir.sources.tables import RAW_LOG_FIELDS
+from blockweir.operators.keyed import join_lookup, latest
 
 # Up to this many block hashes, at 8 bytes each, are broadcast to thin out the logs before they are shuffled.
 # Beyond it, the logs of other blocks are dropped in the shuffle that gathers each block's logs.
@@ -20,14 +18,37 @@ BROADCAST_HASH_LIMIT = 2_000_000
 # From this many copies of one block on, attaching its logs is spread over several tasks.
 HOT_BLOCK_COPIES = 1_000
 
+# From this many delivered logs of one block on, their repeats are dropped before one task gathers them.
+HOT_BLOCK_DELIVERIES = 20_000
+
 
 def logs_by_block(raw_logs: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Per chain and block hash, or `only` for the given ones, the distinct `logs`, normalised and by index."""
-    logs = distinct_logs(raw_logs, F.struct(StructType.fromDDL(RAW_LOG_FIELDS).names).alias("raw"))
-    if only is not None:
-        logs = logs.join(only, BY_HASH, "left_semi")
-    normalised = logs.withColumn("log", F.struct(log_fields(F.col("raw").getField)))
-    return normalised.groupBy(*BY_HASH).agg(ordered_list("log", by=["log_index"]).alias("logs"))
+    """Per chain and block hash, or `only` for the given ones, the distinct `logs`, normalised and by index.
+
+    Logs are shuffled once, by block, and the last delivery of each index is picked within the block's list.
+    """
+
+    def is_last(log: Column, place: Column) -> Column:
+        return ~log["log_index"].eqNullSafe(F.get("delivered", place + 1)["log_index"])
+
+    logs = placed_logs(raw_logs, "log_id", F.struct(log_fields()).alias("log"))
+    if hot := _hot_fingerprints(raw_logs):
+        is_hot = _fingerprint().isin(hot)
+        logs = logs.where(~is_hot).union(latest(logs.where(is_hot), ["log_index", *BY_HASH], "log_id"))
+    # Either step partitions by block, so the reading tasks need not sort all their rows to begin the lists.
+    logs = logs.repartition(*BY_HASH) if only is None else logs.join(only, BY_HASH, "left_semi")
+    lists = logs.groupBy(*BY_HASH).agg(ordered_list("log", by=["log_index", "log_id"]).alias("delivered"))
+    return lists.select(*BY_HASH, F.filter("delivered", is_last).alias("logs"))
+
+
+def _fingerprint() -> Column:
+    return F.xxhash64("chain_id", F.lower("block_hash"))
+
+
+def _hot_fingerprints(raw_logs: DataFrame) -> list[int]:
+    """The blocks with very many deliveries, found from the keys alone: at most one per `HOT_BLOCK_DELIVERIES` rows."""
+    counts = raw_logs.where("block_hash IS NOT NULL").groupBy(_fingerprint()).count()
+    return [fingerprint for fingerprint, _ in counts.where(F.col("count") >= HOT_BLOCK_DELIVERIES).collect()]
 
 
 def full_blocks(blocks: DataFrame, block_logs: DataFrame, *columns: str, hot: bool = False) -> DataFrame:
@@ -68,9 +89,8 @@ def encode_chosen(
     """
     hashes, copies = chosen.groupBy(*BY_HASH).count().agg(F.count("*"), F.max("count")).first()
     if hashes <= broadcast_limit:
-        fingerprint = F.xxhash64("chain_id", F.lower("block_hash"))
-        wanted = F.broadcast(chosen.select(fingerprint.alias("wanted")).distinct())
-        logs = logs_by_block(raw_logs.join(wanted, fingerprint == F.col("wanted"), "left_semi"))
+        wanted = F.broadcast(chosen.select(_fingerprint().alias("wanted")).distinct())
+        logs = logs_by_block(raw_logs.join(wanted, _fingerprint() == F.col("wanted"), "left_semi"))
     else:
         logs = logs_by_block(raw_logs, only=chosen)
     blocks = raw_blocks.join(chosen.selectExpr("fetch_id", "fetch_id AS source_id", "position"), "fetch_id")
