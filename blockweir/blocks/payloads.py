@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockweir.functions.batches import request_small_batches
 from blockweir.functions.decoding import LIST_LENGTHS, decode_message, list_lengths
 from blockweir.functions.messages import EVM_BLOCK
 
@@ -29,4 +30,5 @@ def payload_headers(published: DataFrame) -> DataFrame:
 
 def with_list_lengths(published: DataFrame) -> DataFrame:
     """Add `tx_count` and `log_count` as the payload has them; both are null if it is unreadable."""
+    request_small_batches(published.sparkSession)
     return published.withColumn("_lengths", list_lengths("block_data")).select(*published.columns, "_lengths.*")
