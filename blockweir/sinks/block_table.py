@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from blockweir.functions.batches import request_small_batches
 from blockweir.functions.common import PARTITION_SIZE, block_partition
 from blockweir.sinks.table import Batch, Commit, Staged, Table
 from blockweir.sources.tables import SCHEMAS
@@ -72,6 +73,8 @@ class BlockTable(Table):
         base = self.head()
         if base.includes(batch):
             return
+        # The encoding runs in the table's session, also for the rows of a micro-batch, which has its own.
+        request_small_batches(self.spark)
         derived = {
             "publish_seq": F.col("position") + (_last_seq(base) + 1),
             "block_partition": block_partition(self.partition_size),
